@@ -1,0 +1,73 @@
+"""Delivering the sales reports as files."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pesoledger.functions.dates import REPORT_DATE
+from pesoledger.functions.money import Number
+from pesoledger.operators.stacking import stacked
+from pesoledger.reports.customers import credit_standing
+from pesoledger.reports.invoices import invoice_analysis
+from pesoledger.reports.stock import PESOS_PER_DOLLAR, stock_alerts
+from pesoledger.sources.delimited import DelimitedExport
+from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.scratch import new_scratch_folder
+from pesoledger.sources.tables import StoredTable
+
+# The columns of the product export and their Spanish headings.
+PRODUCT_HEADINGS = {
+    "codproducto": "ID",
+    "descripcion": "Descripción de Producto",
+    "valorcompradolar": "Compra en USD",
+    "totalstock": "Stock",
+    "vunitario": "Precio unit.",
+}
+
+
+def sales_reports_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = REPORT_DATE,
+    rate: Number = PESOS_PER_DOLLAR,
+    low: Number = 25,
+    high: Number = 70,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Deliver the three sales reports, each to its own folder, and count what was written by class.
+
+    All three are planned first, so a bad parameter or extract stops the run before it writes.
+    """
+    if not isinstance(as_of, datetime):
+        raise ValueError(f"as_of must be a datetime, got {as_of!r}")
+    reports = {
+        "invoice_analysis": invoice_analysis(spark, data_dir, as_of=as_of),
+        "credit_standing": credit_standing(spark, data_dir),
+        "stock_alerts": stock_alerts(spark, data_dir, rate=rate, low=low, high=high),
+    }
+    labels = {
+        "invoice_analysis": F.col("size_class"),
+        "credit_standing": F.substring_index("standing", " ", 1),
+        "stock_alerts": F.col("alert"),
+    }
+
+    output_dir = output_dir or new_scratch_folder(spark)
+    counts = {}
+    for name, report in reports.items():
+        delivered = StoredTable(spark, f"{output_dir}/{name}")
+        delivered.replace(report)
+        by_label = delivered.read().groupBy(labels[name].alias("label"))
+        counts[name] = by_label.agg(F.count("*").alias("row_count"))
+    return stacked("report", counts)
+
+
+def product_report_export(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Export all products as CSV under Spanish headings, and return the files as they read back."""
+    products = read_extract(spark, data_dir, "producto").select(*PRODUCT_HEADINGS)
+    export = DelimitedExport(spark, f"{output_dir or new_scratch_folder(spark)}/products")
+    export.replace(products.toDF(*PRODUCT_HEADINGS.values()))
+    return export.read().toDF(*PRODUCT_HEADINGS)

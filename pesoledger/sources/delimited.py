@@ -1,0 +1,39 @@
+"""Exports as comma-separated UTF-8 text that spreadsheets open and that reads back unchanged."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from pesoledger.sources.tables import StoredTable
+
+# Quotes are doubled as in RFC 4180, so a backslash is an ordinary character. The line ending is
+# stated because a reader left to detect it would rewrite carriage returns inside values.
+DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+# A file whose values may hold line breaks cannot be split among readers, so none may grow large.
+ROWS_PER_FILE = 1_000_000
+
+
+class DelimitedExport(StoredTable):
+    """A stored table kept as CSV files, with the column names as their header line.
+
+    CSV cannot tell empty text from null, so both read back as null. Reading fails on a malformed
+    record, or on a header that differs from the committed schema.
+    """
+
+    def _write_files(self, rows: DataFrame, location: str, partition_by: str | None) -> None:
+        writer = rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+        writer.save(location, format="csv", partitionBy=partition_by)
+
+    def _read_files(self, schema: StructType, locations: list[str]) -> DataFrame:
+        reader = self.spark.read.options(
+            **DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False
+        )
+        return reader.schema(schema).csv(locations)
