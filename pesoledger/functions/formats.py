@@ -27,11 +27,6 @@ class Separators:
         if marks[0] == marks[1] or any(len(m) != 1 or m in "-0123456789" for m in marks):
             raise ValueError(f"separators must be two different non-numeric characters: {marks}")
 
-    def apply(self, text: Column) -> Column:
-        """Rewrite a number printed with ``,`` and ``.`` to use these separators."""
-        marks = self.thousands + self.decimal
-        return text if marks == ",." else F.translate(text, ",.", marks)
-
 
 COMMA_THOUSANDS = Separators(",", ".")
 DOT_THOUSANDS = Separators(".", ",")
@@ -42,7 +37,7 @@ def grouped(
 ) -> Column:
     """The rounded amount with thousands separators: ``0``, ``-1,234``."""
     amount = as_column(amount)
-    text = separators.apply(F.format_number(F.round(amount), 0))
+    text = _swapped(F.format_number(F.round(amount), 0), ",", separators.thousands)
     if digits is None:
         return text
     return _unless_too_wide(text, amount, 10**digits - _HALF, _grouped_width(digits))
@@ -53,8 +48,7 @@ def currency(
 ) -> Column:
     """The rounded amount as pesos: ``$0``, ``-$1,234``."""
     amount = as_column(amount)
-    symbol = F.when(amount <= -_HALF, "-$").otherwise("$")
-    text = F.concat(symbol, grouped(F.abs(amount), separators=separators))
+    text = _swapped(F.concat(F.lit("$"), grouped(amount, separators=separators)), "$-", "-$")
     if digits is None:
         return text
     return _unless_too_wide(text, amount, 10**digits - _HALF, _grouped_width(digits) + 1)
@@ -70,7 +64,7 @@ def two_decimals(
 ) -> Column:
     """The amount with exactly two decimals and no lone leading zero: ``.50``, ``-12.00``."""
     rounded = as_column(amount).cast("decimal(38,2)")
-    text = separators.apply(_without_lone_zero(rounded.cast("string")))
+    text = _swapped(_without_lone_zero(rounded.cast("string"), rounded), ".", separators.decimal)
     if digits is None:
         return text
     return _unless_too_wide(text, rounded, Decimal(10**digits), digits + len("-.00"))
@@ -78,8 +72,10 @@ def two_decimals(
 
 def plain(amount: ColumnOrName, separators: Separators = COMMA_THOUSANDS) -> Column:
     """The shortest text for the unrounded amount: ``1200``, ``7.5``, ``-.25``, ``0``."""
-    trimmed = F.regexp_replace(as_column(amount).cast("string"), r"(\.\d*[1-9])0+$|\.0+$", "$1")
-    return separators.apply(_without_lone_zero(trimmed))
+    # Adding 0.0 gives even an integer a point, at which the trimming of zeros stops.
+    amount = as_column(amount) + Decimal("0.0")
+    trimmed = F.rtrim(F.rtrim(amount.cast("string"), F.lit("0")), F.lit("."))
+    return _swapped(_without_lone_zero(trimmed, amount), ".", separators.decimal)
 
 
 def plain_whole(amount: ColumnOrName) -> Column:
@@ -102,5 +98,9 @@ def _unless_too_wide(text: Column, amount: Column, limit: Decimal, width: int) -
     return F.when(F.abs(amount) >= limit, "#" * width).otherwise(text)
 
 
-def _without_lone_zero(text: Column) -> Column:
-    return F.regexp_replace(text, r"^(-?)0\.", "$1.")
+def _without_lone_zero(text: Column, amount: Column) -> Column:
+    return F.when(F.abs(amount) < 1, _swapped(text, "0.", ".")).otherwise(text)
+
+
+def _swapped(text: Column, old: str, new: str) -> Column:
+    return text if old == new else F.replace(text, F.lit(old), F.lit(new))

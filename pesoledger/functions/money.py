@@ -49,15 +49,21 @@ def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The exact quotient rounded to a whole number.
 
     Spark's ``/`` rounds to a fixed scale, and rounding that again can turn .4999... into a tie.
-    ``round(x) = trunc(2x) - trunc(x)`` needs integer division only.
+    Counting the whole halves in the quotient needs integer division only.
     """
-    dividend = as_column(dividend)
-    return truncated_quotient(dividend * 2, divisor) - truncated_quotient(dividend, divisor)
+    return _from_halves(truncated_quotient(as_column(dividend) * 2, divisor))
+
+
+def rounded_share(total: ColumnOrName, count: ColumnOrName) -> Column:
+    """``rounded_quotient`` for an integer divisor, several times faster where 64 bits suffice."""
+    doubled = as_column(total) * 2
+    narrow = truncated_quotient(doubled.try_cast("long"), count)
+    return _from_halves(F.coalesce(narrow, truncated_quotient(doubled, count)))
 
 
 def rounded_mean(amount: ColumnOrName) -> Column:
     """Aggregate: the exact mean of the non-null amounts, rounded; null if there are none."""
-    return rounded_quotient(F.sum(amount), F.count(amount))
+    return rounded_share(F.sum(amount), F.count(amount))
 
 
 def bracket_number(amount: ColumnOrName, upper_limits: Sequence[int | Decimal]) -> Column:
@@ -74,3 +80,8 @@ def sum_or_zero(amount: ColumnOrName) -> Column:
 def or_zero(amount: ColumnOrName) -> Column:
     """The amount, with null as 0."""
     return F.coalesce(amount, F.lit(0))
+
+
+def _from_halves(halves: Column) -> Column:
+    """The whole number that so many halves round to, an odd one going away from zero."""
+    return halves - truncated_quotient(halves, F.lit(2))

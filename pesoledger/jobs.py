@@ -15,7 +15,7 @@ from pesoledger.plans import (
     sales_delivery,
     ticket_ledger,
 )
-from pesoledger.quality import audits, profiles, validation
+from pesoledger.quality import audits, estimates, profiles, validation
 from pesoledger.reports import (
     bonuses,
     books,
@@ -103,11 +103,11 @@ JOBS: dict[str, Job] = {
         audits.band_coverage_audit,
         audits.commission_reconciliation,
         audits.marital_history_audit,
+        estimates.approx_ticket_stats,
+        estimates.approx_ticket_quantiles,
+        estimates.approx_active_borrowers,
+        estimates.approx_frequent_keys,
         profiles.loan_table_stats,
-        profiles.approx_ticket_stats,
-        profiles.approx_ticket_quantiles,
-        profiles.approx_active_borrowers,
-        profiles.approx_frequent_keys,
         validation.invoice_validated_load,
         validation.invoice_rut_check,
         billing.stream_daily_invoices,

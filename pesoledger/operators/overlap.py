@@ -15,28 +15,33 @@ def peak_overlap(intervals: DataFrame, key: str, start: str, end: str) -> DataFr
     key's timeline is cut into days that are summed in parallel, each from zero, and then lifted
     by the net change of the days before.
     """
-    changes = (
-        intervals.select(
-            key, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", "step")
-        )
-        .where(F.col("instant").isNotNull())
+    both_ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", "change")
+    changes = intervals.select(key, both_ends).where(F.col("instant").isNotNull())
+    is_hot = is_among(key, hot_keys(intervals, key))
+    by_day = (
+        changes.where(is_hot)
         .groupBy(key, "instant")
-        .agg(F.sum("step").alias("change"))
+        .agg(F.sum("change").alias("change"), day_of("instant").alias("piece"))
     )
-    piece = F.when(is_among(key, hot_keys(intervals, key)), day_of("instant"))
-    in_piece = Window.partitionBy(key, "piece").orderBy("instant")
-    # The least (-level, instant) is the highest level at its earliest instant.
-    depth = -F.sum("change").over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
+    timelines = changes.where(~is_hot).unionByName(by_day, allowMissingColumns=True)
+
+    # Ends sort before starts, so intervals that only touch are never open together.
+    so_far = (
+        Window.partitionBy(key, "piece")
+        .orderBy("instant", "change")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # With the level negated as a depth, the least pair is the highest level at its first instant.
+    top = F.min(F.struct("depth", "instant")).alias("top")
     pieces = (
-        changes.withColumn("piece", piece)
-        .withColumn("depth", depth)
+        timelines.withColumn("depth", -F.sum("change").over(so_far))
         .groupBy(key, "piece")
-        .agg(F.sum("change").alias("net"), F.min(F.struct("depth", "instant")).alias("top"))
+        .agg(F.sum("change").alias("net"), top)
     )
     carried = F.sum("net").over(Window.partitionBy(key).orderBy("piece")) - F.col("net")
     return (
         pieces.select(key, (F.col("top.depth") - carried).alias("depth"), "top.instant")
         .groupBy(key)
-        .agg(F.min(F.struct("depth", "instant")).alias("top"))
+        .agg(top)
         .select(key, (-F.col("top.depth")).alias("peak"), F.col("top.instant").alias("peak_at"))
     )

@@ -44,8 +44,9 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 def is_among(key: str, values: list) -> Column:
     """Like ``isin``, but never null, and null matches null."""
-    known = [value for value in values if value is not None]
-    return F.when(F.col(key).isNull(), len(known) < len(values)).otherwise(F.col(key).isin(known))
+    column, known = F.col(key), [value for value in values if value is not None]
+    listed = column.isin(known) if known else F.lit(False)
+    return column.isNull() | listed if None in values else column.isNotNull() & listed
 
 
 def join_parent(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import Period, moment, month_of
-from pesoledger.functions.money import rounded_quotient
+from pesoledger.functions.money import rounded_share
 from pesoledger.operators.rollup import Rollup, month_part
 from pesoledger.reports.fees import fee_statistics, read_professionals
 from pesoledger.sources.extracts import read_extract
@@ -32,7 +32,7 @@ def running_fees(engagements: DataFrame) -> DataFrame:
 
 def running_mean_fee() -> Column:
     """The rounded mean fee of a row of the running summary."""
-    return rounded_quotient("total_fee", "priced")
+    return rounded_share("total_fee", "priced")
 
 
 def rebuild_months(table: StoredTable, data_dir: str, month: datetime | None = None) -> None:

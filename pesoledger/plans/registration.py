@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pesoledger.functions.money import sum_or_zero
 from pesoledger.operators.stacking import stacked
+from pesoledger.operators.tally import tally
 from pesoledger.sources.names import drop_name, publish_private, publish_public, quoted, read_public
 from pesoledger.sources.schemas import KEYS, SCHEMAS
 from pesoledger.sources.warehouse import Warehouse
@@ -38,15 +39,10 @@ def source_tables_load(
 
 def key_counts(rows: DataFrame, key: list[str]) -> DataFrame:
     """One row: all rows, those beyond the first of their key, and those whose key starts null."""
-    copies = F.col("count")
-    return (
-        rows.groupBy(*key)
-        .count()
-        .agg(
-            sum_or_zero(copies).alias("row_count"),
-            sum_or_zero(copies - 1).alias("surplus_rows"),
-            sum_or_zero(F.when(F.col(key[0]).isNull(), copies)).alias("null_first"),
-        )
+    return tally(rows, key).agg(
+        sum_or_zero("rows").alias("row_count"),
+        sum_or_zero(F.col("rows") - F.col("values")).alias("surplus_rows"),
+        sum_or_zero(F.when(F.col("least").isNull(), F.col("rows"))).alias("null_first"),
     )
 
 

@@ -1,38 +1,15 @@
-"""Statistics of the large tables: exact where asked for, and otherwise from mergeable sketches.
-
-Every estimate reads all rows once and shuffles only sketches of a fixed size.
-"""
-
-from collections.abc import Sequence
+"""Exact statistics of a table's columns."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, TimestampNTZType
 
-from pesoledger.functions.dates import month_of
 from pesoledger.functions.money import sum_or_zero
 from pesoledger.operators.stacking import stacked
+from pesoledger.operators.tally import tally
 from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.warehouse import Warehouse
 
-# Distinct counts use 2^14 HyperLogLog buckets, for a standard error of about 0.8%.
-DISTINCT_SKETCH_BITS = 14
-
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2_000
-
-# The frequent-key sketch tracks this many keys, which bounds its error below 0.1% of the rows.
-TRACKED_KEYS = 4_096
-
-# Keys are reported from this estimated share, which no key of 1% or more can fall below.
-FREQUENT_SHARE = 0.0075
-
-SKEW_PRONE_COLUMNS = (
-    ("tickets_concierto", "numrut_t"),
-    ("prestamo", "libroid"),
-    ("asesoria", "cod_empresa"),
-)
-
 
 def loan_table_stats(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
@@ -53,108 +30,16 @@ def column_statistics(rows: DataFrame) -> DataFrame:
 
 
 def _statistics(rows: DataFrame, field: StructField) -> DataFrame:
-    value = F.col("value")
-    ids = value if isinstance(field.dataType, IntegralType) else F.lit(None)
-    times = value if isinstance(field.dataType, TimestampNTZType) else F.lit(None)
-    return (
-        rows.groupBy(F.col(field.name).alias("value"))
-        .count()
-        .agg(
-            sum_or_zero("count").alias("row_count"),
-            sum_or_zero(F.when(value.isNull(), F.col("count"))).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.min(ids.cast("long")).alias("min_id"),
-            F.max(ids.cast("long")).alias("max_id"),
-            F.min(times.cast("timestamp_ntz")).alias("min_time"),
-            F.max(times.cast("timestamp_ntz")).alias("max_time"),
-        )
-    )
-
-
-def approx_ticket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and an estimate of the distinct values for every column of the tickets."""
-    tickets = read_extract(spark, data_dir, "tickets_concierto")
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("distinct_estimate"),
-        )
-        for name in tickets.columns
-    )
-    return tickets.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
-
-
-def approx_ticket_quantiles(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (25, 50, 75, 90, 99)
-) -> DataFrame:
-    """Estimated percentiles of each year's ticket amounts, to see where the bonus tiers fall."""
-    shares = [percent / 100 for percent in percents]
-    return (
-        read_extract(spark, data_dir, "tickets_concierto")
-        .where(F.col("fecha_ticket").isNotNull() & F.col("monto_ticket").isNotNull())
-        .groupBy(F.year("fecha_ticket").alias("sale_year"))
-        .agg(
-            F.count("*").alias("tickets"),
-            F.percentile_approx("monto_ticket", shares, PERCENTILE_ACCURACY).alias("amount"),
-        )
-        .withColumn("pct", F.lit(list(percents)))
-        .select("sale_year", "tickets", F.inline(F.arrays_zip("pct", "amount")))
-        .select("sale_year", "pct", "tickets", "amount")
+    def bound(name: str, kind: type, stored_as: str) -> Column:
+        return (F.col(name) if isinstance(field.dataType, kind) else F.lit(None)).cast(stored_as)
+
+    is_null = F.col("least").isNull()
+    return tally(rows, [field.name]).agg(
+        sum_or_zero("rows").alias("row_count"),
+        sum_or_zero(F.when(is_null, F.col("rows"))).alias("null_count"),
+        sum_or_zero(F.when(~is_null, F.col("values"))).alias("distinct_count"),
+        F.min(bound("least", IntegralType, "long")).alias("min_id"),
+        F.max(bound("greatest", IntegralType, "long")).alias("max_id"),
+        F.min(bound("least", TimestampNTZType, "timestamp_ntz")).alias("min_time"),
+        F.max(bound("greatest", TimestampNTZType, "timestamp_ntz")).alias("max_time"),
     )
-
-
-def approx_active_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated different borrowers in each month, and in the twelve months that end with it.
-
-    The yearly figure merges the monthly sketches, so no loan is read or shuffled twelve times.
-    """
-    monthly = (
-        read_extract(spark, data_dir, "prestamo")
-        .where(F.col("fecha_inicio").isNotNull() & F.col("alumnoid").isNotNull())
-        .groupBy(month_of("fecha_inicio").alias("month"))
-        .agg(F.count("*").alias("loans"), _distinct_sketch("alumnoid").alias("sketch"))
-    )
-    own_month = F.col("months_on") == 0
-    return (
-        monthly.withColumn("months_on", F.explode(F.sequence(F.lit(0), F.lit(11))))
-        .groupBy(F.add_months("month", F.col("months_on")).alias("loan_month"))
-        .agg(
-            F.max(F.when(own_month, F.col("loans"))).alias("loans"),
-            F.max(F.when(own_month, F.hll_sketch_estimate("sketch"))).alias("month_borrowers"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("year_borrowers"),
-        )
-        .where(F.col("loans").isNotNull())
-    )
-
-
-def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sellers, books and companies that hold about 1% or more of their table's rows."""
-    return stacked(
-        "source_column",
-        {
-            f"{table}.{column}": frequent_values(read_extract(spark, data_dir, table), column)
-            for table, column in SKEW_PRONE_COLUMNS
-        },
-    )
-
-
-def frequent_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that reach ``FREQUENT_SHARE``, with an estimate of their rows."""
-    key = F.col(column)
-    candidates = F.lit(int(2 / FREQUENT_SHARE))
-    top = F.call_function("approx_top_k", key, candidates, F.lit(TRACKED_KEYS))
-    return (
-        rows.where(key.isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("known"))
-        .select("known", F.inline("top"))
-        .where(F.col("count") >= F.col("known") * FREQUENT_SHARE)
-        .select(F.col("item").alias("key_value"), F.col("count").alias("row_estimate"))
-    )
-
-
-def _distinct_sketch(column: str) -> Column:
-    """Aggregate: a sketch of the non-null values; hashing lets it take a column of any type."""
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import REPORT_DATE, Period
-from pesoledger.functions.money import rounded_quotient
+from pesoledger.functions.money import rounded_share
 from pesoledger.functions.text import empty_to_null
 from pesoledger.operators.sorting import ascending
 from pesoledger.sources.extracts import read_extract
@@ -56,7 +56,7 @@ def loyalty_by_name(companies: DataFrame, engagements: DataFrame) -> DataFrame:
         .groupBy(empty_to_null("nomempresa").alias("nomempresa"))
         .agg(
             F.sum("engagements").alias("engagements"),
-            rounded_quotient(F.sum("fees"), F.sum("priced")).alias("mean_fee"),
+            rounded_share(F.sum("fees"), F.sum("priced")).alias("mean_fee"),
         )
         .withColumn("tier", loyalty_tier("engagements"))
         .withColumn("offer", F.when(is_premium, PREMIUM_OFFER).otherwise(ORDINARY_OFFER))

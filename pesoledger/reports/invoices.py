@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pesoledger.functions import formats
 from pesoledger.functions.dates import REPORT_DATE, Period, month_of, spanish_day
-from pesoledger.functions.money import Number, exact, rounded_quotient, sum_or_zero
+from pesoledger.functions.money import Number, exact, rounded_share, sum_or_zero
 from pesoledger.functions.text import empty_to_null
 from pesoledger.operators.numbering import number_rows
 from pesoledger.operators.sorting import ascending, descending
@@ -110,8 +110,11 @@ def invoice_amount_formats(
     """Every invoice total in each of the printed number formats, and in dollars at ``rate``."""
     separators = formats.Separators(thousands, decimal)
     total = F.col("total")
-    dollars = rounded_quotient(total * 100, F.lit(exact(rate, "rate"))) * Decimal("0.01")
-    dollar_text = formats.two_decimals(dollars, separators=separators)
+    pesos, dollars = exact(rate, "rate").as_integer_ratio()
+    if pesos <= 0:
+        raise ValueError(f"rate must be positive, got {rate}")
+    cents = rounded_share(total * (100 * dollars), F.lit(pesos))
+    dollar_text = formats.two_decimals(cents * Decimal("0.01"), separators=separators)
     return read_extract(spark, data_dir, "factura").select(
         "numfactura",
         formats.grouped(total, separators=separators).alias("grouped_text"),

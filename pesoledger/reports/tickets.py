@@ -47,11 +47,15 @@ def ticket_bonus(amount: ColumnOrName) -> Column:
     )
 
 
-def commission_totals() -> list[Column]:
-    """Aggregates over commissioned tickets, each of which counts once per commission booked.
+def booked_per_ticket(commissions: DataFrame) -> DataFrame:
+    """One row per ticket number, with its ``bookings`` and their total ``commission``."""
+    return commissions.groupBy("nro_ticket").agg(
+        F.count("*").alias("bookings"), F.sum("valor_comision").alias("commission")
+    )
 
-    The rows carry ``monto_ticket`` and the ticket's ``bookings`` and ``commission``.
-    """
+
+def commission_totals() -> list[Column]:
+    """Aggregates over tickets joined to ``booked_per_ticket``; each counts once per booking."""
     return [
         F.sum("bookings").alias("pairs"),
         F.sum(F.col("monto_ticket") * F.col("bookings")).cast(TOTAL).alias("sold"),
@@ -66,11 +70,7 @@ def cashier_sales(spark: SparkSession, data_dir: str, *, floor: Number = 50_000)
     commission reconciliation lists those cases. Rows are ordered by the printed sales, as text.
     """
     codes = CodeLists.read(spark, data_dir)
-    booked = (
-        read_extract(spark, data_dir, "comisiones_ticket")
-        .groupBy("nro_ticket")
-        .agg(F.count("*").alias("bookings"), F.sum("valor_comision").alias("commission"))
-    )
+    booked = booked_per_ticket(read_extract(spark, data_dir, "comisiones_ticket"))
     sales = (
         read_extract(spark, data_dir, "tickets_concierto")
         .join(booked, "nro_ticket")

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from pesoledger.functions.dates import month_of
 from pesoledger.functions.money import whole
 from pesoledger.operators.rollup import Rollup
-from pesoledger.reports.tickets import commission_totals, ticket_bonus, top_ticket
+from pesoledger.reports.tickets import (
+    booked_per_ticket,
+    commission_totals,
+    ticket_bonus,
+    top_ticket,
+)
 from pesoledger.sources.extracts import stream_extract
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
@@ -61,6 +66,7 @@ def stream_ticket_commissions(
     warehouse = warehouse or Warehouse.scratch(spark)
     sales = stream_extract(spark, data_dir, "tickets_concierto", files_per_batch)
     commissions = stream_extract(spark, data_dir, "comisiones_ticket", files_per_batch)
+    sales = sales.withColumn("sale_month", month_of("fecha_ticket")).drop("fecha_ticket")
     events = sales.withColumn("is_sale", F.lit(True)).unionByName(
         commissions.withColumn("is_sale", F.lit(False)), allowMissingColumns=True
     )
@@ -77,47 +83,20 @@ def _pair_batch(history: StoredTable, totals: StoredTable, events: DataFrame, ba
     """
     if history.has_taken(batch):
         return
-    per_ticket = _per_ticket(events).sortWithinPartitions("nro_ticket")
-    draft = history.create(per_ticket.schema).draft_insert(per_ticket)
-    paired = draft.rows
+    draft = history.create(events.schema).draft_insert(events)
+    sales, commissions = _split(draft.rows)
+    booked = booked_per_ticket(commissions)
+    pairs = sales.join(booked, "nro_ticket")
     if history.locations:
-        paired = _with_earlier(draft.rows, history_near(history, draft.rows, "nro_ticket"))
-    completed = paired.where(F.col("has_sale") & (F.col("bookings") > 0))
-    summary = completed.groupBy(*COMMISSION_TOTALS.keys).agg(*commission_totals())
+        old_sales, old_commissions = _split(history_near(history, draft.rows, "nro_ticket"))
+        pairs = pairs.union(sales.join(booked_per_ticket(old_commissions), "nro_ticket"))
+        pairs = pairs.union(old_sales.join(booked, "nro_ticket"))
+
+    summary = pairs.groupBy(*COMMISSION_TOTALS.keys).agg(*commission_totals())
     COMMISSION_TOTALS.merge(totals, summary, batch)
     history.commit(draft, batch)
 
 
-def _per_ticket(events: DataFrame) -> DataFrame:
-    """What one batch says about each ticket: its sale, if that is in it, and its commissions."""
-    return events.groupBy("nro_ticket").agg(
-        F.bool_or("is_sale").alias("has_sale"),
-        F.max("numrut_t").alias("numrut_t"),
-        month_of(F.max("fecha_ticket")).alias("sale_month"),
-        F.max("monto_ticket").alias("monto_ticket"),
-        F.count_if(~F.col("is_sale")).alias("bookings"),
-        F.sum("valor_comision").alias("commission"),
-    )
-
-
-def _with_earlier(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The arrived tickets with their sale from any batch, and the commissions not yet counted.
-
-    Those are the new ones, and also the earlier ones if the sale itself is new.
-    """
-    related = earlier.join(arrived, "nro_ticket", "left_semi").withColumn("is_new", F.lit(False))
-    is_new = F.col("is_new")
-    sale_is_new = F.bool_or(is_new & F.col("has_sale"))
-    uncounted = (
-        F.when(sale_is_new, F.sum(name)).otherwise(F.sum(F.when(is_new, F.col(name)))).alias(name)
-        for name in ("bookings", "commission")
-    )
-    sale = (
-        F.max(name).alias(name) for name in ("has_sale", "numrut_t", "sale_month", "monto_ticket")
-    )
-    return (
-        arrived.withColumn("is_new", F.lit(True))
-        .unionByName(related)
-        .groupBy("nro_ticket")
-        .agg(*sale, *uncounted)
-    )
+def _split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales and the commissions among the events."""
+    return events.where("is_sale"), events.where(~F.col("is_sale"))

@@ -48,6 +48,11 @@ def sample(sample_root: Path) -> str:
     return str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample(sample_root: Path) -> str:
+    return str(sample_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
