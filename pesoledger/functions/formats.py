@@ -24,8 +24,8 @@ class Separators:
 
     def __post_init__(self) -> None:
         marks = (self.thousands, self.decimal)
-        if marks[0] == marks[1] or any(len(m) != 1 or m in "-0123456789" for m in marks):
-            raise ValueError(f"separators must be two different non-numeric characters: {marks}")
+        if marks[0] == marks[1] or any(len(m) != 1 or m in "$%-0123456789" for m in marks):
+            raise ValueError(f"separators must be two different marks, got {marks}")
 
 
 COMMA_THOUSANDS = Separators(",", ".")

@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pesoledger.functions import ColumnOrName
+from pesoledger.functions import ColumnOrName, as_column
 from pesoledger.functions.formats import grouped, padded
 from pesoledger.functions.money import truncated_quotient
 from pesoledger.functions.text import empty_to_null, joined
@@ -45,13 +45,15 @@ def is_readable(bare: Column) -> Column:
 
 
 def check_character(number: ColumnOrName) -> Column:
-    """The check character that belongs to the number."""
+    """The check character that belongs to the number; null if it is negative or too long."""
+    number = as_column(number)
     terms = (
         truncated_quotient(number, F.lit(10**place)) % 10 * weight
         for place, weight in zip(range(MAX_DIGITS), cycle(CHECK_WEIGHTS))
     )
     value = F.pmod(-reduce(add, terms), F.lit(11)).cast("int")
-    return F.substr(F.lit("0123456789K"), value + 1, F.lit(1))
+    character = F.substr(F.lit("0123456789K"), value + 1, F.lit(1))
+    return F.when(number.between(0, 10**MAX_DIGITS - 1), character)
 
 
 def match_key(typed: ColumnOrName) -> Column:

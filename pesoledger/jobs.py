@@ -9,13 +9,13 @@ from pesoledger.models import income, late_returns, rent
 from pesoledger.plans import (
     bonus_detail,
     consulting_close,
+    deliveries,
     engagement_keys,
     fee_history,
     registration,
-    sales_delivery,
     ticket_ledger,
 )
-from pesoledger.quality import audits, estimates, profiles, validation
+from pesoledger.quality import audits, consulting, estimates, printing, profiles, validation
 from pesoledger.reports import (
     bonuses,
     books,
@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
         fees.repeat_business,
         fines.late_fines,
         fines.payable_fines,
+        fines.student_fine_statements,
         fines.fines_by_programme,
         fines.overdue_loans,
         invoices.invoice_analysis,
@@ -69,12 +70,15 @@ JOBS: dict[str, Job] = {
         invoices.invoice_register_order,
         invoices.invoice_amount_formats,
         loans.borrower_loan_counts,
+        loans.returning_borrowers,
         lookups.loans_by_due_date_layout,
         lookups.engagements_by_end_layout,
         lookups.surname_lookup_layout,
+        lookups.tickets_by_number_layout,
         raises.fees_before_raise,
         raises.apply_salary_raise,
         raises.fees_after_raise,
+        raises.salary_raise_changes,
         raises.raise_cost_by_profession,
         raises.compound_salary_raises,
         rentals.rent_per_area,
@@ -91,25 +95,36 @@ JOBS: dict[str, Job] = {
         bonus_detail.bonus_load,
         bonus_detail.bonus_reload_rerun,
         consulting_close.consulting_close_run,
+        deliveries.product_report_export,
+        deliveries.sales_reports_run,
+        deliveries.rental_reports_run,
+        deliveries.payroll_reports_run,
+        deliveries.card_reports_run,
+        deliveries.library_reports_run,
+        deliveries.advisory_reports_run,
         engagement_keys.engagement_surrogate_keys,
         fee_history.fee_summary_backfill,
         fee_history.fee_summary_upsert,
         registration.source_tables_load,
         registration.publish_library_aliases,
-        sales_delivery.sales_reports_run,
-        sales_delivery.product_report_export,
         ticket_ledger.ticket_ledger_append,
         audits.reference_audit,
+        audits.code_list_audit,
         audits.band_coverage_audit,
         audits.commission_reconciliation,
         audits.marital_history_audit,
+        consulting.repeated_engagement_audit,
+        consulting.company_name_audit,
         estimates.approx_ticket_stats,
         estimates.approx_ticket_quantiles,
         estimates.approx_active_borrowers,
         estimates.approx_frequent_keys,
+        printing.field_overflow_audit,
         profiles.loan_table_stats,
         validation.invoice_validated_load,
         validation.invoice_rut_check,
+        validation.stored_rut_audit,
+        validation.unmatched_billing,
         billing.stream_daily_invoices,
         engagements.stream_monthly_fees,
         engagements.stream_premium_companies,

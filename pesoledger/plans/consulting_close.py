@@ -44,11 +44,17 @@ def run_close(
     spark = warehouse.spark
     staff = stored_staff(warehouse, data_dir)
     fees = deciding_fees(read_extract(spark, data_dir, "asesoria"), as_of)
+    granted = raise_batch(as_of)
+
+    def unraised_staff() -> DataFrame:
+        # The raise may have been granted on its own, before the close was started.
+        return staff.read_around(granted)[0] if staff.has_taken(granted) else staff.read()
+
     reports: dict[str, Callable[[], DataFrame]] = {
         "cross_sector": lambda: cross_sector_fees(spark, data_dir),
         "april": lambda: fee_summary(spark, data_dir, Period.month(as_of.year - 1, SUMMARY_MONTH)),
-        "before": lambda: control_report(staff.read_before(raise_batch(as_of)), fees),
-        "after": lambda: control_report(staff.read(), fees),
+        "before": lambda: control_report(unraised_staff(), fees),
+        "after": lambda: control_report(staff.read_around(granted)[1], fees),
     }
 
     close = Batch(f"close-{as_of.year - 1}")

@@ -15,7 +15,7 @@ from pesoledger.reports.bonuses import tenure_tariff
 from pesoledger.reports.fines import fine_tariff
 from pesoledger.reports.loans import days_late, returned_late
 from pesoledger.sources.extracts import read_extract
-from pesoledger.sources.schemas import KEYS, LINKS
+from pesoledger.sources.schemas import CODED_COLUMNS, KEYS, LINKS
 
 
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,21 @@ def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("link", findings)
 
 
+def code_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coded column, the rows whose code is null or not in its list, and the unused entries.
+
+    A report that shows the code's label leaves such rows out.
+    """
+    codes = CodeLists.read(spark, data_dir)
+    findings = {}
+    for table, coded in CODED_COLUMNS.items():
+        rows = read_extract(spark, data_dir, table)
+        for column, name in coded.items():
+            known = codes.entries(name).select("codigo")
+            findings[f"{table}.{column}"] = link_counts(rows.select(column), known)
+    return stacked("link", findings).withColumnRenamed("childless_parents", "unused_entries")
+
+
 def link_counts(children: DataFrame, parents: DataFrame) -> DataFrame:
     """One row of counts for a referring column and the key column that it points to.
 

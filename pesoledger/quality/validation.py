@@ -1,12 +1,17 @@
-"""Checks on invoices before they are reported."""
+"""Checks on invoices and national ids before they are reported."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoledger.functions import rut
+from pesoledger.functions.money import sum_or_zero
+from pesoledger.operators.stacking import stacked
 from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.warehouse import Warehouse
 
+# The tables that store a national id, with its number and its check character.
+STORED_IDS = {"cliente": ("numrun", "dvrun"), "trabajador": ("numrut", "dvrut")}
+
 
 def rejection_reason() -> Column:
     """The first thing that is wrong with an invoice, or null if nothing is."""
@@ -64,3 +69,40 @@ def invoice_rut_check(spark: SparkSession, data_dir: str) -> DataFrame:
             verdict.alias("verdict"),
         )
     )
+
+
+def stored_rut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and workers whose stored check character is missing or wrong, with the right one.
+
+    The reports print ids as they are stored, without verifying them. A number that cannot be a
+    national id is listed too, with no ``expected`` character.
+    """
+    ids = {
+        table: read_extract(spark, data_dir, table).select(*columns).toDF("id_number", "stored")
+        for table, columns in STORED_IDS.items()
+    }
+    verified = F.translate("stored", "k", "K") == F.col("expected")
+    return (
+        stacked("table_name", ids)
+        .withColumn("expected", rut.check_character("id_number"))
+        .where(verified.isNull() | ~verified)
+    )
+
+
+def unmatched_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was billed to each typed id that belongs to no customer, even after cleaning.
+
+    No customer's exposure includes these amounts. Invoices without any id form one null row.
+    """
+    typed_id = rut.match_key("rutcliente").alias("typed_id")
+    known = read_extract(spark, data_dir, "cliente").select(typed_id).distinct()
+    return (
+        read_extract(spark, data_dir, "factura")
+        .groupBy(typed_id)
+        .agg(
+            F.count("*").alias("invoices"),
+            sum_or_zero("total").alias("billed"),
+            F.max("fecha").alias("last_invoice"),
+        )
+        .join(known, "typed_id", "left_anti")
+    )

@@ -14,6 +14,11 @@ from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.warehouse import Warehouse
 
 
+def by_age() -> list[Column]:
+    """The order of the high-credit cards: youngest holder first."""
+    return [ascending("age"), ascending("numrun")]
+
+
 def high_credit_cards(
     spark: SparkSession,
     data_dir: str,
@@ -37,7 +42,7 @@ def high_credit_cards(
     report = (
         cards.where(credit >= bar)
         .withColumn("age", whole_years("fecha_nacimiento", as_of))
-        .orderBy(ascending("age"), "numrun")
+        .orderBy(*by_age())
         .select(
             "numrun",
             _prefixed("RUT:", padded_rut("numrun", "dvrun")).alias("rut"),

@@ -23,6 +23,10 @@ GOOD_BELOW = Decimal("0.5")
 FAIR_UP_TO = Decimal("0.8")
 GOOD, FAIR, CRITICAL = "Bueno", "Regular", "Crítico"
 
+# The range of monthly incomes that is listed unless another is asked for.
+LOWEST_INCOME = 200_000
+HIGHEST_INCOME = 2_000_000
+
 # Highest monthly income of brackets 1 to 3; anything above is bracket 4.
 INCOME_LIMITS = (500_000, 1_000_000, 1_500_000)
 
@@ -102,7 +106,11 @@ def credit_exposure(
 
 
 def income_brackets(
-    spark: SparkSession, data_dir: str, *, lowest: Number = 200_000, highest: Number = 2_000_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lowest: Number = LOWEST_INCOME,
+    highest: Number = HIGHEST_INCOME,
 ) -> DataFrame:
     """Customers who have a mobile number and an income in the range, with their bracket."""
     in_range = F.col("renta").between(exact(lowest, "lowest"), exact(highest, "highest"))

@@ -11,6 +11,7 @@ from pesoledger.functions.text import joined
 from pesoledger.operators.bands import Tariff
 from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.skew import join_parent
+from pesoledger.operators.sorting import descending
 from pesoledger.reports.loans import days_late, library_year, returned_late
 from pesoledger.reports.lookups import BY_DUE_DATE, LOANS_TABLE, store_loans_by_due_date
 from pesoledger.sources.extracts import read_extract
@@ -96,14 +97,31 @@ def payable_fines(
     return published.where(F.col("net_fine") > 0).drop("title", "student")
 
 
+def student_fine_statements(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_DATE
+) -> DataFrame:
+    """What each student owes on the loans due two years ago, largest debt first.
+
+    These are the payable fines, added up per person so that each gets one notice.
+    """
+    loans = read_extract(spark, data_dir, "prestamo")
+    due = loans.where(library_year(as_of).holds("fecha_termino"))
+    return (
+        _fines_on(spark, data_dir, due)
+        .where(F.col("net_fine") > 0)
+        .groupBy("alumnoid", "programme")
+        .agg(
+            F.count("*").alias("fined_loans"),
+            F.max("days_late").alias("longest_delay"),
+            F.sum("net_fine").alias("owed"),
+        )
+        .orderBy(descending("owed"), "alumnoid")
+    )
+
+
 def fines_by_programme(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late returns, fines and fines after discount, per year due and study programme."""
-    fines = priced_returns(
-        read_extract(spark, data_dir, "prestamo"),
-        read_extract(spark, data_dir, "cliente").select("numrun", "carreraid"),
-        CodeLists.read(spark, data_dir),
-        read_extract(spark, data_dir, "libro").select("libroid"),
-    )
+    fines = _fines_on(spark, data_dir, read_extract(spark, data_dir, "prestamo"))
     return fines.groupBy(F.year("fecha_termino").alias("due_year"), "carreraid").agg(
         F.count("*").alias("late_loans"),
         F.count_if(F.col("fine").isNull()).alias("unpriced"),
@@ -129,3 +147,13 @@ def overdue_loans(
     )
     tariff = fine_tariff(CodeLists.read(spark, data_dir))
     return tariff.lookup(overdue, "days_overdue", value="fine").withColumn("fine", whole("fine"))
+
+
+def _fines_on(spark: SparkSession, data_dir: str, loans: DataFrame) -> DataFrame:
+    """The rows that the fines view would have for these loans, without names or titles."""
+    return priced_returns(
+        loans,
+        read_extract(spark, data_dir, "cliente").select("numrun", "carreraid"),
+        CodeLists.read(spark, data_dir),
+        read_extract(spark, data_dir, "libro").select("libroid"),
+    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesoledger.functions.dates import Period, elapsed_days
+from pesoledger.functions.dates import REPORT_DATE, Period, elapsed_days
 from pesoledger.sources.extracts import read_extract
 
 
@@ -43,3 +43,23 @@ def borrower_loan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(borrowed, "numrun", "left")
         .fillna(0, ["loans", "late_returns", "unreturned"])
     )
+
+
+def returning_borrowers(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_DATE
+) -> DataFrame:
+    """Per study programme, the students who began a loan in each of the last two full years."""
+    loans = read_extract(spark, data_dir, "prestamo")
+    earlier, later = (
+        loans.where(Period.year(year).holds("fecha_inicio"))
+        .select(F.col("alumnoid").alias("numrun"))
+        .distinct()
+        for year in (as_of.year - 2, as_of.year - 1)
+    )
+    return (
+        read_extract(spark, data_dir, "cliente")
+        .where(F.col("carreraid").isNotNull())
+        .join(earlier.intersect(later), "numrun", "left_semi")
+        .groupBy("carreraid")
+        .agg(F.count("*").alias("students"))
+    )

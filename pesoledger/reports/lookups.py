@@ -3,10 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pesoledger.functions.dates import Period
+from pesoledger.functions.dates import Period, month_of
+from pesoledger.functions.money import TOTAL, sum_or_zero
 from pesoledger.operators.layout import AnyCaseLayout, DateLayout
+from pesoledger.operators.skew import shuffle_partitions
 from pesoledger.reports.loans import returned_late
+from pesoledger.reports.tickets import booked_per_ticket
 from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.warehouse import Warehouse
 
@@ -67,3 +71,34 @@ def surname_lookup_layout(
     return BY_SURNAME.lookup(stored, surname).select(
         "numrut", "nombre", "appaterno", "apmaterno", BY_SURNAME.key
     )
+
+
+def tickets_by_number_layout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    buckets: int | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Store tickets and commissions in matching buckets, and total each month's commission cover.
+
+    Pairing these two tables is the largest shuffle of any job. Stored this way it is paid once,
+    and every later join of the two reads bucket against bucket. There is one bucket per shuffle
+    partition unless ``buckets`` is given.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    tickets = read_extract(spark, data_dir, "tickets_concierto")
+    booked = booked_per_ticket(read_extract(spark, data_dir, "comisiones_ticket"))
+    buckets = buckets or shuffle_partitions(tickets)
+    tickets = warehouse.rebuild_bucketed("tickets_by_number", tickets, "nro_ticket", buckets)
+    booked = warehouse.rebuild_bucketed("commissions_by_number", booked, "nro_ticket", buckets)
+    return (
+        tickets.join(booked, "nro_ticket", "left")
+        .groupBy(month_of("fecha_ticket").alias("sale_month"))
+        .agg(
+            F.count("*").alias("tickets"),
+            F.count("bookings").alias("commissioned"),
+            sum_or_zero("monto_ticket").alias("sold"),
+            sum_or_zero("commission").cast(TOTAL).alias("commission"),
+        )
+    )

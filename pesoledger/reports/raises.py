@@ -34,10 +34,15 @@ def raised_salary(salary: ColumnOrName, fees: ColumnOrName) -> Column:
     return F.round(percent_of(salary, raise_percent(fees) + 100))
 
 
+def deciding_month(as_of: datetime) -> Period:
+    """March of last year."""
+    return Period.month(as_of.year - 1, RAISE_MONTH)
+
+
 def deciding_fees(engagements: DataFrame, as_of: datetime) -> DataFrame:
     """The total ``fees`` of last March per ``numrut`` with an engagement that ended then."""
     return (
-        engagements.where(Period.month(as_of.year - 1, RAISE_MONTH).holds("fin_asesoria"))
+        engagements.where(deciding_month(as_of).holds("fin_asesoria"))
         .groupBy(F.col("id_profesional").alias("numrut"))
         .agg(F.sum("honorario").alias("fees"))
     )
@@ -114,6 +119,30 @@ def fees_after_raise(
     return control_report(staff.read(), fees)
 
 
+def salary_raise_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = REPORT_DATE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Every salary that the raise changed, as stored just before and just after its commit.
+
+    The raise is committed if need be. The list compares two versions of the table rather than
+    repeating the calculation, so it shows what really happened, however long ago.
+    """
+    staff = stored_staff(warehouse or Warehouse.scratch(spark), data_dir)
+    commit_raise(staff, deciding_fees(read_extract(spark, data_dir, "asesoria"), as_of), as_of)
+    before, after = staff.read_around(raise_batch(as_of))
+    old, new = F.col("old_salary"), F.col("new_salary")
+    return (
+        before.select("numrut", F.col("sueldo_base").alias("old_salary"))
+        .join(after.select("numrut", F.col("sueldo_base").alias("new_salary")), "numrut")
+        .where(~old.eqNullSafe(new))
+        .withColumn("increase", (new - old).cast(TOTAL))
+    )
+
+
 def raise_cost_by_profession(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_DATE
 ) -> DataFrame:

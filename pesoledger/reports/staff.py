@@ -14,6 +14,8 @@ from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.names import publish_public, read_public
 from pesoledger.sources.warehouse import Warehouse
 
+MINIMUM_MEAN_SALARY = 900_000
+
 
 def worker_roster(
     spark: SparkSession, data_dir: str, *, lowest: Number = 650_000, highest: Number = 3_000_000
@@ -35,7 +37,9 @@ def worker_roster(
     )
 
 
-def branch_salary(spark: SparkSession, data_dir: str, *, minimum: Number = 900_000) -> DataFrame:
+def branch_salary(
+    spark: SparkSession, data_dir: str, *, minimum: Number = MINIMUM_MEAN_SALARY
+) -> DataFrame:
     """Mean salary by staff category and branch, where it reaches ``minimum``.
 
     Groups are told apart by label, and ordered by the printed mean as text, so ``900,000`` comes

@@ -18,7 +18,10 @@ def publish_public(spark: SparkSession, name: str, target: str) -> None:
 
 
 def read_public(spark: SparkSession, name: str) -> DataFrame:
-    """The rows published under a public name."""
+    """The present rows behind a public name."""
+    # A session remembers where a table's files were when it first read them, and does not notice
+    # another session rebuilding it. REFRESH TABLE would need the owner's name for the table.
+    spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
     return spark.table(quoted(public_name(spark, name)))
 
 

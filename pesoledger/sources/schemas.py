@@ -153,3 +153,22 @@ LINKS = (
     ("prestamo", "libroid", "libro"),
     ("prestamo", "alumnoid", "cliente"),
 )
+
+# The coded columns of each table, and the list in ``catalogo`` that every code should be in.
+CODED_COLUMNS = {
+    "trabajador": {
+        "id_categoria_t": "tipo_trabajador",
+        "id_sucursal": "sucursal",
+        "id_ciudad": "comuna_ciudad",
+        "cod_isapre": "isapre",
+        "cod_afp": "afp",
+        "id_escolaridad_t": "bono_escolar",
+        "cod_profesion": "profesion",
+    },
+    "cliente": {
+        "cod_tipo_cliente": "tipo_cliente",
+        "cod_prof_ofic": "profesion_oficio",
+        "carreraid": "carrera",
+    },
+    "propiedad": {"id_tipo_propiedad": "tipo_propiedad"},
+}

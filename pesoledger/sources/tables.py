@@ -43,6 +43,9 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
     last_row_number: int = 0
 
+    def includes(self, batch: Batch) -> bool:
+        return self.batches.get(batch.source, -1) >= batch.sequence
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -78,19 +81,21 @@ class StoredTable:
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the batch was committed already."""
-        return batch is not None and self.version.batches.get(batch.source, -1) >= batch.sequence
+        return batch is not None and self.version.includes(batch)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or only those of the named parts."""
         held = self.version.parts
         return self._scan(self.schema, [held[p] for p in held if parts is None or p in parts])
 
-    def read_before(self, batch: Batch) -> DataFrame:
-        """The rows as they were before the batch was committed, or the present ones if it wasn't."""
-        version = self.version
-        while version.batches.get(batch.source, -1) >= batch.sequence:
-            version = self._load(version.number - 1)
-        return self._scan(self.schema, list(version.parts.values()))
+    def read_around(self, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """The rows just before and just after a batch that the table has taken."""
+        if not self.has_taken(batch):
+            raise ValueError(f"{self.folder} has not taken {batch}")
+        numbers = range(self.version.number + 1)
+        first = bisect_left(numbers, True, key=lambda number: self._load(number).includes(batch))
+        before, after = (list(self._load(number).parts.values()) for number in (first - 1, first))
+        return self._scan(self.schema, before), self._scan(self.schema, after)
 
     def create(self, schema: StructType) -> Self:
         """Create the table empty, unless it exists."""

@@ -46,6 +46,22 @@ class Warehouse:
         self._register(self.namespace, name, rows.schema, location, partition_by)
         return self.spark.table(quoted(self.qualified(name)))
 
+    def rebuild_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like ``rebuild``, in buckets of ``key``; tables bucketed alike join without a shuffle.
+
+        Only the catalog knows about buckets, so the table is written under a passing name and
+        renamed once it is complete.
+        """
+        version = f"v{uuid4().hex[:12]}"
+        table, passing = (quoted(self.qualified(each)) for each in (name, f"{name}_{version}"))
+        self._create_namespace(self.namespace)
+        location = self._absolute(f"{self.folder}/{name}/{version}")
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(passing, "parquet", path=location)
+        self._unregister(table)
+        self.spark.sql(f"ALTER TABLE {passing} RENAME TO {table}")
+        return self.spark.table(table)
+
     def analysed(self, name: str) -> DataFrame:
         """A rebuilt table, after recording its row count and column statistics in the catalog."""
         table = quoted(self.qualified(name))
@@ -85,13 +101,10 @@ class Warehouse:
         location: str,
         partition_by: str | None = None,
     ) -> None:
-        """Point an external table at the files. Dropping such a table leaves its files alone."""
+        """Point an external table at the files."""
         spark, table = self.spark, quoted(f"{namespace}.{name}")
         self._create_namespace(namespace)
-        if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{namespace}.{name} exists and is not an external table")
-            spark.sql(f"DROP TABLE {table}")
+        self._unregister(table)
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         spark.sql(
             f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
@@ -100,11 +113,21 @@ class Warehouse:
         if partition_by:
             spark.catalog.recoverPartitions(table)
 
+    def _unregister(self, table: str) -> None:
+        """Drop an external table, which leaves its files alone; any other kind is not ours."""
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and is not an external table")
+            self.spark.sql(f"DROP TABLE {table}")
+
     def _create_namespace(self, namespace: str) -> None:
         home = self._location_clause(f"{self.folder}/_namespaces/{namespace}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} {home}")
 
     def _location_clause(self, location: str) -> str:
-        """The catalog would resolve a relative path against its own folder, so make it absolute."""
-        absolute = Files(self.spark, location).absolute(location)
-        return "LOCATION '" + absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        escaped = self._absolute(location).replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{escaped}'"
+
+    def _absolute(self, location: str) -> str:
+        """The catalog would resolve a relative path against its own folder."""
+        return Files(self.spark, location).absolute(location)

@@ -35,5 +35,6 @@ def stream_daily_invoices(
         )
     )
     table = (warehouse or Warehouse.scratch(spark)).table("daily_invoices")
-    catch_up(totals, table, table.replace, output_mode="complete")
+    # A replayed batch is written again rather than skipped: computing it is what saves the state.
+    catch_up(totals, table, lambda rows, _: table.replace(rows), output_mode="complete")
     return table.read()

@@ -2,19 +2,22 @@
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType, TimestampNTZType
 
+from pesoledger.sources.files import Files
 from pesoledger.sources.schemas import SCHEMAS
 
 Rows = Sequence[Mapping | tuple]
@@ -30,11 +33,20 @@ def write_extracts(folder: Path, tables: Mapping[str, Rows]) -> str:
 
 def add_file(data_dir: Path | str, table: str, rows: Rows) -> None:
     """Add a file to an extract. A row is a dict, or a tuple of its first columns' values."""
-    schema = SCHEMAS[table]
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(exist_ok=True)
-    content = pa.Table.from_pylist([_typed(row, schema) for row in rows], to_arrow_schema(schema))
-    pq.write_table(content, folder / f"{len(list(folder.iterdir())):03d}.parquet")
+    file = folder / f"{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(_arrow(SCHEMAS[table], rows), file)
+
+
+def frame(spark: SparkSession, columns: str, rows: Rows) -> DataFrame:
+    """A DataFrame of the rows, with columns given as ``"id long, name string"``."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(_arrow(schema, rows), schema)
+
+
+def _arrow(schema: StructType, rows: Rows) -> pa.Table:
+    return pa.Table.from_pylist([_typed(row, schema) for row in rows], to_arrow_schema(schema))
 
 
 def _typed(value: object, kind: DataType) -> object:
@@ -90,6 +102,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in picked] if len(names) == 1 else picked
 
 
+def bag(rows: DataFrame) -> Counter:
+    """The rows, regardless of order."""
+    return Counter(values(rows))
+
+
 def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     """The given columns by the value of a unique key."""
     picked = values(rows, key, *columns)
@@ -98,11 +115,45 @@ def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping(after_commits: int) -> Iterator[None]:
+    """Stop the job right after so many table commits; with 0, just before the first."""
+    create_text, done = Files.create_text, []
+
+    def commit(files: Files, location: str, text: str) -> None:
+        if len(done) < after_commits:
+            create_text(files, location, text)
+            done.append(location)
+        if len(done) == after_commits:
+            raise Stopped
+
+    with patch.object(Files, "create_text", commit):
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Fills the list with the physical plan of every query that runs in the block."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        recorded = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [recorded.apply(position) for position in range(recorded.size())]
+
+    plans, newest = [], max((each.executionId() for each in executions()), default=-1)
+    yield plans
+    plans += [each.physicalPlanDescription() for each in executions() if each.executionId() > newest]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
