@@ -71,6 +71,11 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def epoch_second(time: ColumnOrName) -> Column:
+    """Whole seconds since the start of 1970."""
+    return (as_column(time) - moment(datetime(1970, 1, 1))).cast("long")
+
+
 def whole_years(since: ColumnOrName, as_of: datetime | Column) -> Column:
     """Age or tenure in completed years, ignoring the time of day and cut toward zero."""
     until = as_of if isinstance(as_of, Column) else moment(as_of)

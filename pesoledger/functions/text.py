@@ -17,7 +17,7 @@ def text_or(value: ColumnOrName, fallback: str) -> Column:
 
 
 def joined(separator: str, *parts: ColumnOrName) -> Column:
-    """The parts with the separator between all of them; a null part is empty but keeps its place."""
+    """The parts with the separator between them; a null part is empty but keeps its place."""
     texts = (F.coalesce(as_column(part).cast("string"), F.lit("")) for part in parts)
     return F.concat_ws(separator, *texts)
 

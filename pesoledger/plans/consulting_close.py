@@ -17,58 +17,52 @@ from pesoledger.reports.raises import (
     raise_batch,
     stored_staff,
 )
-from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.tables import Batch
 from pesoledger.sources.warehouse import Warehouse
 
-# The tables that the close leaves, in the order of its steps, and the column that controls each.
+# The outputs of the close, and the column whose sum controls each.
 CONTROL_COLUMNS = {
     "cross_sector": "total_count",
     "april": "engagements",
     "before": "sueldo_base",
-    "staff": "sueldo_base",
     "after": "sueldo_base",
+    "staff": "sueldo_base",
 }
 
 
 def run_close(
-    warehouse: Warehouse, data_dir: str, as_of: datetime, stop_after: str | None = None
+    warehouse: Warehouse, data_dir: str, as_of: datetime, stop_after_raise: bool = False
 ) -> None:
-    """Do the steps of this year's close that are not done yet, up to the table ``stop_after``.
+    """Do, in order, the steps of this year's close that are not done yet.
 
     Each table's commit records the year that it closes. There is no separate log of progress that
     a stop could leave behind the data, so a restart never grants the raise twice.
     """
-    if stop_after is not None and stop_after not in CONTROL_COLUMNS:
-        raise ValueError(f"stop_after must be one of {', '.join(CONTROL_COLUMNS)}")
     spark = warehouse.spark
-    staff = stored_staff(warehouse, data_dir)
-    fees = deciding_fees(read_extract(spark, data_dir, "asesoria"), as_of)
-    granted = raise_batch(as_of)
+    close, granted = Batch(f"close-{as_of.year - 1}"), raise_batch(as_of)
 
-    def unraised_staff() -> DataFrame:
-        # The raise may have been granted on its own, before the close was started.
-        return staff.read_around(granted)[0] if staff.has_taken(granted) else staff.read()
+    def step(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        table = warehouse.table(name)
+        if not table.has_taken(close):
+            table.replace(compute(), close)
+        return table.read()
 
-    reports: dict[str, Callable[[], DataFrame]] = {
-        "cross_sector": lambda: cross_sector_fees(spark, data_dir),
-        "april": lambda: fee_summary(spark, data_dir, Period.month(as_of.year - 1, SUMMARY_MONTH)),
-        "before": lambda: control_report(unraised_staff(), fees),
-        "after": lambda: control_report(staff.read_around(granted)[1], fees),
-    }
+    step("cross_sector", lambda: cross_sector_fees(spark, data_dir))
+    step("april", lambda: fee_summary(spark, data_dir, Period.month(as_of.year - 1, SUMMARY_MONTH)))
 
-    close = Batch(f"close-{as_of.year - 1}")
-    for step in CONTROL_COLUMNS:
-        if step == "staff":
-            commit_raise(staff, fees, as_of)
-        elif not (table := warehouse.table(step)).has_taken(close):
-            table.replace(reports[step](), close)
-        if step == stop_after:
-            break
+    # Stored, so that the raise and both reports use the same fees even if more get booked.
+    fees = step("deciding_fees", lambda: deciding_fees(spark, data_dir, as_of))
+    staff = stored_staff(warehouse, data_dir)
+    # The raise may also have been granted on its own, before the close was started.
+    unraised = staff.read_around(granted)[0] if staff.has_taken(granted) else staff.read()
+    step("before", lambda: control_report(unraised, fees))
+    commit_raise(staff, fees, as_of)
+    if not stop_after_raise:
+        step("after", lambda: control_report(staff.read_around(granted)[1], fees))
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
-    """The rows and the control total of each table that the close has stored."""
+    """The rows and the control total of each output of the close."""
     totals = {}
     for name, column in CONTROL_COLUMNS.items():
         control = sum_or_zero(column).cast(TOTAL).alias("control_total")
@@ -89,6 +83,6 @@ def consulting_close_run(
     last report rests only on what is stored, as it would after a real interruption.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    run_close(warehouse, data_dir, as_of, stop_after="staff")
+    run_close(warehouse, data_dir, as_of, stop_after_raise=True)
     run_close(warehouse, data_dir, as_of)
     return control_totals(warehouse)

@@ -129,9 +129,11 @@ def card_reports_run(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Rebuild the table of high-credit cards, and deliver it and the recent enrolments as CSV."""
-    enrolments = customers.recent_enrolments(spark, data_dir)
     stored = cards.high_credit_cards(spark, data_dir, as_of=as_of, warehouse=warehouse)
-    reports = {"recent_enrolments": enrolments, "high_credit_cards": stored.orderBy(*cards.by_age())}
+    reports = {
+        "recent_enrolments": customers.recent_enrolments(spark, data_dir),
+        "high_credit_cards": stored.orderBy(*cards.by_age()),
+    }
     return _export_all(spark, reports, output_dir)
 
 

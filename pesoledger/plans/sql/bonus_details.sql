@@ -1,6 +1,7 @@
 -- The bonus table without its row numbers, which only have to be unique.
 WITH top_tickets AS (
-    SELECT DISTINCT ON (numrut_t) numrut_t AS numrut, nro_ticket, monto_ticket::DECIMAL(30, 2) AS top
+    SELECT DISTINCT ON (numrut_t) numrut_t AS numrut, nro_ticket,
+        monto_ticket::DECIMAL(30, 2) AS top
     FROM tickets_concierto
     ORDER BY numrut_t, monto_ticket DESC NULLS FIRST, nro_ticket DESC
 ), workers AS (
@@ -14,8 +15,8 @@ SELECT numrut,
     tariff.codigo AS band,
     concat(numrut, '-', dvrut) AS rut,
     concat(nombre, ' ', appaterno, ' ', apmaterno) AS name,
-    if(abs(round(sueldo_base)) > 9999999, repeat('#', 10), format('{:,}', round(sueldo_base)::BIGINT))
-        AS salary,
+    if(abs(round(sueldo_base)) > 9999999, repeat('#', 10),
+        format('{:,}', round(sueldo_base)::BIGINT)) AS salary,
     coalesce(nro_ticket::TEXT, 'No hay info') AS ticket,
     concat(direccion, ', ', town.descripcion) AS address,
     concat(pension.descripcion, ' / ', cover.descripcion) AS health,

@@ -12,7 +12,8 @@ WITH work AS (
     SELECT *,
         CASE WHEN coalesce(in_march, 0) = 0 THEN sueldo_base
              WHEN fees IS NOT NULL
-                THEN round(sueldo_base::DECIMAL(30, 2) * if(fees < 1000000, 1.10, 1.15)) END AS raised
+                THEN round(sueldo_base::DECIMAL(30, 2) * if(fees < 1000000, 1.10, 1.15))
+        END AS raised
     FROM trabajador
     LEFT JOIN work USING (numrut)
 ), outputs AS (

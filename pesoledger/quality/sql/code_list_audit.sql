@@ -11,7 +11,8 @@ WITH links (link, code_list) AS (
         id_ciudad, cod_isapre, cod_afp, id_escolaridad_t, cod_profesion))
     UNION ALL
     SELECT 'cliente.' || coded, code
-    FROM cliente UNPIVOT INCLUDE NULLS (code FOR coded IN (cod_tipo_cliente, cod_prof_ofic, carreraid))
+    FROM cliente UNPIVOT INCLUDE NULLS (code FOR coded IN (cod_tipo_cliente, cod_prof_ofic,
+        carreraid))
     UNION ALL
     SELECT 'propiedad.id_tipo_propiedad', id_tipo_propiedad FROM propiedad
 )

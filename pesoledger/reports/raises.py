@@ -39,10 +39,11 @@ def deciding_month(as_of: datetime) -> Period:
     return Period.month(as_of.year - 1, RAISE_MONTH)
 
 
-def deciding_fees(engagements: DataFrame, as_of: datetime) -> DataFrame:
+def deciding_fees(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """The total ``fees`` of last March per ``numrut`` with an engagement that ended then."""
     return (
-        engagements.where(deciding_month(as_of).holds("fin_asesoria"))
+        read_extract(spark, data_dir, "asesoria")
+        .where(deciding_month(as_of).holds("fin_asesoria"))
         .groupBy(F.col("id_profesional").alias("numrut"))
         .agg(F.sum("honorario").alias("fees"))
     )
@@ -82,7 +83,7 @@ def fees_before_raise(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_DATE
 ) -> DataFrame:
     """Last March's fees and the present salary of the professionals who are due a raise."""
-    fees = deciding_fees(read_extract(spark, data_dir, "asesoria"), as_of)
+    fees = deciding_fees(spark, data_dir, as_of)
     return control_report(read_extract(spark, data_dir, "trabajador"), fees)
 
 
@@ -99,7 +100,7 @@ def apply_salary_raise(
     such cases beforehand under a null rate.
     """
     staff = stored_staff(warehouse or Warehouse.scratch(spark), data_dir)
-    commit_raise(staff, deciding_fees(read_extract(spark, data_dir, "asesoria"), as_of), as_of)
+    commit_raise(staff, deciding_fees(spark, data_dir, as_of), as_of)
     return staff.read().select(
         "numrut", "dvrut", "nombre", "appaterno", "cod_profesion", "comision", "sueldo_base"
     )
@@ -114,7 +115,7 @@ def fees_after_raise(
 ) -> DataFrame:
     """Last March's fees and the stored salaries after the raise, which is committed if need be."""
     staff = stored_staff(warehouse or Warehouse.scratch(spark), data_dir)
-    fees = deciding_fees(read_extract(spark, data_dir, "asesoria"), as_of)
+    fees = deciding_fees(spark, data_dir, as_of)
     commit_raise(staff, fees, as_of)
     return control_report(staff.read(), fees)
 
@@ -132,7 +133,7 @@ def salary_raise_changes(
     repeating the calculation, so it shows what really happened, however long ago.
     """
     staff = stored_staff(warehouse or Warehouse.scratch(spark), data_dir)
-    commit_raise(staff, deciding_fees(read_extract(spark, data_dir, "asesoria"), as_of), as_of)
+    commit_raise(staff, deciding_fees(spark, data_dir, as_of), as_of)
     before, after = staff.read_around(raise_batch(as_of))
     old, new = F.col("old_salary"), F.col("new_salary")
     return (
@@ -147,7 +148,7 @@ def raise_cost_by_profession(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_DATE
 ) -> DataFrame:
     """What the raise would cost, by profession and rate, without changing any table."""
-    fees = deciding_fees(read_extract(spark, data_dir, "asesoria"), as_of)
+    fees = deciding_fees(spark, data_dir, as_of)
     old, new = F.col("sueldo_base"), raised_salary("sueldo_base", "fees")
     return (
         read_extract(spark, data_dir, "trabajador")

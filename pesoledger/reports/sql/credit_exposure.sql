@@ -7,7 +7,8 @@ SELECT numrun,
     billed > credito AS above_credit
 FROM cliente
 LEFT JOIN (SELECT * FROM factura WHERE year(fecha) = 2024) AS invoice
-    ON nullif(replace(ltrim(regexp_replace(cliente.rutcliente, '[. -]', '', 'g'), '0'), 'k', 'K'), '')
+    ON regexp_matches(cliente.rutcliente, '[^0. -]')
+    AND replace(ltrim(regexp_replace(cliente.rutcliente, '[. -]', '', 'g'), '0'), 'k', 'K')
         = replace(ltrim(regexp_replace(invoice.rutcliente, '[. -]', '', 'g'), '0'), 'k', 'K')
 WHERE estado = 'A' AND credito > 0
 GROUP BY numrun, saldo, credito

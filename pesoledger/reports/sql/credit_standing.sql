@@ -13,8 +13,8 @@ SELECT numrun,
     coalesce(telefono::TEXT, 'Sin teléfono') AS phone,
     coalesce(codcomuna::TEXT, 'Sin comuna') AS district,
     estado,
-    coalesce(rating || ' (' || if(shown > 999999999, repeat('#', 13), format('${:,}', shown)) || ')',
-        'Crítico') AS standing,
+    coalesce(rating || ' (' || if(shown > 999999999, repeat('#', 13), format('${:,}', shown))
+        || ')', 'Crítico') AS standing,
     coalesce(nullif(regexp_replace(mail, '^[^@]*@', ''), ''), 'Correo no registrado') AS mail_domain
 FROM rated
 ORDER BY nullif(nombre, '') NULLS LAST, numrun

@@ -8,8 +8,8 @@ SELECT numrun,
         if(abs(numrun) > 99999999, repeat('#', 11), lpad(format('{:,}', numrun), 11, ' ')),
         '-', dvrun) AS rut,
     (20250615 - strftime(fecha_nacimiento, '%Y%m%d')::INT) // 10000 AS age,
-    '$' || if(abs(round(credit)) > 999999999, repeat('#', 12), format('{:,}', round(credit)::BIGINT))
-        AS credit_text,
+    '$' || if(abs(round(credit)) > 999999999, repeat('#', 12),
+        format('{:,}', round(credit)::BIGINT)) AS credit_text,
     '$' || if(abs(round(bar)) > 999999, repeat('#', 8), format('{:,}', round(bar)::BIGINT))
         AS bar_text,
     2024 AS compared_year

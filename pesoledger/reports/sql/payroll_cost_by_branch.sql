@@ -5,7 +5,8 @@ WITH top_tickets AS (
 ), workers AS (
     SELECT id_sucursal, sueldo_base::DECIMAL(38, 2) AS pay, top::DECIMAL(38, 2) AS top,
         (20250615 - strftime(fecing, '%Y%m%d')::INT) // 10000 AS tenure,
-        (SELECT descripcion FROM catalogo WHERE tabla = 'isapre' AND codigo = cod_isapre) AS insurer,
+        (SELECT descripcion FROM catalogo WHERE tabla = 'isapre' AND codigo = cod_isapre)
+            AS insurer,
         (SELECT valor FROM catalogo WHERE tabla = 'bono_escolar' AND codigo = id_escolaridad_t)
             AS education_pct
     FROM trabajador

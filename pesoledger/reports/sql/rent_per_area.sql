@@ -10,7 +10,8 @@ SELECT property_type, property_count,
     (sign(rent) * ((abs(rent) + 50 * rents) // (100 * rents)))::BIGINT AS mean_rent,
     (sign(area) * ((abs(area) + 50 * areas) // (100 * areas)))::BIGINT AS mean_area,
     (sign(rent) * sign(area)
-        * ((2 * abs(rent) * areas + abs(area) * rents) // (2 * abs(area) * rents)))::BIGINT AS ratio,
+        * ((2 * abs(rent) * areas + abs(area) * rents) // (2 * abs(area) * rents)))::BIGINT
+        AS ratio,
     CASE WHEN ratio > 2500 THEN 'Alto' WHEN ratio > 1500 THEN 'Medio' ELSE 'Económico' END
         AS price_class
 FROM sums

@@ -10,8 +10,10 @@ A table has one writer at a time. Nothing is ever deleted here; see ``unused_fol
 
 import dataclasses
 import json
+import logging
+import re
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 from uuid import uuid4
@@ -24,6 +26,9 @@ from pesoledger.sources.extracts import SchemaMismatch
 from pesoledger.sources.files import Files
 
 _PART = "part"
+_DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
+
+_log = logging.getLogger(__name__)
 
 
 class Batch(NamedTuple):
@@ -49,9 +54,9 @@ class Version:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but that no reader sees yet, and the version that would show them."""
+    """A folder that is written but that no reader sees yet, and the version that would show it."""
 
-    rows: DataFrame
+    path: str
     version: Version
 
 
@@ -145,9 +150,13 @@ class StoredTable:
 
     def draft_replace(self, rows: DataFrame, partition_by: str | None = None) -> Draft:
         """Write the rows as the table's next content, without committing."""
-        path = self._write(rows, partition_by)
-        version = self._next(schema=rows.schema.jsonValue(), parts={path: path})
-        return Draft(self._scan(rows.schema, [path]), version)
+        return self.draft_from(lambda at: self._write_files(rows, at, partition_by), rows.schema)
+
+    def draft_from(self, write: Callable[[str], None], schema: StructType) -> Draft:
+        """Like ``draft_replace``, with ``write`` filling the new folder that it is given."""
+        path = self._new_path()
+        write(f"{self.folder}/{path}")
+        return Draft(path, self._next(schema=schema.jsonValue(), parts={path: path}))
 
     def draft_insert(
         self, rows: DataFrame, *, truncate: bool = False, number_into: str | None = None
@@ -167,11 +176,14 @@ class StoredTable:
         if unknown := [name for name in rows.columns if name not in self.schema.names]:
             raise SchemaMismatch(f"{self.folder} has no column {', '.join(unknown)}")
         path = self._write(rows.to(self.schema.toNullable()))
-        written = self._scan(self.schema, [path])
         if number_into:
-            last = written.agg(F.max(number_into)).first()[0] or last
+            last = self._scan(self.schema, [path]).agg(F.max(number_into)).first()[0] or last
         kept = {} if truncate else self.version.parts
-        return Draft(written, self._next(parts=kept | {path: path}, last_row_number=last))
+        return Draft(path, self._next(parts=kept | {path: path}, last_row_number=last))
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows that a draft has written."""
+        return self._scan(StructType.fromJson(draft.version.schema), [draft.path])
 
     def commit(self, draft: Draft, batch: Batch | None = None) -> None:
         """Show the draft to readers; fails if the table has changed since it was drafted."""
@@ -180,14 +192,18 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and uncommitted drafts, for a retention job to remove.
 
-        They are safe to remove while no writer is running and no reader holds an older version.
+        They are safe to remove while no writer is running and no reader needs an older version.
         """
         used = {path.partition("/")[0] for path in self.version.parts.values()}
         names = self._files.names_in(self.folder) if self._files.exists(self.folder) else []
-        return sorted(f"{self.folder}/{n}" for n in names if n[0] == "v" and n not in used)
+        unused = set(filter(_DATA_FOLDER.fullmatch, names)) - used
+        return [f"{self.folder}/{name}" for name in sorted(unused)]
+
+    def _new_path(self) -> str:
+        return f"v{self.version.number + 1}-{uuid4().hex[:12]}"
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        path = f"v{self.version.number + 1}-{uuid4().hex[:12]}"
+        path = self._new_path()
         self._write_files(rows, f"{self.folder}/{path}", partition_by)
         return path
 
@@ -212,6 +228,7 @@ class StoredTable:
         record = json.dumps(dataclasses.asdict(version))
         self._files.create_text(self._record_location(version.number), record)
         self.version = version
+        _log.info("committed version %d of %s, batch %s", version.number, self.folder, batch)
 
     def _record_location(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:010d}.json"

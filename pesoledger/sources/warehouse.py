@@ -40,27 +40,30 @@ class Warehouse:
 
     def rebuild(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace or create a table, register it, and read it back by its qualified name."""
-        table = self.table(name)
+        table, qualified = self.table(name), self.qualified(name)
         table.commit(table.draft_replace(rows, partition_by))
-        (location,) = table.locations
-        self._register(self.namespace, name, rows.schema, location, partition_by)
-        return self.spark.table(quoted(self.qualified(name)))
+        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        self._register(qualified, rows.schema, *table.locations, layout)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(quoted(qualified))
+        return self.spark.table(quoted(qualified))
 
     def rebuild_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
-        """Like ``rebuild``, in buckets of ``key``; tables bucketed alike join without a shuffle.
+        """Like ``rebuild``, in buckets of ``key``; tables bucketed alike join without a shuffle."""
+        table, qualified = self.table(name), self.qualified(name)
+
+        def write_buckets(location: str) -> None:
+            # Spark writes buckets only for a catalog table, so one stands in until they are done.
+            stand_in = quoted(f"{qualified}_{uuid4().hex[:12]}")
+            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+            writer.saveAsTable(stand_in, "parquet", path=self._absolute(location))
+            self._unregister(stand_in)
 
-        Only the catalog knows about buckets, so the table is written under a passing name and
-        renamed once it is complete.
-        """
-        version = f"v{uuid4().hex[:12]}"
-        table, passing = (quoted(self.qualified(each)) for each in (name, f"{name}_{version}"))
         self._create_namespace(self.namespace)
-        location = self._absolute(f"{self.folder}/{name}/{version}")
-        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(passing, "parquet", path=location)
-        self._unregister(table)
-        self.spark.sql(f"ALTER TABLE {passing} RENAME TO {table}")
-        return self.spark.table(table)
+        table.commit(table.draft_from(write_buckets, rows.schema))
+        layout = f"CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets:d} BUCKETS"
+        self._register(qualified, rows.schema, *table.locations, layout)
+        return self.spark.table(quoted(qualified))
 
     def analysed(self, name: str) -> DataFrame:
         """A rebuilt table, after recording its row count and column statistics in the catalog."""
@@ -70,48 +73,36 @@ class Warehouse:
 
     def register_extract(self, data_dir: str, table: str) -> str:
         """Give an extract a catalog name without copying it, and return that name."""
-        namespace = f"{self.namespace}_sources"
-        location = checked_location(self.spark, data_dir, table)
-        self._register(namespace, table, SCHEMAS[table], location)
-        return f"{namespace}.{table}"
+        qualified = f"{self.namespace}_sources.{table}"
+        self._register(qualified, SCHEMAS[table], checked_location(self.spark, data_dir, table))
+        return qualified
 
     def create_view(self, name: str, rows: DataFrame) -> str:
-        """Create or replace the owner's view for as long as the application runs; return its name."""
-        rows.createOrReplaceGlobalTempView(self._view_name(name))
+        """Create or replace a view that lasts as long as the application, and return its name."""
+        rows.createOrReplaceGlobalTempView(quoted(self._view_name(name)))
         return public_name(self.spark, self._view_name(name))
 
+    def drop_view(self, name: str) -> None:
+        """Drop a view made by ``create_view``, if there is one."""
+        self.spark.catalog.dropGlobalTempView(self._view_name(name))
+
     def create_sql_view(self, name: str, query: str) -> str:
-        """Create or replace a lasting catalog view over registered tables; return its name."""
+        """Create or replace a lasting catalog view over registered tables, and return its name."""
         self._create_namespace(self.namespace)
         self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.qualified(name))} AS {query}")
         return self.qualified(name)
 
-    def drop_view(self, name: str) -> None:
-        """Drop the owner's view, if there is one."""
-        self.spark.catalog.dropGlobalTempView(self._view_name(name))
-
     def _view_name(self, name: str) -> str:
         return f"{self.namespace}__{name}"
 
-    def _register(
-        self,
-        namespace: str,
-        name: str,
-        schema: StructType,
-        location: str,
-        partition_by: str | None = None,
-    ) -> None:
-        """Point an external table at the files."""
-        spark, table = self.spark, quoted(f"{namespace}.{name}")
-        self._create_namespace(namespace)
-        self._unregister(table)
-        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitioning} {self._location_clause(location)}"
+    def _register(self, name: str, schema: StructType, location: str, layout: str = "") -> None:
+        """Point the external table of that qualified name at the files."""
+        self._create_namespace(name.rpartition(".")[0])
+        self._unregister(quoted(name))
+        self.spark.sql(
+            f"CREATE TABLE {quoted(name)} ({schema.toNullable().toDDL()}) USING parquet "
+            f"{layout} {self._location_clause(location)}"
         )
-        if partition_by:
-            spark.catalog.recoverPartitions(table)
 
     def _unregister(self, table: str) -> None:
         """Drop an external table, which leaves its files alone; any other kind is not ours."""

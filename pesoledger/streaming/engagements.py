@@ -6,14 +6,14 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pesoledger.functions.dates import day_of
+from pesoledger.functions.dates import epoch_second
 from pesoledger.functions.money import whole
 from pesoledger.plans.fee_history import RUNNING_FEES, running_fees, running_mean_fee
 from pesoledger.reports.companies import PREMIUM_ABOVE
 from pesoledger.sources.extracts import read_extract, stream_extract
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
-from pesoledger.streaming.batches import catch_up, history_near
+from pesoledger.streaming.batches import catch_up, related_history
 
 # A company turns premium with this engagement, counted in order of their ends.
 DECIDING_ENGAGEMENT = PREMIUM_ABOVE + 1
@@ -81,16 +81,16 @@ def _promote_batch(
     """
     if seen.has_taken(batch):
         return
-    # A date, because Spark does not skip files by a zoneless timestamp.
-    dated = engagements.withColumn("booked_on", day_of("fecha_registro"))
+    # As a number, because Spark does not skip files by a zoneless timestamp.
+    dated = engagements.withColumn("booked_second", epoch_second("fecha_registro"))
     new = dated.distinct()
     if seen.create(dated.schema).locations:
-        old = history_near(seen, dated, "booked_on")
+        old = related_history(seen, dated, "booked_second")
         same = reduce(and_, (new[name].eqNullSafe(old[name]) for name in engagements.columns))
         new = new.join(old, same, "left_anti")
-    draft = seen.draft_insert(new)
+    draft = seen.draft_insert(new.sortWithinPartitions("booked_second"))
 
-    progress.replace(_advanced(progress, draft.rows), batch)
+    progress.replace(_advanced(progress, seen.read_draft(draft)), batch)
     listed = progress.read().where(F.col("engagements") > PREMIUM_ABOVE)
     since = F.try_element_at("earliest_ends", F.lit(DECIDING_ENGAGEMENT))
     premium.replace(

@@ -17,7 +17,7 @@ from pesoledger.reports.tickets import (
 from pesoledger.sources.extracts import stream_extract
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
-from pesoledger.streaming.batches import catch_up, history_near
+from pesoledger.streaming.batches import catch_up, related_history
 
 TOP_TICKETS = Rollup(keys=("numrut_t",), merges={"tickets": F.sum, "top": F.max})
 
@@ -84,11 +84,12 @@ def _pair_batch(history: StoredTable, totals: StoredTable, events: DataFrame, ba
     if history.has_taken(batch):
         return
     draft = history.create(events.schema).draft_insert(events)
-    sales, commissions = _split(draft.rows)
+    arrived = history.read_draft(draft)
+    sales, commissions = _split(arrived)
     booked = booked_per_ticket(commissions)
     pairs = sales.join(booked, "nro_ticket")
     if history.locations:
-        old_sales, old_commissions = _split(history_near(history, draft.rows, "nro_ticket"))
+        old_sales, old_commissions = _split(related_history(history, arrived, "nro_ticket"))
         pairs = pairs.union(sales.join(booked_per_ticket(old_commissions), "nro_ticket"))
         pairs = pairs.union(old_sales.join(booked, "nro_ticket"))
 

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,11 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType, TimestampNTZType
 
-from pesoledger.sources.files import Files
 from pesoledger.sources.schemas import SCHEMAS
 
 Rows = Sequence[Mapping | tuple]
 
+# What no job may do, and how each shows in a physical plan.
+UNSCALABLE_STEPS = {
+    "all pairs": "CartesianProduct|NestedLoopJoin",
+    "Python per row": "EvalPython|InPandas|InArrow",
+    "window over a whole table": r"windowspecdefinition\(([^,]* (ASC|DESC) |specified)",
+}
+
 
 def write_extracts(folder: Path, tables: Mapping[str, Rows]) -> str:
     """Write all twelve extracts as folders of one file; a table that is not given is empty."""
@@ -115,43 +120,26 @@ def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
-class Stopped(Exception):
-    """Stands for the process being killed."""
-
-
-@contextmanager
-def stopping(after_commits: int) -> Iterator[None]:
-    """Stop the job right after so many table commits; with 0, just before the first."""
-    create_text, done = Files.create_text, []
-
-    def commit(files: Files, location: str, text: str) -> None:
-        if len(done) < after_commits:
-            create_text(files, location, text)
-            done.append(location)
-        if len(done) == after_commits:
-            raise Stopped
-
-    with patch.object(Files, "create_text", commit):
-        yield
-
-
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
-def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """Fills the list with the physical plan of every query that runs in the block."""
+def only_scalable_steps(spark: SparkSession) -> Iterator[None]:
+    """Check the physical plan of every query that runs in the block, writes included."""
 
     def executions() -> list:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         recorded = spark._jsparkSession.sharedState().statusStore().executionsList()
         return [recorded.apply(position) for position in range(recorded.size())]
 
-    plans, newest = [], max((each.executionId() for each in executions()), default=-1)
-    yield plans
-    plans += [each.physicalPlanDescription() for each in executions() if each.executionId() > newest]
+    newest = max((each.executionId() for each in executions()), default=-1)
+    yield
+    plans = [each.physicalPlanDescription() for each in executions() if each.executionId() > newest]
+    assert plans
+    for step, sign in UNSCALABLE_STEPS.items():
+        assert not any(re.search(sign, plan) for plan in plans), step
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

@@ -3,7 +3,7 @@
 import pytest
 
 from pesoledger.jobs import JOBS, check_sql
-from tests.support import assert_same_as_sql
+from tests.support import assert_same_as_sql, only_scalable_steps
 
 STATED = [name for name, job in JOBS.items() if check_sql(job)]
 
@@ -16,10 +16,11 @@ def test_on_sample_extracts(spark, sample, name):
 
 @pytest.mark.usefixtures("large_table_paths")
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_extracts_in_another_time_zone(spark, awkward, configure, name):
+def test_on_awkward_extracts_as_if_they_were_large(spark, awkward, configure, name):
     configure("spark.sql.session.timeZone", "America/Santiago")
     job = JOBS[name]
-    assert assert_same_as_sql(job(spark, awkward), check_sql(job), awkward) > 0
+    with only_scalable_steps(spark):
+        assert assert_same_as_sql(job(spark, awkward), check_sql(job), awkward) > 0
 
 
 @pytest.mark.parametrize("name", STATED)

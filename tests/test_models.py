@@ -104,7 +104,6 @@ def test_risk_ranks_held_out_loans_at_least_as_well_as_their_length(spark, reque
     returned = [row for row in duck(data_dir).sql(LENGTH_BASELINE).fetchall() if row[1] is not None]
     loans, labels, baseline = zip(*returned)
     achieved = area_under_roc(labels, [risks[loan] for loan in loans])
-    print(size, achieved, area_under_roc(labels, baseline))
     assert achieved >= area_under_roc(labels, baseline)
 
 

@@ -100,15 +100,14 @@ def test_row_numbers_do_not_depend_on_partitioning(spark, configure, numbers, pa
     assert values(numbered, "n", "x") == list(enumerate(in_order, start))
 
 
+key_start_length = st.tuples(
+    st.just(0) | st.integers(0, 30), st.integers(0, 9), st.none() | st.integers(1, 9)
+)
+
+
 @pytest.mark.usefixtures("large_table_paths")
 @shared_fixtures
-@given(
-    spans=st.lists(
-        st.tuples(st.just(0) | st.integers(0, 30), st.integers(0, 9), st.none() | st.integers(1, 9)),
-        min_size=40,
-        max_size=70,
-    )
-)
+@given(spans=st.lists(key_start_length, min_size=40, max_size=70))
 def test_peak_overlap_equals_counting_at_every_start(spark, spans):
     def at(step):
         return datetime(2024, 1, 1) + timedelta(hours=10 * step)
@@ -156,7 +155,7 @@ def test_band_matching_equals_comparing_with_every_band(spark, bands, small):
     assert keyed(looked_up, "m", "v") == clear
 
 
-@pytest.mark.parametrize("use", [lambda rows: rows.count(), lambda rows: rows.where("v > 9").first()])
+@pytest.mark.parametrize("use", [lambda r: r.count(), lambda r: r.where("v > 9").first()])
 def test_a_lookup_in_overlapping_bands_fails_however_it_is_read(spark, use):
     tariff = tariff_of(spark, [(1, 5, 1), (5, 9, None)])
     with pytest.raises(PySparkException, match="m 5 matches several test bands"):
@@ -187,7 +186,8 @@ def test_tally_counts_rows_and_different_values(spark, numbers):
 
 
 def test_an_update_sets_matched_rows_even_to_null_and_keeps_the_rest(spark):
-    target = frame(spark, "name string, id int, pay int", [("a", 1, 10), ("b", 2, 20), ("c", 3, 30)])
+    staff = [("a", 1, 10), ("b", 2, 20), ("c", 3, 30)]
+    target = frame(spark, "name string, id int, pay int", staff)
     source = frame(spark, "id int, extra int", [(1, 5), (2, None), (9, 1)])
     updated = update_matched(target, source, "id", pay=F.col("pay") + F.col("extra"))
     assert sorted(values(updated)) == [("a", 1, 15), ("b", 2, None), ("c", 3, 30)]

@@ -21,7 +21,8 @@ from pesoledger.sources.extracts import SchemaMismatch
 from pesoledger.sources.names import read_public
 from pesoledger.sources.schemas import SCHEMAS
 from pesoledger.sources.tables import StoredTable
-from tests.support import Stopped, add_file, assert_same_as_sql, bag, duck, keyed, stopping, values
+from tests.stopping import Stopped, stopping
+from tests.support import add_file, assert_same_as_sql, bag, duck, keyed, values
 
 BONUS_SQL = check_sql(bonus_detail.bonus_load, "bonus_details")
 
@@ -66,7 +67,7 @@ def test_ticket_ledger(spark, any_extracts, warehouse):
         append_load(warehouse, 3, spark.range(1))
 
 
-@pytest.mark.parametrize("commits", range(6))
+@pytest.mark.parametrize("commits", range(7))
 def test_the_close_finishes_after_a_stop_at_any_step(spark, small_sample, warehouse, commits):
     with stopping(after_commits=commits), pytest.raises(Stopped):
         consulting_close.run_close(warehouse, small_sample, REPORT_DATE)
@@ -91,7 +92,8 @@ def test_each_years_raise_is_granted_once(spark, extracts, warehouse):
         return values(staff, "sueldo_base")
 
     assert [salary(year) for year in (2025, 2025, 2026, 2025)] == [[1100], [1100], [1210], [1210]]
-    assert values(salary_raise_changes(spark, data_dir, warehouse=warehouse)) == [(1, 1000, 1100, 100)]
+    changes = salary_raise_changes(spark, data_dir, warehouse=warehouse)
+    assert values(changes) == [(1, 1000, 1100, 100)]
     stored = warehouse.table("staff").read()
     assert stored.schema == SCHEMAS["trabajador"]
     assert values(stored, "est_civil", "direccion") == [([(1, None)], "Calle 1")]
@@ -149,7 +151,8 @@ def test_library_aliases_show_the_owners_present_rows(spark, extracts, warehouse
     for _ in range(2):
         registration.publish_library_aliases(spark, data_dir, warehouse=warehouse)
     add_file(data_dir, "libro", [(2, "b", [20])])
-    assert bag(read_public(spark.newSession(), "ejemplar")) == {(10, 1): 1, (None, 1): 1, (20, 2): 1}
+    copies = read_public(spark.newSession(), "ejemplar")
+    assert bag(copies) == {(10, 1): 1, (None, 1): 1, (20, 2): 1}
 
 
 def test_pay_statements_are_stored_apart_from_their_inputs(spark, small_sample, warehouse):
@@ -183,7 +186,7 @@ def test_a_second_sales_run_replaces_the_first(spark, awkward, small_sample, tmp
         (deliveries.advisory_reports_run, 2),
     ],
 )
-def test_a_run_delivers_whole_reports_under_spanish_headings(spark, awkward, tmp_path, run, reports):
+def test_a_run_delivers_whole_reports_under_headings(spark, awkward, tmp_path, run, reports):
     counts = keyed(run(spark, awkward, output_dir=str(tmp_path)), "report", "row_count")
     assert len(counts) == reports
     for name, row_count in counts.items():

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from pesoledger.jobs import JOBS
+from pesoledger.sources.schemas import CODED_COLUMNS
 from tests.support import keyed, values
 
 CODES = [
@@ -37,10 +38,7 @@ CODES = [
     ("valor_multa_prestamo", 1, None, "100.50", 1, 4),
     ("valor_multa_prestamo", 2, None, 900, 4, 8),
 ]
-ALL_CODES_ONE = dict.fromkeys(
-    "id_categoria_t id_sucursal id_ciudad cod_isapre cod_afp id_escolaridad_t cod_profesion".split(),
-    1,
-)
+ALL_CODES_ONE = dict.fromkeys(CODED_COLUMNS["trabajador"], 1)
 
 
 @pytest.fixture
@@ -114,7 +112,8 @@ def test_mean_salaries_are_rounded_before_the_minimum_and_sorted_as_text(run):
 
 def test_rent_and_area_means_skip_only_their_own_nulls(run):
     properties = [(1, 1, 3_000, 2), (2, 1, 3_002, None), (3, 1, None, 2), (4, 9, 1, 1)]
-    assert values(run("rent_per_area", propiedad=properties)) == [("Casa", 3, 3001, 2, 1501, "Medio")]
+    report = run("rent_per_area", propiedad=properties)
+    assert values(report) == [("Casa", 3, 3001, 2, 1501, "Medio")]
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -246,7 +245,8 @@ def test_a_pay_statement_between_two_tiers_earns_the_top_rate(run):
 def test_book_use_counts_a_years_loans(run):
     lent = {1: (23, 40), 2: (4, 5), 3: (3, 1), 4: (0, 2), 5: (1, 0)}
     books = [(book, "Título", [None, *range(copies)]) for book, (_, copies) in lent.items()]
-    loans = [(100 * b + n, b, 1, "2023-06-01") for b, (count, _) in lent.items() for n in range(count)]
+    borrowed = [book for book, (times, _) in lent.items() for _ in range(times)]
+    loans = [(number, book, 1, "2023-06-01") for number, book in enumerate(borrowed)]
     report = run("book_utilisation", libro=books, prestamo=loans)
     assert keyed(report, "libroid", "available", "use_pct", "use_level") == {
         1: (17, 58, "Medio"),

@@ -1,6 +1,5 @@
 """What Spark is asked to do: no step that cannot scale, and no more reading than needed."""
 
-import re
 from datetime import datetime
 from itertools import pairwise
 
@@ -9,12 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import Period, moment
-from pesoledger.jobs import JOBS
+from pesoledger.jobs import JOBS, check_sql
 from pesoledger.reports.lookups import BY_END_DATE
-from tests.support import plan_of, recorded_plans
-
-PAIRS_OR_PYTHON = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
-UNPARTITIONED_WINDOW = r"windowspecdefinition\([^,]* (ASC|DESC) |windowspecdefinition\(specified"
+from tests.support import only_scalable_steps, plan_of
 
 
 def scanned_rows(rows):
@@ -31,12 +27,23 @@ def stored_column(rows, column):
 
 
 @pytest.mark.usefixtures("large_table_paths")
-@pytest.mark.parametrize("name", JOBS)
-def test_no_step_forms_all_pairs_runs_python_or_has_a_global_window(spark, small_sample, name):
-    with recorded_plans(spark) as plans:
-        JOBS[name](spark, small_sample).write.format("noop").mode("overwrite").save()
-    assert plans
-    assert re.findall(f"{PAIRS_OR_PYTHON}|{UNPARTITIONED_WINDOW}", "".join(plans)) == []
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not check_sql(job)])
+def test_jobs_without_sql_have_only_scalable_steps_too(spark, awkward, name):
+    with only_scalable_steps(spark):
+        JOBS[name](spark, awkward).collect()
+
+
+@pytest.mark.parametrize(
+    ("step", "query"),
+    [
+        ("all pairs", "SELECT * FROM range(3) a JOIN range(3) b ON a.id < b.id"),
+        ("whole table", "SELECT row_number() OVER (ORDER BY id) FROM range(3)"),
+        ("whole table", "SELECT sum(id) OVER () FROM range(3)"),
+    ],
+)
+def test_an_unscalable_step_is_noticed(spark, step, query):
+    with pytest.raises(AssertionError, match=step), only_scalable_steps(spark):
+        spark.sql(query).collect()
 
 
 @pytest.mark.parametrize(
@@ -53,7 +60,7 @@ def test_no_step_forms_all_pairs_runs_python_or_has_a_global_window(spark, small
         ("commission_reconciliation", 2),
     ],
 )
-def test_shuffles_when_no_growing_table_can_be_broadcast(spark, small_sample, configure, name, shuffles):
+def test_shuffles_when_only_codes_are_broadcast(spark, small_sample, configure, name, shuffles):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert plan_of(JOBS[name](spark, small_sample)).count("- Exchange") == shuffles
 

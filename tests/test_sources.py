@@ -153,7 +153,7 @@ def test_an_export_is_plain_csv_with_a_header(spark, tmp_path):
         assert list(csv.reader(lines)) == [["Año", "Precio unit."], ['x, "y"\nz', "1"]]
 
 
-@pytest.mark.parametrize("content", ["id,n\nseven,1\n", "id,n\n1\n", "id,n\n1,2,3\n", "n,id\n1,2\n"])
+@pytest.mark.parametrize("content", ["id,n\nsix,1\n", "id,n\n1\n", "id,n\n1,2,3\n", "n,id\n1,2\n"])
 def test_a_malformed_export_fails_to_read(spark, tmp_path, content):
     export = DelimitedExport(spark, str(tmp_path))
     export.replace(frame(spark, "id int, n int", [(1, 2)]))

@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from pesoledger.jobs import JOBS, check_sql
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_as_sql, stopping
+from tests.stopping import stopping
+from tests.support import add_file, assert_same_as_sql
 
 STREAMED = ("asesoria", "tickets_concierto", "comisiones_ticket", "prestamo", "factura")
 
@@ -62,7 +63,7 @@ def test_a_stream_resumes_with_the_files_that_came_since(spark, arrivals, wareho
     ("name", "commits"),
     [(name, n) for name, commits in COMMITS_PER_BATCH.items() for n in range(commits + 1)],
 )
-def test_a_batch_that_is_cut_off_at_any_commit_counts_once(spark, arrivals, warehouse, name, commits):
+def test_a_batch_cut_off_at_any_commit_counts_once(spark, arrivals, warehouse, name, commits):
     def catch_up():
         return JOBS[name](spark, arrivals.data_dir, warehouse=warehouse)
 
