@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pesoledger.functions.dates import day_of
+from pesoledger.functions.dates import epoch_second
+from pesoledger.functions.money import truncated_quotient
 from pesoledger.operators.skew import hot_keys, is_among
 
 
@@ -12,18 +13,19 @@ def peak_overlap(intervals: DataFrame, key: str, start: str, end: str) -> DataFr
 
     An interval includes its start and excludes its end, which must be later; a null end never
     comes. This is a running sum of +1 per start and -1 per end, so no pairs are formed. A hot
-    key's timeline is cut into days that are summed in parallel, each from zero, and then lifted
-    by the net change of the days before.
+    key's timeline is cut into hours that are summed in parallel, each from zero, and then lifted
+    by the net change of the hours before.
     """
     both_ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", "change")
     changes = intervals.select(key, both_ends).where(F.col("instant").isNotNull())
     is_hot = is_among(key, hot_keys(intervals, key))
-    by_day = (
+    hour = truncated_quotient(epoch_second("instant"), F.lit(3600))
+    by_hour = (
         changes.where(is_hot)
         .groupBy(key, "instant")
-        .agg(F.sum("change").alias("change"), day_of("instant").alias("piece"))
+        .agg(F.sum("change").alias("change"), hour.alias("piece"))
     )
-    timelines = changes.where(~is_hot).unionByName(by_day, allowMissingColumns=True)
+    timelines = changes.where(~is_hot).unionByName(by_hour, allowMissingColumns=True)
 
     # Ends sort before starts, so intervals that only touch are never open together.
     so_far = (

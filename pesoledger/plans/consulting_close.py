@@ -11,13 +11,14 @@ from pesoledger.functions.money import TOTAL, sum_or_zero
 from pesoledger.operators.stacking import stacked
 from pesoledger.reports.fees import SUMMARY_MONTH, cross_sector_fees, fee_summary
 from pesoledger.reports.raises import (
+    STAFF_TABLE,
     commit_raise,
     control_report,
     deciding_fees,
     raise_batch,
     stored_staff,
 )
-from pesoledger.sources.tables import Batch
+from pesoledger.sources.tables import StoredTable
 from pesoledger.sources.warehouse import Warehouse
 
 # The outputs of the close, and the column whose sum controls each.
@@ -26,25 +27,30 @@ CONTROL_COLUMNS = {
     "april": "engagements",
     "before": "sueldo_base",
     "after": "sueldo_base",
-    "staff": "sueldo_base",
+    STAFF_TABLE: "sueldo_base",
 }
 
 
+def close_table(warehouse: Warehouse, as_of: datetime, name: str) -> StoredTable:
+    """One of the close's tables. Each year has its own reports, but all share the staff."""
+    return warehouse.table(name if name == STAFF_TABLE else f"close_{as_of.year - 1}/{name}")
+
+
 def run_close(
     warehouse: Warehouse, data_dir: str, as_of: datetime, stop_after_raise: bool = False
 ) -> None:
     """Do, in order, the steps of this year's close that are not done yet.
 
-    Each table's commit records the year that it closes. There is no separate log of progress that
-    a stop could leave behind the data, so a restart never grants the raise twice.
+    A step is done once its table for the year exists, and the staff table's own commit records the
+    raise. There is no separate log that a stop could leave behind the data, so a restart never
+    grants the raise twice.
     """
-    spark = warehouse.spark
-    close, granted = Batch(f"close-{as_of.year - 1}"), raise_batch(as_of)
+    spark, granted = warehouse.spark, raise_batch(as_of)
 
     def step(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = warehouse.table(name)
-        if not table.has_taken(close):
-            table.replace(compute(), close)
+        table = close_table(warehouse, as_of, name)
+        if not table.exists:
+            table.replace(compute())
         return table.read()
 
     step("cross_sector", lambda: cross_sector_fees(spark, data_dir))
@@ -61,12 +67,13 @@ def run_close(
         step("after", lambda: control_report(staff.read_around(granted)[1], fees))
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The rows and the control total of each output of the close."""
     totals = {}
     for name, column in CONTROL_COLUMNS.items():
         control = sum_or_zero(column).cast(TOTAL).alias("control_total")
-        totals[name] = warehouse.table(name).read().agg(F.count("*").alias("row_count"), control)
+        stored = close_table(warehouse, as_of, name).read()
+        totals[name] = stored.agg(F.count("*").alias("row_count"), control)
     return stacked("output_name", totals)
 
 
@@ -85,4 +92,4 @@ def consulting_close_run(
     warehouse = warehouse or Warehouse.scratch(spark)
     run_close(warehouse, data_dir, as_of, stop_after_raise=True)
     run_close(warehouse, data_dir, as_of)
-    return control_totals(warehouse)
+    return control_totals(warehouse, as_of)

@@ -51,7 +51,8 @@ def publish_library_aliases(
 ) -> DataFrame:
     """Give the library's relations a private and a public name, and count the rows behind each.
 
-    The public names are counted from another session, as their readers would see them.
+    Both names are ``library_<relation>``. The public ones are counted from another session, as
+    their readers would see them.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     extracts = {table for table, _ in LIBRARY_RELATIONS.values()}
@@ -62,14 +63,15 @@ def publish_library_aliases(
     counts = {}
     for relation, (table, query) in LIBRARY_RELATIONS.items():
         owned = warehouse.create_sql_view(relation, query.format(quoted(registered[table])))
-        drop_name(spark, relation)
-        publish_private(spark, relation, owned)
-        publish_public(spark, relation, owned)
+        alias = f"library_{relation}"
+        drop_name(spark, alias)
+        publish_private(spark, alias, owned)
+        publish_public(spark, alias, owned)
         counts[relation] = stacked(
             "visibility",
             {
-                "private": spark.table(relation).agg(row_count),
-                "public": read_public(reader, relation).agg(row_count),
+                "private": spark.table(alias).agg(row_count),
+                "public": read_public(reader, alias).agg(row_count),
             },
         )
     return stacked("relation", counts)

@@ -15,6 +15,8 @@ from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
 
+STAFF_TABLE = "staff"
+
 # The month whose fees decide the raise (March), and the raise in per cent below and from the
 # given total of fees.
 RAISE_MONTH = 3
@@ -60,7 +62,7 @@ def control_report(staff: DataFrame, fees: DataFrame) -> DataFrame:
 
 def stored_staff(warehouse: Warehouse, data_dir: str) -> StoredTable:
     """The warehouse's staff table, which starts as a copy of the extract."""
-    staff = warehouse.table("staff")
+    staff = warehouse.table(STAFF_TABLE)
     if not staff.exists:
         staff.replace(read_extract(warehouse.spark, data_dir, "trabajador"))
     return staff

@@ -3,17 +3,20 @@
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from pesoledger.sources.files import Files
-from pesoledger.sources.schemas import SCHEMAS
+from pesoledger.sources.schemas import SCHEMAS, SchemaMismatch
 
-
-class SchemaMismatch(ValueError):
-    """Data does not have the columns or types that were declared for it."""
+# A stream takes a backlog in steps of this size, so that a stop loses no more work than that.
+MAX_BATCH_BYTES = 2**40
 
 
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The extract's rows under its declared schema; columns beyond it are ignored."""
+    """The extract's rows under its declared schema; columns beyond it are ignored.
+
+    A narrower type, such as a date for a time, is widened. Any other fails when it is read.
+    """
     return spark.read.schema(SCHEMAS[table]).parquet(checked_location(spark, data_dir, table))
 
 
@@ -25,12 +28,16 @@ def stream_extract(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # A file stream takes a plain path for a folder; as a pattern it also matches a single file.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def checked_location(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Where the extract is, once it is known to have every declared column and type.
+def checked_location(
+    spark: SparkSession, data_dir: str, table: str, exact_types: bool = False
+) -> str:
+    """Where the extract is, once it is known to have every declared column.
 
     Spark would read a missing column as nulls, which a report cannot tell from real ones.
     """
@@ -38,20 +45,32 @@ def checked_location(spark: SparkSession, data_dir: str, table: str) -> str:
     files = Files(spark, location)
     if not files.exists(location):
         raise FileNotFoundError(f"extract {table} is not at {location}")
-    _check_schema(spark, table, location, files.modified_at(location))
-    return location
-
 
-@lru_cache(maxsize=256)
-def _check_schema(spark: SparkSession, table: str, location: str, modified_at: int) -> None:
-    """Read a footer and compare it; ``modified_at`` makes a replaced extract be checked again."""
-    found = {name.lower(): kind for name, kind in spark.read.parquet(location).dtypes}
+    found = _stored_fields(spark, location, files.modified_at(location))
     problems = []
-    for column in SCHEMAS[table]:
-        declared = column.dataType.simpleString()
-        if column.name not in found:
-            problems.append(f"{table}.{column.name} is missing")
-        elif found[column.name].lower() != declared:
-            problems.append(f"{table}.{column.name} is {found[column.name]}, not {declared}")
+    for path, declared in _fields(SCHEMAS[table]).items():
+        if path not in found:
+            problems.append(f"{table}{path} is missing")
+        elif exact_types and found[path] != declared:
+            problems.append(f"{table}{path} is {found[path]}, not {declared}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
+    return location
+
+
+@lru_cache(maxsize=256)
+def _stored_fields(spark: SparkSession, location: str, modified_at: int) -> dict[str, str]:
+    """The fields in a file's footer; ``modified_at`` makes a replaced extract be read again."""
+    return _fields(spark.read.parquet(location).schema)
+
+
+def _fields(kind: DataType, path: str = "") -> dict[str, str]:
+    """The type of every innermost field, by a path such as ``.tarjetas[].cupo_disp_compra``."""
+    if isinstance(kind, ArrayType):
+        return _fields(kind.elementType, f"{path}[]")
+    if not isinstance(kind, StructType):
+        return {path: kind.simpleString()}
+    fields = {}
+    for field in kind:
+        fields |= _fields(field.dataType, f"{path}.{field.name.lower()}")
+    return fields

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pesoledger.sources.extracts import SchemaMismatch
 from pesoledger.sources.files import Files
+from pesoledger.sources.schemas import SchemaMismatch
 
 _PART = "part"
 _DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
@@ -134,6 +134,8 @@ class StoredTable:
         """
         if self.has_taken(batch):
             return
+        if replacing is not None and any(map(_DATA_FOLDER.fullmatch, self.version.parts)):
+            raise ValueError(f"{self.folder} holds rows that are not stored by part")
         # Rebalancing gathers each part's rows but cuts a large part into several tasks.
         path = self._write(rows.withColumn(_PART, part).hint("rebalance", _PART), _PART)
         written = {

@@ -72,9 +72,10 @@ class Warehouse:
         return self.spark.table(table)
 
     def register_extract(self, data_dir: str, table: str) -> str:
-        """Give an extract a catalog name without copying it, and return that name."""
+        """Check an extract's types, give it a catalog name without copying it, and return that."""
         qualified = f"{self.namespace}_sources.{table}"
-        self._register(qualified, SCHEMAS[table], checked_location(self.spark, data_dir, table))
+        location = checked_location(self.spark, data_dir, table, exact_types=True)
+        self._register(qualified, SCHEMAS[table], location)
         return qualified
 
     def create_view(self, name: str, rows: DataFrame) -> str:

@@ -19,12 +19,13 @@ def catch_up(
 
     After a stop Spark sends the unfinished micro-batch again, with the same rows and number.
     ``apply`` commits under that number, so a table that already has it skips it. The stream's
-    progress is kept in the table's folder, so that the two cannot be separated.
+    checkpoint is kept in the table's folder, as are any helper tables, so that removing that one
+    folder makes the stream start afresh.
     """
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda rows, number: apply(rows, Batch("stream", number)))
-        .option("checkpointLocation", f"{table.folder}/_progress")
+        .option("checkpointLocation", f"{table.folder}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )

@@ -58,8 +58,8 @@ def stream_premium_companies(
     premium = warehouse.table("premium_companies")
     apply = partial(
         _promote_batch,
-        warehouse.table("engagements_seen"),
-        warehouse.table("company_progress"),
+        warehouse.table("premium_companies/seen"),
+        warehouse.table("premium_companies/progress"),
         premium,
         read_extract(spark, data_dir, "empresa"),
     )

@@ -71,7 +71,7 @@ def stream_ticket_commissions(
         commissions.withColumn("is_sale", F.lit(False)), allowMissingColumns=True
     )
     totals = warehouse.table("commission_totals")
-    apply = partial(_pair_batch, warehouse.table("ticket_arrivals"), totals)
+    apply = partial(_pair_batch, warehouse.table("commission_totals/arrivals"), totals)
     catch_up(events.where(F.col("nro_ticket").isNotNull()), totals, apply)
     return totals.read()
 

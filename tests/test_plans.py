@@ -17,9 +17,8 @@ from pesoledger.reports.headings import HEADINGS
 from pesoledger.reports.raises import apply_salary_raise, salary_raise_changes
 from pesoledger.reports.staff import pay_statement
 from pesoledger.sources.delimited import DelimitedExport
-from pesoledger.sources.extracts import SchemaMismatch
 from pesoledger.sources.names import read_public
-from pesoledger.sources.schemas import SCHEMAS
+from pesoledger.sources.schemas import SCHEMAS, SchemaMismatch
 from pesoledger.sources.tables import StoredTable
 from tests.stopping import Stopped, stopping
 from tests.support import add_file, assert_same_as_sql, bag, duck, keyed, values
@@ -73,7 +72,7 @@ def test_the_close_finishes_after_a_stop_at_any_step(spark, small_sample, wareho
         consulting_close.run_close(warehouse, small_sample, REPORT_DATE)
     consulting_close.run_close(warehouse, small_sample, REPORT_DATE)
     sql = check_sql(consulting_close.consulting_close_run)
-    assert_same_as_sql(consulting_close.control_totals(warehouse), sql, small_sample)
+    assert_same_as_sql(consulting_close.control_totals(warehouse, REPORT_DATE), sql, small_sample)
 
 
 def test_the_close_takes_over_a_raise_that_was_granted_before_it(spark, small_sample, warehouse):
@@ -151,7 +150,7 @@ def test_library_aliases_show_the_owners_present_rows(spark, extracts, warehouse
     for _ in range(2):
         registration.publish_library_aliases(spark, data_dir, warehouse=warehouse)
     add_file(data_dir, "libro", [(2, "b", [20])])
-    copies = read_public(spark.newSession(), "ejemplar")
+    copies = read_public(spark.newSession(), "library_ejemplar")
     assert bag(copies) == {(10, 1): 1, (None, 1): 1, (20, 2): 1}
 
 

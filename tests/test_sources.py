@@ -1,6 +1,7 @@
 """Extracts, stored tables, exports and catalog names."""
 
 import csv
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pesoledger.sources import names
 from pesoledger.sources.delimited import DelimitedExport
-from pesoledger.sources.extracts import SchemaMismatch, read_extract
-from pesoledger.sources.schemas import LONG, SCHEMAS, TEXT, record
+from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.schemas import LONG, SCHEMAS, TEXT, SchemaMismatch, record
 from pesoledger.sources.scratch import materialised, shared_folder
 from pesoledger.sources.tables import Batch
 from pesoledger.sources.warehouse import Warehouse
@@ -25,16 +26,35 @@ def ids(table):
     return sorted(values(table.read(), "id"))
 
 
-def test_an_extract_with_a_missing_column_or_wrong_type_is_named(spark, tmp_path):
-    wrong = frame(spark, "cod_empresa string, cod_sector int", [("1", 3)])
-    wrong.write.parquet(str(tmp_path / "empresa.parquet"))
-    complaint = "empresa.cod_empresa is string, not bigint; empresa.nomempresa is missing"
+def test_a_missing_extract_column_or_list_field_is_named(spark, tmp_path, empty):
+    cards = F.array(F.struct(F.col("saldo").alias("cupo_disp_compra")))
+    lacking = read_extract(spark, empty, "cliente").withColumn("tarjetas", cards).drop("mail")
+    lacking.write.parquet(str(tmp_path / "cliente.parquet"))
+    complaint = r"cliente.mail is missing; cliente.tarjetas\[\].fecha_solic_tarjeta is missing"
     with pytest.raises(SchemaMismatch, match=complaint):
-        read_extract(spark, str(tmp_path), "empresa")
+        read_extract(spark, str(tmp_path), "cliente")
     with pytest.raises(FileNotFoundError, match="libro"):
         read_extract(spark, str(tmp_path), "libro")
 
 
+def test_a_wrong_type_is_named_when_registered_or_read(spark, tmp_path, warehouse):
+    wrong = frame(spark, "cod_empresa string, nomempresa string, cod_sector int", [("1", "Sur", 3)])
+    wrong.write.parquet(str(tmp_path / "empresa.parquet"))
+    with pytest.raises(SchemaMismatch, match="empresa.cod_empresa is string, not bigint"):
+        warehouse.register_extract(str(tmp_path), "empresa")
+    with pytest.raises(Py4JJavaError, match="cod_empresa"):
+        read_extract(spark, str(tmp_path), "empresa").collect()
+
+
+def test_narrower_types_are_widened(spark, tmp_path):
+    schema = """id_profesional int, cod_empresa int, honorario decimal(9,0), fin_asesoria date,
+        fecha_registro date"""
+    narrow = frame(spark, schema, [(1, 2, 30, date(2024, 3, 1), None)])
+    narrow.write.parquet(str(tmp_path / "asesoria.parquet"))
+    engagements = read_extract(spark, str(tmp_path), "asesoria")
+    assert values(engagements) == [(1, 2, 30, datetime(2024, 3, 1), None)]
+
+
 def test_an_extract_may_have_more_columns_in_any_order(spark, tmp_path):
     schema = "extra int, cod_sector int, NOMEMPRESA string, cod_empresa long"
     frame(spark, schema, [(0, 3, "Sur", 1)]).write.parquet(str(tmp_path / "empresa.parquet"))
@@ -131,6 +151,9 @@ def test_replacing_parts_leaves_the_others_and_can_empty_one(spark, warehouse):
     assert table.read(["2"]).inputFiles() == untouched
     with pytest.raises(ValueError, match="not being replaced"):
         table.replace_parts(spark.range(3), part, replacing=["0"])
+    table.replace(table.read())
+    with pytest.raises(ValueError, match="not stored by part"):
+        table.replace_parts(spark.range(1), part, replacing=["0"])
 
 
 # Deliberately troublesome text, made up for the test.
