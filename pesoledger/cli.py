@@ -74,7 +74,7 @@ def _keywords(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("data_dir", help="the folder of source extracts")
+    command.add_argument("data_dir", help="the folder of extracts, or catalog:NAMESPACE")
     for parameter in _keywords(job):
         if parameter.name == "warehouse":
             command.add_argument("--warehouse", metavar="DIR", help="where stored tables are kept")

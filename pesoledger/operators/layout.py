@@ -5,45 +5,39 @@ folder the rows are sorted, so Parquet's minimum and maximum statistics rule out
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pesoledger.functions.dates import Period, day_of, moment
+from pesoledger.functions.dates import Period
 from pesoledger.operators.sorting import spread_sort
+from pesoledger.sources.date_keys import key_name, key_value, within
 
 
 @dataclass(frozen=True)
 class DateLayout:
-    """One folder per ``grain`` (``"year"`` or ``"month"``) of ``time``, sorted by it within."""
+    """One folder per ``grain`` (``"year"`` or ``"month"``) of ``time``, sorted by it within.
+
+    The layout is made of date keys, so reports that are given such a table use it by themselves.
+    """
 
     time: str
     grain: str
     then_by: tuple[str, ...] = ()
 
-    folder_column: ClassVar[str] = "stored_period"
-    # Spark uses Parquet statistics for dates but not for zoneless timestamps, hence this column.
-    day_column: ClassVar[str] = "stored_day"
+    @property
+    def folder_column(self) -> str:
+        return key_name(self.time, self.grain)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows in storage order, to be written partitioned by ``folder_column``."""
-        day = day_of(self.time)
-        keyed = rows.withColumns(
-            {self.day_column: day, self.folder_column: F.trunc(day, self.grain)}
-        )
-        return spread_sort(keyed, self.folder_column, self.time, *self.then_by)
+        keys = {key_name(self.time, by): key_value(self.time, by) for by in ("day", self.grain)}
+        return spread_sort(rows.withColumns(keys), self.folder_column, self.time, *self.then_by)
 
     def lookup(self, stored: DataFrame, period: Period) -> DataFrame:
         """The stored rows whose time lies in the period, without the layout's own columns."""
-        first = day_of(moment(period.start))
-        last = day_of(moment(period.end - timedelta(microseconds=1)))
-        return stored.where(
-            F.col(self.folder_column).between(F.trunc(first, self.grain), last)
-            & F.col(self.day_column).between(first, last)
-            & period.holds(self.time)
-        ).drop(self.day_column, self.folder_column)
+        return within(stored, self.time, period)
 
 
 @dataclass(frozen=True)

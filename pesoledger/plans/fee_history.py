@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pesoledger.functions.dates import Period, moment, month_of
 from pesoledger.functions.money import rounded_share
 from pesoledger.operators.rollup import Rollup, month_part
-from pesoledger.reports.fees import fee_statistics, read_professionals
+from pesoledger.reports.fees import engagements_ended, fee_statistics, read_professionals
 from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
@@ -37,11 +37,11 @@ def running_mean_fee() -> Column:
 
 def rebuild_months(table: StoredTable, data_dir: str, month: datetime | None = None) -> None:
     """Recompute the staff's fee statistics for one month, or for all, in a single commit."""
-    engagements = read_extract(table.spark, data_dir, "asesoria")
-    replacing = None
-    if month is not None:
+    if month is None:
+        engagements, replacing = read_extract(table.spark, data_dir, "asesoria"), None
+    else:
         period = Period.month(month.year, month.month)
-        engagements = engagements.where(period.holds("fin_asesoria"))
+        engagements = engagements_ended(table.spark, data_dir, period)
         replacing = [period.start.date().isoformat()]
     summary = _by_month_and_professional(engagements).agg(*fee_statistics())
     known = summary.join(read_professionals(table.spark, data_dir), "id_profesional", "left_semi")

@@ -9,6 +9,7 @@ from pesoledger.functions.dates import REPORT_DATE
 from pesoledger.functions.money import TOTAL
 from pesoledger.functions.text import empty_to_null
 from pesoledger.reports.companies import PREMIUM_ABOVE
+from pesoledger.reports.fees import engagements_ended
 from pesoledger.reports.raises import deciding_month, raise_percent
 from pesoledger.sources.extracts import read_extract
 
@@ -20,11 +21,10 @@ def repeated_engagement_audit(
 
     Engagements have no key, so a row that was booked twice counts twice toward the raise.
     """
-    engagements = read_extract(spark, data_dir, "asesoria")
+    engagements = engagements_ended(spark, data_dir, deciding_month(as_of))
     copies = F.col("count")
     return (
-        engagements.where(deciding_month(as_of).holds("fin_asesoria"))
-        .where(F.col("id_profesional").isNotNull())
+        engagements.where(F.col("id_profesional").isNotNull())
         .groupBy(*engagements.columns)
         .count()
         .groupBy("id_profesional")

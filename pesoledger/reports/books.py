@@ -10,7 +10,7 @@ from pesoledger.functions.lists import count_known
 from pesoledger.functions.money import or_zero, rounded_quotient
 from pesoledger.operators.overlap import peak_overlap
 from pesoledger.reports.loans import library_year
-from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.extracts import read_extract, read_period
 from pesoledger.sources.names import publish_public, read_public
 from pesoledger.sources.warehouse import Warehouse
 
@@ -32,8 +32,7 @@ def book_utilisation(
     """Rebuild and publish the table of each book's copies against its loans of two years ago."""
     warehouse = warehouse or Warehouse.scratch(spark)
     books = read_extract(spark, data_dir, "libro")
-    loans = read_extract(spark, data_dir, "prestamo")
-    begun = loans.where(library_year(as_of).holds("fecha_inicio"))
+    begun = read_period(spark, data_dir, "prestamo", "fecha_inicio", library_year(as_of))
     stored = warehouse.rebuild(STOCK_TABLE, utilisation(books, begun))
     publish_public(spark, STOCK_TABLE, warehouse.qualified(STOCK_TABLE))
     return stored

@@ -13,6 +13,7 @@ from pesoledger.functions.dates import REPORT_DATE, Period
 from pesoledger.functions.money import rounded_share
 from pesoledger.functions.text import empty_to_null
 from pesoledger.operators.sorting import ascending
+from pesoledger.reports.fees import engagements_ended
 from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.names import publish_public, read_public
 from pesoledger.sources.warehouse import Warehouse
@@ -72,8 +73,7 @@ def company_tier_changes(
     """
     last_year = Period.year(as_of.year - 1).holds("fin_asesoria")
     changes = (
-        read_extract(spark, data_dir, "asesoria")
-        .where(Period.years(as_of.year - 2, as_of.year - 1).holds("fin_asesoria"))
+        engagements_ended(spark, data_dir, Period.years(as_of.year - 2, as_of.year - 1))
         .groupBy("cod_empresa")
         .agg(
             F.count_if(~last_year).alias("earlier_count"),

@@ -14,7 +14,7 @@ from pesoledger.functions.text import after_first, capitalised, empty_to_null, j
 from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.skew import join_parent
 from pesoledger.operators.sorting import ascending
-from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.extracts import read_extract, read_period
 
 ACTIVE = "A"
 
@@ -88,8 +88,7 @@ def credit_exposure(
     """
     typed_id = match_key("rutcliente").alias("typed_id")
     billing = (
-        read_extract(spark, data_dir, "factura")
-        .where(Period.year(as_of.year - 1).holds("fecha"))
+        read_period(spark, data_dir, "factura", "fecha", Period.year(as_of.year - 1))
         .groupBy(typed_id)
         .agg(F.count("*").alias("invoices"), F.sum("total").alias("billed"))
     )

@@ -14,7 +14,7 @@ from pesoledger.functions.money import TOTAL, rounded_mean, sum_or_zero, whole
 from pesoledger.functions.text import capitalised, joined
 from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.skew import join_parent
-from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.extracts import read_extract, read_period
 from pesoledger.sources.warehouse import Warehouse
 
 # Business sector codes.
@@ -36,6 +36,11 @@ def fee_statistics() -> list[Column]:
     ]
 
 
+def engagements_ended(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    """The engagements that ended in the period."""
+    return read_period(spark, data_dir, "asesoria", "fin_asesoria", period)
+
+
 def read_professionals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff, keyed as engagements refer to them."""
     workers = read_extract(spark, data_dir, "trabajador")
@@ -86,10 +91,7 @@ def fee_summary(spark: SparkSession, data_dir: str, period: Period) -> DataFrame
     """Fee statistics over a period, per professional with a known profession and district."""
     codes = CodeLists.read(spark, data_dir)
     fees = (
-        read_extract(spark, data_dir, "asesoria")
-        .where(period.holds("fin_asesoria"))
-        .groupBy("id_profesional")
-        .agg(*fee_statistics())
+        engagements_ended(spark, data_dir, period).groupBy("id_profesional").agg(*fee_statistics())
     )
     summary = fees.join(read_professionals(spark, data_dir), "id_profesional")
     summary = codes.attach(summary, "profesion", "cod_profesion", label="profession")
@@ -128,8 +130,7 @@ def repeat_business(
     """Per professional, the clients of two years ago that came back last year, and their fees."""
     last_year = Period.year(as_of.year - 1).holds("fin_asesoria")
     return (
-        read_extract(spark, data_dir, "asesoria")
-        .where(Period.years(as_of.year - 2, as_of.year - 1).holds("fin_asesoria"))
+        engagements_ended(spark, data_dir, Period.years(as_of.year - 2, as_of.year - 1))
         .where(F.col("id_profesional").isNotNull() & F.col("cod_empresa").isNotNull())
         .groupBy("id_profesional", "cod_empresa")
         .agg(

@@ -14,7 +14,7 @@ from pesoledger.operators.skew import join_parent
 from pesoledger.operators.sorting import descending
 from pesoledger.reports.loans import days_late, library_year, returned_late
 from pesoledger.reports.lookups import BY_DUE_DATE, LOANS_TABLE, store_loans_by_due_date
-from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.extracts import read_extract, read_period
 from pesoledger.sources.names import publish_public, read_public
 from pesoledger.sources.warehouse import Warehouse
 
@@ -71,8 +71,7 @@ def late_fines(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Publish the view of fines on the loans that fell due two years ago, and read it in order."""
-    loans = read_extract(spark, data_dir, "prestamo")
-    due = loans.where(library_year(as_of).holds("fecha_termino"))
+    due = read_period(spark, data_dir, "prestamo", "fecha_termino", library_year(as_of))
     publish_fines(warehouse or Warehouse.scratch(spark), data_dir, due)
     return read_public(spark, FINES_VIEW).orderBy("prestamoid")
 
@@ -104,8 +103,7 @@ def student_fine_statements(
 
     These are the payable fines, added up per person so that each gets one notice.
     """
-    loans = read_extract(spark, data_dir, "prestamo")
-    due = loans.where(library_year(as_of).holds("fecha_termino"))
+    due = read_period(spark, data_dir, "prestamo", "fecha_termino", library_year(as_of))
     return (
         _fines_on(spark, data_dir, due)
         .where(F.col("net_fine") > 0)

@@ -13,7 +13,7 @@ from pesoledger.functions.text import empty_to_null
 from pesoledger.operators.numbering import number_rows
 from pesoledger.operators.sorting import ascending, descending
 from pesoledger.reports.stock import PESOS_PER_DOLLAR
-from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.extracts import read_extract, read_period
 from pesoledger.sources.warehouse import Warehouse
 
 # Forms of payment by code. Any other code, or none, is a cheque.
@@ -48,8 +48,7 @@ def invoice_analysis(
 ) -> DataFrame:
     """Last year's invoices, newest first, with printed amounts, size and form of payment."""
     return (
-        read_extract(spark, data_dir, "factura")
-        .where(Period.year(as_of.year - 1).holds("fecha"))
+        read_period(spark, data_dir, "factura", "fecha", Period.year(as_of.year - 1))
         .orderBy(*register_order())
         .select(
             "numfactura",

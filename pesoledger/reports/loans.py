@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import REPORT_DATE, Period, elapsed_days
-from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.extracts import read_extract, read_period
 
 
 def library_year(as_of: datetime) -> Period:
@@ -49,9 +49,8 @@ def returning_borrowers(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_DATE
 ) -> DataFrame:
     """Per study programme, the students who began a loan in each of the last two full years."""
-    loans = read_extract(spark, data_dir, "prestamo")
     earlier, later = (
-        loans.where(Period.year(year).holds("fecha_inicio"))
+        read_period(spark, data_dir, "prestamo", "fecha_inicio", Period.year(year))
         .select(F.col("alumnoid").alias("numrun"))
         .distinct()
         for year in (as_of.year - 2, as_of.year - 1)

@@ -11,6 +11,7 @@ from pesoledger.functions import ColumnOrName, as_column
 from pesoledger.functions.dates import REPORT_DATE, Period
 from pesoledger.functions.money import TOTAL, percent_of, sum_or_zero, whole
 from pesoledger.operators.update import update_matched
+from pesoledger.reports.fees import engagements_ended
 from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
@@ -44,8 +45,7 @@ def deciding_month(as_of: datetime) -> Period:
 def deciding_fees(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """The total ``fees`` of last March per ``numrut`` with an engagement that ended then."""
     return (
-        read_extract(spark, data_dir, "asesoria")
-        .where(deciding_month(as_of).holds("fin_asesoria"))
+        engagements_ended(spark, data_dir, deciding_month(as_of))
         .groupBy(F.col("id_profesional").alias("numrut"))
         .agg(F.sum("honorario").alias("fees"))
     )
@@ -179,7 +179,7 @@ def compound_salary_raises(
         for year in range(first_year, last_year + 1)
     }
     totals = (
-        read_extract(spark, data_dir, "asesoria")
+        engagements_ended(spark, data_dir, Period.years(first_year, last_year))
         .where(reduce(or_, months.values()))
         .groupBy(F.col("id_profesional").alias("numrut"))
         .agg(

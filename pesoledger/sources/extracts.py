@@ -1,13 +1,22 @@
-"""The source extracts: ``<data_dir>/<table>.parquet``, each a file or a folder of files."""
+"""Reading the source extracts.
+
+A ``data_dir`` is a folder that holds ``<table>.parquet`` for each, as a file or a folder of files.
+Written as ``catalog:<namespace>``, it stands for that namespace's tables or views instead.
+"""
 
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, StructField, StructType
 
+from pesoledger.functions.dates import Period
+from pesoledger.sources.date_keys import GRAINS, key_name, within
 from pesoledger.sources.files import Files
+from pesoledger.sources.names import quoted
 from pesoledger.sources.schemas import SCHEMAS, SchemaMismatch
 
+CATALOG_PREFIX = "catalog:"
+
 # A stream takes a backlog in steps of this size, so that a stop loses no more work than that.
 MAX_BATCH_BYTES = 2**40
 
@@ -15,38 +24,47 @@ MAX_BATCH_BYTES = 2**40
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The extract's rows under its declared schema; columns beyond it are ignored.
 
-    A narrower type, such as a date for a time, is widened. Any other fails when it is read.
+    A narrower type, such as a date for a time, is widened. An unrelated one fails when it is read.
     """
-    return spark.read.schema(SCHEMAS[table]).parquet(checked_location(spark, data_dir, table))
+    return _read(spark, data_dir, table, SCHEMAS[table])
+
+
+def read_period(
+    spark: SparkSession, data_dir: str, table: str, time: str, period: Period
+) -> DataFrame:
+    """The extract's rows whose ``time`` lies in the period; any date keys skip the others."""
+    found = _found_fields(spark, data_dir, table)
+    names = (key_name(time, grain) for grain in GRAINS)
+    keys = [StructField(name, DateType()) for name in names if found.get(f".{name}") == "date"]
+    return within(_read(spark, data_dir, table, StructType([*SCHEMAS[table], *keys])), time, period)
 
 
 def stream_extract(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The extract as a stream of the files that are there or arrive later."""
-    checked_location(spark, data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table])
+    check_extract(spark, data_dir, table)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    # A file stream takes a plain path for a folder; as a pattern it also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+        reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    if name := catalog_name(data_dir, table):
+        return reader.table(quoted(name)).to(SCHEMAS[table])
+    location = file_location(data_dir, table)
+    if not Files(spark, location).is_folder(location):
+        # A file stream takes a plain path for a folder, but a pattern may match a single file.
+        location = f"{data_dir}/{{{table}.parquet}}"
+    return reader.schema(SCHEMAS[table]).parquet(location).select(*SCHEMAS[table].names)
 
 
-def checked_location(
+def check_extract(
     spark: SparkSession, data_dir: str, table: str, exact_types: bool = False
-) -> str:
-    """Where the extract is, once it is known to have every declared column.
+) -> None:
+    """Raise ``SchemaMismatch``, naming the columns, unless the extract has all the declared ones.
 
     Spark would read a missing column as nulls, which a report cannot tell from real ones.
     """
-    location = f"{data_dir}/{table}.parquet"
-    files = Files(spark, location)
-    if not files.exists(location):
-        raise FileNotFoundError(f"extract {table} is not at {location}")
-
-    found = _stored_fields(spark, location, files.modified_at(location))
+    found = _found_fields(spark, data_dir, table)
     problems = []
     for path, declared in _fields(SCHEMAS[table]).items():
         if path not in found:
@@ -55,11 +73,40 @@ def checked_location(
             problems.append(f"{table}{path} is {found[path]}, not {declared}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return location
+
+
+def catalog_name(data_dir: str, table: str) -> str | None:
+    """The extract's qualified name if ``data_dir`` stands for a namespace, and otherwise None."""
+    if not str(data_dir).startswith(CATALOG_PREFIX):
+        return None
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table}"
+
+
+def file_location(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    check_extract(spark, data_dir, table)
+    if name := catalog_name(data_dir, table):
+        return spark.table(quoted(name)).to(schema)
+    rows = spark.read.schema(schema).parquet(file_location(data_dir, table))
+    # Spark adds the columns of any partition folders to the schema that it is given.
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+
+def _found_fields(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
+    if name := catalog_name(data_dir, table):
+        return _fields(spark.table(quoted(name)).schema)
+    location = file_location(data_dir, table)
+    files = Files(spark, location)
+    if not files.exists(location):
+        raise FileNotFoundError(f"extract {table} is not at {location}")
+    return _footer_fields(spark, location, files.modified_at(location))
 
 
 @lru_cache(maxsize=256)
-def _stored_fields(spark: SparkSession, location: str, modified_at: int) -> dict[str, str]:
+def _footer_fields(spark: SparkSession, location: str, modified_at: int) -> dict[str, str]:
     """The fields in a file's footer; ``modified_at`` makes a replaced extract be read again."""
     return _fields(spark.read.parquet(location).schema)
 

@@ -21,6 +21,9 @@ class Files:
     def exists(self, location: str) -> bool:
         return self._fs.exists(self._path(location))
 
+    def is_folder(self, location: str) -> bool:
+        return self._fs.getFileStatus(self._path(location)).isDirectory()
+
     def modified_at(self, location: str) -> int:
         return self._fs.getFileStatus(self._path(location)).getModificationTime()
 

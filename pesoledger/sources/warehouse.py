@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pesoledger.sources.extracts import checked_location
+from pesoledger.sources.extracts import catalog_name, check_extract, file_location
 from pesoledger.sources.files import Files
 from pesoledger.sources.names import public_name, quoted
 from pesoledger.sources.schemas import SCHEMAS
@@ -72,10 +72,12 @@ class Warehouse:
         return self.spark.table(table)
 
     def register_extract(self, data_dir: str, table: str) -> str:
-        """Check an extract's types, give it a catalog name without copying it, and return that."""
+        """Check an extract's types and return its catalog name, giving it one if it has none."""
+        check_extract(self.spark, data_dir, table, exact_types=True)
+        if known := catalog_name(data_dir, table):
+            return known
         qualified = f"{self.namespace}_sources.{table}"
-        location = checked_location(self.spark, data_dir, table, exact_types=True)
-        self._register(qualified, SCHEMAS[table], location)
+        self._register(qualified, SCHEMAS[table], file_location(data_dir, table))
         return qualified
 
     def create_view(self, name: str, rows: DataFrame) -> str:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import Period, moment
 from pesoledger.jobs import JOBS, check_sql
+from pesoledger.reports.fees import engagements_ended
 from pesoledger.reports.lookups import BY_END_DATE
-from tests.support import only_scalable_steps, plan_of
+from pesoledger.sources.extracts import read_extract
+from tests.support import assert_same_as_sql, only_scalable_steps, plan_of
 
 
 def scanned_rows(rows):
@@ -115,6 +117,24 @@ def test_a_layout_replaces_the_last_and_holds_every_row(
     assert sorted(stored.collect(), key=repr) == sorted(source.collect(), key=repr)
 
 
+def test_a_monthly_report_skips_the_other_months_of_a_laid_out_extract(spark, sample, tmp_path):
+    arranged = BY_END_DATE.arrange(read_extract(spark, sample, "asesoria"))
+    arranged.write.parquet(f"{tmp_path}/asesoria.parquet", partitionBy=BY_END_DATE.folder_column)
+    read_extract(spark, sample, "trabajador").write.parquet(f"{tmp_path}/trabajador.parquet")
+
+    march = engagements_ended(spark, str(tmp_path), Period.month(2024, 3))
+    assert 0 < scanned_rows(march) == march.count()
+    for name in ("fees_before_raise", "engagement_surrogate_keys", "stream_monthly_fees"):
+        assert_same_as_sql(JOBS[name](spark, str(tmp_path)), check_sql(JOBS[name]), sample)
+
+
+def test_a_zoneless_time_alone_skips_nothing(spark, warehouse):
+    """If this fails on a newer Spark, the day key of the layouts is no longer needed."""
+    ended = moment(datetime(2024, 3, 1)).alias("fin_asesoria")
+    stored = warehouse.rebuild("unkeyed", spark.range(100).select(ended))
+    assert scanned_rows(stored.where(Period.year(2020).holds("fin_asesoria"))) == 100
+
+
 def test_a_lookup_within_one_folder_skips_by_file_statistics(spark, warehouse):
     ended = moment(datetime(2024, 3, 1)) + F.make_dt_interval(F.col("id") % 30)
     month = spark.range(300_000).select(ended.alias("fin_asesoria"))

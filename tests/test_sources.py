@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from pesoledger.jobs import JOBS, check_sql
 from pesoledger.sources import names
 from pesoledger.sources.delimited import DelimitedExport
 from pesoledger.sources.extracts import read_extract
@@ -19,7 +20,7 @@ from pesoledger.sources.schemas import LONG, SCHEMAS, TEXT, SchemaMismatch, reco
 from pesoledger.sources.scratch import materialised, shared_folder
 from pesoledger.sources.tables import Batch
 from pesoledger.sources.warehouse import Warehouse
-from tests.support import bag, frame, keyed, values
+from tests.support import assert_same_as_sql, bag, frame, keyed, values
 
 
 def ids(table):
@@ -63,6 +64,21 @@ def test_an_extract_may_have_more_columns_in_any_order(spark, tmp_path):
     assert values(companies) == [(1, "Sur", 3)]
 
 
+@pytest.fixture(scope="module")
+def orc_namespace(spark, awkward):
+    spark.sql("CREATE DATABASE lake")
+    for table in SCHEMAS:
+        read_extract(spark, awkward, table).write.saveAsTable(f"lake.{table}", "orc")
+    return "catalog:lake"
+
+
+@pytest.mark.parametrize(
+    "name", ["worker_benefits", "late_fines", "pay_statement", "stream_ticket_commissions"]
+)
+def test_extracts_may_be_catalog_tables_of_another_format(spark, awkward, orc_namespace, name):
+    assert_same_as_sql(JOBS[name](spark, orc_namespace), check_sql(JOBS[name]), awkward)
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     folder = shared_folder(spark)
     assert folder == spark.conf.get("spark.checkpoint.dir", folder)

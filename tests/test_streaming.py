@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pesoledger.jobs import JOBS, check_sql
+from pesoledger.sources.extracts import read_extract
 from tests.awkward import awkward_tables
 from tests.stopping import stopping
 from tests.support import add_file, assert_same_as_sql
@@ -73,3 +74,10 @@ def test_a_batch_cut_off_at_any_commit_counts_once(spark, arrivals, warehouse, n
         catch_up()
     arrivals.deliver_more()
     assert_same_as_sql(catch_up(), check_sql(JOBS[name]), arrivals.data_dir)
+
+
+def test_a_stream_reads_the_column_by_which_its_extract_is_partitioned(spark, awkward, tmp_path):
+    invoices = read_extract(spark, awkward, "factura")
+    invoices.write.parquet(f"{tmp_path}/factura.parquet", partitionBy="codpago")
+    job = JOBS["stream_daily_invoices"]
+    assert_same_as_sql(job(spark, str(tmp_path)), check_sql(job), awkward)
