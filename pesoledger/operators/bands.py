@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pesoledger.operators.skew import join_parent
+
 
 @dataclass(frozen=True)
 class Tariff:
@@ -72,10 +74,15 @@ class Tariff:
     ) -> DataFrame:
         ranges = ranges.withColumnsRenamed({"low": "_low", "high": "_high", "value": value})
         same_magnitude = _magnitude(F.col(measure)) == F.col("_magnitude")
-        within = F.col(measure).between(F.col("_low"), F.col("_high"))
-        return rows.join(
-            F.broadcast(ranges) if self.small else ranges, same_magnitude & within, how
-        ).drop("_magnitude", "_low", "_high")
+        holds = same_magnitude & F.col(measure).between(F.col("_low"), F.col("_high"))
+        if self.small:
+            matched = rows.join(F.broadcast(ranges), holds, how)
+        else:
+            # There are too few magnitudes to shuffle rows by, so only the measures that occur are.
+            occurring = rows.select(measure).distinct().join(ranges, holds)
+            matched = join_parent(rows, occurring, measure, how)
+        added = ranges.drop("_magnitude", "_low", "_high").columns
+        return matched.select(*rows.columns, *added)
 
 
 def _magnitude(number: Column) -> Column:

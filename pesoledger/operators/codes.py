@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoledger.operators.bands import Tariff
-from pesoledger.operators.skew import estimated_bytes
+from pesoledger.operators.skew import estimated_bytes, join_parent
 from pesoledger.sources.extracts import read_extract
 
 # The code lists do not grow with the business. Should their files ever pass this size, lookups
-# become ordinary shuffled joins.
+# become shuffled joins in which the common codes are split.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
@@ -50,7 +50,9 @@ class CodeLists:
         entries = self.entries(name).select(
             *(source.alias(target) for source, target in wanted if target)
         )
-        return rows.join(F.broadcast(entries) if self._small else entries, code, how)
+        if self._small:
+            return rows.join(F.broadcast(entries), code, how)
+        return join_parent(rows, entries, code, how)
 
     def tariff(self, name: str, *, upper_included: bool) -> Tariff:
         """A list whose entries are bands from ``desde`` to ``hasta``."""

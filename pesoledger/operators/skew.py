@@ -56,10 +56,10 @@ def join_parent(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows to a parent that has one row per ``key`` (inner, left or left semi).
+    """Join many rows to a parent that has one row, or a few, per ``key`` (inner, left or semi).
 
     A parent that passes the size check is broadcast. Otherwise both sides are shuffled, with the
-    rows of each hot key spread over many tasks and its one parent row repeated for each of them.
+    rows of each hot key spread over many tasks and its parent row repeated for each of them.
     Finding the hot keys reads ``rows`` once more; if that is costly, pass the table they come
     from as ``keys_like``.
     """

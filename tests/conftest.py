@@ -3,7 +3,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import settings
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from pesoledger.operators import skew
@@ -13,7 +13,15 @@ from tests.awkward import awkward_tables
 from tests.support import write_extracts
 
 # Every example is a Spark job over a whole list of values, so a few go a long way.
-settings.register_profile("spark", max_examples=15, deadline=None, derandomize=True, database=None)
+settings.register_profile(
+    "spark",
+    max_examples=15,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    # The fixtures only change settings, so it does no harm that all examples share them.
+    suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow],
+)
 settings.load_profile("spark")
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from pesoledger.jobs import JOBS, check_sql
-from tests.support import assert_same_as_sql, only_scalable_steps
+from pesoledger.operators import codes
+from tests.support import assert_same_as_sql, only_scalable_steps, plan_of
 
 STATED = [name for name, job in JOBS.items() if check_sql(job)]
 
@@ -27,3 +28,12 @@ def test_on_awkward_extracts_as_if_they_were_large(spark, awkward, configure, na
 def test_on_empty_extracts(spark, empty, name):
     job = JOBS[name]
     assert_same_as_sql(job(spark, empty), check_sql(job), empty)
+
+
+@pytest.mark.usefixtures("large_table_paths")
+@pytest.mark.parametrize("name", ["late_fines", "overdue_loans", "tenure_bonus_projection"])
+def test_with_code_lists_too_large_to_broadcast(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(codes, "MAX_BROADCAST_BYTES", 0)
+    result = JOBS[name](spark, awkward)
+    assert "Broadcast" not in plan_of(result)
+    assert_same_as_sql(result, check_sql(JOBS[name]), awkward)

@@ -1,13 +1,15 @@
 import inspect
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from pesoledger import cli
-from pesoledger.jobs import JOBS
+from pesoledger.jobs import JOBS, check_sql
+from pesoledger.reports.headings import HEADINGS
 from pesoledger.sources.delimited import DelimitedExport
 from pesoledger.sources.tables import StoredTable
-from tests.support import values
+from tests.support import duck, values
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -55,3 +57,14 @@ def test_a_job_keeps_its_tables_in_the_named_warehouse(spark, extracts, tmp_path
     cli.main(["book_utilisation", data_dir, *kept, "--parquet", str(tmp_path / "result")])
     assert values(spark.table("biblioteca.book_utilisation"), "libroid") == [1]
     assert values(StoredTable(spark, str(tmp_path / "result")).read(), "libroid") == [1]
+
+
+def test_no_result_has_two_columns_under_one_heading(empty):
+    for sql in filter(None, map(check_sql, JOBS.values())):
+        headings = [HEADINGS.get(name, name).lower() for name in duck(empty).sql(sql).columns]
+        assert len(set(headings)) == len(headings), headings
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
