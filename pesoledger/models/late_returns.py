@@ -66,19 +66,26 @@ def fit_risk(returned_loans: DataFrame, customers: DataFrame) -> DataFrame:
 
     scored = cells.withColumn("log_odds", _logit(prior))
     for fitted, factor in (("length", "carreraid"), ("carreraid", "alumnoid")):
-        scored = _add_weights(scored, fitted, weights[fitted])
+        scored = _add_weights(scored, fitted, weights[fitted], "alumnoid")
         weights[factor] = _shrunk_weights(scored, factor)
     return stacked("factor", weights)
 
 
 def score_risk(loans: DataFrame, customers: DataFrame, model: StoredTable) -> DataFrame:
     """The loans with their ``risk``; a level that the model has not met adds no weight."""
+    # Both of a borrower's weights are added up first, so that the loans are shuffled at most once.
+    students = _programmes(customers).withColumn("log_odds", F.lit(0.0))
+    personal = (
+        _add_weights(students, "carreraid", model.read(["carreraid"]), "alumnoid")
+        .select(F.col("alumnoid").alias("level"), F.col("log_odds").alias("weight"))
+        .union(model.read(["alumnoid"]).select("level", "weight"))
+        .groupBy("level")
+        .agg(F.sum("weight").alias("weight"))
+    )
     base = model.read(["base"]).select("weight").scalar()
     scored = loans.withColumns({"length": _length(), "log_odds": base})
-    scored = join_parent(scored, _programmes(customers), "alumnoid", "left", keys_like=loans)
-    scored = _add_weights(scored, "alumnoid", model.read(["alumnoid"]), keys_like=loans)
-    for factor in ("carreraid", "length"):
-        scored = _add_weights(scored, factor, model.read([factor]))
+    scored = _add_weights(scored, "length", model.read(["length"]), "prestamoid")
+    scored = _add_weights(scored, "alumnoid", personal, "prestamoid")
     return scored.select(*loans.columns, _chance(F.col("log_odds")).alias("risk"))
 
 
@@ -103,11 +110,9 @@ def _shrunk_weights(scored: DataFrame, factor: str) -> DataFrame:
     return levels.select("level", (spread * excess / (1 + spread * variance)).alias("weight"))
 
 
-def _add_weights(
-    rows: DataFrame, factor: str, weights: DataFrame, keys_like: DataFrame | None = None
-) -> DataFrame:
+def _add_weights(rows: DataFrame, factor: str, weights: DataFrame, row_id: str) -> DataFrame:
     by_level = weights.select(F.col("level").alias(factor), "weight")
-    weighted = join_parent(rows, by_level, factor, "left", keys_like)
+    weighted = join_parent(rows, by_level, factor, "left", spread_by=[row_id])
     return weighted.withColumn("log_odds", F.col("log_odds") + or_zero("weight")).drop("weight")
 
 

@@ -32,7 +32,10 @@ def estimate_rents(properties: DataFrame, lines: DataFrame) -> DataFrame:
     """Every property with the rent that its type's line gives for its area, if it has both."""
     area = F.col("superficie")
     on_line = F.col("intercept") + F.col("slope") * area.cast("double")
-    return join_parent(properties, lines, "id_tipo_propiedad", "left").select(
+    paired = join_parent(
+        properties, lines, "id_tipo_propiedad", "left", spread_by=["nro_propiedad"]
+    )
+    return paired.select(
         "nro_propiedad",
         or_zero("training_rows").alias("training_rows"),
         "valor_arriendo",

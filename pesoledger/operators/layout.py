@@ -49,6 +49,7 @@ class AnyCaseLayout:
 
     text: str
     key: str
+    then_by: tuple[str, ...] = ()
 
     folder_column: ClassVar[str] = "stored_initial"
 
@@ -56,7 +57,7 @@ class AnyCaseLayout:
         """The rows in storage order, to be written partitioned by ``folder_column``."""
         keyed = rows.withColumn(self.key, F.upper(self.text))
         keyed = keyed.withColumn(self.folder_column, _initial(F.col(self.key)))
-        return spread_sort(keyed, self.folder_column, self.key)
+        return spread_sort(keyed, self.folder_column, self.key, *self.then_by)
 
     def lookup(self, stored: DataFrame, value: str) -> DataFrame:
         """The stored rows whose text equals the value in any case."""
@@ -67,5 +68,5 @@ class AnyCaseLayout:
 
 
 def _initial(text: Column) -> Column:
-    """The first code point; all beyond Latin-1 share one value, which bounds the folders."""
+    """The first code point; null and all beyond Latin-1 share one, which bounds the folders."""
     return F.least(F.ascii(text), F.lit(256))

@@ -1,5 +1,7 @@
 """Size checks, and joins in which one key may hold a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ SAMPLE_FRACTION = 0.01
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 10_000
 
-# The most tasks that one key's rows are spread over in a join.
-MAX_SALTS = 2048
+# A hot key is cut into several pieces per shuffle partition, as hashing places them unevenly.
+SALTS_PER_PARTITION = 4
+MAX_SALTS = 8192
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -46,7 +49,7 @@ def is_among(key: str, values: list) -> Column:
     """Like ``isin``, but never null, and null matches null."""
     column, known = F.col(key), [value for value in values if value is not None]
     listed = column.isin(known) if known else F.lit(False)
-    return column.isNull() | listed if None in values else column.isNotNull() & listed
+    return (column.isNull() | listed) if None in values else (column.isNotNull() & listed)
 
 
 def join_parent(
@@ -54,12 +57,17 @@ def join_parent(
     parent: DataFrame,
     key: str,
     how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a parent that has one row, or a few, per ``key`` (inner, left or semi).
 
     A parent that passes the size check is broadcast. Otherwise both sides are shuffled, with the
     rows of each hot key spread over many tasks and its parent row repeated for each of them.
+    They are spread by their input partition, which separates even identical rows, and by the
+    columns ``spread_by``. Unlike a random salt, both are the same when a task is retried.
+
     Finding the hot keys reads ``rows`` once more; if that is costly, pass the table they come
     from as ``keys_like``.
     """
@@ -71,10 +79,10 @@ def join_parent(
     hot = hot_keys(rows if keys_like is None else keys_like, key)
     if not hot:
         return rows.join(parent, key, how)
-    salts = min(shuffle_partitions(rows), MAX_SALTS)
+    salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows), MAX_SALTS)
     is_hot = is_among(key, hot)
-    # The input partition separates even identical rows, and a retried task salts them alike.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     repeated = parent.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     )

@@ -95,7 +95,7 @@ def credit_exposure(
     customers = with_credit(read_extract(spark, data_dir, "cliente")).select(
         "numrun", "credito", standing().alias("standing"), typed_id
     )
-    return join_parent(customers, billing, "typed_id", "left").select(
+    return join_parent(customers, billing, "typed_id", "left", spread_by=["numrun"]).select(
         "numrun",
         "standing",
         or_zero("invoices").alias("invoices"),

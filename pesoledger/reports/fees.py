@@ -151,7 +151,9 @@ def repeat_business(
 def _engagements_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engagements at known companies, with the company's sector."""
     sectors = read_extract(spark, data_dir, "empresa").select("cod_empresa", "cod_sector")
-    return join_parent(read_extract(spark, data_dir, "asesoria"), sectors, "cod_empresa")
+    engagements = read_extract(spark, data_dir, "asesoria")
+    varying = ["id_profesional", "honorario"]
+    return join_parent(engagements, sectors, "cod_empresa", spread_by=varying)
 
 
 def _surnames_first() -> Column:

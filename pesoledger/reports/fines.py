@@ -36,10 +36,11 @@ def priced_returns(
     several fails the job.
     """
     late = loans.where(returned_late()).withColumn("days_late", days_late())
-    rows = join_parent(late, borrowers.withColumnRenamed("numrun", "alumnoid"), "alumnoid")
+    borrowers = borrowers.withColumnRenamed("numrun", "alumnoid")
+    rows = join_parent(late, borrowers, "alumnoid", spread_by=["prestamoid"])
     rows = codes.attach(rows, "carrera", "carreraid", label="programme")
     if books is not None:
-        rows = join_parent(rows, books, "libroid", keys_like=late)
+        rows = join_parent(rows, books, "libroid", spread_by=["prestamoid"], keys_like=late)
     rows = codes.attach(rows, "rebaja_multa", "carreraid", value="discount", how="left")
     # Priced last, so that only a loan that is really reported can fail on overlapping bands.
     rows = fine_tariff(codes).lookup(rows, "days_late", value="fine")

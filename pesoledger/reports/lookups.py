@@ -16,9 +16,9 @@ from pesoledger.sources.warehouse import Warehouse
 
 LOANS_TABLE = "loans_by_due_date"
 
-BY_DUE_DATE = DateLayout("fecha_termino", grain="year", then_by=("fecha_entrega",))
-BY_END_DATE = DateLayout("fin_asesoria", grain="month")
-BY_SURNAME = AnyCaseLayout("apmaterno", key="surname_key")
+BY_DUE_DATE = DateLayout("fecha_termino", grain="year", then_by=("fecha_entrega", "prestamoid"))
+BY_END_DATE = DateLayout("fin_asesoria", grain="month", then_by=("id_profesional", "honorario"))
+BY_SURNAME = AnyCaseLayout("apmaterno", key="surname_key", then_by=("numrut",))
 
 
 def store_loans_by_due_date(warehouse: Warehouse, data_dir: str) -> DataFrame:

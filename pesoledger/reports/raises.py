@@ -131,12 +131,14 @@ def salary_raise_changes(
 ) -> DataFrame:
     """Every salary that the raise changed, as stored just before and just after its commit.
 
-    The raise is committed if need be. The list compares two versions of the table rather than
-    repeating the calculation, so it shows what really happened, however long ago.
+    The list compares two versions of the table rather than repeating the calculation, so it shows
+    what really happened. It only reads the given warehouse, and fails if the raise is not in it;
+    without one, it rehearses the raise on a scratch copy of the staff.
     """
-    staff = stored_staff(warehouse or Warehouse.scratch(spark), data_dir)
-    commit_raise(staff, deciding_fees(spark, data_dir, as_of), as_of)
-    before, after = staff.read_around(raise_batch(as_of))
+    if warehouse is None:
+        warehouse = Warehouse.scratch(spark)
+        apply_salary_raise(spark, data_dir, as_of=as_of, warehouse=warehouse)
+    before, after = warehouse.table(STAFF_TABLE).read_around(raise_batch(as_of))
     old, new = F.col("old_salary"), F.col("new_salary")
     return (
         before.select("numrut", F.col("sueldo_base").alias("old_salary"))

@@ -75,7 +75,8 @@ def rents_above_type_level(
         properties.groupBy("id_tipo_propiedad").agg(*rent_level()).where(F.col("level_area") > 0)
     )
     return (
-        join_parent(properties.where(area > 0), levels, "id_tipo_propiedad")
+        join_parent(properties, levels, "id_tipo_propiedad", spread_by=["nro_propiedad"])
+        .where(area > 0)
         .where(rent * F.col("level_area") > area * times * F.col("level_rent"))
         .select(
             "nro_propiedad",

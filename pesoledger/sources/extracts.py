@@ -44,10 +44,12 @@ def stream_extract(
 ) -> DataFrame:
     """The extract as a stream of the files that are there or arrive later."""
     check_extract(spark, data_dir, table)
+    # By default Spark ignores a new file that was last modified a week before the newest it knows.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if name := catalog_name(data_dir, table):
         return reader.table(quoted(name)).to(SCHEMAS[table])
     location = file_location(data_dir, table)

@@ -169,8 +169,8 @@ class StoredTable:
         is an error. With ``truncate`` the earlier rows go when the draft is committed.
 
         The column ``number_into`` receives unique positive numbers above all that the table has
-        ever committed. Each task numbers from a range of its own, so there is no shuffle and the
-        numbers have gaps.
+        ever committed. Each task numbers from a range of its own, which a retry of it reuses, so
+        there is no shuffle and the numbers have gaps.
         """
         last = self.version.last_row_number
         if number_into:

@@ -47,6 +47,12 @@ def test_a_join_spreads_the_hot_key_over_tasks(spark, lopsided):
     assert largest_share(joined) < 0.2 < 0.5 <= largest_share(lopsided.join(parent, "key"))
 
 
+def test_a_join_spreads_a_hot_key_that_arrives_in_one_partition(spark, lopsided):
+    rows = spark.range(120_000, numPartitions=1).withColumn("key", (F.col("id") < 10).cast("long"))
+    joined = skew.join_parent(rows, spark.range(5_000).toDF("key"), "key", spread_by=["id"])
+    assert largest_share(joined) < 0.2
+
+
 def test_a_parent_is_broadcast_only_below_the_threshold(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "8k")
     rows = spark.range(50_000)

@@ -98,6 +98,12 @@ def test_each_years_raise_is_granted_once(spark, extracts, warehouse):
     assert values(stored, "est_civil", "direccion") == [([(1, None)], "Calle 1")]
 
 
+def test_listing_the_changes_does_not_grant_the_raise(spark, small_sample, warehouse):
+    with pytest.raises(ValueError, match="has not taken"):
+        salary_raise_changes(spark, small_sample, warehouse=warehouse)
+    assert not warehouse.table("staff").exists
+
+
 def test_a_raise_that_does_not_fit_leaves_every_salary_as_it_was(spark, extracts, warehouse):
     salaries = {1: Decimal(1000), 2: Decimal("9999999999999999.99")}
     data_dir = extracts(

@@ -79,6 +79,13 @@ def test_extracts_may_be_catalog_tables_of_another_format(spark, awkward, orc_na
     assert_same_as_sql(JOBS[name](spark, orc_namespace), check_sql(JOBS[name]), awkward)
 
 
+def test_a_job_takes_any_dataframe_through_a_global_view(spark, awkward):
+    in_cash = read_extract(spark, awkward, "factura").where("codpago = 1")
+    in_cash.createOrReplaceGlobalTempView("factura")
+    listing = JOBS["invoice_analysis"](spark, "catalog:global_temp")
+    assert set(values(listing, "payment")) == {"EFECTIVO"}
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     folder = shared_folder(spark)
     assert folder == spark.conf.get("spark.checkpoint.dir", folder)

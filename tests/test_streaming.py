@@ -1,6 +1,8 @@
 """Streams give the batch answer however their rows are split, ordered or interrupted."""
 
+import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,3 +83,12 @@ def test_a_stream_reads_the_column_by_which_its_extract_is_partitioned(spark, aw
     invoices.write.parquet(f"{tmp_path}/factura.parquet", partitionBy="codpago")
     job = JOBS["stream_daily_invoices"]
     assert_same_as_sql(job(spark, str(tmp_path)), check_sql(job), awkward)
+
+
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, arrivals, warehouse):
+    job = JOBS["stream_largest_ticket"]
+    job(spark, arrivals.data_dir, warehouse=warehouse)
+    arrivals.deliver_more()
+    os.utime(max(Path(arrivals.data_dir, "tickets_concierto.parquet").iterdir()), (10**9, 10**9))
+    resumed = job(spark, arrivals.data_dir, warehouse=warehouse)
+    assert_same_as_sql(resumed, check_sql(job), arrivals.data_dir)
