@@ -1,8 +1,8 @@
 """Exact arithmetic on amounts.
 
 Reports round products and quotients and then compare them with thresholds, so a binary
-floating-point step would move amounts across a tie: 50 x 1.15 must give 58, not 57. Everything
-here stays in decimals or integers and rounds halves away from zero.
+floating-point step would move amounts across a tie: 50 x 1.15 must give 58, not 57. Every
+result here is the exact one, and halves round away from zero.
 """
 
 from collections.abc import Sequence
@@ -66,6 +66,15 @@ def rounded_mean(amount: ColumnOrName) -> Column:
     return rounded_share(F.sum(amount), F.count(amount))
 
 
+def fraction_exceeds(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """Whether ``a / b > c / d``, exactly, for positive ``b`` and ``d``.
+
+    The cross products can outgrow a decimal, so doubles settle all but the near ties.
+    """
+    left, right = a.cast("double") * d.cast("double"), c.cast("double") * b.cast("double")
+    return F.when(F.abs(left - right) > 1e-12 * F.abs(right), left > right).otherwise(a * d > c * b)
+
+
 def bracket_number(amount: ColumnOrName, upper_limits: Sequence[int | Decimal]) -> Column:
     """The amount's bracket, counted from 1; each limit belongs to the bracket that it closes."""
     amount = as_column(amount)

@@ -37,7 +37,7 @@ class DateLayout:
 
     def lookup(self, stored: DataFrame, period: Period) -> DataFrame:
         """The stored rows whose time lies in the period, without the layout's own columns."""
-        return within(stored, self.time, period)
+        return within(stored, self.time, period, keys_complete=True)
 
 
 @dataclass(frozen=True)

@@ -132,12 +132,13 @@ def bonus_reload_rerun(
 ) -> DataFrame:
     """Recovery drill: run payroll over last year's bonus table, stop before the commit, and rerun.
 
-    Returns the final table beside ``earlier_max``, the highest row number of last year's load,
-    which every new number exceeds.
+    A warehouse that has no bonus table first gets one as of ``earlier_as_of``. Returns the final
+    table beside ``earlier_max``, the highest row number used before, which every new one exceeds.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     earlier = bonus_table(warehouse)
-    earlier.commit(draft_reload(earlier, data_dir, earlier_as_of))
+    if not earlier.locations:
+        earlier.commit(draft_reload(earlier, data_dir, earlier_as_of))
     earlier_max = F.lit(earlier.version.last_row_number).cast("long").alias("earlier_max")
 
     run_payroll(warehouse, data_dir, as_of, commit=False)

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesoledger.functions.money import Number, exact, rounded_mean, rounded_quotient
+from pesoledger.functions.money import (
+    Number,
+    exact,
+    fraction_exceeds,
+    rounded_mean,
+    rounded_quotient,
+)
 from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.skew import join_parent
 from pesoledger.operators.sorting import ascending, descending
@@ -70,18 +76,18 @@ def rents_above_type_level(
     times = exact(factor, "factor")
     properties = read_extract(spark, data_dir, "propiedad")
     rent, area = F.col("valor_arriendo"), F.col("superficie")
+    level_rent, level_area = F.col("level_rent"), F.col("level_area")
     # Written out so that the join can see how few levels there are and leave the rows in place.
     levels = materialised(
-        properties.groupBy("id_tipo_propiedad").agg(*rent_level()).where(F.col("level_area") > 0)
+        properties.groupBy("id_tipo_propiedad").agg(*rent_level()).where(level_area > 0)
     )
     return (
         join_parent(properties, levels, "id_tipo_propiedad", spread_by=["nro_propiedad"])
-        .where(area > 0)
-        .where(rent * F.col("level_area") > area * times * F.col("level_rent"))
+        .where((area > 0) & fraction_exceeds(rent, area, level_rent * times, level_area))
         .select(
             "nro_propiedad",
             "id_tipo_propiedad",
             rounded_quotient(rent, area).alias("own_ratio"),
-            rounded_quotient("level_rent", "level_area").alias("type_ratio"),
+            rounded_quotient(level_rent, level_area).alias("type_ratio"),
         )
     )

@@ -24,10 +24,15 @@ def key_value(time: ColumnOrName, grain: str) -> Column:
     return day_of(time) if grain == "day" else F.trunc(day_of(time), grain)
 
 
-def within(rows: DataFrame, time: str, period: Period) -> DataFrame:
-    """The rows whose time lies in the period, found by any date keys they have and without them."""
+def within(rows: DataFrame, time: str, period: Period, keys_complete: bool = False) -> DataFrame:
+    """The rows whose time lies in the period, found by any date keys they have and without them.
+
+    Unless the keys are known to be complete, rows with a null key are read as well, since they may
+    come from files that were written before the key was introduced.
+    """
     first, last = moment(period.start), moment(period.end - timedelta(microseconds=1))
     for grain in GRAINS:
         if (key := key_name(time, grain)) in rows.columns:
-            rows = rows.where(F.col(key).between(key_value(first, grain), day_of(last))).drop(key)
+            near = F.col(key).between(key_value(first, grain), day_of(last))
+            rows = rows.where(near if keys_complete else near | F.col(key).isNull()).drop(key)
     return rows.where(period.holds(time))

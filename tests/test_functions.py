@@ -113,6 +113,18 @@ def test_mean_of_a_trillion_rows_is_neither_rounded_twice_nor_overflows(spark):
     assert values(means.toDF("mean")) == [0, 250_000_001, None]
 
 
+def test_fractions_compare_exactly_even_where_their_products_overflow(spark):
+    cases = {
+        (1, 3, 2, 6): False,
+        (10**17 + 1, 3, 10**17, 3): True,
+        (-1, 3, 0, 1): False,
+        (10**30, 10**20, 10**29, 10**20): True,
+    }
+    rows = frame(spark, ", ".join(f"{name} decimal(38,2)" for name in "abcd"), list(cases))
+    exceeds = money.fraction_exceeds(*map(F.col, "abcd")).alias("exceeds")
+    assert values(rows.select(exceeds)) == list(cases.values())
+
+
 @pytest.mark.parametrize("value", [None, "", "12 pesos", "NaN", float("inf"), True])
 def test_a_parameter_must_be_a_finite_number(value):
     with pytest.raises(ValueError, match="rate must be a number"):

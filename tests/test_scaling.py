@@ -1,6 +1,6 @@
 """What Spark is asked to do: no step that cannot scale, and no more reading than needed."""
 
-from datetime import datetime
+from datetime import date, datetime
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -11,8 +11,9 @@ from pesoledger.functions.dates import Period, moment
 from pesoledger.jobs import JOBS, check_sql
 from pesoledger.reports.fees import engagements_ended
 from pesoledger.reports.lookups import BY_END_DATE
+from pesoledger.sources.date_keys import within
 from pesoledger.sources.extracts import read_extract
-from tests.support import assert_same_as_sql, only_scalable_steps, plan_of
+from tests.support import assert_same_as_sql, frame, only_scalable_steps, plan_of
 
 
 def scanned_rows(rows):
@@ -123,11 +124,18 @@ def test_a_monthly_report_skips_the_other_months_of_a_laid_out_extract(spark, sa
     read_extract(spark, sample, "trabajador").write.parquet(f"{tmp_path}/trabajador.parquet")
 
     march = engagements_ended(spark, str(tmp_path), Period.month(2024, 3))
-    assert 0 < scanned_rows(march) == march.count()
+    undated = arranged.where("fin_asesoria IS NULL")
+    assert scanned_rows(march) == march.count() + undated.count() < 0.1 * arranged.count()
     for name in ("fees_before_raise", "engagement_surrogate_keys", "stream_monthly_fees"):
         assert_same_as_sql(JOBS[name](spark, str(tmp_path)), check_sql(JOBS[name]), sample)
 
 
+def test_rows_that_lack_their_date_key_are_still_found(spark):
+    keyed = [("2024-03-09", date(2024, 3, 9)), ("2024-03-10", None), ("2024-04-01", None)]
+    rows = frame(spark, "fecha timestamp_ntz, fecha_day date", keyed)
+    assert within(rows, "fecha", Period.month(2024, 3)).count() == 2
+
+
 def test_a_zoneless_time_alone_skips_nothing(spark, warehouse):
     """If this fails on a newer Spark, the day key of the layouts is no longer needed."""
     ended = moment(datetime(2024, 3, 1)).alias("fin_asesoria")
@@ -137,7 +145,8 @@ def test_a_zoneless_time_alone_skips_nothing(spark, warehouse):
 
 def test_a_lookup_within_one_folder_skips_by_file_statistics(spark, warehouse):
     ended = moment(datetime(2024, 3, 1)) + F.make_dt_interval(F.col("id") % 30)
-    month = spark.range(300_000).select(ended.alias("fin_asesoria"))
+    others = (F.col("id").alias(name) for name in BY_END_DATE.then_by)
+    month = spark.range(300_000).select(ended.alias("fin_asesoria"), *others)
     stored = warehouse.rebuild("month", BY_END_DATE.arrange(month), BY_END_DATE.folder_column)
     day = BY_END_DATE.lookup(stored, Period(datetime(2024, 3, 9), datetime(2024, 3, 10)))
     assert day.count() == 10_000
