@@ -52,22 +52,22 @@ def fit_risk(returned_loans: DataFrame, customers: DataFrame) -> DataFrame:
     )
     cells = materialised(tallies.join(_programmes(customers), "alumnoid", "left"))
 
-    overall = cells.agg(((sum_or_zero("late") + 0.5) / (sum_or_zero("loans") + 1)).alias("share"))
-    prior = F.lit(overall.first()["share"])
-    share = (F.sum("late") + PRIOR_LOANS * prior) / (F.sum("loans") + PRIOR_LOANS)
+    (overall,) = cells.agg((sum_or_zero("late") + 0.5) / (sum_or_zero("loans") + 1)).first()
+    base = _logit(F.lit(overall))
+    share = (F.sum("late") + PRIOR_LOANS * overall) / (F.sum("loans") + PRIOR_LOANS)
+    by_length = materialised(
+        cells.groupBy(F.col("length").alias("level")).agg((_logit(share) - base).alias("weight"))
+    )
+
+    scored = _add_weights(cells.withColumn("log_odds", base), "length", by_length, "alumnoid")
+    by_programme = _shrunk_weights(scored, "carreraid")
+    scored = _add_weights(scored, "carreraid", by_programme, "alumnoid")
     weights = {
-        "base": overall.select(F.lit(0).alias("level"), _logit(F.col("share")).alias("weight")),
-        "length": materialised(
-            cells.groupBy(F.col("length").alias("level")).agg(
-                (_logit(share) - _logit(prior)).alias("weight")
-            )
-        ),
+        "base": cells.sparkSession.range(1).toDF("level").withColumn("weight", base),
+        "length": by_length,
+        "carreraid": by_programme,
+        "alumnoid": _shrunk_weights(scored, "alumnoid"),
     }
-
-    scored = cells.withColumn("log_odds", _logit(prior))
-    for fitted, factor in (("length", "carreraid"), ("carreraid", "alumnoid")):
-        scored = _add_weights(scored, fitted, weights[fitted], "alumnoid")
-        weights[factor] = _shrunk_weights(scored, factor)
     return stacked("factor", weights)
 
 

@@ -52,7 +52,11 @@ class Tariff:
         )
 
     def _disjoint_stretches(self) -> DataFrame:
-        """The stretches between band edges, with how many bands cover each and their value."""
+        """The stretches between band edges, with how many bands cover each and their value.
+
+        A band adds itself and its value at its first edge and takes both away after its last, so
+        wherever the running count is 1, the running sum is that one band's value.
+        """
         edges = self._by_magnitude().select(
             "_magnitude",
             "value",

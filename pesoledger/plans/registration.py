@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from pesoledger.functions.money import sum_or_zero
 from pesoledger.operators.stacking import stacked
 from pesoledger.operators.tally import tally
-from pesoledger.sources.names import drop_name, publish_private, publish_public, quoted, read_public
+from pesoledger.sources.names import (
+    drop_name,
+    publish_private,
+    publish_public,
+    quoted,
+    read_public,
+    reader_session,
+)
 from pesoledger.sources.schemas import KEYS, SCHEMAS
 from pesoledger.sources.warehouse import Warehouse
 
@@ -58,7 +65,7 @@ def publish_library_aliases(
     extracts = {table for table, _ in LIBRARY_RELATIONS.values()}
     registered = {table: warehouse.register_extract(data_dir, table) for table in extracts}
 
-    reader = spark.newSession()
+    reader = reader_session(spark)
     row_count = F.count("*").alias("row_count")
     counts = {}
     for relation, (table, query) in LIBRARY_RELATIONS.items():

@@ -11,7 +11,7 @@ from pesoledger.functions.money import or_zero, rounded_quotient
 from pesoledger.operators.overlap import peak_overlap
 from pesoledger.reports.loans import library_year
 from pesoledger.sources.extracts import read_extract, read_period
-from pesoledger.sources.names import publish_public, read_public
+from pesoledger.sources.names import publish_public, read_public, reader_session
 from pesoledger.sources.warehouse import Warehouse
 
 STOCK_TABLE = "book_utilisation"
@@ -76,7 +76,7 @@ def high_use_books(
 ) -> DataFrame:
     """The most used books, as a planner's own session reads them from the published table."""
     book_utilisation(spark, data_dir, as_of=as_of, warehouse=warehouse)
-    published = read_public(spark.newSession(), STOCK_TABLE)
+    published = read_public(reader_session(spark), STOCK_TABLE)
     return published.where(F.col("use_level") == HIGH_USE).drop("use_level")
 
 

@@ -15,7 +15,7 @@ from pesoledger.operators.sorting import descending
 from pesoledger.reports.loans import days_late, library_year, returned_late
 from pesoledger.reports.lookups import BY_DUE_DATE, LOANS_TABLE, store_loans_by_due_date
 from pesoledger.sources.extracts import read_extract, read_period
-from pesoledger.sources.names import publish_public, read_public
+from pesoledger.sources.names import publish_public, read_public, reader_session
 from pesoledger.sources.warehouse import Warehouse
 
 FINES_VIEW = "late_fines"
@@ -93,7 +93,7 @@ def payable_fines(
     store_loans_by_due_date(warehouse, data_dir)
     due = BY_DUE_DATE.lookup(warehouse.analysed(LOANS_TABLE), library_year(as_of))
     publish_fines(warehouse, data_dir, due)
-    published = read_public(spark.newSession(), FINES_VIEW)
+    published = read_public(reader_session(spark), FINES_VIEW)
     return published.where(F.col("net_fine") > 0).drop("title", "student")
 
 

@@ -17,6 +17,15 @@ def publish_public(spark: SparkSession, name: str, target: str) -> None:
     spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {quoted(name)} AS TABLE {quoted(target)}")
 
 
+def reader_session(spark: SparkSession) -> SparkSession:
+    """Another session, with this one's present settings but none of its private names."""
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and reader.conf.isModifiable(key):
+            reader.conf.set(key, value)
+    return reader
+
+
 def read_public(spark: SparkSession, name: str) -> DataFrame:
     """The present rows behind a public name."""
     # A session remembers where a table's files were when it first read them, and does not notice

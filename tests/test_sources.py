@@ -222,6 +222,14 @@ def test_a_rebuilt_table_may_change_its_schema_and_its_names_follow(spark, wareh
         reader.table("mine")
 
 
+def test_a_reader_session_has_the_owners_settings_but_not_their_private_names(spark, configure):
+    configure("spark.sql.shuffle.partitions", 13)
+    spark.range(1).createOrReplaceTempView("mine")
+    reader = names.reader_session(spark)
+    assert reader.conf.get("spark.sql.shuffle.partitions") == "13"
+    assert not reader.catalog.tableExists("mine")
+
+
 def test_a_reader_who_stays_connected_sees_each_rebuild(spark, warehouse):
     reader = spark.newSession()
     for size in (1, 2):
