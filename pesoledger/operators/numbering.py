@@ -4,10 +4,10 @@ The rows are range-partitioned on their order and each task counts its own stret
 of those stretches, about one row per task, are gathered to work out where each one starts.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +15,7 @@ from pesoledger.operators.skew import hot_keys, is_among
 from pesoledger.operators.sorting import spread_sort
 from pesoledger.sources.scratch import checkpointed
 
-_SHIFTS = pa.schema(
-    [("_task", pa.int32()), ("_first", pa.int64()), ("_last", pa.int64()), ("_shift", pa.int64())]
-)
+_SHIFTS = "array<struct<_task: int, _first: long, _last: long, _shift: long>>"
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int = 1) -> DataFrame:
@@ -60,7 +58,8 @@ def _number_in_stretches(
         shifts.append({"_task": task, "_first": first, "_last": last, "_shift": shift})
         counted[tuple(group)] += last - first + 1
 
-    offsets = rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))
+    listed = F.from_json(F.lit(json.dumps(shifts)), _SHIFTS)
+    offsets = rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(listed))
     return (
         placed.join(F.broadcast(offsets), "_task")
         .where(F.col("_place").between(F.col("_first"), F.col("_last")))

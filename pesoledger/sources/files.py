@@ -38,11 +38,14 @@ class Files:
             stream.close()
 
     def create_text(self, location: str, text: str) -> None:
+        self.create_bytes(location, text.encode())
+
+    def create_bytes(self, location: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; raises ``FileExistsError`` if it is there."""
         unfinished = self._path(f"{location}.{uuid4().hex}.tmp")
         stream = self._fs.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(location) or not self._fs.rename(unfinished, self._path(location)):
