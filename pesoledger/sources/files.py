@@ -3,6 +3,7 @@
 Only bookkeeping goes through here; table data is always read and written by executors.
 """
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,15 +31,15 @@ class Files:
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
-    def read_text(self, location: str) -> str:
+    def read_json(self, location: str) -> dict:
         stream = self._fs.open(self._path(location))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, location: str, text: str) -> None:
-        self.create_bytes(location, text.encode())
+    def create_json(self, location: str, record: dict) -> None:
+        self.create_bytes(location, json.dumps(record).encode())
 
     def create_bytes(self, location: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; raises ``FileExistsError`` if it is there."""

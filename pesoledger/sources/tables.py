@@ -9,7 +9,6 @@ A table has one writer at a time. Nothing is ever deleted here; see ``unused_fol
 """
 
 import dataclasses
-import json
 import logging
 import re
 from bisect import bisect_left
@@ -227,8 +226,7 @@ class StoredTable:
         if batch:
             taken = version.batches | {batch.source: batch.sequence}
             version = dataclasses.replace(version, batches=taken)
-        record = json.dumps(dataclasses.asdict(version))
-        self._files.create_text(self._record_location(version.number), record)
+        self._files.create_json(self._record_location(version.number), dataclasses.asdict(version))
         self.version = version
         _log.info("committed version %d of %s, batch %s", version.number, self.folder, batch)
 
@@ -238,7 +236,7 @@ class StoredTable:
     def _load(self, number: int) -> Version:
         if number == 0:
             return Version()
-        return Version(**json.loads(self._files.read_text(self._record_location(number))))
+        return Version(**self._files.read_json(self._record_location(number)))
 
     def _latest_number(self) -> int:
         """Records are numbered without gaps, so the last one is found without listing them all."""

@@ -14,14 +14,14 @@ class Stopped(Exception):
 @contextmanager
 def stopping(after_commits: int) -> Iterator[None]:
     """Stop the job right after so many table commits; with 0, just before the first."""
-    create_text, done = Files.create_text, []
+    create_json, done = Files.create_json, []
 
-    def commit(files: Files, location: str, text: str) -> None:
+    def commit(files: Files, location: str, record: dict) -> None:
         if len(done) < after_commits:
-            create_text(files, location, text)
+            create_json(files, location, record)
             done.append(location)
         if len(done) == after_commits:
             raise Stopped
 
-    with patch.object(Files, "create_text", commit):
+    with patch.object(Files, "create_json", commit):
         yield
