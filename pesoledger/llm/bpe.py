@@ -5,14 +5,15 @@ the merge across each boundary between them. The boundary with the least rank, t
 is deleted and the ranks on either side are refreshed, until none has a rank. That scan is quadratic,
 so a long word finds the same boundaries through a heap instead.
 
-Only the splitting into words is left to the tokenizers library, as it depends on that library's
-edition of Unicode.
+Which characters are letters depends on the edition of Unicode. So that words are cut exactly as the
+tokenizers library cuts them, its splitter is asked about any that go beyond the long-settled scripts.
 """
 
 import heapq
 import json
 import re
 from array import array
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
 from typing import Self
@@ -20,11 +21,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pesoledger.llm.chunks import ChunkedEncoder, read_tokenizer
+from pesoledger.llm.chunks import ChunkedEncoder, Encoded, id_lists, read_tokenizer
 from pesoledger.llm.texts import cut, flatten, offsets_of
 from pesoledger.llm.workers import prepare_workers, whole_text
 
@@ -32,6 +34,12 @@ SHORT_WORD_BYTES = 128
 
 _NO_MERGE = 2**30 - 1
 
+# The words of a byte-level tokenizer: contractions, letters, digits, other signs and white space.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+# Anything but Latin, Greek, Cyrillic and general punctuation.
+_UNSETTLED = re.compile(r"[^\x00-\u052f\u2000-\u205f]")
+
 # Bytes that a byte-level vocabulary prints as themselves; the others take U+0100 onward, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE} | {
@@ -109,7 +117,7 @@ class ByteBpe:
         codec = docs.sparkSession.sparkContext.broadcast(self)
 
         def encode(texts: pa.Array) -> pa.Array:
-            return codec.value.encode_batch(texts)
+            return id_lists(*codec.value.encode_batch(texts))
 
         return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(whole_text()))
 
@@ -127,9 +135,8 @@ class ByteBpe:
 
         return rows.withColumn(output, F.arrow_udf(decode, "string")(ids))
 
-    def encode_batch(self, texts: pa.Array) -> pa.Array:
-        ids, offsets = self._encoder.encode(texts)
-        return pa.ListArray.from_arrays(offsets, ids)
+    def encode_batch(self, texts: pa.Array) -> Encoded:
+        return self._encoder.encode(texts)
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
@@ -145,19 +152,21 @@ class ByteBpe:
         added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         around_added = re.compile(f"({longest_first or '(?!)'})").split
-        words_of = ByteLevel(add_prefix_space=False).pre_tokenize_str
-
-        def encode_chunk(chunk: str) -> bytes:
-            ids = array("i")
-            for piece in around_added(chunk):
-                if piece in added:
-                    ids.append(added[piece])
-                    continue
-                for word, _ in words_of(piece):
-                    ids.extend(merges.apply([vocabulary[letter] for letter in word]))
-            return ids.tobytes()
-
-        return ChunkedEncoder(encode_chunk, added)
+        id_of_byte = {byte: vocabulary[letter] for letter, byte in _BYTE_OF_LETTER.items()}
+
+        def encode_new(chunks: pa.Array) -> Encoded:
+            ids, offsets = array("i"), [0]
+            for chunk in chunks.to_numpy(zero_copy_only=False):
+                for piece in around_added(chunk):
+                    if piece in added:
+                        ids.append(added[piece])
+                        continue
+                    for word in _words(piece):
+                        ids.fromlist(merges.apply([id_of_byte[byte] for byte in word]))
+                offsets.append(len(ids))
+            return np.array(ids, np.int32), np.array(offsets)
+
+        return ChunkedEncoder(encode_new, added)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -165,13 +174,23 @@ class ByteBpe:
         definition = json.loads(self._definition)
         added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         spelt = added | {
-            number: bytes(_BYTE_OF_LETTER[letter] for letter in token)
+            number: _bytes_of(token)
             for token, number in definition["model"]["vocab"].items()
             if number not in added
         }
         return pa.array([spelt.get(number, b"") for number in range(max(spelt) + 2)], pa.large_binary())
 
 
+def _words(text: str) -> Iterator[bytes]:
+    if not _UNSETTLED.search(text):
+        return map(str.encode, _WORD.findall(text))
+    return (_bytes_of(word) for word, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(text))
+
+
+def _bytes_of(token: str) -> bytes:
+    return bytes(_BYTE_OF_LETTER[letter] for letter in token)
+
+
 def _check_supported(definition: dict) -> None:
     """Refuse a tokenizer whose ids would come out differently here."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}

@@ -1,18 +1,25 @@
 """Tokenizing texts word by word, so that a word which recurs is tokenized once."""
 
 import os
-from collections.abc import Callable, Iterable
-from itertools import islice, pairwise
+import string
+from collections.abc import Callable, Collection
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pesoledger.llm.texts import WHITESPACE, cut, flatten, offsets_of, ranges
 
-# Bounds on what a worker remembers: about 150 MB.
-MAX_REMEMBERED = 2**20
-MAX_REMEMBERED_LENGTH = 32
+# The ids of some texts end to end, and their offsets.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+# What a worker may keep of the chunks that it has encoded.
+MAX_REMEMBERED_BYTES = 48 * 2**20
+
+# Marks that often follow a word, and would make a new chunk of each word that they follow.
+_TRAILING_MARKS = ".,;:!?"
 
 # Bytes with which a white-space character beyond ASCII, or a separator control, can begin.
 _OTHER_SPACE_LEADS = b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
@@ -29,26 +36,44 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
     return path.read_text(encoding="utf-8")
 
 
+def id_lists(ids: np.ndarray, offsets: np.ndarray, packed: bool = False) -> pa.Array:
+    """Each text's ids as a list or, if ``packed``, as little-endian unsigned 32-bit integers."""
+    if packed:
+        return cut(ids.astype("<u4").view(np.uint8), 4 * offsets).cast(pa.binary())
+    return pa.ListArray.from_arrays(offsets, ids.astype(np.int32, copy=False))
+
+
+def id_type(packed: bool) -> str:
+    """The Spark type of ``id_lists``."""
+    return "binary" if packed else "array<int>"
+
+
 class ChunkedEncoder:
-    """Cuts texts before the last blank of each gap between words, and encodes the chunks.
+    """Cuts texts into chunks of about a word, and has ``encode_new`` encode those it has not met.
 
-    That gives the ids of the whole text if no token reaches across such a cut. ``encode_chunk``
-    returns ids as native 32-bit integers. Gaps before the ``reserved`` strings are not cut, as a
-    tokenizer takes those out first and then sees the gap as the end of a text.
+    A text is cut before the last blank of each gap between words, and between an ASCII letter and a
+    following comma or stop. That gives the ids of the whole text if no token reaches across such a
+    cut. Gaps before the ``reserved`` strings are not cut, as a tokenizer takes those out first and
+    then sees the gap as the end of a text.
     """
 
-    def __init__(self, encode_chunk: Callable[[str], bytes], reserved: Iterable[str]) -> None:
-        self._encode_chunk = encode_chunk
-        self._remembered: dict[str, bytes] = {}
-        self._is_blank = np.isin(np.arange(256), list(WHITESPACE))
-        barred = [*WHITESPACE, *_OTHER_SPACE_LEADS, *(text.encode()[0] for text in reserved)]
-        self._begins_word = ~np.isin(np.arange(256), barred)
+    def __init__(self, encode_new: Callable[[pa.Array], Encoded], reserved: Collection[str]) -> None:
+        def among(values: Collection[int]) -> np.ndarray:
+            return np.isin(np.arange(256), list(values))
+
+        self._encode_new = encode_new
+        self._is_blank, self._is_letter = among(WHITESPACE), among(string.ascii_letters.encode())
+        self._is_mark = among([ord(mark) for mark in _TRAILING_MARKS if mark not in "".join(reserved)])
+        leads = [text.encode()[0] for text in reserved]
+        self._begins_word = ~among([*WHITESPACE, *_OTHER_SPACE_LEADS, *leads])
+        self._known = pa.schema({"chunk": pa.large_string(), "ids": pa.list_(pa.int32())}).empty_table()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their offsets."""
+    def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = flatten(texts)
-        cuts = np.flatnonzero(data[:-1] <= max(WHITESPACE))
-        cuts = cuts[self._is_blank[data[cuts]] & self._begins_word[data[cuts + 1]]]
+        cuts = np.flatnonzero(data[1:-1] < ord("A")) + 1
+        before, here, after = data[cuts - 1], data[cuts], data[cuts + 1]
+        before_word = self._is_blank[here] & self._begins_word[after]
+        cuts = cuts[before_word | (self._is_mark[here] & self._is_letter[before])]
         places = np.searchsorted(cuts, text_bounds)
         chunks = cut(data, np.insert(cuts, places, text_bounds)).view(pa.large_string())
         steps = pairwise(range(0, len(chunks) + _CHUNKS_AT_ONCE, _CHUNKS_AT_ONCE))
@@ -59,23 +84,23 @@ class ChunkedEncoder:
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, and how many each has."""
         coded = chunks.dictionary_encode()
-        remembered = self._remembered
-        encoded = [
-            remembered.get(chunk) or self._learn(chunk)
-            for chunk in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        if len(remembered) > MAX_REMEMBERED:
+        places = pc.index_in(self._known["chunk"], coded.dictionary)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), old)
+        recalled = self._known["ids"].filter(places.is_valid())
+        lists = pa.concat_arrays([*recalled.chunks, self._learn(coded.dictionary.take(new))])
+
+        list_of = np.empty(len(lists), np.int64)
+        list_of[np.concatenate([old, new])] = np.arange(len(lists))
+        used, bounds = list_of[coded.indices.to_numpy()], lists.offsets.to_numpy()
+        counts = np.diff(bounds)[used]
+        return lists.values.to_numpy()[ranges(bounds[used], counts)], counts
+
+    def _learn(self, chunks: pa.Array) -> pa.Array:
+        lists = id_lists(*self._encode_new(chunks))
+        batches = [*self._known.to_batches(), pa.record_batch([chunks, lists], self._known.schema)]
+        if sum(batch.nbytes for batch in batches) > MAX_REMEMBERED_BYTES:
             # Common words tend to be met first, so the earlier half is the more useful one.
-            for chunk in list(islice(remembered, MAX_REMEMBERED // 2, None)):
-                del remembered[chunk]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        used = coded.indices.to_numpy()
-        counts = sizes[used]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return ids[ranges(offsets_of(sizes)[used], counts)], counts
-
-    def _learn(self, chunk: str) -> bytes:
-        ids = self._encode_chunk(chunk)
-        if len(chunk) <= MAX_REMEMBERED_LENGTH:
-            self._remembered[chunk] = ids
-        return ids
+            batches = batches[: len(batches) // 2]
+        self._known = pa.Table.from_batches(batches, self._known.schema)
+        return lists

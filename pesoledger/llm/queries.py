@@ -4,7 +4,6 @@ Operators that make texts or files are reported by digests of what they made, as
 """
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -128,12 +127,12 @@ def token_file_index(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     """Write all documents as token files, and list each one's place and checksum from them."""
     encoder = DocumentEncoder(read_tokenizer(WORD_TOKENIZER, tokenizer_dir), end_id=2, by_word=True)
     docs = read_table(spark, data_dir, "documents")
-    stored = TokenFiles.write(docs, new_scratch_folder(spark), encoder).documents(spark)
+    stored = TokenFiles.write(docs, new_scratch_folder(spark), encoder).documents(spark, packed=True)
     return stored.select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_crc32_of_ids, "long")("ids").alias("ids_crc32"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -184,7 +183,3 @@ def _packed(lists: pa.Array) -> Iterator[np.ndarray]:
 
 def _sha256_of_ids(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in _packed(lists)], pa.string())
-
-
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids) for ids in _packed(lists)], pa.int64())

@@ -19,19 +19,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple, Self
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pesoledger.llm.chunks import ChunkedEncoder
+from pesoledger.llm.chunks import ChunkedEncoder, Encoded, id_lists, id_type
 from pesoledger.llm.texts import offsets_of
 from pesoledger.llm.workers import prepare_workers, whole_text
 from pesoledger.operators.sorting import spread_sort
@@ -41,12 +42,15 @@ MANIFEST = "manifest.json"
 
 _FILE_ENTRY = "name string, n_documents long, n_tokens long, n_sequences long"
 
+# Words are tokenized in runs of this many, which takes half the time of one call for each.
+_WORDS_PER_CALL = 256
+
 
 class DocumentEncoder:
     """Encodes documents with the tokenizers library, given a tokenizer's JSON, and ends each.
 
     ``by_word`` encodes each different word once, which is several times as fast. It is only for
-    tokenizers whose tokens never reach across the blank before a word. As a guard against others,
+    tokenizers that split words as ``ChunkedEncoder`` assumes. As a guard against others,
     the first text of every batch is also encoded whole, and a difference fails the job.
     """
 
@@ -61,29 +65,45 @@ class DocumentEncoder:
         """The ids of all texts, and the position after each one's end id."""
         if self.by_word:
             ids, offsets = self._chunked.encode(texts)
-            if ids[: offsets[1]].tobytes() != self._encode_whole(texts[0].as_py()):
+            if not np.array_equal(ids[: offsets[1]], self._encode_each(texts[:1])[0]):
                 raise ValueError("this tokenizer cannot be applied word by word")
         else:
-            encoded = [self._encode_whole(text) for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(encoded), np.int32)
-            offsets = offsets_of(np.array([len(each) // 4 for each in encoded]))
+            ids, offsets = self._encode_each(texts)
         ended = np.insert(ids.astype(self.id_type), offsets[1:], self.end_id)
         return ended, offsets[1:] + np.arange(1, len(offsets))
 
-    def _encode_whole(self, text: str) -> bytes:
-        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _encode_each(self, texts: pa.Array) -> Encoded:
+        lists = [
+            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+            for text in texts.to_pylist()
+        ]
+        return np.concatenate(lists), offsets_of(list(map(len, lists)))
+
+    def _encode_runs(self, chunks: pa.Array) -> Encoded:
+        """Encode runs of plain words as one text, and tell their ids apart by their positions."""
+        is_plain = pc.match_substring_regex(chunks, r"^[ \n]\pL[^\pZ\pC]*$").to_numpy(False)
+        joins_last = is_plain & np.roll(is_plain, 1) & (np.arange(len(chunks)) % _WORDS_PER_CALL > 0)
+        texts, starts = chunks.to_numpy(False), offsets_of(pc.utf8_length(chunks).to_numpy())
+        ids, positions = array("i"), array("q")
+        for first, after in pairwise([*np.flatnonzero(~joins_last).tolist(), len(chunks)]):
+            encoding = self._tokenizer.encode("".join(texts[first:after]), add_special_tokens=False)
+            begins = int(starts[first])
+            ids.fromlist(encoding.ids)
+            positions.fromlist([begins + start for start, _ in encoding.offsets])
+        return np.array(ids, np.int32), np.searchsorted(positions, starts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.post_processor = None
         return tokenizer
 
     @cached_property
     def _chunked(self) -> ChunkedEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        return ChunkedEncoder(self._encode_whole, [token.content for token in added])
+        return ChunkedEncoder(self._encode_runs, [token.content for token in added])
 
 
 class FileEntry(NamedTuple):
@@ -142,10 +162,11 @@ class TokenFiles:
         files = [FileEntry(**entry) for entry in manifest["files"]]
         return cls(folder, manifest["sequence_length"], files)
 
-    def documents(self, spark: SparkSession) -> DataFrame:
+    def documents(self, spark: SparkSession, packed: bool = False) -> DataFrame:
         """Each document from the files: ``doc_id``, ``start`` and its ``ids`` with the end id.
 
-        ``start`` counts the ids of all earlier documents, without padding.
+        ``start`` counts the ids of all earlier documents, without padding. ``packed`` gives the ids
+        as little-endian unsigned 32-bit integers instead of a list.
         """
         prepare_workers(spark)
         starts = accumulate((entry.n_tokens for entry in self.files), initial=0)
@@ -154,10 +175,10 @@ class TokenFiles:
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-                yield from _unpack(*files.value[number])
+                yield from _unpack(*files.value[number], packed)
 
         numbers = spark.range(0, len(located), numPartitions=max(len(located), 1))
-        return numbers.mapInArrow(read_files, "doc_id long, start long, ids array<int>")
+        return numbers.mapInArrow(read_files, f"doc_id long, start long, ids {id_type(packed)}")
 
 
 class Sequences:
@@ -247,14 +268,14 @@ def _pack(
         yield rest.as_sequences(length)
 
 
-def _unpack(location: str, start: int) -> Iterator[pa.RecordBatch]:
+def _unpack(location: str, start: int, packed: bool) -> Iterator[pa.RecordBatch]:
     rest = None
     with _opened(location) as stream:
         for run in map(_Run.of_sequences, stream):
             run = rest.followed_by(run) if rest else run
             whole, rest = run.split(run.ends.max(initial=0))
             offsets = np.concatenate([[0], whole.ends])
-            ids = pa.ListArray.from_arrays(offsets, whole.ids.astype(np.int32))
+            ids = id_lists(whole.ids, offsets, packed)
             yield pa.record_batch({"doc_id": whole.doc_ids, "start": start + offsets[:-1], "ids": ids})
             start += len(whole.ids)
 
