@@ -72,7 +72,8 @@ class ChunkedEncoder:
         data, text_bounds = flatten(texts)
         cuts = np.flatnonzero(data[1:-1] < ord("A")) + 1
         before, here, after = data[cuts - 1], data[cuts], data[cuts + 1]
-        before_word = self._is_blank[here] & self._begins_word[after]
+        ends_text = np.isin(cuts + 1, text_bounds, kind="table")
+        before_word = self._is_blank[here] & self._begins_word[after] & ~ends_text
         cuts = cuts[before_word | (self._is_mark[here] & self._is_letter[before])]
         places = np.searchsorted(cuts, text_bounds)
         chunks = cut(data, np.insert(cuts, places, text_bounds)).view(pa.large_string())
