@@ -109,8 +109,9 @@ class SlotMap:
 def with_positions(assigned: DataFrame, name: str = "position") -> DataFrame:
     """Number the rows of each shard from 0, without gaps, by virtual slot and ``doc_id``."""
     order = [F.col("virtual_slot"), F.col("doc_id")]
-    numbered = number_within(assigned.drop(name), "shard", order, name)
-    return numbered.withColumn(name, F.col(name) - 1)
+    packed = assigned.drop(name).select("shard", *order, F.struct("*").alias("row"))
+    numbered = number_within(packed, "shard", order, "place")
+    return numbered.select("row.*", (F.col("place") - 1).alias(name))
 
 
 def _check_counts(shards: int, slots: int) -> None:
