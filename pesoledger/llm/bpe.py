@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pesoledger.llm.chunks import ChunkedEncoder, Encoded, id_lists, read_tokenizer
+from pesoledger.llm.chunks import ChunkedEncoder, Encoded, id_lists, id_type, read_tokenizer
 from pesoledger.llm.texts import cut, flatten, offsets_of
 from pesoledger.llm.workers import prepare_workers, whole_text
 
@@ -135,6 +135,22 @@ class ByteBpe:
 
         return rows.withColumn(output, F.arrow_udf(decode, "string")(ids))
 
+    def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """Add both ``ids`` and ``decoded``, with one worker per task where chaining would take two.
+
+        ``packed`` gives the ids as little-endian unsigned 32-bit integers instead of a list.
+        """
+        prepare_workers(docs.sparkSession)
+        codec = docs.sparkSession.sparkContext.broadcast(self)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            encoded = codec.value.encode_batch(texts)
+            decoded = codec.value.decode_batch(id_lists(*encoded))
+            return pa.StructArray.from_arrays([id_lists(*encoded, packed), decoded], ["ids", "decoded"])
+
+        both = F.arrow_udf(there_and_back, f"ids {id_type(packed)}, decoded string")(whole_text())
+        return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
     def encode_batch(self, texts: pa.Array) -> Encoded:
         return self._encoder.encode(texts)
 

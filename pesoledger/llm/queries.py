@@ -3,12 +3,6 @@
 Operators that make texts or files are reported by digests of what they made, as it reads back.
 """
 
-import hashlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,11 +108,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
     codec = ByteBpe.load(BYTE_TOKENIZER, tokenizer_dir)
-    coded = codec.decode(codec.encode(read_table(spark, data_dir, "documents")))
+    coded = codec.round_trip(read_table(spark, data_dir, "documents"), packed=True)
     return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -173,13 +167,3 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among those of its label, at a cosine of 0.98."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
-
-
-def _packed(lists: pa.Array) -> Iterator[np.ndarray]:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    ids = lists.values.to_numpy().astype("<u4")
-    return (ids[start:stop] for start, stop in pairwise(lists.offsets.to_numpy().tolist()))
-
-
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in _packed(lists)], pa.string())
