@@ -48,7 +48,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null or empty text has no ids.
     """
     codec = ByteBpe.load(BYTE_TOKENIZER)
-    return codec.decode(codec.encode(docs.select("doc_id", "text"))).select(
+    return codec.round_trip(docs).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
