@@ -31,6 +31,10 @@ from pesoledger.sources.scratch import materialised
 # How many similarities a task holds at a time.
 _BLOCK = 2**21
 
+# Pivots are at least this many times as far apart as linked vectors can be. Closer ones would divide
+# a large group of near copies among themselves, and its members would no longer share any.
+PIVOT_SPACING = 3
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -138,7 +142,7 @@ def _classes(vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame
 
 def _search(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """For each tile and linked ``node``: its ``links`` there, and an ``other`` of its component."""
-    pivots = classes.sparkSession.sparkContext.broadcast(_choose_pivots(classes, index))
+    pivots = classes.sparkSession.sparkContext.broadcast(_choose_pivots(classes, threshold, index))
 
     def nearest_pivots(embeddings: pa.Array) -> pa.Array:
         return _permutations(embeddings, pivots.value, index.prefix)
@@ -155,14 +159,28 @@ def _search(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFram
     )
 
 
-def _choose_pivots(classes: DataFrame, index: PivotIndex) -> np.ndarray:
+def _choose_pivots(classes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
     total, longest = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not total:
         return np.zeros((0, 0))
     wanted = max(2 * math.isqrt(total), 4 * index.prefix)
     limit = max(min(wanted, index.max_pivot_bytes // (8 * longest)), 1)
     sample = bounded_sample(classes.select("digest", "embedding"), F.xxhash64("digest"), limit, total)
-    return _unit_vectors(sample.toArrow()["embedding"], longest)
+    # For unit vectors, one minus the cosine is half the squared distance.
+    closest = 1 - PIVOT_SPACING**2 * (1 - threshold)
+    return _spread_out(_unit_vectors(sample.toArrow()["embedding"], longest), closest)
+
+
+def _spread_out(vectors: np.ndarray, max_cosine: float) -> np.ndarray:
+    """The unit vectors, in order, without each one that is too close to an earlier one kept."""
+    kept, count = np.empty_like(vectors), 0
+    for block in np.array_split(vectors, min(len(vectors) ** 2 // _BLOCK + 1, len(vectors))):
+        first = count
+        for vector in block[np.all(block @ kept[:first].T <= max_cosine, axis=1)]:
+            if np.all(kept[first:count] @ vector <= max_cosine):
+                kept[count] = vector
+                count += 1
+    return kept[:count]
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
