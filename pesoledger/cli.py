@@ -10,8 +10,7 @@ from pesoledger.functions.money import Number, exact
 from pesoledger.jobs import JOBS, Job
 from pesoledger.reports.headings import with_headings
 from pesoledger.session import build_session
-from pesoledger.sources.delimited import DelimitedExport
-from pesoledger.sources.tables import StoredTable
+from pesoledger.sources.delivery import DelimitedExport, Delivery
 from pesoledger.sources.warehouse import Warehouse
 
 
@@ -26,6 +25,7 @@ def date_time(text: str) -> datetime:
 # How an option is read, by the annotation of its parameter.
 OPTION_KINDS = {
     datetime: {"type": date_time, "metavar": "DATE"},
+    datetime | None: {"type": date_time, "metavar": "DATE"},
     Number: {"type": exact, "metavar": "NUMBER"},
     int: {"type": int, "metavar": "N"},
     int | None: {"type": int, "metavar": "N"},
@@ -58,14 +58,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(spark, arguments.data_dir, **parameters)
 
     if arguments.csv:
-        table, result = DelimitedExport(spark, arguments.csv), with_headings(result)
+        delivery, result = DelimitedExport(spark, arguments.csv, arguments.job), with_headings(result)
     elif arguments.parquet:
-        table = StoredTable(spark, arguments.parquet)
+        delivery = Delivery(spark, arguments.parquet, arguments.job)
     else:
         result.show(arguments.show, truncate=False)
         return
-    table.replace(result)
-    print(*table.locations)
+    delivery.replace(result)
+    print(delivery.location)
 
 
 def _keywords(job: Job) -> list[inspect.Parameter]:
@@ -90,5 +90,5 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--master", help="a Spark master, unless spark-submit names one")
     result = command.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=20, metavar="N", help="print the first N rows")
-    result.add_argument("--parquet", metavar="DIR", help="store the whole result")
-    result.add_argument("--csv", metavar="DIR", help="export it under Spanish headings")
+    result.add_argument("--parquet", metavar="DIR", help="store the whole result in DIR/JOB")
+    result.add_argument("--csv", metavar="DIR", help="the same as CSV under Spanish headings")

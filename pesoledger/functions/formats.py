@@ -43,6 +43,12 @@ def grouped(
     return _unless_too_wide(text, amount, 10**digits - _HALF, _grouped_width(digits))
 
 
+def grouped_sql(amount: str, digits: int) -> str:
+    """``grouped`` with commas as a SQL expression, for the definition of a view."""
+    too_wide, marks = f"abs({amount}) >= {10**digits - _HALF}", "#" * _grouped_width(digits)
+    return f"if({too_wide}, '{marks}', format_number(round({amount}), 0))"
+
+
 def currency(
     amount: ColumnOrName, digits: int | None = None, separators: Separators = COMMA_THOUSANDS
 ) -> Column:

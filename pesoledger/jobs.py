@@ -12,6 +12,7 @@ from pesoledger.plans import (
     deliveries,
     engagement_keys,
     fee_history,
+    publication,
     registration,
     ticket_ledger,
 )
@@ -95,6 +96,7 @@ JOBS: dict[str, Job] = {
         bonus_detail.bonus_load,
         bonus_detail.bonus_reload_rerun,
         consulting_close.consulting_close_run,
+        consulting_close.late_booking_restatement,
         deliveries.product_report_export,
         deliveries.sales_reports_run,
         deliveries.rental_reports_run,
@@ -105,9 +107,12 @@ JOBS: dict[str, Job] = {
         engagement_keys.engagement_surrogate_keys,
         fee_history.fee_summary_backfill,
         fee_history.fee_summary_upsert,
+        publication.committed_pay_overview,
+        publication.library_live_publication,
         registration.source_tables_load,
         registration.publish_library_aliases,
         ticket_ledger.ticket_ledger_append,
+        ticket_ledger.ticket_ledger_compaction,
         audits.reference_audit,
         audits.code_list_audit,
         audits.band_coverage_audit,

@@ -54,6 +54,10 @@ class CodeLists:
             return rows.join(F.broadcast(entries), code, how)
         return join_parent(rows, entries, code, how)
 
+    def broadcast_hint(self, *aliases: str) -> str:
+        """The SQL hint to broadcast lists under these aliases, or nothing if they are too large."""
+        return f"/*+ BROADCAST({', '.join(aliases)}) */" if self._small else ""
+
     def tariff(self, name: str, *, upper_included: bool) -> Tariff:
         """A list whose entries are bands from ``desde`` to ``hasta``."""
         bands = self.entries(name).select(

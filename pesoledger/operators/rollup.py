@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pesoledger.sources.tables import Batch, StoredTable
+from pesoledger.operators.skew import estimated_bytes
+from pesoledger.sources.tables import MAX_PIECES, Batch, StoredTable
 
 
 def month_part(month: str) -> Column:
@@ -19,31 +20,28 @@ class Rollup:
     """A summary with one row per ``keys``, whose measures combine by the functions in ``merges``.
 
     Measures are kept exact and unrounded, so the result does not depend on how rows were batched.
-    If one of the keys is a ``month``, the table is stored by it and a batch rewrites only the
-    months that it has rows for.
+    The table is stored by the key ``month``, and a batch rewrites only the months it has rows for.
     """
 
     keys: tuple[str, ...]
     merges: Mapping[str, Callable[[str], Column]]
-    month: str | None = None
+    month: str
 
     def merge(self, table: StoredTable, summary: DataFrame, batch: Batch) -> None:
         """Add the summary of one batch to the table in one commit, unless it is already in."""
         if table.has_taken(batch):
             return
+        part = month_part(self.month)
         if not table.locations:
-            self._store(table, summary, None, batch)
-        elif self.month is None:
-            self._store(table, self._combined(table.read(), summary), None, batch)
-        else:
-            summary.persist()
-            try:
-                # One value per calendar month, whatever the size of the batch.
-                touched = summary.select(month_part(self.month)).distinct().collect()
-                months = [month for (month,) in touched]
-                self._store(table, self._combined(table.read(months), summary), months, batch)
-            finally:
-                summary.unpersist()
+            table.replace_parts(summary, part, None, batch)
+            return
+        summary.persist()
+        try:
+            # One value per calendar month, whatever the size of the batch.
+            months = [month for (month,) in summary.select(part).distinct().collect()]
+            table.replace_parts(self._combined(table.read(months), summary), part, months, batch)
+        finally:
+            summary.unpersist()
 
     def _combined(self, stored: DataFrame, summary: DataFrame) -> DataFrame:
         # A sum widens its decimal type; casting back keeps every part on one schema.
@@ -54,10 +52,36 @@ class Rollup:
         )
         return stored.unionByName(summary).groupBy(*self.keys).agg(*measures)
 
-    def _store(
-        self, table: StoredTable, rows: DataFrame, months: list[str] | None, batch: Batch
-    ) -> None:
-        if self.month is None:
-            table.replace(rows, batch)
+
+@dataclass(frozen=True)
+class PartialResults:
+    """A summary per ``key`` for batches that may touch any key, so that no part would be spared.
+
+    Each batch appends its own summary, and readers combine them by the SQL aggregates in
+    ``merges``. When many have gathered, the recent ones are merged with each other, and with the
+    settled rest only once they are half its size. A key never has more than a few stored rows.
+    """
+
+    key: str
+    merges: Mapping[str, str]
+
+    @property
+    def query(self) -> str:
+        """SQL for one row per key, from the stored rows as ``{partials}``."""
+        measures = ", ".join(f"{merge} AS {name}" for name, merge in self.merges.items())
+        return f"SELECT {self.key}, {measures} FROM {{partials}} GROUP BY {self.key}"
+
+    def add(self, table: StoredTable, summary: DataFrame, batch: Batch) -> None:
+        """Append the summary of one batch, unless it is already in."""
+        table.replace_parts(summary, F.lit("recent"), replacing=(), batch=batch)
+        if table.pieces["recent"] <= MAX_PIECES:
+            return
+        recent, settled = table.read(["recent"]), table.read(["settled"])
+        if 2 * estimated_bytes(recent) < estimated_bytes(settled):
+            table.replace_parts(self._merged(recent), F.lit("recent"), ["recent"])
         else:
-            table.replace_parts(rows, month_part(self.month), months, batch)
+            table.replace_parts(self._merged(table.read()), F.lit("settled"))
+
+    def _merged(self, partials: DataFrame) -> DataFrame:
+        measures = (F.expr(merge).alias(name) for name, merge in self.merges.items())
+        return partials.groupBy(self.key).agg(*measures)

@@ -36,13 +36,24 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     There can be at most two such values per shuffle partition, however large the table is.
     """
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    sampled = counts.agg(F.sum("count")).scalar()
+    return hot_keys_of(rows, [key])[key]
+
+
+def hot_keys_of(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
+    """``hot_keys`` for several columns of one type, in one pass."""
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.select(F.posexplode(F.array(*keys))).groupBy("pos", "col").count()
+    sampled = counts.agg(F.sum("count")).scalar() / len(keys)
     hot = counts.where(
         (F.col("count") * (2 * shuffle_partitions(rows)) >= sampled)
         & (F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
-    )
-    return [row[key] for row in hot.collect()]
+    ).collect()
+    return {key: [row.col for row in hot if row.pos == place] for place, key in enumerate(keys)}
+
+
+def salt_count(rows: DataFrame) -> int:
+    """Into how many pieces a hot key is cut."""
+    return min(SALTS_PER_PARTITION * shuffle_partitions(rows), MAX_SALTS)
 
 
 def is_among(key: str, values: list) -> Column:
@@ -79,7 +90,7 @@ def join_parent(
     hot = hot_keys(rows if keys_like is None else keys_like, key)
     if not hot:
         return rows.join(parent, key, how)
-    salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows), MAX_SALTS)
+    salts = salt_count(rows)
     is_hot = is_among(key, hot)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.lit(salts)).cast("int")
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))

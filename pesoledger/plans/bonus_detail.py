@@ -15,8 +15,8 @@ from pesoledger.operators.sorting import descending
 from pesoledger.reports.bonuses import EDUCATION_VIEW, publish_education_raises, tenure_tariff
 from pesoledger.reports.tickets import ticket_bonus, top_ticket
 from pesoledger.sources.extracts import read_extract
-from pesoledger.sources.names import drop_name
 from pesoledger.sources.schemas import INT, LONG, TEXT, record
+from pesoledger.sources.scratch import materialised
 from pesoledger.sources.tables import Draft, StoredTable
 from pesoledger.sources.warehouse import Warehouse
 
@@ -44,8 +44,14 @@ DEDUCTION_ABOVE = 4
 NO_TICKET = "No hay info"
 
 
+def best_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``top`` ticket of each seller, by ``numrut``."""
+    tickets = read_extract(spark, data_dir, "tickets_concierto")
+    return tickets.groupBy(F.col("numrut_t").alias("numrut")).agg(top_ticket().alias("top"))
+
+
 def bonus_details(
-    workers: DataFrame, tickets: DataFrame, codes: CodeLists, as_of: datetime
+    workers: DataFrame, best: DataFrame, codes: CodeLists, as_of: datetime
 ) -> DataFrame:
     """One row per qualifying worker and tenure band, with the salary each bonus would lead to.
 
@@ -59,8 +65,6 @@ def bonus_details(
     banded = tenure_tariff(codes).join(
         qualifying.withColumn("tenure", whole_years("fecing", as_of)), "tenure", value="tenure_pct"
     )
-    best = tickets.groupBy(F.col("numrut_t").alias("numrut")).agg(top_ticket().alias("top"))
-
     salary, bonus = F.col("sueldo_base"), ticket_bonus("top.monto_ticket")
     return banded.join(best, "numrut", "left").select(
         "numrut",
@@ -83,15 +87,10 @@ def bonus_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table(BONUS_TABLE).create(BONUS_SCHEMA)
 
 
-def draft_reload(table: StoredTable, data_dir: str, as_of: datetime) -> Draft:
+def draft_reload(table: StoredTable, data_dir: str, as_of: datetime, best: DataFrame) -> Draft:
     """Write the rows that will replace the table's, numbered onward from every earlier load."""
-    spark = table.spark
-    details = bonus_details(
-        read_extract(spark, data_dir, "trabajador"),
-        read_extract(spark, data_dir, "tickets_concierto"),
-        CodeLists.read(spark, data_dir),
-        as_of,
-    )
+    workers = read_extract(table.spark, data_dir, "trabajador")
+    details = bonus_details(workers, best, CodeLists.read(table.spark, data_dir), as_of)
     return table.draft_insert(details, truncate=True, number_into="num")
 
 
@@ -104,19 +103,27 @@ def bonus_load(
 ) -> DataFrame:
     """Empty and reload the bonus table in one commit, and read it back, best paid first."""
     table = bonus_table(warehouse or Warehouse.scratch(spark))
-    table.commit(draft_reload(table, data_dir, as_of))
+    table.commit(draft_reload(table, data_dir, as_of, best_tickets(spark, data_dir)))
     return table.read().orderBy(descending(parse_number("with_bonus")), "name", "numrut", "band")
 
 
-def run_payroll(warehouse: Warehouse, data_dir: str, as_of: datetime, commit: bool = True) -> None:
+def run_payroll(
+    warehouse: Warehouse,
+    data_dir: str,
+    as_of: datetime,
+    commit: bool = True,
+    best: DataFrame | None = None,
+) -> None:
     """Clear last run's names, reload the bonus table and publish the education raises again.
 
     Without ``commit`` the run stops once the new rows are written, and the table stays as it was.
+    ``best`` is the result of ``best_tickets``, if the caller has it already.
     """
-    drop_name(warehouse.spark, EDUCATION_VIEW)
+    warehouse.drop_names(EDUCATION_VIEW)
     warehouse.drop_view(EDUCATION_VIEW)
     table = bonus_table(warehouse)
-    draft = draft_reload(table, data_dir, as_of)
+    best = best_tickets(warehouse.spark, data_dir) if best is None else best
+    draft = draft_reload(table, data_dir, as_of, best)
     if commit:
         table.commit(draft)
         publish_education_raises(warehouse, data_dir)
@@ -136,11 +143,13 @@ def bonus_reload_rerun(
     table beside ``earlier_max``, the highest row number used before, which every new one exceeds.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
+    # No date changes the top tickets, so the largest table is read once for all three loads.
+    best = materialised(best_tickets(spark, data_dir))
     earlier = bonus_table(warehouse)
     if not earlier.locations:
-        earlier.commit(draft_reload(earlier, data_dir, earlier_as_of))
+        earlier.commit(draft_reload(earlier, data_dir, earlier_as_of, best))
     earlier_max = F.lit(earlier.version.last_row_number).cast("long").alias("earlier_max")
 
-    run_payroll(warehouse, data_dir, as_of, commit=False)
-    run_payroll(warehouse, data_dir, as_of)
+    run_payroll(warehouse, data_dir, as_of, commit=False, best=best)
+    run_payroll(warehouse, data_dir, as_of, best=best)
     return bonus_table(warehouse).read().select("num", "numrut", "band", "with_bonus", earlier_max)

@@ -9,16 +9,24 @@ from pyspark.sql import functions as F
 from pesoledger.functions.dates import REPORT_DATE, Period
 from pesoledger.functions.money import TOTAL, sum_or_zero
 from pesoledger.operators.stacking import stacked
-from pesoledger.reports.fees import SUMMARY_MONTH, cross_sector_fees, fee_summary
+from pesoledger.operators.update import update_matched
+from pesoledger.reports.fees import (
+    SUMMARY_MONTH,
+    cross_sector_fees,
+    engagements_ended,
+    fee_summary,
+    is_booked_before,
+)
 from pesoledger.reports.raises import (
     STAFF_TABLE,
     commit_raise,
     control_report,
     deciding_fees,
+    deciding_month,
     raise_batch,
+    raised_salary,
     stored_staff,
 )
-from pesoledger.sources.tables import StoredTable
 from pesoledger.sources.warehouse import Warehouse
 
 # The outputs of the close, and the column whose sum controls each.
@@ -31,33 +39,37 @@ CONTROL_COLUMNS = {
 }
 
 
-def close_table(warehouse: Warehouse, as_of: datetime, name: str) -> StoredTable:
-    """One of the close's tables. Each year has its own reports, but all share the staff."""
-    return warehouse.table(name if name == STAFF_TABLE else f"close_{as_of.year - 1}/{name}")
+def close_table(as_of: datetime, name: str) -> str:
+    """The name of a table of the close. Each year has its own reports, but all share the staff."""
+    return name if name == STAFF_TABLE else f"close_{as_of.year - 1}/{name}"
 
 
 def run_close(
-    warehouse: Warehouse, data_dir: str, as_of: datetime, stop_after_raise: bool = False
+    warehouse: Warehouse,
+    data_dir: str,
+    as_of: datetime,
+    stop_after_raise: bool = False,
+    booked_before: datetime | None = None,
 ) -> None:
     """Do, in order, the steps of this year's close that are not done yet.
 
     A step is done once its table for the year exists, and the staff table's own commit records the
     raise. There is no separate log that a stop could leave behind the data, so a restart never
-    grants the raise twice.
+    grants the raise twice. With ``booked_before``, later bookings are left to a refresh.
     """
     spark, granted = warehouse.spark, raise_batch(as_of)
 
     def step(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = close_table(warehouse, as_of, name)
+        table = warehouse.table(close_table(as_of, name))
         if not table.exists:
             table.replace(compute())
         return table.read()
 
-    step("cross_sector", lambda: cross_sector_fees(spark, data_dir))
-    step("april", lambda: fee_summary(spark, data_dir, Period.month(as_of.year - 1, SUMMARY_MONTH)))
+    step("cross_sector", lambda: cross_sector_fees(spark, data_dir, booked_before=booked_before))
+    step("april", lambda: fee_summary(spark, data_dir, _summary_month(as_of), booked_before))
 
     # Stored, so that the raise and both reports use the same fees even if more get booked.
-    fees = step("deciding_fees", lambda: deciding_fees(spark, data_dir, as_of))
+    fees = step("deciding_fees", lambda: deciding_fees(spark, data_dir, as_of, booked_before))
     staff = stored_staff(warehouse, data_dir)
     # The raise may also have been granted on its own, before the close was started.
     unraised = staff.read_around(granted)[0] if staff.has_taken(granted) else staff.read()
@@ -67,12 +79,31 @@ def run_close(
         step("after", lambda: control_report(staff.read_around(granted)[1], fees))
 
 
+def refresh_close(warehouse: Warehouse, data_dir: str, as_of: datetime) -> None:
+    """Rebuild the reports of a finished close from all engagements booked by now.
+
+    The staff table is only read, and the fees that decided the raise and the report before it stay
+    as the record of what was granted.
+    """
+    spark = warehouse.spark
+    if not warehouse.table(close_table(as_of, "after")).exists:
+        raise ValueError(f"the close of {as_of.year - 1} is not finished")
+    _, raised = warehouse.table(STAFF_TABLE).read_around(raise_batch(as_of))
+    reports = {
+        "cross_sector": cross_sector_fees(spark, data_dir),
+        "april": fee_summary(spark, data_dir, _summary_month(as_of)),
+        "after": control_report(raised, deciding_fees(spark, data_dir, as_of)),
+    }
+    for name, report in reports.items():
+        warehouse.table(close_table(as_of, name)).replace(report)
+
+
 def control_totals(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The rows and the control total of each output of the close."""
     totals = {}
     for name, column in CONTROL_COLUMNS.items():
         control = sum_or_zero(column).cast(TOTAL).alias("control_total")
-        stored = close_table(warehouse, as_of, name).read()
+        stored = warehouse.read(close_table(as_of, name))
         totals[name] = stored.agg(F.count("*").alias("row_count"), control)
     return stacked("output_name", totals)
 
@@ -93,3 +124,53 @@ def consulting_close_run(
     run_close(warehouse, data_dir, as_of, stop_after_raise=True)
     run_close(warehouse, data_dir, as_of)
     return control_totals(warehouse, as_of)
+
+
+def late_booking_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = REPORT_DATE,
+    cutoff: datetime = datetime(2024, 5, 1),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Refresh the close after late bookings, and list the professionals whose figures they touch.
+
+    A close that is not finished yet is first finished on the engagements booked before ``cutoff``.
+    Each professional with a later or undated booking for March or April is listed with their April
+    fees at the close and now, their stored salary, and the salary that all bookings would have led
+    to. No salary is changed.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    run_close(warehouse, data_dir, as_of, booked_before=cutoff)
+    refresh_close(warehouse, data_dir, as_of)
+
+    def april_fees(summary: DataFrame, name: str) -> DataFrame:
+        return summary.select(F.col("id_profesional").alias("numrut"), F.col("total_fee").alias(name))
+
+    months = Period(deciding_month(as_of).start, _summary_month(as_of).end)
+    late = (
+        engagements_ended(spark, data_dir, months)
+        .where(~is_booked_before(cutoff))
+        .groupBy(F.col("id_profesional").alias("numrut"))
+        .agg(F.count("*").alias("late_rows"))
+    )
+    unraised, _ = warehouse.table(STAFF_TABLE).read_around(raise_batch(as_of))
+    due = update_matched(
+        unraised.select("numrut", "sueldo_base").join(late, "numrut"),
+        deciding_fees(spark, data_dir, as_of),
+        "numrut",
+        sueldo_base=raised_salary("sueldo_base", "fees"),
+    )
+    april = close_table(as_of, "april")
+    return (
+        due.withColumnRenamed("sueldo_base", "due_salary")
+        .join(warehouse.read(STAFF_TABLE).withColumnRenamed("sueldo_base", "stored_salary"), "numrut")
+        .join(april_fees(warehouse.table(april).read_version(1), "april_before"), "numrut", "left")
+        .join(april_fees(warehouse.read(april), "april_after"), "numrut", "left")
+        .select("numrut", "late_rows", "april_before", "april_after", "stored_salary", "due_salary")
+    )
+
+
+def _summary_month(as_of: datetime) -> Period:
+    return Period.month(as_of.year - 1, SUMMARY_MONTH)

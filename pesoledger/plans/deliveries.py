@@ -1,6 +1,6 @@
 """One run per line of business, delivering its reports as files.
 
-Each report has its own folder under ``output_dir``, in which a later run replaces an earlier one.
+Each report lies in ``<output_dir>/<report>``, where a later run replaces an earlier one.
 A run plans all of its reports before it delivers any, so a bad parameter or extract stops it early.
 The counts that it returns are taken from the delivered files.
 """
@@ -28,16 +28,15 @@ from pesoledger.reports import (
     tickets,
 )
 from pesoledger.reports.headings import with_headings
-from pesoledger.sources.delimited import DelimitedExport
+from pesoledger.sources.delivery import DelimitedExport, Delivery
 from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.scratch import new_scratch_folder
-from pesoledger.sources.tables import StoredTable
 from pesoledger.sources.warehouse import Warehouse
 
 
-def export_report(report: DataFrame, folder: str) -> DataFrame:
+def export_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write a report as CSV under its Spanish headings, and read it back under its own names."""
-    export = DelimitedExport(report.sparkSession, folder)
+    export = DelimitedExport(report.sparkSession, output_dir, name)
     export.replace(with_headings(report))
     return export.read().toDF(*report.columns)
 
@@ -47,7 +46,7 @@ def product_report_export(
 ) -> DataFrame:
     """Export all products as CSV under Spanish headings, and return the files as they read back."""
     products = read_extract(spark, data_dir, "producto").drop("procedencia")
-    return export_report(products, f"{output_dir or new_scratch_folder(spark)}/products")
+    return export_report(products, output_dir or new_scratch_folder(spark), "products")
 
 
 def sales_reports_run(
@@ -77,7 +76,7 @@ def sales_reports_run(
     output_dir = output_dir or new_scratch_folder(spark)
     counts = {}
     for name, report in reports.items():
-        delivered = StoredTable(spark, f"{output_dir}/{name}")
+        delivered = Delivery(spark, output_dir, name)
         delivered.replace(report)
         by_label = delivered.read().groupBy(labels[name].alias("label"))
         counts[name] = by_label.agg(F.count("*").alias("row_count"))
@@ -110,11 +109,12 @@ def payroll_reports_run(
     *,
     as_of: datetime = REPORT_DATE,
     output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Deliver the roster, the cashiers' sales and the workers' benefits as CSV."""
     reports = {
         "worker_roster": staff.worker_roster(spark, data_dir),
-        "cashier_sales": tickets.cashier_sales(spark, data_dir),
+        "cashier_sales": tickets.cashier_sales(spark, data_dir, warehouse=warehouse),
         "worker_benefits": bonuses.worker_benefits(spark, data_dir, as_of=as_of),
     }
     return _export_all(spark, reports, output_dir)
@@ -177,7 +177,7 @@ def _export_all(
 ) -> DataFrame:
     output_dir = output_dir or new_scratch_folder(spark)
     counts = {
-        name: export_report(report, f"{output_dir}/{name}").agg(F.count("*").alias("row_count"))
+        name: export_report(report, output_dir, name).agg(F.count("*").alias("row_count"))
         for name, report in reports.items()
     }
     return stacked("report", counts)

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from pesoledger.functions.dates import Period, moment, month_of
+from pesoledger.functions.dates import Period, month_of
 from pesoledger.functions.money import rounded_share
 from pesoledger.operators.rollup import Rollup, month_part
 from pesoledger.reports.fees import engagements_ended, fee_statistics, read_professionals
 from pesoledger.sources.extracts import read_extract
-from pesoledger.sources.tables import Batch, StoredTable
+from pesoledger.sources.intake import pending_intakes, stretches
+from pesoledger.sources.tables import StoredTable
 from pesoledger.sources.warehouse import Warehouse
 
 RUNNING_FEES = Rollup(
@@ -74,25 +75,19 @@ def fee_summary_upsert(
     closing: datetime = datetime(2025, 1, 1),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Summarise the fees booked before ``opening``, then merge the later bookings in two batches.
+    """Merge the engagement files that have arrived since the last run into the fee summary.
 
-    The first batch runs until ``closing``. The second holds all the rest and is submitted twice,
-    as a scheduler would after losing its answer. A batch may add to a month of any age.
+    They go in as three batches by booking time: before ``opening``, until ``closing``, and all the
+    rest. The last is submitted twice, as a scheduler would after losing its answer. A batch may add
+    to a month of any age. A run that was stopped must be finished with the same two dates.
     """
     if closing < opening:
         raise ValueError(f"closing {closing} is before opening {opening}")
     table = (warehouse or Warehouse.scratch(spark)).table("running_fees")
-    engagements = read_extract(spark, data_dir, "asesoria")
-    booked = F.col("fecha_registro")
-    latest = ("latest", booked.isNull() | (booked >= moment(closing)))
-    batches = [
-        ("opening", booked < moment(opening)),
-        ("closing", Period(opening, closing).holds(booked)),
-        latest,
-        latest,
-    ]
-    for name, in_batch in batches:
-        RUNNING_FEES.merge(table, running_fees(engagements.where(in_batch)), Batch(name))
+    batches = stretches([opening, closing])
+    for intake in pending_intakes(table, data_dir, "asesoria", "fecha_registro"):
+        for booked in [*batches, batches[-1]]:
+            RUNNING_FEES.merge(table, running_fees(intake.rows(booked)), intake.batch(booked))
     return table.read().select(
         *RUNNING_FEES.keys, "engagements", "total_fee", running_mean_fee().alias("mean_fee")
     )

@@ -6,40 +6,24 @@ from pyspark.sql import functions as F
 from pesoledger.functions.money import sum_or_zero
 from pesoledger.operators.stacking import stacked
 from pesoledger.operators.tally import tally
-from pesoledger.sources.names import (
-    drop_name,
-    publish_private,
-    publish_public,
-    quoted,
-    read_public,
-    reader_session,
-)
+from pesoledger.reports.library_names import LIBRARY_RELATIONS, publish_relations, second_name
+from pesoledger.sources.catalog import quoted
+from pesoledger.sources.names import publish_private, reader_session
 from pesoledger.sources.schemas import KEYS, SCHEMAS
 from pesoledger.sources.warehouse import Warehouse
 
-# The library's relations, each as the extract it comes from and a query over that extract.
-LIBRARY_RELATIONS = {
-    "alumno": ("cliente", "SELECT * FROM {} WHERE carreraid IS NOT NULL"),
-    "prestamo": ("prestamo", "SELECT * FROM {}"),
-    "libro": ("libro", "SELECT * FROM {}"),
-    "ejemplar": ("libro", "SELECT explode(ejemplares) AS ejemplarid, libroid FROM {}"),
-    "carrera": ("catalogo", "SELECT * FROM {} WHERE tabla = 'carrera'"),
-    "valor_multa_prestamo": ("catalogo", "SELECT * FROM {} WHERE tabla = 'valor_multa_prestamo'"),
-    "rebaja_multa": ("catalogo", "SELECT * FROM {} WHERE tabla = 'rebaja_multa'"),
-}
-
 
 def source_tables_load(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Register every extract under its declared schema, and count its rows and key violations.
 
-    An extract with a missing column or a wrong type fails the job. No data is copied.
+    A file with a missing column or a wrong type fails the job. No data is copied.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     checks = {}
     for table in SCHEMAS:
-        rows = spark.table(quoted(warehouse.register_extract(data_dir, table)))
+        rows = spark.table(quoted(warehouse.register_extract(data_dir, table, exact_types=True)))
         checks[table] = key_counts(rows, KEYS.get(table, rows.columns))
     return stacked("table_name", checks)
 
@@ -62,23 +46,19 @@ def publish_library_aliases(
     their readers would see them.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    extracts = {table for table, _ in LIBRARY_RELATIONS.values()}
-    registered = {table: warehouse.register_extract(data_dir, table) for table in extracts}
+    for relation in LIBRARY_RELATIONS:
+        warehouse.drop_names(second_name(relation))
 
     reader = reader_session(spark)
     row_count = F.count("*").alias("row_count")
     counts = {}
-    for relation, (table, query) in LIBRARY_RELATIONS.items():
-        owned = warehouse.create_sql_view(relation, query.format(quoted(registered[table])))
-        alias = f"library_{relation}"
-        drop_name(spark, alias)
-        publish_private(spark, alias, owned)
-        publish_public(spark, alias, owned)
+    for relation, public in publish_relations(warehouse, data_dir).items():
+        publish_private(spark, second_name(relation), warehouse.qualified(relation))
         counts[relation] = stacked(
             "visibility",
             {
-                "private": spark.table(alias).agg(row_count),
-                "public": read_public(reader, alias).agg(row_count),
+                "private": spark.table(second_name(relation)).agg(row_count),
+                "public": reader.table(quoted(public)).agg(row_count),
             },
         )
     return stacked("relation", counts)

@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesoledger.functions.dates import moment
-from pesoledger.sources.extracts import read_extract
+from pesoledger.functions.money import sum_or_zero
+from pesoledger.operators.stacking import stacked
+from pesoledger.sources.intake import Intake, Stretch, pending_intakes, stretches
 from pesoledger.sources.schemas import AMOUNT, INT, LONG, TEXT, record
+from pesoledger.sources.scratch import materialised
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
 
+LEDGER = "ticket_ledger"
 LEDGER_SCHEMA = record(
     num=LONG, load_no=INT, nro_ticket=LONG, numrut_t=LONG, monto_ticket=AMOUNT, remark=TEXT
 )
@@ -18,13 +21,27 @@ LEDGER_SCHEMA = record(
 
 def ledger(warehouse: Warehouse) -> StoredTable:
     """The ledger table, created empty on first use."""
-    return warehouse.table("ticket_ledger").create(LEDGER_SCHEMA)
+    return warehouse.table(LEDGER).create(LEDGER_SCHEMA)
 
 
-def append_load(warehouse: Warehouse, load_no: int, rows: DataFrame) -> None:
-    """Append the rows by column name, numbered above all earlier ones; a repeat adds nothing."""
-    stamped = rows.withColumn("load_no", F.lit(load_no))
-    ledger(warehouse).append(stamped, Batch(f"load-{load_no}"), number_into="num")
+def append_load(table: StoredTable, batch: Batch, rows: DataFrame) -> None:
+    """Append the rows by column name as the next load, numbered above all earlier rows.
+
+    A batch that the ledger has already taken adds nothing.
+    """
+    load_no = len(table.version.batches) + 1
+    table.append(rows.withColumn("load_no", F.lit(load_no)), batch, number_into="num")
+
+
+def load_totals(entries: DataFrame) -> DataFrame:
+    """The control totals of each load in the ledger."""
+    return entries.groupBy("load_no").agg(
+        F.count("*").alias("tickets"),
+        F.count_distinct("numrut_t").alias("sellers"),
+        sum_or_zero("monto_ticket").alias("sold"),
+        F.min("num").alias("first_num"),
+        F.max("num").alias("last_num"),
+    )
 
 
 def ticket_ledger_append(
@@ -34,15 +51,57 @@ def ticket_ledger_append(
     cutover: datetime = datetime(2025, 1, 1),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Fill the ledger in two loads, the tickets sold before ``cutover`` and then all the others.
+    """Append the ticket files that have arrived since the last run as the ledger's next load.
 
-    The second load is submitted twice, as a scheduler would after losing its answer.
+    The first run makes two loads, the tickets sold before ``cutover`` and then all the others. The
+    last load is submitted twice, as a scheduler would after losing its answer.
     """
+    table = ledger(warehouse or Warehouse.scratch(spark))
+    for intake in _pending(table, data_dir):
+        loads = stretches([cutover] if intake.number == 1 else [])
+        _append_all(intake, [*loads, loads[-1]])
+    return table.read()
+
+
+def ticket_ledger_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = 2024,
+    file_bytes: int = 256 * 2**20,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Merge the ledger's small files, with each load's control totals before and after.
+
+    Tickets that are not in the ledger yet are loaded around the compaction: first those sold before
+    ``year`` and in each of its quarters, and afterwards the last quarter again, which adds nothing,
+    and all the rest. Superseded files are removed if this run wrote them; those of earlier runs are
+    left to the retention job.
+    """
+    if file_bytes < 1:
+        raise ValueError(f"file_bytes must be positive, got {file_bytes}")
     warehouse = warehouse or Warehouse.scratch(spark)
-    tickets = read_extract(spark, data_dir, "tickets_concierto")
-    sold = F.col("fecha_ticket")
-    history = tickets.where(sold < moment(cutover)).drop("fecha_ticket")
-    recent = tickets.where(sold.isNull() | (sold >= moment(cutover))).drop("fecha_ticket")
-    for load_no, rows in [(1, history), (2, recent), (2, recent)]:
-        append_load(warehouse, load_no, rows)
-    return ledger(warehouse).read()
+    table = ledger(warehouse)
+    quarters = [datetime(year, month, 1) for month in (1, 4, 7, 10)]
+    *closed, rest = stretches([*quarters, datetime(year + 1, 1, 1)])
+    intakes = _pending(table, data_dir)
+    for intake in intakes:
+        _append_all(intake, closed)
+
+    # Stored now, because the files that it is computed from are about to go.
+    before = materialised(load_totals(warehouse.read(LEDGER)))
+    table.compact(file_bytes, "num")
+    table.remove_superseded()
+
+    for intake in intakes:
+        _append_all(intake, [closed[-1], rest])
+    return stacked("stage", {"before": before, "after": load_totals(warehouse.read(LEDGER))})
+
+
+def _pending(table: StoredTable, data_dir: str) -> list[Intake]:
+    return list(pending_intakes(table, data_dir, "tickets_concierto", "fecha_ticket"))
+
+
+def _append_all(intake: Intake, loads: list[Stretch]) -> None:
+    for sold in loads:
+        append_load(intake.table, intake.batch(sold), intake.rows(sold).drop("fecha_ticket"))

@@ -14,8 +14,10 @@ from pesoledger.operators.stacking import stacked
 from pesoledger.reports.bonuses import tenure_tariff
 from pesoledger.reports.fines import fine_tariff
 from pesoledger.reports.loans import days_late, returned_late
+from pesoledger.reports.tickets import tickets_and_commissions
 from pesoledger.sources.extracts import read_extract
-from pesoledger.sources.schemas import CODED_COLUMNS, KEYS, LINKS
+from pesoledger.sources.schemas import CODED_COLUMNS, CODED_LIST_FIELDS, KEYS, LINKS
+from pesoledger.sources.warehouse import Warehouse
 
 
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coded column, the rows whose code is null or not in its list, and the unused entries.
 
-    A report that shows the code's label leaves such rows out.
+    A report that shows the code's label leaves such rows out. In a list, each element is a row.
     """
     codes = CodeLists.read(spark, data_dir)
     findings = {}
@@ -40,6 +42,10 @@ def code_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for column, name in coded.items():
             known = codes.entries(name).select("codigo")
             findings[f"{table}.{column}"] = link_counts(rows.select(column), known)
+    for table, column, field, name in CODED_LIST_FIELDS:
+        elements = read_extract(spark, data_dir, table).select(F.explode(f"{column}.{field}"))
+        known = codes.entries(name).select("codigo")
+        findings[f"{table}.{column}[].{field}"] = link_counts(elements, known)
     return stacked("link", findings).withColumnRenamed("childless_parents", "unused_entries")
 
 
@@ -101,23 +107,23 @@ def coverage_problems(rows: DataFrame, measure: Column, tariff: Tariff) -> DataF
     )
 
 
-def commission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def commission_reconciliation(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Tickets with no commission or several, and commissions for tickets that do not exist.
 
-    Several commissions are ``repeated`` if they are all alike and ``split`` otherwise.
+    Several commissions are ``repeated`` if they are all alike and ``split`` otherwise. Given a
+    warehouse with current bucketed copies, nothing is shuffled.
     """
+    tickets, commissions = tickets_and_commissions(spark, data_dir, warehouse)
     amount = F.col("valor_comision")
     all_alike = (F.count(amount) == 0) | (
         (F.count(amount) == F.count("*")) & (F.min(amount) == F.max(amount))
     )
-    booked = (
-        read_extract(spark, data_dir, "comisiones_ticket")
-        .groupBy("nro_ticket")
-        .agg(
-            F.count("*").alias("bookings"),
-            F.sum(amount).alias("commission"),
-            all_alike.alias("all_alike"),
-        )
+    booked = commissions.groupBy("nro_ticket").agg(
+        F.count("*").alias("bookings"),
+        F.sum(amount).alias("commission"),
+        all_alike.alias("all_alike"),
     )
     bookings = or_zero("bookings")
     finding = (
@@ -126,8 +132,7 @@ def commission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(bookings > 1, F.when(F.col("all_alike"), "repeated").otherwise("split"))
     )
     return (
-        read_extract(spark, data_dir, "tickets_concierto")
-        .withColumn("is_sold", F.lit(True))
+        tickets.withColumn("is_sold", F.lit(True))
         .join(booked, "nro_ticket", "full")
         .select(
             "nro_ticket",

@@ -3,41 +3,80 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pesoledger.functions.dates import REPORT_DATE
+from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.stacking import stacked
-from pesoledger.reports import bonuses, customers, fees, invoices, staff, stock, tickets
+from pesoledger.plans.bonus_detail import best_tickets, bonus_details
+from pesoledger.reports import bonuses, cards, customers, fees, invoices, staff, stock, tickets
+from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.warehouse import Warehouse
 
-# The listings and their fixed-width number fields. None of these holds free text.
+# The reports and their fixed-width number fields. None of these holds free text.
 FIXED_FIELDS = {
-    invoices.invoice_analysis: ("net_text", "tax_text", "total_text"),
-    customers.credit_standing: ("standing",),
-    stock.stock_alerts: ("cost_usd", "cost_pesos", "offer"),
-    customers.income_brackets: ("rut",),
-    staff.worker_roster: ("rut",),
-    tickets.cashier_sales: ("rut", "sold_text", "commission_text"),
-    bonuses.worker_benefits: ("rut", "salary", "health_bonus", "tenure_bonus"),
-    fees.cross_sector_fees: ("bank_fees", "retail_fees", "total_fees"),
+    "invoice_analysis": ("net_text", "tax_text", "total_text"),
+    "invoice_amount_formats": ("padded_text",),
+    "credit_standing": ("standing",),
+    "stock_alerts": ("cost_usd", "cost_pesos", "offer"),
+    "income_brackets": ("rut",),
+    "branch_salary": ("mean_text",),
+    "worker_roster": ("rut", "salary"),
+    "cashier_sales": ("rut", "sold_text", "commission_text"),
+    "worker_benefits": ("rut", "salary", "health_bonus", "tenure_bonus"),
+    "recent_enrolments": ("rut", "mean_year"),
+    "high_credit_cards": ("rut", "credit_text", "bar_text"),
+    "cross_sector_fees": ("bank_fees", "retail_fees", "total_fees"),
+    "bonus_load": ("salary",),
+    "education_raise": ("salary", "raise_amount", "new_salary"),
 }
 
-# The narrowest field is six characters wide.
-OVERFLOW_MARK = "######"
+# The narrowest field is five characters wide.
+OVERFLOW_MARK = "#####"
 
 
-def field_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each fixed-width field of the listings, how many rows show ``#`` in place of a number.
+def field_overflow_audit(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """For each fixed-width field of the reports, how many rows show ``#`` in place of a number.
 
-    The listings themselves are counted, so the audit cannot drift from them; Spark leaves out
-    their sorts and all their other columns.
+    The reports' own rows are counted, so the audit cannot drift from them. Nothing is sorted, stored
+    or published, and Spark leaves out all other columns.
     """
     counts = {}
-    for report, fields in FIXED_FIELDS.items():
+    for report, rows in _report_rows(spark, data_dir, warehouse).items():
         per_field = (
             F.struct(
                 F.lit(field).alias("field"),
                 F.count("*").alias("row_count"),
                 F.count_if(F.col(field).contains(OVERFLOW_MARK)).alias("overflowing"),
             )
-            for field in fields
+            for field in FIXED_FIELDS[report]
         )
-        totals = report(spark, data_dir).agg(F.array(*per_field).alias("fields"))
-        counts[report.__name__] = totals.select(F.inline("fields"))
+        counts[report] = rows.agg(F.array(*per_field).alias("fields")).select(F.inline("fields"))
     return stacked("report", counts)
+
+
+def _report_rows(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None
+) -> dict[str, DataFrame]:
+    listings = (
+        invoices.invoice_analysis,
+        invoices.invoice_amount_formats,
+        customers.credit_standing,
+        stock.stock_alerts,
+        customers.income_brackets,
+        staff.branch_salary,
+        staff.worker_roster,
+        customers.recent_enrolments,
+        fees.cross_sector_fees,
+    )
+    workers, holders, catalog = (
+        read_extract(spark, data_dir, table) for table in ("trabajador", "cliente", "catalogo")
+    )
+    codes = CodeLists(catalog)
+    return {listing.__name__: listing(spark, data_dir) for listing in listings} | {
+        "cashier_sales": tickets.cashier_sales(spark, data_dir, warehouse=warehouse),
+        "worker_benefits": bonuses.benefit_rows(workers, codes, REPORT_DATE),
+        "high_credit_cards": cards.high_credit_rows(holders, REPORT_DATE),
+        "bonus_load": bonus_details(workers, best_tickets(spark, data_dir), codes, REPORT_DATE),
+        "education_raise": bonuses.education_raises(workers, catalog),
+    }

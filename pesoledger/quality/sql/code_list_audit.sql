@@ -4,7 +4,8 @@ WITH links (link, code_list) AS (
         ('trabajador.cod_afp', 'afp'), ('trabajador.id_escolaridad_t', 'bono_escolar'),
         ('trabajador.cod_profesion', 'profesion'), ('cliente.cod_tipo_cliente', 'tipo_cliente'),
         ('cliente.cod_prof_ofic', 'profesion_oficio'), ('cliente.carreraid', 'carrera'),
-        ('propiedad.id_tipo_propiedad', 'tipo_propiedad')
+        ('propiedad.id_tipo_propiedad', 'tipo_propiedad'),
+        ('trabajador.est_civil[].id_estcivil_est', 'estado_civil')
 ), used AS (
     SELECT 'trabajador.' || coded AS source, code
     FROM trabajador UNPIVOT INCLUDE NULLS (code FOR coded IN (id_categoria_t, id_sucursal,
@@ -15,6 +16,9 @@ WITH links (link, code_list) AS (
         carreraid))
     UNION ALL
     SELECT 'propiedad.id_tipo_propiedad', id_tipo_propiedad FROM propiedad
+    UNION ALL
+    SELECT 'trabajador.est_civil[].id_estcivil_est', entry.id_estcivil_est
+    FROM (SELECT unnest(est_civil) AS entry FROM trabajador)
 )
 SELECT link,
     count(source) AS row_count,

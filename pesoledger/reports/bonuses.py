@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import REPORT_DATE, day_of, moment, still_open, whole_years
-from pesoledger.functions.formats import grouped, padded, parse_number, plain
+from pesoledger.functions.formats import grouped_sql, padded, parse_number
 from pesoledger.functions.lists import count_known
 from pesoledger.functions.money import percent_of, sum_or_zero, whole
-from pesoledger.functions.rut import padded_rut, plain_rut
+from pesoledger.functions.rut import padded_rut
 from pesoledger.functions.text import capitalised, joined
 from pesoledger.operators.bands import Tariff
 from pesoledger.operators.codes import CodeLists
@@ -46,16 +46,19 @@ def worker_benefits(
     A worker with no current status is missing, and a status recorded twice doubles the count of
     dependants; the marital history audit lists both.
     """
-    codes = CodeLists.read(spark, data_dir)
-    workers = read_extract(spark, data_dir, "trabajador")
+    # One shuffle by ranges of the id serves both the grouping and the final order.
+    workers = read_extract(spark, data_dir, "trabajador").repartitionByRange("numrut")
+    rows = benefit_rows(workers, CodeLists.read(spark, data_dir), as_of)
+    return rows.orderBy("numrut", ascending("status"), ascending("status_end"))
+
+
+def benefit_rows(workers: DataFrame, codes: CodeLists, as_of: datetime) -> DataFrame:
+    """The rows of ``worker_benefits``, in no order."""
     workers = codes.attach(workers, "isapre", "cod_isapre", label="insurer")
     workers = codes.attach(workers, "afp", "cod_afp", label="fund")
     details = ["numrut", "dvrut", "nombre", "appaterno", "fecing", "sueldo_base", "insurer", "fund"]
-
-    # One shuffle by ranges of the id serves both the grouping and the final order.
     history = (
         workers.select(*details, "est_civil", count_known("asignacion_familiar").alias("family"))
-        .repartitionByRange("numrut")
         .select(*details, "family", F.inline("est_civil"))
         .where(still_open("fecter_estcivil", as_of))
     )
@@ -64,7 +67,6 @@ def worker_benefits(
         codes.attach(history, "estado_civil", "id_estcivil_est", label="status")
         .groupBy(*details, "status", F.col("fecter_estcivil").alias("status_end"))
         .agg(F.sum("family").alias("dependants"))
-        .orderBy("numrut", ascending("status"), ascending("status_end"))
         .select(
             "numrut",
             "status",
@@ -93,37 +95,43 @@ def education_raise(
 
 def publish_education_raises(warehouse: Warehouse, data_dir: str) -> None:
     """Create or replace the view of education raises, and give it its private name."""
-    spark = warehouse.spark
-    raises = education_raises(
-        read_extract(spark, data_dir, "trabajador"), CodeLists.read(spark, data_dir)
+    view = warehouse.create_view(
+        EDUCATION_VIEW,
+        _education_query(CodeLists.read(warehouse.spark, data_dir)),
+        workers=warehouse.register_extract(data_dir, "trabajador"),
+        codes=warehouse.register_extract(data_dir, "catalogo"),
     )
-    publish_private(spark, EDUCATION_VIEW, warehouse.create_view(EDUCATION_VIEW, raises))
+    publish_private(warehouse.spark, EDUCATION_VIEW, view)
+
+
+def education_raises(workers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows that the view of education raises has for these workers and code lists."""
+    query = _education_query(CodeLists(catalog))
+    return workers.sparkSession.sql(query, workers=workers, codes=catalog)
 
 
-def education_raises(workers: DataFrame, codes: CodeLists) -> DataFrame:
+def _education_query(codes: CodeLists) -> str:
     """The raise by level of education, for cashiers and for workers with one or two dependants.
 
     Reading the result fails if several categories are called cashier.
     """
-    categories = codes.entries("tipo_trabajador")
-    cashier_code = categories.where(F.col("descripcion") == CASHIER).select("codigo").scalar()
-    eligible = workers.where(
-        (F.col("id_categoria_t") == cashier_code) | F.array_size("asignacion_familiar").isin(1, 2)
-    )
-    salary = F.col("sueldo_base")
-    increase = percent_of(salary, "percent")
-    return codes.attach(
-        eligible, "bono_escolar", "id_escolaridad_t", label="education", value="percent"
-    ).select(
-        "numrut",
-        plain_rut("numrut", "dvrut").alias("rut"),
-        joined(" ", "nombre", "appaterno", "apmaterno").alias("name"),
-        "education",
-        joined("", plain("percent"), F.lit("%")).alias("rate"),
-        grouped(salary, digits=7).alias("salary"),
-        grouped(increase, digits=7).alias("raise_amount"),
-        grouped(salary + increase, digits=7).alias("new_salary"),
-    )
+    increase = "sueldo_base * (valor * 0.01)"
+    # The shortest form of a number: no zeros after its point, and no lone one before it.
+    trimmed = "trim(TRAILING '.' FROM trim(TRAILING '0' FROM string(valor + 0.0)))"
+    return f"""
+SELECT {codes.broadcast_hint("level")} numrut,
+    array_join(array(string(numrut), dvrut), '-', '') AS rut,
+    array_join(array(nombre, appaterno, apmaterno), ' ', '') AS name,
+    descripcion AS education,
+    concat_ws('', regexp_replace({trimmed}, '^(-?)0[.]', '$1.'), '%') AS rate,
+    {grouped_sql("sueldo_base", digits=7)} AS salary,
+    {grouped_sql(increase, digits=7)} AS raise_amount,
+    {grouped_sql(f"sueldo_base + {increase}", digits=7)} AS new_salary
+FROM {{workers}}
+JOIN {{codes}} AS level ON tabla = 'bono_escolar' AND codigo = id_escolaridad_t
+WHERE array_size(asignacion_familiar) IN (1, 2) OR id_categoria_t = (
+    SELECT codigo FROM {{codes}} WHERE tabla = 'tipo_trabajador' AND descripcion = '{CASHIER}')
+"""
 
 
 def payroll_cost_by_branch(

@@ -5,13 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesoledger.functions.dates import REPORT_DATE, moment
+from pesoledger.functions.dates import REPORT_DATE, Period, moment
 from pesoledger.functions.lists import count_known
 from pesoledger.functions.money import or_zero, rounded_quotient
 from pesoledger.operators.overlap import peak_overlap
+from pesoledger.reports.library_names import publish_relations
 from pesoledger.reports.loans import library_year
-from pesoledger.sources.extracts import read_extract, read_period
-from pesoledger.sources.names import publish_public, read_public, reader_session
+from pesoledger.sources.catalog import quoted
+from pesoledger.sources.date_keys import within
+from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.names import read_public, reader_session
 from pesoledger.sources.warehouse import Warehouse
 
 STOCK_TABLE = "book_utilisation"
@@ -31,11 +34,16 @@ def book_utilisation(
 ) -> DataFrame:
     """Rebuild and publish the table of each book's copies against its loans of two years ago."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    books = read_extract(spark, data_dir, "libro")
-    begun = read_period(spark, data_dir, "prestamo", "fecha_inicio", library_year(as_of))
-    stored = warehouse.rebuild(STOCK_TABLE, utilisation(books, begun))
-    publish_public(spark, STOCK_TABLE, warehouse.qualified(STOCK_TABLE))
-    return stored
+    names = publish_relations(warehouse, data_dir, ("libro", "prestamo"))
+    publish_stock(warehouse, names, library_year(as_of))
+    return warehouse.read(STOCK_TABLE)
+
+
+def publish_stock(warehouse: Warehouse, names: dict[str, str], begun: Period) -> str:
+    """Rebuild the stock table through the relations' second ``names``, and return its public one."""
+    books, loans = (warehouse.spark.table(quoted(names[each])) for each in ("libro", "prestamo"))
+    warehouse.rebuild(STOCK_TABLE, utilisation(books, within(loans, "fecha_inicio", begun)))
+    return warehouse.publish(STOCK_TABLE, warehouse.qualified(STOCK_TABLE))
 
 
 def utilisation(books: DataFrame, loans: DataFrame) -> DataFrame:
@@ -75,8 +83,9 @@ def high_use_books(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The most used books, as a planner's own session reads them from the published table."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     book_utilisation(spark, data_dir, as_of=as_of, warehouse=warehouse)
-    published = read_public(reader_session(spark), STOCK_TABLE)
+    published = read_public(reader_session(spark), STOCK_TABLE, warehouse.public)
     return published.where(F.col("use_level") == HIGH_USE).drop("use_level")
 
 

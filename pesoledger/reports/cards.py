@@ -31,15 +31,19 @@ def high_credit_cards(
     Cards of any date qualify. If none was requested last year there is no bar, and no row.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
+    report = high_credit_rows(read_extract(spark, data_dir, "cliente"), as_of)
+    return warehouse.rebuild("high_credit_cards", report)
+
+
+def high_credit_rows(customers: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows of ``high_credit_cards``, without storing them."""
     last_year = as_of.year - 1
-    cards = read_extract(spark, data_dir, "cliente").select(
-        "numrun", "dvrun", "fecha_nacimiento", F.inline("tarjetas")
-    )
+    cards = customers.select("numrun", "dvrun", "fecha_nacimiento", F.inline("tarjetas"))
     credit = F.col("cupo_disp_compra")
     requested = cards.where(Period.year(last_year).holds("fecha_solic_tarjeta"))
     bar = requested.agg(F.max(credit)).scalar()
 
-    report = (
+    return (
         cards.where(credit >= bar)
         .withColumn("age", whole_years("fecha_nacimiento", as_of))
         .orderBy(*by_age())
@@ -52,7 +56,6 @@ def high_credit_cards(
             F.lit(last_year).alias("compared_year"),
         )
     )
-    return warehouse.rebuild("high_credit_cards", report)
 
 
 def card_credit_by_age(

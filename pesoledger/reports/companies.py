@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import REPORT_DATE, Period
-from pesoledger.functions.money import rounded_share
-from pesoledger.functions.text import empty_to_null
 from pesoledger.operators.sorting import ascending
 from pesoledger.reports.fees import engagements_ended
+from pesoledger.sources.catalog import quoted
 from pesoledger.sources.extracts import read_extract
-from pesoledger.sources.names import publish_public, read_public
 from pesoledger.sources.warehouse import Warehouse
 
 LOYALTY_VIEW = "company_loyalty"
@@ -25,6 +23,25 @@ PREMIUM_ABOVE = 5
 PREMIUM, PREMIUM_OFFER = "CLIENTE PREMIUM", "1 ASESORIA GRATIS"
 ORDINARY, ORDINARY_OFFER = "CLIENTE", "1 ASESORIA 30% DESCUENTO"
 
+# Per company name; companies that share one are merged. The mean is rounded by its whole halves.
+LOYALTY_BY_NAME = f"""
+WITH per_company AS (
+    SELECT cod_empresa, count(*) AS engagements, count(honorario) AS priced, sum(honorario) AS fees
+    FROM {{engagements}}
+    GROUP BY cod_empresa
+), per_name AS (
+    SELECT nullif(nomempresa, '') AS name, sum(engagements) AS engagements,
+        sum(fees) * 2 div sum(priced) AS halves
+    FROM {{companies}}
+    JOIN per_company USING (cod_empresa)
+    GROUP BY nullif(nomempresa, '')
+)
+SELECT name AS nomempresa, engagements, halves - halves div 2 AS mean_fee,
+    if(engagements > {PREMIUM_ABOVE}, '{PREMIUM}', '{ORDINARY}') AS tier,
+    if(engagements > {PREMIUM_ABOVE}, '{PREMIUM_OFFER}', '{ORDINARY_OFFER}') AS offer
+FROM per_name
+"""
+
 
 def loyalty_tier(engagements: str) -> Column:
     """The tier that a number of engagements earns; null for none."""
@@ -37,31 +54,14 @@ def company_loyalty(
 ) -> DataFrame:
     """Publish the view of advised companies with their tier and offer, and read it by name."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    loyalty = loyalty_by_name(
-        read_extract(spark, data_dir, "empresa"), read_extract(spark, data_dir, "asesoria")
-    )
-    publish_public(spark, LOYALTY_VIEW, warehouse.create_view(LOYALTY_VIEW, loyalty))
-    return read_public(spark, LOYALTY_VIEW).orderBy(ascending("nomempresa"))
-
-
-def loyalty_by_name(companies: DataFrame, engagements: DataFrame) -> DataFrame:
-    """Engagements, mean fee, tier and offer per company name; companies sharing one are merged."""
-    per_company = engagements.groupBy("cod_empresa").agg(
-        F.count("*").alias("engagements"),
-        F.count("honorario").alias("priced"),
-        F.sum("honorario").alias("fees"),
-    )
-    is_premium = F.col("engagements") > PREMIUM_ABOVE
-    return (
-        companies.join(per_company, "cod_empresa")
-        .groupBy(empty_to_null("nomempresa").alias("nomempresa"))
-        .agg(
-            F.sum("engagements").alias("engagements"),
-            rounded_share(F.sum("fees"), F.sum("priced")).alias("mean_fee"),
-        )
-        .withColumn("tier", loyalty_tier("engagements"))
-        .withColumn("offer", F.when(is_premium, PREMIUM_OFFER).otherwise(ORDINARY_OFFER))
+    view = warehouse.create_view(
+        LOYALTY_VIEW,
+        LOYALTY_BY_NAME,
+        companies=warehouse.register_extract(data_dir, "empresa"),
+        engagements=warehouse.register_extract(data_dir, "asesoria"),
     )
+    published = warehouse.publish(LOYALTY_VIEW, view)
+    return spark.table(quoted(published)).orderBy(ascending("nomempresa"))
 
 
 def company_tier_changes(

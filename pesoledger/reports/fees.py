@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pesoledger.functions.dates import REPORT_DATE, Period
+from pesoledger.functions.dates import REPORT_DATE, Period, moment
 from pesoledger.functions.formats import grouped
 from pesoledger.functions.money import TOTAL, rounded_mean, sum_or_zero, whole
 from pesoledger.functions.text import capitalised, joined
@@ -23,6 +23,7 @@ RETAIL = 4
 
 # The month of the previous year that the fee summary covers: April.
 SUMMARY_MONTH = 4
+SUMMARY_TABLE = "monthly_fee_summary"
 
 
 def fee_statistics() -> list[Column]:
@@ -36,9 +37,18 @@ def fee_statistics() -> list[Column]:
     ]
 
 
-def engagements_ended(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+def is_booked_before(cutoff: datetime | None) -> Column:
+    """Whether an engagement is known to be booked before the cut-off; without one, all are."""
+    booked = F.col("fecha_registro")
+    return booked.isNotNull() & (booked < moment(cutoff)) if cutoff else F.lit(True)
+
+
+def engagements_ended(
+    spark: SparkSession, data_dir: str, period: Period, booked_before: datetime | None = None
+) -> DataFrame:
     """The engagements that ended in the period."""
-    return read_period(spark, data_dir, "asesoria", "fin_asesoria", period)
+    ended = read_period(spark, data_dir, "asesoria", "fin_asesoria", period)
+    return ended.where(is_booked_before(booked_before))
 
 
 def read_professionals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +57,9 @@ def read_professionals(spark: SparkSession, data_dir: str) -> DataFrame:
     return workers.withColumnRenamed("numrut", "id_profesional")
 
 
-def cross_sector_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_sector_fees(
+    spark: SparkSession, data_dir: str, *, booked_before: datetime | None = None
+) -> DataFrame:
     """Engagements and fees in banking and in retail, for professionals who have served both."""
     sector = F.col("cod_sector")
     scopes = {
@@ -63,7 +75,7 @@ def cross_sector_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Both counts being positive is the intersection of the two sectors' professionals.
     return (
-        _engagements_by_sector(spark, data_dir)
+        _engagements_by_sector(spark, data_dir, booked_before)
         .groupBy("id_profesional")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .where((F.col("bank_count") > 0) & (F.col("retail_count") > 0))
@@ -84,15 +96,16 @@ def monthly_fee_summary(
     """Rebuild the table of each professional's engagements that ended in one month of last year."""
     warehouse = warehouse or Warehouse.scratch(spark)
     period = Period.month(as_of.year - 1, month)
-    return warehouse.rebuild("monthly_fee_summary", fee_summary(spark, data_dir, period))
+    return warehouse.rebuild(SUMMARY_TABLE, fee_summary(spark, data_dir, period))
 
 
-def fee_summary(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+def fee_summary(
+    spark: SparkSession, data_dir: str, period: Period, booked_before: datetime | None = None
+) -> DataFrame:
     """Fee statistics over a period, per professional with a known profession and district."""
     codes = CodeLists.read(spark, data_dir)
-    fees = (
-        engagements_ended(spark, data_dir, period).groupBy("id_profesional").agg(*fee_statistics())
-    )
+    ended = engagements_ended(spark, data_dir, period, booked_before)
+    fees = ended.groupBy("id_profesional").agg(*fee_statistics())
     summary = fees.join(read_professionals(spark, data_dir), "id_profesional")
     summary = codes.attach(summary, "profesion", "cod_profesion", label="profession")
     summary = codes.attach(summary, "comuna_ciudad", "id_ciudad", label="district")
@@ -148,10 +161,12 @@ def repeat_business(
     )
 
 
-def _engagements_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def _engagements_by_sector(
+    spark: SparkSession, data_dir: str, booked_before: datetime | None = None
+) -> DataFrame:
     """The engagements at known companies, with the company's sector."""
     sectors = read_extract(spark, data_dir, "empresa").select("cod_empresa", "cod_sector")
-    engagements = read_extract(spark, data_dir, "asesoria")
+    engagements = read_extract(spark, data_dir, "asesoria").where(is_booked_before(booked_before))
     varying = ["id_profesional", "honorario"]
     return join_parent(engagements, sectors, "cod_empresa", spread_by=varying)
 

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import REPORT_DATE, elapsed_days, moment, still_open
 from pesoledger.functions.money import or_zero, percent_of, sum_or_zero, whole
-from pesoledger.functions.text import joined
 from pesoledger.operators.bands import Tariff
 from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.skew import join_parent
 from pesoledger.operators.sorting import descending
+from pesoledger.reports.fines_view import LOOKED_UP, publish_fines
+from pesoledger.reports.library_names import publish_relations, second_name
 from pesoledger.reports.loans import days_late, library_year, returned_late
-from pesoledger.reports.lookups import BY_DUE_DATE, LOANS_TABLE, store_loans_by_due_date
+from pesoledger.reports.lookups import LOANS_TABLE, store_loans_by_due_date
+from pesoledger.sources.catalog import quoted
 from pesoledger.sources.extracts import read_extract, read_period
-from pesoledger.sources.names import publish_public, read_public, reader_session
+from pesoledger.sources.names import reader_session
 from pesoledger.sources.warehouse import Warehouse
 
-FINES_VIEW = "late_fines"
-
 
 def fine_tariff(codes: CodeLists) -> Tariff:
     """Flat fines by days late."""
@@ -49,21 +49,6 @@ def priced_returns(
     )
 
 
-def publish_fines(warehouse: Warehouse, data_dir: str, loans: DataFrame) -> None:
-    """Create or replace the view of the fines on these loans, and give it its public name."""
-    spark = warehouse.spark
-    students = read_extract(spark, data_dir, "cliente").select(
-        "numrun", "carreraid", joined(" ", "nombre", "appaterno", "apmaterno").alias("student")
-    )
-    titles = read_extract(spark, data_dir, "libro").select(
-        "libroid", F.col("nombre_libro").alias("title")
-    )
-    fines = priced_returns(loans, students, CodeLists.read(spark, data_dir), titles).select(
-        "prestamoid", "title", "student", "programme", "days_late", "fine", "net_fine"
-    )
-    publish_public(spark, FINES_VIEW, warehouse.create_view(FINES_VIEW, fines))
-
-
 def late_fines(
     spark: SparkSession,
     data_dir: str,
@@ -72,9 +57,10 @@ def late_fines(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Publish the view of fines on the loans that fell due two years ago, and read it in order."""
-    due = read_period(spark, data_dir, "prestamo", "fecha_termino", library_year(as_of))
-    publish_fines(warehouse or Warehouse.scratch(spark), data_dir, due)
-    return read_public(spark, FINES_VIEW).orderBy("prestamoid")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    names = publish_relations(warehouse, data_dir, ("prestamo", *LOOKED_UP))
+    published = publish_fines(warehouse, names, library_year(as_of))
+    return spark.table(quoted(published)).orderBy("prestamoid")
 
 
 def payable_fines(
@@ -87,14 +73,16 @@ def payable_fines(
     """The fines with money to collect, as a clerk's own session reads them from the public view.
 
     The view is built on a copy of the loans that is laid out by due date and has its statistics
-    recorded, so each reading touches a single year.
+    recorded, so each reading touches a single year. It follows that copy whenever it is stored anew.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     store_loans_by_due_date(warehouse, data_dir)
-    due = BY_DUE_DATE.lookup(warehouse.analysed(LOANS_TABLE), library_year(as_of))
-    publish_fines(warehouse, data_dir, due)
-    published = read_public(reader_session(spark), FINES_VIEW)
-    return published.where(F.col("net_fine") > 0).drop("title", "student")
+    warehouse.analyse(LOANS_TABLE)
+    loans = warehouse.publish(second_name(LOANS_TABLE), warehouse.qualified(LOANS_TABLE))
+    names = publish_relations(warehouse, data_dir, LOOKED_UP) | {"prestamo": loans}
+    published = publish_fines(warehouse, names, library_year(as_of))
+    fines = reader_session(spark).table(quoted(published))
+    return fines.where(F.col("net_fine") > 0).drop("title", "student")
 
 
 def student_fine_statements(

@@ -10,8 +10,8 @@ from pesoledger.functions.money import TOTAL, sum_or_zero
 from pesoledger.operators.layout import AnyCaseLayout, DateLayout
 from pesoledger.operators.skew import shuffle_partitions
 from pesoledger.reports.loans import returned_late
-from pesoledger.reports.tickets import booked_per_ticket
-from pesoledger.sources.extracts import read_extract
+from pesoledger.reports.tickets import BUCKETED_COPIES, booked_per_ticket
+from pesoledger.sources.extracts import extract_digest, read_extract
 from pesoledger.sources.warehouse import Warehouse
 
 LOANS_TABLE = "loans_by_due_date"
@@ -83,17 +83,19 @@ def tickets_by_number_layout(
     """Store tickets and commissions in matching buckets, and total each month's commission cover.
 
     Pairing these two tables is the largest shuffle of any job. Stored this way it is paid once,
-    and every later join of the two reads bucket against bucket. There is one bucket per shuffle
-    partition unless ``buckets`` is given.
+    and the cashiers' sales and the commission reconciliation read bucket against bucket until the
+    extracts change. There is one bucket per shuffle partition unless ``buckets`` is given.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    tickets = read_extract(spark, data_dir, "tickets_concierto")
-    booked = booked_per_ticket(read_extract(spark, data_dir, "comisiones_ticket"))
-    buckets = buckets or shuffle_partitions(tickets)
-    tickets = warehouse.rebuild_bucketed("tickets_by_number", tickets, "nro_ticket", buckets)
-    booked = warehouse.rebuild_bucketed("commissions_by_number", booked, "nro_ticket", buckets)
+
+    def stored(extract: str) -> DataFrame:
+        origin, rows = extract_digest(spark, data_dir, extract), read_extract(spark, data_dir, extract)
+        count = buckets or shuffle_partitions(rows)
+        return warehouse.rebuild_bucketed(BUCKETED_COPIES[extract], rows, "nro_ticket", count, origin)
+
+    tickets, commissions = stored("tickets_concierto"), stored("comisiones_ticket")
     return (
-        tickets.join(booked, "nro_ticket", "left")
+        tickets.join(booked_per_ticket(commissions), "nro_ticket", "left")
         .groupBy(month_of("fecha_ticket").alias("sale_month"))
         .agg(
             F.count("*").alias("tickets"),

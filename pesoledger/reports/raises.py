@@ -42,10 +42,12 @@ def deciding_month(as_of: datetime) -> Period:
     return Period.month(as_of.year - 1, RAISE_MONTH)
 
 
-def deciding_fees(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+def deciding_fees(
+    spark: SparkSession, data_dir: str, as_of: datetime, booked_before: datetime | None = None
+) -> DataFrame:
     """The total ``fees`` of last March per ``numrut`` with an engagement that ended then."""
     return (
-        engagements_ended(spark, data_dir, deciding_month(as_of))
+        engagements_ended(spark, data_dir, deciding_month(as_of), booked_before)
         .groupBy(F.col("id_profesional").alias("numrut"))
         .agg(F.sum("honorario").alias("fees"))
     )

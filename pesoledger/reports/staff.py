@@ -10,8 +10,8 @@ from pesoledger.functions.text import capitalised, joined
 from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.numbering import number_rows
 from pesoledger.operators.sorting import ascending, descending
+from pesoledger.sources.catalog import quoted
 from pesoledger.sources.extracts import read_extract
-from pesoledger.sources.names import publish_public, read_public
 from pesoledger.sources.warehouse import Warehouse
 
 MINIMUM_MEAN_SALARY = 900_000
@@ -81,10 +81,11 @@ def pay_statement(
     names only.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    for table in ("trabajador", "catalogo"):
-        publish_public(spark, table, warehouse.register_extract(data_dir, table))
-    codes = CodeLists(read_public(spark, "catalogo"))
-    return warehouse.rebuild("pay_statement", statements(read_public(spark, "trabajador"), codes))
+    workers, catalog = (
+        spark.table(quoted(warehouse.publish(table, warehouse.register_extract(data_dir, table))))
+        for table in ("trabajador", "catalogo")
+    )
+    return warehouse.rebuild("pay_statement", statements(workers, CodeLists(catalog)))
 
 
 def statements(workers: DataFrame, codes: CodeLists) -> DataFrame:

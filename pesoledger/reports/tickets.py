@@ -16,10 +16,31 @@ from pesoledger.functions.text import capitalised, joined
 from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.numbering import number_within
 from pesoledger.operators.sorting import descending
-from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.extracts import extract_digest, read_extract
+from pesoledger.sources.warehouse import Warehouse
 
 CASHIER = "CAJERO"
 
+# The copies of the two extracts that are stored in matching buckets of the ticket number.
+BUCKETED_COPIES = {
+    "tickets_concierto": "tickets_by_number",
+    "comisiones_ticket": "commissions_by_number",
+}
+
+
+def tickets_and_commissions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None
+) -> tuple[DataFrame, DataFrame]:
+    """Each of the two extracts, or the warehouse's bucketed copy if it was made of the same files."""
+
+    def read(extract: str) -> DataFrame:
+        origin = warehouse and warehouse.table(BUCKETED_COPIES[extract]).version.origin
+        if origin and origin == extract_digest(spark, data_dir, extract):
+            return warehouse.read(BUCKETED_COPIES[extract])
+        return read_extract(spark, data_dir, extract)
+
+    return read("tickets_concierto"), read("comisiones_ticket")
+
 
 def cashiers(workers: DataFrame, codes: CodeLists) -> DataFrame:
     """The workers whose ``category`` is spelt exactly as that of cashiers."""
@@ -63,17 +84,23 @@ def commission_totals() -> list[Column]:
     ]
 
 
-def cashier_sales(spark: SparkSession, data_dir: str, *, floor: Number = 50_000) -> DataFrame:
+def cashier_sales(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    floor: Number = 50_000,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Commissioned sales and commission of each cashier who sold more than ``floor``.
 
     A ticket counts once for every commission booked on it, and not at all without one; the
     commission reconciliation lists those cases. Rows are ordered by the printed sales, as text.
+    Given a warehouse with current bucketed copies, neither large table is shuffled.
     """
     codes = CodeLists.read(spark, data_dir)
-    booked = booked_per_ticket(read_extract(spark, data_dir, "comisiones_ticket"))
+    tickets, commissions = tickets_and_commissions(spark, data_dir, warehouse)
     sales = (
-        read_extract(spark, data_dir, "tickets_concierto")
-        .join(booked, "nro_ticket")
+        tickets.join(booked_per_ticket(commissions), "nro_ticket")
         .groupBy(F.col("numrut_t").alias("numrut"))
         .agg(*commission_totals())
         .where(F.col("sold") > exact(floor, "floor"))

@@ -5,13 +5,14 @@ the whole table. A date key is named ``<time>_year``, ``<time>_month`` or ``<tim
 the first day of the year, month or day in which the time falls.
 """
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pesoledger.functions import ColumnOrName
-from pesoledger.functions.dates import Period, day_of, moment
+from pesoledger.functions.dates import Period, day_of
 
 GRAINS = ("year", "month", "day")
 
@@ -25,14 +26,49 @@ def key_value(time: ColumnOrName, grain: str) -> Column:
 
 
 def within(rows: DataFrame, time: str, period: Period, keys_complete: bool = False) -> DataFrame:
-    """The rows whose time lies in the period, found by any date keys they have and without them.
+    """The rows whose time lies in the period, found by any date keys they have and without them."""
+    return near(rows, time, *period, keys_complete).where(period.holds(time))
+
+
+def near(
+    rows: DataFrame,
+    time: str,
+    start: datetime | None,
+    end: datetime | None,
+    keys_complete: bool = False,
+) -> DataFrame:
+    """The rows, without their date keys, that those keys do not place outside the bounds.
 
     Unless the keys are known to be complete, rows with a null key are read as well, since they may
     come from files that were written before the key was introduced.
     """
-    first, last = moment(period.start), moment(period.end - timedelta(microseconds=1))
+    for key, condition in _key_conditions(rows.columns, time, start, end, keys_complete).items():
+        rows = rows.where(condition).drop(key)
+    return rows
+
+
+def period_condition(columns: Collection[str], time: str, period: Period) -> str:
+    """The filter of ``within`` as SQL, for a view over a table with these columns."""
+    by_keys = _key_conditions(columns, time, *period, keys_complete=False).values()
+    start, end = (f"TIMESTAMP_NTZ '{bound.isoformat()}'" for bound in period)
+    return " AND ".join([*by_keys, f"{time} >= {start}", f"{time} < {end}"])
+
+
+def _key_conditions(
+    columns: Collection[str],
+    time: str,
+    start: datetime | None,
+    end: datetime | None,
+    keys_complete: bool,
+) -> dict[str, str]:
+    conditions = {}
     for grain in GRAINS:
-        if (key := key_name(time, grain)) in rows.columns:
-            near = F.col(key).between(key_value(first, grain), day_of(last))
-            rows = rows.where(near if keys_complete else near | F.col(key).isNull()).drop(key)
-    return rows.where(period.holds(time))
+        if (key := key_name(time, grain)) in columns:
+            low = f"{key} >= DATE '{_first_day(start, grain)}'" if start else "true"
+            high = f"{key} <= DATE '{(end - timedelta.resolution).date()}'" if end else "true"
+            conditions[key] = f"({low} AND {high}{'' if keys_complete else f' OR {key} IS NULL'})"
+    return conditions
+
+
+def _first_day(time: datetime, grain: str) -> date:
+    return date(time.year, 1 if grain == "year" else time.month, time.day if grain == "day" else 1)

@@ -4,28 +4,42 @@ A ``data_dir`` is a folder that holds ``<table>.parquet`` for each, as a file or
 Written as ``catalog:<namespace>``, it stands for that namespace's tables or views instead.
 """
 
-from functools import lru_cache
+import hashlib
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, StructField, StructType
 
 from pesoledger.functions.dates import Period
+from pesoledger.sources.catalog import quoted
 from pesoledger.sources.date_keys import GRAINS, key_name, within
-from pesoledger.sources.files import Files
-from pesoledger.sources.names import quoted
-from pesoledger.sources.schemas import SCHEMAS, SchemaMismatch
+from pesoledger.sources.files import Files, without_wildcards
+from pesoledger.sources.footers import file_schemas
+from pesoledger.sources.schemas import SCHEMAS, TIME, SchemaMismatch
 
 CATALOG_PREFIX = "catalog:"
 
 # A stream takes a backlog in steps of this size, so that a stop loses no more work than that.
 MAX_BATCH_BYTES = 2**40
 
+# For each declared type, the other types that Spark reads as it without loss.
+_NARROWER = {
+    "int": "tinyint|smallint",
+    "bigint": "tinyint|smallint|int",
+    "decimal(18,2)": r"tinyint|smallint|int|decimal\(((\d|1[0-6]),[0-2]|17,[12])\)",
+    "string": "binary",
+    "timestamp_ntz": "date|timestamp",
+}
+
 
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The extract's rows under its declared schema; columns beyond it are ignored.
 
-    A narrower type, such as a date for a time, is widened. An unrelated one fails when it is read.
+    A narrower type, such as a date for a time, is widened.
     """
+    check_extract(spark, data_dir, table)
     return _read(spark, data_dir, table, SCHEMAS[table])
 
 
@@ -33,10 +47,47 @@ def read_period(
     spark: SparkSession, data_dir: str, table: str, time: str, period: Period
 ) -> DataFrame:
     """The extract's rows whose ``time`` lies in the period; any date keys skip the others."""
-    found = _found_fields(spark, data_dir, table)
-    names = (key_name(time, grain) for grain in GRAINS)
-    keys = [StructField(name, DateType()) for name in names if found.get(f".{name}") == "date"]
-    return within(_read(spark, data_dir, table, StructType([*SCHEMAS[table], *keys])), time, period)
+    keyed = _read(spark, data_dir, table, check_extract(spark, data_dir, table))
+    return _only(within(keyed, time, period), SCHEMAS[table])
+
+
+def extract_files(spark: SparkSession, data_dir: str, table: str) -> dict[str, int]:
+    """The size of each file behind the extract, by its URI."""
+    if name := catalog_name(data_dir, table):
+        locations = [without_wildcards(unquote(uri)) for uri in spark.table(quoted(name)).inputFiles()]
+    else:
+        locations = [_existing_location(spark, data_dir, table)]
+    if not locations:
+        return {}
+    listing = spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
+    return dict(listing.select("_metadata.file_path", "length").collect())
+
+
+def extract_digest(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A text that changes whenever a folder's extract does; empty for a catalog table."""
+    if catalog_name(data_dir, table):
+        return ""
+    location = _existing_location(spark, data_dir, table)
+    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    files = listing.select("path", "length", F.unix_millis("modificationTime")).collect()
+    return hashlib.sha256(repr(sorted(map(tuple, files))).encode()).hexdigest()
+
+
+def read_files(spark: SparkSession, data_dir: str, table: str, uris: list[str]) -> DataFrame:
+    """The extract's rows in some of its files, with any date keys.
+
+    A catalog table that has no files is read whole.
+    """
+    schema, locations = check_extract(spark, data_dir, table), list(map(unquote, uris))
+    if catalog_name(data_dir, table):
+        rows = _read(spark, data_dir, table, schema)
+        file = F.regexp_replace(F.input_file_name(), "^file:/+", "file:/")
+        return rows.where(file.isin(uris)) if uris else rows
+    home = file_location(data_dir, table)
+    reader = spark.read.schema(schema)
+    if Files(spark, home).is_folder(home):
+        reader = reader.option("basePath", home)
+    return _only(reader.parquet(*map(without_wildcards, locations)), schema)
 
 
 def stream_extract(
@@ -61,20 +112,27 @@ def stream_extract(
 
 def check_extract(
     spark: SparkSession, data_dir: str, table: str, exact_types: bool = False
-) -> None:
-    """Raise ``SchemaMismatch``, naming the columns, unless the extract has all the declared ones.
+) -> StructType:
+    """Check every file of the extract, and return its declared schema with any date keys it has.
 
-    Spark would read a missing column as nulls, which a report cannot tell from real ones.
+    Raises ``SchemaMismatch``, naming the file and the columns, if one is missing or has a type that
+    cannot be widened, or any other type with ``exact_types``. Spark would read a missing column as
+    nulls, which a report cannot tell from real ones. A catalog answers for the files of its tables.
     """
-    found = _found_fields(spark, data_dir, table)
-    problems = []
-    for path, declared in _fields(SCHEMAS[table]).items():
-        if path not in found:
-            problems.append(f"{table}{path} is missing")
-        elif exact_types and found[path] != declared:
-            problems.append(f"{table}{path} is {found[path]}, not {declared}")
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
+    declared, dates = _fields(SCHEMAS[table]), set()
+    for place, found in _found_fields(spark, data_dir, table).items():
+        problems = []
+        for path, kind in declared.items():
+            if path not in found:
+                problems.append(f"{table}{path} is missing")
+            elif found[path] != kind and (exact_types or not re.fullmatch(_NARROWER[kind], found[path])):
+                problems.append(f"{table}{path} is {found[path]}, not {kind}")
+        if problems:
+            raise SchemaMismatch(f"{'; '.join(problems)} in {place}")
+        dates |= {path for path, kind in found.items() if kind == "date"}
+    times = [field.name for field in SCHEMAS[table] if field.dataType == TIME]
+    keys = [key for time in times for grain in GRAINS if f".{(key := key_name(time, grain))}" in dates]
+    return StructType([*SCHEMAS[table], *(StructField(key, DateType()) for key in keys)])
 
 
 def catalog_name(data_dir: str, table: str) -> str | None:
@@ -88,29 +146,34 @@ def file_location(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def _existing_location(spark: SparkSession, data_dir: str, table: str) -> str:
+    location = file_location(data_dir, table)
+    if not Files(spark, location).exists(location):
+        raise FileNotFoundError(f"extract {table} is not at {location}")
+    return location
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
-    check_extract(spark, data_dir, table)
     if name := catalog_name(data_dir, table):
         return spark.table(quoted(name)).to(schema)
-    rows = spark.read.schema(schema).parquet(file_location(data_dir, table))
     # Spark adds the columns of any partition folders to the schema that it is given.
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+    return _only(spark.read.schema(schema).parquet(file_location(data_dir, table)), schema)
 
 
-def _found_fields(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
-    if name := catalog_name(data_dir, table):
-        return _fields(spark.table(quoted(name)).schema)
-    location = file_location(data_dir, table)
-    files = Files(spark, location)
-    if not files.exists(location):
-        raise FileNotFoundError(f"extract {table} is not at {location}")
-    return _footer_fields(spark, location, files.modified_at(location))
+def _only(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
-@lru_cache(maxsize=256)
-def _footer_fields(spark: SparkSession, location: str, modified_at: int) -> dict[str, str]:
-    """The fields in a file's footer; ``modified_at`` makes a replaced extract be read again."""
-    return _fields(spark.read.parquet(location).schema)
+def _found_fields(spark: SparkSession, data_dir: str, table: str) -> dict[str, dict[str, str]]:
+    """The fields of each kind of file in the extract, under the location of one such file."""
+    if name := catalog_name(data_dir, table):
+        return {name: _fields(spark.table(quoted(name)).schema)}
+    listed = spark.read.schema(StructType()).parquet(_existing_location(spark, data_dir, table))
+    # The name of a partition folder is read as whatever type is declared for it.
+    declared = _fields(SCHEMAS[table])
+    in_folders = {path: declared.get(path, kind) for path, kind in _fields(listed.schema).items()}
+    schemas = file_schemas(spark, listed.inputFiles())
+    return {file: _fields(schema) | in_folders for file, schema in schemas.items()}
 
 
 def _fields(kind: DataType, path: str = "") -> dict[str, str]:

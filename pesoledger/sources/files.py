@@ -4,11 +4,17 @@ Only bookkeeping goes through here; table data is always read and written by exe
 """
 
 import json
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(location: str) -> str:
+    """The location as a pattern that matches only itself, for Spark's readers."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 class Files:
     """The Hadoop file system that holds ``location``."""
 
@@ -25,12 +31,31 @@ class Files:
     def is_folder(self, location: str) -> bool:
         return self._fs.getFileStatus(self._path(location)).isDirectory()
 
-    def modified_at(self, location: str) -> int:
-        return self._fs.getFileStatus(self._path(location)).getModificationTime()
+    def stamp(self, location: str) -> tuple[int, int]:
+        """A file's size and the time of its last change."""
+        status = self._fs.getFileStatus(self._path(location))
+        return status.getLen(), status.getModificationTime()
+
+    def move(self, location: str, target: str) -> None:
+        """Give a file or folder a new place; raises ``FileExistsError`` if that is taken."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(location), self._path(target)):
+            raise OSError(f"could not move {location} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder, which the caller must have made itself in this run."""
+        self._fs.delete(self._path(folder), True)
 
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
+    def data_sizes(self, folder: str) -> list[int]:
+        """The size of each Parquet file directly in the folder."""
+        pattern = self._path(f"{without_wildcards(folder)}/*.parquet")
+        return [entry.getLen() for entry in self._fs.globStatus(pattern)]
+
     def read_json(self, location: str) -> dict:
         stream = self._fs.open(self._path(location))
         try:

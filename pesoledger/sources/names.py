@@ -1,22 +1,22 @@
 """Second names for tables and views, so that readers need not know who owns them.
 
 A second name is a view that holds no data and looks its target up on every read. A private one
-belongs to the session that made it; a public one is seen by every session of the application.
+belongs to the session that made it. A public one, given by ``Warehouse.publish``, is an entry of the
+catalog and lasts as long as that does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pesoledger.sources.catalog import quoted, read_current
+
+PUBLIC = "public"
+
 
 def publish_private(spark: SparkSession, name: str, target: str) -> None:
     """Let this session read ``target`` as ``name``, replacing any earlier meaning."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS TABLE {quoted(target)}")
 
 
-def publish_public(spark: SparkSession, name: str, target: str) -> None:
-    """Let every session read ``target`` as ``name``, replacing any earlier meaning."""
-    spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {quoted(name)} AS TABLE {quoted(target)}")
-
-
 def reader_session(spark: SparkSession) -> SparkSession:
     """Another session, with this one's present settings but none of its private names."""
     reader = spark.newSession()
@@ -26,25 +26,6 @@ def reader_session(spark: SparkSession) -> SparkSession:
     return reader
 
 
-def read_public(spark: SparkSession, name: str) -> DataFrame:
+def read_public(spark: SparkSession, name: str, namespace: str = PUBLIC) -> DataFrame:
     """The present rows behind a public name."""
-    # A session remembers where a table's files were when it first read them, and does not notice
-    # another session rebuilding it. REFRESH TABLE would need the owner's name for the table.
-    spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
-    return spark.table(quoted(public_name(spark, name)))
-
-
-def public_name(spark: SparkSession, name: str) -> str:
-    """How SQL refers to a public name."""
-    return f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}"
-
-
-def drop_name(spark: SparkSession, name: str) -> None:
-    """Forget the private and the public name, if there is one."""
-    spark.catalog.dropTempView(name)
-    spark.catalog.dropGlobalTempView(name)
-
-
-def quoted(name: str) -> str:
-    """A possibly qualified name, safe to place in a SQL statement."""
-    return ".".join("`" + piece.replace("`", "``") + "`" for piece in name.split("."))
+    return read_current(spark, f"{namespace}.{name}")

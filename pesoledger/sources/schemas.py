@@ -176,3 +176,6 @@ CODED_COLUMNS = {
     },
     "propiedad": {"id_tipo_propiedad": "tipo_propiedad"},
 }
+
+# The same for codes inside lists: the table, its list, the elements' field, and the code list.
+CODED_LIST_FIELDS = (("trabajador", "est_civil", "id_estcivil_est", "estado_civil"),)

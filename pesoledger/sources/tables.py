@@ -5,14 +5,17 @@ every write goes to a new folder, and takes effect when a small record that list
 folders appears under ``_commits``. A writer that stops earlier has changed nothing for readers.
 The record also names the batches taken in so far, which is what makes a retry harmless.
 
-A table has one writer at a time. Nothing is ever deleted here; see ``unused_folders``.
+A table has one writer at a time. Superseded files stay until ``remove_superseded`` or a retention job
+takes them; see ``unused_folders``.
 """
 
 import dataclasses
 import logging
+import math
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 from uuid import uuid4
@@ -24,6 +27,9 @@ from pyspark.sql.types import StructType
 from pesoledger.sources.files import Files
 from pesoledger.sources.schemas import SchemaMismatch
 
+# A part that grows by appends is due to be merged when it lies in more folders than this.
+MAX_PIECES = 16
+
 _PART = "part"
 _DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
 
@@ -39,13 +45,19 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One commit record."""
+    """One commit record.
+
+    ``layout`` is the partition or bucket clause that describes the files to a catalog, and
+    ``origin`` identifies what they are a copy of.
+    """
 
     number: int = 0
     schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     last_row_number: int = 0
+    layout: str = ""
+    origin: str = ""
 
     def includes(self, batch: Batch) -> bool:
         return self.batches.get(batch.source, -1) >= batch.sequence
@@ -62,10 +74,14 @@ class Draft:
 class StoredTable:
     """The table in ``folder``, as of when it was opened or last committed through this object."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, after_commit: Callable[[Self], None] | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self._files = Files(spark, folder)
+        self._after_commit = after_commit
+        self._written: set[str] = set()
         self.version = self._load(self._latest_number())
 
     @property
@@ -83,14 +99,24 @@ class StoredTable:
         """The folders that hold the present rows."""
         return [f"{self.folder}/{path}" for path in self.version.parts.values()]
 
+    @property
+    def is_one_folder(self) -> bool:
+        return len(self.version.parts) == 1 and all(map(_DATA_FOLDER.fullmatch, self.version.parts))
+
+    @property
+    def pieces(self) -> Counter[str]:
+        """In how many folders each part lies."""
+        return Counter(map(_part_of, self.version.parts))
+
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the batch was committed already."""
         return batch is not None and self.version.includes(batch)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or only those of the named parts."""
-        held = self.version.parts
-        return self._scan(self.schema, [held[p] for p in held if parts is None or p in parts])
+        held = self.version.parts.items()
+        wanted = [path for piece, path in held if parts is None or _part_of(piece) in parts]
+        return self._scan(self.schema, wanted)
 
     def read_around(self, batch: Batch) -> tuple[DataFrame, DataFrame]:
         """The rows just before and just after a batch that the table has taken."""
@@ -98,8 +124,11 @@ class StoredTable:
             raise ValueError(f"{self.folder} has not taken {batch}")
         numbers = range(self.version.number + 1)
         first = bisect_left(numbers, True, key=lambda number: self._load(number).includes(batch))
-        before, after = (list(self._load(number).parts.values()) for number in (first - 1, first))
-        return self._scan(self.schema, before), self._scan(self.schema, after)
+        return self.read_version(first - 1), self.read_version(first)
+
+    def read_version(self, number: int) -> DataFrame:
+        """The rows as of an earlier commit, counted from 1, whose files must still be there."""
+        return self._scan(self.schema, list(self._load(number).parts.values()))
 
     def create(self, schema: StructType) -> Self:
         """Create the table empty, unless it exists."""
@@ -126,38 +155,68 @@ class StoredTable:
         replacing: Collection[str] | None = None,
         batch: Batch | None = None,
     ) -> None:
-        """Store the rows in parts named by ``part``, in place of the parts in ``replacing``.
+        """Store the rows in parts, in place of those in ``replacing``; see ``draft_parts``."""
+        if not self.has_taken(batch):
+            self.commit(self.draft_parts(rows, part, replacing), batch)
 
-        Other parts keep their files. Without ``replacing``, no earlier part remains. Part names
-        become folder names and must be plain, such as ``2024-04``.
+    def compact(self, file_bytes: int, order: str) -> None:
+        """Rewrite the appended folders whose files are small as files of about ``file_bytes``.
+
+        The rows, the batches taken and the row numbers stay as they are.
+        """
+        small = {}
+        for path in filter(_DATA_FOLDER.fullmatch, self.version.parts):
+            sizes = self._files.data_sizes(f"{self.folder}/{path}")
+            if sum(sizes) < len(sizes) * file_bytes / 2:
+                small[path] = sizes
+        files = math.ceil(sum(map(sum, small.values())) / file_bytes)
+        if files < sum(map(len, small.values())):
+            rows = self._scan(self.schema, list(small)).repartitionByRange(files, order)
+            path = self._write(rows.sortWithinPartitions(order))
+            kept = {name: at for name, at in self.version.parts.items() if name not in small}
+            self._publish(self._next(parts=kept | {path: path}))
+
+    def draft_parts(
+        self,
+        rows: DataFrame,
+        part: Column,
+        replacing: Collection[str] | None = None,
+        order: Sequence[str] = (),
+    ) -> Draft:
+        """Write the rows in parts named by ``part``, to stand in place of those in ``replacing``.
+
+        Other parts keep their files. If ``replacing`` is empty the rows are added to their parts,
+        and if it is None no earlier part remains. Part names become folder names and must be plain,
+        such as ``2024-04``.
         """
-        if self.has_taken(batch):
-            return
         if replacing is not None and any(map(_DATA_FOLDER.fullmatch, self.version.parts)):
             raise ValueError(f"{self.folder} holds rows that are not stored by part")
         # Rebalancing gathers each part's rows but cuts a large part into several tasks.
-        path = self._write(rows.withColumn(_PART, part).hint("rebalance", _PART), _PART)
+        gathered = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        path = self._write(gathered.sortWithinPartitions(_PART, *order), _PART)
         written = {
-            name.removeprefix(f"{_PART}="): f"{path}/{name}"
+            f"{name.removeprefix(f'{_PART}=')}@{self.version.number + 1}": f"{path}/{name}"
             for name in self._files.names_in(f"{self.folder}/{path}")
             if name.startswith(f"{_PART}=")
         }
-        kept = {}
-        if replacing is not None:
-            if strays := sorted(written.keys() - set(replacing)):
-                raise ValueError(f"rows belong to parts that are not being replaced: {strays}")
-            kept = {name: at for name, at in self.version.parts.items() if name not in replacing}
-        self._publish(self._next(schema=rows.schema.jsonValue(), parts=kept | written), batch)
-
-    def draft_replace(self, rows: DataFrame, partition_by: str | None = None) -> Draft:
+        replaced = set(self.pieces if replacing is None else replacing)
+        if replacing and (strays := sorted(set(map(_part_of, written)) - replaced)):
+            raise ValueError(f"rows belong to parts that are not being replaced: {strays}")
+        kept = {name: at for name, at in self.version.parts.items() if _part_of(name) not in replaced}
+        return Draft(path, self._next(schema=rows.schema.jsonValue(), parts=kept | written))
+
+    def draft_replace(self, rows: DataFrame) -> Draft:
         """Write the rows as the table's next content, without committing."""
-        return self.draft_from(lambda at: self._write_files(rows, at, partition_by), rows.schema)
+        return self.draft_from(rows.write.parquet, rows.schema)
 
-    def draft_from(self, write: Callable[[str], None], schema: StructType) -> Draft:
+    def draft_from(
+        self, write: Callable[[str], None], schema: StructType, layout: str = "", origin: str = ""
+    ) -> Draft:
         """Like ``draft_replace``, with ``write`` filling the new folder that it is given."""
         path = self._new_path()
         write(f"{self.folder}/{path}")
-        return Draft(path, self._next(schema=schema.jsonValue(), parts={path: path}))
+        described = {"schema": schema.jsonValue(), "layout": layout, "origin": origin}
+        return Draft(path, self._next(parts={path: path}, **described))
 
     def draft_insert(
         self, rows: DataFrame, *, truncate: bool = False, number_into: str | None = None
@@ -200,27 +259,33 @@ class StoredTable:
         unused = set(filter(_DATA_FOLDER.fullmatch, names)) - used
         return [f"{self.folder}/{name}" for name in sorted(unused)]
 
+    def remove_superseded(self) -> None:
+        """Delete those of the unused folders that were written through this object.
+
+        Call it when no draft is waiting and no reader still needs an earlier version.
+        """
+        for folder in self._written.intersection(self.unused_folders()):
+            self._files.remove(folder)
+
     def _new_path(self) -> str:
-        return f"v{self.version.number + 1}-{uuid4().hex[:12]}"
+        path = f"v{self.version.number + 1}-{uuid4().hex[:12]}"
+        self._written.add(f"{self.folder}/{path}")
+        return path
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         path = self._new_path()
-        self._write_files(rows, f"{self.folder}/{path}", partition_by)
+        rows.write.parquet(f"{self.folder}/{path}", partitionBy=partition_by)
         return path
 
-    def _write_files(self, rows: DataFrame, location: str, partition_by: str | None) -> None:
-        rows.write.parquet(location, partitionBy=partition_by)
-
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema).where(F.lit(False))
-        return self._read_files(schema, [f"{self.folder}/{path}" for path in paths])
-
-    def _read_files(self, schema: StructType, locations: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*locations)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
+        return rows if _PART in schema.names else rows.drop(_PART)
 
     def _next(self, **changes: object) -> Version:
-        return dataclasses.replace(self.version, number=self.version.number + 1, **changes)
+        changes = {"number": self.version.number + 1, "layout": "", "origin": ""} | changes
+        return dataclasses.replace(self.version, **changes)
 
     def _publish(self, version: Version, batch: Batch | None = None) -> None:
         if batch:
@@ -229,6 +294,8 @@ class StoredTable:
         self._files.create_json(self._record_location(version.number), dataclasses.asdict(version))
         self.version = version
         _log.info("committed version %d of %s, batch %s", version.number, self.folder, batch)
+        if self._after_commit:
+            self._after_commit(self)
 
     def _record_location(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:010d}.json"
@@ -248,3 +315,8 @@ class StoredTable:
         while not is_free(bound):
             bound *= 2
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+
+
+def _part_of(piece: str) -> str:
+    """A part's folders are listed as ``<part>@<version that wrote it>``."""
+    return piece.partition("@")[0]

@@ -1,16 +1,17 @@
 """Where an owner's stored tables live, and the catalog names that lead to them."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from pesoledger.sources.extracts import catalog_name, check_extract, file_location
-from pesoledger.sources.files import Files
-from pesoledger.sources.names import public_name, quoted
-from pesoledger.sources.schemas import SCHEMAS
+from pesoledger.sources import catalog
+from pesoledger.sources.catalog import identifier, quoted
+from pesoledger.sources.extracts import catalog_name, check_extract, file_location, read_extract
+from pesoledger.sources.files import Files, without_wildcards
+from pesoledger.sources.names import PUBLIC
 from pesoledger.sources.scratch import new_scratch_folder
 from pesoledger.sources.tables import StoredTable
 
@@ -19,109 +20,140 @@ from pesoledger.sources.tables import StoredTable
 class Warehouse:
     """A folder of stored tables and the catalog namespace in which they are registered.
 
-    The source extracts are registered apart from them, in ``<namespace>_sources``.
+    The source extracts are registered apart from them, in ``<namespace>_sources``, and public names
+    in the namespace ``public``.
     """
 
     spark: SparkSession
     folder: str
     namespace: str = "pesoledger"
+    public: str = PUBLIC
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """An empty warehouse in the shared folder, for a run that should meet no earlier state."""
-        return cls(spark, new_scratch_folder(spark), f"scratch_{uuid4().hex[:12]}")
+        """An empty warehouse in the shared folder, for a run that should meet no earlier state.
+
+        It has public names of its own, so a trial cannot take over those that readers use.
+        """
+        namespace = f"scratch_{uuid4().hex[:12]}"
+        return cls(spark, new_scratch_folder(spark), namespace, f"{namespace}_public")
 
     def table(self, name: str) -> StoredTable:
-        """The stored table of that name, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.folder}/{name}")
+        """The stored table of that name, which need not exist yet.
+
+        Its qualified name follows every commit. Opening it catches the name up, should a job have
+        stopped between the two or the catalog be a new one.
+        """
+        table = StoredTable(self.spark, f"{self.folder}/{name}", partial(self._register, name))
+        if table.exists:
+            self._register(name, table)
+        return table
 
     def qualified(self, name: str) -> str:
-        return f"{self.namespace}.{name}"
+        """The catalog name of a table or view; a table in a subfolder has ``_`` for the slash."""
+        return f"{self.namespace}.{name.replace('/', '_')}"
+
+    def read(self, name: str, reader: SparkSession | None = None) -> DataFrame:
+        """A table or view by its qualified name, in this session or the reader's."""
+        return (reader or self.spark).table(quoted(self.qualified(name)))
 
     def rebuild(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace or create a table, register it, and read it back by its qualified name."""
-        table, qualified = self.table(name), self.qualified(name)
-        table.commit(table.draft_replace(rows, partition_by))
+        """Replace or create a table, and read it back by its qualified name."""
+        table = self.table(name)
         layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        self._register(qualified, rows.schema, *table.locations, layout)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(quoted(qualified))
-        return self.spark.table(quoted(qualified))
+        write = partial(rows.write.parquet, partitionBy=partition_by)
+        table.commit(table.draft_from(write, rows.schema, layout))
+        return self.read(name)
 
-    def rebuild_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    def rebuild_bucketed(
+        self, name: str, rows: DataFrame, key: str, buckets: int, origin: str = ""
+    ) -> DataFrame:
         """Like ``rebuild``, in buckets of ``key``; tables bucketed alike join without a shuffle."""
-        table, qualified = self.table(name), self.qualified(name)
+        table = self.table(name)
 
         def write_buckets(location: str) -> None:
             # Spark writes buckets only for a catalog table, so one stands in until they are done.
-            stand_in = quoted(f"{qualified}_{uuid4().hex[:12]}")
-            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-            writer.saveAsTable(stand_in, "parquet", path=self._absolute(location))
-            self._unregister(stand_in)
+            stand_in = self._placed(f"{self.qualified(name)}_{uuid4().hex[:12]}")
+            writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
+            path = Files(self.spark, location).absolute(location)
+            writer.saveAsTable(quoted(stand_in), "parquet", path=path)
+            catalog.drop_external(self.spark, stand_in, catalog.describe(self.spark, stand_in))
 
-        self._create_namespace(self.namespace)
-        table.commit(table.draft_from(write_buckets, rows.schema))
         layout = f"CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets:d} BUCKETS"
-        self._register(qualified, rows.schema, *table.locations, layout)
-        return self.spark.table(quoted(qualified))
+        table.commit(table.draft_from(write_buckets, rows.schema, layout, origin))
+        return self.read(name)
 
-    def analysed(self, name: str) -> DataFrame:
-        """A rebuilt table, after recording its row count and column statistics in the catalog."""
+    def analyse(self, name: str) -> None:
+        """Record a rebuilt table's row count and column statistics in the catalog."""
         table = quoted(self.qualified(name))
         self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
-        return self.spark.table(table)
 
-    def register_extract(self, data_dir: str, table: str) -> str:
-        """Check an extract's types and return its catalog name, giving it one if it has none."""
-        check_extract(self.spark, data_dir, table, exact_types=True)
-        if known := catalog_name(data_dir, table):
-            return known
-        qualified = f"{self.namespace}_sources.{table}"
-        self._register(qualified, SCHEMAS[table], file_location(data_dir, table))
-        return qualified
+    def register_extract(self, data_dir: str, table: str, exact_types: bool = False) -> str:
+        """Check an extract and return its lasting catalog name, giving it one if it has none.
 
-    def create_view(self, name: str, rows: DataFrame) -> str:
-        """Create or replace a view that lasts as long as the application, and return its name."""
-        rows.createOrReplaceGlobalTempView(quoted(self._view_name(name)))
-        return public_name(self.spark, self._view_name(name))
+        No data is copied, except that of a temporary view, which nothing lasting can refer to.
+        """
+        schema = check_extract(self.spark, data_dir, table, exact_types)
+        if known := catalog_name(data_dir, table):
+            if not self.spark.catalog.getTable(quoted(known)).isTemporary:
+                return known
+            self.rebuild(f"copies/{table}", read_extract(self.spark, data_dir, table))
+            return self.qualified(f"copies/{table}")
+        name = self._placed(f"{self.namespace}_sources.{table}")
+        if self.spark.catalog.tableExists(quoted(name)):
+            self.spark.catalog.refreshTable(quoted(name))
+        catalog.define_table(self.spark, name, schema, file_location(data_dir, table))
+        return name
+
+    def create_view(self, name: str, query: str, **relations: str) -> str:
+        """Create or replace a view, and return its qualified name.
+
+        The query refers to each of the registered ``relations`` by its keyword in braces. The view
+        holds no rows and no list of files, so it shows what they hold when it is read.
+        """
+        text = query.format(**{key: quoted(relation) for key, relation in relations.items()})
+        catalog.define_view(self.spark, self._placed(self.qualified(name)), text, relations.values())
+        return self.qualified(name)
 
     def drop_view(self, name: str) -> None:
         """Drop a view made by ``create_view``, if there is one."""
-        self.spark.catalog.dropGlobalTempView(self._view_name(name))
-
-    def create_sql_view(self, name: str, query: str) -> str:
-        """Create or replace a lasting catalog view over registered tables, and return its name."""
-        self._create_namespace(self.namespace)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.qualified(name))} AS {query}")
-        return self.qualified(name)
-
-    def _view_name(self, name: str) -> str:
-        return f"{self.namespace}__{name}"
-
-    def _register(self, name: str, schema: StructType, location: str, layout: str = "") -> None:
-        """Point the external table of that qualified name at the files."""
-        self._create_namespace(name.rpartition(".")[0])
-        self._unregister(quoted(name))
-        self.spark.sql(
-            f"CREATE TABLE {quoted(name)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{layout} {self._location_clause(location)}"
-        )
-
-    def _unregister(self, table: str) -> None:
-        """Drop an external table, which leaves its files alone; any other kind is not ours."""
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {table}")
-
-    def _create_namespace(self, namespace: str) -> None:
-        home = self._location_clause(f"{self.folder}/_namespaces/{namespace}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} {home}")
-
-    def _location_clause(self, location: str) -> str:
-        escaped = self._absolute(location).replace("\\", "\\\\").replace("'", "\\'")
-        return f"LOCATION '{escaped}'"
-
-    def _absolute(self, location: str) -> str:
-        """The catalog would resolve a relative path against its own folder."""
-        return Files(self.spark, location).absolute(location)
+        self.spark.sql(f"DROP VIEW IF EXISTS {quoted(self.qualified(name))}")
+
+    def publish(self, name: str, target: str) -> str:
+        """Give ``target`` a public name, in place of any earlier meaning, and return it in full."""
+        public = self._placed(f"{self.public}.{name}")
+        catalog.define_view(self.spark, public, f"SELECT * FROM {quoted(target)}", [target])
+        return public
+
+    def drop_names(self, name: str) -> None:
+        """Forget the private and the public name, if there is one."""
+        self.spark.catalog.dropTempView(name)
+        self.spark.sql(f"DROP VIEW IF EXISTS {quoted(f'{self.public}.{name}')}")
+
+    def _register(self, name: str, table: StoredTable) -> None:
+        """Name a table in one folder as an external table, and any other as a view of its folders.
+
+        A name that is a view stays one, so that it never has to be dropped.
+        """
+        qualified, layout = self._placed(self.qualified(name)), table.version.layout
+        is_view = catalog.describe(self.spark, qualified).get("type") == "VIEW"
+        if table.is_one_folder and not is_view:
+            catalog.define_table(self.spark, qualified, table.schema, *table.locations, layout)
+        else:
+            catalog.define_view(self.spark, qualified, _listing_query(table))
+
+    def _placed(self, name: str) -> str:
+        """The qualified name, once its namespace exists."""
+        namespace = name.rpartition(".")[0]
+        catalog.create_namespace(self.spark, namespace, f"{self.folder}/_namespaces/{namespace}")
+        return name
+
+
+def _listing_query(table: StoredTable) -> str:
+    """SQL for the rows in the table's present folders."""
+    if not table.locations:
+        row = f"STRUCT<{table.schema.toNullable().toDDL()}>"
+        return f"SELECT inline(CAST(array() AS ARRAY<{row}>))"
+    home = without_wildcards(Files(table.spark, table.folder).absolute(table.folder))
+    folders = f"{home}/{{{','.join(table.version.parts.values())}}}"
+    return f"SELECT {', '.join(map(identifier, table.schema.names))} FROM parquet.{identifier(folders)}"

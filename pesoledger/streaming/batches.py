@@ -3,9 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pesoledger.operators.skew import fits_broadcast
 from pesoledger.sources.tables import Batch, StoredTable
 
 
@@ -33,18 +31,3 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def related_history(history: StoredTable, arrived: DataFrame, key: str) -> DataFrame:
-    """The stored rows that share an integer ``key``, or a null one, with the arrived rows.
-
-    As keys rise roughly in order of arrival, file statistics skip the history outside their range.
-    A batch that is small enough to broadcast picks its rows from the rest without a shuffle. For a
-    larger one the whole range is returned, and the caller's join has to narrow it.
-    """
-    keys = arrived.select(F.col(key).alias("_arrived"))
-    low, high = keys.agg(F.min("_arrived"), F.max("_arrived")).first()
-    near = history.read().where(F.col(key).isNull() | F.col(key).between(low, high))
-    if not fits_broadcast(keys):
-        return near
-    return near.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("_arrived")), "left_semi")

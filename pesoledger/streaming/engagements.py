@@ -8,16 +8,38 @@ from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import epoch_second
 from pesoledger.functions.money import whole
+from pesoledger.operators.rollup import PartialResults
 from pesoledger.plans.fee_history import RUNNING_FEES, running_fees, running_mean_fee
 from pesoledger.reports.companies import PREMIUM_ABOVE
-from pesoledger.sources.extracts import read_extract, stream_extract
+from pesoledger.sources.extracts import stream_extract
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
-from pesoledger.streaming.batches import catch_up, related_history
+from pesoledger.streaming.batches import catch_up
+from pesoledger.streaming.history import History
 
 # A company turns premium with this engagement, counted in order of their ends.
 DECIDING_ENGAGEMENT = PREMIUM_ABOVE + 1
 
+# Per company, its engagements and the few earliest ends that can decide its tier.
+PROGRESS = PartialResults(
+    "cod_empresa",
+    {
+        "engagements": "sum(engagements)",
+        "ends": f"slice(sort_array(flatten(collect_list(ends))), 1, {DECIDING_ENGAGEMENT})",
+    },
+)
+
+PREMIUM_COMPANIES = f"""
+SELECT bigint(cod_empresa) AS cod_empresa, nomempresa, engagements,
+    try_element_at(ends, {DECIDING_ENGAGEMENT}) AS premium_since
+FROM ({PROGRESS.query})
+JOIN {{companies}} USING (cod_empresa)
+WHERE engagements > {PREMIUM_ABOVE}
+"""
+
+# Engagements are remembered in blocks of this much booking time. It is fixed for a table's life.
+SECONDS_PER_BLOCK = 91 * 24 * 3600
+
 
 def stream_monthly_fees(
     spark: SparkSession,
@@ -55,70 +77,50 @@ def stream_premium_companies(
     An engagement that is sent again, however much later, counts once.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    premium = warehouse.table("premium_companies")
-    apply = partial(
-        _promote_batch,
-        warehouse.table("premium_companies/seen"),
-        warehouse.table("premium_companies/progress"),
-        premium,
-        read_extract(spark, data_dir, "empresa"),
+    progress = warehouse.table("company_progress")
+    seen = History(StoredTable(spark, f"{progress.folder}/seen"), "booked_second", SECONDS_PER_BLOCK)
+    companies = warehouse.register_extract(data_dir, "empresa")
+    engagements = stream_extract(spark, data_dir, "asesoria", files_per_batch)
+    catch_up(engagements, progress, partial(_count_batch, seen, progress))
+    warehouse.create_view(
+        "premium_companies",
+        PREMIUM_COMPANIES,
+        partials=warehouse.qualified("company_progress"),
+        companies=companies,
     )
-    catch_up(stream_extract(spark, data_dir, "asesoria", files_per_batch), premium, apply)
-    return premium.read()
+    return warehouse.read("premium_companies")
 
 
-def _promote_batch(
-    seen: StoredTable,
-    progress: StoredTable,
-    premium: StoredTable,
-    companies: DataFrame,
-    engagements: DataFrame,
-    batch: Batch,
-) -> None:
-    """Count the batch's new engagements toward their companies and list the premium ones again.
+def _count_batch(seen: History, progress: StoredTable, engagements: DataFrame, batch: Batch) -> None:
+    """Count the batch's new engagements toward their companies; no other company is touched.
 
     ``seen`` is committed last, so a replay finds the same engagements to be new.
     """
-    if seen.has_taken(batch):
+    if seen.table.has_taken(batch):
         return
     # As a number, because Spark does not skip files by a zoneless timestamp.
-    dated = engagements.withColumn("booked_second", epoch_second("fecha_registro"))
+    dated = engagements.withColumn(seen.key, epoch_second("fecha_registro"))
     new = dated.distinct()
-    if seen.create(dated.schema).locations:
-        old = related_history(seen, dated, "booked_second")
+    if seen.table.locations:
+        old = seen.related(new, on=engagements.columns)
         same = reduce(and_, (new[name].eqNullSafe(old[name]) for name in engagements.columns))
         new = new.join(old, same, "left_anti")
-    draft = seen.draft_insert(new.sortWithinPartitions("booked_second"))
-
-    progress.replace(_advanced(progress, seen.read_draft(draft)), batch)
-    listed = progress.read().where(F.col("engagements") > PREMIUM_ABOVE)
-    since = F.try_element_at("earliest_ends", F.lit(DECIDING_ENGAGEMENT))
-    premium.replace(
-        listed.join(companies, "cod_empresa").select(
-            "cod_empresa", "nomempresa", "engagements", since.alias("premium_since")
-        ),
-        batch,
-    )
+    draft = seen.draft(new)
+    PROGRESS.add(progress, _progress_of(seen.table.read_draft(draft)), batch)
     seen.commit(draft, batch)
 
 
-def _advanced(progress: StoredTable, new: DataFrame) -> DataFrame:
-    """Per company, its engagements so far and the few earliest ends that can decide its tier."""
-    new = new.where(F.col("cod_empresa").isNotNull())
-    counts = new.select("cod_empresa", F.lit(1).cast("long").alias("engagements"))
-    ends = new.select("cod_empresa", "fin_asesoria").where(F.col("fin_asesoria").isNotNull())
-    if progress.exists:
-        stored = progress.read()
-        counts = counts.union(stored.select("cod_empresa", "engagements"))
-        ends = ends.union(stored.select("cod_empresa", F.explode("earliest_ends")))
-
+def _progress_of(engagements: DataFrame) -> DataFrame:
+    """The summary of some engagements, in the form that ``PROGRESS`` merges."""
+    engagements = engagements.where(F.col("cod_empresa").isNotNull())
     # Spark applies this limit before the shuffle too, so a large client sends a few rows per task.
     place = F.row_number().over(Window.partitionBy("cod_empresa").orderBy("fin_asesoria"))
     earliest = (
-        ends.withColumn("place", place)
+        engagements.where(F.col("fin_asesoria").isNotNull())
+        .withColumn("place", place)
         .where(F.col("place") <= DECIDING_ENGAGEMENT)
         .groupBy("cod_empresa")
-        .agg(F.sort_array(F.collect_list("fin_asesoria")).alias("earliest_ends"))
+        .agg(F.sort_array(F.collect_list("fin_asesoria")).alias("ends"))
     )
-    totals = counts.groupBy("cod_empresa").agg(F.sum("engagements").alias("engagements"))
-    return totals.join(earliest, "cod_empresa", "left")
+    counts = engagements.groupBy("cod_empresa").agg(F.count("*").alias("engagements"))
+    return counts.join(earliest, "cod_empresa", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import month_of
 from pesoledger.functions.money import whole
-from pesoledger.operators.rollup import Rollup
+from pesoledger.operators.rollup import PartialResults, Rollup
 from pesoledger.reports.tickets import (
     booked_per_ticket,
     commission_totals,
@@ -17,9 +17,13 @@ from pesoledger.reports.tickets import (
 from pesoledger.sources.extracts import stream_extract
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
-from pesoledger.streaming.batches import catch_up, related_history
+from pesoledger.streaming.batches import catch_up
+from pesoledger.streaming.history import History
 
-TOP_TICKETS = Rollup(keys=("numrut_t",), merges={"tickets": F.sum, "top": F.max})
+TOP_TICKETS = PartialResults("numrut_t", {"tickets": "sum(tickets)", "top": "max(top)"})
+
+# So many neighbouring ticket numbers are remembered together. It is fixed for a table's life.
+TICKETS_PER_BLOCK = 2**24
 
 COMMISSION_TOTALS = Rollup(
     keys=("numrut_t", "sale_month"),
@@ -36,23 +40,25 @@ def stream_largest_ticket(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Keep each seller's number of tickets, largest ticket and the bonus it earns current."""
-    table = (warehouse or Warehouse.scratch(spark)).table("top_tickets")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = warehouse.table("top_ticket_batches")
 
-    def merge(tickets: DataFrame, batch: Batch) -> None:
+    def add(tickets: DataFrame, batch: Batch) -> None:
         best = tickets.groupBy("numrut_t").agg(
             F.count("*").alias("tickets"), top_ticket().alias("top")
         )
-        TOP_TICKETS.merge(table, best, batch)
+        priced = F.col("top").withField("bonus", whole(ticket_bonus("top.monto_ticket")))
+        TOP_TICKETS.add(table, best.withColumn("top", priced), batch)
 
     sales = stream_extract(spark, data_dir, "tickets_concierto", files_per_batch)
-    catch_up(sales.where(F.col("numrut_t").isNotNull()).drop("fecha_ticket"), table, merge)
-    return table.read().select(
-        "numrut_t",
-        "tickets",
-        "top.nro_ticket",
-        "top.monto_ticket",
-        whole(ticket_bonus("top.monto_ticket")).alias("bonus"),
+    catch_up(sales.where(F.col("numrut_t").isNotNull()).drop("fecha_ticket"), table, add)
+    columns = "numrut_t, tickets, top.nro_ticket, top.monto_ticket, top.bonus"
+    warehouse.create_view(
+        "top_tickets",
+        f"SELECT {columns} FROM ({TOP_TICKETS.query})",
+        partials=warehouse.qualified("top_ticket_batches"),
     )
+    return warehouse.read("top_tickets")
 
 
 def stream_ticket_commissions(
@@ -71,26 +77,30 @@ def stream_ticket_commissions(
         commissions.withColumn("is_sale", F.lit(False)), allowMissingColumns=True
     )
     totals = warehouse.table("commission_totals")
-    apply = partial(_pair_batch, warehouse.table("commission_totals/arrivals"), totals)
+    arrivals = StoredTable(spark, f"{totals.folder}/arrivals")
+    apply = partial(_pair_batch, History(arrivals, "nro_ticket", TICKETS_PER_BLOCK), totals)
     catch_up(events.where(F.col("nro_ticket").isNotNull()), totals, apply)
     return totals.read()
 
 
-def _pair_batch(history: StoredTable, totals: StoredTable, events: DataFrame, batch: Batch) -> None:
+def _pair_batch(history: History, totals: StoredTable, events: DataFrame, batch: Batch) -> None:
     """Add the pairs that this batch completes to the totals, then remember what it brought.
 
-    The history is committed last, so a replay pairs the batch with the same earlier rows.
+    Commissions are remembered as their count and sum per ticket. The history is committed last, so
+    a replay pairs the batch with the same earlier rows.
     """
-    if history.has_taken(batch):
+    if history.table.has_taken(batch):
         return
-    draft = history.create(events.schema).draft_insert(events)
-    arrived = history.read_draft(draft)
-    sales, commissions = _split(arrived)
-    booked = booked_per_ticket(commissions)
+    is_sale = F.col("is_sale")
+    summed = booked_per_ticket(events.where(~is_sale)).withColumn("is_sale", F.lit(False))
+    sold = events.where(is_sale).drop("valor_comision")
+    draft = history.draft(sold.unionByName(summed, allowMissingColumns=True))
+    arrived = history.table.read_draft(draft)
+    sales, booked = _split(arrived)
     pairs = sales.join(booked, "nro_ticket")
-    if history.locations:
-        old_sales, old_commissions = _split(related_history(history, arrived, "nro_ticket"))
-        pairs = pairs.union(sales.join(booked_per_ticket(old_commissions), "nro_ticket"))
+    if history.table.locations:
+        old_sales, old_booked = _split(history.related(arrived))
+        pairs = pairs.union(sales.join(old_booked, "nro_ticket"))
         pairs = pairs.union(old_sales.join(booked, "nro_ticket"))
 
     summary = pairs.groupBy(*COMMISSION_TOTALS.keys).agg(*commission_totals())
@@ -98,6 +108,7 @@ def _pair_batch(history: StoredTable, totals: StoredTable, events: DataFrame, ba
     history.commit(draft, batch)
 
 
-def _split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sales and the commissions among the events."""
-    return events.where("is_sale"), events.where(~F.col("is_sale"))
+def _split(remembered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales, and the commissions booked per ticket."""
+    booked = remembered.where(~F.col("is_sale")).select("nro_ticket", "bookings", "commission")
+    return remembered.where("is_sale").drop("bookings", "commission"), booked

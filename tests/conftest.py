@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from pesoledger.jobs import JOBS
 from pesoledger.operators import skew
 from pesoledger.session import build_session
 from pesoledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.cases import CODES
 from tests.support import write_extracts
 
 # Every example is a Spark job over a whole list of values, so a few go a long way.
@@ -83,6 +85,17 @@ def extracts(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     return lambda **tables: write_extracts(tmp_path_factory.mktemp("extracts"), tables)
 
 
+@pytest.fixture
+def run(spark: SparkSession, extracts: Callable[..., str]) -> Callable[..., DataFrame]:
+    """Runs a job over the given rows and the code lists of the hand-worked cases."""
+
+    def run_job(name, parameters=None, more_codes=(), **tables):
+        data_dir = extracts(catalogo=[*CODES, *more_codes], **tables)
+        return JOBS[name](spark, data_dir, **parameters or {})
+
+    return run_job
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), "owner")

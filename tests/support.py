@@ -128,20 +128,39 @@ def plan_of(rows: DataFrame) -> str:
 @contextmanager
 def only_scalable_steps(spark: SparkSession) -> Iterator[None]:
     """Check the physical plan of every query that runs in the block, writes included."""
-
-    def executions() -> list:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        recorded = spark._jsparkSession.sharedState().statusStore().executionsList()
-        return [recorded.apply(position) for position in range(recorded.size())]
-
-    newest = max((each.executionId() for each in executions()), default=-1)
-    yield
-    plans = [each.physicalPlanDescription() for each in executions() if each.executionId() > newest]
+    with _executions(spark) as executions:
+        yield
+    plans = [each.physicalPlanDescription() for each in executions]
     assert plans
     for step, sign in UNSCALABLE_STEPS.items():
         assert not any(re.search(sign, plan) for plan in plans), step
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the list has the rows that each file scan in the block handed on."""
+    counts = []
+    with _executions(spark) as executions:
+        yield counts
+    store = spark._jsparkSession.sharedState().statusStore()
+    for number in (each.executionId() for each in executions):
+        drawing = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+        scans = re.findall(r"<b>Scan parquet[^\"]*?number of output rows: ([\d,]+)", drawing)
+        counts += [int(rows.replace(",", "")) for rows in scans]
+
+
+@contextmanager
+def _executions(spark: SparkSession) -> Iterator[list]:
+    def recorded() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(position) for position in range(listed.size())]
+
+    newest, during = max((each.executionId() for each in recorded()), default=-1), []
+    yield during
+    during += [each for each in recorded() if each.executionId() > newest]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -7,8 +7,7 @@ import pytest
 from pesoledger import cli
 from pesoledger.jobs import JOBS, check_sql
 from pesoledger.reports.headings import HEADINGS
-from pesoledger.sources.delimited import DelimitedExport
-from pesoledger.sources.tables import StoredTable
+from pesoledger.sources.delivery import DelimitedExport
 from tests.support import duck, values
 
 
@@ -46,9 +45,9 @@ def test_a_job_prints_its_result(spark, extracts, capsys):
 def test_a_job_exports_its_result(spark, extracts, tmp_path, capsys):
     data_dir = extracts(producto=[(1, "zapato", 2, 50, 100, "i")])
     cli.main(["stock_alerts", data_dir, "--rate", "900.5", "--csv", str(tmp_path)])
-    export = DelimitedExport(spark, str(tmp_path))
+    export = DelimitedExport(spark, str(tmp_path), "stock_alerts")
     assert values(export.read(), "Compra en pesos") == ["$1,801 PESOS"]
-    assert capsys.readouterr().out.split() == export.locations
+    assert capsys.readouterr().out.split() == [export.location]
 
 
 def test_a_job_keeps_its_tables_in_the_named_warehouse(spark, extracts, tmp_path):
@@ -56,7 +55,7 @@ def test_a_job_keeps_its_tables_in_the_named_warehouse(spark, extracts, tmp_path
     kept = ["--warehouse", str(tmp_path / "tables"), "--namespace", "biblioteca"]
     cli.main(["book_utilisation", data_dir, *kept, "--parquet", str(tmp_path / "result")])
     assert values(spark.table("biblioteca.book_utilisation"), "libroid") == [1]
-    assert values(StoredTable(spark, str(tmp_path / "result")).read(), "libroid") == [1]
+    assert values(spark.read.parquet(f"{tmp_path}/result/book_utilisation"), "libroid") == [1]
 
 
 def test_no_result_has_two_columns_under_one_heading(empty):

@@ -3,6 +3,7 @@
 import csv
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -11,17 +12,17 @@ from pyspark.errors import PySparkException
 from pesoledger.functions.dates import REPORT_DATE
 from pesoledger.jobs import JOBS, check_sql
 from pesoledger.plans import bonus_detail, consulting_close, deliveries, fee_history, registration
-from pesoledger.plans.ticket_ledger import append_load, ticket_ledger_append
-from pesoledger.quality.printing import FIXED_FIELDS, field_overflow_audit
+from pesoledger.plans.ticket_ledger import append_load, ticket_ledger_append, ticket_ledger_compaction
+from pesoledger.quality.printing import field_overflow_audit
 from pesoledger.reports.headings import HEADINGS
 from pesoledger.reports.raises import apply_salary_raise, salary_raise_changes
 from pesoledger.reports.staff import pay_statement
-from pesoledger.sources.delimited import DelimitedExport
+from pesoledger.sources.delivery import DelimitedExport
 from pesoledger.sources.names import read_public
 from pesoledger.sources.schemas import SCHEMAS, SchemaMismatch
-from pesoledger.sources.tables import StoredTable
+from pesoledger.sources.tables import Batch
 from tests.stopping import Stopped, stopping
-from tests.support import add_file, assert_same_as_sql, bag, duck, keyed, values
+from tests.support import add_file, assert_same_as_sql, bag, duck, keyed, plan_of, values
 
 BONUS_SQL = check_sql(bonus_detail.bonus_load, "bonus_details")
 
@@ -63,7 +64,59 @@ def test_ticket_ledger(spark, any_extracts, warehouse):
 
     assert bag(ticket_ledger_append(spark, any_extracts, warehouse=warehouse)) == bag(ledger)
     with pytest.raises(SchemaMismatch, match="no column id"):
-        append_load(warehouse, 3, spark.range(1))
+        append_load(warehouse.table("ticket_ledger"), Batch("by hand"), spark.range(1))
+
+
+def test_each_later_run_appends_the_new_files_as_the_next_load(spark, extracts, warehouse):
+    data_dir = extracts(tickets_concierto=[(1, 7, 10, "2024-12-31"), (2, 7, 10, "2025-01-01")])
+    first = ticket_ledger_append(spark, data_dir, warehouse=warehouse)
+    add_file(data_dir, "tickets_concierto", [(3, 7, 10, "2021-01-01"), (4, 7, 10, None)])
+    for _ in range(2):
+        ledger = ticket_ledger_append(spark, data_dir, warehouse=warehouse)
+    assert keyed(ledger, "nro_ticket", "load_no") == {1: 1, 2: 2, 3: 3, 4: 3}
+    assert min(values(ledger.where("load_no = 3"), "num")) > max(values(first, "num"))
+    assert bag(spark.newSession().table("owner.ticket_ledger")) == bag(ledger)
+
+
+def test_compaction_changes_no_total_and_frees_the_small_files(spark, any_extracts, warehouse):
+    totals = ticket_ledger_compaction(spark, any_extracts, warehouse=warehouse)
+    sql = check_sql(ticket_ledger_compaction, "ledger_load_totals")
+    assert_same_as_sql(totals.drop("first_num", "last_num"), sql, any_extracts)
+    numbers = sorted(values(totals, "stage", "load_no", "first_num", "last_num"))
+    before, after = ([row[1:] for row in numbers if row[0] == at] for at in ("before", "after"))
+    assert before == after[:5]
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(after))
+    assert len(list(Path(warehouse.folder, "ticket_ledger").rglob("*.parquet"))) == 2
+
+
+@pytest.mark.parametrize("commits", [6, 7, 8])
+def test_a_stop_around_the_compaction_loses_no_row(spark, small_sample, warehouse, commits):
+    with stopping(after_commits=commits), pytest.raises(Stopped):
+        ticket_ledger_compaction(spark, small_sample, warehouse=warehouse)
+    left_behind = set(Path(warehouse.folder).rglob("*.parquet"))
+    totals = ticket_ledger_compaction(spark, small_sample, warehouse=warehouse)
+    sql = check_sql(ticket_ledger_compaction, "ledger_load_totals")
+    assert_same_as_sql(totals.drop("first_num", "last_num"), sql, small_sample)
+    assert all(file.exists() for file in left_behind)
+
+
+def test_a_refresh_restates_the_reports_and_raises_nobody_again(spark, extracts, warehouse):
+    data_dir = extracts(
+        catalogo=[("profesion", 1), ("comuna_ciudad", 1)],
+        trabajador=[{"numrut": 1, "sueldo_base": 1000, "cod_profesion": 1, "id_ciudad": 1}],
+        asesoria=[(1, None, 5, "2024-03-01"), (1, None, 10, "2024-04-01")],
+    )
+    with pytest.raises(ValueError, match="not finished"):
+        consulting_close.refresh_close(warehouse, data_dir, REPORT_DATE)
+    consulting_close.run_close(warehouse, data_dir, REPORT_DATE)
+    add_file(data_dir, "asesoria", [(1, None, 10**6, "2024-03-02"), (1, None, 90, "2024-04-30")])
+    for _ in range(2):
+        consulting_close.refresh_close(warehouse, data_dir, REPORT_DATE)
+        reader = spark.newSession()
+        assert values(reader.table("owner.close_2024_april"), "total_fee") == [100]
+        assert values(reader.table("owner.close_2024_before")) == [(1, None, 5, 1000)]
+        assert values(reader.table("owner.close_2024_after")) == [(1, None, 1_000_005, 1100)]
+        assert values(reader.table("owner.staff"), "sueldo_base") == [1100]
 
 
 @pytest.mark.parametrize("commits", range(7))
@@ -130,7 +183,7 @@ def test_rebuilding_a_month_touches_no_other_months_files(spark, extracts, wareh
     assert "2024-03-01" in kept
 
 
-@pytest.mark.parametrize("commits", range(3))
+@pytest.mark.parametrize("commits", range(4))
 def test_fee_batches_merge_once_after_a_stop(spark, awkward, warehouse, commits):
     with stopping(after_commits=commits), pytest.raises(Stopped):
         fee_history.fee_summary_upsert(spark, awkward, warehouse=warehouse)
@@ -138,6 +191,68 @@ def test_fee_batches_merge_once_after_a_stop(spark, awkward, warehouse, commits)
     assert_same_as_sql(merged, check_sql(fee_history.fee_summary_upsert), awkward)
 
 
+@pytest.mark.parametrize("booked", ["2025-07-01", "2021-01-01", None])
+def test_a_later_run_merges_new_bookings_once(spark, extracts, warehouse, booked):
+    data_dir = extracts(asesoria=[(1, None, 10, "2024-03-01", "2024-03-01")])
+    fee_history.fee_summary_upsert(spark, data_dir, warehouse=warehouse)
+    add_file(data_dir, "asesoria", [(1, None, 90, "2024-03-31", booked)])
+    later = {"opening": datetime(2025, 6, 1), "closing": datetime(2026, 1, 1)}
+    for dates in (later, later, {}):
+        merged = fee_history.fee_summary_upsert(spark, data_dir, warehouse=warehouse, **dates)
+        assert values(merged) == [(date(2024, 3, 1), 1, 2, 100, 50)]
+
+
+def test_new_bookings_are_found_in_a_catalog_table_too(spark, extracts, warehouse):
+    data_dir = extracts(asesoria=[(1, None, 10, "2024-03-01")])
+    for total in (10, 20):
+        warehouse.register_extract(data_dir, "asesoria")
+        merged = fee_history.fee_summary_upsert(spark, "catalog:owner_sources", warehouse=warehouse)
+        assert values(merged, "total_fee") == [total]
+        add_file(data_dir, "asesoria", [(1, None, 10, "2024-03-01")])
+
+
+def test_a_fee_batch_may_not_overlap_a_committed_one(spark, small_sample, warehouse):
+    with stopping(after_commits=2), pytest.raises(Stopped):
+        fee_history.fee_summary_upsert(spark, small_sample, warehouse=warehouse)
+    with pytest.raises(ValueError, match="2024-06-01T00:00:00 overlaps .*2024-05-01"):
+        fee_history.fee_summary_upsert(
+            spark, small_sample, opening=datetime(2024, 6, 1), warehouse=warehouse
+        )
+
+
+def test_a_rewritten_extract_is_not_merged_a_second_time(spark, extracts, warehouse):
+    engagements = [(1, None, 10, "2024-03-01")]
+    fee_history.fee_summary_upsert(spark, extracts(asesoria=engagements), warehouse=warehouse)
+    with pytest.raises(ValueError, match="000.parquet was taken .* changed or gone"):
+        fee_history.fee_summary_upsert(spark, extracts(asesoria=engagements), warehouse=warehouse)
+
+
+def test_a_plain_csv_reader_finds_each_product_once_after_two_exports(spark, extracts, tmp_path):
+    for products in ([(1, "a"), (2, "b")], [(2, "b"), (3, "c")]):
+        data_dir = extracts(producto=products)
+        deliveries.product_report_export(spark, data_dir, output_dir=str(tmp_path))
+    files = (tmp_path / "products").rglob("*.csv")
+    lines = [line for file in files for line in file.read_text(encoding="utf-8").splitlines()[1:]]
+    assert sorted(lines) == ["2,b,,,", "3,c,,,"]
+
+
+def test_validated_invoices_are_stored_whole_and_replaced(spark, extracts, warehouse):
+    sound, undated = (1, datetime(2024, 1, 1), "1-9", 100, 19, 119, 2), (2, None, "1-9", 1, 1, 2, 3)
+    for invoices in ([(8, *sound[1:]), (9,)], [sound, undated]):
+        JOBS["invoice_validated_load"](spark, extracts(factura=invoices), warehouse=warehouse)
+    reader = spark.newSession()
+    assert values(reader.table("owner.invoices_accepted")) == [sound]
+    assert values(reader.table("owner.invoices_quarantined")) == [(*undated, "no_date")]
+
+
+def test_loan_statistics_are_stored_and_replaced(spark, extracts, warehouse):
+    for loans in ([(1, 1)], [(1, 5), (2, 5), (3, None), (4, -1)]):
+        JOBS["loan_table_stats"](spark, extracts(prestamo=loans), warehouse=warehouse)
+    stored = values(spark.newSession().table("owner.loan_statistics"))
+    assert len(stored) == 6
+    assert ("libroid", 4, 1, 2, -1, 5, None, None) in stored
+
+
 def test_loading_the_sources_again_replaces_their_registrations(spark, empty, sample, warehouse):
     for data_dir in (empty, sample):
         counts = registration.source_tables_load(spark, data_dir, warehouse=warehouse)
@@ -177,7 +292,7 @@ def test_a_second_sales_run_replaces_the_first(spark, awkward, small_sample, tmp
     for data_dir in (awkward, small_sample):
         counts = deliveries.sales_reports_run(spark, data_dir, output_dir=str(tmp_path))
     assert_same_as_sql(counts, check_sql(deliveries.sales_reports_run), small_sample)
-    delivered = StoredTable(spark, str(tmp_path / "credit_standing")).read()
+    delivered = spark.read.parquet(str(tmp_path / "credit_standing"))
     assert_same_as_sql(delivered, check_sql(JOBS["credit_standing"]), small_sample)
 
 
@@ -197,18 +312,46 @@ def test_a_run_delivers_whole_reports_under_headings(spark, awkward, tmp_path, r
     for name, row_count in counts.items():
         expected = duck(awkward).sql(check_sql(JOBS[name]))
         rows = [tuple(None if v == "" else v for v in row) for row in expected.fetchall()]
-        export = DelimitedExport(spark, str(tmp_path / name))
+        export = DelimitedExport(spark, str(tmp_path), name)
         assert row_count == len(rows) > 0
         assert sorted(values(export.read()), key=repr) == sorted(rows, key=repr)
-        with min(Path(*export.locations).glob("*.csv")).open(encoding="utf-8") as lines:
+        with min((tmp_path / name).glob("*.csv")).open(encoding="utf-8") as lines:
             assert next(csv.reader(lines)) == [HEADINGS[column] for column in expected.columns]
 
 
+PRINTED_FIELDS = {
+    "invoice_analysis": "net_text tax_text total_text",
+    "invoice_amount_formats": "padded_text",
+    "credit_standing": "standing",
+    "stock_alerts": "cost_usd cost_pesos offer",
+    "income_brackets": "rut",
+    "branch_salary": "mean_text",
+    "worker_roster": "rut salary",
+    "cashier_sales": "rut sold_text commission_text",
+    "worker_benefits": "rut salary health_bonus tenure_bonus",
+    "recent_enrolments": "rut mean_year",
+    "high_credit_cards": "rut credit_text bar_text",
+    "cross_sector_fees": "bank_fees retail_fees total_fees",
+    "bonus_load": "salary",
+    "education_raise": "salary raise_amount new_salary",
+}
+
+
 def test_the_overflow_audit_counts_what_the_reports_print(spark, any_extracts):
     expected = []
-    for report, fields in FIXED_FIELDS.items():
-        printed = duck(any_extracts).sql(check_sql(report)).to_arrow_table()
-        for field in fields:
+    for report, fields in PRINTED_FIELDS.items():
+        printed = duck(any_extracts).sql(check_sql(JOBS[report]) or BONUS_SQL).to_arrow_table()
+        for field in fields.split():
             hashes = sum("###" in (text or "") for text in printed[field].to_pylist())
-            expected.append((report.__name__, field, len(printed), hashes))
-    assert sorted(values(field_overflow_audit(spark, any_extracts))) == sorted(expected)
+            expected.append((report, field, len(printed), hashes))
+    audit = field_overflow_audit(spark, any_extracts)
+    assert "rangepartitioning" not in plan_of(audit)
+    assert sorted(values(audit)) == sorted(expected)
+
+
+def test_no_job_overflows_a_field_that_the_audit_does_not_count(awkward):
+    for name, job in JOBS.items():
+        if sql := check_sql(job):
+            printed = duck(awkward).sql(sql).to_arrow_table().to_pydict()
+            overflowing = {field for field, texts in printed.items() if "#####" in str(texts)}
+            assert overflowing <= set(PRINTED_FIELDS.get(name, "").split()), name

@@ -10,60 +10,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from pesoledger.jobs import JOBS
-from pesoledger.sources.schemas import CODED_COLUMNS
+from tests.cases import STUDENTS, late_loan, worker
 from tests.support import keyed, values
 
-CODES = [
-    ("tipo_trabajador", 1, "CAJERO"),
-    ("tipo_trabajador", 2, "CONSULTOR"),
-    ("sucursal", 1, "Norte"),
-    ("sucursal", 2, "Sur"),
-    ("comuna_ciudad", 1, "puerto ALTO"),
-    ("profesion", 1, "Derecho"),
-    ("estado_civil", 1, "SOLTERÍA"),
-    ("isapre", 1, "FONASA", 4),
-    ("afp", 1, "Fondo Uno", "4.01"),
-    ("afp", 2, "Fondo Dos", 4),
-    ("bono_escolar", 1, "Básica", "0.5"),
-    ("bono_antiguedad", 1, None, 3, 1, 5),
-    ("bono_antiguedad", 2, None, 10, 5, 10),
-    ("tipo_cliente", 1, "Trabajadores dependientes"),
-    ("profesion_oficio", 1, "CONTADOR"),
-    ("tipo_propiedad", 1, "Casa"),
-    ("carrera", 1, "Historia"),
-    ("carrera", 2, "Química"),
-    ("rebaja_multa", 1, None, 50),
-    ("rebaja_multa", 2, None, 100),
-    ("valor_multa_prestamo", 1, None, "100.50", 1, 4),
-    ("valor_multa_prestamo", 2, None, 900, 4, 8),
-]
-ALL_CODES_ONE = dict.fromkeys(CODED_COLUMNS["trabajador"], 1)
-
-
-@pytest.fixture
-def run(spark, extracts):
-    """Runs a job over the given rows and the code lists above."""
-
-    def run_job(name, parameters=None, more_codes=(), **tables):
-        data_dir = extracts(catalogo=[*CODES, *more_codes], **tables)
-        return JOBS[name](spark, data_dir, **parameters or {})
-
-    return run_job
-
-
-def worker(numrut, salary=1_000_000, **columns):
-    usual = {"fecing": "2023-01-01", "fecnac": "1990-01-01", "est_civil": [(1, None)]}
-    return {"numrut": numrut, "sueldo_base": salary, **ALL_CODES_ONE, **usual, **columns}
-
-
-def late_loan(number, hours_late, borrower=1, book=1):
-    due = datetime(2023, 5, 1, 23)
-    return (number, book, borrower, None, due, due + timedelta(hours=hours_late))
-
-
-STUDENTS = [{"numrun": 1, "carreraid": 1}, {"numrun": 2, "carreraid": 2}, {"numrun": 3}]
-
 
 def test_an_invoice_line(run):
     invoice = (7, "2024-05-09", "1-9", "1000.50", "-190.10", 10**8, None)

@@ -13,7 +13,8 @@ from pesoledger.reports.fees import engagements_ended
 from pesoledger.reports.lookups import BY_END_DATE
 from pesoledger.sources.date_keys import within
 from pesoledger.sources.extracts import read_extract
-from tests.support import assert_same_as_sql, frame, only_scalable_steps, plan_of
+from tests.awkward import awkward_tables
+from tests.support import add_file, assert_same_as_sql, frame, only_scalable_steps, plan_of
 
 
 def scanned_rows(rows):
@@ -106,6 +107,7 @@ def test_a_lookup_reads_only_its_share(spark, sample, warehouse, name, table, sh
         ("engagements_by_end_layout", "engagements_by_end_date", "asesoria"),
         ("surname_lookup_layout", "staff_by_surname", "trabajador"),
         ("tickets_by_number_layout", "tickets_by_number", "tickets_concierto"),
+        ("tickets_by_number_layout", "commissions_by_number", "comisiones_ticket"),
     ],
 )
 def test_a_layout_replaces_the_last_and_holds_every_row(
@@ -118,6 +120,20 @@ def test_a_layout_replaces_the_last_and_holds_every_row(
     assert sorted(stored.collect(), key=repr) == sorted(source.collect(), key=repr)
 
 
+@pytest.mark.parametrize("name", ["cashier_sales", "commission_reconciliation"])
+def test_the_bucketed_copies_spare_a_shuffle_while_they_are_current(
+    spark, extracts, warehouse, configure, name
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    data_dir = extracts(**awkward_tables(seed=2))
+    JOBS["tickets_by_number_layout"](spark, data_dir, warehouse=warehouse)
+    for is_current in (True, False):
+        result = JOBS[name](spark, data_dir, warehouse=warehouse)
+        assert ("hashpartitioning(nro_ticket" not in plan_of(result)) == is_current
+        assert_same_as_sql(result, check_sql(JOBS[name]), data_dir)
+        add_file(data_dir, "comisiones_ticket", [(number, 5) for number in range(600)])
+
+
 def test_a_monthly_report_skips_the_other_months_of_a_laid_out_extract(spark, sample, tmp_path):
     arranged = BY_END_DATE.arrange(read_extract(spark, sample, "asesoria"))
     arranged.write.parquet(f"{tmp_path}/asesoria.parquet", partitionBy=BY_END_DATE.folder_column)

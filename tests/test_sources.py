@@ -4,7 +4,10 @@ import csv
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,14 +16,15 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from pesoledger.jobs import JOBS, check_sql
-from pesoledger.sources import names
-from pesoledger.sources.delimited import DelimitedExport
+from pesoledger.sources import footers, names
+from pesoledger.sources.delivery import DelimitedExport
 from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.schemas import LONG, SCHEMAS, TEXT, SchemaMismatch, record
 from pesoledger.sources.scratch import materialised, shared_folder
 from pesoledger.sources.tables import Batch
 from pesoledger.sources.warehouse import Warehouse
-from tests.support import assert_same_as_sql, bag, frame, keyed, values
+from tests.stopping import Stopped, stopping
+from tests.support import add_file, assert_same_as_sql, bag, frame, keyed, values
 
 
 def ids(table):
@@ -43,8 +47,37 @@ def test_a_wrong_type_is_named_when_registered_or_read(spark, tmp_path, warehous
     wrong.write.parquet(str(tmp_path / "empresa.parquet"))
     with pytest.raises(SchemaMismatch, match="empresa.cod_empresa is string, not bigint"):
         warehouse.register_extract(str(tmp_path), "empresa")
-    with pytest.raises(Py4JJavaError, match="cod_empresa"):
-        read_extract(spark, str(tmp_path), "empresa").collect()
+    with pytest.raises(SchemaMismatch, match="empresa.cod_empresa is string, not bigint"):
+        read_extract(spark, str(tmp_path), "empresa")
+
+
+@pytest.mark.parametrize("sound_files", [1, footers.FILES_ASKED_SINGLY + 3])
+@pytest.mark.parametrize(
+    ("sector", "complaint"), [({}, "is missing"), ({"cod_sector": ["3"]}, "is string, not int")]
+)
+def test_every_file_of_an_extract_is_checked(spark, extracts, sound_files, sector, complaint):
+    data_dir = extracts(empresa=[(0, "Sur", 3)])
+    for number in range(1, sound_files):
+        add_file(data_dir, "empresa", [(number, "Sur", 3)])
+    assert read_extract(spark, data_dir, "empresa").count() == sound_files
+
+    faulty = pa.table({"cod_empresa": [99], "nomempresa": ["Norte"], **sector})
+    pq.write_table(faulty, f"{data_dir}/empresa.parquet/late [1] 50%.parquet")
+    for job in ("source_tables_load", "cross_sector_fees"):
+        with pytest.raises(SchemaMismatch, match=rf"empresa.cod_sector {complaint} in .*late \[1"):
+            JOBS[job](spark, data_dir)
+
+
+def test_a_file_replaced_inside_a_partition_folder_is_checked_again(spark, tmp_path):
+    companies = frame(spark, "cod_empresa long, nomempresa string, cod_sector int", [(1, "Sur", 3)])
+    companies.write.parquet(str(tmp_path / "empresa.parquet"), partitionBy="cod_sector")
+    assert values(read_extract(spark, str(tmp_path), "empresa")) == [(1, "Sur", 3)]
+    added = tmp_path / "empresa.parquet" / "cod_sector=3" / "z.parquet"
+    pq.write_table(pa.table({"cod_empresa": [2], "nomempresa": ["Norte"]}), added)
+    assert read_extract(spark, str(tmp_path), "empresa").count() == 2
+    pq.write_table(pa.table({"cod_empresa": [2]}), added)
+    with pytest.raises(SchemaMismatch, match="empresa.nomempresa is missing in .*z.parquet"):
+        read_extract(spark, str(tmp_path), "empresa")
 
 
 def test_narrower_types_are_widened(spark, tmp_path):
@@ -186,33 +219,72 @@ TROUBLE = st.text('a"\\,;\n\r\t #ñ😀\0\ufeff', max_size=8) | st.sampled_from(
 @given(texts=st.lists(st.none() | TROUBLE, min_size=30, max_size=60))
 def test_exported_text_reads_back_unchanged(spark, tmp_path_factory, texts):
     texts = [*texts, "long, " * 50_000]
-    export = DelimitedExport(spark, str(tmp_path_factory.mktemp("export")))
+    export = DelimitedExport(spark, str(tmp_path_factory.mktemp("export")), "report")
     export.replace(frame(spark, "id int, text string", list(enumerate(texts))))
     assert keyed(export.read(), "id", "text") == {n: text or None for n, text in enumerate(texts)}
 
 
 def test_an_export_is_plain_csv_with_a_header(spark, tmp_path):
-    export = DelimitedExport(spark, str(tmp_path))
+    export = DelimitedExport(spark, str(tmp_path), "report")
     export.replace(frame(spark, "a string, b int", [('x, "y"\nz', 1)]).toDF("Año", "Precio unit."))
-    (file,) = Path(*export.locations).glob("*.csv")
+    (file,) = Path(export.location).glob("*.csv")
     with file.open(encoding="utf-8", newline="") as lines:
         assert list(csv.reader(lines)) == [["Año", "Precio unit."], ['x, "y"\nz', "1"]]
 
 
 @pytest.mark.parametrize("content", ["id,n\nsix,1\n", "id,n\n1\n", "id,n\n1,2,3\n", "n,id\n1,2\n"])
 def test_a_malformed_export_fails_to_read(spark, tmp_path, content):
-    export = DelimitedExport(spark, str(tmp_path))
+    export = DelimitedExport(spark, str(tmp_path), "report")
     export.replace(frame(spark, "id int, n int", [(1, 2)]))
     # A deliberately corrupted file, made up for the test.
-    Path(*export.locations, "damaged.csv").write_text(content)
+    Path(export.location, "damaged.csv").write_text(content)
     with pytest.raises((PySparkException, Py4JJavaError), match="damaged.csv"):
         export.read().collect()
 
 
+def test_a_folder_that_is_no_earlier_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="not an earlier delivery"):
+        DelimitedExport(spark, str(tmp_path), "report").replace(spark.range(1))
+    assert [path.name for path in tmp_path.rglob("*")] == ["report", "notes.txt"]
+
+
+def test_a_tables_name_shows_every_commit_to_a_new_session(spark, warehouse):
+    def named():
+        return sorted(values(spark.newSession().table("owner.grown")))
+
+    table = warehouse.table("grown").create(record(id=LONG))
+    assert named() == []
+    for expected in ([0], [0, 0]):
+        table.append(spark.range(1))
+        assert named() == expected
+    table.replace_parts(spark.range(3), F.col("id").cast("string"))
+    assert named() == [0, 1, 2]
+    table.replace(spark.range(5, 6))
+    assert named() == [5]
+
+
+def test_a_name_that_missed_a_commit_catches_up_when_the_table_is_opened(spark, warehouse):
+    warehouse.rebuild("missed", spark.range(1))
+    with stopping(after_commits=1), pytest.raises(Stopped):
+        warehouse.rebuild("missed", spark.range(2))
+    assert warehouse.read("missed").count() == 1
+    warehouse.table("missed")
+    assert warehouse.read("missed").count() == 2
+
+
+def test_a_rebuild_with_the_same_columns_never_drops_the_name(spark, warehouse):
+    warehouse.rebuild("steady", spark.range(1))
+    with patch.object(spark, "sql", wraps=spark.sql) as sql:
+        assert warehouse.rebuild("steady", spark.range(2)).count() == 2
+    assert not any("DROP" in call.args[0] for call in sql.call_args_list)
+
+
 def test_a_rebuilt_table_may_change_its_schema_and_its_names_follow(spark, warehouse):
     warehouse.rebuild("t", spark.range(2))
     names.publish_private(spark, "mine", warehouse.qualified("t"))
-    names.publish_public(spark, "ours", warehouse.qualified("t"))
+    warehouse.publish("ours", warehouse.qualified("t"))
     warehouse.rebuild("t", frame(spark, "id long, note string", [(7, "new")]))
 
     reader = spark.newSession()
@@ -234,14 +306,14 @@ def test_a_reader_who_stays_connected_sees_each_rebuild(spark, warehouse):
     reader = spark.newSession()
     for size in (1, 2):
         warehouse.rebuild("t", spark.range(size))
-        names.publish_public(spark, "ours", warehouse.qualified("t"))
+        warehouse.publish("ours", warehouse.qualified("t"))
         assert names.read_public(reader, "ours").count() == size
 
 
 def test_dropping_absent_names_is_no_error(spark, warehouse):
-    names.publish_public(spark, "brief", warehouse.create_view("v", spark.range(1)))
+    warehouse.publish("brief", warehouse.create_view("v", "SELECT 1 AS id"))
     for _ in range(2):
-        names.drop_name(spark, "brief")
+        warehouse.drop_names("brief")
         warehouse.drop_view("v")
     with pytest.raises(AnalysisException):
         names.read_public(spark, "brief")
@@ -259,3 +331,5 @@ def test_a_warehouse_folder_may_need_quoting(spark, tmp_path):
     rows = frame(spark, "id int, kind int", [(1, 1), (2, None)])
     assert bag(warehouse.rebuild("t", rows, partition_by="kind")) == bag(rows)
     assert bag(warehouse.rebuild_bucketed("b", rows, "id", 2)) == bag(rows)
+    warehouse.table("p").replace_parts(rows, F.col("id").cast("string"))
+    assert bag(warehouse.read("p")) == bag(rows)

@@ -2,16 +2,22 @@
 
 import os
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pesoledger.jobs import JOBS, check_sql
+from pesoledger.operators import rollup
 from pesoledger.sources.extracts import read_extract
+from pesoledger.sources.tables import Batch, StoredTable
+from pesoledger.streaming import history
+from pesoledger.streaming.ticket_sales import TICKETS_PER_BLOCK
 from tests.awkward import awkward_tables
 from tests.stopping import stopping
-from tests.support import add_file, assert_same_as_sql
+from tests.support import add_file, assert_same_as_sql, bag, duck, frame, rows_scanned
 
 STREAMED = ("asesoria", "tickets_concierto", "comisiones_ticket", "prestamo", "factura")
 
@@ -22,9 +28,20 @@ COMMITS_PER_BATCH = {
     "stream_late_fines": 1,
     "stream_daily_invoices": 1,
     "stream_ticket_commissions": 2,
-    "stream_premium_companies": 3,
+    "stream_premium_companies": 2,
 }
 
+TABLE_NAMES = {
+    "stream_monthly_fees": "streamed_fees",
+    "stream_largest_ticket": "top_tickets",
+    "stream_late_fines": "fines",
+    "stream_daily_invoices": "daily_invoices",
+    "stream_ticket_commissions": "commission_totals",
+    "stream_premium_companies": "premium_companies",
+}
+
+WITH_LONG_MEMORY = ["stream_largest_ticket", "stream_ticket_commissions", "stream_premium_companies"]
+
 
 class Arrivals:
     """Awkward extracts whose streamed tables arrive in random order, a third at a time."""
@@ -60,6 +77,8 @@ def test_a_stream_resumes_with_the_files_that_came_since(spark, arrivals, wareho
     arrivals.deliver_more()
     catch_up()
     catch_up()
+    stored = warehouse.read(TABLE_NAMES[name], spark.newSession())
+    assert stored.count() == len(duck(arrivals.data_dir).sql(check_sql(JOBS[name])))
 
 
 @pytest.mark.parametrize(
@@ -92,3 +111,61 @@ def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, a
     os.utime(max(Path(arrivals.data_dir, "tickets_concierto.parquet").iterdir()), (10**9, 10**9))
     resumed = job(spark, arrivals.data_dir, warehouse=warehouse)
     assert_same_as_sql(resumed, check_sql(job), arrivals.data_dir)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_related_history_is_the_same_at_any_size(spark, tmp_path, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    stored = history.History(StoredTable(spark, str(tmp_path)), "id", block_size=100)
+    stored.commit(stored.draft(spark.range(-5, 1000).union(frame(spark, "id long", [(None,)]))), Batch("a"))
+    related = stored.related(frame(spark, "id long", [(-3,), (998,), (998,), (5000,), (None,)]))
+    assert bag(related) == {-3: 1, 998: 1, None: 1}
+    assert len(related.inputFiles()) == 3
+
+
+def deliver_period(data_dir, period, size):
+    """Sales, commissions and engagements whose numbers and times are far from other periods'."""
+    numbers = range(period * TICKETS_PER_BLOCK, period * TICKETS_PER_BLOCK + size)
+    time = datetime(2021, 1, 1) + timedelta(days=100 * period)
+    add_file(data_dir, "tickets_concierto", [(n, n, 60_000, time) for n in numbers])
+    add_file(data_dir, "comisiones_ticket", [(n, 5) for n in numbers])
+    add_file(data_dir, "asesoria", [(n, n // 6, 10, time, time) for n in numbers])
+
+
+@pytest.mark.usefixtures("large_table_paths")
+@pytest.mark.parametrize("name", WITH_LONG_MEMORY)
+def test_a_batch_with_one_stray_old_key_costs_what_it_holds(spark, extracts, warehouse, name):
+    data_dir, size = extracts(), 300
+    for period in range(6):
+        deliver_period(data_dir, period, size)
+    JOBS[name](spark, data_dir, files_per_batch=1, warehouse=warehouse)
+    earlier = set(Path(warehouse.folder).rglob("*.parquet"))
+
+    deliver_period(data_dir, 6, 3)
+    add_file(data_dir, "tickets_concierto", [(size, 0, 200_000, "2021-01-01")])
+    add_file(data_dir, "comisiones_ticket", [(0, 5)])
+    add_file(data_dir, "asesoria", [(0, 0, 10, "2021-01-01", "2021-01-01")])
+    with rows_scanned(spark) as scans:
+        result = JOBS[name](spark, data_dir, warehouse=warehouse)
+    # Only the stray key's block of history is read; for tickets it has sales and commissions.
+    block = {"stream_ticket_commissions": 2 * size, "stream_premium_companies": size}.get(name, 0)
+    assert max(scans, default=0) == block
+
+    present = set(Path(warehouse.folder).rglob("*.parquet"))
+    written = sum(pq.read_metadata(file).num_rows for file in present - earlier)
+    assert earlier <= present
+    # The commission totals are stored by month, and the stray key's month is written again.
+    assert written <= 12 + size * (name == "stream_ticket_commissions")
+    assert_same_as_sql(result, check_sql(JOBS[name]), data_dir)
+
+
+@pytest.mark.parametrize("name", WITH_LONG_MEMORY)
+def test_the_files_of_many_batches_are_merged(spark, arrivals, warehouse, monkeypatch, name):
+    for module in (history, rollup):
+        monkeypatch.setattr(module, "MAX_PIECES", 1)
+    arrivals.deliver_more()
+    arrivals.deliver_more()
+    result = JOBS[name](spark, arrivals.data_dir, files_per_batch=1, warehouse=warehouse)
+    assert_same_as_sql(result, check_sql(JOBS[name]), arrivals.data_dir)
+    for commits in Path(warehouse.folder).glob("**/_commits"):
+        assert set(StoredTable(spark, str(commits.parent)).pieces.values()) == {1}
