@@ -44,9 +44,13 @@ class Files:
         if not self._fs.rename(self._path(location), self._path(target)):
             raise OSError(f"could not move {location} to {target}")
 
-    def remove(self, folder: str) -> None:
-        """Delete a folder, which the caller must have made itself in this run."""
-        self._fs.delete(self._path(folder), True)
+    def remove(self, location: str) -> None:
+        """Delete a file or folder, which the caller must have made itself in this run."""
+        self._fs.delete(self._path(location), True)
+
+    def remove_at_exit(self, location: str) -> None:
+        """Like ``remove``, when the application ends."""
+        self._fs.deleteOnExit(self._path(location))
 
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]

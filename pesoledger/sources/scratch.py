@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pesoledger.sources.files import Files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -32,7 +34,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def materialised(rows: DataFrame) -> DataFrame:
-    """The rows computed once and read back from Parquet, so that their true size is known."""
+    """The rows computed once and read back from Parquet, so that their true size is known.
+
+    The files are removed when the application ends.
+    """
     folder = new_scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
+    Files(rows.sparkSession, folder).remove_at_exit(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
