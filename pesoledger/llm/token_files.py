@@ -8,8 +8,9 @@ back to back into sequences. Each task writes one file, whose last sequence is p
 - ``doc_ids`` and ``doc_ends``: the documents that end in the sequence, and the position after each.
   The end id cannot tell that, since it may also be an ordinary token.
 
-A file gets its name only when it is whole, and a retried task writes the same bytes. The manifest,
-written last, lists the files in order; a folder without one is unfinished.
+Every attempt of a task writes under a name of its own, so a lost executor can spoil no file that
+counts. The manifest, written last, lists in order the files of the attempts that succeeded; a
+folder without one is unfinished.
 """
 
 import json
@@ -40,6 +41,7 @@ from pesoledger.sources.files import Files
 
 MANIFEST = "manifest.json"
 
+_PREFIX = "tokens-"
 _FILE_ENTRY = "name string, n_documents long, n_tokens long, n_sequences long"
 
 # Words are tokenized in runs of this many, which takes half the time of one call for each.
@@ -149,8 +151,13 @@ class TokenFiles:
         ordered = spread_sort(rows, F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
         entries = ordered.withColumn("text", whole_text()).mapInArrow(write_file, _FILE_ENTRY)
         written = cls(folder, sequence_length, sorted(FileEntry(*row) for row in entries.collect()))
-        listed = [entry._asdict() for entry in written.files]
-        storage.create_json(f"{folder}/{MANIFEST}", {"sequence_length": sequence_length, "files": listed})
+        listed = {entry.name: entry._asdict() for entry in written.files}
+        manifest = {"sequence_length": sequence_length, "files": list(listed.values())}
+        storage.create_json(f"{folder}/{MANIFEST}", manifest)
+        # The folder was new, so any other token file is from a failed attempt of this job.
+        for name in storage.names_in(folder):
+            if name.startswith(_PREFIX) and name not in listed:
+                storage.remove(f"{folder}/{name}")
         return written
 
     @classmethod
@@ -284,18 +291,19 @@ def _write_file(folder: str, sequences: Iterator[pa.RecordBatch]) -> FileEntry |
     if (first := next(sequences, None)) is None:
         return None
     task = TaskContext.get()
-    name = f"tokens-{task.partitionId():08d}.arrows"
+    name = f"{_PREFIX}{task.partitionId():08d}-{task.taskAttemptId()}.arrows"
     storage, path = _locate(folder)
     storage.create_dir(path)
-    unfinished = f"{path}/.{name}.{task.taskAttemptId()}"
     documents = tokens = rows = 0
-    with storage.open_output_stream(unfinished) as sink, pa.ipc.new_stream(sink, first.schema) as out:
+    with (
+        storage.open_output_stream(f"{path}/{name}") as sink,
+        pa.ipc.new_stream(sink, first.schema) as out,
+    ):
         for batch in chain([first], sequences):
             out.write_batch(batch)
             documents += len(batch["doc_ids"].flatten())
             tokens += batch["attention_mask"].flatten().true_count
             rows += len(batch)
-    storage.move(unfinished, f"{path}/{name}")
     return FileEntry(name, documents, tokens, rows)
 
 

@@ -61,4 +61,5 @@ def _ship_library(context: SparkContext) -> None:
     location = f"{new_scratch_folder(spark)}.zip"
     shared = Files(spark, location)
     shared.create_bytes(location, content.getvalue())
+    shared.remove_at_exit(location)
     context.addPyFile(shared.absolute(location))
