@@ -26,6 +26,13 @@ class Forest:
             while not np.array_equal(higher := self.roots[self.roots], self.roots):
                 self.roots = higher
 
+    def link_flagged(self, rows: np.ndarray, columns: np.ndarray, flags: np.ndarray) -> None:
+        """Link the rows and columns that a matrix flags, without listing its pairs."""
+        while (flags := flags & (self.roots[rows, None] != self.roots[columns])).any():
+            in_rows, in_columns = flags.any(axis=1), flags.any(axis=0)
+            self.link(rows[in_rows], columns[flags.argmax(axis=1)[in_rows]])
+            self.link(rows[flags.argmax(axis=0)[in_columns]], columns[in_columns])
+
 
 def with_component_id(members: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
     """Add ``component_id``, the smallest ``id_column`` that each member can reach.

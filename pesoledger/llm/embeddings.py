@@ -209,11 +209,10 @@ def _link_tile(threshold: float, index: PivotIndex, tile: pa.Table) -> pa.Table:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
     for rows, columns, candidates in _candidates(tile, index):
-        left, right = np.nonzero(candidates & (vectors[rows] @ vectors[columns].T >= threshold))
-        left, right = rows[left], columns[right]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        forest.link(left, right)
+        near = candidates & (vectors[rows] @ vectors[columns].T >= threshold)
+        links[rows] += np.einsum("ij,j->i", near, copies[columns])
+        links[columns] += np.einsum("ij,i->j", near, copies[rows])
+        forest.link_flagged(rows, columns, near)
     linked = links > 0
     return pa.table({"node": nodes[linked], "links": links[linked], "other": nodes[forest.roots[linked]]})
 
