@@ -51,7 +51,7 @@ class LeakSearch:
     shingle_words: int = 5
     threshold: float = 0.8
     miss_chance: float = 1e-6
-    block_bytes: int = 16 * 2**20
+    block_bytes: int = 8 * 2**20
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:

@@ -107,6 +107,7 @@ class PpmModel:
         )
         for depth in range(self.order, -1, -1):
             nodes = self.trie.where(F.col("depth") == depth).drop("depth")
+            # The top two levels have at most 257 nodes of 256 counts, whatever the corpus.
             walk = _visit(walk, F.broadcast(nodes) if depth <= 1 else nodes, depth)
         unseen = F.when(F.col("coded_at").isNull(), 256 - F.size("excluded")).otherwise(1)
         return walk.select(
