@@ -1,12 +1,13 @@
 """Byte-level BPE encoding and decoding, from a vocabulary in the tokenizers library's JSON format.
 
 A short word is merged in a contiguous rank array: one list holds its parts, and another the rank of
-the merge across each boundary between them. The boundary with the least rank, the leftmost on a tie,
-is deleted and the ranks on either side are refreshed, until none has a rank. That scan is quadratic,
-so a long word finds the same boundaries through a heap instead.
+the merge across each boundary between them. The boundary with the least rank, the leftmost on a
+tie, is deleted and the ranks on either side are refreshed, until none has a rank. That scan is
+quadratic, so a long word finds the same boundaries through a heap instead.
 
 Which characters are letters depends on the edition of Unicode. So that words are cut exactly as the
-tokenizers library cuts them, its splitter is asked about any that go beyond the long-settled scripts.
+tokenizers library cuts them, its splitter is asked about any that go beyond the long-settled
+scripts.
 """
 
 import heapq
@@ -146,7 +147,9 @@ class ByteBpe:
         def there_and_back(texts: pa.Array) -> pa.Array:
             encoded = codec.value.encode_batch(texts)
             decoded = codec.value.decode_batch(id_lists(*encoded))
-            return pa.StructArray.from_arrays([id_lists(*encoded, packed), decoded], ["ids", "decoded"])
+            return pa.StructArray.from_arrays(
+                [id_lists(*encoded, packed), decoded], ["ids", "decoded"]
+            )
 
         both = F.arrow_udf(there_and_back, f"ids {id_type(packed)}, decoded string")(whole_text())
         return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
@@ -156,7 +159,9 @@ class ByteBpe:
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
-        data, bounds = flatten(self._spellings.take(np.where(ids < 0, unknown, ids.clip(max=unknown))))
+        data, bounds = flatten(
+            self._spellings.take(np.where(ids < 0, unknown, ids.clip(max=unknown)))
+        )
         texts = cut(data, bounds[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
@@ -194,7 +199,9 @@ class ByteBpe:
             for token, number in definition["model"]["vocab"].items()
             if number not in added
         }
-        return pa.array([spelt.get(number, b"") for number in range(max(spelt) + 2)], pa.large_binary())
+        return pa.array(
+            [spelt.get(number, b"") for number in range(max(spelt) + 2)], pa.large_binary()
+        )
 
 
 def _words(text: str) -> Iterator[bytes]:
@@ -218,7 +225,10 @@ def _check_supported(definition: dict) -> None:
         "a prefix space": splitter.get("add_prefix_space"),
         "no word pattern": not splitter.get("use_regex", True),
         "added tokens that hold or take in white space": any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
+            token["lstrip"]
+            or token["rstrip"]
+            or token["single_word"]
+            or re.search(r"\s", token["content"])
             for token in definition["added_tokens"]
         ),
         **{option: model.get(option) for option in options},

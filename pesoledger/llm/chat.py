@@ -113,7 +113,7 @@ def _key() -> Column:
 
 
 def _numbered(turns: DataFrame, tokens: Column) -> DataFrame:
-    """Each turn's ``place`` in its conversation, as ``written`` after a ``header`` of that length."""
+    """Each turn with its ``place``, its ``written`` form and the length of that ``header``."""
     rows = turns.select(
         _key(),
         "conv_id",
@@ -168,7 +168,9 @@ def _spans(segments: DataFrame, budget: WindowBudget) -> DataFrame:
 
     def opening(turn: Column, index: Column) -> Column:
         """The first turn that a window shows if this is its first new one."""
-        allowance = F.greatest(F.least(F.lit(budget.history_tokens), room - turn["tokens"]), F.lit(0))
+        allowance = F.greatest(
+            F.least(F.lit(budget.history_tokens), room - turn["tokens"]), F.lit(0)
+        )
         recent = F.sequence(F.greatest(index - budget.history_turns, F.lit(0)), index)
         return F.filter(recent, lambda at: turn["tokens_before"] - before(at) <= allowance)[0]
 
@@ -203,7 +205,8 @@ def _written(spans: DataFrame, budget: WindowBudget) -> DataFrame:
         return F.struct(start.cast("int").alias("start"), length.alias("length"))
 
     learnt = F.filter(shown, lambda turn, index: (index >= history) & (turn["role"] == "assistant"))
-    tokens = F.col("system_tokens") + last["tokens_before"] + last["tokens"] - first["tokens_before"]
+    spanned = last["tokens_before"] + last["tokens"] - first["tokens_before"]
+    tokens = F.col("system_tokens") + spanned
     return spans.select(
         "conv_id",
         shown[history]["place"].alias("first_turn"),

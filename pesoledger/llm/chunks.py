@@ -25,6 +25,7 @@ _TRAILING_MARKS = ".,;:!?"
 _OTHER_SPACE_LEADS = b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 
 _CHUNKS_AT_ONCE = 2**20
+_MEMORY = pa.schema({"chunk": pa.large_string(), "ids": pa.list_(pa.int32())})
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -32,7 +33,9 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
 
     Only the process that starts the job reads it. An absolute path needs no folder.
     """
-    path = Path(file) if Path(file).is_absolute() else Path(folder or os.environ["TOKENIZER_DIR"], file)
+    path = Path(file) if Path(file).is_absolute() else Path(
+        folder or os.environ["TOKENIZER_DIR"], file
+    )
     return path.read_text(encoding="utf-8")
 
 
@@ -57,16 +60,20 @@ class ChunkedEncoder:
     then sees the gap as the end of a text.
     """
 
-    def __init__(self, encode_new: Callable[[pa.Array], Encoded], reserved: Collection[str]) -> None:
+    def __init__(
+        self, encode_new: Callable[[pa.Array], Encoded], reserved: Collection[str]
+    ) -> None:
         def among(values: Collection[int]) -> np.ndarray:
             return np.isin(np.arange(256), list(values))
 
         self._encode_new = encode_new
         self._is_blank, self._is_letter = among(WHITESPACE), among(string.ascii_letters.encode())
-        self._is_mark = among([ord(mark) for mark in _TRAILING_MARKS if mark not in "".join(reserved)])
+        self._is_mark = among(
+            [ord(mark) for mark in _TRAILING_MARKS if mark not in "".join(reserved)]
+        )
         leads = [text.encode()[0] for text in reserved]
         self._begins_word = ~among([*WHITESPACE, *_OTHER_SPACE_LEADS, *leads])
-        self._known = pa.schema({"chunk": pa.large_string(), "ids": pa.list_(pa.int32())}).empty_table()
+        self._known = _MEMORY.empty_table()
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = flatten(texts)
@@ -99,9 +106,9 @@ class ChunkedEncoder:
 
     def _learn(self, chunks: pa.Array) -> pa.Array:
         lists = id_lists(*self._encode_new(chunks))
-        batches = [*self._known.to_batches(), pa.record_batch([chunks, lists], self._known.schema)]
+        batches = [*self._known.to_batches(), pa.record_batch([chunks, lists], _MEMORY)]
         if sum(batch.nbytes for batch in batches) > MAX_REMEMBERED_BYTES:
             # Common words tend to be met first, so the earlier half is the more useful one.
             batches = batches[: len(batches) // 2]
-        self._known = pa.Table.from_batches(batches, self._known.schema)
+        self._known = pa.Table.from_batches(batches, _MEMORY)
         return lists

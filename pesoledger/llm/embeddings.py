@@ -31,8 +31,8 @@ from pesoledger.sources.scratch import materialised
 # How many similarities a task holds at a time.
 _BLOCK = 2**21
 
-# Pivots are at least this many times as far apart as linked vectors can be. Closer ones would divide
-# a large group of near copies among themselves, and its members would no longer share any.
+# Pivots are at least this many times as far apart as linked vectors can be. Closer ones would
+# divide a large group of near copies among themselves, and its members would no longer share any.
 PIVOT_SPACING = 3
 
 
@@ -78,7 +78,8 @@ def near_duplicate_vectors(
         .agg(F.sum("links").alias("links"))
     )
     grouped = with_component_id(members, found, "vec_id")
-    return join_parent(grouped, counts, "node", "left", spread_by=["vec_id"], keys_like=members).select(
+    counted = join_parent(grouped, counts, "node", "left", spread_by=["vec_id"], keys_like=members)
+    return counted.select(
         "vec_id",
         F.zeroifnull("links").alias("n_links"),
         "component_id",
@@ -87,7 +88,10 @@ def near_duplicate_vectors(
 
 
 def measure_recall(
-    vectors: DataFrame, threshold: float = 0.98, index: PivotIndex = PivotIndex(), probes: int = 1000
+    vectors: DataFrame,
+    threshold: float = 0.98,
+    index: PivotIndex = PivotIndex(),
+    probes: int = 1000,
 ) -> float:
     """The share of links between different vectors that the index finds, or 1 if there are none.
 
@@ -109,9 +113,9 @@ def measure_recall(
                     yield pa.record_batch({"links": [links]})
 
     total = F.zeroifnull(F.sum("links"))
-    found = _search(classes, threshold, index).join(sample, "node", "left_semi").agg(total).first()[0]
+    found = _search(classes, threshold, index).join(sample, "node", "left_semi")
     exact = classes.mapInArrow(count_links, "links long").agg(total).first()[0]
-    return found / exact if exact else 1.0
+    return found.agg(total).first()[0] / exact if exact else 1.0
 
 
 def _classes(vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -121,7 +125,9 @@ def _classes(vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame
     prepare_workers(vectors.sparkSession)
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
-    can_link = F.col("label").isNotNull() & is_finite & F.exists(embedding, lambda value: value != 0)
+    can_link = F.col("label").isNotNull() & is_finite & F.exists(
+        embedding, lambda value: value != 0
+    )
     group = F.concat_ws(":", F.size(embedding), "label")
     digest = F.concat_ws(":", F.xxhash64(group, embedding), F.xxhash64(embedding, group))
     rows = vectors.select(
@@ -134,8 +140,12 @@ def _classes(vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame
         .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    narrow = materialised(rows.select("vec_id", "digest", F.monotonically_increasing_id().alias("row")))
-    placed = join_parent(narrow, classes.select("digest", "node"), "digest", "left", spread_by=["row"])
+    narrow = materialised(
+        rows.select("vec_id", "digest", F.monotonically_increasing_id().alias("row"))
+    )
+    placed = join_parent(
+        narrow, classes.select("digest", "node"), "digest", "left", spread_by=["row"]
+    )
     members = placed.select("vec_id", F.coalesce("node", -1 - F.col("row")).alias("node"))
     return materialised(members), classes
 
@@ -150,8 +160,9 @@ def _search(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFram
     described = materialised(
         classes.withColumn("pivots", F.arrow_udf(nearest_pivots, "array<int>")("embedding"))
     )
+    name = F.concat_ws(":", "pivot", "group")
     posted = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.postings))).select(
-        F.concat_ws(":", "pivot", "group").alias("list"), "pivot", "pivots", "node", "copies", "embedding"
+        name.alias("list"), "pivot", "pivots", "node", "copies", "embedding"
     )
     link = partial(_link_tile, threshold, index)
     return in_tiles(posted, "list", ["node"], index.tile_rows).applyInArrow(
@@ -165,7 +176,9 @@ def _choose_pivots(classes: DataFrame, threshold: float, index: PivotIndex) -> n
         return np.zeros((0, 0))
     wanted = max(2 * math.isqrt(total), 4 * index.prefix)
     limit = max(min(wanted, index.max_pivot_bytes // (8 * longest)), 1)
-    sample = bounded_sample(classes.select("digest", "embedding"), F.xxhash64("digest"), limit, total)
+    sample = bounded_sample(
+        classes.select("digest", "embedding"), F.xxhash64("digest"), limit, total
+    )
     # For unit vectors, one minus the cosine is half the squared distance.
     closest = 1 - PIVOT_SPACING**2 * (1 - threshold)
     return _spread_out(_unit_vectors(sample.toArrow()["embedding"], longest), closest)
@@ -187,7 +200,8 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, width: int | None = No
     """The vectors at length 1 in double precision, any shorter than ``width`` padded with zeros."""
     lengths = pc.list_value_length(embeddings).to_numpy()
     vectors = np.zeros((len(lengths), width or lengths.max()))
-    vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = pc.list_flatten(embeddings).to_numpy()
+    is_given = np.arange(vectors.shape[1]) < lengths[:, None]
+    vectors[is_given] = pc.list_flatten(embeddings).to_numpy()
     # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -201,7 +215,9 @@ def _permutations(embeddings: pa.Array, pivots: np.ndarray, prefix: int) -> pa.A
         chosen = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
         order = np.argsort(np.take_along_axis(distances, chosen, axis=1), axis=1)
         nearest.append(np.take_along_axis(chosen, order, axis=1).astype(np.int32).ravel())
-    return pa.ListArray.from_arrays(prefix * np.arange(len(embeddings) + 1), np.concatenate(nearest))
+    return pa.ListArray.from_arrays(
+        prefix * np.arange(len(embeddings) + 1), np.concatenate(nearest)
+    )
 
 
 def _link_tile(threshold: float, index: PivotIndex, tile: pa.Table) -> pa.Table:
@@ -214,7 +230,9 @@ def _link_tile(threshold: float, index: PivotIndex, tile: pa.Table) -> pa.Table:
         links[columns] += np.einsum("ij,i->j", near, copies[rows])
         forest.link_flagged(rows, columns, near)
     linked = links > 0
-    return pa.table({"node": nodes[linked], "links": links[linked], "other": nodes[forest.roots[linked]]})
+    return pa.table(
+        {"node": nodes[linked], "links": links[linked], "other": nodes[forest.roots[linked]]}
+    )
 
 
 def _candidates(tile: pa.Table, index: PivotIndex) -> Iterator[tuple[np.ndarray, ...]]:

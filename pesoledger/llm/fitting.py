@@ -15,7 +15,9 @@ def is_drawn(draw: Column, share: Column | float) -> Column:
     return F.shiftrightunsigned(draw, 11) / float(2**53) < share
 
 
-def bounded_sample(rows: DataFrame, draw: Column, limit: int, total: int | None = None) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, draw: Column, limit: int, total: int | None = None
+) -> DataFrame:
     """At most ``limit`` rows with different values of the hash ``draw``, in its order.
 
     The sample does not depend on partitioning, and little more than it is shuffled. Pass the

@@ -174,10 +174,11 @@ def _visit(walk: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
         .when(F.size(offered) > 0, F.size(offered) / (2.0 * total))
         .otherwise(1.0)
     )
+    # Whatever followed a context also followed its parent, so this includes earlier exclusions.
+    excluded = F.when(offered.isNotNull(), F.map_keys(counts)).otherwise(F.col("excluded"))
     return met.select(
         "key",
         (F.col("chance") * step).alias("chance"),
         F.when(count.isNotNull(), depth).otherwise(F.col("coded_at")).alias("coded_at"),
-        # Whatever followed a context also followed its parent, so this includes earlier exclusions.
-        F.when(offered.isNotNull(), F.map_keys(counts)).otherwise(F.col("excluded")).alias("excluded"),
+        excluded.alias("excluded"),
     )

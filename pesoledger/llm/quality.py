@@ -49,7 +49,7 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class View:
-    """One view's classifier, which gives calibrated log-odds, and the pseudo-labels it learnt from."""
+    """A classifier that gives calibrated log-odds, and how many pseudo-labels it learnt from."""
 
     weights: np.ndarray
     bias: float
@@ -73,7 +73,7 @@ class QualityModel:
         label: str = "quality",
         training: CoTraining = CoTraining(),
     ) -> Self:
-        """Learn from ``labels``, whose column ``label`` is 1 for a good ``doc_id`` and 0 for a bad one.
+        """Learn from ``labels``, where ``label`` is 1 for a good ``doc_id`` and 0 for a bad one.
 
         A document whose labels are null, missing or contradictory is unlabelled, and a repeated row
         counts once. Without any label, every text scores one half.
@@ -126,7 +126,9 @@ class QualityModel:
     def _scores(self, spark: SparkSession) -> dict[str, Column]:
         view = self.content
         content = per_text(
-            spark, lambda texts: pa.array(content_features(texts) @ view.weights + view.bias), "double"
+            spark, lambda texts: pa.array(
+                content_features(texts) @ view.weights + view.bias
+            ), "double"
         )
         metadata = self._metadata_logit(metadata_features(self.metadata_fields))
         combined = self.blend[0] * content + self.blend[1] * metadata + self.blend[2]
@@ -138,16 +140,24 @@ class QualityModel:
 
     def _metadata_logit(self, buckets: Column) -> Column:
         weights = F.from_json(F.lit(str(self.metadata.weights.tolist())), "array<double>")
-        return F.aggregate(buckets, F.lit(self.metadata.bias), lambda total, at: total + weights[at])
+        return F.aggregate(
+            buckets, F.lit(self.metadata.bias), lambda total, at: total + weights[at]
+        )
 
     def _confident(self, unlabelled: DataFrame, confidence: float) -> DataFrame:
         """Documents with the label that one view is confident of, and the other as ``pupil``."""
-        terms = (f"content[{at}] * {weight!r}D" for at, weight in enumerate(self.content.weights.tolist()))
+        terms = (
+            f"content[{at}] * {weight!r}D"
+            for at, weight in enumerate(self.content.weights.tolist())
+        )
         teachers = {
             "metadata": F.expr(" + ".join(terms)) + self.content.bias,
             "content": self._metadata_logit(F.col("metadata")),
         }
-        lessons = [F.struct(F.lit(pupil).alias("pupil"), logit.alias("logit")) for pupil, logit in teachers.items()]
+        lessons = [
+            F.struct(F.lit(pupil).alias("pupil"), logit.alias("logit"))
+            for pupil, logit in teachers.items()
+        ]
         return (
             unlabelled.select("key", "content", "metadata", F.inline(F.array(*lessons)))
             .where(F.abs("logit") >= math.log(confidence / (1 - confidence)))
@@ -193,6 +203,8 @@ def _calibration(known: pa.Table, *logits: np.ndarray) -> np.ndarray:
     """
     features = np.column_stack([*logits, np.ones(len(known))])
     targets = softened(known["good"].to_numpy())
-    while (reversed_ := (weights := LogisticFit.of(features, targets, 0.01).weights)[:-1] < 0).any():
+    while (
+        reversed_ := (weights := LogisticFit.of(features, targets, 0.01).weights)[:-1] < 0
+    ).any():
         features[:, np.flatnonzero(reversed_)] = 0
     return weights

@@ -72,7 +72,9 @@ def conversation_digests(turns: DataFrame, budget: WindowBudget = WindowBudget()
     """
     text = F.col("text")
     new = F.filter(read_turns(text), lambda _, index: index >= F.col("repeated_turns"))
-    lines = F.transform("new", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "new", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     windows = chat_windows(turns, budget).withColumn("new", new).select(
         "conv_id",
         "first_turn",
@@ -102,10 +104,14 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by an identifier learnt from three quarters of them."""
     docs = read_table(spark, data_dir, "documents")
     identified = LanguageModel.train(docs.where(~is_held_out(4))).identify(docs)
-    return identified.select("doc_id", is_held_out(4).alias("held_out"), "lang_pred", "score", "ambiguous")
+    return identified.select(
+        "doc_id", is_held_out(4).alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
     codec = ByteBpe.load(BYTE_TOKENIZER, tokenizer_dir)
     coded = codec.round_trip(read_table(spark, data_dir, "documents"), packed=True)
@@ -117,11 +123,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | N
     )
 
 
-def token_file_index(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum from them."""
     encoder = DocumentEncoder(read_tokenizer(WORD_TOKENIZER, tokenizer_dir), end_id=2, by_word=True)
     docs = read_table(spark, data_dir, "documents")
-    stored = TokenFiles.write(docs, new_scratch_folder(spark), encoder).documents(spark, packed=True)
+    stored = TokenFiles.write(docs, new_scratch_folder(spark), encoder).documents(
+        spark, packed=True
+    )
     return stored.select(
         "doc_id",
         "start",
@@ -160,7 +170,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = QualityModel.train(docs, labels.where(~is_held_out(4))).score(docs)
     return scored.select(
-        "doc_id", "keep", "score", "content_score", "metadata_score", is_held_out(4).alias("held_out")
+        "doc_id", "keep", "score", "content_score", "metadata_score", is_held_out(4).alias(
+            "held_out"
+        )
     )
 
 

@@ -51,7 +51,9 @@ class SlotMap:
         owners = _place(np.full(slots, -1), sizes, shards)
         return cls(shards, owners.tolist(), split_groups)
 
-    def rebalanced(self, docs: DataFrame, shards: int | None = None, tolerance: float = 0.02) -> Self:
+    def rebalanced(
+        self, docs: DataFrame, shards: int | None = None, tolerance: float = 0.02
+    ) -> Self:
         """The next version, for the records as they are now and perhaps another number of shards.
 
         Slots move from large shards to the smallest until all differ by less than ``tolerance`` of
@@ -94,7 +96,9 @@ class SlotMap:
         """
         slot = _slot(len(self.shard_of_slot), self.split_groups)
         shards = F.from_json(F.lit(str(self.shard_of_slot)), "array<int>")
-        return docs.withColumn("virtual_slot", slot).withColumn("shard", shards[F.col("virtual_slot")])
+        return docs.withColumn("virtual_slot", slot).withColumn(
+            "shard", shards[F.col("virtual_slot")]
+        )
 
     def write(self, docs: DataFrame, folder: str) -> DataFrame:
         """Write the rows as Parquet to a new folder with one ``shard=`` each, and read them back.
@@ -133,7 +137,7 @@ def _slot(slots: int, split_groups: list[int]) -> Column:
 def _measure(
     docs: DataFrame, shards: int, slots: int, split_groups: list[int]
 ) -> tuple[list[int], np.ndarray]:
-    """The groups to split, of which fewer than ``shards`` can be new, and the bytes in each slot."""
+    """The groups to split, fewer than ``shards`` of them new, and the bytes in each slot."""
 
     def bytes_per_slot(split: list[int]) -> np.ndarray:
         sizes = np.zeros(slots, np.int64)

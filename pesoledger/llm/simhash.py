@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash (Charikar, 2002).
 
 Words are split at ASCII whitespace with A-Z lowered. Every run of ``shingle_words`` words, joined
-by spaces, is hashed with XXH64; a shorter text is one shingle. A bit of the fingerprint is set if it
-is set in more than half of those hashes, so a tie gives 0 and a text without words has the
+by spaces, is hashed with XXH64; a shorter text is one shingle. A bit of the fingerprint is set if
+it is set in more than half of those hashes, so a tie gives 0 and a text without words has the
 fingerprint 0. Documents are linked if their fingerprints differ in at most ``max_distance`` bits.
 
 Equal fingerprints are searched for once, so a group of copies costs the same whatever its size.
@@ -43,7 +43,9 @@ def near_duplicate_groups(
     return grouped.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
-def near_duplicate_pairs(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def near_duplicate_pairs(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Every link between two different fingerprints: ``doc_id``, ``other_id`` and ``distance``.
 
     A fingerprint is represented by the smallest id that has it, so copies are not multiplied out.
@@ -59,7 +61,9 @@ def near_duplicate_pairs(docs: DataFrame, shingle_words: int = 3, max_distance:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Exactly one row, unchanged, of each group: that with the smallest id, null counting last."""
     rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "key")
     prints = _fingerprinted(docs, shingle_words)

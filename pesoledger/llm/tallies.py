@@ -31,7 +31,7 @@ _COUNTING_BYTES = 4 * 2**20
 
 
 def count_keys(docs: DataFrame, keys_of: Keys, kind: str) -> DataFrame:
-    """Each ``key``, of type ``kind``, with its ``count`` in all texts, stored in the shared folder."""
+    """Each ``key``, of type ``kind``, with its ``count`` in all texts, as a stored table."""
     prepare_workers(docs.sparkSession)
     schema = StructType.fromDDL(f"key {kind}, count long")
     layout = to_arrow_schema(schema)

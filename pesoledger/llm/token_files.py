@@ -84,7 +84,9 @@ class DocumentEncoder:
     def _encode_runs(self, chunks: pa.Array) -> Encoded:
         """Encode runs of plain words as one text, and tell their ids apart by their positions."""
         is_plain = pc.match_substring_regex(chunks, r"^[ \n]\pL[^\pZ\pC]*$").to_numpy(False)
-        joins_last = is_plain & np.roll(is_plain, 1) & (np.arange(len(chunks)) % _WORDS_PER_CALL > 0)
+        joins_last = is_plain & np.roll(is_plain, 1) & (
+            np.arange(len(chunks)) % _WORDS_PER_CALL > 0
+        )
         texts, starts = chunks.to_numpy(False), offsets_of(pc.utf8_length(chunks).to_numpy())
         ids, positions = array("i"), array("q")
         for first, after in pairwise([*np.flatnonzero(~joins_last).tolist(), len(chunks)]):
@@ -283,7 +285,9 @@ def _unpack(location: str, start: int, packed: bool) -> Iterator[pa.RecordBatch]
             whole, rest = run.split(run.ends.max(initial=0))
             offsets = np.concatenate([[0], whole.ends])
             ids = id_lists(whole.ids, offsets, packed)
-            yield pa.record_batch({"doc_id": whole.doc_ids, "start": start + offsets[:-1], "ids": ids})
+            yield pa.record_batch(
+                {"doc_id": whole.doc_ids, "start": start + offsets[:-1], "ids": ids}
+            )
             start += len(whole.ids)
 
 
@@ -317,5 +321,7 @@ def _opened(location: str) -> Iterator[pa.RecordBatchStreamReader]:
 
 def _locate(location: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop writes it, without URI escapes."""
-    scheme, _, rest = ("file", "", location) if location.startswith("/") else location.partition(":")
+    if location.startswith("/"):
+        return LocalFileSystem(), location
+    scheme, _, rest = location.partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -42,7 +42,9 @@ class UnigramModel:
 
     def _priced(self, words: DataFrame) -> DataFrame:
         count = F.zeroifnull("count")
-        return words.select("key", self._log10_p(count).alias("log10_p"), (count > 0).alias("known"))
+        return words.select(
+            "key", self._log10_p(count).alias("log10_p"), (count > 0).alias("known")
+        )
 
     def _log10_p(self, count: Column) -> Column:
         return F.log10((count + 1.0) / (self.n_tokens + self.n_distinct + 1))

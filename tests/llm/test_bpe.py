@@ -59,7 +59,9 @@ def test_forgetting_words_changes_no_id(library, monkeypatch):
 
 
 def test_the_scan_and_the_heap_merge_alike_and_leftmost_first():
-    vocabulary = {token: number for number, token in enumerate(["a", "b", "aa", "ab", "aab", "ba", "aaaa"])}
+    vocabulary = {
+        token: number for number, token in enumerate(["a", "b", "aa", "ab", "aab", "ba", "aaaa"])
+    }
     merges = Merges(vocabulary, ["a a", "aa b", "b a", "a b", "aa aa"])
     assert merges.by_scan([0, 0, 0]) == [2, 0]
     draw = random.Random(0)
@@ -87,7 +89,9 @@ def test_bytes_that_are_no_text_are_replaced_before_encoding(spark, codec):
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, codec, library):
     draw = random.Random(0)
     lists = [draw.choices([*range(90, 300), 50_256], k=12) for _ in range(200)]
-    rows = frame(spark, "ids array<int>", [(ids,) for ids in [*lists, None, [64, None, -1, 10**6, 65]]])
+    rows = frame(
+        spark, "ids array<int>", [(ids,) for ids in [*lists, None, [64, None, -1, 10**6, 65]]]
+    )
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
     assert values(codec.decode(rows), "decoded") == [*expected, "", "ab"]
 
@@ -99,7 +103,11 @@ def test_another_kind_of_tokenizer_is_refused():
 
 def test_digests_of_the_sample_corpus(spark, small_sample, library):
     expected = Counter()
-    for doc_id, text in values(spark.read.parquet(f"{small_sample}/documents.parquet"), "doc_id", "text"):
+    for doc_id, text in values(
+        spark.read.parquet(f"{small_sample}/documents.parquet"), "doc_id", "text"
+    ):
         ids = np.array(library.encode(text).ids, "<u4")
-        expected[doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (ids, text.encode()))] += 1
+        expected[
+            doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (ids, text.encode()))
+        ] += 1
     assert bag(bpe_round_trip(spark, small_sample)) == expected

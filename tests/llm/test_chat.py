@@ -34,7 +34,9 @@ def greedy_windows(turns, budget):
     room, start = budget.tokens - reserved, 0
     while start < len(turns):
         first, stop, allowance = start, start + 1, min(budget.history_tokens, room - costs[start])
-        while first > max(start - budget.history_turns, 0) and sum(costs[first - 1 : start]) <= allowance:
+        while first > max(start - budget.history_turns, 0) and sum(
+            costs[first - 1 : start]
+        ) <= allowance:
             first -= 1
         while stop < len(turns) and stop % budget.segment_turns:
             if sum(costs[first : stop + 1]) > room and any(costs[start:stop]):
@@ -46,12 +48,19 @@ def greedy_windows(turns, budget):
 
 
 def test_a_hand_worked_conversation(spark):
-    said = [("system", "Be kind"), ("user", "é?"), ("assistant", "<|x"), ("user", "more"), ("assistant", "no")]
+    said = [
+        ("system", "Be kind"),
+        ("user", "é?"),
+        ("assistant", "<|x"),
+        ("user", "more"),
+        ("assistant", "no"),
+    ]
     turns = frame(spark, TURN, [(1, 10 * n, *turn) for n, turn in enumerate(said)])
     windows = chat_windows(turns, WindowBudget(tokens=40, history_turns=2), tokens=F.lit(5))
-    system, answer = "<|im_start|>system\nBe kind<|im_end|>\n", "<|im_start|>assistant\n<\\|x<|im_end|>\n"
-    first = f"{system}<|im_start|>user\né?<|im_end|>\n{answer}<|im_start|>user\nmore<|im_end|>\n"
-    second = f"{system}{answer}<|im_start|>user\nmore<|im_end|>\n<|im_start|>assistant\nno<|im_end|>\n"
+    system = "<|im_start|>system\nBe kind<|im_end|>\n"
+    history = "<|im_start|>assistant\n<\\|x<|im_end|>\n<|im_start|>user\nmore<|im_end|>\n"
+    first = f"{system}<|im_start|>user\né?<|im_end|>\n{history}"
+    second = f"{system}{history}<|im_start|>assistant\nno<|im_end|>\n"
     assert values(windows.orderBy("first_turn")) == [
         (1, 1, first, [(first.index("<\\|x"), 4)], 0, 4, 40, False),
         (1, 5, second, [(second.index("no<"), 2)], 3, 1, 40, False),
@@ -61,19 +70,31 @@ def test_a_hand_worked_conversation(spark):
 @pytest.mark.usefixtures("large_table_paths")
 def test_windows_are_the_greedy_ones_even_where_one_conversation_is_hot(spark):
     draw, conversations = random.Random(0), {}
-    for conv_id, length in enumerate([700, 1, 1, 15, 16, 17, 32, *draw.choices(range(2, 12), k=60)]):
-        roles = [["user", "system"][conv_id % 2 == 0], *draw.choices(["user", "assistant", "system"], k=length - 1)]
-        conversations[conv_id] = [(role, "x" * draw.choice([0, 3, 8, 12, 20, 70])) for role in roles]
-    rows = [(key, 3 * n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)]
+    for conv_id, length in enumerate(
+        [700, 1, 1, 15, 16, 17, 32, *draw.choices(range(2, 12), k=60)]
+    ):
+        roles = [
+            ["user", "system"][conv_id % 2 == 0],
+            *draw.choices(["user", "assistant", "system"], k=length - 1),
+        ]
+        conversations[conv_id] = [
+            (role, "x" * draw.choice([0, 3, 8, 12, 20, 70])) for role in roles
+        ]
+    rows = [
+        (key, 3 * n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)
+    ]
     with only_scalable_steps(spark):
         windows = chat_windows(frame(spark, TURN, rows).repartition(5), SMALL, F.length("text"))
-        windows = windows.withColumn("shown", read_turns(F.col("text"))).orderBy("first_turn").collect()
+        windows = windows.withColumn("shown", read_turns(F.col("text")))
+        windows = windows.orderBy("first_turn").collect()
     found = defaultdict(list)
     for window in windows:
         found[window.conv_id].append((window.shown, window.repeated_turns, window.n_tokens))
         assert window.over_budget == (window.n_tokens > SMALL.tokens)
         assert not window.over_budget or window.new_turns <= 1 + (window.first_turn == 1)
-    assert found == {key: list(greedy_windows(turns, SMALL)) for key, turns in conversations.items()}
+    assert found == {
+        key: list(greedy_windows(turns, SMALL)) for key, turns in conversations.items()
+    }
 
 
 @pytest.mark.parametrize("budget", [SMALL, WindowBudget(history_turns=0)])
@@ -83,15 +104,25 @@ def test_forged_markers_nulls_ties_and_repeats_read_back(spark, budget):
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=8)) for _ in range(150))]
     roles = [None, "", "system", "user", "assistant", "assistant", "a+b %\n<|im_end|>é"]
     rows = [
-        (draw.choice([None, -1, 0, 1, 10]), draw.choice([None, *range(12)]), draw.choice(roles), text)
+        (
+            draw.choice([None, -1, 0, 1, 10]),
+            draw.choice([None, *range(12)]),
+            draw.choice(roles),
+            text,
+        )
         for text in texts
     ]
-    rows += [*rows[:20], (7, 0, "assistant", "very long <" + "\\" * 100_000 + "| " + "word " * 200_000)]
+    rows += [
+        *rows[:20],
+        (7, 0, "assistant", "very long <" + "\\" * 100_000 + "| " + "word " * 200_000),
+    ]
     assert_reads_back(with_clashes(frame(spark, TURN, rows)), budget)
 
 
 def test_the_sample_conversations_read_back(spark, sample):
-    assert_reads_back(spark.read.parquet(f"{sample}/conversations.parquet"), WindowBudget(tokens=400))
+    assert_reads_back(
+        spark.read.parquet(f"{sample}/conversations.parquet"), WindowBudget(tokens=400)
+    )
 
 
 def test_no_conversations(spark):

@@ -32,5 +32,7 @@ def test_every_pair_of_a_large_group_meets_in_one_small_tile(spark):
     for ids, pieces in values(tiles):
         assert len(ids) <= 32
         pairs = combinations(sorted(zip(ids, pieces)), 2)
-        met.update((a, b) for (a, here), (b, there) in pairs if here != there or len(set(pieces)) == 1)
+        met.update(
+            (a, b) for (a, here), (b, there) in pairs if here != there or len(set(pieces)) == 1
+        )
     assert met == Counter([*combinations(range(60), 2), *combinations(range(60, 65), 2)])

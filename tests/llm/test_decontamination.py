@@ -14,7 +14,9 @@ ITEM = "item_id long, text string"
 
 
 def shingles(text):
-    words = words_of((text or "").lower().translate({ord(mark): " " for mark in string.punctuation}))
+    words = words_of(
+        (text or "").lower().translate({ord(mark): " " for mark in string.punctuation})
+    )
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, len(words) > 0))}
 
 
@@ -65,7 +67,9 @@ def test_odd_rows_and_items_in_one_block_or_several(spark, block_bytes):
     assert bag(find_leaks(table, benchmark, search)) == expected
     clean = drop_leaks(table, benchmark, search)
     assert clean.columns == table.columns
-    assert bag(clean.select("doc_id", "text")) == Counter(d for d in docs if not brute_force([d], items))
+    assert bag(clean.select("doc_id", "text")) == Counter(
+        d for d in docs if not brute_force([d], items)
+    )
 
 
 def test_without_documents_or_items(spark):

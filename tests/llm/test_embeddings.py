@@ -15,9 +15,13 @@ VECTOR = "vec_id long, embedding array<double>, label int"
 def brute_force(rows):
     ids, vectors, labels = map(np.array, zip(*rows))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
+    linked = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(
+        len(rows), dtype=bool
+    )
     components = smallest_reachable(ids.tolist(), np.argwhere(linked).tolist())
-    return Counter(zip(ids.tolist(), linked.sum(axis=1).tolist(), components, (ids == components).tolist()))
+    return Counter(
+        zip(ids.tolist(), linked.sum(axis=1).tolist(), components, (ids == components).tolist())
+    )
 
 
 def at_cosine(draw, vector, cosine):
@@ -49,7 +53,10 @@ def test_a_hot_cluster_copies_and_a_chain_across_tiles(spark):
         chain.append(at_cosine(draw, chain[-1], 0.995))
     cluster = [at_cosine(draw, centre, 0.995) for _ in range(300)]
     vectors = [*cluster, *cluster[:9], *[copied] * 200, *chain, *draw.normal(size=(400, 32))]
-    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in zip(draw.permutation(999).tolist(), vectors)]
+    rows = [
+        (vec_id, vector.tolist(), 1)
+        for vec_id, vector in zip(draw.permutation(999).tolist(), vectors)
+    ]
     rows.append((-1, centre.tolist(), 2))
     found = near_duplicate_vectors(frame(spark, VECTOR, rows), index=PivotIndex(tile_rows=40))
     assert bag(found) == brute_force(rows)
@@ -58,11 +65,23 @@ def test_a_hot_cluster_copies_and_a_chain_across_tiles(spark):
 def test_vectors_that_cannot_link_and_other_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1), (None, [-1.0, 0.0], 1)]
-    linked = [(31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (30, [1e300, 2e300], 1), (None, [1e-300, 2e-300], 1)]
+    rows += [
+        (20, [1.0, 2.0], None),
+        (21, [1.0, 2.0], None),
+        (22, [1.0, 2.0, 0.0], 1),
+        (None, [-1.0, 0.0], 1),
+    ]
+    linked = [
+        (31, [1.0, 2.0], 1),
+        (31, [1.0, 2.0], 1),
+        (30, [1e300, 2e300], 1),
+        (None, [1e-300, 2e-300], 1),
+    ]
     expected = [(vec_id, 0, vec_id, vec_id is not None) for vec_id, _, _ in rows]
     expected += [(vec_id, 3, 30, vec_id == 30) for vec_id, _, _ in linked]
-    assert bag(near_duplicate_vectors(with_clashes(frame(spark, VECTOR, rows + linked)))) == Counter(expected)
+    assert bag(
+        near_duplicate_vectors(with_clashes(frame(spark, VECTOR, rows + linked)))
+    ) == Counter(expected)
 
 
 def test_no_vectors(spark):

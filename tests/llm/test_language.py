@@ -15,7 +15,11 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzéñßж"
 def corpus(languages, texts, words):
     """Neighbouring languages share most of their letters."""
     return [
-        (1000 * language + n, prose((language, n), words, LETTERS[2 * language :][:8]), f"l{language}")
+        (
+            1000 * language + n,
+            prose((language, n), words, LETTERS[2 * language :][:8]),
+            f"l{language}",
+        )
         for language in range(languages)
         for n in texts
     ]
@@ -35,7 +39,9 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
 
 @pytest.mark.parametrize("languages", [2, 11])
 def test_held_out_accuracy_with_exhaustive_and_random_codes(spark, languages):
-    trained = LanguageModel.train(documents(spark, corpus(languages, range(30), 60)), calibration_texts=20)
+    trained = LanguageModel.train(
+        documents(spark, corpus(languages, range(30), 60)), calibration_texts=20
+    )
     found = trained.identify(documents(spark, corpus(languages, range(30, 50), 25)))
     assert np.mean([lang == guess for lang, guess in values(found, "lang", "lang_pred")]) > 0.97
 
@@ -66,7 +72,10 @@ def test_only_the_text_decides_and_odd_rows_pass_through(spark, model):
     docs = with_clashes(documents(spark, odd_rows()))
     relabelled = docs.withColumns({"lang": F.lit("l3"), "source": F.lit("x"), "doc_id": F.lit(5)})
     first, second = (
-        sorted(values(model.identify(each), "lang_pred", "score", "ambiguous")) for each in (docs, relabelled)
+        sorted(values(model.identify(each), "lang_pred", "score", "ambiguous")) for each in (
+            docs,
+            relabelled,
+        )
     )
     assert first == second and len(first) == len(odd_rows())
     assert all(0 <= score <= 1 for _, score, _ in first)

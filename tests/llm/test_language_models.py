@@ -30,7 +30,9 @@ class TextbookPpm:
 
     def events(self, text):
         padded = b"\xff" * self.order + text + b"\xff"
-        return [(padded[at : at + self.order], padded[at + self.order]) for at in range(len(text) + 1)]
+        return [
+            (padded[at : at + self.order], padded[at + self.order]) for at in range(len(text) + 1)
+        ]
 
     def chance(self, context, symbol):
         chance, excluded = 1.0, set()
@@ -44,7 +46,9 @@ class TextbookPpm:
         return chance / (256 - len(excluded))
 
     def score(self, text):
-        return sum(n * math.log10(self.chance(*event)) for event, n in Counter(self.events(text)).items())
+        return sum(
+            n * math.log10(self.chance(*event)) for event, n in Counter(self.events(text)).items()
+        )
 
 
 def nearly(rows):
@@ -68,7 +72,9 @@ def test_scores_equal_a_textbook_coders(spark, order, by_words, broadcast_bytes)
     textbook = TextbookPpm([coded(text) for _, text in TRAINING], order)
     model = PpmModel.train(with_clashes(documents(spark, TRAINING)), order, by_words)
     scored = model.score(with_clashes(documents(spark, rows)), broadcast_bytes)
-    expected = [(doc_id, len(coded(text)) + 1, textbook.score(coded(text))) for doc_id, text in rows]
+    expected = [
+        (doc_id, len(coded(text)) + 1, textbook.score(coded(text))) for doc_id, text in rows
+    ]
     assert ordered(values(scored, "doc_id", "n_symbols", "score")) == nearly(expected)
 
 
@@ -103,7 +109,9 @@ def test_unigram_scores_do_not_depend_on_what_is_broadcast(spark, broadcast_byte
     expected = []
     for doc_id, text in odd_rows():
         seen = [counts[token] for token in [*words_of(text), "end"]]
-        score = sum(math.log10(n + 1) for n in seen) - len(seen) * math.log10(counts.total() + len(counts) + 1)
+        score = sum(math.log10(n + 1) for n in seen) - len(seen) * math.log10(
+            counts.total() + len(counts) + 1
+        )
         expected.append((doc_id, len(seen), sum(map(bool, seen)), score))
     model = UnigramModel.train(documents(spark, TRAINING))
     scored = model.score(with_clashes(documents(spark, odd_rows())), broadcast_bytes)
@@ -125,8 +133,12 @@ def test_the_sample_corpus_against_sql(spark, sample):
     with duckdb.connect() as connection:
         connection.register("documents", docs)
         connection.register("folds", pa.table({"doc_id": docs["doc_id"], "held_out": held_out}))
-        expected = connection.sql((files("pesoledger.llm") / "sql" / "unigram_scores.sql").read_text())
+        expected = connection.sql(
+            (files("pesoledger.llm") / "sql" / "unigram_scores.sql").read_text()
+        )
         scored = code_lengths(spark, sample).cache()
         assert ordered(values(scored, *expected.columns)) == nearly(expected.fetchall())
-    bits = keyed(scored.groupBy("held_out").avg("bits_per_symbol"), "held_out", "avg(bits_per_symbol)")
+    bits = keyed(
+        scored.groupBy("held_out").avg("bits_per_symbol"), "held_out", "avg(bits_per_symbol)"
+    )
     assert bits[False] < bits[True] < 3

@@ -17,14 +17,18 @@ CLEAN = [
     for place, (lang, letters) in enumerate(ALPHABETS.items(), 1)
     for n in range(20)
 ]
-JUNK = [(300 + n, text.upper().replace(" ", "!! "), *rest) for n, (_, text, *rest) in enumerate(CLEAN)]
+JUNK = [
+    (300 + n, text.upper().replace(" ", "!! "), *rest) for n, (_, text, *rest) in enumerate(CLEAN)
+]
 
 # What each stage is there to remove.
 PLANTED = {
     "language_id": [(400, None, "north"), (401, "12 34", "south"), (402, "日本語のテキスト", None)],
     "quality_classifier": JUNK,
     "simhash_near_dedup": [(410, *CLEAN[0][1:]), (411, f"{CLEAN[1][1]} abc", *CLEAN[1][2:])],
-    "benchmark_decontamination": [(420, f"{prose(0, 400, ALPHABETS['north'])} {ITEM}", "north", "site")],
+    "benchmark_decontamination": [
+        (420, f"{prose(0, 400, ALPHABETS['north'])} {ITEM}", "north", "site")
+    ],
     "bpe_encoding": [],
 }
 ROWS = [*CLEAN, *(row for rows in PLANTED.values() for row in rows)]
@@ -36,7 +40,9 @@ def corpus(spark, tmp_path_factory):
     labels = [(row[0], 1) for row in CLEAN[::2]] + [(row[0], 0) for row in JUNK[::2]]
     documents(spark, ROWS).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return folder
 
 

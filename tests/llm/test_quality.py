@@ -32,7 +32,10 @@ def test_held_out_accuracy_and_calibration_on_the_sample(spark, sample):
 
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     labelled = [*pages("prose", "library", range(100)), *pages("shouting", "farm", range(100, 200))]
-    unlabelled = [*pages("numbers", "farm", range(200, 400)), *pages("shouting", "mill", range(400, 600))]
+    unlabelled = [
+        *pages("numbers", "farm", range(200, 400)),
+        *pages("shouting", "mill", range(400, 600)),
+    ]
     docs = documents(spark, [*labelled, *unlabelled, *pages("prose", "press", range(600, 800))])
     labels = frame(spark, LABEL, [(doc_id, int(doc_id < 100)) for doc_id in range(200)])
     new = documents(spark, [*pages("numbers", "elsewhere", [-1]), *pages("prose", "mill", [-2])])
@@ -52,15 +55,25 @@ def test_a_view_that_knows_nothing_teaches_nothing(spark):
     bounded = CoTraining(max_labels=120, exchanges=1, max_pseudo_labels=30)
     model = QualityModel.train(documents(spark, rows), labels, training=bounded)
     assert model.content.pseudo_labels == 0 < model.metadata.pseudo_labels <= 30
-    assert sorted(values(model.keep_good(documents(spark, rows)), "doc_id")) == list(range(1, 400, 2))
+    assert sorted(values(model.keep_good(documents(spark, rows)), "doc_id")) == list(
+        range(1, 400, 2)
+    )
 
 
 def test_odd_rows_and_labels_on_any_partitioning(spark):
-    rows = [*odd_rows(), *pages("prose", None, range(100, 130)), *pages("shouting", "x", range(130, 160))]
+    rows = [
+        *odd_rows(),
+        *pages("prose", None, range(100, 130)),
+        *pages("shouting", "x", range(130, 160)),
+    ]
     known = [(doc_id, int(doc_id < 130)) for doc_id in range(100, 160)]
-    labels = with_clashes(frame(spark, LABEL, [*known, *known[:5], (110, 0), (3, None), (None, 1), (999, 0)]))
+    labels = with_clashes(
+        frame(spark, LABEL, [*known, *known[:5], (110, 0), (3, None), (None, 1), (999, 0)])
+    )
     docs = with_clashes(documents(spark, rows))
-    model, again = (QualityModel.train(each, labels, training=QUICK) for each in (docs, docs.repartition(5)))
+    model, again = (
+        QualityModel.train(each, labels, training=QUICK) for each in (docs, docs.repartition(5))
+    )
     assert model.blend == again.blend
 
     scored = values(model.score(docs), "text", "score", "keep")
@@ -70,7 +83,9 @@ def test_odd_rows_and_labels_on_any_partitioning(spark):
     assert (kept.columns, kept.count()) == (docs.columns, sum(keep for _, _, keep in scored))
 
 
-@pytest.mark.parametrize(("labels", "kept"), [([], 9), ([(1, 1), (2, 1)], 9), ([(1, 0), (2, 0)], 0)])
+@pytest.mark.parametrize(
+    ("labels", "kept"), [([], 9), ([(1, 1), (2, 1)], 9), ([(1, 0), (2, 0)], 0)]
+)
 def test_without_labels_or_with_one_class(spark, labels, kept):
     docs = documents(spark, pages("prose", "x", range(9)))
     model = QualityModel.train(docs, frame(spark, LABEL, labels), training=QUICK)
@@ -79,4 +94,5 @@ def test_without_labels_or_with_one_class(spark, labels, kept):
 
 def test_no_documents(spark):
     nothing = documents(spark, [])
-    assert QualityModel.train(nothing, frame(spark, LABEL, [(1, 1)]), training=QUICK).score(nothing).count() == 0
+    model = QualityModel.train(nothing, frame(spark, LABEL, [(1, 1)]), training=QUICK)
+    assert model.score(nothing).count() == 0

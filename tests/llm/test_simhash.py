@@ -27,7 +27,9 @@ def close(prints, radius=3):
 
 def brute_force(rows):
     ids, prints = [doc_id for doc_id, _ in rows], [fingerprint(text) for _, text in rows]
-    return Counter(zip(ids, (f"{value:016x}" for value in prints), smallest_reachable(ids, close(prints))))
+    return Counter(
+        zip(ids, (f"{value:016x}" for value in prints), smallest_reachable(ids, close(prints)))
+    )
 
 
 def clustered_fingerprints():
@@ -36,7 +38,9 @@ def clustered_fingerprints():
     for _ in range(700):
         value = draw.getrandbits(64)
         for _ in range(draw.randint(1, 5)):
-            found.add(value := value ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5))))
+            found.add(
+                value := value ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5)))
+            )
     found |= {value ^ (low | high << 40) for low in range(16) for high in range(32)}
     return sorted(value - 2**63 for value in found)
 
@@ -48,7 +52,9 @@ def many_shards(monkeypatch):
 
 
 def test_the_sample_corpus_against_brute_force(spark, sample):
-    expected = brute_force(values(spark.read.parquet(f"{sample}/documents.parquet"), "doc_id", "text"))
+    expected = brute_force(
+        values(spark.read.parquet(f"{sample}/documents.parquet"), "doc_id", "text")
+    )
     assert bag(simhash_groups(spark, sample)) == expected
     assert len({component for _, _, component in expected}) < len(expected)
 
@@ -58,7 +64,9 @@ def test_the_trees_find_exactly_the_close_pairs(spark, request, radius, shards):
     if shards:
         request.getfixturevalue("many_shards")
     prints = clustered_fingerprints()
-    found = vantage.close_pairs(frame(spark, "node long", [(value,) for value in prints * 2]), radius)
+    found = vantage.close_pairs(
+        frame(spark, "node long", [(value,) for value in prints * 2]), radius
+    )
     assert sorted(values(found)) == [(prints[a], prints[b]) for a, b in close(prints, radius)]
 
 
@@ -103,7 +111,9 @@ def test_pairs_are_listed_between_representatives(spark):
 
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
     hashed = spark.range(1).select(F.lower(F.lpad(F.hex(F.xxhash64(F.lit("É b"))), 16, "0")))
-    assert values(near_duplicate_groups(documents(spark, [(1, " É\tB")])), "fingerprint") == values(hashed)
+    assert values(
+        near_duplicate_groups(documents(spark, [(1, " É\tB")])), "fingerprint"
+    ) == values(hashed)
 
 
 def test_no_documents(spark):

@@ -40,7 +40,9 @@ def test_a_logistic_fit_is_optimal_and_estimates_its_left_out_logits():
     features = draw.normal(size=(120, 5))
     labels = draw.random(120) < sigmoid(features @ [2, -1, 0, 0, 1])
     fit = LogisticFit.of(features, labels, 0.5)
-    assert np.abs(features.T @ (sigmoid(features @ fit.weights) - labels) + fit.weights / 2).max() < 0.05
+    assert np.abs(
+        features.T @ (sigmoid(features @ fit.weights) - labels) + fit.weights / 2
+    ).max() < 0.05
     for row in range(0, 120, 10):
         without = LogisticFit.of(np.delete(features, row, 0), np.delete(labels, row), 0.5)
         assert abs(fit.left_out[row] - features[row] @ without.weights) < 0.05

@@ -32,7 +32,9 @@ def encode():
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
 def both_ways(request):
-    return [DocumentEncoder(read_tokenizer(request.param), END, by_word) for by_word in (True, False)]
+    return [
+        DocumentEncoder(read_tokenizer(request.param), END, by_word) for by_word in (True, False)
+    ]
 
 
 @settings(max_examples=400)
@@ -60,13 +62,19 @@ def test_odd_rows_read_back_in_order(spark, tmp_path, configure, encoder, encode
     stored = TokenFiles.open(folder)
     doc_ids, starts, ids = zip(*values(stored.documents(spark).orderBy("start")))
     assert list(doc_ids) == [*sorted(key for key, _ in rows if key is not None), None, None]
-    assert sorted(zip(doc_ids, ids), key=repr) == sorted(((k, encode(t)) for k, t in rows), key=repr)
+    assert sorted(zip(doc_ids, ids), key=repr) == sorted(
+        ((k, encode(t)) for k, t in rows), key=repr
+    )
     assert list(starts) == list(accumulate(map(len, ids[:-1]), initial=0))
-    assert sorted(Path(folder).glob("*.arrows")) == [Path(folder, file.name) for file in stored.files]
+    assert sorted(Path(folder).glob("*.arrows")) == [
+        Path(folder, file.name) for file in stored.files
+    ]
     assert len(stored.files) > 1 and sum(file.n_documents for file in stored.files) == len(rows)
 
 
-def test_sequences_have_one_length_and_are_read_without_a_copy(spark, tmp_path, configure, encoder, encode):
+def test_sequences_have_one_length_and_are_read_without_a_copy(
+    spark, tmp_path, configure, encoder, encode
+):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(n, prose(n, 30)) for n in range(50)]
     stored = TokenFiles.write(documents(spark, rows), str(tmp_path / "ids"), encoder, 64)
@@ -101,5 +109,7 @@ def test_no_documents_give_a_manifest_and_a_used_folder_is_refused(spark, tmp_pa
 def test_the_index_of_the_sample_corpus(spark, small_sample, encode):
     docs = sorted(values(spark.read.parquet(f"{small_sample}/documents.parquet"), "doc_id", "text"))
     ids = [np.array(encode(text), "<u4") for _, text in docs]
-    expected = zip(dict(docs), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    expected = zip(
+        dict(docs), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids)
+    )
     assert sorted(values(token_file_index(spark, small_sample))) == list(expected)
