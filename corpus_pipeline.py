@@ -20,7 +20,7 @@ from pesoledger.sources.scratch import materialised
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages in ``lang``.
+    """Drop texts that are null, have no letter, or are not clearly in a language of ``lang``.
 
     A row whose own ``lang`` is null is judged by its text like any other. Repeated rows all stay.
     """
@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, with each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialised(stage(spark, docs, sf_dir))
