@@ -58,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(spark, arguments.data_dir, **parameters)
 
     if arguments.csv:
-        delivery, result = DelimitedExport(spark, arguments.csv, arguments.job), with_headings(result)
+        delivery = DelimitedExport(spark, arguments.csv, arguments.job)
+        result = with_headings(result)
     elif arguments.parquet:
         delivery = Delivery(spark, arguments.parquet, arguments.job)
     else:

@@ -146,7 +146,9 @@ def late_booking_restatement(
     refresh_close(warehouse, data_dir, as_of)
 
     def april_fees(summary: DataFrame, name: str) -> DataFrame:
-        return summary.select(F.col("id_profesional").alias("numrut"), F.col("total_fee").alias(name))
+        return summary.select(
+            F.col("id_profesional").alias("numrut"), F.col("total_fee").alias(name)
+        )
 
     months = Period(deciding_month(as_of).start, _summary_month(as_of).end)
     late = (
@@ -165,7 +167,9 @@ def late_booking_restatement(
     april = close_table(as_of, "april")
     return (
         due.withColumnRenamed("sueldo_base", "due_salary")
-        .join(warehouse.read(STAFF_TABLE).withColumnRenamed("sueldo_base", "stored_salary"), "numrut")
+        .join(
+            warehouse.read(STAFF_TABLE).withColumnRenamed("sueldo_base", "stored_salary"), "numrut"
+        )
         .join(april_fees(warehouse.table(april).read_version(1), "april_before"), "numrut", "left")
         .join(april_fees(warehouse.read(april), "april_after"), "numrut", "left")
         .select("numrut", "late_rows", "april_before", "april_after", "stored_salary", "due_salary")

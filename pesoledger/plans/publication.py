@@ -58,7 +58,7 @@ def library_live_publication(
     cutoff: datetime = datetime(2023, 7, 1),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Publish the book stock and the fines over the loans begun before ``cutoff``, then add the rest.
+    """Publish book stock and fines over the loans begun before ``cutoff``, then add the rest.
 
     Nothing is published again. Returns what a later reader finds per book under the public names:
     the loans in the stock table as it was built, and the late loans and net fines in the view,

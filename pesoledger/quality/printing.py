@@ -38,8 +38,8 @@ def field_overflow_audit(
 ) -> DataFrame:
     """For each fixed-width field of the reports, how many rows show ``#`` in place of a number.
 
-    The reports' own rows are counted, so the audit cannot drift from them. Nothing is sorted, stored
-    or published, and Spark leaves out all other columns.
+    The reports' own rows are counted, so the audit cannot drift from them. Nothing is sorted,
+    stored or published, and Spark leaves out all other columns.
     """
     counts = {}
     for report, rows in _report_rows(spark, data_dir, warehouse).items():

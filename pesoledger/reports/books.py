@@ -40,7 +40,7 @@ def book_utilisation(
 
 
 def publish_stock(warehouse: Warehouse, names: dict[str, str], begun: Period) -> str:
-    """Rebuild the stock table through the relations' second ``names``, and return its public one."""
+    """Rebuild the stock table through the second ``names``, and return its public name."""
     books, loans = (warehouse.spark.table(quoted(names[each])) for each in ("libro", "prestamo"))
     warehouse.rebuild(STOCK_TABLE, utilisation(books, within(loans, "fecha_inicio", begun)))
     return warehouse.publish(STOCK_TABLE, warehouse.qualified(STOCK_TABLE))

@@ -73,7 +73,8 @@ def payable_fines(
     """The fines with money to collect, as a clerk's own session reads them from the public view.
 
     The view is built on a copy of the loans that is laid out by due date and has its statistics
-    recorded, so each reading touches a single year. It follows that copy whenever it is stored anew.
+    recorded, so each reading touches a single year. It follows that copy whenever it is stored
+    anew.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     store_loans_by_due_date(warehouse, data_dir)

@@ -30,7 +30,9 @@ def publish_fines(warehouse: Warehouse, names: dict[str, str], due: Period) -> s
         listed = ", ".join(f"{value:d}" for value in hot[key] if value is not None)
         return f"if({column} IN ({listed}), {salt_count(loans)}, 1)" if listed else "1"
 
-    hint = CodeLists(spark.table(quoted(names["carrera"]))).broadcast_hint("course", "rebate", "band")
+    hint = CodeLists(spark.table(quoted(names["carrera"]))).broadcast_hint(
+        "course", "rebate", "band"
+    )
     query = f"""
 WITH late AS (
     SELECT prestamoid, alumnoid, libroid,
@@ -64,8 +66,9 @@ WITH late AS (
 ), priced AS (
     SELECT {hint} prestamoid, title, student, course.descripcion AS programme, days_late,
         coalesce(rebate.valor, 0) AS discount, fine,
-        if(bands > 1, raise_error(
-            'days_late ' || days_late || ' matches several valor_multa_prestamo bands'), true) AS clear
+        if(bands > 1,
+            raise_error('days_late ' || days_late || ' matches several valor_multa_prestamo bands'),
+            true) AS clear
     FROM late
     JOIN students USING (alumnoid, student_piece)
     JOIN {{carrera}} AS course ON course.codigo = carreraid

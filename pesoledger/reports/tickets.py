@@ -31,7 +31,7 @@ BUCKETED_COPIES = {
 def tickets_and_commissions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Each of the two extracts, or the warehouse's bucketed copy if it was made of the same files."""
+    """Each extract, or the warehouse's bucketed copy if that was made of the same files."""
 
     def read(extract: str) -> DataFrame:
         origin = warehouse and warehouse.table(BUCKETED_COPIES[extract]).version.origin

@@ -54,7 +54,9 @@ def read_period(
 def extract_files(spark: SparkSession, data_dir: str, table: str) -> dict[str, int]:
     """The size of each file behind the extract, by its URI."""
     if name := catalog_name(data_dir, table):
-        locations = [without_wildcards(unquote(uri)) for uri in spark.table(quoted(name)).inputFiles()]
+        locations = [
+            without_wildcards(unquote(uri)) for uri in spark.table(quoted(name)).inputFiles()
+        ]
     else:
         locations = [_existing_location(spark, data_dir, table)]
     if not locations:
@@ -125,13 +127,17 @@ def check_extract(
         for path, kind in declared.items():
             if path not in found:
                 problems.append(f"{table}{path} is missing")
-            elif found[path] != kind and (exact_types or not re.fullmatch(_NARROWER[kind], found[path])):
+            elif found[path] != kind and (
+                exact_types or not re.fullmatch(_NARROWER[kind], found[path])
+            ):
                 problems.append(f"{table}{path} is {found[path]}, not {kind}")
         if problems:
             raise SchemaMismatch(f"{'; '.join(problems)} in {place}")
         dates |= {path for path, kind in found.items() if kind == "date"}
     times = [field.name for field in SCHEMAS[table] if field.dataType == TIME]
-    keys = [key for time in times for grain in GRAINS if f".{(key := key_name(time, grain))}" in dates]
+    keys = [
+        key for time in times for grain in GRAINS if f".{(key := key_name(time, grain))}" in dates
+    ]
     return StructType([*SCHEMAS[table], *(StructField(key, DateType()) for key in keys)])
 
 

@@ -63,7 +63,7 @@ class Intake:
         return rows.select(*SCHEMAS[self.extract].names)
 
     def batch(self, stretch: Stretch) -> Batch:
-        """The name of one batch; raises ``ValueError`` if part of it was taken under other bounds."""
+        """The name of one batch; raises ``ValueError`` if it overlaps another that was taken."""
         for taken in self._taken():
             if taken != stretch and taken.overlaps(stretch):
                 raise ValueError(f"{self._name(stretch)} overlaps {self._name(taken)}")
@@ -76,7 +76,9 @@ class Intake:
         return bool(taken) and {each.start for each in taken} == {each.end for each in taken}
 
     def _name(self, stretch: Stretch) -> str:
-        return "/".join([f"intake-{self.number}", *(at.isoformat() if at else "" for at in stretch)])
+        return "/".join(
+            [f"intake-{self.number}", *(at.isoformat() if at else "" for at in stretch)]
+        )
 
     def _taken(self) -> list[Stretch]:
         names = (source.split("/") for source in self.table.version.batches)
@@ -89,7 +91,9 @@ class Intake:
 
 def pending_intakes(table: StoredTable, data_dir: str, extract: str, time: str) -> Iterator[Intake]:
     """Any intake that a stopped run left unfinished, and then one of the files that are new."""
-    storage, present = Files(table.spark, table.folder), extract_files(table.spark, data_dir, extract)
+    storage, present = Files(table.spark, table.folder), extract_files(
+        table.spark, data_dir, extract
+    )
     recorded = []
     for number in count(1):
         if not storage.exists(location := f"{table.folder}/_intakes/{number:010d}.json"):

@@ -1,8 +1,8 @@
 """Second names for tables and views, so that readers need not know who owns them.
 
 A second name is a view that holds no data and looks its target up on every read. A private one
-belongs to the session that made it. A public one, given by ``Warehouse.publish``, is an entry of the
-catalog and lasts as long as that does.
+belongs to the session that made it. A public one, given by ``Warehouse.publish``, is an entry of
+the catalog and lasts as long as that does.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -5,8 +5,8 @@ every write goes to a new folder, and takes effect when a small record that list
 folders appears under ``_commits``. A writer that stops earlier has changed nothing for readers.
 The record also names the batches taken in so far, which is what makes a retry harmless.
 
-A table has one writer at a time. Superseded files stay until ``remove_superseded`` or a retention job
-takes them; see ``unused_folders``.
+A table has one writer at a time. Superseded files stay until ``remove_superseded`` or a retention
+job takes them; see ``unused_folders``.
 """
 
 import dataclasses
@@ -202,7 +202,9 @@ class StoredTable:
         replaced = set(self.pieces if replacing is None else replacing)
         if replacing and (strays := sorted(set(map(_part_of, written)) - replaced)):
             raise ValueError(f"rows belong to parts that are not being replaced: {strays}")
-        kept = {name: at for name, at in self.version.parts.items() if _part_of(name) not in replaced}
+        kept = {
+            name: at for name, at in self.version.parts.items() if _part_of(name) not in replaced
+        }
         return Draft(path, self._next(schema=rows.schema.jsonValue(), parts=kept | written))
 
     def draft_replace(self, rows: DataFrame) -> Draft:

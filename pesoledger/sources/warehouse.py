@@ -112,7 +112,9 @@ class Warehouse:
         holds no rows and no list of files, so it shows what they hold when it is read.
         """
         text = query.format(**{key: quoted(relation) for key, relation in relations.items()})
-        catalog.define_view(self.spark, self._placed(self.qualified(name)), text, relations.values())
+        catalog.define_view(
+            self.spark, self._placed(self.qualified(name)), text, relations.values()
+        )
         return self.qualified(name)
 
     def drop_view(self, name: str) -> None:
@@ -156,4 +158,5 @@ def _listing_query(table: StoredTable) -> str:
         return f"SELECT inline(CAST(array() AS ARRAY<{row}>))"
     home = without_wildcards(Files(table.spark, table.folder).absolute(table.folder))
     folders = f"{home}/{{{','.join(table.version.parts.values())}}}"
-    return f"SELECT {', '.join(map(identifier, table.schema.names))} FROM parquet.{identifier(folders)}"
+    columns = ", ".join(map(identifier, table.schema.names))
+    return f"SELECT {columns} FROM parquet.{identifier(folders)}"

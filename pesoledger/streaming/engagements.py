@@ -78,7 +78,9 @@ def stream_premium_companies(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     progress = warehouse.table("company_progress")
-    seen = History(StoredTable(spark, f"{progress.folder}/seen"), "booked_second", SECONDS_PER_BLOCK)
+    seen = History(
+        StoredTable(spark, f"{progress.folder}/seen"), "booked_second", SECONDS_PER_BLOCK
+    )
     companies = warehouse.register_extract(data_dir, "empresa")
     engagements = stream_extract(spark, data_dir, "asesoria", files_per_batch)
     catch_up(engagements, progress, partial(_count_batch, seen, progress))
@@ -91,7 +93,9 @@ def stream_premium_companies(
     return warehouse.read("premium_companies")
 
 
-def _count_batch(seen: History, progress: StoredTable, engagements: DataFrame, batch: Batch) -> None:
+def _count_batch(
+    seen: History, progress: StoredTable, engagements: DataFrame, batch: Batch
+) -> None:
     """Count the batch's new engagements toward their companies; no other company is touched.
 
     ``seen`` is committed last, so a replay finds the same engagements to be new.

@@ -41,7 +41,7 @@ class History:
             self.table.remove_superseded()
 
     def related(self, arrived: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that equal an arrived one in the key and in ``on``, null equalling null."""
+        """The stored rows that equal an arrived one in the key and ``on``, nulls included."""
         columns = [self.key, *on]
         wanted = arrived.select(*(F.col(name).alias(f"_{name}") for name in columns))
         same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in columns))
@@ -54,7 +54,9 @@ class History:
         blocks = self.table.read({block for block, _, _ in touched})
         if len(touched) > MAX_RANGES:
             return blocks
-        ranges = (key.isNull() if low is None else key.between(low, high) for _, low, high in touched)
+        ranges = (
+            key.isNull() if low is None else key.between(low, high) for _, low, high in touched
+        )
         return blocks.where(reduce(or_, ranges, F.lit(False)))
 
     def _block(self) -> Column:

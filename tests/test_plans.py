@@ -12,7 +12,11 @@ from pyspark.errors import PySparkException
 from pesoledger.functions.dates import REPORT_DATE
 from pesoledger.jobs import JOBS, check_sql
 from pesoledger.plans import bonus_detail, consulting_close, deliveries, fee_history, registration
-from pesoledger.plans.ticket_ledger import append_load, ticket_ledger_append, ticket_ledger_compaction
+from pesoledger.plans.ticket_ledger import (
+    append_load,
+    ticket_ledger_append,
+    ticket_ledger_compaction,
+)
 from pesoledger.quality.printing import field_overflow_audit
 from pesoledger.reports.headings import HEADINGS
 from pesoledger.reports.raises import apply_salary_raise, salary_raise_changes

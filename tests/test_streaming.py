@@ -40,7 +40,11 @@ TABLE_NAMES = {
     "stream_premium_companies": "premium_companies",
 }
 
-WITH_LONG_MEMORY = ["stream_largest_ticket", "stream_ticket_commissions", "stream_premium_companies"]
+WITH_LONG_MEMORY = [
+    "stream_largest_ticket",
+    "stream_ticket_commissions",
+    "stream_premium_companies",
+]
 
 
 class Arrivals:
@@ -117,7 +121,9 @@ def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, a
 def test_related_history_is_the_same_at_any_size(spark, tmp_path, configure, broadcast_bytes):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     stored = history.History(StoredTable(spark, str(tmp_path)), "id", block_size=100)
-    stored.commit(stored.draft(spark.range(-5, 1000).union(frame(spark, "id long", [(None,)]))), Batch("a"))
+    stored.commit(
+        stored.draft(spark.range(-5, 1000).union(frame(spark, "id long", [(None,)]))), Batch("a")
+    )
     related = stored.related(frame(spark, "id long", [(-3,), (998,), (998,), (5000,), (None,)]))
     assert bag(related) == {-3: 1, 998: 1, None: 1}
     assert len(related.inputFiles()) == 3
