@@ -99,6 +99,8 @@ def pending_intakes(table: StoredTable, data_dir: str, extract: str, time: str)
         if not storage.exists(location := f"{table.folder}/_intakes/{number:010d}.json"):
             break
         recorded.append(storage.read_json(location))
+    if table.version.batches and not recorded:
+        raise ValueError(f"{table.folder} holds batches whose files were not recorded")
     known = {file: size for files in recorded for file, size in files.items()}
     if changed := sorted(known.items() - present.items()):
         raise ValueError(f"{changed[0][0]} was taken into {table.folder}, and has changed or gone")

@@ -231,6 +231,12 @@ def test_a_rewritten_extract_is_not_merged_a_second_time(spark, extracts, wareho
         fee_history.fee_summary_upsert(spark, extracts(asesoria=engagements), warehouse=warehouse)
 
 
+def test_a_summary_of_unrecorded_files_is_not_added_to(spark, small_sample, warehouse):
+    warehouse.table("running_fees").replace(spark.range(1), Batch("by hand"))
+    with pytest.raises(ValueError, match="not recorded"):
+        fee_history.fee_summary_upsert(spark, small_sample, warehouse=warehouse)
+
+
 def test_a_plain_csv_reader_finds_each_product_once_after_two_exports(spark, extracts, tmp_path):
     for products in ([(1, "a"), (2, "b")], [(2, "b"), (3, "c")]):
         data_dir = extracts(producto=products)
