@@ -12,9 +12,8 @@ the tree for its shard and compares whole fingerprints in the leaves. The sample
 evenly the work is divided.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -42,8 +41,6 @@ MAX_SAMPLE = 2**20
 # How many distances, or pairs, a task holds at a time.
 _BLOCK = 2**20
 
-Pairs = tuple[np.ndarray, np.ndarray]
-
 
 class Split(NamedTuple):
     vantage: np.uint64
@@ -112,7 +109,7 @@ class Space:
 
 def close_pairs(nodes: DataFrame, radius: int) -> DataFrame:
     """Every two different values of ``node`` within ``radius`` bits, once, as ``node < other``."""
-    found = _search(nodes, radius, _all_pairs)
+    found = _search(nodes, radius, spanning=False)
     return found.select(
         F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     ).distinct()
@@ -120,10 +117,10 @@ def close_pairs(nodes: DataFrame, radius: int) -> DataFrame:
 
 def spanning_links(nodes: DataFrame, radius: int) -> DataFrame:
     """Links that connect just what ``close_pairs`` connects, at most one per node and shard."""
-    return _search(nodes, radius, _spanning_forest)
+    return _search(nodes, radius, spanning=True)
 
 
-def _search(nodes: DataFrame, radius: int, report: Callable[..., Pairs]) -> DataFrame:
+def _search(nodes: DataFrame, radius: int, spanning: bool) -> DataFrame:
     if not 0 <= radius <= 64:
         raise ValueError(f"the radius must be 0 to 64 bits, not {radius}")
     spark = nodes.sparkSession
@@ -142,11 +139,17 @@ def _search(nodes: DataFrame, radius: int, report: Callable[..., Pairs]) -> Data
                 }
                 yield pa.record_batch(columns)
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches)
+        space = spaces[shard["shard"][0].as_py() % len(spaces)]
+        members = np.sort(_unsigned(shard["node"]))
+        blocks = _pairs_in_leaves(space.leaves(members), radius)
+        for block in [_spanning_forest(members, blocks)] if spanning else blocks:
+            yield pa.record_batch(list(block.view(np.int64)), ["node", "other"])
+
     dealt = points.mapInArrow(deal, "shard long, node long")
-    search = partial(_search_shard, spaces, radius, report)
-    return in_tiles(dealt, "shard", ["node"], 2 * MAX_SHARD_POINTS).applyInArrow(
-        lambda shard: search(shard), "node long, other long"
-    )
+    shards = in_tiles(dealt, "shard", ["node"], 2 * MAX_SHARD_POINTS)
+    return shards.applyInArrow(search, "node long, other long")
 
 
 def _fit_tops(points: DataFrame, spaces: list[Space]) -> list[Branch | int]:
@@ -164,15 +167,6 @@ def _fit_tops(points: DataFrame, spaces: list[Space]) -> list[Branch | int]:
     ]
 
 
-def _search_shard(
-    spaces: list[Space], radius: int, report: Callable[..., Pairs], shard: pa.Table
-) -> pa.Table:
-    space = spaces[shard["shard"][0].as_py() % len(spaces)]
-    points = np.sort(_unsigned(shard["node"]))
-    left, right = report(points, _pairs_in_leaves(space.leaves(points), radius))
-    return pa.table({"node": left.view(np.int64), "other": right.view(np.int64)})
-
-
 def _pairs_in_leaves(leaves: Iterator[np.ndarray], radius: int) -> Iterator[np.ndarray]:
     """The close pairs in each leaf, as the columns of arrays of bounded size."""
     held, size = [np.empty((2, 0), np.uint64)], 0
@@ -189,16 +183,12 @@ def _pairs_in_leaves(leaves: Iterator[np.ndarray], radius: int) -> Iterator[np.n
     yield np.hstack(held)
 
 
-def _all_pairs(points: np.ndarray, blocks: Iterator[np.ndarray]) -> Pairs:
-    return tuple(np.hstack(list(blocks)))
-
-
-def _spanning_forest(points: np.ndarray, blocks: Iterator[np.ndarray]) -> Pairs:
+def _spanning_forest(points: np.ndarray, blocks: Iterator[np.ndarray]) -> np.ndarray:
     forest = Forest(len(points))
     for block in blocks:
         forest.link(*np.searchsorted(points, block))
     moved = forest.roots != np.arange(len(points))
-    return points[moved], points[forest.roots[moved]]
+    return np.stack([points[moved], points[forest.roots[moved]]])
 
 
 def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
