@@ -2,6 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pesoledger.operators.skew import estimated_bytes
+
+# A file of up to this size may be a single row group, which Spark hands to a single task.
+ROW_GROUP_BYTES = 128 * 2**20
+
+# Compressed text that is worth a task of its own.
+MIN_TASK_BYTES = 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """The table's rows; if they lie in one small file, they are dealt out to all cores."""
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    size = estimated_bytes(rows)
+    tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    if tasks > 1 and size <= ROW_GROUP_BYTES and len(rows.inputFiles()) == 1:
+        return rows.repartition(tasks)
+    return rows
