@@ -61,9 +61,12 @@ class Files:
         return [entry.getLen() for entry in self._fs.globStatus(pattern)]
 
     def read_json(self, location: str) -> dict:
+        return json.loads(self.read_bytes(location))
+
+    def read_bytes(self, location: str) -> bytes:
         stream = self._fs.open(self._path(location))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
