@@ -8,6 +8,7 @@ codeword wins, and the text is ambiguous if the next one is nearly as near.
 """
 
 import dataclasses
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pesoledger.llm.fitting import LogisticFit, is_drawn, softened
 from pesoledger.llm.texts import AT_NON_LETTERS, Words, byte_grams, slices, sums
 from pesoledger.llm.workers import per_text, prepare_workers, whole_text
+from pesoledger.sources.files import Files
 
 UNDETERMINED = "und"
 
@@ -73,6 +75,17 @@ class LanguageModel:
         unscaled = cls(languages, codewords, weights, np.abs(codewords))
         return unscaled._calibrated(_sample(labelled, sizes, calibration_texts))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the model as a new file of NumPy arrays."""
+        content = io.BytesIO()
+        np.savez_compressed(content, **vars(self))
+        Files(spark, location).create_bytes(location, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        arrays = dict(np.load(io.BytesIO(Files(spark, location).read_bytes(location))))
+        return cls(arrays.pop("languages").tolist(), **arrays)
+
     def identify(self, docs: DataFrame, min_odds: float = 2.0) -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, and the flag ``ambiguous`` to every row.
 

@@ -6,6 +6,7 @@ confident of. Both are calibrated on true labels alone, so a view that knows lit
 confident and cannot mislead the other. A last logistic model combines their calibrated log-odds.
 """
 
+import dataclasses
 import math
 from dataclasses import dataclass
 from typing import Self
@@ -25,6 +26,7 @@ from pesoledger.llm.quality_views import (
 )
 from pesoledger.llm.workers import per_text
 from pesoledger.operators.skew import join_parent
+from pesoledger.sources.files import Files
 from pesoledger.sources.scratch import materialised
 
 # How strongly each view's weights are drawn to zero; the metadata has many rare values.
@@ -51,7 +53,7 @@ class CoTraining:
 class View:
     """A classifier that gives calibrated log-odds, and how many pseudo-labels it learnt from."""
 
-    weights: np.ndarray
+    weights: list[float]
     bias: float
     pseudo_labels: int
 
@@ -60,10 +62,10 @@ class View:
 class QualityModel:
     """The two views, and the weights of their log-odds and of 1 in the combined log-odds."""
 
-    metadata_fields: tuple[str, ...]
+    metadata_fields: list[str]
     content: View
     metadata: View
-    blend: tuple[float, float, float]
+    blend: list[float]
 
     @classmethod
     def train(
@@ -103,6 +105,15 @@ class QualityModel:
             model = cls._fit(training.metadata, known, taught)
         return model
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the model as a new JSON file."""
+        Files(spark, location).create_json(location, dataclasses.asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        stored = Files(spark, location).read_json(location)
+        return cls(**stored | {view: View(**stored[view]) for view in RIDGES})
+
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``content_score``, ``metadata_score``, their combination ``score``, and ``keep``.
 
@@ -121,7 +132,7 @@ class QualityModel:
         content, by_content = _fit_view("content", known, taught["content"])
         metadata, by_metadata = _fit_view("metadata", known, taught["metadata"])
         blend = _calibration(known, by_content, by_metadata)
-        return cls(fields, content, metadata, tuple(blend.tolist()))
+        return cls(list(fields), content, metadata, blend.tolist())
 
     def _scores(self, spark: SparkSession) -> dict[str, Column]:
         view = self.content
@@ -139,7 +150,7 @@ class QualityModel:
         }
 
     def _metadata_logit(self, buckets: Column) -> Column:
-        weights = F.from_json(F.lit(str(self.metadata.weights.tolist())), "array<double>")
+        weights = F.from_json(F.lit(str(self.metadata.weights)), "array<double>")
         return F.aggregate(
             buckets, F.lit(self.metadata.bias), lambda total, at: total + weights[at]
         )
@@ -148,7 +159,7 @@ class QualityModel:
         """Documents with the label that one view is confident of, and the other as ``pupil``."""
         terms = (
             f"content[{at}] * {weight!r}D"
-            for at, weight in enumerate(self.content.weights.tolist())
+            for at, weight in enumerate(self.content.weights)
         )
         teachers = {
             "metadata": F.expr(" + ".join(terms)) + self.content.bias,
@@ -191,8 +202,8 @@ def _fit_view(view: str, known: pa.Table, taught: pa.Table) -> tuple[View, np.nd
     fit = LogisticFit.of(np.column_stack([features, np.ones(len(good))]), good, ridge)
     left_out = fit.left_out[: len(known)]
     slope, shift = _calibration(known, left_out)
-    calibrated = View(slope * fit.weights[:-1], float(slope * fit.weights[-1] + shift), len(taught))
-    return calibrated, slope * left_out + shift
+    *weights, bias = (slope * fit.weights).tolist()
+    return View(weights, bias + float(shift), len(taught)), slope * left_out + shift
 
 
 def _calibration(known: pa.Table, *logits: np.ndarray) -> np.ndarray:

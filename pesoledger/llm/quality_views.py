@@ -1,6 +1,7 @@
 """The two descriptions of a document from which its quality is judged."""
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def content_features(texts: pa.Array) -> np.ndarray:
     return np.sqrt(np.column_stack(shares), dtype=np.float32)
 
 
-def metadata_features(fields: tuple[str, ...]) -> Column:
+def metadata_features(fields: Sequence[str]) -> Column:
     """What is known of a page without reading it, as the numbers of hashed buckets.
 
     That is the value of each of the ``fields``, and roughly the page's size, its number of lines

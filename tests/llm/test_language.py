@@ -53,6 +53,14 @@ def test_codewords_are_far_apart(languages, apart):
     assert np.all(np.abs(code.sum(axis=0)) < languages)
 
 
+def test_a_stored_model_identifies_alike(spark, model, tmp_path):
+    location, docs = str(tmp_path / "languages.npz"), documents(spark, corpus(4, [99], 5))
+    model.save(spark, location)
+    assert values(LanguageModel.load(spark, location).identify(docs)) == values(
+        model.identify(docs)
+    )
+
+
 def test_decoding_corrects_any_one_wrong_classifier(model):
     for language, codeword in enumerate(model.codewords):
         one_wrong = 3 * codeword * (1 - 2 * np.eye(len(codeword)))

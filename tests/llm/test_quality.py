@@ -60,7 +60,7 @@ def test_a_view_that_knows_nothing_teaches_nothing(spark):
     )
 
 
-def test_odd_rows_and_labels_on_any_partitioning(spark):
+def test_odd_rows_and_labels_on_any_partitioning(spark, tmp_path):
     rows = [
         *odd_rows(),
         *pages("prose", None, range(100, 130)),
@@ -74,7 +74,8 @@ def test_odd_rows_and_labels_on_any_partitioning(spark):
     model, again = (
         QualityModel.train(each, labels, training=QUICK) for each in (docs, docs.repartition(5))
     )
-    assert model.blend == again.blend
+    again.save(spark, str(tmp_path / "quality.json"))
+    assert QualityModel.load(spark, str(tmp_path / "quality.json")) == model
 
     scored = values(model.score(docs), "text", "score", "keep")
     assert len(scored) == len(rows) and all(0 <= score <= 1 for _, score, _ in scored)
