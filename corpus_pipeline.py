@@ -16,7 +16,8 @@ from pesoledger.llm.quality import QualityModel
 from pesoledger.llm.queries import BYTE_TOKENIZER
 from pesoledger.llm.simhash import drop_near_duplicates
 from pesoledger.llm.workers import whole_text
-from pesoledger.sources.scratch import materialised
+from pesoledger.sources.scratch import new_scratch_folder
+from pesoledger.sources.tables import Batch, StoredTable
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +66,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, with each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``; each one's result is stored as Parquet and read again.
+
+    The results go to a new folder under ``spark.checkpoint.dir``, or to ``work_dir``. A run that is
+    given the ``work_dir`` of a stopped one goes on after the last stage that was finished there.
+    """
+    work_dir = work_dir or new_scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialised(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result, corpus = StoredTable(spark, f"{work_dir}/{name}"), Batch(str(sf_dir))
+        if not result.exists:
+            result.replace(stage(spark, docs, sf_dir), corpus)
+        elif not result.has_taken(corpus):
+            raise ValueError(f"{work_dir} holds the results of another corpus")
+        docs = result.read()
     return docs
