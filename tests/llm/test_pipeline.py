@@ -1,5 +1,7 @@
 """The corpus here, with its junk and its leaked test item, is made up for the tests."""
 
+from functools import partial
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -8,6 +10,7 @@ from pesoledger.llm.chunks import read_tokenizer
 from pesoledger.llm.queries import BYTE_TOKENIZER
 from pesoledger.sources.scratch import materialised
 from tests.llm.support import documents, odd_rows, prose, with_clashes
+from tests.stopping import Stopped, stopping
 from tests.support import bag, frame, keyed, values
 
 ALPHABETS = {"north": "abcdefgh", "south": "mnopqrst"}
@@ -54,10 +57,16 @@ def test_each_stage_removes_just_what_it_is_there_for(spark, corpus):
         assert before - set(values(docs, "doc_id")) == {row[0] for row in PLANTED[name]}, name
 
 
-def test_the_whole_run_encodes_the_clean_documents(spark, corpus):
+def test_a_stopped_run_is_resumed_and_encodes_the_clean_documents(spark, corpus, tmp_path):
+    run = partial(corpus_pipeline.run, spark, work_dir=str(tmp_path))
+    with stopping(after_commits=2), pytest.raises(Stopped):
+        run(corpus)
     library = Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER))
-    encoded = keyed(corpus_pipeline.run(spark, corpus), "doc_id", "ids", "decodes")
+    encoded = keyed(run(corpus), "doc_id", "ids", "decodes")
     assert encoded == {doc_id: (library.encode(text).ids, True) for doc_id, text, *_ in CLEAN}
+    assert len(list(tmp_path.glob("*/v*"))) == len(corpus_pipeline.STAGES)
+    with pytest.raises(ValueError, match="another corpus"):
+        run(f"{corpus}/.")
 
 
 @pytest.mark.parametrize("rows", [[], [*ROWS, *odd_rows(60_000)]], ids=["empty", "odd"])
