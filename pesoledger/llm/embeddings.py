@@ -125,9 +125,8 @@ def _classes(vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame
     prepare_workers(vectors.sparkSession)
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
-    can_link = F.col("label").isNotNull() & is_finite & F.exists(
-        embedding, lambda value: value != 0
-    )
+    is_nonzero = F.exists(embedding, lambda value: value != 0)
+    can_link = F.col("label").isNotNull() & is_finite & is_nonzero
     group = F.concat_ws(":", F.size(embedding), "label")
     digest = F.concat_ws(":", F.xxhash64(group, embedding), F.xxhash64(embedding, group))
     rows = vectors.select(
@@ -171,17 +170,19 @@ def _search(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFram
 
 
 def _choose_pivots(classes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    total, longest = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    """Unit vectors of the commonest length."""
+    length = F.size("embedding")
+    commonest = classes.groupBy(length).count().toDF("width", "total")
+    width, total = commonest.orderBy(F.desc("total"), "width").first() or (0, 0)
     if not total:
         return np.zeros((0, 0))
     wanted = max(2 * math.isqrt(total), 4 * index.prefix)
-    limit = max(min(wanted, index.max_pivot_bytes // (8 * longest)), 1)
-    sample = bounded_sample(
-        classes.select("digest", "embedding"), F.xxhash64("digest"), limit, total
-    )
+    limit = max(min(wanted, index.max_pivot_bytes // (8 * width)), index.prefix)
+    usual = classes.where(length == width).select("digest", "embedding")
+    sample = bounded_sample(usual, F.xxhash64("digest"), limit, total)
     # For unit vectors, one minus the cosine is half the squared distance.
     closest = 1 - PIVOT_SPACING**2 * (1 - threshold)
-    return _spread_out(_unit_vectors(sample.toArrow()["embedding"], longest), closest)
+    return _spread_out(_unit_vectors(sample.toArrow()["embedding"]), closest)
 
 
 def _spread_out(vectors: np.ndarray, max_cosine: float) -> np.ndarray:
@@ -196,28 +197,31 @@ def _spread_out(vectors: np.ndarray, max_cosine: float) -> np.ndarray:
     return kept[:count]
 
 
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The vectors at length 1 in double precision, any shorter than ``width`` padded with zeros."""
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    vectors = np.zeros((len(lengths), width or lengths.max()))
-    is_given = np.arange(vectors.shape[1]) < lengths[:, None]
-    vectors[is_given] = pc.list_flatten(embeddings).to_numpy()
+def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors with equally many numbers, scaled to length 1 in double precision."""
+    vectors = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _permutations(embeddings: pa.Array, pivots: np.ndarray, prefix: int) -> pa.Array:
-    """The numbers of each vector's nearest pivots, the nearest first."""
-    prefix, step, nearest = min(prefix, len(pivots)), _BLOCK // max(pivots.shape) + 1, []
-    for start in range(0, len(embeddings), step):
-        distances = -_unit_vectors(embeddings[start : start + step], pivots.shape[1]) @ pivots.T
-        chosen = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
-        order = np.argsort(np.take_along_axis(distances, chosen, axis=1), axis=1)
-        nearest.append(np.take_along_axis(chosen, order, axis=1).astype(np.int32).ravel())
-    return pa.ListArray.from_arrays(
-        prefix * np.arange(len(embeddings) + 1), np.concatenate(nearest)
-    )
+    """The numbers of each vector's nearest pivots, the nearest first.
+
+    For vectors of an unusual length, the pivots are cut or repeated to that length.
+    """
+    nearest = np.empty((len(embeddings), min(prefix, len(pivots))), np.int32)
+    prefix, lengths = nearest.shape[1], pc.list_value_length(embeddings).to_numpy()
+    for length in np.unique(lengths).tolist():
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.split(alike, range(0, len(alike), _BLOCK // max(pivots.shape) + 1))[1:]:
+            vectors = _unit_vectors(embeddings.take(rows))
+            padded = np.pad(vectors, ((0, 0), (0, -length % pivots.shape[1])))
+            distances = -padded.reshape(len(rows), -1, pivots.shape[1]).sum(axis=1) @ pivots.T
+            chosen = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
+            order = np.argsort(np.take_along_axis(distances, chosen, axis=1), axis=1)
+            nearest[rows] = np.take_along_axis(chosen, order, axis=1)
+    return pa.ListArray.from_arrays(np.arange(0, nearest.size + 1, prefix), nearest.ravel())
 
 
 def _link_tile(threshold: float, index: PivotIndex, tile: pa.Table) -> pa.Table:

@@ -84,6 +84,17 @@ def test_vectors_that_cannot_link_and_other_odd_rows(spark):
     ) == Counter(expected)
 
 
+def test_vectors_of_unusual_lengths_are_compared_whole_with_their_like(spark):
+    draw = np.random.default_rng(2)
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(draw.normal(size=(200, 32)))]
+    for length in (9, 100_000):
+        vector = draw.normal(size=length)
+        others = [at_cosine(draw, vector, cosine) for cosine in (1, 0.999, 0.9)]
+        rows += [(-length - n, other.tolist(), 1) for n, other in enumerate(others)]
+    linked = near_duplicate_vectors(frame(spark, VECTOR, rows)).where("n_links > 0")
+    assert sorted(values(linked, "vec_id")) == [-100_001, -100_000, -10, -9]
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(frame(spark, VECTOR, [])).count() == 0
 
