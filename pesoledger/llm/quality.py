@@ -3,7 +3,8 @@
 One classifier sees only a document's content, another only its page's metadata. In each exchange,
 both judge every unlabelled document, and each is then refitted with examples that the other is
 confident of. Both are calibrated on true labels alone, so a view that knows little is seldom
-confident and cannot mislead the other. A last logistic model combines their calibrated log-odds.
+confident, and the exchanges end with the first that makes the true labels harder to predict. A last
+logistic model combines the two calibrated log-odds.
 """
 
 import dataclasses
@@ -32,6 +33,9 @@ from pesoledger.sources.scratch import materialised
 # How strongly each view's weights are drawn to zero; the metadata has many rare values.
 RIDGES = {"content": 0.01, "metadata": 10.0}
 
+# By how much pseudo-labels may raise the mean log-loss on the true ones.
+TOLERATED_LOSS = 0.01
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -60,12 +64,16 @@ class View:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two views, and the weights of their log-odds and of 1 in the combined log-odds."""
+    """The two views, and the weights of their log-odds and of 1 in the combined log-odds.
+
+    ``loss`` is the mean log-loss on the labelled documents, each judged as if it were new.
+    """
 
     metadata_fields: list[str]
     content: View
     metadata: View
     blend: list[float]
+    loss: float
 
     @classmethod
     def train(
@@ -95,14 +103,17 @@ class QualityModel:
         labelled = pool.where(F.col("good").isNotNull())
         known = bounded_sample(labelled, F.col("key"), training.max_labels).toArrow()
         taught = {view: known.slice(0, 0) for view in RIDGES}
-        model = cls._fit(training.metadata, known, taught)
+        model = untaught = cls._fit(training.metadata, known, taught)
         for exchange in range(training.exchanges):
             offers = model._confident(pool.where(F.col("good").isNull()), training.confidence)
             # Drawing again, and more, keeps earlier examples unless their teacher has lost faith.
             limit = (exchange + 1) * training.max_pseudo_labels
             drawn = bounded_sample(offers, F.xxhash64("key", "pupil"), limit).toArrow()
             taught = {view: drawn.filter(pc.field("pupil") == view) for view in RIDGES}
-            model = cls._fit(training.metadata, known, taught)
+            refitted = cls._fit(training.metadata, known, taught)
+            if refitted.loss > untaught.loss + TOLERATED_LOSS:
+                break
+            model = refitted
         return model
 
     def save(self, spark: SparkSession, location: str) -> None:
@@ -132,15 +143,16 @@ class QualityModel:
         content, by_content = _fit_view("content", known, taught["content"])
         metadata, by_metadata = _fit_view("metadata", known, taught["metadata"])
         blend = _calibration(known, by_content, by_metadata)
-        return cls(list(fields), content, metadata, blend.tolist())
+        logits = blend[0] * by_content + blend[1] * by_metadata + blend[2]
+        losses = np.logaddexp(0, np.where(known["good"].to_numpy(), -logits, logits))
+        loss = float(losses.sum()) / max(len(known), 1)
+        return cls(list(fields), content, metadata, blend.tolist(), loss)
 
     def _scores(self, spark: SparkSession) -> dict[str, Column]:
-        view = self.content
-        content = per_text(
-            spark, lambda texts: pa.array(
-                content_features(texts) @ view.weights + view.bias
-            ), "double"
-        )
+        def content_logits(texts: pa.Array) -> pa.Array:
+            return pa.array(content_features(texts) @ self.content.weights + self.content.bias)
+
+        content = per_text(spark, content_logits, "double")
         metadata = self._metadata_logit(metadata_features(self.metadata_fields))
         combined = self.blend[0] * content + self.blend[1] * metadata + self.blend[2]
         return {
@@ -157,10 +169,7 @@ class QualityModel:
 
     def _confident(self, unlabelled: DataFrame, confidence: float) -> DataFrame:
         """Documents with the label that one view is confident of, and the other as ``pupil``."""
-        terms = (
-            f"content[{at}] * {weight!r}D"
-            for at, weight in enumerate(self.content.weights)
-        )
+        terms = (f"content[{at}] * {weight!r}D" for at, weight in enumerate(self.content.weights))
         teachers = {
             "metadata": F.expr(" + ".join(terms)) + self.content.bias,
             "content": self._metadata_logit(F.col("metadata")),
@@ -214,8 +223,8 @@ def _calibration(known: pa.Table, *logits: np.ndarray) -> np.ndarray:
     """
     features = np.column_stack([*logits, np.ones(len(known))])
     targets = softened(known["good"].to_numpy())
-    while (
-        reversed_ := (weights := LogisticFit.of(features, targets, 0.01).weights)[:-1] < 0
-    ).any():
-        features[:, np.flatnonzero(reversed_)] = 0
-    return weights
+    while True:
+        weights = LogisticFit.of(features, targets, 0.01).weights
+        if not len(negative := np.flatnonzero(weights[:-1] < 0)):
+            return weights
+        features[:, negative] = 0

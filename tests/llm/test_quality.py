@@ -60,6 +60,13 @@ def test_a_view_that_knows_nothing_teaches_nothing(spark):
     )
 
 
+def test_rare_junk_is_not_unlearnt_from_a_view_that_calls_everything_good(spark):
+    rows = [(n, "ab " * 40 if n % 50 else "A! " * 40, "en", "site") for n in range(3000)]
+    labels = frame(spark, LABEL, [(n, int(n % 50 > 0)) for n in range(500)])
+    model = QualityModel.train(documents(spark, rows), labels)
+    assert model.keep_good(documents(spark, rows)).count() == 3000 - 60
+
+
 def test_odd_rows_and_labels_on_any_partitioning(spark, tmp_path):
     rows = [
         *odd_rows(),
