@@ -62,7 +62,7 @@ class LogisticFit:
             chances = sigmoid(features @ weights)
             spread = chances * (1 - chances)
             scaled = features * np.sqrt(spread)[:, None]
-            inverse = np.linalg.inv(scaled.T @ scaled + np.diag(ridge))
+            inverse = _inverse(scaled.T @ scaled + np.diag(ridge))
             gradient = features.T @ (chances - targets) + ridge * weights
             step, before = inverse @ gradient, loss(weights)
             if gradient @ step < 1e-4:
@@ -73,3 +73,17 @@ class LogisticFit:
         leverage = np.einsum("ij,ij->i", features @ inverse, features)
         pull = leverage * (targets - chances) / (1 - leverage * spread)
         return cls(weights, features @ weights - pull)
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a small positive definite matrix, by sweeping each pivot.
+
+    LAPACK's threads wait for each other by spinning, which takes minutes on a busy machine.
+    """
+    swept = matrix.copy()
+    for at in range(len(swept)):
+        pivot, column = swept[at, at], swept[at].copy()
+        swept -= np.multiply.outer(column, column / pivot)
+        swept[at] = swept[:, at] = column / pivot
+        swept[at, at] = -1 / pivot
+    return -swept
