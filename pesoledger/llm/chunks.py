@@ -33,10 +33,8 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
 
     Only the process that starts the job reads it. An absolute path needs no folder.
     """
-    path = Path(file) if Path(file).is_absolute() else Path(
-        folder or os.environ["TOKENIZER_DIR"], file
-    )
-    return path.read_text(encoding="utf-8")
+    home = "" if Path(file).is_absolute() else folder or os.environ["TOKENIZER_DIR"]
+    return Path(home, file).read_text(encoding="utf-8")
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray, packed: bool = False) -> pa.Array:

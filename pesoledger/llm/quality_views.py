@@ -32,9 +32,9 @@ _WORD_LENGTHS = (3, 4, 5, 7, 10, 15, 25)
 # Runs of this many words are checked for repeats.
 _REPEAT_WIDTHS = (1, 2, 4)
 
-CONTENT_FEATURES = len(_BYTE_KINDS) + len(_WORD_LENGTHS) + 2 + WORD_BUCKETS + len(
-    _REPEAT_WIDTHS
-) + 1
+CONTENT_FEATURES = (
+    (len(_BYTE_KINDS) + 1) + (len(_WORD_LENGTHS) + 1) + WORD_BUCKETS + (len(_REPEAT_WIDTHS) + 1)
+)
 
 
 def content_features(texts: pa.Array) -> np.ndarray:

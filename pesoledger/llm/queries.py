@@ -75,7 +75,8 @@ def conversation_digests(turns: DataFrame, budget: WindowBudget = WindowBudget()
     lines = F.transform(
         "new", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
-    windows = chat_windows(turns, budget).withColumn("new", new).select(
+    parsed = chat_windows(turns, budget).withColumn("new", new)
+    windows = parsed.select(
         "conv_id",
         "first_turn",
         F.size("new").alias("turns"),
@@ -129,10 +130,8 @@ def token_file_index(
     """Write all documents as token files, and list each one's place and checksum from them."""
     encoder = DocumentEncoder(read_tokenizer(WORD_TOKENIZER, tokenizer_dir), end_id=2, by_word=True)
     docs = read_table(spark, data_dir, "documents")
-    stored = TokenFiles.write(docs, new_scratch_folder(spark), encoder).documents(
-        spark, packed=True
-    )
-    return stored.select(
+    stored = TokenFiles.write(docs, new_scratch_folder(spark), encoder)
+    return stored.documents(spark, packed=True).select(
         "doc_id",
         "start",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -169,10 +168,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality, learnt from three quarters of the labels."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = QualityModel.train(docs, labels.where(~is_held_out(4))).score(docs)
-    return scored.select(
-        "doc_id", "keep", "score", "content_score", "metadata_score", is_held_out(4).alias(
-            "held_out"
-        )
+    return scored.withColumn("held_out", is_held_out(4)).select(
+        "doc_id", "keep", "score", "content_score", "metadata_score", "held_out"
     )
 
 

@@ -96,9 +96,8 @@ class SlotMap:
         """
         slot = _slot(len(self.shard_of_slot), self.split_groups)
         shards = F.from_json(F.lit(str(self.shard_of_slot)), "array<int>")
-        return docs.withColumn("virtual_slot", slot).withColumn(
-            "shard", shards[F.col("virtual_slot")]
-        )
+        slotted = docs.withColumn("virtual_slot", slot)
+        return slotted.withColumn("shard", shards[F.col("virtual_slot")])
 
     def write(self, docs: DataFrame, folder: str) -> DataFrame:
         """Write the rows as Parquet to a new folder with one ``shard=`` each, and read them back.

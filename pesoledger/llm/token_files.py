@@ -84,9 +84,8 @@ class DocumentEncoder:
     def _encode_runs(self, chunks: pa.Array) -> Encoded:
         """Encode runs of plain words as one text, and tell their ids apart by their positions."""
         is_plain = pc.match_substring_regex(chunks, r"^[ \n]\pL[^\pZ\pC]*$").to_numpy(False)
-        joins_last = is_plain & np.roll(is_plain, 1) & (
-            np.arange(len(chunks)) % _WORDS_PER_CALL > 0
-        )
+        joins_last = is_plain & np.roll(is_plain, 1)
+        joins_last[::_WORDS_PER_CALL] = False
         texts, starts = chunks.to_numpy(False), offsets_of(pc.utf8_length(chunks).to_numpy())
         ids, positions = array("i"), array("q")
         for first, after in pairwise([*np.flatnonzero(~joins_last).tolist(), len(chunks)]):
