@@ -30,9 +30,8 @@ def publish_fines(warehouse: Warehouse, names: dict[str, str], due: Period) -> s
         listed = ", ".join(f"{value:d}" for value in hot[key] if value is not None)
         return f"if({column} IN ({listed}), {salt_count(loans)}, 1)" if listed else "1"
 
-    hint = CodeLists(spark.table(quoted(names["carrera"]))).broadcast_hint(
-        "course", "rebate", "band"
-    )
+    codes = CodeLists(spark.table(quoted(names["carrera"])))
+    hint = codes.broadcast_hint("course", "rebate", "band")
     query = f"""
 WITH late AS (
     SELECT prestamoid, alumnoid, libroid,

@@ -89,9 +89,8 @@ def tickets_by_number_layout(
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def stored(extract: str) -> DataFrame:
-        origin, rows = extract_digest(spark, data_dir, extract), read_extract(
-            spark, data_dir, extract
-        )
+        origin = extract_digest(spark, data_dir, extract)
+        rows = read_extract(spark, data_dir, extract)
         count = buckets or shuffle_partitions(rows)
         return warehouse.rebuild_bucketed(
             BUCKETED_COPIES[extract], rows, "nro_ticket", count, origin

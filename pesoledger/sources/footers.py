@@ -45,18 +45,16 @@ def _one_of_each_kind(spark: SparkSession, uris: list[str]) -> list[str]:
             folder, _, name = uri.replace("s3a://", "s3://", 1).rpartition("/")
             try:
                 storage, path = locate(folder)
-                return str(
-                    pq.read_schema(f"{path}/{unquote(name)}", filesystem=storage).remove_metadata()
-                )
+                schema = pq.read_schema(f"{path}/{unquote(name)}", filesystem=storage)
             except (OSError, ValueError):
                 # A file that Arrow cannot reach or read is a kind of its own, left to Spark.
                 return uri
+            return str(schema.remove_metadata())
 
         for batch in batches:
             yield batch.append_column("kind", pa.array(map(kind, batch["uri"].to_pylist())))
 
-    files = spark.createDataFrame(pa.table({"uri": uris})).repartition(
-        len(uris) // FILES_PER_TASK + 1
-    )
+    tasks = len(uris) // FILES_PER_TASK + 1
+    files = spark.createDataFrame(pa.table({"uri": uris})).repartition(tasks)
     examples = files.mapInArrow(kinds, "uri string, kind string").groupBy("kind").agg(F.min("uri"))
     return [uri for _, uri in examples.collect()]

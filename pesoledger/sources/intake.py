@@ -76,9 +76,8 @@ class Intake:
         return bool(taken) and {each.start for each in taken} == {each.end for each in taken}
 
     def _name(self, stretch: Stretch) -> str:
-        return "/".join(
-            [f"intake-{self.number}", *(at.isoformat() if at else "" for at in stretch)]
-        )
+        start, end = (at.isoformat() if at else "" for at in stretch)
+        return f"intake-{self.number}/{start}/{end}"
 
     def _taken(self) -> list[Stretch]:
         names = (source.split("/") for source in self.table.version.batches)
@@ -91,9 +90,8 @@ class Intake:
 
 def pending_intakes(table: StoredTable, data_dir: str, extract: str, time: str) -> Iterator[Intake]:
     """Any intake that a stopped run left unfinished, and then one of the files that are new."""
-    storage, present = Files(table.spark, table.folder), extract_files(
-        table.spark, data_dir, extract
-    )
+    storage = Files(table.spark, table.folder)
+    present = extract_files(table.spark, data_dir, extract)
     recorded = []
     for number in count(1):
         if not storage.exists(location := f"{table.folder}/_intakes/{number:010d}.json"):
