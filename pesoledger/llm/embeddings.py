@@ -25,7 +25,7 @@ from pesoledger.llm.components import Forest, with_component_id
 from pesoledger.llm.fitting import bounded_sample
 from pesoledger.llm.tiles import in_tiles
 from pesoledger.llm.workers import prepare_workers
-from pesoledger.operators.skew import join_parent
+from pesoledger.operators.skew import join_parent, shuffle_partitions
 from pesoledger.sources.scratch import materialised
 
 # How many similarities a task holds at a time.
@@ -35,6 +35,9 @@ _BLOCK = 2**21
 # divide a large group of near copies among themselves, and its members would no longer share any.
 PIVOT_SPACING = 3
 
+# A shorter list is not worth cutting, whatever its share.
+MIN_TILE_ROWS = 128
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -42,8 +45,8 @@ class PivotIndex:
 
     A vector is described by its ``prefix`` nearest pivots and posted under the first ``postings``.
     Candidates share at least ``min_shared``. The pivots are a sample of about twice the square root
-    of the number of vectors, but of no more than ``max_pivot_bytes``. A task compares about
-    ``tile_rows`` vectors of a list with as many others.
+    of the number of vectors, but of no more than ``max_pivot_bytes``. A list is cut into pieces
+    if it has over ``tile_rows`` vectors, or over one shuffle partition's share of all postings.
     """
 
     prefix: int = 12
@@ -164,7 +167,9 @@ def _search(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFram
         name.alias("list"), "pivot", "pivots", "node", "copies", "embedding"
     )
     link = partial(_link_tile, threshold, index)
-    return in_tiles(posted, "list", ["node"], index.tile_rows).applyInArrow(
+    fair_share = described.count() * index.postings // shuffle_partitions(described)
+    tile_rows = min(max(fair_share, MIN_TILE_ROWS), index.tile_rows)
+    return in_tiles(posted, "list", ["node"], tile_rows).applyInArrow(
         lambda tile: link(tile), "node long, links long, other long"
     )
 
