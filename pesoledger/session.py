@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A table stored by month has too few folders to be worth a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column operation dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run of several reports compiles more classes than the default cache of 100 holds.

@@ -16,7 +16,7 @@ from pesoledger.functions.dates import Period
 from pesoledger.sources.catalog import quoted
 from pesoledger.sources.date_keys import GRAINS, key_name, within
 from pesoledger.sources.files import Files, without_wildcards
-from pesoledger.sources.footers import file_schemas
+from pesoledger.sources.footers import file_schema, file_schemas
 from pesoledger.sources.schemas import SCHEMAS, TIME, SchemaMismatch
 
 CATALOG_PREFIX = "catalog:"
@@ -87,7 +87,7 @@ def read_files(spark: SparkSession, data_dir: str, table: str, uris: list[str])
         return rows.where(file.isin(uris)) if uris else rows
     home = file_location(data_dir, table)
     reader = spark.read.schema(schema)
-    if Files(spark, home).is_folder(home):
+    if not Files(spark, home).is_file(home):
         reader = reader.option("basePath", home)
     return _only(reader.parquet(*map(without_wildcards, locations)), schema)
 
@@ -106,7 +106,7 @@ def stream_extract(
     if name := catalog_name(data_dir, table):
         return reader.table(quoted(name)).to(SCHEMAS[table])
     location = file_location(data_dir, table)
-    if not Files(spark, location).is_folder(location):
+    if Files(spark, location).is_file(location):
         # A file stream takes a plain path for a folder, but a pattern may match a single file.
         location = f"{data_dir}/{{{table}.parquet}}"
     return reader.schema(SCHEMAS[table]).parquet(location).select(*SCHEMAS[table].names)
@@ -174,6 +174,9 @@ def _found_fields(spark: SparkSession, data_dir: str, table: str) -> dict[str, d
     """The fields of each kind of file in the extract, under the location of one such file."""
     if name := catalog_name(data_dir, table):
         return {name: _fields(spark.table(quoted(name)).schema)}
+    location = file_location(data_dir, table)
+    if Files(spark, location).is_file(location):
+        return {location: _fields(file_schema(spark, location))}
     listed = spark.read.schema(StructType()).parquet(_existing_location(spark, data_dir, table))
     # The name of a partition folder is read as whatever type is declared for it.
     declared = _fields(SCHEMAS[table])

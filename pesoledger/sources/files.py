@@ -28,8 +28,8 @@ class Files:
     def exists(self, location: str) -> bool:
         return self._fs.exists(self._path(location))
 
-    def is_folder(self, location: str) -> bool:
-        return self._fs.getFileStatus(self._path(location)).isDirectory()
+    def is_file(self, location: str) -> bool:
+        return self._fs.isFile(self._path(location))
 
     def stamp(self, location: str) -> tuple[int, int]:
         """A file's size and the time of its last change."""

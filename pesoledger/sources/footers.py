@@ -24,12 +24,15 @@ def file_schemas(spark: SparkSession, uris: list[str]) -> dict[str, StructType]:
     examples = uris if len(uris) <= FILES_ASKED_SINGLY else _one_of_each_kind(spark, uris)
     schemas = {}
     for location in sorted(map(unquote, examples)):
-        schema = _schema_of(spark, location, Files(spark, location).stamp(location))
-        if schema not in schemas.values():
+        if (schema := file_schema(spark, location)) not in schemas.values():
             schemas[location] = schema
     return schemas
 
 
+def file_schema(spark: SparkSession, location: str) -> StructType:
+    return _schema_of(spark, location, Files(spark, location).stamp(location))
+
+
 @lru_cache(maxsize=1024)
 def _schema_of(spark: SparkSession, location: str, stamp: tuple[int, int]) -> StructType:
     """The schema of one file; ``stamp`` makes a replaced file be read again."""

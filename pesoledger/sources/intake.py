@@ -9,6 +9,7 @@ whatever its time. This holds as long as the extract only gains files, which eve
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -54,8 +55,7 @@ class Intake:
 
     def rows(self, stretch: Stretch) -> DataFrame:
         """The rows of one batch; other files, and those that date keys rule out, are not read."""
-        rows = read_files(self.table.spark, self.data_dir, self.extract, self.files)
-        rows, time = near(rows, self.time, *stretch), F.col(self.time)
+        rows, time = near(self._all_rows, self.time, *stretch), F.col(self.time)
         if stretch.start:
             rows = rows.where(time.isNull() | (time >= moment(stretch.start)))
         if stretch.end:
@@ -75,6 +75,10 @@ class Intake:
         taken = self._taken()
         return bool(taken) and {each.start for each in taken} == {each.end for each in taken}
 
+    @cached_property
+    def _all_rows(self) -> DataFrame:
+        return read_files(self.table.spark, self.data_dir, self.extract, self.files)
+
     def _name(self, stretch: Stretch) -> str:
         start, end = (at.isoformat() if at else "" for at in stretch)
         return f"intake-{self.number}/{start}/{end}"

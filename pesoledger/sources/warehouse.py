@@ -1,6 +1,6 @@
 """Where an owner's stored tables live, and the catalog names that lead to them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
 from uuid import uuid4
@@ -28,6 +28,8 @@ class Warehouse:
     folder: str
     namespace: str = "pesoledger"
     public: str = PUBLIC
+    # The version of each table that this object has seen its name show.
+    _named: dict[str, int] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -45,7 +47,7 @@ class Warehouse:
         stopped between the two or the catalog be a new one.
         """
         table = StoredTable(self.spark, f"{self.folder}/{name}", partial(self._register, name))
-        if table.exists:
+        if table.version.number > self._named.get(name, 0):
             self._register(name, table)
         return table
 
@@ -138,11 +140,11 @@ class Warehouse:
         A name that is a view stays one, so that it never has to be dropped.
         """
         qualified, layout = self._placed(self.qualified(name)), table.version.layout
-        is_view = catalog.describe(self.spark, qualified).get("type") == "VIEW"
-        if table.is_one_folder and not is_view:
+        if table.is_one_folder and catalog.describe(self.spark, qualified).get("type") != "VIEW":
             catalog.define_table(self.spark, qualified, table.schema, *table.locations, layout)
         else:
             catalog.define_view(self.spark, qualified, _listing_query(table))
+        self._named[name] = table.version.number
 
     def _placed(self, name: str) -> str:
         """The qualified name, once its namespace exists."""
