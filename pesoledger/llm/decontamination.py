@@ -12,10 +12,15 @@ size and the threshold is converted for each partition:
    document is a candidate if any of its passages agrees with the item in any of them.
 4. Candidates are verified on the words of the whole document, so no match is false.
 
+Many items may share a template, such as "which of the following is true". An item is indexed
+without such shingles, so that a document which only uses the phrase is not a candidate for them
+all. Step 3 takes more values to make up for them, and step 4 counts them like any other.
+
 Words are compared in lower case and without ASCII punctuation. A text of fewer words than a shingle
 has one shingle, so an item such as "yes" matches only a document that says nothing else.
 """
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +42,9 @@ from pesoledger.sources.scratch import materialised
 # A partition's passages have this many times the shingles of its smallest possible item.
 PASSAGE_RATIO = 4
 
+# A shingle that more items than this have in common is part of a template.
+TEMPLATE_ITEMS = 16
+
 _MATCH = "struct<item_id: long, item_shingles: long, shared_shingles: long>"
 
 
@@ -57,10 +65,17 @@ class LeakSearch:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:
             raise ValueError(f"cannot search with {self}")
 
-    def hashes_needed(self, item_size: int, passage_size: int) -> int:
-        """How many MinHash values find a leak, even one that is scattered over many passages."""
-        similarity = self.threshold * item_size / (item_size + passage_size)
-        return math.ceil(-math.log(self.miss_chance) / similarity)
+    def hashes_needed(self, sizes: np.ndarray, indexed: np.ndarray, passage_size: int) -> int:
+        """How many MinHash values find a leak, even one that is scattered over many passages.
+
+        The items have ``sizes`` shingles, and all that a leak lacks may be among those ``indexed``.
+        """
+        similarity = (indexed - (1 - self.threshold) * sizes) / (indexed + passage_size)
+        return math.ceil(-math.log(self.miss_chance) / similarity.min())
+
+    def dispensable(self, sizes: np.ndarray) -> np.ndarray:
+        """How many shingles an item can be indexed without, at no more than twice the values."""
+        return np.ceil(sizes * self.threshold / (2 - self.threshold)) - 1
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -106,11 +121,6 @@ class Shingles:
         spans = zip(self._starts[own].tolist(), self._stops[own].tolist())
         return {self._data[start:stop] for start, stop in spans}
 
-    def min_hashes(self, starts: np.ndarray, count: int) -> np.ndarray:
-        """``count`` rows of MinHash values, with a column for the shingles from each start on."""
-        multipliers = scramble(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        return np.stack([np.minimum.reduceat(self.hashes * odd, starts) for odd in multipliers])
-
 
 class SizePartition:
     """The items of similar size, by each of their MinHash values."""
@@ -122,13 +132,19 @@ class SizePartition:
         self._distinct, self._offsets = pd.Index(distinct), offsets_of(counts)
         self._items = np.tile(items, self.hash_count)[np.argsort(keys)]
 
-    def probe(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passages and items that agree in a MinHash value."""
+    def probe(self, signatures: np.ndarray, texts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The texts and items that agree in a MinHash value, given the text of each passage.
+
+        Buckets are opened for one text at a time, so no more is held than the partition has.
+        """
         found = self._distinct.get_indexer(self._keys(signatures))
         hits = np.flatnonzero(found >= 0)
-        starts = self._offsets[found[hits]]
-        counts = self._offsets[found[hits] + 1] - starts
-        return np.repeat(hits % signatures.shape[1], counts), self._items[ranges(starts, counts)]
+        owner, buckets = np.divmod(np.unique(texts[hits % len(texts)] << 32 | found[hits]), 2**32)
+        matched, firsts = np.unique(owner, return_index=True)
+        for text, own in zip(matched.tolist(), np.split(buckets, firsts[1:])):
+            starts, stops = self._offsets[own], self._offsets[own + 1]
+            for item in np.unique(self._items[ranges(starts, stops - starts)]).tolist():
+                yield text, item
 
     def _keys(self, signatures: np.ndarray) -> np.ndarray:
         rows = np.arange(self.hash_count)[:, None] << 32
@@ -141,23 +157,22 @@ class ItemIndex:
     def __init__(self, items: pa.Table, search: LeakSearch) -> None:
         self._search, self._ids = search, items["item_id"].combine_chunks()
         self._shingles = Shingles(items["text"].combine_chunks(), search.shingle_words)
-        sizes = np.array([len(self._shingles.of(item)) for item in range(len(items))], np.int64)
-        worded = np.flatnonzero(sizes)
-        most = search.hashes_needed(1, PASSAGE_RATIO)
-        signatures = self._shingles.min_hashes(self._shingles.offsets[worded], most)
-        levels = np.log2(sizes[worded]).astype(int)
+        sizes, owner, hashes = _without_templates(self._shingles, search)
+        indexed = np.bincount(owner, minlength=len(items))
+        levels = np.frexp(indexed)[1] - 1
         self._partitions = []
-        for level in np.unique(levels).tolist():
-            members, passage_size = worded[levels == level], PASSAGE_RATIO << level
-            needed = search.hashes_needed(sizes[members].min(), passage_size)
-            own = signatures[:needed, levels == level]
-            self._partitions.append(SizePartition(passage_size, members, own))
+        for level in np.unique(levels[indexed > 0]).tolist():
+            members, passage_size = np.flatnonzero(levels == level), PASSAGE_RATIO << level
+            needed = search.hashes_needed(sizes[members], indexed[members], passage_size)
+            starts = offsets_of(indexed[members])[:-1]
+            signatures = _min_hashes(hashes[levels[owner] == level], starts, needed)
+            self._partitions.append(SizePartition(passage_size, members, signatures))
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items that it contains."""
         shingles = Shingles(texts, self._search.shingle_words)
         verified = []
-        for text, pairs in groupby(self._candidates(shingles), key=lambda pair: pair[0]):
+        for text, pairs in groupby(self.candidates(shingles), key=lambda pair: pair[0]):
             present = shingles.of(text)
             for _, item in pairs:
                 wanted = self._shingles.of(item)
@@ -170,27 +185,44 @@ class ItemIndex:
         )
         return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(texts) + 1)), found)
 
-    def _candidates(self, shingles: Shingles) -> list[tuple[int, int]]:
+    def candidates(self, shingles: Shingles) -> Iterator[tuple[int, int]]:
         """Texts and items that may match, in order of text."""
         if not self._partitions or not len(shingles.hashes):
-            return []
+            return iter(())
         hash_count = max(partition.hash_count for partition in self._partitions)
-        offsets, passage_size, signatures, pairs = shingles.offsets, 1, None, []
+        offsets, passage_size, signatures, probes = shingles.offsets, 1, None, []
         for partition in self._partitions:
             step = partition.passage_size // passage_size
             counts = (np.diff(offsets) + step - 1) // step
             starts = ranges(offsets[:-1], counts, step)
             if signatures is None:
-                signatures = shingles.min_hashes(starts, hash_count)
+                signatures = _min_hashes(shingles.hashes, starts, hash_count)
             else:
                 # A longer passage's values are the least of those of the shorter ones in it.
                 last = np.repeat(offsets[1:] - 1, counts)
                 parts = (np.minimum(starts + part, last) for part in range(step))
                 signatures = reduce(np.minimum, (signatures.take(at, axis=1) for at in parts))
             offsets, passage_size = offsets_of(counts), partition.passage_size
-            passages, items = partition.probe(signatures)
-            pairs.append(owners(offsets)[passages] * len(self._ids) + items)
-        return [divmod(pair, len(self._ids)) for pair in np.unique(np.concatenate(pairs)).tolist()]
+            probes.append(partition.probe(signatures, owners(offsets)))
+        return heapq.merge(*probes)
+
+
+def _min_hashes(hashes: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """``count`` rows of MinHash values, with a column for the hashes from each start on."""
+    multipliers = scramble(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    return np.stack([np.minimum.reduceat(hashes * odd, starts) for odd in multipliers])
+
+
+def _without_templates(items: Shingles, search: LeakSearch) -> tuple[np.ndarray, ...]:
+    """Each item's number of different shingles, then the item and the hash of each one to index."""
+    owner, hashes = np.divmod(np.unique(owners(items.offsets) << 32 | items.hashes), 2**32)
+    sizes = np.bincount(owner, minlength=len(items.offsets) - 1)
+    _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    commonest_first = np.lexsort((-counts[kinds], owner))
+    hashes, sharers = hashes[commonest_first], counts[kinds[commonest_first]]
+    places = np.arange(len(owner)) - offsets_of(sizes)[owner]
+    kept = (sharers <= TEMPLATE_ITEMS) | (places >= search.dispensable(sizes)[owner])
+    return sizes, owner[kept], hashes[kept].astype(np.uint32)
 
 
 def _matches_by_block(items: DataFrame, search: LeakSearch) -> Iterator[Column]:

@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from pesoledger.llm.decontamination import ItemIndex, LeakSearch, drop_leaks, find_leaks
+from pesoledger.llm.decontamination import ItemIndex, LeakSearch, Shingles, drop_leaks, find_leaks
 from pesoledger.llm.queries import benchmark_leaks
 from tests.llm.support import documents, odd_rows, prose, with_clashes, words_of
 from tests.support import bag, frame, plan_of, values
@@ -53,6 +53,32 @@ def test_a_leak_at_the_threshold_is_found_however_it_is_scattered(size):
     assert [len(found) for found in index.matches(pa.array(texts))] == [1] * 8 + [0] * 8
 
 
+def templated(template_words, own_words):
+    """A phrase, a hundred items that begin with it, and their index."""
+    template = prose("template", template_words)
+    items = [(n, f"{template} {prose(n, own_words, 'qrstuvwxyz')}") for n in range(100)]
+    table = pa.table(list(zip(*items)), ["item_id", "text"])
+    return template, items, ItemIndex(table, LeakSearch())
+
+
+def test_a_phrase_that_all_items_share_makes_no_candidate():
+    template, items, index = templated(14, 20)
+    texts = pa.array([f"{prose('host', 50)} {template}", f"{prose('host', 50)} {items[7][1]}"])
+    assert list(index.candidates(Shingles(texts, 5))) == [(1, 7)]
+
+
+@pytest.mark.parametrize(("template_words", "own_words"), [(14, 20), (24, 10), (27, 7), (40, 2)])
+def test_a_leak_that_has_the_template_and_as_little_else_as_can_be(template_words, own_words):
+    _, items, index = templated(template_words, own_words)
+    docs = [
+        (n, " ".join([prose(("host", n), 200), *text.split()[: -(n % 10) or None]]))
+        for n, text in items
+    ]
+    found = index.matches(pa.array([text for _, text in docs])).to_pylist()
+    pairs = [(n, match["item_id"]) for n, matches in enumerate(found) for match in matches]
+    assert sorted(pairs) == sorted(row[:2] for row in brute_force(docs, items)) != []
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 1500])
 def test_odd_rows_and_items_in_one_block_or_several(spark, block_bytes):
     passage = prose("item", 24)
