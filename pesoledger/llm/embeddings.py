@@ -2,12 +2,14 @@
 
 Vectors that are close see a set of reference points, the pivots, in nearly the same order (Amato
 and Savino, 2008; Tellez et al., 2013). Each vector is described by its nearest pivots in order, and
-posted in the inverted lists of the first few. Two vectors in one list are candidates if they share
-enough of their pivots, and every candidate is verified in double precision. So no link is false,
-but one can be missed; ``measure_recall`` tells how often.
-
-Exact copies are indexed once. A long list is cut into tiles for many tasks, and each tile reports
-only a count of links per vector and enough links to connect them, never all pairs.
+posted in the inverted lists of the first few. Two vectors are candidates if they share two of those
+and enough of all their pivots, and every candidate is verified in double precision. So no link is
+false, but one can be missed; ``measure_recall`` tells how often.
+
+Exact copies are indexed once. A long list is divided by the second pivot that its candidates must
+share, which changes no result and keeps the work per vector nearly constant as the table grows.
+What is still long is cut into tiles for many tasks, and each tile reports only a count of links per
+vector and enough links to connect them, never all pairs.
 """
 
 import math
@@ -44,13 +46,14 @@ class PivotIndex:
     """How vectors are indexed; the defaults suit thresholds of about 0.97 and more.
 
     A vector is described by its ``prefix`` nearest pivots and posted under the first ``postings``.
-    Candidates share at least ``min_shared``. The pivots are a sample of about twice the square root
-    of the number of vectors, but of no more than ``max_pivot_bytes``. A list is cut into pieces
-    if it has over ``tile_rows`` vectors, or over one shuffle partition's share of all postings.
+    Candidates share two of those, if there are two, and at least ``min_shared`` in all. The pivots
+    are a sample of about twice the square root of the number of vectors, but of no more than
+    ``max_pivot_bytes``. A list is cut into pieces if it has over ``tile_rows`` vectors, or over one
+    shuffle partition's share of all postings.
     """
 
     prefix: int = 12
-    postings: int = 4
+    postings: int = 5
     min_shared: int = 5
     max_pivot_bytes: int = 64 * 2**20
     tile_rows: int = 4096
@@ -162,18 +165,35 @@ def _search(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFram
     described = materialised(
         classes.withColumn("pivots", F.arrow_udf(nearest_pivots, "array<int>")("embedding"))
     )
-    name = F.concat_ws(":", "pivot", "group")
-    posted = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.postings))).select(
-        name.alias("list"), "pivot", "pivots", "node", "copies", "embedding"
-    )
+    posted = _posted(described, min(index.postings, len(pivots.value)), index.tile_rows)
     link = partial(_link_tile, threshold, index)
-    fair_share = described.count() * index.postings // shuffle_partitions(described)
+    fair_share = described.count() * (index.postings - 1) // shuffle_partitions(described)
     tile_rows = min(max(fair_share, MIN_TILE_ROWS), index.tile_rows)
     return in_tiles(posted, "list", ["node"], tile_rows).applyInArrow(
         lambda tile: link(tile), "node long, links long, other long"
     )
 
 
+def _posted(described: DataFrame, postings: int, tile_rows: int) -> DataFrame:
+    """Each vector in each ``list``, which is of a ``pivot`` and, if divided, of a ``second`` one.
+
+    Candidates meet under the lowest-numbered pivots that they share, so a vector's highest is only
+    ever a second. A list is divided once tiles would repeat its vectors more often than that does.
+    """
+    first_few = F.sort_array(F.slice("pivots", 1, postings))
+    whole = described.withColumn("pivot", F.explode(F.slice(first_few, 1, max(postings - 1, 1))))
+    whole = whole.withColumn("list", F.concat_ws(":", "pivot", "group"))
+    is_long = (F.col("count") > postings * tile_rows) & F.lit(postings > 1)
+    long_lists = materialised(whole.groupBy("list").count().where(is_long))
+    higher = F.filter(first_few, lambda pivot: pivot > F.col("pivot"))
+    seconds = F.when(F.col("count").isNotNull(), higher).otherwise(F.array("pivot"))
+    divided = join_parent(whole, long_lists, "list", "left", spread_by=["node"]).withColumn(
+        "second", F.explode(seconds)
+    )
+    name = F.concat_ws(":", "second", "list").alias("list")
+    return divided.select(name, "pivot", "second", "pivots", "node", "copies", "embedding")
+
+
 def _choose_pivots(classes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
     """Unit vectors of the commonest length."""
     length = F.size("embedding")
@@ -247,10 +267,11 @@ def _link_tile(threshold: float, index: PivotIndex, tile: pa.Table) -> pa.Table:
 def _candidates(tile: pa.Table, index: PivotIndex) -> Iterator[tuple[np.ndarray, ...]]:
     """Blocks of the pairs that this tile must verify: rows, columns and a matrix of flags.
 
-    Two vectors can meet in several lists. Their pair belongs to that of the lowest pivot.
+    Two vectors can meet in several lists. Their pair belongs to that of the lowest pivots.
     """
     pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
-    is_earlier_list = pivots[:, : index.postings] < tile["pivot"][0].as_py()
+    posted = pivots[:, : index.postings]
+    is_earlier_list = (posted < tile["second"][0].as_py()) & (posted != tile["pivot"][0].as_py())
     present, pivots = np.unique(pivots, return_inverse=True)
     pieces, low, high = tile["piece"].to_numpy(), tile["low_piece"][0], tile["high_piece"][0]
     left, right = np.flatnonzero(pieces == low.as_py()), np.flatnonzero(pieces == high.as_py())
@@ -261,13 +282,16 @@ def _candidates(tile: pa.Table, index: PivotIndex) -> Iterator[tuple[np.ndarray,
         places = np.arange(len(columns))[:, None]
         describes = np.zeros((len(present), len(columns)), np.uint8)
         describes[pivots[columns], places] = 1
-        posts = np.zeros(describes.shape, bool)
-        posts[pivots[columns, : index.postings], places] = is_earlier_list[columns]
+        posts, met_earlier = np.zeros_like(describes), np.zeros(describes.shape, bool)
+        posts[pivots[columns, : index.postings], places] = 1
+        met_earlier[pivots[columns, : index.postings], places] = is_earlier_list[columns]
 
         shared = sum(describes[nth] for nth in pivots[left].T)
         flags = shared >= min(index.min_shared, pivots.shape[1])
-        for nth in pivots[left, : index.postings].T:
-            flags &= ~posts[nth]
+        first_few = pivots[left, : index.postings].T
+        flags &= sum(posts[nth] for nth in first_few) >= min(2, len(first_few))
+        for nth in first_few:
+            flags &= ~met_earlier[nth]
         if low == high:
             flags &= left[:, None] < columns
         in_rows, in_columns = flags.any(axis=1), flags.any(axis=0)

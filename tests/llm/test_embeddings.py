@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -62,6 +63,18 @@ def test_a_hot_cluster_copies_and_a_chain_across_tiles(spark):
     assert bag(found) == brute_force(rows)
 
 
+def test_dividing_long_lists_changes_no_link_not_even_a_missed_one(spark):
+    draw, rows = np.random.default_rng(3), []
+    for group, vector in enumerate(draw.normal(size=(150, 32))):
+        rows += [(4 * group + n, at_cosine(draw, vector, 0.992).tolist(), 1) for n in range(4)]
+    vectors, strict = frame(spark, VECTOR, rows), partial(PivotIndex, postings=3)
+    whole, divided = (
+        bag(near_duplicate_vectors(vectors, index=strict(tile_rows=tile_rows)))
+        for tile_rows in (4096, 8)
+    )
+    assert whole == divided != brute_force(rows)
+
+
 def test_vectors_that_cannot_link_and_other_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
