@@ -2,7 +2,7 @@
 
 Each report lies in ``<output_dir>/<report>``, where a later run replaces an earlier one.
 A run plans all of its reports before it delivers any, so a bad parameter or extract stops it early.
-The counts that it returns are taken from the delivered files.
+It then writes them side by side, and takes the counts that it returns from the delivered files.
 """
 
 from collections.abc import Mapping
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pesoledger.functions.dates import REPORT_DATE
 from pesoledger.functions.money import Number
 from pesoledger.operators.stacking import stacked
+from pesoledger.plans.overlapping import side_by_side
 from pesoledger.reports import (
     bonuses,
     books,
@@ -74,13 +75,14 @@ def sales_reports_run(
     }
 
     output_dir = output_dir or new_scratch_folder(spark)
-    counts = {}
-    for name, report in reports.items():
+
+    def deliver(name: str) -> DataFrame:
         delivered = Delivery(spark, output_dir, name)
-        delivered.replace(report)
+        delivered.replace(reports[name])
         by_label = delivered.read().groupBy(labels[name].alias("label"))
-        counts[name] = by_label.agg(F.count("*").alias("row_count"))
-    return stacked("report", counts)
+        return by_label.agg(F.count("*").alias("row_count"))
+
+    return stacked("report", side_by_side(spark, deliver, reports))
 
 
 def rental_reports_run(
@@ -176,8 +178,8 @@ def _export_all(
     spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str | None
 ) -> DataFrame:
     output_dir = output_dir or new_scratch_folder(spark)
-    counts = {
-        name: export_report(report, output_dir, name).agg(F.count("*").alias("row_count"))
-        for name, report in reports.items()
-    }
-    return stacked("report", counts)
+
+    def export(name: str) -> DataFrame:
+        return export_report(reports[name], output_dir, name).agg(F.count("*").alias("row_count"))
+
+    return stacked("report", side_by_side(spark, export, reports))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pesoledger.functions.dates import REPORT_DATE, moment
 from pesoledger.functions.money import or_zero
 from pesoledger.plans.bonus_detail import BONUS_TABLE, bonus_load
+from pesoledger.plans.overlapping import side_by_side
 from pesoledger.reports.books import publish_stock
 from pesoledger.reports.fees import SUMMARY_TABLE, monthly_fee_summary
 from pesoledger.reports.fines_view import publish_fines
@@ -34,8 +35,11 @@ def committed_pay_overview(
     The answer comes from another session that reads the three tables by their catalog names.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    for commit in (apply_salary_raise, monthly_fee_summary, bonus_load):
-        commit(spark, data_dir, as_of=as_of, warehouse=warehouse)
+    side_by_side(
+        spark,
+        lambda commit: commit(spark, data_dir, as_of=as_of, warehouse=warehouse),
+        (apply_salary_raise, monthly_fee_summary, bonus_load),
+    )
 
     reader = reader_session(spark)
     fees = warehouse.read(SUMMARY_TABLE, reader).select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pesoledger.functions.money import sum_or_zero
 from pesoledger.operators.stacking import stacked
 from pesoledger.operators.tally import tally
+from pesoledger.plans.overlapping import side_by_side
 from pesoledger.reports.library_names import LIBRARY_RELATIONS, publish_relations, second_name
 from pesoledger.sources.catalog import quoted
 from pesoledger.sources.names import publish_private, reader_session
@@ -21,11 +22,12 @@ def source_tables_load(
     A file with a missing column or a wrong type fails the job. No data is copied.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    checks = {}
-    for table in SCHEMAS:
+
+    def load(table: str) -> DataFrame:
         rows = spark.table(quoted(warehouse.register_extract(data_dir, table, exact_types=True)))
-        checks[table] = key_counts(rows, KEYS.get(table, rows.columns))
-    return stacked("table_name", checks)
+        return key_counts(rows, KEYS.get(table, rows.columns))
+
+    return stacked("table_name", side_by_side(spark, load, SCHEMAS))
 
 
 def key_counts(rows: DataFrame, key: list[str]) -> DataFrame:

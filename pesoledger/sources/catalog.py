@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from pesoledger.sources.files import Files
 _READS = "pesoledger.reads"
 _SHAPE = "pesoledger.shape"
 
+# A metastore may refuse one of two steps that create the same namespace at the same moment.
+_CREATING_NAMESPACE = Lock()
+
 
 def quoted(name: str) -> str:
     """A possibly qualified name, safe to place in a SQL statement."""
@@ -28,8 +32,9 @@ def literal(text: str) -> str:
 
 
 def create_namespace(spark: SparkSession, namespace: str, home: str) -> None:
-    if not spark.catalog.databaseExists(quoted(namespace)):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} {_location(spark, home)}")
+    with _CREATING_NAMESPACE:
+        if not spark.catalog.databaseExists(quoted(namespace)):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} {_location(spark, home)}")
 
 
 def define_view(spark: SparkSession, name: str, query: str, reads: Iterable[str] = ()) -> None:
