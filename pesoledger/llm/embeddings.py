@@ -50,6 +50,9 @@ class PivotIndex:
     are a sample of about twice the square root of the number of vectors, but of no more than
     ``max_pivot_bytes``. A list is cut into pieces if it has over ``tile_rows`` vectors, or over one
     shuffle partition's share of all postings.
+
+    Pivots are spaced by the threshold. Below about 0.9 few remain, and the search then compares
+    nearly all vectors of a label with each other.
     """
 
     prefix: int = 12
