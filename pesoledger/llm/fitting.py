@@ -20,10 +20,12 @@ def bounded_sample(
 ) -> DataFrame:
     """At most ``limit`` rows with different values of the hash ``draw``, in its order.
 
-    The sample does not depend on partitioning, and little more than it is shuffled. Pass the
-    number of rows as ``total`` if it is known.
+    The sample depends neither on partitioning nor on how often a row is repeated, and little more
+    than it is shuffled. Pass the number of different values as ``total`` if it is roughly known.
     """
-    share = 1.25 * limit / max(rows.count() if total is None else total, 1)
+    if total is None:
+        total = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    share = 1.25 * limit / max(total, 1)
     drawn = rows.withColumn("_draw", draw).where(is_drawn(F.col("_draw"), share))
     return drawn.dropDuplicates(["_draw"]).orderBy("_draw").limit(limit).drop("_draw")
 

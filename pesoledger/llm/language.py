@@ -10,7 +10,7 @@ codeword wins, and the text is ambiguous if the next one is nearly as near.
 import dataclasses
 import io
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -73,7 +73,7 @@ class LanguageModel:
             return cls(languages, codewords, np.zeros((0, 0), np.float32), np.abs(codewords))
         weights = _log_ratios(_frequencies(labelled, languages), codewords)
         unscaled = cls(languages, codewords, weights, np.abs(codewords))
-        return unscaled._calibrated(_sample(labelled, sizes, calibration_texts))
+        return unscaled._calibrated(unscaled._sampled_margins(labelled, sizes, calibration_texts))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model as a new file of NumPy arrays."""
@@ -138,14 +138,31 @@ class LanguageModel:
         }
         return pa.record_batch(columns).to_struct_array()
 
-    def _calibrated(self, sample: DataFrame) -> Self:
-        spark = sample.sparkSession
+    def _sampled_margins(self, labelled: DataFrame, sizes: dict[str, int], limit: int) -> pa.Table:
+        """``lang`` and ``margins`` for at most ``limit`` different texts of each language.
+
+        Copies are drawn together, so a language whose rows are mostly copies yields too few texts.
+        A larger share of it is then drawn.
+        """
+        spark = labelled.sparkSession
         model = spark.sparkContext.broadcast(self)
         outputs = per_text(
             spark, lambda texts: pa.array(model.value.margins(texts).tolist()), "array<double>"
-        )
-        rows = sample.select("lang", "draw", outputs.alias("margins")).toArrow()
-        rows = rows.sort_by([("lang", "ascending"), ("draw", "ascending")])
+        ).alias("margins")
+        shares = {language: limit / size for language, size in sizes.items()}
+        while True:
+            rows = _sample(labelled, shares, limit).select("lang", "draw", outputs).toArrow()
+            drawn = Counter(rows["lang"].to_pylist())
+            wider = {
+                language: 2 * share * limit / (drawn[language] + 1)
+                for language, share in shares.items()
+                if share < 1 and drawn[language] < limit / 4
+            }
+            if not wider:
+                return rows.sort_by([("lang", "ascending"), ("draw", "ascending")])
+            shares |= wider
+
+    def _calibrated(self, rows: pa.Table) -> Self:
         margins = pc.list_flatten(rows["margins"]).to_numpy().reshape(-1, len(self.weights))
         language = pc.index_in(rows["lang"], pa.array(self.languages)).to_numpy()
         wanted = self.codewords[language] > 0
@@ -226,10 +243,10 @@ def _log_ratios(frequencies: np.ndarray, codewords: np.ndarray) -> np.ndarray:
     return log_mean(codewords > 0) - log_mean(codewords < 0)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+def _sample(labelled: DataFrame, shares: dict[str, float], limit: int) -> DataFrame:
     """At most ``limit`` different texts of each language, chosen by their hash ``draw``."""
-    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([limit / n for n in sizes.values()]))
+    share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("lang")]
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    drawn = drawn.where(is_drawn(F.col("draw"), shares[F.col("lang")])).distinct()
+    drawn = drawn.where(is_drawn(F.col("draw"), share)).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return drawn.withColumn("place", place).where(F.col("place") <= limit)
