@@ -77,8 +77,9 @@ def near_duplicate_vectors(
     null, empty or zero or holds a null or non-finite number, link with nothing. A repeated row is a
     copy like any other, and a row without an id is never kept.
     """
-    members, classes = _classes(vectors, threshold)
-    found = materialised(_search(classes, threshold, index))
+    rows = _digested(vectors)
+    classes = _classes(rows, threshold, index)
+    members, found = _members(rows, classes), materialised(_search(classes, threshold, index))
     counts = (
         found.select("node", "links")
         .union(classes.select("node", F.col("copies") - 1))
@@ -106,7 +107,7 @@ def measure_recall(
 
     At most ``probes`` sampled vectors are compared with all others by brute force.
     """
-    _, classes = _classes(vectors, threshold)
+    classes = _classes(_digested(vectors), threshold, index)
     sample = materialised(bounded_sample(classes, F.xxhash64("digest"), probes))
     shared = vectors.sparkSession.sparkContext.broadcast(sample.toArrow())
 
@@ -127,67 +128,74 @@ def measure_recall(
     return found.agg(total).first()[0] / exact if exact else 1.0
 
 
-def _classes(vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The ``node`` of every row, and one row for each class of exact copies that can link."""
-    if not -1 <= threshold <= 1:
-        raise ValueError(f"{threshold} is not a cosine")
-    prepare_workers(vectors.sparkSession)
+def _digested(vectors: DataFrame) -> DataFrame:
+    """Each row with the ``group`` that it is compared within, and a ``digest`` if it can link."""
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists(embedding, lambda value: value != 0)
     can_link = F.col("label").isNotNull() & is_finite & is_nonzero
     group = F.concat_ws(":", F.size(embedding), "label")
     digest = F.concat_ws(":", F.xxhash64(group, embedding), F.xxhash64(embedding, group))
-    rows = vectors.select(
+    return vectors.select(
         "vec_id", "embedding", group.alias("group"), F.when(can_link, digest).alias("digest")
     )
+
+
+def _classes(rows: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """A stored ``node``, with its nearest ``pivots``, for each class of copies that can link."""
+    if not -1 <= threshold <= 1:
+        raise ValueError(f"{threshold} is not a cosine")
+    prepare_workers(rows.sparkSession)
+    usable = rows.where(F.col("digest").isNotNull())
+    pivots = rows.sparkSession.sparkContext.broadcast(_choose_pivots(usable, threshold, index))
+
+    def nearest_pivots(embeddings: pa.Array) -> pa.Array:
+        return _permutations(embeddings, pivots.value, index.prefix)
+
     # Nodes are numbered as they are stored, so no two classes can share one.
-    classes = materialised(
-        rows.where(F.col("digest").isNotNull())
-        .groupBy("digest", "group")
+    return materialised(
+        usable.groupBy("digest", "group")
         .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
+        .withColumn("pivots", F.arrow_udf(nearest_pivots, "array<int>")("embedding"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+
+
+def _members(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``node`` of every row; one that cannot link has a negative one to itself."""
     narrow = materialised(
         rows.select("vec_id", "digest", F.monotonically_increasing_id().alias("row"))
     )
     placed = join_parent(
         narrow, classes.select("digest", "node"), "digest", "left", spread_by=["row"]
     )
-    members = placed.select("vec_id", F.coalesce("node", -1 - F.col("row")).alias("node"))
-    return materialised(members), classes
+    node = F.coalesce("node", -1 - F.col("row"))
+    return materialised(placed.select("vec_id", node.alias("node")))
 
 
 def _search(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """For each tile and linked ``node``: its ``links`` there, and an ``other`` of its component."""
-    pivots = classes.sparkSession.sparkContext.broadcast(_choose_pivots(classes, threshold, index))
-
-    def nearest_pivots(embeddings: pa.Array) -> pa.Array:
-        return _permutations(embeddings, pivots.value, index.prefix)
-
-    described = materialised(
-        classes.withColumn("pivots", F.arrow_udf(nearest_pivots, "array<int>")("embedding"))
-    )
-    posted = _posted(described, min(index.postings, len(pivots.value)), index.tile_rows)
     link = partial(_link_tile, threshold, index)
-    fair_share = described.count() * (index.postings - 1) // shuffle_partitions(described)
+    fair_share = classes.count() * (index.postings - 1) // shuffle_partitions(classes)
     tile_rows = min(max(fair_share, MIN_TILE_ROWS), index.tile_rows)
-    return in_tiles(posted, "list", ["node"], tile_rows).applyInArrow(
+    return in_tiles(_posted(classes, index), "list", ["node"], tile_rows).applyInArrow(
         lambda tile: link(tile), "node long, links long, other long"
     )
 
 
-def _posted(described: DataFrame, postings: int, tile_rows: int) -> DataFrame:
+def _posted(classes: DataFrame, index: PivotIndex) -> DataFrame:
     """Each vector in each ``list``, which is of a ``pivot`` and, if divided, of a ``second`` one.
 
     Candidates meet under the lowest-numbered pivots that they share, so a vector's highest is only
     ever a second. A list is divided once tiles would repeat its vectors more often than that does.
     """
-    first_few = F.sort_array(F.slice("pivots", 1, postings))
-    whole = described.withColumn("pivot", F.explode(F.slice(first_few, 1, max(postings - 1, 1))))
+    first_few = F.sort_array(F.slice("pivots", 1, index.postings))
+    has_second = F.size(first_few) > 1
+    firsts = F.slice(first_few, 1, F.size(first_few) - has_second.cast("int"))
+    whole = classes.withColumn("pivot", F.explode(firsts))
     whole = whole.withColumn("list", F.concat_ws(":", "pivot", "group"))
-    is_long = (F.col("count") > postings * tile_rows) & F.lit(postings > 1)
-    long_lists = materialised(whole.groupBy("list").count().where(is_long))
+    is_long = F.col("count") > index.postings * index.tile_rows
+    long_lists = materialised(whole.where(has_second).groupBy("list").count().where(is_long))
     higher = F.filter(first_few, lambda pivot: pivot > F.col("pivot"))
     seconds = F.when(F.col("count").isNotNull(), higher).otherwise(F.array("pivot"))
     divided = join_parent(whole, long_lists, "list", "left", spread_by=["node"]).withColumn(
@@ -197,16 +205,16 @@ def _posted(described: DataFrame, postings: int, tile_rows: int) -> DataFrame:
     return divided.select(name, "pivot", "second", "pivots", "node", "copies", "embedding")
 
 
-def _choose_pivots(classes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Unit vectors of the commonest length."""
+def _choose_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
+    """Unit vectors of the length that most different vectors have."""
     length = F.size("embedding")
-    commonest = classes.groupBy(length).count().toDF("width", "total")
+    commonest = rows.groupBy(length).agg(F.approx_count_distinct("digest")).toDF("width", "total")
     width, total = commonest.orderBy(F.desc("total"), "width").first() or (0, 0)
     if not total:
         return np.zeros((0, 0))
     wanted = max(2 * math.isqrt(total), 4 * index.prefix)
     limit = max(min(wanted, index.max_pivot_bytes // (8 * width)), index.prefix)
-    usual = classes.where(length == width).select("digest", "embedding")
+    usual = rows.where(length == width).select("digest", "embedding")
     sample = bounded_sample(usual, F.xxhash64("digest"), limit, total)
     # For unit vectors, one minus the cosine is half the squared distance.
     closest = 1 - PIVOT_SPACING**2 * (1 - threshold)
