@@ -1,7 +1,9 @@
 """The library's relations under second names, through which its reports read them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import partial
 
+from pesoledger.plans.overlapping import side_by_side
 from pesoledger.sources.warehouse import Warehouse
 
 # The library's relations, each as the extract it comes from and a query over that extract.
@@ -26,18 +28,21 @@ def second_name(relation: str) -> str:
 def publish_relations(
     warehouse: Warehouse,
     data_dir: str,
-    relations: Iterable[str] = LIBRARY_RELATIONS,
+    relations: Collection[str] = LIBRARY_RELATIONS,
     loans: str | None = None,
 ) -> dict[str, str]:
     """Define the relations in the owner's namespace, and return the public name given to each.
 
-    ``loans`` is the qualified name of a table to use in place of the extract of loans.
+    ``loans`` is the qualified name of a table to use in place of the extract of loans. Nothing is
+    published unless every extract that is needed passes its check.
     """
-    sources, public = {"prestamo": loans} if loans else {}, {}
-    for relation in relations:
+    spark, sources = warehouse.spark, {"prestamo": loans} if loans else {}
+    extracts = {LIBRARY_RELATIONS[relation][0] for relation in relations} - sources.keys()
+    sources |= side_by_side(spark, partial(warehouse.register_extract, data_dir), sorted(extracts))
+
+    def publish(relation: str) -> str:
         extract, query = LIBRARY_RELATIONS[relation]
-        if extract not in sources:
-            sources[extract] = warehouse.register_extract(data_dir, extract)
         owned = warehouse.create_view(relation, query, source=sources[extract])
-        public[relation] = warehouse.publish(second_name(relation), owned)
-    return public
+        return warehouse.publish(second_name(relation), owned)
+
+    return side_by_side(spark, publish, relations)
