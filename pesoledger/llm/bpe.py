@@ -109,6 +109,12 @@ class ByteBpe:
     def __getstate__(self) -> dict:
         return {"_definition": self._definition}
 
+    def without_special_tokens(self) -> Self:
+        """The tokenizer for which the strings of special tokens are ordinary text."""
+        definition = json.loads(self._definition)
+        ordinary = [token for token in definition["added_tokens"] if not token["special"]]
+        return type(self)(json.dumps(definition | {"added_tokens": ordinary}))
+
     def encode(self, docs: DataFrame, output: str = "ids") -> DataFrame:
         """Add the ids of every row's whole ``text``; a null or empty text has none.
 
@@ -158,9 +164,9 @@ class ByteBpe:
         return self._encoder.encode(texts)
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:
-        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
+        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self.spellings) - 1
         data, bounds = flatten(
-            self._spellings.take(np.where(ids < 0, unknown, ids.clip(max=unknown)))
+            self.spellings.take(np.where(ids < 0, unknown, ids.clip(max=unknown)))
         )
         texts = cut(data, bounds[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
@@ -190,7 +196,7 @@ class ByteBpe:
         return ChunkedEncoder(encode_new, added)
 
     @cached_property
-    def _spellings(self) -> pa.Array:
+    def spellings(self) -> pa.Array:
         """The bytes of each id, and after them none, for any other."""
         definition = json.loads(self._definition)
         added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}

@@ -28,13 +28,16 @@ _CHUNKS_AT_ONCE = 2**20
 _MEMORY = pa.schema({"chunk": pa.large_string(), "ids": pa.list_(pa.int32())})
 
 
-def read_tokenizer(file: str, folder: str | None = None) -> str:
-    """The content of a tokenizer file in ``folder``, by default that in ``$TOKENIZER_DIR``.
+def tokenizer_path(file: str, folder: str | None = None) -> Path:
+    """A tokenizer file in ``folder``, by default that in ``$TOKENIZER_DIR``.
 
     Only the process that starts the job reads it. An absolute path needs no folder.
     """
-    home = "" if Path(file).is_absolute() else folder or os.environ["TOKENIZER_DIR"]
-    return Path(home, file).read_text(encoding="utf-8")
+    return Path("" if Path(file).is_absolute() else folder or os.environ["TOKENIZER_DIR"], file)
+
+
+def read_tokenizer(file: str, folder: str | None = None) -> str:
+    return tokenizer_path(file, folder).read_text(encoding="utf-8")
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray, packed: bool = False) -> pa.Array:
@@ -75,11 +78,7 @@ class ChunkedEncoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = flatten(texts)
-        cuts = np.flatnonzero(data[1:-1] < ord("A")) + 1
-        before, here, after = data[cuts - 1], data[cuts], data[cuts + 1]
-        ends_text = np.isin(cuts + 1, text_bounds, kind="table")
-        before_word = self._is_blank[here] & self._begins_word[after] & ~ends_text
-        cuts = cuts[before_word | (self._is_mark[here] & self._is_letter[before])]
+        cuts = self._cuts(data, text_bounds)
         places = np.searchsorted(cuts, text_bounds)
         chunks = cut(data, np.insert(cuts, places, text_bounds)).view(pa.large_string())
         steps = pairwise(range(0, len(chunks) + _CHUNKS_AT_ONCE, _CHUNKS_AT_ONCE))
@@ -87,6 +86,13 @@ class ChunkedEncoder:
         offsets = offsets_of(np.concatenate(counts))
         return np.concatenate(ids), offsets[places + np.arange(len(places))]
 
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        cuts = np.flatnonzero(data[1:-1] < ord("A")) + 1
+        before, here, after = data[cuts - 1], data[cuts], data[cuts + 1]
+        ends_text = np.isin(cuts + 1, text_bounds, kind="table")
+        before_word = self._is_blank[here] & self._begins_word[after] & ~ends_text
+        return cuts[before_word | (self._is_mark[here] & self._is_letter[before])]
+
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, and how many each has."""
         coded = chunks.dictionary_encode()

@@ -6,15 +6,21 @@ Operators that make texts or files are reported by digests of what they made, as
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pesoledger.llm.alignment import Aligner
 from pesoledger.llm.bpe import ByteBpe
 from pesoledger.llm.chat import WindowBudget, chat_windows, read_targets, read_turns
 from pesoledger.llm.chunks import read_tokenizer
+from pesoledger.llm.collocations import collocations, top_per_language
 from pesoledger.llm.corpus import read_table
 from pesoledger.llm.decontamination import find_leaks
 from pesoledger.llm.embeddings import near_duplicate_vectors
 from pesoledger.llm.language import LanguageModel
+from pesoledger.llm.pair_index import PairIndex
+from pesoledger.llm.phrases import frequent_phrases
+from pesoledger.llm.pieces import PieceTokenizer
 from pesoledger.llm.ppm import PpmModel
 from pesoledger.llm.quality import QualityModel
+from pesoledger.llm.secret_scan import PATTERN_KINDS, SCORED_KINDS, find_secrets
 from pesoledger.llm.sharding import SlotMap, record_size, with_positions
 from pesoledger.llm.simhash import near_duplicate_groups
 from pesoledger.llm.token_files import DocumentEncoder, TokenFiles
@@ -23,6 +29,7 @@ from pesoledger.sources.scratch import materialised, new_scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def is_held_out(folds: int) -> Column:
@@ -176,3 +183,48 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among those of its label, at a cosine of 0.98."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each text's byte-level and SentencePiece tokens align, and how usual its links are."""
+    aligner = Aligner(
+        ByteBpe.load(BYTE_TOKENIZER, tokenizer_dir).without_special_tokens(),
+        PieceTokenizer.load(PIECE_TOKENIZER, tokenizer_dir),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    docs = read_table(spark, data_dir, "documents")
+    return PairIndex.build(docs, aligner, keep=[digest.alias("groups_sha256")]).scores()
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur 100 times."""
+    counts = frequent_phrases(read_table(spark, data_dir, "documents"))
+    return top_per_language(collocations(counts), 2000).withColumnsRenamed(
+        {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: their number by kind, their spans, and a digest of the patterns'."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(
+            secrets, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
+        return F.array_join(spans, ",")
+
+    def counts(kinds: tuple[str, ...]) -> list[Column]:
+        return [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *counts(PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        *counts(SCORED_KINDS),
+    )

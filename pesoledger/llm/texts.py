@@ -20,15 +20,15 @@ SPACE = ord(" ")
 WHITESPACE = b"\t\n\v\f\r "
 
 
-def _folding(separators: bytes) -> bytes:
+def folding(separators: bytes) -> bytes:
+    """A way to split words: a byte table that lower-cases A-Z and makes separators spaces."""
     upper, lower = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
     return bytes.maketrans(upper + separators, lower + b" " * len(separators))
 
 
-# Ways to split words: byte tables that lower-case A-Z and turn each separator into a space.
-AT_WHITESPACE = _folding(WHITESPACE)
-AT_PUNCTUATION = _folding(WHITESPACE + string.punctuation.encode())
-AT_NON_LETTERS = _folding(WHITESPACE + (string.punctuation + string.digits).encode())
+AT_WHITESPACE = folding(WHITESPACE)
+AT_PUNCTUATION = folding(WHITESPACE + string.punctuation.encode())
+AT_NON_LETTERS = folding(WHITESPACE + (string.punctuation + string.digits).encode())
 
 
 def flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,10 +117,10 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def split(cls, texts: pa.Array, folding: bytes = AT_WHITESPACE) -> Self:
+    def split(cls, texts: pa.Array, table: bytes = AT_WHITESPACE) -> Self:
         space, nothing = (pa.scalar(piece, texts.type) for piece in (" ", ""))
         data, offsets = flatten(pc.binary_join_element_wise(texts, nothing, space))
-        data = np.frombuffer(data.tobytes().translate(folding), np.uint8)
+        data = np.frombuffer(data.tobytes().translate(table), np.uint8)
         blank = data == SPACE
         surplus = np.flatnonzero(blank & np.roll(blank, 1))
         data, offsets = np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets)
