@@ -98,8 +98,8 @@ def publish_education_raises(warehouse: Warehouse, data_dir: str) -> None:
     view = warehouse.create_view(
         EDUCATION_VIEW,
         _education_query(CodeLists.read(warehouse.spark, data_dir)),
-        workers=warehouse.register_extract(data_dir, "trabajador"),
-        codes=warehouse.register_extract(data_dir, "catalogo"),
+        workers=warehouse.guarded_extract(data_dir, "trabajador"),
+        codes=warehouse.guarded_extract(data_dir, "catalogo"),
     )
     publish_private(warehouse.spark, EDUCATION_VIEW, view)
 

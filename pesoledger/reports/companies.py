@@ -49,18 +49,21 @@ def loyalty_tier(engagements: str) -> Column:
     return F.when(count > PREMIUM_ABOVE, PREMIUM).when(count > 0, ORDINARY)
 
 
+def publish_loyalty(warehouse: Warehouse, companies: str, engagements: str) -> str:
+    """Define the loyalty view over two catalog names, and return its public name."""
+    view = warehouse.create_view(
+        LOYALTY_VIEW, LOYALTY_BY_NAME, companies=companies, engagements=engagements
+    )
+    return warehouse.publish(LOYALTY_VIEW, view)
+
+
 def company_loyalty(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the view of advised companies with their tier and offer, and read it by name."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    view = warehouse.create_view(
-        LOYALTY_VIEW,
-        LOYALTY_BY_NAME,
-        companies=warehouse.register_extract(data_dir, "empresa"),
-        engagements=warehouse.register_extract(data_dir, "asesoria"),
-    )
-    published = warehouse.publish(LOYALTY_VIEW, view)
+    extracts = (warehouse.guarded_extract(data_dir, table) for table in ("empresa", "asesoria"))
+    published = publish_loyalty(warehouse, *extracts)
     return spark.table(quoted(published)).orderBy(ascending("nomempresa"))
 
 

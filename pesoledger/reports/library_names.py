@@ -38,7 +38,7 @@ def publish_relations(
     """
     spark, sources = warehouse.spark, {"prestamo": loans} if loans else {}
     extracts = {LIBRARY_RELATIONS[relation][0] for relation in relations} - sources.keys()
-    sources |= side_by_side(spark, partial(warehouse.register_extract, data_dir), sorted(extracts))
+    sources |= side_by_side(spark, partial(warehouse.guarded_extract, data_dir), sorted(extracts))
 
     def publish(relation: str) -> str:
         extract, query = LIBRARY_RELATIONS[relation]

@@ -82,7 +82,7 @@ def pay_statement(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     workers, catalog = (
-        spark.table(quoted(warehouse.publish(table, warehouse.register_extract(data_dir, table))))
+        spark.table(quoted(warehouse.publish(table, warehouse.guarded_extract(data_dir, table))))
         for table in ("trabajador", "catalogo")
     )
     return warehouse.rebuild("pay_statement", statements(workers, CodeLists(catalog)))

@@ -1,19 +1,28 @@
 """Lasting catalog entries for files and queries. No statement here touches any data."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pesoledger.sources.conformity import Declared
 from pesoledger.sources.files import Files
+from pesoledger.sources.footers import Listing
+from pesoledger.sources.register import ExtractFiles, FileRegister
+from pesoledger.sources.schemas import SCHEMAS
+from pesoledger.sources.tables import StoredTable
 
 # Properties of an entry: the relations that a view reads, and the columns and layout of a table.
 _READS = "pesoledger.reads"
 _SHAPE = "pesoledger.shape"
 
+# For a table of delivered files: the extract that they belong to, and any register of an intake.
+_EXTRACT = "pesoledger.extract"
+_REGISTER = "pesoledger.register"
+
 # A metastore may refuse one of two steps that create the same namespace at the same moment.
 _CREATING_NAMESPACE = Lock()
 
@@ -56,16 +65,28 @@ def define_view(spark: SparkSession, name: str, query: str, reads: Iterable[str]
 
 
 def define_table(
-    spark: SparkSession, name: str, schema: StructType, location: str, layout: str = ""
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    location: str,
+    layout: str = "",
+    *,
+    defaults: Mapping[str, str] | None = None,
+    extract: str = "",
+    register: str = "",
 ) -> None:
     """Point an external Parquet table at the files; ``layout`` is its partition or bucket clause.
 
     That takes one step if only the location of an unpartitioned table changes. Otherwise the new
     entry is prepared under another name, and the old one is dropped just before it takes over.
+    ``extract`` and the folder of its ``register`` tell ``read_current`` how to check new files.
     """
     known, table = describe(spark, name), quoted(name)
-    shape = f"({schema.toNullable().toDDL()}) USING parquet {layout}"
-    is_alike, is_partitioned = _property(known, _SHAPE) == shape, layout.startswith("PARTITIONED")
+    shape = f"({_columns(schema, defaults)}) USING parquet {layout}"
+    register = register and Files(spark, register).absolute(register)
+    marks = {_SHAPE: shape, _EXTRACT: extract, _REGISTER: register}
+    is_alike = all((_property(known, key) or "") == value for key, value in marks.items())
+    is_partitioned = layout.startswith("PARTITIONED")
     if is_alike and _location(spark, known["location"]) == _location(spark, location):
         return
     if is_alike and not is_partitioned:
@@ -73,7 +94,8 @@ def define_table(
         return
     prepared = quoted(f"{name}_{uuid4().hex[:12]}") if known or is_partitioned else table
     _require_external(name, known)
-    properties = f"TBLPROPERTIES ('{_SHAPE}' = {literal(shape)})"
+    listed = ", ".join(f"'{key}' = {literal(value)}" for key, value in marks.items() if value)
+    properties = f"TBLPROPERTIES ({listed})"
     spark.sql(f"CREATE TABLE {prepared} {shape} {_location(spark, location)} {properties}")
     if is_partitioned:
         spark.catalog.recoverPartitions(prepared)
@@ -100,19 +122,47 @@ def read_current(spark: SparkSession, name: str) -> DataFrame:
     """The present rows of a table or view, in a session that may have read it before.
 
     A session remembers a table's files from its first reading, so those behind the name are
-    refreshed. A new session needs none of this.
+    refreshed. Files that have arrived in an extract behind it are checked as a report would check
+    them: a faulty one raises ``SchemaMismatch``, which names it and the fields.
     """
-    pending, seen = [name], set()
-    while pending:
-        if (relation := pending.pop()) not in seen:
-            seen.add(relation)
-            if reads := _property(describe(spark, relation), _READS):
-                pending += json.loads(reads)
-            else:
-                spark.catalog.refreshTable(quoted(relation))
+    for relation, known in relations_behind(spark, name).items():
+        if not _property(known, _READS):
+            spark.catalog.refreshTable(quoted(relation))
+            _check_files(spark, known)
     return spark.table(quoted(name))
 
 
+def relations_behind(spark: SparkSession, name: str) -> dict[str, dict]:
+    """What the catalog knows of a name, and of every table and view that it leads to."""
+    pending, found = [name], {}
+    while pending:
+        if (relation := pending.pop()) not in found:
+            found[relation] = describe(spark, relation)
+            pending += json.loads(_property(found[relation], _READS) or "[]")
+    return found
+
+
+def _check_files(spark: SparkSession, known: dict) -> None:
+    if not (extract := _property(known, _EXTRACT)):
+        return
+    declared, location = Declared(extract, SCHEMAS[extract]), known["location"]
+    if folder := _property(known, _REGISTER):
+        register = FileRegister(StoredTable(spark, folder), Listing(spark, location), declared)
+        register.check_arrivals()
+    else:
+        ExtractFiles(spark, location, declared).check()
+
+
+def _columns(schema: StructType, defaults: Mapping[str, str] | None) -> str:
+    if not defaults:
+        return schema.toNullable().toDDL()
+    clauses = {name: f" DEFAULT {value}" for name, value in defaults.items()}
+    return ", ".join(
+        f"{identifier(field.name)} {field.dataType.simpleString()}{clauses.get(field.name, '')}"
+        for field in schema
+    )
+
+
 def _require_external(name: str, known: dict) -> None:
     if known and known.get("type") != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")

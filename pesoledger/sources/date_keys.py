@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pesoledger.functions import ColumnOrName
-from pesoledger.functions.dates import Period, day_of
+from pesoledger.functions.dates import Period, day_of, moment
 
 GRAINS = ("year", "month", "day")
 
@@ -54,6 +54,17 @@ def period_condition(columns: Collection[str], time: str, period: Period) -> str
     return " AND ".join([*by_keys, f"{time} >= {start}", f"{time} < {end}"])
 
 
+def is_between(
+    columns: Collection[str], time: str, start: datetime | None, end: datetime | None
+) -> Column:
+    """Whether the time lies from ``start`` up to ``end``, told by complete date keys as well."""
+    condition = F.col(time) >= moment(start) if start else F.lit(True)
+    condition &= F.col(time) < moment(end) if end else F.lit(True)
+    for by_key in _key_conditions(columns, time, start, end, keys_complete=True).values():
+        condition &= F.expr(by_key)
+    return condition
+
+
 def _key_conditions(
     columns: Collection[str],
     time: str,

@@ -4,50 +4,53 @@ A ``data_dir`` is a folder that holds ``<table>.parquet`` for each, as a file or
 Written as ``catalog:<namespace>``, it stands for that namespace's tables or views instead.
 """
 
-import hashlib
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pesoledger.functions.dates import Period
 from pesoledger.sources.catalog import quoted
-from pesoledger.sources.date_keys import GRAINS, key_name, within
+from pesoledger.sources.conformity import Declared, fields_of
+from pesoledger.sources.date_keys import within
 from pesoledger.sources.files import Files, without_wildcards
-from pesoledger.sources.footers import file_schema, file_schemas
-from pesoledger.sources.schemas import SCHEMAS, TIME, SchemaMismatch
+from pesoledger.sources.footers import IDENTITY, Listing
+from pesoledger.sources.register import ExtractFiles
+from pesoledger.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 
 # A stream takes a backlog in steps of this size, so that a stop loses no more work than that.
 MAX_BATCH_BYTES = 2**40
 
-# For each declared type, the other types that Spark reads as it without loss.
-_NARROWER = {
-    "int": "tinyint|smallint",
-    "bigint": "tinyint|smallint|int",
-    "decimal(18,2)": r"tinyint|smallint|int|decimal\(((\d|1[0-6]),[0-2]|17,[12])\)",
-    "string": "binary",
-    "timestamp_ntz": "date|timestamp",
-}
-
 
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The extract's rows under its declared schema; columns beyond it are ignored.
 
     A narrower type, such as a date for a time, is widened.
     """
-    check_extract(spark, data_dir, table)
-    return _read(spark, data_dir, table, SCHEMAS[table])
+    return read_declared(spark, data_dir, _declared(table))
+
+
+def read_declared(spark: SparkSession, data_dir: str, declared: Declared) -> DataFrame:
+    """``read_extract`` for a table with a schema of the caller's own."""
+    _check(spark, data_dir, declared)
+    return _read(spark, data_dir, declared.name, declared.schema)
 
 
 def read_period(
     spark: SparkSession, data_dir: str, table: str, time: str, period: Period
 ) -> DataFrame:
-    """The extract's rows whose ``time`` lies in the period; any date keys skip the others."""
-    keyed = _read(spark, data_dir, table, check_extract(spark, data_dir, table))
+    """The extract's rows whose ``time`` lies in the period.
+
+    Files whose times all lie outside it are not opened, and any date keys skip within the others.
+    """
+    if catalog_name(data_dir, table):
+        keyed = _read(spark, data_dir, table, check_extract(spark, data_dir, table))
+    else:
+        files = ExtractFiles(spark, file_location(data_dir, table), _declared(table))
+        keyed = _read(spark, data_dir, table, files.check()).where(files.may_hold(time, period))
     return _only(within(keyed, time, period), SCHEMAS[table])
 
 
@@ -69,10 +72,9 @@ def extract_digest(spark: SparkSession, data_dir: str, table: str) -> str:
     """A text that changes whenever a folder's extract does; empty for a catalog table."""
     if catalog_name(data_dir, table):
         return ""
-    location = _existing_location(spark, data_dir, table)
-    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    files = listing.select("path", "length", F.unix_millis("modificationTime")).collect()
-    return hashlib.sha256(repr(sorted(map(tuple, files))).encode()).hexdigest()
+    files = Listing(spark, _existing_location(spark, data_dir, table)).files
+    count, total = files.agg(F.count("*"), F.sum(F.xxhash64(*IDENTITY).cast("decimal(20)"))).first()
+    return f"{count}:{total}"
 
 
 def read_files(spark: SparkSession, data_dir: str, table: str, uris: list[str]) -> DataFrame:
@@ -121,24 +123,7 @@ def check_extract(
     cannot be widened, or any other type with ``exact_types``. Spark would read a missing column as
     nulls, which a report cannot tell from real ones. A catalog answers for the files of its tables.
     """
-    declared, dates = _fields(SCHEMAS[table]), set()
-    for place, found in _found_fields(spark, data_dir, table).items():
-        problems = []
-        for path, kind in declared.items():
-            if path not in found:
-                problems.append(f"{table}{path} is missing")
-            elif found[path] != kind and (
-                exact_types or not re.fullmatch(_NARROWER[kind], found[path])
-            ):
-                problems.append(f"{table}{path} is {found[path]}, not {kind}")
-        if problems:
-            raise SchemaMismatch(f"{'; '.join(problems)} in {place}")
-        dates |= {path for path, kind in found.items() if kind == "date"}
-    times = [field.name for field in SCHEMAS[table] if field.dataType == TIME]
-    keys = [
-        key for time in times for grain in GRAINS if f".{(key := key_name(time, grain))}" in dates
-    ]
-    return StructType([*SCHEMAS[table], *(StructField(key, DateType()) for key in keys)])
+    return _check(spark, data_dir, _declared(table), exact_types)
 
 
 def catalog_name(data_dir: str, table: str) -> str | None:
@@ -170,28 +155,13 @@ def _only(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
-def _found_fields(spark: SparkSession, data_dir: str, table: str) -> dict[str, dict[str, str]]:
-    """The fields of each kind of file in the extract, under the location of one such file."""
-    if name := catalog_name(data_dir, table):
-        return {name: _fields(spark.table(quoted(name)).schema)}
-    location = file_location(data_dir, table)
-    if Files(spark, location).is_file(location):
-        return {location: _fields(file_schema(spark, location))}
-    listed = spark.read.schema(StructType()).parquet(_existing_location(spark, data_dir, table))
-    # The name of a partition folder is read as whatever type is declared for it.
-    declared = _fields(SCHEMAS[table])
-    in_folders = {path: declared.get(path, kind) for path, kind in _fields(listed.schema).items()}
-    schemas = file_schemas(spark, listed.inputFiles())
-    return {file: _fields(schema) | in_folders for file, schema in schemas.items()}
-
-
-def _fields(kind: DataType, path: str = "") -> dict[str, str]:
-    """The type of every innermost field, by a path such as ``.tarjetas[].cupo_disp_compra``."""
-    if isinstance(kind, ArrayType):
-        return _fields(kind.elementType, f"{path}[]")
-    if not isinstance(kind, StructType):
-        return {path: kind.simpleString()}
-    fields = {}
-    for field in kind:
-        fields |= _fields(field.dataType, f"{path}.{field.name.lower()}")
-    return fields
+def _declared(table: str) -> Declared:
+    return Declared(table, SCHEMAS[table])
+
+
+def _check(
+    spark: SparkSession, data_dir: str, declared: Declared, exact_types: bool = False
+) -> StructType:
+    if name := catalog_name(data_dir, declared.name):
+        return declared.check({name: fields_of(spark.table(quoted(name)).schema)}, exact_types)
+    return ExtractFiles(spark, file_location(data_dir, declared.name), declared).check(exact_types)

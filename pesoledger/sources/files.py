@@ -60,12 +60,18 @@ class Files:
         pattern = self._path(f"{without_wildcards(folder)}/*.parquet")
         return [entry.getLen() for entry in self._fs.globStatus(pattern)]
 
+    def footprint(self, folder: str) -> tuple[int, int]:
+        """The number of files anywhere under the folder, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
     def read_json(self, location: str) -> dict:
         return json.loads(self.read_bytes(location))
 
-    def read_bytes(self, location: str) -> bytes:
+    def read_bytes(self, location: str, start: int = 0) -> bytes:
         stream = self._fs.open(self._path(location))
         try:
+            stream.seek(start)
             return bytes(stream.readAllBytes())
         finally:
             stream.close()

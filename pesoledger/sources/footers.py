@@ -1,63 +1,129 @@
-"""The schemas of all files of a Parquet table, which Spark itself takes from just one."""
+"""Listing the files of a Parquet table and reading their footers, on any storage that Spark has.
 
-from collections.abc import Iterator
-from functools import lru_cache
+Spark takes a table's schema from just one file. To learn that of each, the executors read the
+footers with Arrow. Where Arrow cannot reach the storage they fetch the files through Spark instead,
+which costs a whole reading of each.
+"""
+
+import re
+from functools import cached_property, lru_cache
 from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from pesoledger.sources.files import Files, without_wildcards
+from pesoledger.sources import footer_format
+from pesoledger.sources.files import Files
+from pesoledger.sources.footer_format import describe_files, describe_tail, describe_tails
+from pesoledger.sources.scratch import materialised
+
+cloudpickle.register_pickle_by_value(footer_format)
+
+ENTRY = from_arrow_schema(footer_format.ENTRY, prefer_timestamp_ntz=True)
 
-# Up to this many files, Spark is asked for the schema of each. Beyond it, one job reads all footers
-# and Spark is asked about one file of each kind.
+# What tells a file from all others and from its own earlier states, as SQL over any file source.
+IDENTITY = {
+    "uri": "_metadata.file_path",
+    "size": "_metadata.file_size",
+    "modified": "unix_millis(_metadata.file_modification_time)",
+}
+
+# Up to this many footers are read without starting a job.
 FILES_ASKED_SINGLY = 8
 FILES_PER_TASK = 256
 
+# Spark fetches a file in one piece. Of a larger one, just the footer is read, as of a single file.
+MAX_FETCHED_BYTES = 2**30
+
+# A Parquet file ends with the length of its footer in four bytes, and then four that mark it.
+_TRAILER_BYTES = 8
+
+
+class Listing:
+    """The files that Spark's readers find at a location just now."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark, self.location = spark, location
+        self._contents = spark.read.load(location, "binaryFile")
+        self.count = len(self._contents._jdf.inputFiles())
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """The identity of each."""
+        identity = (F.expr(value).alias(name) for name, value in IDENTITY.items())
+        return self._contents.select(*identity).coalesce(self._tasks)
+
+    @property
+    def folder_columns(self) -> StructType:
+        """The columns that the names of partition folders give."""
+        return self._contents.drop("path", "modificationTime", "length", "content").schema
+
+    def few_footers(self) -> list[dict] | None:
+        """The entry of every file, or None if there are more than a few."""
+        if self.count > FILES_ASKED_SINGLY:
+            return None
+        uris = (re.sub(r"^(\w+):///", r"\1:/", uri) for uri in self._contents.inputFiles())
+        return [footer_of(self.spark, unquote(uri)) | {"uri": uri} for uri in sorted(uris)]
+
+    def footers(self, files: DataFrame) -> DataFrame:
+        """The ``ENTRY`` of some of the listed files."""
+        if len(few := files.take(FILES_ASKED_SINGLY + 1)) <= FILES_ASKED_SINGLY:
+            return self._read_singly(few)
+        by_arrow = materialised(files.repartition(self._tasks).mapInArrow(describe_files, ENTRY))
+        others = by_arrow.where(F.col("fields").isNull()).select(*IDENTITY)
+        if others.isEmpty():
+            return by_arrow
+        fits = F.col("size") <= MAX_FETCHED_BYTES
+        return (
+            by_arrow.where(F.col("fields").isNotNull())
+            .union(materialised(self._read_through_spark(others.where(fits))))
+            .union(self._read_singly(others.where(~fits).collect()))
+        )
+
+    @property
+    def _tasks(self) -> int:
+        return self.count // FILES_PER_TASK + 1
+
+    def _read_singly(self, files: list) -> DataFrame:
+        entries = [file.asDict() | footer_of(self.spark, unquote(file.uri)) for file in files]
+        return self.spark.createDataFrame(pa.Table.from_pylist(entries, footer_format.ENTRY), ENTRY)
+
+    def _read_through_spark(self, files: DataFrame) -> DataFrame:
+        content = F.col("content")
+        highest_first = (F.substring(content, at - _TRAILER_BYTES, 1) for at in (3, 2, 1, 0))
+        stated = F.conv(F.hex(F.concat(*highest_first)), 16, 10).try_cast("long")
+        tail_bytes = F.least(stated + _TRAILER_BYTES, F.length(content)).cast("int")
+        identity = (F.expr(value).alias(name) for name, value in IDENTITY.items())
+        return (
+            self._contents.where(is_among_files(files))
+            .select(*identity, F.substr(content, -tail_bytes).alias("tail"))
+            .mapInArrow(describe_tails, ENTRY)
+        )
+
+
+def is_among_files(files: DataFrame) -> Column:
+    """A filter with which a scan opens only the files of these ``uri`` values.
 
-def file_schemas(spark: SparkSession, uris: list[str]) -> dict[str, StructType]:
-    """Every schema that occurs among the files, under the location of the first that has it."""
-    examples = uris if len(uris) <= FILES_ASKED_SINGLY else _one_of_each_kind(spark, uris)
-    schemas = {}
-    for location in sorted(map(unquote, examples)):
-        if (schema := file_schema(spark, location)) not in schemas.values():
-            schemas[location] = schema
-    return schemas
+    It holds eight bytes per file, a small part of what Spark's own listing keeps of each.
+    """
+    hashes = files.select(F.xxhash64("uri")).toArrow()[0].to_pylist()
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({IDENTITY['uri']}) IN ({listed})" if listed else "false")
 
 
-def file_schema(spark: SparkSession, location: str) -> StructType:
-    return _schema_of(spark, location, Files(spark, location).stamp(location))
+def footer_of(spark: SparkSession, location: str) -> dict:
+    """What one file's footer says; it is read again only if the file has changed."""
+    return _footer_at(spark, location, *Files(spark, location).stamp(location))
 
 
 @lru_cache(maxsize=1024)
-def _schema_of(spark: SparkSession, location: str, stamp: tuple[int, int]) -> StructType:
-    """The schema of one file; ``stamp`` makes a replaced file be read again."""
-    return spark.read.parquet(without_wildcards(location)).schema
-
-
-def _one_of_each_kind(spark: SparkSession, uris: list[str]) -> list[str]:
-    # Defined here so that Spark sends it whole, and executors need not have this library.
-    def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        locate = lru_cache(FileSystem.from_uri)
-
-        def kind(uri: str) -> str:
-            folder, _, name = uri.replace("s3a://", "s3://", 1).rpartition("/")
-            try:
-                storage, path = locate(folder)
-                schema = pq.read_schema(f"{path}/{unquote(name)}", filesystem=storage)
-            except (OSError, ValueError):
-                # A file that Arrow cannot reach or read is a kind of its own, left to Spark.
-                return uri
-            return str(schema.remove_metadata())
-
-        for batch in batches:
-            yield batch.append_column("kind", pa.array(map(kind, batch["uri"].to_pylist())))
-
-    tasks = len(uris) // FILES_PER_TASK + 1
-    files = spark.createDataFrame(pa.table({"uri": uris})).repartition(tasks)
-    examples = files.mapInArrow(kinds, "uri string, kind string").groupBy("kind").agg(F.min("uri"))
-    return [uri for _, uri in examples.collect()]
+def _footer_at(spark: SparkSession, location: str, size: int, modified: int) -> dict:
+    storage = Files(spark, location)
+    trailer = storage.read_bytes(location, max(size - _TRAILER_BYTES, 0))
+    tail_bytes = int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES
+    is_whole = trailer.endswith(b"PAR1") and tail_bytes <= size
+    return describe_tail(storage.read_bytes(location, size - tail_bytes) if is_whole else trailer)

@@ -1,20 +1,30 @@
 """Where an owner's stored tables live, and the catalog names that lead to them."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import AtomicType
 
 from pesoledger.sources import catalog
 from pesoledger.sources.catalog import identifier, quoted
+from pesoledger.sources.conformity import Declared
 from pesoledger.sources.extracts import catalog_name, check_extract, file_location, read_extract
 from pesoledger.sources.files import Files, without_wildcards
-from pesoledger.sources.names import PUBLIC
+from pesoledger.sources.guards import absence_marks, guarded_query
+from pesoledger.sources.names import PUBLIC, cost_based_session
+from pesoledger.sources.schemas import LONG, TEXT, TIME, record
 from pesoledger.sources.scratch import new_scratch_folder
 from pesoledger.sources.tables import StoredTable
 
+LEFTOVERS_SCHEMA = record(folder=TEXT, files=LONG, bytes=LONG)
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -59,11 +69,14 @@ class Warehouse:
         """A table or view by its qualified name, in this session or the reader's."""
         return (reader or self.spark).table(quoted(self.qualified(name)))
 
-    def rebuild(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def rebuild(
+        self, name: str, rows: DataFrame, partition_by: str | Sequence[str] = ()
+    ) -> DataFrame:
         """Replace or create a table, and read it back by its qualified name."""
         table = self.table(name)
-        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        write = partial(rows.write.parquet, partitionBy=partition_by)
+        folders = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, folders))})" if folders else ""
+        write = partial(rows.write.parquet, partitionBy=folders or None)
         table.commit(table.draft_from(write, rows.schema, layout))
         return self.read(name)
 
@@ -86,9 +99,33 @@ class Warehouse:
         return self.read(name)
 
     def analyse(self, name: str) -> None:
-        """Record a rebuilt table's row count and column statistics in the catalog."""
+        """Record a rebuilt table's row count, column statistics and histograms in the catalog.
+
+        A ``cost_based_session`` plans with them. Zoneless times are left out, as Spark 4.1 fails on
+        a filter over one that has statistics; their date keys stand in for them.
+        """
         table = quoted(self.qualified(name))
-        self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+        columns = ", ".join(
+            identifier(column.name)
+            for column in self.table(name).schema
+            if isinstance(column.dataType, AtomicType) and column.dataType != TIME
+        )
+        statement = f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {columns}"
+        cost_based_session(self.spark).sql(statement)
+        self.spark.catalog.refreshTable(table)
+
+    def report_leftovers(self, name: str) -> None:
+        """List a table's unused folders, with their files and bytes, as ``<name>_leftovers``.
+
+        That is the work list of a retention job. It is only stored once there has been work.
+        """
+        storage, listed = Files(self.spark, self.folder), self.table(f"{name}_leftovers")
+        left = [(each, *storage.footprint(each)) for each in self.table(name).unused_folders()]
+        if left:
+            total = sum(size for _, _, size in left)
+            _log.warning("%s has %d bytes left in %d unused folders", name, total, len(left))
+        if left or listed.exists:
+            listed.replace(self.spark.createDataFrame(left, LEFTOVERS_SCHEMA).coalesce(1))
 
     def register_extract(self, data_dir: str, table: str, exact_types: bool = False) -> str:
         """Check an extract and return its lasting catalog name, giving it one if it has none.
@@ -101,12 +138,45 @@ class Warehouse:
                 return known
             self.rebuild(f"copies/{table}", read_extract(self.spark, data_dir, table))
             return self.qualified(f"copies/{table}")
-        name = self._placed(f"{self.namespace}_sources.{table}")
-        if self.spark.catalog.tableExists(quoted(name)):
-            self.spark.catalog.refreshTable(quoted(name))
-        catalog.define_table(self.spark, name, schema, file_location(data_dir, table))
+        name = self._refreshed(f"{self.namespace}_sources.{table}")
+        location = file_location(data_dir, table)
+        catalog.define_table(self.spark, name, schema, location, extract=table)
         return name
 
+    def guarded_extract(self, data_dir: str, table: str) -> str:
+        """Like ``register_extract``, for a view to rest on, which will also show later files.
+
+        Reading a column that one of those lacks then fails, whoever reads it.
+        """
+        if catalog_name(data_dir, table):
+            return self.register_extract(data_dir, table)
+        view = f"{self.namespace}_guarded.{table}"
+        declared = Declared(table, check_extract(self.spark, data_dir, table))
+        self.guard_files(view, declared, file_location(data_dir, table))
+        return view
+
+    def guard_files(
+        self,
+        view: str,
+        declared: Declared,
+        location: str,
+        rejected: Sequence[Row] = (),
+        register: str = "",
+    ) -> None:
+        """Define ``view`` as an extract's files, but for those that its register has rejected."""
+        files = self._refreshed(f"{view}_files")
+        catalog.define_table(
+            self.spark,
+            files,
+            declared.schema,
+            location,
+            defaults=absence_marks(declared.schema),
+            extract=declared.name,
+            register=register,
+        )
+        query = guarded_query(declared.name, declared.schema, rejected).format(files=quoted(files))
+        catalog.define_view(self.spark, view, query, [files])
+
     def create_view(self, name: str, query: str, **relations: str) -> str:
         """Create or replace a view, and return its qualified name.
 
@@ -146,6 +216,12 @@ class Warehouse:
             catalog.define_view(self.spark, qualified, _listing_query(table))
         self._named[name] = table.version.number
 
+    def _refreshed(self, name: str) -> str:
+        """Like ``_placed``, once this session has forgotten the files of any table of that name."""
+        if self.spark.catalog.tableExists(quoted(self._placed(name))):
+            self.spark.catalog.refreshTable(quoted(name))
+        return name
+
     def _placed(self, name: str) -> str:
         """The qualified name, once its namespace exists."""
         namespace = name.rpartition(".")[0]

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -36,12 +36,14 @@ def write_extracts(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
-def add_file(data_dir: Path | str, table: str, rows: Rows) -> None:
+def add_file(
+    data_dir: Path | str, table: str, rows: Rows, schema: StructType | None = None
+) -> None:
     """Add a file to an extract. A row is a dict, or a tuple of its first columns' values."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(exist_ok=True)
     file = folder / f"{len(list(folder.iterdir())):03d}.parquet"
-    pq.write_table(_arrow(SCHEMAS[table], rows), file)
+    pq.write_table(_arrow(schema or SCHEMAS[table], rows), file)
 
 
 def frame(spark: SparkSession, columns: str, rows: Rows) -> DataFrame:
@@ -136,17 +138,29 @@ def only_scalable_steps(spark: SparkSession) -> Iterator[None]:
         assert not any(re.search(sign, plan) for plan in plans), step
 
 
-@contextmanager
-def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+def rows_scanned(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Afterwards, the list has the rows that each file scan in the block handed on."""
+    return _measured(spark, "Scan parquet", "number of output rows")
+
+
+def files_opened(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    return _measured(spark, "Scan parquet", "number of files read")
+
+
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    return _measured(spark, "Exchange", "shuffle records written")
+
+
+@contextmanager
+def _measured(spark: SparkSession, step: str, metric: str) -> Iterator[list[int]]:
     counts = []
     with _executions(spark) as executions:
         yield counts
     store = spark._jsparkSession.sharedState().statusStore()
     for number in (each.executionId() for each in executions):
         drawing = store.planGraph(number).makeDotFile(store.executionMetrics(number))
-        scans = re.findall(r"<b>Scan parquet[^\"]*?number of output rows: ([\d,]+)", drawing)
-        counts += [int(rows.replace(",", "")) for rows in scans]
+        found = re.findall(rf"<b>{step}[^\"]*?{metric}: ([\d,]+)", drawing)
+        counts += [int(count.replace(",", "")) for count in found]
 
 
 @contextmanager
