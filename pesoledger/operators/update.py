@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+# What the names of a changed column's two values begin with.
+OLD, NEW = "old_", "new_"
+
 
 def update_matched(target: DataFrame, source: DataFrame, key: str, **values: Column) -> DataFrame:
     """The whole target, with ``values`` assigned in the rows whose ``key`` is in the source.
@@ -11,8 +14,7 @@ def update_matched(target: DataFrame, source: DataFrame, key: str, **values: Col
     The source must have one row per key; the values may use the columns of both sides. A match
     counts even if it assigns null. A value too large for its column fails the job.
     """
-    if unknown := sorted(values.keys() - set(target.columns)):
-        raise ValueError(f"the target has no column {', '.join(unknown)}")
+    _require_columns(target, values)
     paired = target.join(source.withColumn("_matched", F.lit(True)), key, "left")
     assigned = {
         name: F.when(F.col("_matched"), _fitted(value, target.schema[name])).otherwise(F.col(name))
@@ -21,6 +23,21 @@ def update_matched(target: DataFrame, source: DataFrame, key: str, **values: Col
     return paired.withColumns(assigned).select(*target.columns)
 
 
+def matched_changes(target: DataFrame, source: DataFrame, key: str, **values: Column) -> DataFrame:
+    """What ``update_matched`` would do: each matched key, and each column's old and new value."""
+    _require_columns(target, values)
+    sides = []
+    for name, value in values.items():
+        new = _fitted(value, target.schema[name])
+        sides += [F.col(name).alias(f"{OLD}{name}"), new.alias(f"{NEW}{name}")]
+    return target.join(source, key).select(key, *sides)
+
+
+def _require_columns(target: DataFrame, values: dict[str, Column]) -> None:
+    if unknown := sorted(values.keys() - set(target.columns)):
+        raise ValueError(f"the target has no column {', '.join(unknown)}")
+
+
 def _fitted(value: Column, column: StructField) -> Column:
     """A cast that fails on overflow even in a session where a plain cast would give null."""
     stored = value.try_cast(column.dataType)

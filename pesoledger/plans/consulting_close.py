@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pesoledger.functions.dates import REPORT_DATE, Period
 from pesoledger.functions.money import TOTAL, sum_or_zero
 from pesoledger.operators.stacking import stacked
-from pesoledger.operators.update import update_matched
+from pesoledger.plans.overlapping import side_by_side
 from pesoledger.reports.fees import (
     SUMMARY_MONTH,
     cross_sector_fees,
@@ -26,7 +26,9 @@ from pesoledger.reports.raises import (
     raise_batch,
     raised_salary,
     stored_staff,
+    tracked_staff,
 )
+from pesoledger.sources.schemas import AMOUNT
 from pesoledger.sources.warehouse import Warehouse
 
 # The outputs of the close, and the column whose sum controls each.
@@ -72,30 +74,33 @@ def run_close(
     fees = step("deciding_fees", lambda: deciding_fees(spark, data_dir, as_of, booked_before))
     staff = stored_staff(warehouse, data_dir)
     # The raise may also have been granted on its own, before the close was started.
-    unraised = staff.read_around(granted)[0] if staff.has_taken(granted) else staff.read()
-    step("before", lambda: control_report(unraised, fees))
+    step("before", lambda: control_report(staff.before(granted), fees))
     commit_raise(staff, fees, as_of)
     if not stop_after_raise:
-        step("after", lambda: control_report(staff.read_around(granted)[1], fees))
+        step("after", lambda: control_report(staff.after(granted), fees))
 
 
 def refresh_close(warehouse: Warehouse, data_dir: str, as_of: datetime) -> None:
     """Rebuild the reports of a finished close from all engagements booked by now.
 
     The staff table is only read, and the fees that decided the raise and the report before it stay
-    as the record of what was granted.
+    as the record of what was granted. The close's own April summary is kept as ``april_at_close``.
     """
     spark = warehouse.spark
     if not warehouse.table(close_table(as_of, "after")).exists:
         raise ValueError(f"the close of {as_of.year - 1} is not finished")
-    _, raised = warehouse.table(STAFF_TABLE).read_around(raise_batch(as_of))
+    original = warehouse.table(close_table(as_of, "april_at_close"))
+    if not original.exists:
+        original.replace(warehouse.table(close_table(as_of, "april")).read())
+    raised = tracked_staff(warehouse).after(raise_batch(as_of))
     reports = {
         "cross_sector": cross_sector_fees(spark, data_dir),
         "april": fee_summary(spark, data_dir, _summary_month(as_of)),
         "after": control_report(raised, deciding_fees(spark, data_dir, as_of)),
     }
-    for name, report in reports.items():
-        warehouse.table(close_table(as_of, name)).replace(report)
+    side_by_side(
+        spark, lambda name: warehouse.rebuild(close_table(as_of, name), reports[name]), reports
+    )
 
 
 def control_totals(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -145,33 +150,33 @@ def late_booking_restatement(
     run_close(warehouse, data_dir, as_of, booked_before=cutoff)
     refresh_close(warehouse, data_dir, as_of)
 
-    def april_fees(summary: DataFrame, name: str) -> DataFrame:
-        return summary.select(
+    def april_fees(summary: str, name: str) -> DataFrame:
+        return warehouse.read(close_table(as_of, summary)).select(
             F.col("id_profesional").alias("numrut"), F.col("total_fee").alias(name)
         )
 
-    months = Period(deciding_month(as_of).start, _summary_month(as_of).end)
-    late = (
-        engagements_ended(spark, data_dir, months)
-        .where(~is_booked_before(cutoff))
+    march = deciding_month(as_of)
+    in_march = march.holds("fin_asesoria")
+    touched = (
+        engagements_ended(spark, data_dir, Period(march.start, _summary_month(as_of).end))
         .groupBy(F.col("id_profesional").alias("numrut"))
-        .agg(F.count("*").alias("late_rows"))
-    )
-    unraised, _ = warehouse.table(STAFF_TABLE).read_around(raise_batch(as_of))
-    due = update_matched(
-        unraised.select("numrut", "sueldo_base").join(late, "numrut"),
-        deciding_fees(spark, data_dir, as_of),
-        "numrut",
-        sueldo_base=raised_salary("sueldo_base", "fees"),
+        .agg(
+            F.count_if(~is_booked_before(cutoff)).alias("late_rows"),
+            F.bool_or(in_march).alias("is_due"),
+            F.sum(F.when(in_march, F.col("honorario"))).alias("fees"),
+        )
+        .where(F.col("late_rows") > 0)
     )
-    april = close_table(as_of, "april")
+    salary = F.col("sueldo_base")
+    due = F.when(F.col("is_due"), raised_salary(salary, "fees")).otherwise(salary)
+    staff = tracked_staff(warehouse)
     return (
-        due.withColumnRenamed("sueldo_base", "due_salary")
-        .join(
-            warehouse.read(STAFF_TABLE).withColumnRenamed("sueldo_base", "stored_salary"), "numrut"
-        )
-        .join(april_fees(warehouse.table(april).read_version(1), "april_before"), "numrut", "left")
-        .join(april_fees(warehouse.read(april), "april_after"), "numrut", "left")
+        staff.before(raise_batch(as_of))
+        .join(touched, "numrut")
+        .select("numrut", "late_rows", due.cast(AMOUNT).alias("due_salary"))
+        .join(staff.read().withColumnRenamed("sueldo_base", "stored_salary"), "numrut")
+        .join(april_fees("april_at_close", "april_before"), "numrut", "left")
+        .join(april_fees("april", "april_after"), "numrut", "left")
         .select("numrut", "late_rows", "april_before", "april_after", "stored_salary", "due_salary")
     )
 

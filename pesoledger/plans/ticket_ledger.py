@@ -75,8 +75,8 @@ def ticket_ledger_compaction(
 
     Tickets that are not in the ledger yet are loaded around the compaction: first those sold before
     ``year`` and in each of its quarters, and afterwards the last quarter again, which adds nothing,
-    and all the rest. Superseded files are removed if this run wrote them; those of earlier runs are
-    left to the retention job.
+    and all the rest. Superseded files are removed if this run wrote them. Those of earlier runs are
+    listed with their bytes in ``ticket_ledger_leftovers``, for the retention job.
     """
     if file_bytes < 1:
         raise ValueError(f"file_bytes must be positive, got {file_bytes}")
@@ -92,6 +92,7 @@ def ticket_ledger_compaction(
     before = materialised(load_totals(warehouse.read(LEDGER)))
     table.compact(file_bytes, "num")
     table.remove_superseded()
+    warehouse.report_leftovers(LEDGER)
 
     for intake in intakes:
         _append_all(intake, [closed[-1], rest])

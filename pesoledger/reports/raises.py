@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pesoledger.functions import ColumnOrName, as_column
 from pesoledger.functions.dates import REPORT_DATE, Period
 from pesoledger.functions.money import TOTAL, percent_of, sum_or_zero, whole
-from pesoledger.operators.update import update_matched
 from pesoledger.reports.fees import engagements_ended
+from pesoledger.sources.changes import TrackedTable
 from pesoledger.sources.extracts import read_extract
-from pesoledger.sources.tables import Batch, StoredTable
+from pesoledger.sources.tables import Batch
 from pesoledger.sources.warehouse import Warehouse
 
 STAFF_TABLE = "staff"
@@ -62,12 +62,17 @@ def control_report(staff: DataFrame, fees: DataFrame) -> DataFrame:
     )
 
 
-def stored_staff(warehouse: Warehouse, data_dir: str) -> StoredTable:
-    """The warehouse's staff table, which starts as a copy of the extract."""
+def tracked_staff(warehouse: Warehouse) -> TrackedTable:
+    """The warehouse's staff table, each of whose raises is on record in a table of its own."""
+    return TrackedTable(warehouse, STAFF_TABLE, "numrut")
+
+
+def stored_staff(warehouse: Warehouse, data_dir: str) -> TrackedTable:
+    """``tracked_staff``, which starts as a copy of the extract."""
     staff = warehouse.table(STAFF_TABLE)
     if not staff.exists:
         staff.replace(read_extract(warehouse.spark, data_dir, "trabajador"))
-    return staff
+    return tracked_staff(warehouse)
 
 
 def raise_batch(as_of: datetime) -> Batch:
@@ -75,12 +80,9 @@ def raise_batch(as_of: datetime) -> Batch:
     return Batch(f"raise-{as_of.year - 1}")
 
 
-def commit_raise(staff: StoredTable, fees: DataFrame, as_of: datetime) -> None:
+def commit_raise(staff: TrackedTable, fees: DataFrame, as_of: datetime) -> None:
     """Raise the stored salaries in one commit, unless this year's raise is already in."""
-    raised = update_matched(
-        staff.read(), fees, "numrut", sueldo_base=raised_salary("sueldo_base", "fees")
-    )
-    staff.replace(raised, raise_batch(as_of))
+    staff.update(fees, raise_batch(as_of), sueldo_base=raised_salary("sueldo_base", "fees"))
 
 
 def fees_before_raise(
@@ -131,22 +133,26 @@ def salary_raise_changes(
     as_of: datetime = REPORT_DATE,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Every salary that the raise changed, as stored just before and just after its commit.
+    """Every salary that the raise changed, old beside new, from the record of its commit.
 
-    The list compares two versions of the table rather than repeating the calculation, so it shows
-    what really happened. It only reads the given warehouse, and fails if the raise is not in it;
-    without one, it rehearses the raise on a scratch copy of the staff.
+    The staff table was updated from that record, so it shows what really happened. The job only
+    reads the given warehouse, and fails if the raise is not in it; without one, it rehearses the
+    raise on a scratch copy of the staff.
     """
     if warehouse is None:
         warehouse = Warehouse.scratch(spark)
         apply_salary_raise(spark, data_dir, as_of=as_of, warehouse=warehouse)
-    before, after = warehouse.table(STAFF_TABLE).read_around(raise_batch(as_of))
-    old, new = F.col("old_salary"), F.col("new_salary")
+    old, new = F.col("old_sueldo_base"), F.col("new_sueldo_base")
     return (
-        before.select("numrut", F.col("sueldo_base").alias("old_salary"))
-        .join(after.select("numrut", F.col("sueldo_base").alias("new_salary")), "numrut")
+        tracked_staff(warehouse)
+        .changes(raise_batch(as_of))
         .where(~old.eqNullSafe(new))
-        .withColumn("increase", (new - old).cast(TOTAL))
+        .select(
+            "numrut",
+            old.alias("old_salary"),
+            new.alias("new_salary"),
+            (new - old).cast(TOTAL).alias("increase"),
+        )
     )
 
 

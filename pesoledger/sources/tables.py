@@ -118,18 +118,6 @@ class StoredTable:
         wanted = [path for piece, path in held if parts is None or _part_of(piece) in parts]
         return self._scan(self.schema, wanted)
 
-    def read_around(self, batch: Batch) -> tuple[DataFrame, DataFrame]:
-        """The rows just before and just after a batch that the table has taken."""
-        if not self.has_taken(batch):
-            raise ValueError(f"{self.folder} has not taken {batch}")
-        numbers = range(self.version.number + 1)
-        first = bisect_left(numbers, True, key=lambda number: self._load(number).includes(batch))
-        return self.read_version(first - 1), self.read_version(first)
-
-    def read_version(self, number: int) -> DataFrame:
-        """The rows as of an earlier commit, counted from 1, whose files must still be there."""
-        return self._scan(self.schema, list(self._load(number).parts.values()))
-
     def create(self, schema: StructType) -> Self:
         """Create the table empty, unless it exists."""
         if not self.exists:
@@ -254,7 +242,7 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and uncommitted drafts, for a retention job to remove.
 
-        They are safe to remove while no writer is running and no reader needs an older version.
+        They are safe to remove while no job or query is running on the table.
         """
         used = {path.partition("/")[0] for path in self.version.parts.values()}
         names = self._files.names_in(self.folder) if self._files.exists(self.folder) else []

@@ -1,6 +1,7 @@
 """Loads and multi-step runs: what they store, and what happens when they stop or are repeated."""
 
 import csv
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise
@@ -104,6 +105,23 @@ def test_a_stop_around_the_compaction_loses_no_row(spark, small_sample, warehous
     assert all(file.exists() for file in left_behind)
 
 
+def test_compaction_lists_what_earlier_runs_wrote_for_retention(spark, small_sample, warehouse):
+    ticket_ledger_append(spark, small_sample, warehouse=warehouse)
+    earlier = warehouse.table("ticket_ledger").locations
+    ticket_ledger_compaction(spark, small_sample, warehouse=warehouse)
+    left = keyed(spark.newSession().table("owner.ticket_ledger_leftovers"), "folder", "bytes")
+    assert left == {
+        folder: sum(file.stat().st_size for file in Path(folder).glob("*.parquet"))
+        for folder in earlier
+    }
+    for folder in left:
+        shutil.rmtree(folder)
+    ticket_ledger_compaction(spark, small_sample, warehouse=warehouse)
+    assert warehouse.read("ticket_ledger_leftovers").isEmpty()
+    sql = check_sql(ticket_ledger_append, "ticket_loads")
+    assert_same_as_sql(warehouse.read("ticket_ledger").drop("num"), sql, small_sample)
+
+
 def test_a_refresh_restates_the_reports_and_raises_nobody_again(spark, extracts, warehouse):
     data_dir = extracts(
         catalogo=[("profesion", 1), ("comuna_ciudad", 1)],
@@ -123,7 +141,7 @@ def test_a_refresh_restates_the_reports_and_raises_nobody_again(spark, extracts,
         assert values(reader.table("owner.staff"), "sueldo_base") == [1100]
 
 
-@pytest.mark.parametrize("commits", range(7))
+@pytest.mark.parametrize("commits", range(8))
 def test_the_close_finishes_after_a_stop_at_any_step(spark, small_sample, warehouse, commits):
     with stopping(after_commits=commits), pytest.raises(Stopped):
         consulting_close.run_close(warehouse, small_sample, REPORT_DATE)

@@ -170,8 +170,6 @@ def test_the_latest_of_many_commits_is_found(spark, warehouse):
         assert warehouse.table("t").version == table.version
     table.append(spark.range(100), Batch("feed", 4))
     assert ids(table) == list(range(9))
-    before, after = table.read_around(Batch("feed", 2))
-    assert (sorted(values(before)), sorted(values(after))) == ([0, 1], [0, 1, 2])
 
 
 def test_reading_a_table_that_was_never_committed_says_so(warehouse):
