@@ -36,8 +36,3 @@ def capitalised(text: ColumnOrName) -> Column:
 def after_first(text: ColumnOrName, mark: str) -> Column:
     """What follows the first occurrence of a character, or the whole text if there is none."""
     return F.substr(as_column(text), F.instr(text, mark) + 1)
-
-
-def contains_any_case(text: ColumnOrName, word: str) -> Column:
-    """Whether the word occurs in the text, ignoring case; ``%`` and ``_`` are not wildcards."""
-    return F.upper(text).contains(F.upper(F.lit(word)))

@@ -1,5 +1,6 @@
-"""Products: stock alerts and the value of the stock."""
+"""Products: stock alerts, the value of the stock, and searches by description."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Self
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pesoledger.functions.formats import currency, two_decimals
 from pesoledger.functions.money import Number, exact, percent_of, sum_or_zero
-from pesoledger.functions.text import contains_any_case
+from pesoledger.functions.patterns import Pattern
 from pesoledger.operators.sorting import descending
 from pesoledger.sources.extracts import read_extract
 
@@ -18,6 +19,18 @@ LOW_STOCK = 40
 HIGH_STOCK = 60
 
 IMPORTED = "i"
+SHOES = "%zapato%"
+
+# The buyers' standing searches, with "!" as their escape character.
+STANDING_SEARCHES = (
+    SHOES,
+    "zapat_ %",
+    "%0!% algod_n%",
+    "%charol_segunda%",
+    "%negro\\gris%",
+    "%niño n° 2_",
+    "%!_%",
+)
 
 # Products with more units than this are offered at a discount of so many per cent.
 OFFER_ABOVE_STOCK = 80
@@ -58,17 +71,20 @@ def stock_alerts(
     rate: Number = PESOS_PER_DOLLAR,
     low: Number = LOW_STOCK,
     high: Number = HIGH_STOCK,
-    keyword: str = "zapato",
+    pattern: str = SHOES,
+    escape: str | None = None,
 ) -> DataFrame:
     """Imported shoes, with their cost in both currencies, a stock alert and an offer price.
 
-    A product counts as a shoe if its description holds ``keyword`` in any case.
+    A product counts as a shoe if its whole description fits ``pattern`` in any case, where ``%``
+    is any run of characters and ``_`` any one, unless ``escape`` stands before them.
     """
     terms = StockTerms.checked(rate, low, high)
+    is_shoe = Pattern.parse(pattern, escape).matches("descripcion")
     offer = currency(percent_of("vunitario", 100 - OFFER_DISCOUNT), digits=8)
     return (
         read_extract(spark, data_dir, "producto")
-        .where((F.col("procedencia") == IMPORTED) & contains_any_case("descripcion", keyword))
+        .where((F.col("procedencia") == IMPORTED) & is_shoe)
         .orderBy(descending("codproducto"))
         .select(
             "codproducto",
@@ -106,5 +122,33 @@ def stock_valuation(
     )
 
 
+def product_pattern_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patterns: Sequence[str] = STANDING_SEARCHES,
+    escape: str | None = "!",
+) -> DataFrame:
+    """Each product once for every wildcard pattern that its whole description fits, in any case.
+
+    The patterns are numbered from 1. In them ``%`` is any run of characters and ``_`` any one,
+    unless ``escape`` stands before them. A null or empty description fits none. All patterns are
+    tried in one pass, without a shuffle.
+    """
+    if isinstance(patterns, str) or not patterns:
+        raise ValueError(f"patterns must be a list of at least one, got {patterns!r}")
+    hits = (
+        F.when(Pattern.parse(pattern, escape).matches_upper(F.col("upper")), number)
+        for number, pattern in enumerate(patterns, 1)
+    )
+    return (
+        read_extract(spark, data_dir, "producto")
+        .withColumn("upper", F.upper("descripcion"))
+        .withColumn("pattern_no", F.explode(F.array(*hits)))
+        .where(F.col("pattern_no").isNotNull())
+        .select("pattern_no", "codproducto", "descripcion", "totalstock")
+    )
+
+
 def _cost_text(amount: Column, unit: str) -> Column:
     return F.coalesce(F.concat(amount, F.lit(f" {unit}")), F.lit("Sin registro"))

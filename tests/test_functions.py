@@ -146,7 +146,6 @@ def test_text_helpers(check):
     check(text.joined(" ", F.lit("a"), "x", F.lit("c")), "string", {"b": "a b c", None: "a  c"})
     check(text.after_first("x", "@"), "string", {"a@b@c": "b@c", "abc": "abc", "a@": ""})
     check(text.text_or("x", "none"), "string", {"": "none", " ": " ", None: "none"})
-    check(text.contains_any_case("x", "a%é"), "string", {"xA%Éy": True, "abé": False})
     check(count_known("x"), "array<int>", {(1, None, 1): 2, (): 0, None: 0})
 
 
