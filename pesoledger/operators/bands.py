@@ -7,8 +7,9 @@ for each power of two that it spans, so even an open-ended one stays a few dozen
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from pesoledger.operators.skew import join_parent
 
@@ -27,7 +28,8 @@ class Tariff:
 
     def join(self, rows: DataFrame, measure: str, value: str, how: str = "inner") -> DataFrame:
         """Each row once for every band that holds its measure, with ``band`` and its ``value``."""
-        return self._match(rows, measure, self._by_magnitude(), value, how)
+        listed = self.bands.where("low <= high").selectExpr("*", _magnitudes_spanned())
+        return self._match(rows, measure, listed, value, how)
 
     def lookup(self, rows: DataFrame, measure: str, value: str) -> DataFrame:
         """Each row once, with the ``value`` of its band, or null if it falls in a gap.
@@ -35,49 +37,21 @@ class Tariff:
         A row that falls in several bands has no single answer and fails the job. Overlaps that no
         row falls in are harmless.
         """
-        matched = self._match(rows, measure, self._disjoint_stretches(), value, "left")
-        complaint = F.format_string(f"{measure} %d matches several {self.name} bands", measure)
-        ambiguous = F.when(F.col("_matches") > 1, F.raise_error(complaint))
+        query = stretches_query("{bands}", self.bands.schema["value"].dataType)
+        stretches = self.bands.sparkSession.sql(query, bands=self.bands)
         # Checked in a filter as well, because a column that no reader selects is never computed.
         return (
-            matched.where(ambiguous.otherwise(True))
-            .withColumn(value, ambiguous.otherwise(F.col(value)))
+            self._match(rows, measure, stretches, value, "left")
+            .where(only_value_sql("true", measure, self.name))
+            .withColumn(value, F.expr(only_value_sql(value, measure, self.name)))
             .drop("_matches")
         )
 
-    def _by_magnitude(self) -> DataFrame:
-        spanned = F.sequence(_magnitude(F.col("low")), _magnitude(F.col("high")))
-        return self.bands.where(F.col("low") <= F.col("high")).withColumn(
-            "_magnitude", F.explode(spanned)
-        )
-
-    def _disjoint_stretches(self) -> DataFrame:
-        """The stretches between band edges, with how many bands cover each and their value.
-
-        A band adds itself and its value at its first edge and takes both away after its last, so
-        wherever the running count is 1, the running sum is that one band's value.
-        """
-        edges = self._by_magnitude().select(
-            "_magnitude",
-            "value",
-            F.stack(F.lit(2), "low", F.lit(1), F.col("high") + 1, F.lit(-1)).alias("edge", "step"),
-        )
-        so_far = Window.partitionBy("_magnitude").orderBy("edge")
-        valued = F.sum(F.when(F.col("value").isNotNull(), F.col("step"))).over(so_far) > 0
-        value = F.sum(F.col("value") * F.col("step")).over(so_far)
-        return edges.select(
-            "_magnitude",
-            F.col("edge").alias("low"),
-            (F.lead("edge").over(so_far) - 1).alias("high"),
-            F.sum("step").over(so_far).alias("_matches"),
-            F.when(valued, value).try_cast(self.bands.schema["value"].dataType).alias("value"),
-        ).where((F.col("low") <= F.col("high")) & (F.col("_matches") > 0))
-
     def _match(
         self, rows: DataFrame, measure: str, ranges: DataFrame, value: str, how: str
     ) -> DataFrame:
         ranges = ranges.withColumnsRenamed({"low": "_low", "high": "_high", "value": value})
-        same_magnitude = _magnitude(F.col(measure)) == F.col("_magnitude")
+        same_magnitude = F.expr(magnitude_sql(measure)) == F.col("_magnitude")
         holds = same_magnitude & F.col(measure).between(F.col("_low"), F.col("_high"))
         if self.small:
             matched = rows.join(F.broadcast(ranges), holds, how)
@@ -89,7 +63,34 @@ class Tariff:
         return matched.select(*rows.columns, *added)
 
 
-def _magnitude(number: Column) -> Column:
+def magnitude_sql(number: str) -> str:
     """The signed count of binary digits, which never falls as the number rises."""
-    number = number.cast("double")
-    return (F.signum(number) * F.ceil(F.log2(F.abs(number) + 1))).cast("int")
+    return f"int(signum({number}) * ceil(log2(abs(double({number})) + 1)))"
+
+
+def stretches_query(bands: str, kind: DataType) -> str:
+    """SQL for the stretches between band edges, with the ``_matches`` of each and their value.
+
+    A band adds itself and its value at its first edge and takes both away after its last, so
+    wherever the running count is 1, the running sum is that one band's value.
+    """
+    so_far = "OVER (PARTITION BY _magnitude ORDER BY edge)"
+    return f"""
+SELECT * FROM (
+    SELECT _magnitude, edge AS low, lead(edge) {so_far} - 1 AS high,
+        sum(step) {so_far} AS _matches,
+        if(sum(if(value IS NULL, 0, step)) {so_far} > 0,
+            try_cast(sum(value * step) {so_far} AS {kind.simpleString()}), NULL) AS value
+    FROM (SELECT *, {_magnitudes_spanned()} FROM {bands} WHERE low <= high)
+    LATERAL VIEW stack(2, low, 1, high + 1, -1) AS edge, step)
+WHERE low <= high AND _matches > 0"""
+
+
+def only_value_sql(value: str, measure: str, tariff: str) -> str:
+    """SQL for the value, which fails in a row whose stretch several bands cover."""
+    complaint = f"'{measure} ' || {measure} || ' matches several {tariff} bands'"
+    return f"if(_matches > 1, raise_error({complaint}), {value})"
+
+
+def _magnitudes_spanned() -> str:
+    return f"explode(sequence({magnitude_sql('low')}, {magnitude_sql('high')})) AS _magnitude"

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pesoledger.operators.key_filter import possible_matches
+
 # Common keys are looked for in a sample. It decides only how work is divided, never the result.
 SAMPLE_FRACTION = 0.01
 
@@ -71,6 +73,7 @@ def join_parent(
     *,
     spread_by: Sequence[str] = (),
     keys_like: DataFrame | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Join many rows to a parent that has one row, or a few, per ``key`` (inner, left or semi).
 
@@ -80,14 +83,18 @@ def join_parent(
     columns ``spread_by``. Unlike a random salt, both are the same when a task is retried.
 
     Finding the hot keys reads ``rows`` once more; if that is costly, pass the table they come
-    from as ``keys_like``.
+    from as ``keys_like``. If the rows are ``sparse``, referring to few of the parents, further
+    readings make a filter that keeps most other parents out of the shuffle.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"cannot repeat parent rows in a {how} join")
     if fits_broadcast(parent):
         return rows.join(F.broadcast(parent), key, how)
 
-    hot = hot_keys(rows if keys_like is None else keys_like, key)
+    referring = rows if keys_like is None else keys_like
+    if sparse:
+        parent = possible_matches(parent, referring, key)
+    hot = hot_keys(referring, key)
     if not hot:
         return rows.join(parent, key, how)
     salts = salt_count(rows)

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import REPORT_DATE, elapsed_days, moment, still_open
-from pesoledger.functions.money import or_zero, percent_of, sum_or_zero, whole
+from pesoledger.functions.money import sum_or_zero, whole
 from pesoledger.operators.bands import Tariff
 from pesoledger.operators.codes import CodeLists
-from pesoledger.operators.skew import join_parent
 from pesoledger.operators.sorting import descending
-from pesoledger.reports.fines_view import LOOKED_UP, publish_fines
+from pesoledger.reports.fines_view import CODE_LISTS, LOOKED_UP, fines_query, publish_fines
 from pesoledger.reports.library_names import publish_relations, second_name
-from pesoledger.reports.loans import days_late, library_year, returned_late
+from pesoledger.reports.loans import library_year
 from pesoledger.reports.lookups import LOANS_TABLE, store_loans_by_due_date
 from pesoledger.sources.catalog import quoted
 from pesoledger.sources.extracts import read_extract, read_period
-from pesoledger.sources.names import reader_session
+from pesoledger.sources.names import cost_based_session
 from pesoledger.sources.warehouse import Warehouse
 
 
@@ -26,27 +25,19 @@ def fine_tariff(codes: CodeLists) -> Tariff:
     return codes.tariff("valor_multa_prestamo", upper_included=False)
 
 
-def priced_returns(
-    loans: DataFrame, borrowers: DataFrame, codes: CodeLists, books: DataFrame | None = None
-) -> DataFrame:
-    """The late returns by students of a known programme, with ``fine`` and ``net_fine`` in pesos.
+def priced_returns(loans: DataFrame, data_dir: str, known_books: bool = True) -> DataFrame:
+    """The rows that the fines view would have for these loans, with ids in place of names.
 
-    ``borrowers`` needs ``numrun`` and ``carreraid``. If ``books`` is given, a loan's book must be
-    in it. Further columns of either are passed on. A delay in no band has null fines, and one in
-    several fails the job.
+    Without ``known_books``, a loan counts whether or not its book is in the extract.
     """
-    late = loans.where(returned_late()).withColumn("days_late", days_late())
-    borrowers = borrowers.withColumnRenamed("numrun", "alumnoid")
-    rows = join_parent(late, borrowers, "alumnoid", spread_by=["prestamoid"])
-    rows = codes.attach(rows, "carrera", "carreraid", label="programme")
-    if books is not None:
-        rows = join_parent(rows, books, "libroid", spread_by=["prestamoid"], keys_like=late)
-    rows = codes.attach(rows, "rebaja_multa", "carreraid", value="discount", how="left")
-    # Priced last, so that only a loan that is really reported can fail on overlapping bands.
-    rows = fine_tariff(codes).lookup(rows, "days_late", value="fine")
-    return rows.withColumns(
-        {"fine": whole("fine"), "net_fine": whole(percent_of("fine", 100 - or_zero("discount")))}
-    )
+    spark = loans.sparkSession
+    codes = CodeLists.read(spark, data_dir)
+    relations = {name: codes.entries(name) for name in CODE_LISTS}
+    relations |= {"prestamo": loans, "alumno": read_extract(spark, data_dir, "cliente")}
+    if known_books:
+        relations["libro"] = read_extract(spark, data_dir, "libro")
+    columns = "prestamoid, alumnoid, carreraid, programme, fecha_termino, days_late"
+    return spark.sql(fines_query(relations, columns), **relations)
 
 
 def late_fines(
@@ -72,9 +63,9 @@ def payable_fines(
 ) -> DataFrame:
     """The fines with money to collect, as a clerk's own session reads them from the public view.
 
-    The view is built on a copy of the loans that is laid out by due date and has its statistics
-    recorded, so each reading touches a single year. It follows that copy whenever it is stored
-    anew.
+    The view is built on a copy of the loans that is laid out by due date, so each reading touches
+    a single year, and the clerk's session plans by that copy's statistics. The view follows the
+    copy whenever it is stored anew.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     store_loans_by_due_date(warehouse, data_dir)
@@ -82,7 +73,7 @@ def payable_fines(
     loans = warehouse.publish(second_name(LOANS_TABLE), warehouse.qualified(LOANS_TABLE))
     names = publish_relations(warehouse, data_dir, LOOKED_UP) | {"prestamo": loans}
     published = publish_fines(warehouse, names, library_year(as_of))
-    fines = reader_session(spark).table(quoted(published))
+    fines = cost_based_session(spark).table(quoted(published))
     return fines.where(F.col("net_fine") > 0).drop("title", "student")
 
 
@@ -95,7 +86,7 @@ def student_fine_statements(
     """
     due = read_period(spark, data_dir, "prestamo", "fecha_termino", library_year(as_of))
     return (
-        _fines_on(spark, data_dir, due)
+        priced_returns(due, data_dir)
         .where(F.col("net_fine") > 0)
         .groupBy("alumnoid", "programme")
         .agg(
@@ -109,7 +100,7 @@ def student_fine_statements(
 
 def fines_by_programme(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late returns, fines and fines after discount, per year due and study programme."""
-    fines = _fines_on(spark, data_dir, read_extract(spark, data_dir, "prestamo"))
+    fines = priced_returns(read_extract(spark, data_dir, "prestamo"), data_dir)
     return fines.groupBy(F.year("fecha_termino").alias("due_year"), "carreraid").agg(
         F.count("*").alias("late_loans"),
         F.count_if(F.col("fine").isNull()).alias("unpriced"),
@@ -135,13 +126,3 @@ def overdue_loans(
     )
     tariff = fine_tariff(CodeLists.read(spark, data_dir))
     return tariff.lookup(overdue, "days_overdue", value="fine").withColumn("fine", whole("fine"))
-
-
-def _fines_on(spark: SparkSession, data_dir: str, loans: DataFrame) -> DataFrame:
-    """The rows that the fines view would have for these loans, without names or titles."""
-    return priced_returns(
-        loans,
-        read_extract(spark, data_dir, "cliente").select("numrun", "carreraid"),
-        CodeLists.read(spark, data_dir),
-        read_extract(spark, data_dir, "libro").select("libroid"),
-    )

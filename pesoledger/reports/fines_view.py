@@ -1,86 +1,127 @@
-"""The published view of fines: the rules of ``priced_returns`` as SQL that a catalog can keep."""
+"""The rules for fines, as SQL that the reports run and that a catalog can keep as a view."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
 
 from pesoledger.functions.dates import Period
+from pesoledger.operators.bands import magnitude_sql, only_value_sql, stretches_query
 from pesoledger.operators.codes import CodeLists
-from pesoledger.operators.skew import hot_keys_of, salt_count
-from pesoledger.reports.loans import returned_late
+from pesoledger.operators.key_filter import KeyFilter, filters_for
+from pesoledger.operators.skew import fits_broadcast, hot_keys_of, salt_count
+from pesoledger.reports.loans import RETURNED_LATE
 from pesoledger.sources.catalog import quoted
 from pesoledger.sources.date_keys import period_condition
+from pesoledger.sources.schemas import AMOUNT
 from pesoledger.sources.warehouse import Warehouse
 
 FINES_VIEW = "late_fines"
+VIEW_COLUMNS = "prestamoid, title, student, programme, days_late"
 
-# The library's relations that the view reads beside the loans.
-LOOKED_UP = ("alumno", "libro", "carrera", "valor_multa_prestamo", "rebaja_multa")
+# The library's relations that the fines rest on beside the loans: code lists, students and books.
+CODE_LISTS = ("carrera", "valor_multa_prestamo", "rebaja_multa")
+LOOKED_UP = ("alumno", "libro", *CODE_LISTS)
 
+# The relations that grow, by the column with which a loan refers to each.
+_PARENTS = {"alumnoid": "alumno", "libroid": "libro"}
 
-def publish_fines(warehouse: Warehouse, names: dict[str, str], due: Period) -> str:
-    """Define the view of fines on the loans due in a period, and return its public name.
 
-    ``names`` has the second name of each relation. Students and books may grow, so the view leaves
-    it to Spark whether to broadcast them. It splits the borrowers and books that are hot today;
-    any that become so later are left to Spark's own splitting of skewed joins.
+@dataclass(frozen=True)
+class _ParentJoin:
+    """How the late loans meet a parent on ``key``; by default, as Spark sees fit.
+
+    Where the parent is too large to broadcast, the loans of its ``hot`` keys are cut into pieces,
+    and only its rows that pass a filter of the late loans' keys are shuffled.
     """
-    spark = warehouse.spark
-    loans = spark.table(quoted(names["prestamo"]))
-    is_due = period_condition(loans.columns, "fecha_termino", due)
-    hot = hot_keys_of(loans.where(is_due).where(returned_late()), ["alumnoid", "libroid"])
-
-    def pieces(key: str, column: str) -> str:
-        listed = ", ".join(f"{value:d}" for value in hot[key] if value is not None)
-        return f"if({column} IN ({listed}), {salt_count(loans)}, 1)" if listed else "1"
-
-    codes = CodeLists(spark.table(quoted(names["carrera"])))
-    hint = codes.broadcast_hint("course", "rebate", "band")
-    query = f"""
+
+    key: str
+    hot: tuple[int, ...] = ()
+    salts: int = 1
+    known: KeyFilter | None = None
+
+    @classmethod
+    def planned(cls, late: DataFrame, relations: Mapping[str, DataFrame]) -> dict[str, Self]:
+        joins = {key: cls(key) for key, parent in _PARENTS.items() if parent in relations}
+        if large := [key for key in joins if not fits_broadcast(relations[_PARENTS[key]])]:
+            hot, filters = hot_keys_of(late, large), filters_for(late, large)
+            for key in large:
+                known = tuple(value for value in hot[key] if value is not None)
+                joins[key] = cls(key, known, salt_count(late), filters[key])
+        return joins
+
+    def clause(self, name: str, parent: str, parent_key: str, columns: str) -> str:
+        """The SQL that joins these ``columns`` of the parent to the relation ``late``."""
+        wanted = "true"
+        if self.known:
+            built = self.known.query("late", f"bigint({self.key})")
+            wanted = self.known.admits(f"({built})", f"bigint({parent_key})")
+        return f"""JOIN (
+        SELECT {parent_key} AS {name}_key, {columns},
+            explode(sequence(0, {self._pieces(parent_key)} - 1)) AS {name}_piece
+        FROM {parent}
+        WHERE {wanted}
+    ) ON {name}_key = {self.key}
+        AND {name}_piece = pmod(hash(prestamoid), {self._pieces(self.key)})"""
+
+    def _pieces(self, column: str) -> str:
+        listed = ", ".join(f"{value:d}" for value in self.hot)
+        return f"if({column} IN ({listed}), {self.salts}, 1)" if listed else "1"
+
+
+def fines_query(relations: Mapping[str, DataFrame], columns: str, is_due: str = "true") -> str:
+    """SQL for the late returns by students of a known programme, with ``fine`` and ``net_fine``.
+
+    It names each of the ``relations`` in braces, and looks at their rows only to plan its joins.
+    If ``libro`` is among them, a loan's book must be in it. ``columns`` are the others to select.
+    A delay in no band has null fines, and one in several fails the query.
+    """
+    is_late = f"{is_due} AND {RETURNED_LATE}"
+    joins = _ParentJoin.planned(relations["prestamo"].where(is_late), relations)
+    full_name = "array_join(array(nombre, appaterno, apmaterno), ' ', '') AS student"
+    students = joins["alumnoid"].clause("student", "{alumno}", "numrun", f"carreraid, {full_name}")
+    books = ""
+    if "libroid" in joins:
+        books = joins["libroid"].clause("book", "{libro}", "libroid", "nombre_libro AS title")
+    bands = """(
+        SELECT bigint(desde) AS low, bigint(hasta) - 1 AS high, valor AS value
+        FROM {valor_multa_prestamo})"""
+    hint = CodeLists(relations["carrera"]).broadcast_hint("course", "rebate", "band")
+    fine, is_clear = (
+        only_value_sql(value, "days_late", "valor_multa_prestamo") for value in ("value", "true")
+    )
+    return f"""
 WITH late AS (
-    SELECT prestamoid, alumnoid, libroid,
-        bigint(extract(DAY FROM fecha_entrega - fecha_termino)) AS days_late,
-        pmod(hash(prestamoid), {pieces("alumnoid", "alumnoid")}) AS student_piece,
-        pmod(hash(prestamoid), {pieces("libroid", "libroid")}) AS book_piece
+    SELECT *, bigint(extract(DAY FROM fecha_entrega - fecha_termino)) AS days_late
     FROM {{prestamo}}
-    WHERE {is_due} AND fecha_entrega > fecha_termino
-), students AS (
-    SELECT numrun AS alumnoid, carreraid,
-        array_join(array(nombre, appaterno, apmaterno), ' ', '') AS student,
-        explode(sequence(0, {pieces("alumnoid", "numrun")} - 1)) AS student_piece
-    FROM {{alumno}}
-), books AS (
-    SELECT libroid, nombre_libro AS title,
-        explode(sequence(0, {pieces("libroid", "libroid")} - 1)) AS book_piece
-    FROM {{libro}}
-), edges AS (
-    -- A band is listed under each number of binary digits that it spans, to allow a hash join.
-    SELECT digits, valor, stack(2, desde, 1, hasta, -1) AS (edge, step)
-    FROM {{valor_multa_prestamo}}
-    LATERAL VIEW explode(sequence(length(bin(greatest(desde, 0))), length(bin(hasta)))) AS digits
-    WHERE desde < hasta AND hasta > 0
-), stretches AS (
-    -- Where the running count of bands is 1, the running sum is that band's fine.
-    SELECT digits, edge AS low, lead(edge) OVER so_far AS high, sum(step) OVER so_far AS bands,
-        if(sum(if(valor IS NULL, 0, step)) OVER so_far > 0,
-            try_cast(sum(valor * step) OVER so_far AS DECIMAL(18, 2)), NULL) AS fine
-    FROM edges
-    WINDOW so_far AS (PARTITION BY digits ORDER BY edge)
+    WHERE {is_late}
 ), priced AS (
-    SELECT {hint} prestamoid, title, student, course.descripcion AS programme, days_late,
-        coalesce(rebate.valor, 0) AS discount, fine,
-        if(bands > 1,
-            raise_error('days_late ' || days_late || ' matches several valor_multa_prestamo bands'),
-            true) AS clear
+    SELECT {hint} late.*, carreraid, student, {"title," if books else ""}
+        course.descripcion AS programme, coalesce(rebate.valor, 0) AS discount, {fine} AS flat_fine
     FROM late
-    JOIN students USING (alumnoid, student_piece)
+    {students}
     JOIN {{carrera}} AS course ON course.codigo = carreraid
-    JOIN books USING (libroid, book_piece)
+    {books}
     LEFT JOIN {{rebaja_multa}} AS rebate ON rebate.codigo = carreraid
-    LEFT JOIN stretches AS band
-        ON digits = length(bin(days_late)) AND low <= days_late AND days_late < high
+    LEFT JOIN ({stretches_query(bands, AMOUNT)}) AS band
+        ON _magnitude = {magnitude_sql("days_late")} AND days_late >= low AND days_late <= high
+    WHERE {is_clear}
 )
-SELECT prestamoid, title, student, programme, days_late,
-    bigint(round(if(clear, fine, NULL))) AS fine,
-    bigint(round(if(clear, fine, NULL) * ((100 - discount) * 0.01))) AS net_fine
+SELECT {columns}, bigint(round(flat_fine)) AS fine,
+    bigint(round(flat_fine * ((100 - discount) * 0.01))) AS net_fine
 FROM priced
-WHERE clear
 """
+
+
+def publish_fines(warehouse: Warehouse, names: dict[str, str], due: Period) -> str:
+    """Define the view of fines on the loans due in a period, and return its public name.
+
+    ``names`` has the second name of each relation. The joins are planned for today's sizes and hot
+    keys. Whatever arrives later is shown all the same, with Spark's own splitting of skewed joins.
+    """
     read = {relation: names[relation] for relation in ("prestamo", *LOOKED_UP)}
+    relations = {relation: warehouse.spark.table(quoted(name)) for relation, name in read.items()}
+    is_due = period_condition(relations["prestamo"].columns, "fecha_termino", due)
+    query = fines_query(relations, VIEW_COLUMNS, is_due)
     return warehouse.publish(FINES_VIEW, warehouse.create_view(FINES_VIEW, query, **read))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pesoledger.functions.dates import REPORT_DATE, Period, elapsed_days
 from pesoledger.sources.extracts import read_extract, read_period
 
+RETURNED_LATE = "fecha_entrega > fecha_termino"
+
 
 def library_year(as_of: datetime) -> Period:
     """The calendar year that the library's yearly reports cover: the one before last."""
@@ -16,7 +18,7 @@ def library_year(as_of: datetime) -> Period:
 
 def returned_late() -> Column:
     """Whether a loan came back after its due time; null while either is unknown."""
-    return F.col("fecha_entrega") > F.col("fecha_termino")
+    return F.expr(RETURNED_LATE)
 
 
 def days_late() -> Column:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pesoledger.operators.codes import CodeLists
 from pesoledger.reports.fines import priced_returns
-from pesoledger.sources.extracts import read_extract, stream_extract
+from pesoledger.sources.extracts import stream_extract
 from pesoledger.sources.schemas import INT, LONG, record
 from pesoledger.sources.tables import Batch
 from pesoledger.sources.warehouse import Warehouse
@@ -22,11 +21,10 @@ def stream_late_fines(
 ) -> DataFrame:
     """Price each student's late return as it arrives and append it, once, to the fines table."""
     table = (warehouse or Warehouse.scratch(spark)).table("fines").create(FINES_SCHEMA)
-    codes = CodeLists.read(spark, data_dir)
-    borrowers = read_extract(spark, data_dir, "cliente").select("numrun", "carreraid")
 
     def append_fines(loans: DataFrame, batch: Batch) -> None:
-        table.append(priced_returns(loans, borrowers, codes).select(*FINES_SCHEMA.names), batch)
+        fines = priced_returns(loans, data_dir, known_books=False)
+        table.append(fines.select(*FINES_SCHEMA.names), batch)
 
     returns = stream_extract(spark, data_dir, "prestamo", files_per_batch)
     catch_up(returns.drop("libroid", "fecha_inicio"), table, append_fines)
