@@ -7,7 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pesoledger.operators.skew import estimated_bytes
-from pesoledger.sources.tables import MAX_PIECES, Batch, StoredTable
+from pesoledger.sources.tables import Batch, StoredTable
+
+# The size of the parts of a table of current rows, until there are so many that they must grow.
+PART_BYTES = 16 * 2**20
+MAX_PARTS = 4096
 
 
 def month_part(month: str) -> Column:
@@ -54,34 +58,62 @@ class Rollup:
 
 
 @dataclass(frozen=True)
-class PartialResults:
-    """A summary per ``key`` for batches that may touch any key, so that no part would be spared.
+class CurrentRows:
+    """A table of one current row per ``key``, for batches that may bring any keys.
 
-    Each batch appends its own summary, and readers combine them by the SQL aggregates in
-    ``merges``. When many have gathered, the recent ones are merged with each other, and with the
-    settled rest only once they are half its size. A key never has more than a few stored rows.
+    It is stored in parts by a hash of the key, and a batch rewrites only those that it touches. A
+    table starts as one part, and is dealt into more whenever its parts outgrow ``PART_BYTES``.
     """
 
+    table: StoredTable
     key: str
-    merges: Mapping[str, str]
 
-    @property
-    def query(self) -> str:
-        """SQL for one row per key, from the stored rows as ``{partials}``."""
-        measures = ", ".join(f"{merge} AS {name}" for name, merge in self.merges.items())
-        return f"SELECT {self.key}, {measures} FROM {{partials}} GROUP BY {self.key}"
-
-    def add(self, table: StoredTable, summary: DataFrame, batch: Batch) -> None:
-        """Append the summary of one batch, unless it is already in."""
-        table.replace_parts(summary, F.lit("recent"), replacing=(), batch=batch)
-        if table.pieces["recent"] <= MAX_PIECES:
+    def merge(
+        self, arrived: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch
+    ) -> None:
+        """Take in one row per key, unless the batch is already in.
+
+        ``combine`` is given stored and arrived rows together, and returns one per key.
+        """
+        self._rewrite(arrived, lambda stored: combine(stored.unionByName(arrived)), batch)
+
+    def upsert(self, arrived: DataFrame, batch: Batch) -> None:
+        """Like ``merge``, with each arrived row in place of any stored one."""
+        self._rewrite(
+            arrived,
+            lambda stored: stored.join(arrived, self.key, "left_anti").unionByName(arrived),
+            batch,
+        )
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of some keys, read from their parts alone."""
+        return self.table.read(self._parts_of(keys)).join(keys, self.key, "left_semi")
+
+    def _rewrite(
+        self, arrived: DataFrame, updated: Callable[[DataFrame], DataFrame], batch: Batch
+    ) -> None:
+        if self.table.has_taken(batch):
+            return
+        if not self.table.locations:
+            self.table.replace_parts(arrived, self._part(1), None, batch)
             return
-        recent, settled = table.read(["recent"]), table.read(["settled"])
-        if 2 * estimated_bytes(recent) < estimated_bytes(settled):
-            table.replace_parts(self._merged(recent), F.lit("recent"), ["recent"])
-        else:
-            table.replace_parts(self._merged(table.read()), F.lit("settled"))
-
-    def _merged(self, partials: DataFrame) -> DataFrame:
-        measures = (F.expr(merge).alias(name) for name, merge in self.merges.items())
-        return partials.groupBy(self.key).agg(*measures)
+        needed = 1 << (estimated_bytes(self.table.read()) // PART_BYTES).bit_length()
+        count = max(min(needed, MAX_PARTS), self._count)
+        arrived.persist()
+        try:
+            touched = self._parts_of(arrived) if count == self._count else None
+            rows = updated(self.table.read(touched))
+            self.table.replace_parts(rows, self._part(count), touched, batch)
+        finally:
+            arrived.unpersist()
+
+    @property
+    def _count(self) -> int:
+        """Into how many parts the keys are dealt now; a part is named like ``3of8``."""
+        return int(next(iter(self.table.pieces), "0of1").partition("of")[2])
+
+    def _part(self, count: int) -> Column:
+        return F.format_string(f"%dof{count}", F.pmod(F.xxhash64(self.key), F.lit(count)))
+
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        return [part for (part,) in rows.select(self._part(self._count)).distinct().collect()]

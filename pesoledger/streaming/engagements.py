@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import epoch_second
 from pesoledger.functions.money import whole
-from pesoledger.operators.rollup import PartialResults
+from pesoledger.operators.rollup import CurrentRows
 from pesoledger.plans.fee_history import RUNNING_FEES, running_fees, running_mean_fee
 from pesoledger.reports.companies import PREMIUM_ABOVE
-from pesoledger.sources.extracts import stream_extract
+from pesoledger.sources.extracts import read_extract, stream_extract
 from pesoledger.sources.tables import Batch, StoredTable
 from pesoledger.sources.warehouse import Warehouse
 from pesoledger.streaming.batches import catch_up
@@ -20,23 +20,6 @@ from pesoledger.streaming.history import History
 # A company turns premium with this engagement, counted in order of their ends.
 DECIDING_ENGAGEMENT = PREMIUM_ABOVE + 1
 
-# Per company, its engagements and the few earliest ends that can decide its tier.
-PROGRESS = PartialResults(
-    "cod_empresa",
-    {
-        "engagements": "sum(engagements)",
-        "ends": f"slice(sort_array(flatten(collect_list(ends))), 1, {DECIDING_ENGAGEMENT})",
-    },
-)
-
-PREMIUM_COMPANIES = f"""
-SELECT bigint(cod_empresa) AS cod_empresa, nomempresa, engagements,
-    try_element_at(ends, {DECIDING_ENGAGEMENT}) AS premium_since
-FROM ({PROGRESS.query})
-JOIN {{companies}} USING (cod_empresa)
-WHERE engagements > {PREMIUM_ABOVE}
-"""
-
 # Engagements are remembered in blocks of this much booking time. It is fixed for a table's life.
 SECONDS_PER_BLOCK = 91 * 24 * 3600
 
@@ -77,26 +60,25 @@ def stream_premium_companies(
     An engagement that is sent again, however much later, counts once.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    progress = warehouse.table("company_progress")
-    seen = History(
-        StoredTable(spark, f"{progress.folder}/seen"), "booked_second", SECONDS_PER_BLOCK
-    )
-    companies = warehouse.register_extract(data_dir, "empresa")
+    premium = CurrentRows(warehouse.table("premium_companies"), "cod_empresa")
+    home = premium.table.folder
+    progress = CurrentRows(StoredTable(spark, f"{home}/progress"), "cod_empresa")
+    seen = History(StoredTable(spark, f"{home}/seen"), "booked_second", SECONDS_PER_BLOCK)
+    companies = read_extract(spark, data_dir, "empresa")
     engagements = stream_extract(spark, data_dir, "asesoria", files_per_batch)
-    catch_up(engagements, progress, partial(_count_batch, seen, progress))
-    warehouse.create_view(
-        "premium_companies",
-        PREMIUM_COMPANIES,
-        partials=warehouse.qualified("company_progress"),
-        companies=companies,
-    )
+    catch_up(engagements, premium.table, partial(_count_batch, seen, progress, premium, companies))
     return warehouse.read("premium_companies")
 
 
 def _count_batch(
-    seen: History, progress: StoredTable, engagements: DataFrame, batch: Batch
+    seen: History,
+    progress: CurrentRows,
+    premium: CurrentRows,
+    companies: DataFrame,
+    engagements: DataFrame,
+    batch: Batch,
 ) -> None:
-    """Count the batch's new engagements toward their companies; no other company is touched.
+    """Count the batch's new engagements toward their companies, and restate the premium ones.
 
     ``seen`` is committed last, so a replay finds the same engagements to be new.
     """
@@ -110,13 +92,21 @@ def _count_batch(
         same = reduce(and_, (new[name].eqNullSafe(old[name]) for name in engagements.columns))
         new = new.join(old, same, "left_anti")
     draft = seen.draft(new)
-    PROGRESS.add(progress, _progress_of(seen.table.read_draft(draft)), batch)
+    counted = seen.table.read_draft(draft).where(F.col("cod_empresa").isNotNull())
+    progress.merge(_progress_of(counted), _combined_progress, batch)
+    earned = (
+        progress.lookup(counted.select("cod_empresa").distinct())
+        .where(F.col("engagements") > PREMIUM_ABOVE)
+        .join(companies, "cod_empresa")
+        .withColumn("premium_since", F.try_element_at("ends", F.lit(DECIDING_ENGAGEMENT)))
+        .select("cod_empresa", "nomempresa", "engagements", "premium_since")
+    )
+    premium.upsert(earned, batch)
     seen.commit(draft, batch)
 
 
 def _progress_of(engagements: DataFrame) -> DataFrame:
-    """The summary of some engagements, in the form that ``PROGRESS`` merges."""
-    engagements = engagements.where(F.col("cod_empresa").isNotNull())
+    """Per company, its engagements and the few earliest ends that can decide its tier."""
     # Spark applies this limit before the shuffle too, so a large client sends a few rows per task.
     place = F.row_number().over(Window.partitionBy("cod_empresa").orderBy("fin_asesoria"))
     earliest = (
@@ -128,3 +118,11 @@ def _progress_of(engagements: DataFrame) -> DataFrame:
     )
     counts = engagements.groupBy("cod_empresa").agg(F.count("*").alias("engagements"))
     return counts.join(earliest, "cod_empresa", "left")
+
+
+def _combined_progress(summaries: DataFrame) -> DataFrame:
+    ends = F.sort_array(F.flatten(F.collect_list("ends")))
+    return summaries.groupBy("cod_empresa").agg(
+        F.sum("engagements").alias("engagements"),
+        F.slice(ends, 1, DECIDING_ENGAGEMENT).alias("ends"),
+    )

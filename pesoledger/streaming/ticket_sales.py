@@ -1,5 +1,6 @@
 """Ticket sales and commissions, kept current per seller."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import month_of
 from pesoledger.functions.money import whole
-from pesoledger.operators.rollup import PartialResults, Rollup
+from pesoledger.operators.rollup import CurrentRows, Rollup
 from pesoledger.reports.tickets import (
     booked_per_ticket,
     commission_totals,
@@ -20,8 +21,6 @@ from pesoledger.sources.warehouse import Warehouse
 from pesoledger.streaming.batches import catch_up
 from pesoledger.streaming.history import History
 
-TOP_TICKETS = PartialResults("numrut_t", {"tickets": "sum(tickets)", "top": "max(top)"})
-
 # So many neighbouring ticket numbers are remembered together. It is fixed for a table's life.
 TICKETS_PER_BLOCK = 2**24
 
@@ -41,23 +40,13 @@ def stream_largest_ticket(
 ) -> DataFrame:
     """Keep each seller's number of tickets, largest ticket and the bonus it earns current."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("top_ticket_batches")
+    sellers = CurrentRows(warehouse.table("top_tickets"), "numrut_t")
 
     def add(tickets: DataFrame, batch: Batch) -> None:
-        best = tickets.groupBy("numrut_t").agg(
-            F.count("*").alias("tickets"), top_ticket().alias("top")
-        )
-        priced = F.col("top").withField("bonus", whole(ticket_bonus("top.monto_ticket")))
-        TOP_TICKETS.add(table, best.withColumn("top", priced), batch)
+        sellers.merge(_per_seller(tickets.withColumn("tickets", F.lit(1))), _per_seller, batch)
 
     sales = stream_extract(spark, data_dir, "tickets_concierto", files_per_batch)
-    catch_up(sales.where(F.col("numrut_t").isNotNull()).drop("fecha_ticket"), table, add)
-    columns = "numrut_t, tickets, top.nro_ticket, top.monto_ticket, top.bonus"
-    warehouse.create_view(
-        "top_tickets",
-        f"SELECT {columns} FROM ({TOP_TICKETS.query})",
-        partials=warehouse.qualified("top_ticket_batches"),
-    )
+    catch_up(sales.where(F.col("numrut_t").isNotNull()).drop("fecha_ticket"), sellers.table, add)
     return warehouse.read("top_tickets")
 
 
@@ -83,6 +72,16 @@ def stream_ticket_commissions(
     return totals.read()
 
 
+def _per_seller(counted: DataFrame) -> DataFrame:
+    """One row per seller, from rows that each stand for some ``tickets`` and hold their largest."""
+    return (
+        counted.groupBy("numrut_t")
+        .agg(F.sum("tickets").alias("tickets"), top_ticket().alias("top"))
+        .select("numrut_t", "tickets", "top.nro_ticket", "top.monto_ticket")
+        .withColumn("bonus", whole(ticket_bonus("monto_ticket")))
+    )
+
+
 def _pair_batch(history: History, totals: StoredTable, events: DataFrame, batch: Batch) -> None:
     """Add the pairs that this batch completes to the totals, then remember what it brought.
 
@@ -98,13 +97,15 @@ def _pair_batch(history: History, totals: StoredTable, events: DataFrame, batch:
     arrived = history.table.read_draft(draft)
     sales, booked = _split(arrived)
     pairs = sales.join(booked, "nro_ticket")
-    if history.table.locations:
-        old_sales, old_booked = _split(history.related(arrived))
-        pairs = pairs.union(sales.join(old_booked, "nro_ticket"))
-        pairs = pairs.union(old_sales.join(booked, "nro_ticket"))
-
-    summary = pairs.groupBy(*COMMISSION_TOTALS.keys).agg(*commission_totals())
-    COMMISSION_TOTALS.merge(totals, summary, batch)
+    with ExitStack() as held:
+        if history.table.locations:
+            related = history.related(arrived).persist()
+            held.callback(related.unpersist)
+            old_sales, old_booked = _split(related)
+            pairs = pairs.union(sales.join(old_booked, "nro_ticket"))
+            pairs = pairs.union(old_sales.join(booked, "nro_ticket"))
+        summary = pairs.groupBy(*COMMISSION_TOTALS.keys).agg(*commission_totals())
+        COMMISSION_TOTALS.merge(totals, summary, batch)
     history.commit(draft, batch)
 
 

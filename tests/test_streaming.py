@@ -28,7 +28,7 @@ COMMITS_PER_BATCH = {
     "stream_late_fines": 1,
     "stream_daily_invoices": 1,
     "stream_ticket_commissions": 2,
-    "stream_premium_companies": 2,
+    "stream_premium_companies": 3,
 }
 
 TABLE_NAMES = {
@@ -83,6 +83,9 @@ def test_a_stream_resumes_with_the_files_that_came_since(spark, arrivals, wareho
     catch_up()
     stored = warehouse.read(TABLE_NAMES[name], spark.newSession())
     assert stored.count() == len(duck(arrivals.data_dir).sql(check_sql(JOBS[name])))
+    if name in ("stream_largest_ticket", "stream_premium_companies"):
+        in_files = spark.read.parquet(*warehouse.table(TABLE_NAMES[name]).locations)
+        assert_same_as_sql(in_files, check_sql(JOBS[name]), arrivals.data_dir)
 
 
 @pytest.mark.parametrize(
@@ -140,7 +143,11 @@ def deliver_period(data_dir, period, size):
 
 @pytest.mark.usefixtures("large_table_paths")
 @pytest.mark.parametrize("name", WITH_LONG_MEMORY)
-def test_a_batch_with_one_stray_old_key_costs_what_it_holds(spark, extracts, warehouse, name):
+def test_a_batch_with_one_stray_old_key_costs_what_it_holds(
+    spark, extracts, warehouse, monkeypatch, name
+):
+    monkeypatch.setattr(rollup, "PART_BYTES", 1)
+    monkeypatch.setattr(rollup, "MAX_PARTS", 32)
     data_dir, size = extracts(), 300
     for period in range(6):
         deliver_period(data_dir, period, size)
@@ -154,21 +161,24 @@ def test_a_batch_with_one_stray_old_key_costs_what_it_holds(spark, extracts, war
     with rows_scanned(spark) as scans:
         result = JOBS[name](spark, data_dir, warehouse=warehouse)
     # Only the stray key's block of history is read; for tickets it has sales and commissions.
-    block = {"stream_ticket_commissions": 2 * size, "stream_premium_companies": size}.get(name, 0)
-    assert max(scans, default=0) == block
+    if block := {"stream_ticket_commissions": 2 * size, "stream_premium_companies": size}.get(name):
+        assert max(scans) == block
 
     present = set(Path(warehouse.folder).rglob("*.parquet"))
     written = sum(pq.read_metadata(file).num_rows for file in present - earlier)
     assert earlier <= present
-    # The commission totals are stored by month, and the stray key's month is written again.
-    assert written <= 12 + size * (name == "stream_ticket_commissions")
+    # Only the parts of the batch's keys are written again: a month of the commission totals, or a
+    # thirty-second of the sellers or companies for each key.
+    parts = {"stream_ticket_commissions": 4, "stream_largest_ticket": 4}.get(name, 5)
+    assert len(present - earlier) <= parts
+    assert written <= 12 + size // (6 if name == "stream_premium_companies" else 1)
+    assert block or max(scans) <= written
     assert_same_as_sql(result, check_sql(JOBS[name]), data_dir)
 
 
 @pytest.mark.parametrize("name", WITH_LONG_MEMORY)
 def test_the_files_of_many_batches_are_merged(spark, arrivals, warehouse, monkeypatch, name):
-    for module in (history, rollup):
-        monkeypatch.setattr(module, "MAX_PIECES", 1)
+    monkeypatch.setattr(history, "MAX_PIECES", 1)
     arrivals.deliver_more()
     arrivals.deliver_more()
     result = JOBS[name](spark, arrivals.data_dir, files_per_batch=1, warehouse=warehouse)
