@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pesoledger.functions.money import Number, exact
-from pesoledger.jobs import JOBS, Job
+from pesoledger.jobs import JOBS, LOADERS, Job
 from pesoledger.reports.headings import with_headings
 from pesoledger.session import build_session
 from pesoledger.sources.delivery import DelimitedExport, Delivery
 from pesoledger.sources.warehouse import Warehouse
 
+COMMANDS = JOBS | LOADERS
+
 
 def date_time(text: str) -> datetime:
     """An ISO date or time without a zone; ``now`` reads the clock, once for the whole run."""
@@ -30,6 +32,7 @@ OPTION_KINDS = {
     int: {"type": int, "metavar": "N"},
     int | None: {"type": int, "metavar": "N"},
     Sequence[int]: {"type": int, "metavar": "N", "nargs": "+"},
+    Sequence[str]: {"metavar": "TEXT", "nargs": "+"},
     str: {},
     str | None: {},
 }
@@ -38,7 +41,7 @@ OPTION_KINDS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pesoledger", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=about), job)
@@ -49,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pesoledger").setLevel(logging.INFO)
-    job = JOBS[arguments.job]
+    job = COMMANDS[arguments.job]
     spark = build_session(arguments.master)
 
     parameters = {each.name: getattr(arguments, each.name) for each in _keywords(job)}

@@ -10,14 +10,17 @@ from pesoledger.plans import (
     bonus_detail,
     consulting_close,
     deliveries,
+    engagement_intake,
     engagement_keys,
     fee_history,
+    flat_import,
     publication,
     registration,
     ticket_ledger,
 )
 from pesoledger.quality import audits, consulting, estimates, printing, profiles, validation
 from pesoledger.reports import (
+    backlog,
     bonuses,
     books,
     cards,
@@ -42,6 +45,7 @@ Job = Callable[..., DataFrame]
 JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
+        backlog.overdue_backlog_rollforward,
         bonuses.worker_benefits,
         bonuses.education_raise,
         bonuses.payroll_cost_by_branch,
@@ -90,6 +94,7 @@ JOBS: dict[str, Job] = {
         staff.pay_statement,
         stock.stock_alerts,
         stock.stock_valuation,
+        stock.product_pattern_search,
         tickets.cashier_sales,
         tickets.cashier_monthly_leaders,
         tickets.ticket_rank_per_worker,
@@ -142,6 +147,12 @@ JOBS: dict[str, Job] = {
     )
 }
 
+# Jobs that come before the extracts: their folder holds raw deliveries or a database's flat tables.
+LOADERS: dict[str, Job] = {
+    job.__name__: job
+    for job in (engagement_intake.engagement_intake, flat_import.import_flat_tables)
+}
+
 
 def check_sql(job: Job, name: str | None = None) -> str | None:
     """DuckDB SQL over the extracts for the job's result with default parameters, if there is any.

@@ -40,6 +40,40 @@ class DateLayout:
         return within(stored, self.time, period, keys_complete=True)
 
 
+@dataclass(frozen=True)
+class TwoDateLayout:
+    """One copy that serves lookups by either of two times.
+
+    There is a folder for each pair of years that occurs. Within it the rows follow a Z-order curve
+    over the two days, so that every file, row group and page spans a short range of both. Sorted by
+    one time and then the other, each would span nearly all of the second.
+    """
+
+    first: str
+    second: str
+
+    @property
+    def folder_columns(self) -> list[str]:
+        return [key_name(time, "year") for time in (self.first, self.second)]
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows in storage order, to be written partitioned by ``folder_columns``."""
+        keys = {
+            key_name(time, grain): key_value(time, grain)
+            for grain in ("day", "year")
+            for time in (self.first, self.second)
+        }
+        curve = 2 * _spread_day(self.first) + _spread_day(self.second)
+        placed = rows.withColumns(keys).withColumn("_curve", curve)
+        return spread_sort(placed, *self.folder_columns, "_curve").drop("_curve")
+
+    def lookup(self, stored: DataFrame, time: str, period: Period) -> DataFrame:
+        """The stored rows with one of the times in the period, without the layout's own columns."""
+        (other,) = {self.first, self.second} - {time}
+        found = within(stored, time, period, keys_complete=True)
+        return found.drop(key_name(other, "day"), key_name(other, "year"))
+
+
 @dataclass(frozen=True)
 class AnyCaseLayout:
     """Sorted by the upper-cased ``text``, stored as ``key``, in one folder per first letter.
@@ -67,6 +101,12 @@ class AnyCaseLayout:
         ).drop(self.folder_column)
 
 
+def _spread_day(time: str) -> Column:
+    """The day of the year, 0 if unknown, with a zero bit put before each of its own."""
+    spread = F.lit(",".join(str(int(f"{day:b}", 4)) for day in range(367)))
+    return F.split(spread, ",").cast("array<int>")[F.zeroifnull(F.dayofyear(time))]
+
+
 def _initial(text: Column) -> Column:
     """The first code point; null and all beyond Latin-1 share one, which bounds the folders."""
     return F.least(F.ascii(text), F.lit(256))

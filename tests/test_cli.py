@@ -11,14 +11,14 @@ from pesoledger.sources.delivery import DelimitedExport
 from tests.support import duck, values
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", cli.COMMANDS)
 def test_every_job_is_documented_and_needs_only_a_folder(name):
-    assert inspect.getdoc(JOBS[name])
-    inspect.signature(JOBS[name]).bind("session", "folder")
+    assert inspect.getdoc(cli.COMMANDS[name])
+    inspect.signature(cli.COMMANDS[name]).bind("session", "folder")
 
 
 def test_help_lists_every_job():
-    assert set(JOBS) <= set(cli.build_parser().format_help().split())
+    assert set(cli.COMMANDS) <= set(cli.build_parser().format_help().split())
 
 
 def test_now_reads_the_clock():
@@ -66,4 +66,4 @@ def test_no_result_has_two_columns_under_one_heading(empty):
 
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+    assert [name for name in cli.COMMANDS if f"| `{name}` |" not in readme] == []
