@@ -35,7 +35,7 @@ _SLICE_BYTES = 2**19
 # A pair is one number, with so many bits for the id of B.
 _ID_BITS = 21
 
-# Documents and postings are written in one pass, as rows of one table with nulls for the other kind.
+# Documents and postings are written in one pass, as two kinds of rows of one table.
 _FIELDS = """block long, slot int, n_a long, n_b long, n_groups long, groups string,
     a_id int, b_id int, planes array<binary>"""
 _POSTING = ("a_id", "b_id", "planes")
