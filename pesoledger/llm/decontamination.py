@@ -16,16 +16,19 @@ Many items may share a template, such as "which of the following is true". An it
 without such shingles, so that a document which only uses the phrase is not a candidate for them
 all. Step 3 takes more values to make up for them, and step 4 counts them like any other.
 
-Words are compared in lower case and without ASCII punctuation. A text of fewer words than a shingle
-has one shingle, so an item such as "yes" matches only a document that says nothing else.
+Words are compared in lower case, and any punctuation, symbol or space parts them. In a script that
+is written without spaces, each character is a word. An item of fewer words than a shingle is one
+narrower shingle. Such items have a partition for each width, whose passages are single shingles.
 """
 
+import copy
 import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -45,6 +48,10 @@ PASSAGE_RATIO = 4
 # A shingle that more items than this have in common is part of a template.
 TEMPLATE_ITEMS = 16
 
+# What parts words beyond ASCII, and the scripts that do not part them.
+_OTHER_SEPARATORS = r"[^\x00-\x7f\PP]|[^\x00-\x7f\PS]|[^\x00-\x7f\PZ]|\x{85}"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 _MATCH = "struct<item_id: long, item_shingles: long, shared_shingles: long>"
 
 
@@ -52,6 +59,9 @@ _MATCH = "struct<item_id: long, item_shingles: long, shared_shingles: long>"
 class LeakSearch:
     """What counts as a leak, and what the search may cost.
 
+    Items of fewer than ``min_item_words`` are not searched for; see ``unsearched_items``. Raise it
+    for a benchmark with items such as "yes", which would otherwise be found nearly everywhere.
+
     Items are indexed and broadcast in blocks of at most ``block_bytes``, or of one longer item.
     Each block takes one pass over the documents, without a shuffle.
     """
@@ -60,6 +70,7 @@ class LeakSearch:
     threshold: float = 0.8
     miss_chance: float = 1e-6
     block_bytes: int = 8 * 2**20
+    min_item_words: int = 1
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:
@@ -101,26 +112,43 @@ def drop_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     return leave_out(docs, materialised(leaking.toDF("key").distinct()))
 
 
+def unsearched_items(items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items without words or with too few for the search."""
+    counted = per_text(items.sparkSession, lambda texts: pa.array(_word_counts(texts)), "long")
+    sized = items.select("item_id", counted.alias("n_words"))
+    return sized.where(F.col("n_words") < max(search.min_item_words, 1))
+
+
 class Shingles:
     """The word shingles of some texts, as hashes for the search and as bytes for the check."""
 
     def __init__(self, texts: pa.Array, width: int) -> None:
-        words = Words.split(pc.utf8_lower(texts), AT_PUNCTUATION)
-        first, after, self.offsets = words.shingles(width)
-        word_hashes = words.hashes()
-        combined = np.zeros(len(first), np.uint64)
-        for place in range(width):
-            combined *= np.uint64(0x9E3779B97F4A7C15)
-            combined += word_hashes[np.minimum(first + place, after - 1)]
-        self.hashes = scramble(combined).astype(np.uint32)
-        self._data = words.data.tobytes()
-        self._starts, self._stops = words.bounds[first], words.bounds[after]
+        self._words, self._full_width = _words(texts), width
+        self._word_hashes, self._data = self._words.hashes(), self._words.data.tobytes()
+        self._cut(width)
+
+    def narrowed(self, width: int) -> Self:
+        """Those of fewer words, each hashed as a text of just these words is."""
+        if width == self.width:
+            return self
+        narrow = copy.copy(self)
+        narrow._cut(width)
+        return narrow
 
     def of(self, text: int) -> set[bytes]:
         own = slice(*self.offsets[text : text + 2])
         spans = zip(self._starts[own].tolist(), self._stops[own].tolist())
         return {self._data[start:stop] for start, stop in spans}
 
+    def _cut(self, width: int) -> None:
+        first, after, self.offsets = self._words.shingles(width)
+        combined = np.zeros(len(first), np.uint64)
+        for place in range(self._full_width):
+            combined *= np.uint64(0x9E3779B97F4A7C15)
+            combined += self._word_hashes[np.minimum(first + place, after - 1)]
+        self.width, self.hashes = width, scramble(combined).astype(np.uint32)
+        self._starts, self._stops = self._words.bounds[first], self._words.bounds[after]
+
 
 class SizePartition:
     """The items of similar size, by each of their MinHash values."""
@@ -156,30 +184,36 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, search: LeakSearch) -> None:
         self._search, self._ids = search, items["item_id"].combine_chunks()
-        self._shingles = Shingles(items["text"].combine_chunks(), search.shingle_words)
+        texts = items["text"].combine_chunks()
+        self._shingles = Shingles(texts, search.shingle_words)
         sizes, owner, hashes = _without_templates(self._shingles, search)
-        indexed = np.bincount(owner, minlength=len(items))
-        levels = np.frexp(indexed)[1] - 1
-        self._partitions = []
-        for level in np.unique(levels[indexed > 0]).tolist():
-            members, passage_size = np.flatnonzero(levels == level), PASSAGE_RATIO << level
-            needed = search.hashes_needed(sizes[members], indexed[members], passage_size)
+        indexed, n_words = np.bincount(owner, minlength=len(items)), _word_counts(texts)
+        kinds = np.column_stack([n_words.clip(max=search.shingle_words), np.frexp(indexed)[1] - 1])
+        is_searched = n_words >= max(search.min_item_words, 1)
+        self._partitions: dict[int, list[SizePartition]] = {}
+        for width, level in np.unique(kinds[is_searched], axis=0).tolist():
+            is_member = is_searched & np.all(kinds == (width, level), axis=1)
+            members, passage_size, needed = np.flatnonzero(is_member), 1, 1
+            if width == search.shingle_words:
+                passage_size = PASSAGE_RATIO << level
+                needed = search.hashes_needed(sizes[members], indexed[members], passage_size)
             starts = offsets_of(indexed[members])[:-1]
-            signatures = _min_hashes(hashes[levels[owner] == level], starts, needed)
-            self._partitions.append(SizePartition(passage_size, members, signatures))
+            signatures = _min_hashes(hashes[is_member[owner]], starts, needed)
+            partition = SizePartition(passage_size, members, signatures)
+            self._partitions.setdefault(width, []).append(partition)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items that it contains."""
-        shingles = Shingles(texts, self._search.shingle_words)
-        verified = []
-        for text, pairs in groupby(self.candidates(shingles), key=lambda pair: pair[0]):
-            present = shingles.of(text)
-            for _, item in pairs:
-                wanted = self._shingles.of(item)
-                shared = len(wanted & present)
-                if shared / len(wanted) >= self._search.threshold:
-                    verified.append((text, item, len(wanted), shared))
-        owner, item, size, shared = np.array(verified, np.int64).reshape(-1, 4).T
+        widest, verified = Shingles(texts, self._search.shingle_words), []
+        for shingles in map(widest.narrowed, self._partitions):
+            for text, pairs in groupby(self.candidates(shingles), key=lambda pair: pair[0]):
+                present = shingles.of(text)
+                for _, item in pairs:
+                    wanted = self._shingles.of(item)
+                    shared = len(wanted & present)
+                    if shared / len(wanted) >= self._search.threshold:
+                        verified.append((text, item, len(wanted), shared))
+        owner, item, size, shared = np.array(sorted(verified), np.int64).reshape(-1, 4).T
         found = pa.StructArray.from_arrays(
             [self._ids.take(item), size, shared], ["item_id", "item_shingles", "shared_shingles"]
         )
@@ -187,11 +221,12 @@ class ItemIndex:
 
     def candidates(self, shingles: Shingles) -> Iterator[tuple[int, int]]:
         """Texts and items that may match, in order of text."""
-        if not self._partitions or not len(shingles.hashes):
+        partitions = self._partitions.get(shingles.width)
+        if not partitions or not len(shingles.hashes):
             return iter(())
-        hash_count = max(partition.hash_count for partition in self._partitions)
+        hash_count = max(partition.hash_count for partition in partitions)
         offsets, passage_size, signatures, probes = shingles.offsets, 1, None, []
-        for partition in self._partitions:
+        for partition in partitions:
             step = partition.passage_size // passage_size
             counts = (np.diff(offsets) + step - 1) // step
             starts = ranges(offsets[:-1], counts, step)
@@ -207,6 +242,15 @@ class ItemIndex:
         return heapq.merge(*probes)
 
 
+def _words(texts: pa.Array) -> Words:
+    parted = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
+    return Words.split(pc.replace_substring_regex(parted, _UNSPACED, r" \0 "), AT_PUNCTUATION)
+
+
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    return np.diff(_words(texts).offsets)
+
+
 def _min_hashes(hashes: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
     """``count`` rows of MinHash values, with a column for the hashes from each start on."""
     multipliers = scramble(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1

@@ -1,11 +1,18 @@
 import random
-import string
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
-
-from pesoledger.llm.decontamination import ItemIndex, LeakSearch, Shingles, drop_leaks, find_leaks
+import regex
+
+from pesoledger.llm.decontamination import (
+    ItemIndex,
+    LeakSearch,
+    Shingles,
+    drop_leaks,
+    find_leaks,
+    unsearched_items,
+)
 from pesoledger.llm.queries import benchmark_leaks
 from tests.llm.support import documents, odd_rows, prose, with_clashes, words_of
 from tests.support import bag, frame, plan_of, values
@@ -13,21 +20,53 @@ from tests.support import bag, frame, plan_of, values
 ITEM = "item_id long, text string"
 
 
-def shingles(text):
-    words = words_of(
-        (text or "").lower().translate({ord(mark): " " for mark in string.punctuation})
-    )
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, len(words) > 0))}
+def words(text):
+    parted = regex.sub(r"[\p{P}\p{S}\p{Z}\x85]", " ", (text or "").lower())
+    return words_of(regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \g<0> ", parted))
+
+
+def runs(sequence, width):
+    return set(zip(*(sequence[skip:] for skip in range(width))))
 
 
 def brute_force(docs, items):
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items)]
-    return Counter(
-        (doc_id, item_id, len(item), len(item & present), len(item & present) / len(item))
-        for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in docs)
-        for item_id, item in wanted
-        if item and 5 * len(item & present) >= 4 * len(item)
-    )
+    wanted, found = defaultdict(list), Counter()
+    for item_id, text in set(items):
+        if width := min(len(words(text)), 5):
+            wanted[width].append((item_id, runs(words(text), width)))
+    for doc_id, text in docs:
+        for width, alike in wanted.items():
+            present = runs(words(text), width)
+            for item_id, item in alike:
+                if 5 * (shared := len(item & present)) >= 4 * len(item):
+                    found[doc_id, item_id, len(item), shared, shared / len(item)] += 1
+    return found
+
+
+def test_short_items_unspaced_scripts_and_typographic_marks(spark):
+    # Test questions made up for this test, each as it is quoted in a document.
+    quoted = {
+        "Polonium": "«POLONIUM»",
+        "radium salts?": "radium\xa0salts",
+        "name three isotopes": "name—three…isotopes",
+        "Who discovered radioactive thorium?": "Who discovered radioactive thorium?",
+        "What's the miner's name in the town's oldest song": "What’s the miner’s name in the "
+        "town’s oldest song",
+        "谁发现了放射性元素钋并且两次获得大奖？": "请问谁发现了放射性元素钋并且两次获得大奖呢",
+        "元素の名": "この元素の名は",
+        "ใครค้นพบธาตุนี้": "ถามว่าใครค้นพบธาตุนี้กันแน่",
+    }
+    items = [*enumerate(quoted), (20, "?!"), (21, None)]
+    docs = [(n, f"{prose(n, 900)} {text} {prose(-n, 9)}") for n, text in enumerate(quoted.values())]
+    docs += [(50, "poloniums, salts radium; who discovered radioactive 元素"), (51, "Polonium")]
+    table, benchmark = documents(spark, docs), frame(spark, ITEM, items)
+    found = bag(find_leaks(table, benchmark))
+    assert found == brute_force(docs, items)
+    assert sorted(row[:2] for row in found) == [*((n, n) for n in range(8)), (51, 0)]
+
+    longer = LeakSearch(min_item_words=3)
+    assert sorted(values(drop_leaks(table, benchmark, longer), "doc_id")) == [0, 1, 50, 51]
+    assert dict(values(unsearched_items(benchmark, longer))) == {0: 1, 1: 2, 20: 0, 21: 0}
 
 
 def test_the_sample_corpus_against_brute_force(spark, sample):
@@ -89,7 +128,7 @@ def test_odd_rows_and_items_in_one_block_or_several(spark, block_bytes):
     benchmark = with_clashes(frame(spark, ITEM, items))
 
     expected = brute_force(docs, items)
-    assert {item_id for _, item_id, *_ in expected} == {1, None, 4, 6, 7}
+    assert {item_id for _, item_id, *_ in expected} == {1, None, 4, 5, 6, 7}
     assert bag(find_leaks(table, benchmark, search)) == expected
     clean = drop_leaks(table, benchmark, search)
     assert clean.columns == table.columns
