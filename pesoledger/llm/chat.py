@@ -8,6 +8,9 @@ Prefix sums of the turns' tokens cut a conversation into spans of whole turns. E
 with the conversation's system turn, repeats the last few turns before its span as history, and
 then has as many new turns as fit. Only the texts of new assistant turns are under the loss mask,
 so each is learnt once. Everything here is a Spark SQL expression.
+
+A long conversation is dealt to tasks in overlapping segments. Where a segment's first window begins
+depends on all those before it. That is worked out on the token counts alone, by pointer doubling.
 """
 
 from dataclasses import dataclass
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pesoledger.operators.numbering import number_within
 from pesoledger.operators.skew import join_parent
+from pesoledger.sources.scratch import materialised
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -28,23 +32,36 @@ TOKENS_PER_TURN = 5
 class WindowBudget:
     """The tokens in a window, and how much history it may repeat.
 
-    A new window also begins after every ``segment_turns`` turns. That is as many as one task has
-    to hold, so a conversation of any length is spread over the cluster.
+    ``segment_turns`` only decides how a long conversation is spread over tasks, never a window.
     """
 
     tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
-    segment_turns: int = 256
+    segment_turns: int = 1024
 
     def __post_init__(self) -> None:
-        if self.tokens < 1 or not 0 <= self.history_turns < self.segment_turns:
+        if self.tokens < 1 or self.history_turns < 0:
             raise ValueError(f"cannot cut windows with {self}")
 
+    @property
+    def most_turns(self) -> int:
+        """No window has more new turns than this, however short they are."""
+        return self.tokens // TOKENS_PER_TURN + 2
+
+    @property
+    def segment_length(self) -> int:
+        return max(self.segment_turns, self.most_turns)
 
-def estimated_tokens(text: Column) -> Column:
-    """About what a subword tokenizer counts: one per four letters or digits, or other sign."""
-    return F.regexp_count(text, F.lit(r"[\p{IsLatin}\p{N}]{1,4}|\S"))
+
+def most_tokens() -> Column:
+    """The UTF-8 bytes of a row's role and text as they are written.
+
+    A token of a byte-level or byte-fallback vocabulary has at least one byte. So if the markers are
+    single tokens, no such tokenizer can make a window longer than this count says.
+    """
+    written = F.concat_ws("", F.url_encode("role"), escaped(F.col("text")))
+    return F.octet_length(written)
 
 
 def escaped(text: Column) -> Column:
@@ -60,7 +77,8 @@ def chat_windows(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per window.
 
-    ``tokens`` counts the tokens of a row's text, for those who have exact counts. The result has:
+    ``tokens`` counts the tokens of a row. The default, ``most_tokens``, is safe for any usual
+    tokenizer; exact counts fill the windows two to four times as well. The result has:
 
     - ``conv_id``, and ``first_turn``, the place from 1 of the first new turn, which orders windows;
     - ``text``, and ``loss_spans``, each a ``start`` from 0 and a ``length`` in its code points;
@@ -72,22 +90,17 @@ def chat_windows(
     ordered by turn, null last, then by role and text; a repeated row is another turn. Only a
     conversation's first turn can be its system turn.
     """
-    numbered = _numbered(turns, estimated_tokens(F.col("text")) if tokens is None else tokens)
-    is_system = (F.col("place") == 1) & (F.col("role") == "system")
-    systems = numbered.where(is_system).select(
-        "key", F.col("written").alias("system"), F.col("tokens").alias("system_tokens")
-    )
-    # Every window reserves room for the system turn, so it costs nothing as a turn.
-    costed = numbered.withColumn("tokens", F.when(is_system, 0).otherwise(F.col("tokens")))
-    segments = join_parent(
-        _segments(costed, budget),
-        systems,
-        "key",
-        "left",
-        spread_by=["segment"],
-        keys_like=turns.select(_key()),
-    ).fillna({"system": "", "system_tokens": 0})
-    return _written(_spans(segments, budget), budget)
+    rows = _rows(turns, most_tokens() if tokens is None else tokens)
+    segments = _segments(rows, budget)
+    entry = F.when(F.col("segment") == 0, 1)
+    lengths = rows.groupBy("key").count().where(F.col("count") > budget.segment_length)
+    if not lengths.isEmpty():
+        long_rows = join_parent(rows, materialised(lengths), "key", "left_semi", spread_by=["turn"])
+        entries = _entries(_segments(long_rows, budget), budget)
+        segments = segments.join(entries, ["key", "segment"], "left")
+        entry = F.coalesce(entry, "entry")
+    entered = segments.withColumn("entry", entry).where(F.col("entry").isNotNull())
+    return _written(_spans(entered, budget), budget)
 
 
 def read_turns(window: Column) -> Column:
@@ -108,21 +121,20 @@ def read_targets(window: Column, loss_spans: Column) -> Column:
     )
 
 
-def _key() -> Column:
-    return F.concat_ws("", F.col("conv_id").isNull().cast("int"), "conv_id").alias("key")
-
-
-def _numbered(turns: DataFrame, tokens: Column) -> DataFrame:
-    """Each turn with its ``place``, its ``written`` form and the length of that ``header``."""
-    rows = turns.select(
-        _key(),
+def _rows(turns: DataFrame, tokens: Column) -> DataFrame:
+    return turns.select(
+        F.concat_ws("", F.col("conv_id").isNull().cast("int"), "conv_id").alias("key"),
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-        (F.zeroifnull(tokens) + TOKENS_PER_TURN).cast("long").alias("tokens"),
+        (F.greatest(tokens, F.lit(0)).cast("long") + TOKENS_PER_TURN).alias("tokens"),
     )
-    order = [F.col("turn").asc_nulls_last(), F.col("role"), F.col("text")]
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Each turn with its ``place``, its ``written`` form and the length of that ``header``."""
+    order = [F.col("turn").asc_nulls_last(), F.col("role"), F.col("text"), F.col("tokens")]
     header = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"))
     written = F.concat(header, escaped(F.col("text")), F.lit(f"{END}\n"))
     return number_within(rows, "key", order, "place").withColumns(
@@ -130,12 +142,25 @@ def _numbered(turns: DataFrame, tokens: Column) -> DataFrame:
     )
 
 
-def _segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Bounded runs of ``turns`` with their prefix sums, each after the history that it may need."""
-    index, length = F.col("place") - 1, budget.segment_turns
-    own = F.floor(index / length)
-    is_history = index % length >= length - budget.history_turns
-    dealt = turns.withColumn("segment", F.explode(F.sequence(own, own + is_history.cast("int"))))
+def _segments(rows: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Bounded runs of ``turns`` with their prefix sums, and their conversation's system turn.
+
+    A run has its segment's own turns, from index ``own_from`` up to ``own_until``, and around them
+    all others that a window which begins among them may show. ``openings`` has, for each turn, the
+    first that a window shows if this is its first new one.
+    """
+    numbered = _numbered(rows)
+    is_system = (F.col("place") == 1) & (F.col("role") == "system")
+    systems = numbered.where(is_system).select(
+        "key", F.col("written").alias("system"), F.col("tokens").alias("system_tokens")
+    )
+    earliest, own, latest = (
+        _segment_of(F.greatest(F.col("place") + shift, F.lit(1)), budget)
+        for shift in (-budget.most_turns, 0, budget.history_turns)
+    )
+    # Every window reserves room for the system turn, so it costs nothing as a turn.
+    dealt = numbered.withColumn("tokens", F.when(is_system, 0).otherwise(F.col("tokens")))
+    dealt = dealt.withColumn("segment", F.explode(F.sequence(earliest, latest)))
     earlier = (
         Window.partitionBy("key", "segment")
         .orderBy("place")
@@ -148,49 +173,94 @@ def _segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
         }
     )
     turn = F.struct("place", "role", "header", "written", "tokens", "tokens_before", "chars_before")
-    return (
+    runs = (
         summed.groupBy("key", "segment", "conv_id")
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
-            F.count_if(own < F.col("segment")).cast("int").alias("borrowed"),
+            F.count_if(own < F.col("segment")).cast("int").alias("own_from"),
+            F.count_if(own <= F.col("segment")).cast("int").alias("own_until"),
         )
-        .where(F.col("borrowed") < F.size("turns"))
+        .where(F.col("own_from") < F.col("own_until"))
+    )
+
+    def opening(turn: Column, index: Column) -> Column:
+        allowance = F.least(F.lit(budget.history_tokens), _room(budget) - turn["tokens"])
+        recent = F.sequence(F.greatest(index - budget.history_turns, F.lit(0)), index)
+        spare = F.greatest(allowance, F.lit(0))
+        return F.filter(recent, lambda at: turn["tokens_before"] - _before(at) <= spare)[0]
+
+    return (
+        join_parent(runs, systems, "key", "left", spread_by=["segment"], keys_like=rows)
+        .fillna({"system": "", "system_tokens": 0})
+        .withColumn("openings", F.transform("turns", opening))
     )
 
 
-def _spans(segments: DataFrame, budget: WindowBudget) -> DataFrame:
-    """A row per window, with the turns that are ``shown`` and how many of them are ``history``."""
-    turns, openings, starts = F.col("turns"), F.col("openings"), F.col("starts")
-    room = budget.tokens - F.col("system_tokens")
+def _segment_of(place: Column, budget: WindowBudget) -> Column:
+    return F.floor((place - 1) / budget.segment_length)
 
-    def before(index: Column) -> Column:
-        return turns[index]["tokens_before"]
 
-    def opening(turn: Column, index: Column) -> Column:
-        """The first turn that a window shows if this is its first new one."""
-        allowance = F.greatest(
-            F.least(F.lit(budget.history_tokens), room - turn["tokens"]), F.lit(0)
-        )
-        recent = F.sequence(F.greatest(index - budget.history_turns, F.lit(0)), index)
-        return F.filter(recent, lambda at: turn["tokens_before"] - before(at) <= allowance)[0]
+def _room(budget: WindowBudget) -> Column:
+    return budget.tokens - F.col("system_tokens")
+
+
+def _before(index: Column) -> Column:
+    return F.col("turns")[index]["tokens_before"]
+
+
+def _overflows(start: Column, index: Column, budget: WindowBudget) -> Column:
+    """Whether a turn is too much for a window from ``start`` that has something to learn from."""
+    needed = _before(index) + F.col("turns")[index]["tokens"] - _before(F.col("openings")[start])
+    return (needed > _room(budget)) & (_before(index) > _before(start))
+
+
+def _entries(segments: DataFrame, budget: WindowBudget) -> DataFrame:
+    """The place at which each segment's first window begins, if any begins in it.
+
+    Every turn points at the one where the next window would begin if one began at it. Each step
+    follows the pointers from the known beginnings and doubles their reach.
+    """
+    turns = F.col("turns")
+    steps = F.lit([2**power for power in range(budget.most_turns.bit_length(), -1, -1)])
+
+    def pointer(start: Column) -> Column:
+        def farther(last: Column, step: Column) -> Column:
+            fits = F.when(last + step < F.size(turns), ~_overflows(start, last + step, budget))
+            return F.when(fits, last + step).otherwise(last)
+
+        following = F.get(turns, F.aggregate(steps, start, farther) + 1)
+        return F.struct(turns[start]["place"].alias("place"), following["place"].alias("next"))
+
+    own = F.sequence("own_from", F.col("own_until") - 1)
+    pointers = materialised(segments.select("key", F.inline(F.transform(own, pointer))).dropna())
+    begins = pointers.where(F.col("place") == 1).drop("next")
+    while not pointers.isEmpty():
+        reached = begins.join(pointers, ["key", "place"]).select("key", "next")
+        onward = pointers.join(pointers.toDF("key", "next", "later"), ["key", "next"])
+        begins = materialised(begins.union(reached))
+        pointers = materialised(onward.select("key", "place", F.col("later").alias("next")))
+    segment = _segment_of(F.col("place"), budget).alias("segment")
+    return begins.groupBy("key", segment).agg(F.min("place").alias("entry"))
+
+
+def _spans(segments: DataFrame, budget: WindowBudget) -> DataFrame:
+    """A row per window, with the turns that are ``shown`` and how many of them are ``history``."""
+    turns, starts = F.col("turns"), F.col("starts")
 
     def extended(cuts: Column, index: Column) -> Column:
-        """Begin a window at a turn that overflows one which has something to learn from."""
-        start = F.element_at(cuts, -1)
-        overflows = before(index) + turns[index]["tokens"] - before(openings[start]) > room
-        begins = overflows & (before(index) > before(start))
+        begins = _overflows(F.element_at(cuts, -1), index, budget)
         return F.when(begins, F.array_append(cuts, index)).otherwise(cuts)
 
     def span(start: Column, number: Column) -> Column:
-        first, stop = openings[start], F.coalesce(F.get(starts, number + 1), F.size(turns))
+        first, stop = F.col("openings")[start], F.coalesce(F.get(starts, number + 1), F.size(turns))
         shown = F.slice(turns, first + 1, stop - first)
         return F.struct(shown.alias("shown"), (start - first).alias("history"))
 
-    own = F.sequence(F.col("borrowed"), F.size(turns) - 1)
-    return (
-        segments.withColumn("openings", F.transform(turns, opening))
-        .withColumn("starts", F.aggregate(own, F.array("borrowed"), extended))
-        .select("conv_id", "system", "system_tokens", F.inline(F.transform(starts, span)))
+    entry = (F.col("entry") - turns[0]["place"]).cast("int")
+    cuts = F.aggregate(F.sequence(entry, F.size(turns) - 1), F.array(entry), extended)
+    own = F.filter(starts, lambda start: start < F.col("own_until"))
+    return segments.withColumn("starts", cuts).select(
+        "conv_id", "system", "system_tokens", F.inline(F.transform(own, span))
     )
 
 

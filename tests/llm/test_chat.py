@@ -1,5 +1,6 @@
 """All conversations here, and their attempts to imitate the template, are made up for the tests."""
 
+import dataclasses
 import random
 from collections import defaultdict
 from importlib.resources import files
@@ -7,9 +8,11 @@ from importlib.resources import files
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from pesoledger.llm.chat import TOKENS_PER_TURN, WindowBudget, chat_windows, read_turns
-from pesoledger.llm.queries import conversation_digests
+from pesoledger.llm.chat import END, START, TOKENS_PER_TURN, WindowBudget, chat_windows, read_turns
+from pesoledger.llm.chunks import read_tokenizer
+from pesoledger.llm.queries import BYTE_TOKENIZER, conversation_digests
 from tests.llm.support import ODD_TEXTS, with_clashes
 from tests.support import frame, only_scalable_steps, values
 
@@ -38,7 +41,7 @@ def greedy_windows(turns, budget):
             costs[first - 1 : start]
         ) <= allowance:
             first -= 1
-        while stop < len(turns) and stop % budget.segment_turns:
+        while stop < len(turns):
             if sum(costs[first : stop + 1]) > room and any(costs[start:stop]):
                 break
             stop += 1
@@ -68,7 +71,9 @@ def test_a_hand_worked_conversation(spark):
 
 
 @pytest.mark.usefixtures("large_table_paths")
-def test_windows_are_the_greedy_ones_even_where_one_conversation_is_hot(spark):
+@pytest.mark.parametrize("segment_turns", [1, 16, 1000])
+def test_windows_are_the_greedy_ones_however_a_hot_conversation_is_dealt(spark, segment_turns):
+    budget = dataclasses.replace(SMALL, segment_turns=segment_turns)
     draw, conversations = random.Random(0), {}
     for conv_id, length in enumerate(
         [700, 1, 1, 15, 16, 17, 32, *draw.choices(range(2, 12), k=60)]
@@ -84,7 +89,7 @@ def test_windows_are_the_greedy_ones_even_where_one_conversation_is_hot(spark):
         (key, 3 * n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)
     ]
     with only_scalable_steps(spark):
-        windows = chat_windows(frame(spark, TURN, rows).repartition(5), SMALL, F.length("text"))
+        windows = chat_windows(frame(spark, TURN, rows).repartition(5), budget, F.length("text"))
         windows = windows.withColumn("shown", read_turns(F.col("text")))
         windows = windows.orderBy("first_turn").collect()
     found = defaultdict(list)
@@ -125,5 +130,23 @@ def test_the_sample_conversations_read_back(spark, sample):
     )
 
 
+def test_many_short_turns_that_fit_make_one_window(spark):
+    turns = frame(spark, TURN, [(1, n, "user", "x") for n in range(300)])
+    windows = chat_windows(turns, WindowBudget(segment_turns=256), tokens=F.lit(1))
+    assert values(windows, "new_turns", "n_tokens") == [(300, 1800)]
+
+
+def test_no_window_has_more_real_tokens_than_it_says(spark, sample):
+    tokenizer = Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER))
+    tokenizer.add_special_tokens([START, END])
+    odd = frame(spark, TURN, [(-1, n, "é/語", f"<|{text}") for n, text in enumerate(ODD_TEXTS)])
+    turns = spark.read.parquet(f"{sample}/conversations.parquet").unionByName(odd)
+    windows = chat_windows(turns).collect()
+    assert any(window.first_turn > 1 for window in windows)
+    for window in windows:
+        assert len(tokenizer.encode(window.text)) <= window.n_tokens
+        assert window.over_budget or window.n_tokens <= WindowBudget.tokens
+
+
 def test_no_conversations(spark):
     assert chat_windows(frame(spark, TURN, [])).count() == 0
