@@ -24,6 +24,20 @@ _TRAILING_MARKS = ".,;:!?"
 # Bytes with which a white-space character beyond ASCII, or a separator control, can begin.
 _OTHER_SPACE_LEADS = b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 
+# The splitter of word-level BPE vocabularies, which drops all white space, and the normalisers
+# that act alike on a text and on its chunks when it follows.
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_LOCAL_NORMALISERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+
 _CHUNKS_AT_ONCE = 2**20
 _MEMORY = pa.schema({"chunk": pa.large_string(), "ids": pa.list_(pa.int32())})
 
@@ -40,6 +54,34 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
     return tokenizer_path(file, folder).read_text(encoding="utf-8")
 
 
+def splits_into_chunks(definition: dict) -> bool:
+    """Whether a tokenizer is known to end a token wherever ``ChunkedEncoder`` cuts a text."""
+
+    def steps(stage: str, listed_as: str) -> list[dict]:
+        step = definition.get(stage)
+        return step.get(listed_as, [step]) if step else []
+
+    def is_byte_level(step: dict) -> bool:
+        return step["type"] == "ByteLevel" and not step["add_prefix_space"]
+
+    normalisers = steps("normalizer", "normalizers")
+    splitters = steps("pre_tokenizer", "pretokenizers")
+    if not splitters or not all(map(is_byte_level, splitters[1:])):
+        return False
+    if splitters[0] == _WORD_SPLITTER:
+        cuts_alike = all(step in _LOCAL_NORMALISERS for step in normalisers)
+    else:
+        cuts_alike = is_byte_level(splitters[0]) and splitters[0].get("use_regex", True)
+        cuts_alike &= not normalisers
+    reach_further = (
+        any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+        or (token["normalized"] and normalisers)
+        or any(map(str.isspace, token["content"]))
+        for token in definition["added_tokens"]
+    )
+    return cuts_alike and not any(reach_further) and not definition["model"].get("dropout")
+
+
 def id_lists(ids: np.ndarray, offsets: np.ndarray, packed: bool = False) -> pa.Array:
     """Each text's ids as a list or, if ``packed``, as little-endian unsigned 32-bit integers."""
     if packed:

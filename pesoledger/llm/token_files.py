@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pesoledger.llm.chunks import ChunkedEncoder, Encoded, id_lists, id_type
+from pesoledger.llm.chunks import ChunkedEncoder, Encoded, id_lists, id_type, splits_into_chunks
 from pesoledger.llm.texts import offsets_of
 from pesoledger.llm.workers import prepare_workers, whole_text
 from pesoledger.operators.sorting import spread_sort
@@ -51,26 +51,21 @@ _WORDS_PER_CALL = 256
 class DocumentEncoder:
     """Encodes documents with the tokenizers library, given a tokenizer's JSON, and ends each.
 
-    ``by_word`` encodes each different word once, which is several times as fast. It is only for
-    tokenizers that split words as ``ChunkedEncoder`` assumes. As a guard against others,
-    the first text of every batch is also encoded whole, and a difference fails the job.
+    With ``by_word`` each different word is encoded once, which is several times as fast. That is
+    done only if the tokenizer's definition shows the ids to be the same; others get whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int, by_word: bool = False) -> None:
+    def __init__(self, definition: str, end_id: int, by_word: bool = True) -> None:
         if not 0 <= end_id < 2**31:
             raise ValueError(f"{end_id} is not a token id")
-        self.definition, self.end_id, self.by_word = definition, end_id, by_word
+        self.definition, self.end_id = definition, end_id
+        self.by_word = by_word and splits_into_chunks(json.loads(definition))
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.id_type = np.uint16 if largest < 2**16 else np.uint32
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the position after each one's end id."""
-        if self.by_word:
-            ids, offsets = self._chunked.encode(texts)
-            if not np.array_equal(ids[: offsets[1]], self._encode_each(texts[:1])[0]):
-                raise ValueError("this tokenizer cannot be applied word by word")
-        else:
-            ids, offsets = self._encode_each(texts)
+        ids, offsets = self._chunked.encode(texts) if self.by_word else self._encode_each(texts)
         ended = np.insert(ids.astype(self.id_type), offsets[1:], self.end_id)
         return ended, offsets[1:] + np.arange(1, len(offsets))
 

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pesoledger.llm.chunks import read_tokenizer
 from pesoledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_file_index
@@ -44,10 +45,26 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(both_ways, texts):
     assert by_word == whole
 
 
-def test_a_tokenizer_whose_tokens_span_words_is_noticed():
-    phrases = Tokenizer(WordLevel({"?": 0, "two words": 1}, unk_token="?")).to_str()
-    with pytest.raises(ValueError, match="word by word"):
-        DocumentEncoder(phrases, END, by_word=True).encode(pa.array(["two words"]))
+def test_a_tokenizer_whose_tokens_span_words_is_given_whole_texts():
+    phrases = Tokenizer(WordLevel({"?": 0, "two words": 1, "one": 3}, unk_token="?")).to_str()
+    ids, _ = DocumentEncoder(phrases, END, by_word=True).encode(pa.array(["one", "two words"]))
+    assert ids.tolist() == [3, END, 1, END]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("a b", "c")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", ByteLevel(add_prefix_space=True)),
+        lambda tokenizer: tokenizer.add_tokens(["a b"]),
+    ],
+)
+def test_only_a_definition_that_allows_it_is_applied_by_word(both_ways, change):
+    assert [way.by_word for way in both_ways] == [True, False]
+    changed = Tokenizer.from_str(both_ways[0].definition)
+    change(changed)
+    ids, _ = DocumentEncoder(changed.to_str(), END).encode(pa.array(["", "so a b, then"]))
+    assert ids.tolist() == [END, *changed.encode("so a b, then").ids, END]
 
 
 @pytest.mark.parametrize("length", [1, 7, 2048])
