@@ -146,6 +146,7 @@ class ByteBpe:
         """Add both ``ids`` and ``decoded``, with one worker per task where chaining would take two.
 
         ``packed`` gives the ids as little-endian unsigned 32-bit integers instead of a list.
+        Columns that already have one of the two names are replaced.
         """
         prepare_workers(docs.sparkSession)
         codec = docs.sparkSession.sparkContext.broadcast(self)

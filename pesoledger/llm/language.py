@@ -31,9 +31,6 @@ UNDETERMINED = "und"
 GRAM_LENGTHS = (2, 3, 4)
 FEATURE_BITS = 18
 
-# With the number of features, this bounds the size of a model.
-MAX_LANGUAGES = 256
-
 # Up to this many languages, every way of dividing them in two is a bit.
 EXHAUSTIVE_LANGUAGES = 6
 
@@ -57,16 +54,21 @@ class LanguageModel:
     reliability: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame, calibration_texts: int = 1000) -> Self:
+    def train(
+        cls, docs: DataFrame, calibration_texts: int = 1000, max_languages: int = 256
+    ) -> Self:
         """Learn from the ``text`` of every row that has a ``lang``, repeated rows included.
 
         N-grams are counted over all of them. The classifiers' scales and reliabilities are then
         fitted on at most ``calibration_texts`` different texts of each language.
+
+        Training takes about 2 MB a language in each task and in the job's own process. So that a
+        garbled ``lang`` cannot exhaust those, more than ``max_languages`` raise ``ValueError``.
         """
         labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-        sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+        if len(sizes) > max_languages:
+            raise ValueError(f"lang has more values than max_languages, {max_languages}")
         languages = sorted(sizes)
         codewords = codewords_for(len(languages))
         if len(languages) < 2:
@@ -92,6 +94,7 @@ class LanguageModel:
         A text is ambiguous unless its language is ``min_odds`` times as likely as any other; a tie
         goes to the first in alphabetical order. A text without a letter, or any text if no language
         was learnt, is ``und`` with a score of 0, and ambiguous. Only the text is looked at.
+        Columns that already have one of the three names are replaced.
         """
         found = self._prediction(docs.sparkSession, min_odds)
         return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "ambiguous")})

@@ -129,7 +129,8 @@ class QualityModel:
         """Add ``content_score``, ``metadata_score``, their combination ``score``, and ``keep``.
 
         Scores are probabilities of good quality. A text that is null or only blanks has the
-        ``score`` 0, and a row is kept if its score is ``threshold`` or more.
+        ``score`` 0, and a row is kept if its score is ``threshold`` or more. Columns that already
+        have one of the four names are replaced.
         """
         scores = self._scores(docs.sparkSession)
         return docs.withColumns(scores).withColumn("keep", F.col("score") >= threshold)

@@ -92,7 +92,8 @@ class SlotMap:
         """Add ``virtual_slot`` and ``shard`` to every row, without a shuffle.
 
         Null and empty texts are copies of each other. Rows that are equal in both id and text,
-        null ids included, always stay together, and no record is ever divided.
+        null ids included, always stay together, and no record is ever divided. Columns that already
+        have one of the two names are replaced.
         """
         slot = _slot(len(self.shard_of_slot), self.split_groups)
         shards = F.from_json(F.lit(str(self.shard_of_slot)), "array<int>")

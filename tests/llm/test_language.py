@@ -1,5 +1,9 @@
 """The languages here are made up: each draws its words from an alphabet of its own."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +71,50 @@ def test_decoding_corrects_any_one_wrong_classifier(model):
         assert set(model.distances(one_wrong).argmin(axis=1)) == {language}
 
 
+def plain_features(text):
+    padded = b"   " + " ".join(re.findall(r"[^\W\d_]+", text.lower())).encode() + b" "
+    grams = (padded[end - n : end] for end in range(4, len(padded) + 1) for n in (2, 3, 4))
+    return [(int.from_bytes(gram) * 0x9E3779B97F4A7C15 % 2**64) >> 46 for gram in grams]
+
+
+def test_each_bit_weighs_n_grams_by_their_plain_counts(model):
+    counts = {language: Counter() for language in model.languages}
+    for _, text, language in corpus(4, range(20), 50):
+        counts[language].update(plain_features(text))
+    features = sorted(set().union(*counts.values()))
+    shares = np.array([[seen[at] for at in features] for seen in counts.values()], float)
+    shares /= shares.sum(axis=1, keepdims=True)
+    for weights, sides in zip(model.weights[:, features], model.codewords.T):
+        ones, others = (np.log(shares[sides == side].mean(axis=0) + 2**-18) for side in (1, -1))
+        assert np.corrcoef(weights, ones - others)[0, 1] == pytest.approx(1)
+
+
+def test_predictions_equal_plain_loss_weighted_decoding(spark, model):
+    rows = [(n, prose(n, 1 + n % 5, LETTERS[:16]).title()) for n in range(200)]
+    identified = model.identify(documents(spark, rows))
+    found = keyed(identified, "doc_id", "lang_pred", "score", "ambiguous")
+    for doc_id, text in rows:
+        features = plain_features(text)
+        outputs = [float(sum(bit[features])) / (len(features) / 3 + 16) for bit in model.weights]
+        odds = []
+        for language, codeword, trust in zip(model.languages, model.codewords, model.reliability):
+            losses = [math.log1p(math.exp(-bit * output)) for bit, output in zip(codeword, outputs)]
+            odds.append((math.exp(-2 * trust @ losses), language))
+        (second, _), (first, language) = sorted(odds)[-2:]
+        score = pytest.approx(first / sum(each for each, _ in odds), rel=1e-4)
+        assert found[doc_id] == (language, score, first < 2 * second)
+    assert {ambiguous for _, _, ambiguous in found.values()} == {True, False}
+
+
+def test_the_number_of_languages_is_limited_only_as_asked(spark):
+    scripts = ["".join(chr(0x4E00 + 8 * n + k) for k in range(8)) for n in range(300)]
+    docs = documents(spark, [(n, prose(n, 60, own), f"l{n}") for n, own in enumerate(scripts)])
+    with pytest.raises(ValueError, match="max_languages, 256"):
+        LanguageModel.train(docs)
+    found = values(LanguageModel.train(docs, max_languages=300).identify(docs), "lang", "lang_pred")
+    assert all(lang == guess for lang, guess in found)
+
+
 def test_unknown_scripts_are_ambiguous_and_texts_without_letters_undetermined(spark, model):
     texts = ["日本語のテキスト", "12 + 34 😀", "", None, prose("x", 20, "abcdefgh").upper()]
     found = model.identify(documents(spark, list(enumerate(texts))))

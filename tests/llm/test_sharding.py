@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pesoledger.llm.queries import balanced_shards
@@ -35,6 +36,21 @@ def test_the_sample_corpus_is_whole_even_and_numbered(spark, sample):
     assert all(len(shards) == 1 for shards in homes.values())
 
 
+def test_the_map_equals_plain_largest_first_placement(spark):
+    slot_of = {n: xxhash.xxh64_intdigest(text.encode(), seed=42) % 256 for n, text in ROWS}
+    sizes, held = Counter(), [[] for _ in range(7)]
+    for n, text in ROWS:
+        sizes[slot_of[n]] += len(text.encode()) + 8
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        min(held, key=lambda own: (sum(sizes[each] for each in own), len(own))).append(slot)
+    shard_of = {slot: shard for shard, own in enumerate(held) for slot in own}
+    docs = documents(spark, ROWS)
+    assigned = SlotMap.plan(docs, 7, slots=256).assign(docs)
+    assert keyed(assigned, "doc_id", "virtual_slot", "shard") == {
+        n: (slot, shard_of[slot]) for n, slot in slot_of.items()
+    }
+
+
 def test_a_group_of_copies_too_large_for_a_shard_is_split(spark):
     docs = documents(spark, [*ROWS, *((-n, prose("hot", 25)) for n in range(1, 1500))])
     slot_map = SlotMap.plan(docs, 12)
