@@ -14,7 +14,6 @@ vector and enough links to connect them, never all pairs.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,47 +24,16 @@ from pyspark.sql import functions as F
 
 from pesoledger.llm.components import Forest, with_component_id
 from pesoledger.llm.fitting import bounded_sample
+from pesoledger.llm.pivots import BLOCK, PivotIndex, Pivots, unit_vectors
 from pesoledger.llm.tiles import in_tiles
 from pesoledger.llm.workers import prepare_workers
 from pesoledger.operators.skew import join_parent, shuffle_partitions
 from pesoledger.sources.scratch import materialised
 
-# How many similarities a task holds at a time.
-_BLOCK = 2**21
-
-# Pivots are at least this many times as far apart as linked vectors can be. Closer ones would
-# divide a large group of near copies among themselves, and its members would no longer share any.
-PIVOT_SPACING = 3
-
 # A shorter list is not worth cutting, whatever its share.
 MIN_TILE_ROWS = 128
 
 
-@dataclass(frozen=True)
-class PivotIndex:
-    """How vectors are indexed; the defaults suit thresholds of about 0.97 and more.
-
-    A vector is described by its ``prefix`` nearest pivots and posted under the first ``postings``.
-    Candidates share two of those, if there are two, and at least ``min_shared`` in all. The pivots
-    are a sample of about twice the square root of the number of vectors, but of no more than
-    ``max_pivot_bytes``. A list is cut into pieces if it has over ``tile_rows`` vectors, or over one
-    shuffle partition's share of all postings.
-
-    Pivots are spaced by the threshold. Below about 0.9 few remain, and the search then compares
-    nearly all vectors of a label with each other.
-    """
-
-    prefix: int = 12
-    postings: int = 5
-    min_shared: int = 5
-    max_pivot_bytes: int = 64 * 2**20
-    tile_rows: int = 4096
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.postings <= self.prefix and self.min_shared <= self.prefix):
-            raise ValueError(f"cannot index with {self}")
-
-
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.98, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
@@ -78,7 +46,7 @@ def near_duplicate_vectors(
     copy like any other, and a row without an id is never kept.
     """
     rows = _digested(vectors)
-    classes = _classes(rows, threshold, index)
+    classes, index = _classes(rows, threshold, index)
     members, found = _members(rows, classes), materialised(_search(classes, threshold, index))
     counts = (
         found.select("node", "links")
@@ -107,7 +75,7 @@ def measure_recall(
 
     At most ``probes`` sampled vectors are compared with all others by brute force.
     """
-    classes = _classes(_digested(vectors), threshold, index)
+    classes, index = _classes(_digested(vectors), threshold, index)
     sample = materialised(bounded_sample(classes, F.xxhash64("digest"), probes))
     shared = vectors.sparkSession.sparkContext.broadcast(sample.toArrow())
 
@@ -117,7 +85,7 @@ def measure_recall(
                 sought = shared.value.filter(pc.field("group") == group)
                 rows = pa.table(batch).filter(pc.field("group") == group)
                 if len(rows):
-                    near = _unit_vectors(sought["embedding"]) @ _unit_vectors(rows["embedding"]).T
+                    near = unit_vectors(sought["embedding"]) @ unit_vectors(rows["embedding"]).T
                     other = sought["node"].to_numpy()[:, None] != rows["node"].to_numpy()
                     links = ((near >= threshold) & other).sum(axis=0) @ rows["copies"].to_numpy()
                     yield pa.record_batch({"links": [links]})
@@ -141,24 +109,28 @@ def _digested(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _classes(rows: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """A stored ``node``, with its nearest ``pivots``, for each class of copies that can link."""
+def _classes(rows: DataFrame, threshold: float, index: PivotIndex) -> tuple[DataFrame, PivotIndex]:
+    """A stored ``node``, with its nearest ``pivots``, for each class of copies that can link.
+
+    With them comes the index as it was fitted to the vectors.
+    """
     if not -1 <= threshold <= 1:
         raise ValueError(f"{threshold} is not a cosine")
     prepare_workers(rows.sparkSession)
     usable = rows.where(F.col("digest").isNotNull())
-    pivots = rows.sparkSession.sparkContext.broadcast(_choose_pivots(usable, threshold, index))
+    pivots = rows.sparkSession.sparkContext.broadcast(Pivots.choose(usable, threshold, index))
 
     def nearest_pivots(embeddings: pa.Array) -> pa.Array:
-        return _permutations(embeddings, pivots.value, index.prefix)
+        return pivots.value.permutations(embeddings)
 
     # Nodes are numbered as they are stored, so no two classes can share one.
-    return materialised(
+    classes = materialised(
         usable.groupBy("digest", "group")
         .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
         .withColumn("pivots", F.arrow_udf(nearest_pivots, "array<int>")("embedding"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    return classes, pivots.value.index
 
 
 def _members(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -205,63 +177,8 @@ def _posted(classes: DataFrame, index: PivotIndex) -> DataFrame:
     return divided.select(name, "pivot", "second", "pivots", "node", "copies", "embedding")
 
 
-def _choose_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Unit vectors of the length that most different vectors have."""
-    length = F.size("embedding")
-    commonest = rows.groupBy(length).agg(F.approx_count_distinct("digest")).toDF("width", "total")
-    width, total = commonest.orderBy(F.desc("total"), "width").first() or (0, 0)
-    if not total:
-        return np.zeros((0, 0))
-    wanted = max(2 * math.isqrt(total), 4 * index.prefix)
-    limit = max(min(wanted, index.max_pivot_bytes // (8 * width)), index.prefix)
-    usual = rows.where(length == width).select("digest", "embedding")
-    sample = bounded_sample(usual, F.xxhash64("digest"), limit, total)
-    # For unit vectors, one minus the cosine is half the squared distance.
-    closest = 1 - PIVOT_SPACING**2 * (1 - threshold)
-    return _spread_out(_unit_vectors(sample.toArrow()["embedding"]), closest)
-
-
-def _spread_out(vectors: np.ndarray, max_cosine: float) -> np.ndarray:
-    """The unit vectors, in order, without each one that is too close to an earlier one kept."""
-    kept, count = np.empty_like(vectors), 0
-    for block in np.array_split(vectors, min(len(vectors) ** 2 // _BLOCK + 1, len(vectors))):
-        first = count
-        for vector in block[np.all(block @ kept[:first].T <= max_cosine, axis=1)]:
-            if np.all(kept[first:count] @ vector <= max_cosine):
-                kept[count] = vector
-                count += 1
-    return kept[:count]
-
-
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors with equally many numbers, scaled to length 1 in double precision."""
-    vectors = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _permutations(embeddings: pa.Array, pivots: np.ndarray, prefix: int) -> pa.Array:
-    """The numbers of each vector's nearest pivots, the nearest first.
-
-    For vectors of an unusual length, the pivots are cut or repeated to that length.
-    """
-    nearest = np.empty((len(embeddings), min(prefix, len(pivots))), np.int32)
-    prefix, lengths = nearest.shape[1], pc.list_value_length(embeddings).to_numpy()
-    for length in np.unique(lengths).tolist():
-        alike = np.flatnonzero(lengths == length)
-        for rows in np.split(alike, range(0, len(alike), _BLOCK // max(pivots.shape) + 1))[1:]:
-            vectors = _unit_vectors(embeddings.take(rows))
-            padded = np.pad(vectors, ((0, 0), (0, -length % pivots.shape[1])))
-            distances = -padded.reshape(len(rows), -1, pivots.shape[1]).sum(axis=1) @ pivots.T
-            chosen = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
-            order = np.argsort(np.take_along_axis(distances, chosen, axis=1), axis=1)
-            nearest[rows] = np.take_along_axis(chosen, order, axis=1)
-    return pa.ListArray.from_arrays(np.arange(0, nearest.size + 1, prefix), nearest.ravel())
-
-
 def _link_tile(threshold: float, index: PivotIndex, tile: pa.Table) -> pa.Table:
-    vectors = _unit_vectors(tile["embedding"])
+    vectors = unit_vectors(tile["embedding"])
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
     for rows, columns, candidates in _candidates(tile, index):
@@ -287,7 +204,7 @@ def _candidates(tile: pa.Table, index: PivotIndex) -> Iterator[tuple[np.ndarray,
     pieces, low, high = tile["piece"].to_numpy(), tile["low_piece"][0], tile["high_piece"][0]
     left, right = np.flatnonzero(pieces == low.as_py()), np.flatnonzero(pieces == high.as_py())
 
-    step = _BLOCK // max(len(left), len(present)) + 1
+    step = BLOCK // max(len(left), len(present)) + 1
     for start in range(0, len(right), step):
         columns = right[start : start + step]
         places = np.arange(len(columns))[:, None]

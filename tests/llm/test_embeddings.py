@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from pesoledger.llm.embeddings import PivotIndex, measure_recall, near_duplicate_vectors
+from pesoledger.llm.pivots import Pivots
 from pesoledger.llm.queries import embedding_groups
 from tests.llm.support import smallest_reachable, with_clashes
 from tests.support import bag, frame, keyed, values
@@ -46,6 +47,23 @@ def test_recall_for_pairs_just_above_the_threshold_and_no_link_below_it(spark):
     assert measure_recall(vectors, index=PivotIndex(postings=1, min_shared=11)) < 0.5
 
 
+@pytest.mark.parametrize(("unrelated", "width"), [(0.85, 64), (0.9, 64), (0.9, 256)])
+def test_the_index_stays_selective_where_all_vectors_are_alike(spark, tmp_path, unrelated, width):
+    draw = np.random.default_rng(4)
+    centre = draw.normal(size=width)
+    firsts = [at_cosine(draw, centre, math.sqrt(unrelated)) for _ in range(1500)]
+    crowd = np.array([*firsts, *(at_cosine(draw, vector, 0.9801) for vector in firsts)])
+    vectors = frame(spark, VECTOR, [(n, vector.tolist(), 1) for n, vector in enumerate(crowd)])
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = values(embedding_groups(spark, str(tmp_path)).where("n_links > 0"))
+    assert all(row == (row[0], 1, row[0] % 1500, row[0] < 1500) for row in found)
+    assert len(found) >= 0.95 * len(crowd)
+
+    pivots = Pivots.choose(vectors.withColumnRenamed("vec_id", "digest"), 0.98, PivotIndex())
+    first, second = pivots.nearest(crowd)[draw.integers(len(crowd), size=(2, 20_000))]
+    assert pivots.index.are_candidates(first, second).mean() < 0.05
+
+
 @pytest.mark.usefixtures("large_table_paths")
 def test_a_hot_cluster_copies_and_a_chain_across_tiles(spark):
     draw = np.random.default_rng(1)
