@@ -25,6 +25,7 @@ from pesoledger.llm.sharding import SlotMap, record_size, with_positions
 from pesoledger.llm.simhash import near_duplicate_groups
 from pesoledger.llm.token_files import DocumentEncoder, TokenFiles
 from pesoledger.llm.unigram import UnigramModel
+from pesoledger.sources.files import Files
 from pesoledger.sources.scratch import materialised, new_scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -135,9 +136,11 @@ def token_file_index(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum from them."""
-    encoder = DocumentEncoder(read_tokenizer(WORD_TOKENIZER, tokenizer_dir), end_id=2, by_word=True)
+    encoder = DocumentEncoder(read_tokenizer(WORD_TOKENIZER, tokenizer_dir), end_id=2)
     docs = read_table(spark, data_dir, "documents")
-    stored = TokenFiles.write(docs, new_scratch_folder(spark), encoder)
+    folder = new_scratch_folder(spark)
+    stored = TokenFiles.write(docs, folder, encoder)
+    Files(spark, folder).remove_at_exit(folder)
     return stored.documents(spark, packed=True).select(
         "doc_id",
         "start",
@@ -158,6 +161,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 24) ->
         "shard",
         "virtual_slot",
     )
+    Files(spark, folder).remove_at_exit(folder)
     return with_positions(materialised(records), "slot").select(
         "doc_id",
         "size",
