@@ -5,10 +5,17 @@ holds the corpus's tables. All but the last return rows of their input, unchange
 columns. A stage that learns does so from its own input. An empty table gives an empty result.
 """
 
+import hashlib
+import inspect
+import warnings
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import pesoledger
 from pesoledger.llm.bpe import ByteBpe
+from pesoledger.llm.chunks import read_tokenizer
 from pesoledger.llm.corpus import read_table
 from pesoledger.llm.decontamination import drop_leaks
 from pesoledger.llm.language import LanguageModel
@@ -16,16 +23,30 @@ from pesoledger.llm.quality import QualityModel
 from pesoledger.llm.queries import BYTE_TOKENIZER
 from pesoledger.llm.simhash import drop_near_duplicates
 from pesoledger.llm.workers import whole_text
+from pesoledger.sources.extracts import extract_digest
+from pesoledger.sources.files import Files
 from pesoledger.sources.scratch import new_scratch_folder
-from pesoledger.sources.tables import Batch, StoredTable
+from pesoledger.sources.tables import StoredTable
+
+# A model that ``LanguageModel.save`` has put under this name beside the tables is used as it is.
+LANGUAGE_MODEL = "language_model.npz"
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in a language of ``lang``.
+    """Drop texts that are null, have no letter, or are not clearly in a known language.
 
-    A row whose own ``lang`` is null is judged by its text like any other. Repeated rows all stay.
+    The languages are those of a stored model or else of ``lang``. A row whose own ``lang`` is null
+    is judged by its text like any other, and repeated rows all stay. If no language is known at
+    all, nothing can be judged: every text with a letter stays, and a warning says so.
     """
-    return LanguageModel.train(docs).keep_identified(docs)
+    stored = f"{sf_dir}/{LANGUAGE_MODEL}"
+    is_stored = Files(spark, stored).exists(stored)
+    model = LanguageModel.load(spark, stored) if is_stored else LanguageModel.train(docs)
+    if model.languages:
+        return model.keep_identified(docs)
+    if not docs.isEmpty():
+        warnings.warn(f"languages are not checked: lang is all null and there is no {stored}")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,16 +90,38 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``; each one's result is stored as Parquet and read again.
 
-    The results go to a new folder under ``spark.checkpoint.dir``, or to ``work_dir``. A run that is
-    given the ``work_dir`` of a stopped one goes on after the last stage that was finished there.
+    With a ``work_dir`` the results stay there, and a later run reuses each one for which the files
+    and the parameters of that stage and of all before it are still the same. Without one they go to
+    ``spark.checkpoint.dir``: each is removed once the next is stored, and the last when the
+    application ends.
     """
-    work_dir = work_dir or new_scratch_folder(spark)
+    folder = work_dir or new_scratch_folder(spark)
+    storage, spent = Files(spark, folder), None
+    origin = f"{pesoledger.__version__} {extract_digest(spark, sf_dir, 'documents')}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result, corpus = StoredTable(spark, f"{work_dir}/{name}"), Batch(str(sf_dir))
-        if not result.exists:
-            result.replace(stage(spark, docs, sf_dir), corpus)
-        elif not result.has_taken(corpus):
-            raise ValueError(f"{work_dir} holds the results of another corpus")
+        basis = [origin, inspect.getsource(stage), _other_inputs(spark, sf_dir, stage)]
+        origin = hashlib.sha256(repr(basis).encode()).hexdigest()
+        result = StoredTable(spark, f"{folder}/{name}")
+        if result.version.origin != origin:
+            kept = stage(spark, docs, sf_dir)
+            result.commit(result.draft_from(kept.write.parquet, kept.schema, origin=origin))
         docs = result.read()
+        if not work_dir:
+            storage.remove_at_exit(folder)
+            if spent:
+                storage.remove(spent)
+            spent = result.folder
     return docs
+
+
+def _other_inputs(spark: SparkSession, sf_dir: str, stage: Callable) -> object:
+    """What identifies the files that a stage reads beside its predecessor's result."""
+    if stage is keep_identified_languages:
+        model = f"{sf_dir}/{LANGUAGE_MODEL}"
+        storage = Files(spark, model)
+        return storage.exists(model) and storage.stamp(model)
+    if stage is encode_tokens:
+        return read_tokenizer(BYTE_TOKENIZER)
+    table = {keep_good_quality: "labels", drop_benchmark_leaks: "benchmark"}.get(stage)
+    return table and extract_digest(spark, sf_dir, table)
