@@ -67,7 +67,9 @@ class Listing:
         if self.count > FILES_ASKED_SINGLY:
             return None
         uris = (re.sub(r"^(\w+):///", r"\1:/", uri) for uri in self._contents.inputFiles())
-        return [footer_of(self.spark, unquote(uri)) | {"uri": uri} for uri in sorted(uris)]
+        entries = (footer_of(self.spark, unquote(uri)) | {"uri": uri} for uri in sorted(uris))
+        # Spark's readers pass over a file without any bytes.
+        return [entry for entry in entries if entry["size"]]
 
     def footers(self, files: DataFrame) -> DataFrame:
         """The ``ENTRY`` of some of the listed files."""
@@ -89,7 +91,7 @@ class Listing:
         return self.count // FILES_PER_TASK + 1
 
     def _read_singly(self, files: list) -> DataFrame:
-        entries = [file.asDict() | footer_of(self.spark, unquote(file.uri)) for file in files]
+        entries = [footer_of(self.spark, unquote(file.uri)) | file.asDict() for file in files]
         return self.spark.createDataFrame(pa.Table.from_pylist(entries, footer_format.ENTRY), ENTRY)
 
     def _read_through_spark(self, files: DataFrame) -> DataFrame:
@@ -126,4 +128,5 @@ def _footer_at(spark: SparkSession, location: str, size: int, modified: int) ->
     trailer = storage.read_bytes(location, max(size - _TRAILER_BYTES, 0))
     tail_bytes = int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES
     is_whole = trailer.endswith(b"PAR1") and tail_bytes <= size
-    return describe_tail(storage.read_bytes(location, size - tail_bytes) if is_whole else trailer)
+    tail = storage.read_bytes(location, size - tail_bytes) if is_whole else trailer
+    return {"size": size} | describe_tail(tail)

@@ -135,6 +135,7 @@ def test_a_footer_gives_the_types_that_spark_would(spark, tmp_path):
 @pytest.mark.parametrize("months", [range(3, 8), range(1, 13)], ids=["few files", "many files"])
 def test_the_monthly_summary_opens_only_the_files_that_overlap_april(spark, monthly, reach, months):
     data_dir, job = monthly(months), JOBS["monthly_fee_summary"]
+    Path(data_dir, "asesoria.parquet", "still uploading.parquet").touch()
     check_extract(spark, reach(data_dir), "asesoria")
     with files_opened(spark) as opened:
         summary = job(spark, reach(data_dir))
