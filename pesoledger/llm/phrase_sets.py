@@ -5,7 +5,8 @@ spaces and tabs into words. A phrase is a run of words within a clause, and belo
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import count
 from typing import Self
 
 import numpy as np
@@ -15,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pesoledger.llm.tallies import most_common
 from pesoledger.llm.texts import WHITESPACE, Words, cut, flatten, folding, owners, scramble, slices
 
 CLAUSE_ENDS = b".,;:!?\n\v\f\r"
@@ -24,6 +26,11 @@ _AT_GAPS = folding(WHITESPACE + CLAUSE_ENDS)
 _SLICE_BYTES = 4 * 2**20
 _MIN_FILTER_WORDS = 2**14
 
+# A listed word is counted as over 16 bytes, so there are fewer than its number has room for.
+_SHORTHAND_BYTES = 8 * 2**20
+_WORD_BITS = 21
+_CODED_WORDS = 3
+
 
 @dataclass(frozen=True)
 class Clauses:
@@ -62,6 +69,44 @@ class Clauses:
         return pa.chunked_array(runs, pa.large_binary())
 
 
+@dataclass(frozen=True)
+class Shorthand:
+    """Numbers for the commonest words, by which a phrase of up to three is one 64-bit code.
+
+    A code is as exact as the spelling, and half its size in a shuffle. ``words`` has each with a
+    space after it; number 0 is the empty word, and stands for any that is not listed.
+    """
+
+    words: pa.Array = field(default_factory=lambda: pa.array([b""], pa.large_binary()))
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> Self:
+        """For the commonest of some rows with a word as ``phrase`` and its ``count``."""
+        spaced = F.concat("phrase", F.lit(" ")).alias("key")
+        totals = counts.groupBy(spaced).agg(F.sum("count").alias("count"))
+        listed = most_common(totals, _SHORTHAND_BYTES).toArrow().sort_by([("count", "descending")])
+        return cls(pa.concat_arrays([cls().words, *listed["key"].cast(pa.large_binary()).chunks]))
+
+    def codes(self, clauses: Clauses) -> Iterator[np.ndarray]:
+        """For one word, then two, and so on: the code of that many from each word on, or 0."""
+        coded = clauses.words.each().dictionary_encode()
+        numbers = pc.index_in(coded.dictionary, self.words).fill_null(0).to_numpy()
+        codes = each = numbers.astype(np.int64)[coded.indices.to_numpy()]
+        for length in count(2):
+            yield codes
+            codes, each = codes[:-1], each[1:]
+            has_code = (codes > 0) & (each > 0) & (length <= _CODED_WORDS)
+            codes = (codes << _WORD_BITS | each) * has_code
+
+    def spelt(self, codes: pa.Array) -> pa.Array:
+        """The phrase of each code, and the empty one for null."""
+        packed = codes.fill_null(0).to_numpy()
+        places = reversed(range(_CODED_WORDS))
+        words = (self.words.take((packed >> _WORD_BITS * at) % 2**_WORD_BITS) for at in places)
+        joined = pc.binary_join_element_wise(*words, self.words[0])
+        return pc.ascii_rtrim(joined.cast(pa.string()), " ")
+
+
 @dataclass(frozen=True)
 class PhraseSet:
     """Bloom filters, each for phrases of one length.

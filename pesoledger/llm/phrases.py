@@ -12,7 +12,7 @@ Toivonen, "Sampling Large Databases for Association Rules", VLDB 1996.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
@@ -22,15 +22,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pesoledger.llm.phrase_sets import Clauses, PhraseSet
+from pesoledger.llm.phrase_sets import Clauses, PhraseSet, Shorthand
 from pesoledger.llm.texts import owners
 from pesoledger.llm.workers import prepare_workers, whole_text
 from pesoledger.sources.scratch import materialised
 
 UNKNOWN_LANGUAGE = "und"
 
-_COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "count": pa.int64()})
+_COUNTS = pa.schema(
+    {"lang": pa.string(), "phrase": pa.string(), "code": pa.int64(), "count": pa.int64()}
+)
 _TEXTS = pa.schema({"lang": pa.string(), "text": pa.string()})
 
 
@@ -67,10 +70,11 @@ def frequent_phrases(docs: DataFrame, search: PhraseSearch = PhraseSearch()) ->
     prepare_workers(docs.sparkSession)
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(lang.alias("lang"), whole_text().alias("text"))
-    counted, proposed, found = None, _proposals(texts, search), []
+    proposed, shorthand = _proposals(texts, search)
+    counted, found = None, []
     while True:
-        counts = _count(texts, proposed, counted, search.max_words)
-        frequent = materialised(counts.where(F.col("count") >= search.min_count))
+        counts = _count(texts, proposed, counted, shorthand, search.max_words, search.min_count)
+        frequent = materialised(counts)
         found.append(frequent.withColumn("pass_no", F.lit(len(found) + 1)))
         extensible = frequent.where(F.col("words") < search.max_words)
         if not (failures := proposed.lacking(extensible, search.filter_bytes)):
@@ -80,48 +84,69 @@ def frequent_phrases(docs: DataFrame, search: PhraseSearch = PhraseSearch()) ->
         counted, proposed = proposed, proposed | failures
 
 
-def _proposals(texts: DataFrame, search: PhraseSearch) -> PhraseSet:
+def _proposals(texts: DataFrame, search: PhraseSearch) -> tuple[PhraseSet, Shorthand]:
     """The phrases that are frequent in a sample, but for the longest, which extend to nothing."""
     sample = materialised(texts.sample(float(search.sample_fraction), seed=0))
     lowered = math.ceil(search.min_count * search.sample_fraction * search.sample_slack)
-    counted, proposed = None, PhraseSet()
-    for length in range(1, search.max_words):
-        frequent = _count(sample, proposed, counted, length).where(F.col("count") >= lowered)
+    words = materialised(_count(sample, PhraseSet(), None, Shorthand(), 1, lowered))
+    shorthand, counted = Shorthand.of(words), PhraseSet()
+    proposed = counted.lacking(words, search.filter_bytes)
+    for length in range(2, search.max_words):
+        frequent = _count(sample, proposed, counted, shorthand, length, lowered)
         if not (new := proposed.lacking(frequent, search.filter_bytes)):
             break
         counted, proposed = proposed, proposed | new
-    return proposed
+    return proposed, shorthand
 
 
 def _count(
-    texts: DataFrame, proposed: PhraseSet, counted: PhraseSet | None, max_words: int
+    texts: DataFrame,
+    proposed: PhraseSet,
+    counted: PhraseSet | None,
+    shorthand: Shorthand,
+    max_words: int,
+    min_count: int,
 ) -> DataFrame:
     """Count the proposals and their border, leaving out the set ``counted`` and its border.
 
-    Hashes only choose the phrases; they are counted by their spelling.
+    Hashes only choose the phrases. Each is counted by its code or, lacking one, by its spelling.
     """
-    sets = texts.sparkSession.sparkContext.broadcast((proposed, counted))
+    shared = texts.sparkSession.sparkContext.broadcast((proposed, counted, shorthand))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = sets.value
+        now, before, known = shared.value
         for clauses in Clauses.read(batches):
             if before is None:
-                yield pa.record_batch([[clauses.lang], [""], clauses.words.offsets[-1:]], _COUNTS)
+                yield _rows(clauses.lang, clauses.words.offsets[-1:], phrase=[""])
             done = repeat(np.False_) if before is None else before.with_border(clauses, max_words)
-            for length, is_due in enumerate(now.with_border(clauses, max_words), 1):
-                occurrences = clauses.spelt(length, is_due & ~next(done))
-                runs, counts = pc.value_counts(occurrences).flatten()
-                langs, phrases = pa.repeat(clauses.lang, len(runs)), pc.binary_slice(runs, 0, -1)
-                yield pa.record_batch([langs, phrases, counts], _COUNTS)
+            levels = zip(now.with_border(clauses, max_words), done, known.codes(clauses))
+            for length, (is_reached, is_done, codes) in enumerate(levels, 1):
+                is_due = is_reached & ~is_done
+                coded, counts = np.unique(codes[is_due & (codes > 0)], return_counts=True)
+                yield _rows(clauses.lang, counts, code=coded)
+                others = clauses.spelt(length, is_due & (codes == 0))
+                runs, counts = pc.value_counts(others).flatten()
+                yield _rows(clauses.lang, counts, phrase=pc.binary_slice(runs, 0, -1))
+
+    def spelt(codes: pa.Array) -> pa.Array:
+        return shared.value[2].spelt(codes)
 
     return (
-        texts.mapInArrow(count, "lang string, phrase string, count long")
-        .groupBy("lang", "phrase")
+        texts.mapInArrow(count, from_arrow_schema(_COUNTS))
+        .groupBy("lang", "phrase", "code")
         .agg(F.sum("count").alias("count"))
-        .withColumn("words", F.regexp_count("phrase", F.lit("[^ ]+")))
+        .where(F.col("count") >= min_count)
+        .withColumn("phrase", F.coalesce("phrase", F.arrow_udf(spelt, "string")("code")))
+        .select("lang", "phrase", "count", F.regexp_count("phrase", F.lit("[^ ]+")).alias("words"))
     )
 
 
+def _rows(lang: str, counts: Sized, **key: object) -> pa.RecordBatch:
+    columns = {"lang": pa.repeat(lang, len(counts)), "count": counts, **key}
+    filled = [columns.get(field.name, pa.nulls(len(counts), field.type)) for field in _COUNTS]
+    return pa.record_batch(filled, _COUNTS)
+
+
 def _clauses_with(
     texts: DataFrame, failures: PhraseSet, proposed: PhraseSet, max_words: int
 ) -> DataFrame:

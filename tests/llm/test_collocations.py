@@ -101,7 +101,8 @@ def test_a_text_of_several_slices_is_counted_whole(spark):
 def test_the_full_pass_counts_little_beyond_the_frequent_phrases(spark):
     rows = [(number, f"{prose(number, 60)} as it were", "en") for number in range(400)]
     texts, search = documents(spark, rows).select("lang", "text"), PhraseSearch()
-    counted = found(_count(texts, _proposals(texts, search), None, search.max_words))
+    proposed, shorthand = _proposals(texts, search)
+    counted = found(_count(texts, proposed, None, shorthand, search.max_words, min_count=1))
     longer = {words for _, words in counted if len(words) > 1}
     assert ("as", "it", "were") in longer
     assert len(longer) < 0.02 * len(all_phrases(rows))
