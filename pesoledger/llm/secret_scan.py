@@ -12,7 +12,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from enum import Flag, auto
-from functools import lru_cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,15 +41,17 @@ SCORED_KINDS = ("literal", "propagated")
 MIN_SCORE = 0.5
 MIN_VALUE_LENGTH = 6
 
-# How strongly a word of a name suggests a credential. One of five letters or more may also end a
-# longer word, as in PGPASSWORD.
+# The words that suggest a credential, by how strongly, in a name written as _like_this_. The longer
+# ones may also end another word, as in PGPASSWORD.
 _SENSITIVE_WORDS = {
-    1.0: "password passwd passphrase pwd secret secrets credential credentials "
-    "apikey accesskey privatekey secretkey signingkey encryptionkey masterkey",
-    0.7: "token auth authorization bearer pass",
-    0.52: "key salt signature cookie",
+    1.0: "(pass_?(word|wd|phrase)|secrets?|credentials?|_pwd"
+    "|(api|access|private|secret|signing|encryption|master)_?key)_",
+    0.7: "(token|authorization|bearer|_auth|_pass)_",
+    0.52: "(signature|cookie|_key|_salt)_",
 }
-_WEIGHTS = {word: weight for weight, words in _SENSITIVE_WORDS.items() for word in words.split()}
+
+# However its words are parted, a text with a sensitive name has one of them.
+_ANY_SENSITIVE_WORD = "(?i)" + re.sub(r"_\??", "", "|".join(_SENSITIVE_WORDS.values()))
 
 # A name that ends in one of these is about a credential, as in password_file.
 _DESCRIPTIVE_WORDS = frozenset(
@@ -137,19 +139,14 @@ def redact_secrets(
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))
 
 
-@lru_cache(maxsize=2**12)
 def sensitivity(name: str) -> float:
     """From 0 to 1, how strongly a name in any style of spelling suggests a credential."""
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     if not words or words[-1] in _DESCRIPTIVE_WORDS or "public" in words:
         return 0.0
-    whole = {*words, *map("".join, zip(words, words[1:]))}
-    weights = (
-        weight
-        for sign, weight in _WEIGHTS.items()
-        if sign in whole or (len(sign) >= 5 and any(word.endswith(sign) for word in words))
-    )
-    return max(weights, default=0.0)
+    spelt = f"_{'_'.join(words)}_"
+    weights = (weight for weight, signs in _SENSITIVE_WORDS.items() if re.search(signs, spelt))
+    return next(weights, 0.0)
 
 
 def assigned_secrets(text: str, min_score: float = MIN_SCORE) -> Iterator[Secret]:
@@ -197,8 +194,7 @@ def _scan_all(min_score: float, texts: pa.Array) -> pa.Array:
         for row, text in holding(pattern):
             spans = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
             found[row] += [Secret(kind, start, end) for start, end in spans if end - start >= least]
-    # A word such as apikey may be spelt as two, but its last part is a sensitive word too.
-    for row, text in holding(f"(?i){'|'.join(_WEIGHTS)}"):
+    for row, text in holding(_ANY_SENSITIVE_WORD):
         found[row] += sorted(assigned_secrets(text, min_score))
     return pa.array([sorted(own, key=lambda secret: secret.start) for own in found], _SECRETS)
 
