@@ -5,33 +5,38 @@ both judge every unlabelled document, and each is then refitted with examples th
 confident of. Both are calibrated on true labels alone, so a view that knows little is seldom
 confident, and the exchanges end with the first that makes the true labels harder to predict. A last
 logistic model combines the two calibrated log-odds.
+
+A view weighs each of its sparse features, such as a word or a host, by how the examples that have
+it are labelled. The sum of those weights joins its dense features in a logistic regression.
 """
 
 import dataclasses
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesoledger.llm.fitting import LogisticFit, bounded_sample, softened
-from pesoledger.llm.quality_views import (
-    CONTENT_FEATURES,
-    METADATA_BUCKETS,
-    content_features,
-    metadata_features,
-)
+from pesoledger.llm.quality_views import DESCRIPTION, content_features, metadata_features
 from pesoledger.llm.workers import per_text
 from pesoledger.operators.skew import join_parent
 from pesoledger.sources.files import Files
 from pesoledger.sources.scratch import materialised
 
-# How strongly each view's weights are drawn to zero; the metadata has many rare values.
-RIDGES = {"content": 0.01, "metadata": 10.0}
+VIEWS = ("content", "metadata")
+
+# A sparse feature's weight is drawn to zero as if so many average examples had it too.
+SMOOTHING = 2.0
+
+# To learn how far those weights can be trusted, each example is weighed by the other folds.
+FOLDS = 5
 
 # By how much pseudo-labels may raise the mean log-loss on the true ones.
 TOLERATED_LOSS = 0.01
@@ -55,12 +60,28 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class View:
-    """A classifier that gives calibrated log-odds, and how many pseudo-labels it learnt from."""
+    """A classifier that gives calibrated log-odds, and how many pseudo-labels it learnt from.
+
+    ``weights`` are those of the dense features, and ``sparse`` is in ascending order.
+    """
 
     weights: list[float]
+    sparse: list[int]
+    sparse_weights: list[float]
     bias: float
     pseudo_labels: int
 
+    def logits(self, descriptions: pa.Array) -> pa.Array:
+        dense, owner, features = _unpacked(descriptions)
+        known, weights = self._lookup
+        total = np.bincount(owner, weights[known.get_indexer(features)], len(descriptions))
+        return pa.array(total + dense[:, : len(self.weights)] @ self.weights + self.bias)
+
+    @cached_property
+    def _lookup(self) -> tuple[pd.Index, np.ndarray]:
+        # A feature that is not known is found at -1, and weighs nothing.
+        return pd.Index(self.sparse, np.int32), np.array([*self.sparse_weights, 0.0])
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -92,7 +113,7 @@ class QualityModel:
         described = docs.select(
             "doc_id",
             F.xxhash64("doc_id", "text").alias("key"),
-            per_text(spark, _content_lists, "array<float>").alias("content"),
+            per_text(spark, content_features, DESCRIPTION).alias("content"),
             metadata_features(training.metadata).alias("metadata"),
         )
         verdict = F.col(label).cast("boolean")
@@ -102,14 +123,14 @@ class QualityModel:
 
         labelled = pool.where(F.col("good").isNotNull())
         known = bounded_sample(labelled, F.col("key"), training.max_labels).toArrow()
-        taught = {view: known.slice(0, 0) for view in RIDGES}
+        taught = {view: known.slice(0, 0) for view in VIEWS}
         model = untaught = cls._fit(training.metadata, known, taught)
         for exchange in range(training.exchanges):
             offers = model._confident(pool.where(F.col("good").isNull()), training.confidence)
             # Drawing again, and more, keeps earlier examples unless their teacher has lost faith.
             limit = (exchange + 1) * training.max_pseudo_labels
             drawn = bounded_sample(offers, F.xxhash64("key", "pupil"), limit).toArrow()
-            taught = {view: drawn.filter(pc.field("pupil") == view) for view in RIDGES}
+            taught = {view: drawn.filter(pc.field("pupil") == view) for view in VIEWS}
             refitted = cls._fit(training.metadata, known, taught)
             if refitted.loss > untaught.loss + TOLERATED_LOSS:
                 break
@@ -123,7 +144,7 @@ class QualityModel:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
         stored = Files(spark, location).read_json(location)
-        return cls(**stored | {view: View(**stored[view]) for view in RIDGES})
+        return cls(**stored | {view: View(**stored[view]) for view in VIEWS})
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``content_score``, ``metadata_score``, their combination ``score``, and ``keep``.
@@ -150,11 +171,11 @@ class QualityModel:
         return cls(list(fields), content, metadata, blend.tolist(), loss)
 
     def _scores(self, spark: SparkSession) -> dict[str, Column]:
-        def content_logits(texts: pa.Array) -> pa.Array:
-            return pa.array(content_features(texts) @ self.content.weights + self.content.bias)
-
-        content = per_text(spark, content_logits, "double")
-        metadata = self._metadata_logit(metadata_features(self.metadata_fields))
+        view = spark.sparkContext.broadcast(self.content)
+        content = per_text(
+            spark, lambda texts: view.value.logits(content_features(texts)), "double"
+        )
+        metadata = _logit(spark, self.metadata, metadata_features(self.metadata_fields))
         combined = self.blend[0] * content + self.blend[1] * metadata + self.blend[2]
         return {
             "content_score": _probability(content),
@@ -162,25 +183,16 @@ class QualityModel:
             "score": F.when(F.col("text").rlike(r"\S"), _probability(combined)).otherwise(0.0),
         }
 
-    def _metadata_logit(self, buckets: Column) -> Column:
-        weights = F.from_json(F.lit(str(self.metadata.weights)), "array<double>")
-        return F.aggregate(
-            buckets, F.lit(self.metadata.bias), lambda total, at: total + weights[at]
-        )
-
     def _confident(self, unlabelled: DataFrame, confidence: float) -> DataFrame:
         """Documents with the label that one view is confident of, and the other as ``pupil``."""
-        terms = (f"content[{at}] * {weight!r}D" for at, weight in enumerate(self.content.weights))
-        teachers = {
-            "metadata": F.expr(" + ".join(terms)) + self.content.bias,
-            "content": self._metadata_logit(F.col("metadata")),
-        }
+        spark = unlabelled.sparkSession
         lessons = [
-            F.struct(F.lit(pupil).alias("pupil"), logit.alias("logit"))
-            for pupil, logit in teachers.items()
+            F.struct(F.lit(pupil).alias("pupil"), _logit(spark, view, F.col(name)).alias("logit"))
+            for view, name, pupil in zip((self.content, self.metadata), VIEWS, reversed(VIEWS))
         ]
         return (
-            unlabelled.select("key", "content", "metadata", F.inline(F.array(*lessons)))
+            unlabelled.select("key", *VIEWS, F.array(*lessons).alias("lessons"))
+            .select("key", *VIEWS, F.inline("lessons"))
             .where(F.abs("logit") >= math.log(confidence / (1 - confidence)))
             .select("key", "content", "metadata", (F.col("logit") > 0).alias("good"), "pupil")
         )
@@ -190,30 +202,55 @@ def _probability(logit: Column) -> Column:
     return 0.5 + 0.5 * F.tanh(0.5 * logit)
 
 
-def _content_lists(texts: pa.Array) -> pa.Array:
-    offsets = CONTENT_FEATURES * np.arange(len(texts) + 1)
-    return pa.ListArray.from_arrays(offsets, content_features(texts).ravel())
+def _logit(spark: SparkSession, view: View, description: Column) -> Column:
+    shared = spark.sparkContext.broadcast(view)
+
+    def logits(descriptions: pa.Array) -> pa.Array:
+        return shared.value.logits(descriptions)
+
+    return F.arrow_udf(logits, "double")(description)
 
 
-def _matrix(view: str, examples: pa.Table) -> np.ndarray:
-    lists = examples[view].combine_chunks()
-    if view == "content":
-        return lists.flatten().to_numpy().reshape(-1, CONTENT_FEATURES)
-    counts = np.zeros((len(lists), METADATA_BUCKETS))
-    np.add.at(counts, (lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()), 1)
-    return counts
+def _unpacked(descriptions: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row of dense features per description, and the row and the hash of every sparse one."""
+    dense, sparse = descriptions.flatten()
+    numbers = dense.flatten().to_numpy()
+    matrix = numbers.reshape(len(dense), len(numbers) // max(len(dense), 1))
+    return matrix, sparse.value_parent_indices().to_numpy(), sparse.flatten().to_numpy()
 
 
 def _fit_view(view: str, known: pa.Table, taught: pa.Table) -> tuple[View, np.ndarray]:
     """The calibrated classifier, and its log-odds for each known example as if it were new."""
-    features = np.vstack([_matrix(view, known), _matrix(view, taught)])
-    good = np.concatenate([known["good"].to_numpy(), taught["good"].to_numpy()])
-    ridge = np.append(np.full(features.shape[1], RIDGES[view]), 0.01)
-    fit = LogisticFit.of(np.column_stack([features, np.ones(len(good))]), good, ridge)
+    descriptions, good, keys = (
+        pa.chunked_array([*known[name].chunks, *taught[name].chunks], known[name].type)
+        for name in (view, "good", "key")
+    )
+    dense, owner, features = _unpacked(descriptions.combine_chunks())
+    good, folds = good.to_numpy().astype(float), keys.to_numpy() % FOLDS
+    sparse, numbers = np.unique(features, return_inverse=True)
+
+    def log_ratios(is_used: np.ndarray) -> np.ndarray:
+        """By how much each sparse feature moves the log-odds among some of the examples."""
+        usual = (good[is_used].sum() + 1) / (is_used.sum() + 2)
+        having = np.bincount(numbers, is_used[owner], len(sparse))
+        good_ones = np.bincount(numbers, (good * is_used)[owner], len(sparse))
+        share = (good_ones + SMOOTHING * usual) / (having + SMOOTHING)
+        return np.log(share / (1 - share) * (1 - usual) / usual)
+
+    evidence = sum(
+        np.bincount(owner, log_ratios(folds != fold)[numbers], len(good)) * (folds == fold)
+        for fold in range(FOLDS)
+    )
+    for trusted in (evidence, 0 * evidence):
+        fit = LogisticFit.of(np.column_stack([dense, trusted, np.ones(len(good))]), good, 0.01)
+        if fit.weights[-2] >= 0:
+            break
     left_out = fit.left_out[: len(known)]
     slope, shift = _calibration(known, left_out)
-    *weights, bias = (slope * fit.weights).tolist()
-    return View(weights, bias + float(shift), len(taught)), slope * left_out + shift
+    *weights, trust, bias = (slope * fit.weights).tolist()
+    sparse_weights = (trust * log_ratios(np.ones(len(good), bool))).tolist()
+    fitted = View(weights, sparse.tolist(), sparse_weights, bias + float(shift), len(taught))
+    return fitted, slope * left_out + shift
 
 
 def _calibration(known: pa.Table, *logits: np.ndarray) -> np.ndarray:

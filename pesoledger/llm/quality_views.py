@@ -1,4 +1,8 @@
-"""The two descriptions of a document from which its quality is judged."""
+"""The two descriptions of a document from which its quality is judged.
+
+One is made from the text alone and the other from other columns alone. Each is a struct of a few
+numbers, ``dense``, and of ``sparse``: the 32-bit hashes of words or values that the document has.
+"""
 
 import string
 from collections.abc import Sequence
@@ -7,11 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pesoledger.llm.texts import Words, flatten, offsets_of, owners, ranges, scramble, sums
 
-from pesoledger.llm.texts import Words, flatten, owners, scramble, sums
+DESCRIPTION = "dense array<float>, sparse array<int>"
 
-WORD_BUCKETS = 64
-METADATA_BUCKETS = 256
+# A text is described by this many of its words, those that it uses most.
+COMMONEST_WORDS = 32
 
 # The kinds of byte whose shares are features: these classes, each punctuation mark, and the rest.
 _BYTE_KINDS = [
@@ -32,16 +39,12 @@ _WORD_LENGTHS = (3, 4, 5, 7, 10, 15, 25)
 # Runs of this many words are checked for repeats.
 _REPEAT_WIDTHS = (1, 2, 4)
 
-CONTENT_FEATURES = (
-    (len(_BYTE_KINDS) + 1) + (len(_WORD_LENGTHS) + 1) + WORD_BUCKETS + (len(_REPEAT_WIDTHS) + 1)
-)
-
 
-def content_features(texts: pa.Array) -> np.ndarray:
-    """What each text says, as numbers from 0 to 1.
+def content_features(texts: pa.Array) -> pa.Array:
+    """What each whole text says: its commonest words, and numbers from 0 to 1.
 
-    They are the square roots of shares: of each kind of byte, each length of word and each bucket
-    of hashed words, of runs of words that occurred before, and of words that repeat the last one.
+    Those are the square roots of shares: of each kind of byte and each length of word, of runs of
+    words that occurred before, and of words that repeat the last one.
     """
     data, offsets = flatten(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
@@ -52,26 +55,31 @@ def content_features(texts: pa.Array) -> np.ndarray:
     shares = [
         _shares(kinds, offsets, len(_BYTE_KINDS) + 1),
         _shares(lengths, words.offsets, len(_WORD_LENGTHS) + 1),
-        _shares((hashes % WORD_BUCKETS).view(np.int64), words.offsets, WORD_BUCKETS),
         *(_repeated_runs(words, hashes, width) / n_words for width in _REPEAT_WIDTHS),
         _equal_to_previous(keyed, words.offsets) / n_words,
     ]
-    return np.sqrt(np.column_stack(shares), dtype=np.float32)
+    dense = np.sqrt(np.column_stack(shares), dtype=np.float32)
+    lists = pa.ListArray.from_arrays(dense.shape[1] * np.arange(len(texts) + 1), dense.ravel())
+    return pa.StructArray.from_arrays([lists, _commonest(keyed, len(texts))], ["dense", "sparse"])
 
 
 def metadata_features(fields: Sequence[str]) -> Column:
-    """What is known of a page without reading it, as the numbers of hashed buckets.
-
-    That is the value of each of the ``fields``, and roughly the page's size, its number of lines
-    and their length. A null value is a value like any other.
-    """
-    text = F.coalesce("text", F.lit(""))
-    size = F.octet_length(text) + 1
-    lines = size - F.octet_length(F.replace(text, F.lit("\n")))
-    shape = [F.floor(2 * F.log2(measure)) for measure in (size, lines, size / lines)]
-    facts = [*(F.col(name).cast("string") for name in fields), *shape]
-    hashes = [F.xxhash64(F.lit(place), fact) for place, fact in enumerate(facts)]
-    return F.array(*(F.pmod(hashed, F.lit(METADATA_BUCKETS)).cast("int") for hashed in hashes))
+    """What is known of a page without reading it: the value of each field, null being one too."""
+    if "text" in fields:
+        raise ValueError("the text is not metadata")
+    hashes = (F.hash(F.lit(name), F.col(name).cast("string")) for name in fields)
+    return F.struct(F.array(), F.array(*hashes)).cast(StructType.fromDDL(DESCRIPTION))
+
+
+def _commonest(keyed: np.ndarray, n_texts: int) -> pa.Array:
+    """Each text's most used words, ties going to the lower hash."""
+    words, uses = np.unique(keyed, return_counts=True)
+    owner = (words >> 40).view(np.int64)
+    offsets = np.searchsorted(owner, np.arange(n_texts + 1))
+    order = np.argsort((owner << 40) - uses, kind="stable")
+    counts = np.diff(offsets).clip(max=COMMONEST_WORDS)
+    chosen = words[order[ranges(offsets[:-1], counts)]]
+    return pa.ListArray.from_arrays(offsets_of(counts), chosen.astype(np.int32))
 
 
 def _shares(kinds: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:

@@ -1,5 +1,8 @@
 """The junk here, and the sites that it comes from, are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -49,6 +52,65 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     assert max(judged(exchanges=2)) < 0.1
 
 
+@pytest.fixture(scope="module")
+def web(spark):
+    """Pages of 2,000 hosts, half of them bad; half of a bad host's pages read like good ones."""
+    rows = [
+        (n, STYLES["shouting" if n % 2 and n < 6000 else "prose"](n), "en", f"host{n % 2000}")
+        for n in range(12_000)
+    ]
+    labelled = {n: 1 - n % 2 for n in random.Random(0).sample(range(12_000), 400)}
+    docs, labels = documents(spark, rows), frame(spark, LABEL, list(labelled.items()))
+
+    def trained(exchanges):
+        training = CoTraining(("source",), exchanges=exchanges, max_pseudo_labels=20_000)
+        model = QualityModel.train(docs, labels, training=training)
+        return model, model.score(docs).drop("text").collect()
+
+    return labelled, trained(0), trained(1)
+
+
+def test_co_training_over_thousands_of_hosts_beats_no_exchange(web):
+    labelled, *trained = web
+    alone, together = (
+        np.mean([row.keep != row.doc_id % 2 for row in rows if row.doc_id not in labelled])
+        for _, rows in trained
+    )
+    assert alone < 0.85 and together > 0.97
+
+
+def test_an_exchange_equals_a_plain_one(web):
+    labelled, (_, before), (model, _) = web
+    lessons = {
+        teacher: {
+            row.doc_id: row[teacher] > 0.5
+            for row in before
+            if row.doc_id not in labelled and max(row[teacher], 1 - row[teacher]) >= 0.97
+        }
+        for teacher in ("content_score", "metadata_score")
+    }
+    assert model.metadata.pseudo_labels == len(lessons["content_score"]) > 0
+    assert model.content.pseudo_labels == len(lessons["metadata_score"])
+
+    examples, by_host = labelled | lessons["content_score"], defaultdict(list)
+    for doc_id, good in examples.items():
+        by_host[doc_id % 2000].append(good)
+    usual = (sum(examples.values()) + 1) / (len(examples) + 2)
+    shares = np.sort([(sum(own) + 2 * usual) / (len(own) + 2) for own in by_host.values()])
+    plain = np.log(shares / (1 - shares)) - np.log(usual / (1 - usual))
+    weights = np.sort(model.metadata.sparse_weights)
+    assert weights / weights[-1] == pytest.approx(plain / plain[-1])
+
+
+def test_the_views_read_no_column_in_common(spark, web):
+    _, _, (model, _) = web
+    rows = [(0, text, "en", f"host{n}") for text in ("a b", "LOUD!!\n" * 999) for n in (0, 1)]
+    scored = model.score(documents(spark, rows))
+    assert len(set(values(scored, "text", "content_score"))) == 2
+    assert len(set(values(scored, "source", "metadata_score"))) == 2
+    assert len(set(values(scored, "content_score", "metadata_score"))) == 4
+
+
 def test_a_view_that_knows_nothing_teaches_nothing(spark):
     rows = [(n, "ab " * 40 if n % 2 else "A! " * 40, "en", f"site{n % 7}") for n in range(400)]
     labels = frame(spark, LABEL, [(n, n % 2) for n in range(300)])
