@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import Period
+from pesoledger.sources.catalog import quoted
 from pesoledger.sources.conformity import Declared
 from pesoledger.sources.extracts import catalog_name, file_location
 from pesoledger.sources.files import Files
 from pesoledger.sources.footers import IDENTITY, Listing, is_among_files
+from pesoledger.sources.guards import files_behind, guarded_columns
 from pesoledger.sources.register import FileRegister, overlaps
 from pesoledger.sources.schemas import SCHEMAS, SchemaMismatch
 from pesoledger.sources.warehouse import Warehouse
@@ -69,12 +71,12 @@ class Arrivals:
         Only the files whose registered range overlaps the period are opened.
         """
         wanted = self.register().where(F.col("problem").isNull() & overlaps(time, period))
-        schema = SCHEMAS[self.extract]
+        columns = map(F.expr, guarded_columns(self.extract, SCHEMAS[self.extract]))
         return (
-            self.warehouse.spark.read.schema(schema)
-            .parquet(self._location)
-            .where(is_among_files(wanted) & period.holds(time))
-            .select(*schema.names, self._delivery(F.expr(IDENTITY["uri"])).alias("delivery"))
+            self.warehouse.spark.table(quoted(files_behind(self.view)))
+            .where(is_among_files(wanted))
+            .select(*columns, self._delivery(F.expr(IDENTITY["uri"])).alias("delivery"))
+            .where(period.holds(time))
         )
 
     @property

@@ -26,17 +26,19 @@ _ABSENT = {
 }
 
 
+def files_behind(view: str) -> str:
+    """The name of the table with defaults that a guarded view reads. It is not for readers."""
+    return f"{view}_files"
+
+
 def absence_marks(schema: StructType) -> dict[str, str]:
     """The SQL default with which to register each column that can be guarded."""
     kinds = {field.name: field.dataType.simpleString() for field in schema}
     return {name: _ABSENT[kind] for name, kind in kinds.items() if kind in _ABSENT}
 
 
-def guarded_query(extract: str, schema: StructType, rejected: Sequence[Row] = ()) -> str:
-    """SQL for the rows of ``{files}``, a table with those defaults, less the ``rejected`` files.
-
-    A rejected file is never opened. Once it is replaced by another of its name, that one is read.
-    """
+def guarded_columns(extract: str, schema: StructType) -> list[str]:
+    """SQL for each column of a table with those defaults, failing where it is missing."""
     columns, marks = [], absence_marks(schema)
     for name in schema.names:
         value = column = identifier(name)
@@ -44,7 +46,15 @@ def guarded_query(extract: str, schema: StructType, rejected: Sequence[Row] = ()
             complaint = f"{literal(f'{extract}.{name} is missing in ')} || {IDENTITY['uri']}"
             value = f"if({column} = {marks[name]}, raise_error({complaint}), {column})"
         columns.append(f"{value} AS {column}")
-    query = f"SELECT {', '.join(columns)} FROM {{files}}"
+    return columns
+
+
+def guarded_query(extract: str, schema: StructType, rejected: Sequence[Row] = ()) -> str:
+    """SQL for the guarded rows of the table ``{files}``, less the ``rejected`` files.
+
+    A rejected file is never opened. Once it is replaced by another of its name, that one is read.
+    """
+    query = f"SELECT {', '.join(guarded_columns(extract, schema))} FROM {{files}}"
     if not rejected:
         return query
     # The size is compared first, because Spark repeats the test for every row that it does read.

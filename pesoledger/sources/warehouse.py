@@ -15,7 +15,7 @@ from pesoledger.sources.catalog import identifier, quoted
 from pesoledger.sources.conformity import Declared
 from pesoledger.sources.extracts import catalog_name, check_extract, file_location, read_extract
 from pesoledger.sources.files import Files, without_wildcards
-from pesoledger.sources.guards import absence_marks, guarded_query
+from pesoledger.sources.guards import absence_marks, files_behind, guarded_query
 from pesoledger.sources.names import PUBLIC, cost_based_session
 from pesoledger.sources.schemas import LONG, TEXT, TIME, record
 from pesoledger.sources.scratch import new_scratch_folder
@@ -164,7 +164,7 @@ class Warehouse:
         register: str = "",
     ) -> None:
         """Define ``view`` as an extract's files, but for those that its register has rejected."""
-        files = self._refreshed(f"{view}_files")
+        files = self._refreshed(files_behind(view))
         catalog.define_table(
             self.spark,
             files,

@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pesoledger.functions.dates import Period
 from pesoledger.jobs import JOBS, check_sql
 from pesoledger.plans.engagement_intake import engagement_intake
+from pesoledger.reports.lookups import BY_DUE_DATE
 from pesoledger.sources import arrivals, footers
 from pesoledger.sources.catalog import describe, read_current
 from pesoledger.sources.conformity import fields_of
@@ -23,7 +24,7 @@ from pesoledger.sources.schemas import SchemaMismatch
 from tests.awkward import awkward_tables
 from tests.cases import CODES, worker
 from tests.stopping import Stopped, stopping
-from tests.support import add_file, assert_same_as_sql, files_opened, keyed, values
+from tests.support import add_file, assert_same_as_sql, files_opened, keyed, rows_scanned, values
 
 APRIL = Period.month(2024, 4)
 
@@ -135,7 +136,7 @@ def test_a_footer_gives_the_types_that_spark_would(spark, tmp_path):
 @pytest.mark.parametrize("months", [range(3, 8), range(1, 13)], ids=["few files", "many files"])
 def test_the_monthly_summary_opens_only_the_files_that_overlap_april(spark, monthly, reach, months):
     data_dir, job = monthly(months), JOBS["monthly_fee_summary"]
-    Path(data_dir, "asesoria.parquet", "still uploading.parquet").touch()
+    Path(data_dir, "asesoria.parquet", "still uploading").touch()
     check_extract(spark, reach(data_dir), "asesoria")
     with files_opened(spark) as opened:
         summary = job(spark, reach(data_dir))
@@ -193,6 +194,21 @@ def test_a_view_fails_on_a_late_file_that_lacks_a_column(
         spark.newSession().table(view).collect()
 
 
+def test_a_guarded_view_over_partition_folders_still_skips_them(spark, sample, tmp_path, warehouse):
+    data_dir, job = tmp_path / "the año 100%", JOBS["late_fines"]
+    loans = BY_DUE_DATE.arrange(read_extract(spark, sample, "prestamo"))
+    loans.write.parquet(f"{data_dir}/prestamo.parquet", partitionBy=BY_DUE_DATE.folder_column)
+    for table, folders in {"cliente": "carreraid", "libro": None, "catalogo": "tabla"}.items():
+        rows = read_extract(spark, sample, table)
+        rows.write.parquet(f"{data_dir}/{table}.parquet", partitionBy=folders)
+    job(spark, str(data_dir), warehouse=warehouse)
+    fines = read_current(spark.newSession(), "public.late_fines")
+    assert assert_same_as_sql(fines.orderBy("prestamoid"), check_sql(job), sample) > 0
+    with rows_scanned(spark) as scanned:
+        fines.collect()
+    assert max(scanned) < 0.3 * loans.count()
+
+
 def test_an_intake_rejects_a_file_until_it_is_mended(spark, monthly, warehouse, footers_read):
     def shown():
         return values(read_current(reader, "public.company_loyalty"), "engagements")

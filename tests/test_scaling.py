@@ -140,8 +140,7 @@ def test_a_monthly_report_skips_the_other_months_of_a_laid_out_extract(spark, sa
     read_extract(spark, sample, "trabajador").write.parquet(f"{tmp_path}/trabajador.parquet")
 
     march = engagements_ended(spark, str(tmp_path), Period.month(2024, 3))
-    undated = arranged.where("fin_asesoria IS NULL")
-    assert scanned_rows(march) == march.count() + undated.count() < 0.1 * arranged.count()
+    assert scanned_rows(march) == march.count() < 0.1 * arranged.count()
     for name in ("fees_before_raise", "engagement_surrogate_keys", "stream_monthly_fees"):
         assert_same_as_sql(JOBS[name](spark, str(tmp_path)), check_sql(JOBS[name]), sample)
 
