@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from pesoledger.llm.tallies import count_keys, most_common, sum_prices
 from pesoledger.llm.texts import Words, byte_grams
+from pesoledger.operators.skew import join_parent
 from pesoledger.sources.files import Files
-from pesoledger.sources.scratch import new_scratch_folder
+from pesoledger.sources.scratch import materialised, new_scratch_folder
 
 # No UTF-8 text holds this byte, so it can stand for what precedes a text and for its end.
 BOUNDARY = b"\xff"
@@ -57,17 +58,20 @@ class PpmModel:
     ) -> Self:
         """Count every byte of every row into a trie, which is stored in the new ``folder``.
 
-        Repeated rows count each time. A model of no rows finds all bytes equally likely.
+        Repeated rows count each time. A model of no rows finds all bytes equally likely. Without a
+        ``folder``, the model lasts until the application ends.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be 0 to {MAX_ORDER}, not {order}")
-        spark = docs.sparkSession
+        spark, is_scratch = docs.sparkSession, not folder
         folder = folder or new_scratch_folder(spark)
         grams = count_keys(docs, partial(_grams, order, by_words), "long")
         levels = [_nodes(grams, depth, order) for depth in range(order + 1)]
         reduce(DataFrame.union, levels).write.parquet(f"{folder}/trie", partitionBy="depth")
         settings = {"order": order, "by_words": by_words}
         Files(spark, folder).create_json(f"{folder}/settings.json", settings)
+        if is_scratch:
+            Files(spark, folder).remove_at_exit(folder)
         return cls.load(spark, folder)
 
     @classmethod
@@ -97,7 +101,8 @@ class PpmModel:
     def price(self, grams: DataFrame) -> DataFrame:
         """Walk each ``key``, a context and a byte, up the trie to its ``log10_p``.
 
-        It is ``known`` if the longest context predicts it.
+        It is ``known`` if the longest context predicts it. A gram leaves the walk once it is coded,
+        and the many that meet in a short context are spread over tasks.
         """
         walk = grams.select(
             "key",
@@ -105,10 +110,23 @@ class PpmModel:
             F.lit(None).cast("int").alias("coded_at"),
             F.array().cast("array<int>").alias("excluded"),
         )
+        coded = []
         for depth in range(self.order, -1, -1):
             nodes = self.trie.where(F.col("depth") == depth).drop("depth")
-            # The top two levels have at most 257 nodes of 256 counts, whatever the corpus.
-            walk = _visit(walk, F.broadcast(nodes) if depth <= 1 else nodes, depth)
+            at_node = walk.withColumn("context", _context(depth))
+            if depth <= 1:
+                # These levels have at most 257 nodes of 256 counts, whatever the corpus.
+                walk = _visit(at_node.join(F.broadcast(nodes), "context", "left"), depth)
+                continue
+            if depth == self.order:
+                # No more than 256 different grams have the same longest context.
+                met = at_node.join(nodes, "context", "left")
+            else:
+                met = join_parent(at_node, nodes, "context", "left", spread_by=["key"])
+            visited = materialised(_visit(met, depth))
+            coded.append(visited.where(F.col("coded_at").isNotNull()))
+            walk = visited.where(F.col("coded_at").isNull())
+        walk = reduce(DataFrame.union, coded, walk)
         unseen = F.when(F.col("coded_at").isNull(), 256 - F.size("excluded")).otherwise(1)
         return walk.select(
             "key",
@@ -159,15 +177,11 @@ def _symbol_chance(count: Column, total: Column) -> Column:
     return (count - 0.5) / total
 
 
-def _visit(walk: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
-    """Let the nodes of one depth code each gram that is still open, or charge it an escape."""
+def _visit(met: DataFrame, depth: int) -> DataFrame:
+    """Let its node's ``counts`` code each gram that is still open, or charge it an escape."""
     counts, offered = F.col("counts"), F.col("offered")
     allowed = F.map_filter(counts, lambda symbol, _: ~F.array_contains("excluded", symbol))
-    met = (
-        walk.withColumn("context", _context(depth))
-        .join(nodes, "context", "left")
-        .withColumn("offered", F.when(F.col("coded_at").isNull(), allowed))
-    )
+    met = met.withColumn("offered", F.when(F.col("coded_at").isNull(), allowed))
     count, total = F.try_element_at(offered, _symbol()), _total(offered)
     step = (
         F.when(count.isNotNull(), _symbol_chance(count, total))
@@ -180,5 +194,5 @@ def _visit(walk: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
         "key",
         (F.col("chance") * step).alias("chance"),
         F.when(count.isNotNull(), depth).otherwise(F.col("coded_at")).alias("coded_at"),
-        excluded.alias("excluded"),
+        F.when(count.isNull(), excluded).alias("excluded"),
     )

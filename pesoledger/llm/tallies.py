@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pesoledger.llm.texts import slices, sums
+from pesoledger.llm.texts import owners, slices, sums
 from pesoledger.llm.workers import per_text, prepare_workers, whole_text
 from pesoledger.operators.skew import join_parent
 from pesoledger.sources.scratch import materialised
@@ -52,6 +52,9 @@ def count_keys(docs: DataFrame, keys_of: Keys, kind: str) -> DataFrame:
                     yield from held[0].to_batches(2**16)
                     held = [layout.empty_table()]
         yield from merged(held).to_batches(2**16)
+        # The worker stays alive beside those of later steps, and Arrow would keep all it has used.
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, schema)
     return materialised(partial.groupBy("key").agg(F.sum("count").alias("count")))
@@ -81,19 +84,22 @@ def sum_prices(docs: DataFrame, keys_of: Keys, common: DataFrame, price: Pricing
     looked_up = per_text(
         spark,
         lambda texts: prices.value.totals(*keys_of(texts)),
-        f"n_keys long, n_known long, log10_p double, rare array<{kind}>",
+        f"n_keys long, n_known long, log10_p double, rare array<struct<key {kind}, uses long>>",
     )
     partial = materialised(
         docs.select("doc_id", looked_up.alias("sums")).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"
         )
     )
-    uses = partial.select("row", F.explode("rare").alias("key"))
+    uses = partial.select("row", F.inline("rare"))
     priced = price(uses.select("key").distinct()).select("key", "log10_p", "known")
     rest = (
         join_parent(uses, priced, "key", spread_by=["row"])
         .groupBy("row")
-        .agg(F.count_if("known").alias("more_known"), F.sum("log10_p").alias("more_log10_p"))
+        .agg(
+            F.sum(F.when(F.col("known"), F.col("uses"))).alias("more_known"),
+            F.sum(F.col("uses") * F.col("log10_p")).alias("more_log10_p"),
+        )
     )
     return partial.join(rest, "row", "left").select(
         "doc_id",
@@ -118,7 +124,7 @@ class _PriceList:
             "n_keys": np.diff(offsets),
             "n_known": sums(self._known[found], offsets, np.int64),
             "log10_p": sums(self._log10_p[found], offsets),
-            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, offsets), keys.take(rare)),
+            "rare": _uses_per_text(keys.take(rare), np.searchsorted(rare, offsets)),
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -132,6 +138,15 @@ class _PriceList:
         return distinct[coded.indices.to_numpy()]
 
 
+def _uses_per_text(keys: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """For each text, a list of its different keys with how often it has each."""
+    coded = keys.dictionary_encode()
+    cells, uses = np.unique(owners(offsets) << 32 | coded.indices.to_numpy(), return_counts=True)
+    entries = pa.record_batch({"key": coded.dictionary.take(cells % 2**32), "uses": uses})
+    bounds = np.searchsorted(cells >> 32, np.arange(len(offsets)))
+    return pa.ListArray.from_arrays(bounds, entries.to_struct_array())
+
+
 def _value_counts(keys: pa.Array) -> list:
     if pa.types.is_integer(keys.type):
         return list(np.unique(keys.to_numpy(), return_counts=True))

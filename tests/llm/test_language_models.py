@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from importlib.resources import files
 
 import duckdb
@@ -127,7 +128,7 @@ def test_only_the_commonest_keys_that_fit_are_broadcast(spark):
     ]
 
 
-def test_the_sample_corpus_against_sql(spark, sample):
+def test_the_sample_corpus_against_sql_and_the_textbook_coder(spark, sample):
     docs = pq.read_table(f"{sample}/documents.parquet")
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in docs["doc_id"].to_pylist()]
     with duckdb.connect() as connection:
@@ -142,3 +143,9 @@ def test_the_sample_corpus_against_sql(spark, sample):
         scored.groupBy("held_out").avg("bits_per_symbol"), "held_out", "avg(bits_per_symbol)"
     )
     assert bits[False] < bits[True] < 3
+
+    texts = [b" ".join(words_of(text)) for text in docs["text"].to_pylist()]
+    textbook = TextbookPpm([text for text, unseen in zip(texts, held_out) if not unseen], 5)
+    textbook.chance = cache(textbook.chance)
+    coded = list(zip(docs["doc_id"].to_pylist(), map(textbook.score, texts)))
+    assert ordered(values(scored, "doc_id", "score")) == nearly(coded)
