@@ -1,12 +1,15 @@
 """The corpus here, with its junk and its leaked test item, is made up for the tests."""
 
+import shutil
 from functools import partial
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pesoledger.llm.chunks import read_tokenizer
+from pesoledger.llm.language import LanguageModel
 from pesoledger.llm.queries import BYTE_TOKENIZER
 from pesoledger.sources.scratch import materialised
 from tests.llm.support import documents, odd_rows, prose, with_clashes
@@ -65,8 +68,41 @@ def test_a_stopped_run_is_resumed_and_encodes_the_clean_documents(spark, corpus,
     encoded = keyed(run(corpus), "doc_id", "ids", "decodes")
     assert encoded == {doc_id: (library.encode(text).ids, True) for doc_id, text, *_ in CLEAN}
     assert len(list(tmp_path.glob("*/v*"))) == len(corpus_pipeline.STAGES)
-    with pytest.raises(ValueError, match="another corpus"):
-        run(f"{corpus}/.")
+
+
+def test_a_rerun_redoes_just_the_stages_whose_inputs_changed(spark, corpus, tmp_path):
+    def run():
+        found = set(values(corpus_pipeline.run(spark, copy, work_dir=str(work)), "doc_id"))
+        return found, [len(list(work.glob(f"{name}/v*"))) for name in PLANTED]
+
+    copy, work = shutil.copytree(corpus, str(tmp_path / "corpus")), tmp_path / "work"
+    clean = {row[0] for row in CLEAN}
+    assert run() == run() == (clean, [1, 1, 1, 1, 1])
+    item = frame(spark, "item_id long, text string", [(2, CLEAN[5][1][:200])])
+    item.write.parquet(f"{copy}/benchmark.parquet", "append")
+    assert run() == (clean - {CLEAN[5][0]}, [1, 1, 1, 2, 2])
+    more = documents(spark, [(900, prose(900, 400, ALPHABETS["north"]), "north", "site")])
+    more.write.parquet(f"{copy}/documents.parquet", "append")
+    assert run() == (clean - {CLEAN[5][0]} | {900}, [2, 2, 2, 3, 3])
+
+
+def test_a_run_without_a_work_folder_keeps_only_its_result(spark, corpus):
+    (file, *_) = corpus_pipeline.run(spark, corpus).inputFiles()
+    folder = Path(file.removeprefix("file://")).parents[2]
+    assert [stage.name for stage in folder.iterdir()] == ["bpe_encoding"]
+
+
+def test_a_corpus_without_languages_is_kept_or_judged_by_a_stored_model(spark, tmp_path):
+    def dropped():
+        kept = corpus_pipeline.keep_identified_languages(spark, unlabelled, str(tmp_path))
+        return {row[0] for row in ROWS} - set(values(kept, "doc_id"))
+
+    unlabelled = documents(spark, [row[:2] for row in ROWS])
+    with pytest.warns(UserWarning, match="languages are not checked"):
+        assert dropped() == {400, 401}
+    model = LanguageModel.train(documents(spark, CLEAN))
+    model.save(spark, str(tmp_path / corpus_pipeline.LANGUAGE_MODEL))
+    assert dropped() == {400, 401, 402}
 
 
 @pytest.mark.parametrize("rows", [[], [*ROWS, *odd_rows(60_000)]], ids=["empty", "odd"])
