@@ -11,6 +11,7 @@ from pesoledger.operators.bands import magnitude_sql, only_value_sql, stretches_
 from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.key_filter import KeyFilter, filters_for
 from pesoledger.operators.skew import fits_broadcast, hot_keys_of, salt_count
+from pesoledger.plans.overlapping import side_by_side
 from pesoledger.reports.loans import RETURNED_LATE
 from pesoledger.sources.catalog import quoted
 from pesoledger.sources.date_keys import period_condition
@@ -53,21 +54,18 @@ class _ParentJoin:
 
     def clause(self, name: str, parent: str, parent_key: str, columns: str) -> str:
         """The SQL that joins these ``columns`` of the parent to the relation ``late``."""
-        wanted = "true"
+        selected, rows = f"{parent_key} AS {name}_key, {columns}", parent
+        same = f"{name}_key = {self.key}"
         if self.known:
             built = self.known.query("late", f"bigint({self.key})")
-            wanted = self.known.admits(f"({built})", f"bigint({parent_key})")
-        return f"""JOIN (
-        SELECT {parent_key} AS {name}_key, {columns},
-            explode(sequence(0, {self._pieces(parent_key)} - 1)) AS {name}_piece
-        FROM {parent}
-        WHERE {wanted}
-    ) ON {name}_key = {self.key}
-        AND {name}_piece = pmod(hash(prestamoid), {self._pieces(self.key)})"""
+            rows += f" WHERE {self.known.admits(f'({built})', f'bigint({parent_key})')}"
+        if self.hot:
+            selected += f", explode(sequence(0, {self._pieces(parent_key)} - 1)) AS {name}_piece"
+            same += f" AND {name}_piece = pmod(hash(prestamoid), {self._pieces(self.key)})"
+        return f"JOIN (SELECT {selected} FROM {rows}) ON {same}"
 
     def _pieces(self, column: str) -> str:
-        listed = ", ".join(f"{value:d}" for value in self.hot)
-        return f"if({column} IN ({listed}), {self.salts}, 1)" if listed else "1"
+        return f"if({column} IN ({', '.join(f'{value:d}' for value in self.hot)}), {self.salts}, 1)"
 
 
 def fines_query(relations: Mapping[str, DataFrame], columns: str, is_due: str = "true") -> str:
@@ -121,7 +119,8 @@ def publish_fines(warehouse: Warehouse, names: dict[str, str], due: Period) -> s
     keys. Whatever arrives later is shown all the same, with Spark's own splitting of skewed joins.
     """
     read = {relation: names[relation] for relation in ("prestamo", *LOOKED_UP)}
-    relations = {relation: warehouse.spark.table(quoted(name)) for relation, name in read.items()}
+    spark = warehouse.spark
+    relations = side_by_side(spark, lambda relation: spark.table(quoted(read[relation])), read)
     is_due = period_condition(relations["prestamo"].columns, "fecha_termino", due)
     query = fines_query(relations, VIEW_COLUMNS, is_due)
     return warehouse.publish(FINES_VIEW, warehouse.create_view(FINES_VIEW, query, **read))

@@ -11,13 +11,6 @@ from pesoledger.sources.catalog import quoted, read_current
 
 PUBLIC = "public"
 
-_COST_BASED = (
-    "spark.sql.cbo.enabled",
-    "spark.sql.cbo.joinReorder.enabled",
-    # Without histograms, one date in the year 9999 would make every real year look empty.
-    "spark.sql.statistics.histogram.enabled",
-)
-
 
 def publish_private(spark: SparkSession, name: str, target: str) -> None:
     """Let this session read ``target`` as ``name``, replacing any earlier meaning."""
@@ -36,8 +29,8 @@ def reader_session(spark: SparkSession) -> SparkSession:
 def cost_based_session(spark: SparkSession) -> SparkSession:
     """A reader's session that estimates sizes, and chooses joins, by the tables' statistics."""
     reader = reader_session(spark)
-    for setting in _COST_BASED:
-        reader.conf.set(setting, True)
+    reader.conf.set("spark.sql.cbo.enabled", True)
+    reader.conf.set("spark.sql.cbo.joinReorder.enabled", True)
     return reader
 
 

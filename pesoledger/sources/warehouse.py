@@ -8,7 +8,7 @@ from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DateType
 
 from pesoledger.sources import catalog
 from pesoledger.sources.catalog import identifier, quoted
@@ -16,7 +16,7 @@ from pesoledger.sources.conformity import Declared
 from pesoledger.sources.extracts import catalog_name, check_extract, file_location, read_extract
 from pesoledger.sources.files import Files, without_wildcards
 from pesoledger.sources.guards import absence_marks, files_behind, guarded_query
-from pesoledger.sources.names import PUBLIC, cost_based_session
+from pesoledger.sources.names import PUBLIC, reader_session
 from pesoledger.sources.schemas import LONG, TEXT, TIME, record
 from pesoledger.sources.scratch import new_scratch_folder
 from pesoledger.sources.tables import StoredTable
@@ -99,19 +99,21 @@ class Warehouse:
         return self.read(name)
 
     def analyse(self, name: str) -> None:
-        """Record a rebuilt table's row count, column statistics and histograms in the catalog.
+        """Record a rebuilt table's row count and column statistics, for a ``cost_based_session``.
 
-        A ``cost_based_session`` plans with them. Zoneless times are left out, as Spark 4.1 fails on
-        a filter over one that has statistics; their date keys stand in for them.
+        Zoneless times are left out, as Spark 4.1 fails on a filter over one that has statistics.
+        Their date keys stand in for them, and alone are worth the cost of a histogram: without it,
+        one date in the year 9999 would make every real year look empty.
         """
-        table = quoted(self.qualified(name))
-        columns = ", ".join(
-            identifier(column.name)
-            for column in self.table(name).schema
-            if isinstance(column.dataType, AtomicType) and column.dataType != TIME
-        )
-        statement = f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {columns}"
-        cost_based_session(self.spark).sql(statement)
+        table, schema = quoted(self.qualified(name)), self.table(name).schema
+        plain = [column for column in schema if isinstance(column.dataType, AtomicType)]
+        dates = [column.name for column in plain if column.dataType == DateType()]
+        others = [column.name for column in plain if column.dataType not in (DateType(), TIME)]
+        session = reader_session(self.spark)
+        for columns in filter(None, (others, dates)):
+            session.conf.set("spark.sql.statistics.histogram.enabled", columns is dates)
+            listed = ", ".join(map(identifier, columns))
+            session.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {listed}")
         self.spark.catalog.refreshTable(table)
 
     def report_leftovers(self, name: str) -> None:
