@@ -12,6 +12,7 @@ it are labelled. The sum of those weights joins its dense features in a logistic
 
 import dataclasses
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -22,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pesoledger.llm.fitting import LogisticFit, bounded_sample, softened
 from pesoledger.llm.quality_views import DESCRIPTION, content_features, metadata_features
@@ -171,11 +173,16 @@ class QualityModel:
         return cls(list(fields), content, metadata, blend.tolist(), loss)
 
     def _scores(self, spark: SparkSession) -> dict[str, Column]:
-        view = spark.sparkContext.broadcast(self.content)
-        content = per_text(
-            spark, lambda texts: view.value.logits(content_features(texts)), "double"
-        )
-        metadata = _logit(spark, self.metadata, metadata_features(self.metadata_fields))
+        model = spark.sparkContext.broadcast(self)
+
+        def by_content(texts: pa.Array) -> pa.Array:
+            return model.value.content.logits(content_features(texts))
+
+        def by_metadata(descriptions: pa.Array) -> pa.Array:
+            return model.value.metadata.logits(descriptions)
+
+        content = per_text(spark, by_content, "double")
+        metadata = F.arrow_udf(by_metadata, "double")(metadata_features(self.metadata_fields))
         combined = self.blend[0] * content + self.blend[1] * metadata + self.blend[2]
         return {
             "content_score": _probability(content),
@@ -185,30 +192,24 @@ class QualityModel:
 
     def _confident(self, unlabelled: DataFrame, confidence: float) -> DataFrame:
         """Documents with the label that one view is confident of, and the other as ``pupil``."""
-        spark = unlabelled.sparkSession
-        lessons = [
-            F.struct(F.lit(pupil).alias("pupil"), _logit(spark, view, F.col(name)).alias("logit"))
-            for view, name, pupil in zip((self.content, self.metadata), VIEWS, reversed(VIEWS))
-        ]
-        return (
-            unlabelled.select("key", *VIEWS, F.array(*lessons).alias("lessons"))
-            .select("key", *VIEWS, F.inline("lessons"))
-            .where(F.abs("logit") >= math.log(confidence / (1 - confidence)))
-            .select("key", "content", "metadata", (F.col("logit") > 0).alias("good"), "pupil")
-        )
+        model = unlabelled.sparkSession.sparkContext.broadcast(self)
+        least = math.log(confidence / (1 - confidence))
 
+        def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for teacher, pupil in zip(VIEWS, reversed(VIEWS)):
+                    logits = getattr(model.value, teacher).logits(batch[teacher])
+                    judged = batch.append_column("good", pc.greater(logits, 0))
+                    sure = judged.filter(pc.greater_equal(pc.abs(logits), least))
+                    yield sure.append_column("pupil", pa.repeat(pupil, len(sure)))
 
-def _probability(logit: Column) -> Column:
-    return 0.5 + 0.5 * F.tanh(0.5 * logit)
-
-
-def _logit(spark: SparkSession, view: View, description: Column) -> Column:
-    shared = spark.sparkContext.broadcast(view)
+        described = unlabelled.select("key", *VIEWS)
+        added = StructType.fromDDL("good boolean, pupil string")
+        return described.mapInArrow(offers, StructType([*described.schema, *added]))
 
-    def logits(descriptions: pa.Array) -> pa.Array:
-        return shared.value.logits(descriptions)
 
-    return F.arrow_udf(logits, "double")(description)
+def _probability(logit: Column) -> Column:
+    return 0.5 + 0.5 * F.tanh(0.5 * logit)
 
 
 def _unpacked(descriptions: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
