@@ -5,6 +5,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pesoledger.operators.key_filter import KeyFilter
+from pesoledger.sources.scratch import materialised
+
 
 def row_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or used for several texts."""
@@ -14,15 +17,32 @@ def row_key() -> Column:
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row for each ``row_key`` in the only column of ``keys``."""
     key, place = f"key_{uuid4().hex}", f"place_{uuid4().hex}"
+    listed = keys.toDF(key).withColumn("stays", F.lit(True))
+    counted = docs.groupBy(row_key().alias(key)).count().join(listed, key, "left")
+    affected = materialised(counted.where(F.col("stays").isNull() | (F.col("count") > 1)))
+    clear, doubtful = _sifted(docs, affected, key)
     # Spark applies this limit before the shuffle too, so a much repeated row makes no hot key.
-    numbered = docs.withColumn(key, row_key()).withColumn(
-        place, F.row_number().over(Window.partitionBy(key).orderBy(key))
-    )
-    once = numbered.where(F.col(place) == 1)
-    return once.join(keys.toDF(key), key, "left_semi").drop(key, place)
+    numbered = doubtful.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    dropped = affected.where(F.col("stays").isNull())
+    staying = numbered.where(F.col(place) == 1).join(dropped, key, "left_anti")
+    return clear.union(staying.drop(key, place))
 
 
 def leave_out(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose ``row_key`` is not in the only column of ``keys``."""
     key = f"key_{uuid4().hex}"
-    return docs.withColumn(key, row_key()).join(keys.toDF(key), key, "left_anti").drop(key)
+    clear, doubtful = _sifted(docs, keys.toDF(key), key)
+    return clear.union(doubtful.join(keys.toDF(key), key, "left_anti").drop(key))
+
+
+def _sifted(docs: DataFrame, affected: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are surely not among the affected, and the others with their ``key``.
+
+    A Bloom filter tells them apart, so that only the latter's texts need a shuffle. If there are
+    too many keys for a filter of bounded size, all rows are in doubt.
+    """
+    keyed, flag = docs.withColumn(key, row_key()), f"{key}_found"
+    if (known := KeyFilter.for_keys(affected.count())) is None:
+        return docs.limit(0), keyed
+    marked = known.marked(keyed, affected, key, flag)
+    return marked.where(~F.col(flag)).drop(key, flag), marked.where(flag).drop(flag)

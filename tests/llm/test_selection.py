@@ -3,8 +3,9 @@ from collections import Counter
 import pytest
 
 from pesoledger.llm.selection import keep_once, leave_out, row_key
+from pesoledger.operators import key_filter
 from tests.llm.support import documents, odd_rows, with_clashes
-from tests.support import bag
+from tests.support import bag, rows_shuffled
 
 ROWS = [*odd_rows(10), *[(50, "a listed copy")] * 90, *[(51, "another copy")] * 90]
 
@@ -13,6 +14,7 @@ ROWS = [*odd_rows(10), *[(50, "a listed copy")] * 90, *[(51, "another copy")] *
 def test_decisions_reach_repeated_rows_and_leave_other_columns_alone(spark, request, is_large):
     if is_large:
         request.getfixturevalue("large_table_paths")
+        request.getfixturevalue("monkeypatch").setattr(key_filter, "MAX_WORDS", 0)
     docs = with_clashes(documents(spark, ROWS))
     keys = docs.where("doc_id IS NULL OR doc_id % 2 = 0").select(row_key()).distinct()
     listed = {row for row in ROWS if row[0] is None or row[0] % 2 == 0}
@@ -22,3 +24,12 @@ def test_decisions_reach_repeated_rows_and_leave_other_columns_alone(spark, requ
     assert bag(rest.select("doc_id", "text")) == Counter(row for row in ROWS if row not in listed)
     assert kept.dtypes == rest.dtypes == docs.dtypes
     assert {*kept.collect(), *rest.collect()} == set(docs.collect())
+
+
+@pytest.mark.usefixtures("large_table_paths")
+def test_only_the_rows_in_doubt_are_shuffled(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "hex(id) AS text")
+    kept = keep_once(docs, docs.where("doc_id % 20 > 0").select(row_key()))
+    with rows_shuffled(spark) as shuffled:
+        assert len(kept.collect()) == 19_000
+    assert max(shuffled) < 1100
