@@ -15,6 +15,11 @@ def without_wildcards(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+def plain_uri(uri: str) -> str:
+    """The URI without an empty host, as Spark's file metadata spells it."""
+    return re.sub(r"^(\w+):///", r"\1:/", uri)
+
+
 class Files:
     """The Hadoop file system that holds ``location``."""
 
@@ -25,6 +30,12 @@ class Files:
     def absolute(self, location: str) -> str:
         return self._fs.makeQualified(self._path(location)).toString()
 
+    def mount(self, location: str) -> tuple[str, str]:
+        """The location's URI, and that of the storage behind any mount table or link."""
+        path = self._fs.makeQualified(self._path(location))
+        seen, real = (each.toUri().toString() for each in (path, self._fs.resolvePath(path)))
+        return plain_uri(seen), plain_uri(real)
+
     def exists(self, location: str) -> bool:
         return self._fs.exists(self._path(location))
 

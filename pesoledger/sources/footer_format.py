@@ -7,7 +7,8 @@ uses it, so they need only PyArrow.
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from urllib.parse import unquote
+from string import punctuation
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -66,20 +67,28 @@ def describe_tails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(entries, ENTRY)
 
 
-def describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of files that Arrow can reach and read; the others get only their identity."""
+def describe_files(
+    mount: tuple[str, str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The entries of files that Arrow can reach and read; the others get only their identity.
+
+    ``mount`` has the URI under which the files were listed, and that under which they really lie.
+    A file of another size there is not the listed one, and counts as out of reach.
+    """
     locate = lru_cache(FileSystem.from_uri)
 
-    def described(uri: str) -> dict:
-        folder, _, name = uri.replace("s3a://", "s3://", 1).rpartition("/")
+    def described(uri: str, size: int) -> dict:
+        folder, _, name = uri.replace(*mount, 1).replace("s3a://", "s3://", 1).rpartition("/")
         try:
-            storage, path = locate(folder)
-            return _describe(pq.read_metadata(f"{path}/{unquote(name)}", filesystem=storage))
+            # Spark leaves letters such as ñ unescaped, which Arrow refuses.
+            storage, path = locate(quote(folder, punctuation))
+            with storage.open_input_file(f"{path}/{unquote(name)}") as file:
+                return _describe(pq.read_metadata(file)) if file.size() == size else {}
         except (OSError, ValueError, NotImplementedError):
             return {}
 
     for batch in batches:
-        entries = [file | described(file["uri"]) for file in batch.to_pylist()]
+        entries = [file | described(file["uri"], file["size"]) for file in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(entries, ENTRY)
 
 

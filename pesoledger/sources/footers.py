@@ -1,12 +1,11 @@
 """Listing the files of a Parquet table and reading their footers, on any storage that Spark has.
 
 Spark takes a table's schema from just one file. To learn that of each, the executors read the
-footers with Arrow. Where Arrow cannot reach the storage they fetch the files through Spark instead,
-which costs a whole reading of each.
+footers with Arrow, going straight to the storage behind a mount table such as ``viewfs://``. Where
+Arrow cannot reach that, they fetch the files through Spark instead, at a whole reading of each.
 """
 
-import re
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from pesoledger.sources import footer_format
-from pesoledger.sources.files import Files
+from pesoledger.sources.files import Files, plain_uri
 from pesoledger.sources.footer_format import describe_files, describe_tail, describe_tails
 from pesoledger.sources.scratch import materialised
 
@@ -66,7 +65,7 @@ class Listing:
         """The entry of every file, or None if there are more than a few."""
         if self.count > FILES_ASKED_SINGLY:
             return None
-        uris = (re.sub(r"^(\w+):///", r"\1:/", uri) for uri in self._contents.inputFiles())
+        uris = map(plain_uri, self._contents.inputFiles())
         entries = (footer_of(self.spark, unquote(uri)) | {"uri": uri} for uri in sorted(uris))
         # Spark's readers pass over a file without any bytes.
         return [entry for entry in entries if entry["size"]]
@@ -75,7 +74,8 @@ class Listing:
         """The ``ENTRY`` of some of the listed files."""
         if len(few := files.take(FILES_ASKED_SINGLY + 1)) <= FILES_ASKED_SINGLY:
             return self._read_singly(few)
-        by_arrow = materialised(files.repartition(self._tasks).mapInArrow(describe_files, ENTRY))
+        describe = partial(describe_files, Files(self.spark, self.location).mount(self.location))
+        by_arrow = materialised(files.repartition(self._tasks).mapInArrow(describe, ENTRY))
         others = by_arrow.where(F.col("fields").isNull()).select(*IDENTITY)
         if others.isEmpty():
             return by_arrow

@@ -19,6 +19,7 @@ from pesoledger.sources import arrivals, footers
 from pesoledger.sources.catalog import describe, read_current
 from pesoledger.sources.conformity import fields_of
 from pesoledger.sources.extracts import check_extract, read_extract, read_period
+from pesoledger.sources.files import Files
 from pesoledger.sources.register import REGISTER_SETTING
 from pesoledger.sources.schemas import SchemaMismatch
 from tests.awkward import awkward_tables
@@ -63,13 +64,15 @@ def footers_read(monkeypatch):
     return read
 
 
-@pytest.fixture(params=["file", "viewfs"])
-def reach(request, spark, tmp_path_factory):
-    """Gives a local folder as it is, or through a Hadoop file system that Arrow does not have."""
+@pytest.fixture(params=["file", "viewfs", "beyond Arrow"])
+def reach(request, spark, tmp_path_factory, monkeypatch):
+    """Gives a local folder as it is, through a mount table, or as storage that only Spark has."""
     root = tmp_path_factory.getbasetemp()
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./data", root.as_uri())
     if request.param == "file":
         return str
+    if request.param == "beyond Arrow":
+        monkeypatch.setattr(Files, "mount", lambda _, location: (location, location))
     return lambda folder: f"viewfs://far/data/{Path(folder).relative_to(root)}"
 
 
@@ -112,6 +115,27 @@ def test_faults_among_many_files_are_told_apart(spark, monthly, warehouse, reach
     assert values(spark.newSession().table("public.company_loyalty"), "engagements") == [36]
 
 
+@pytest.mark.parametrize("reach", ["viewfs"], indirect=True)
+def test_behind_a_mount_table_no_file_is_fetched_or_read_singly(
+    spark, monthly, tmp_path, footers_read, reach, monkeypatch
+):
+    data_dir = shutil.copytree(monthly(), tmp_path / "the año 100%")
+    monkeypatch.setattr(footers, "MAX_FETCHED_BYTES", 0)
+    assert read_period(spark, reach(data_dir), "asesoria", "fin_asesoria", APRIL).count() == 3
+    assert (len(footers_read["all"]), footers_read["singly"]) == (13, [])
+
+
+def test_another_file_of_the_same_name_behind_a_mount_is_not_trusted(
+    spark, monthly, tmp_path, monkeypatch
+):
+    data_dir = monthly()
+    hidden = shutil.copytree(Path(data_dir, "asesoria.parquet"), tmp_path / "hidden")
+    add_without(data_dir, "asesoria", "honorario", "005.parquet")
+    monkeypatch.setattr(Files, "mount", lambda _, location: (f"file:{location}", hidden.as_uri()))
+    with pytest.raises(SchemaMismatch, match="honorario is missing in .*005.parquet"):
+        check_extract(spark, data_dir, "asesoria")
+
+
 def test_a_register_that_was_cleared_away_is_made_again(spark, monthly, tmp_path, footers_read):
     session, data_dir = spark.newSession(), monthly()
     session.conf.set(REGISTER_SETTING, str(tmp_path))
