@@ -9,7 +9,7 @@ from pesoledger.functions.dates import REPORT_DATE, Period, moment
 from pesoledger.functions.lists import count_known
 from pesoledger.functions.money import or_zero, rounded_quotient
 from pesoledger.operators.overlap import peak_overlap
-from pesoledger.reports.library_names import publish_relations
+from pesoledger.reports.library_names import publish_for_period
 from pesoledger.reports.loans import library_year
 from pesoledger.sources.catalog import quoted
 from pesoledger.sources.date_keys import within
@@ -33,9 +33,9 @@ def book_utilisation(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Rebuild and publish the table of each book's copies against its loans of two years ago."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    names = publish_relations(warehouse, data_dir, ("libro", "prestamo"))
-    publish_stock(warehouse, names, library_year(as_of))
+    warehouse, begun = warehouse or Warehouse.scratch(spark), library_year(as_of)
+    names = publish_for_period(warehouse, data_dir, ["libro"], "fecha_inicio", begun)
+    publish_stock(warehouse, names, begun)
     return warehouse.read(STOCK_TABLE)
 
 

@@ -11,7 +11,7 @@ from pesoledger.operators.bands import Tariff
 from pesoledger.operators.codes import CodeLists
 from pesoledger.operators.sorting import descending
 from pesoledger.reports.fines_view import CODE_LISTS, LOOKED_UP, fines_query, publish_fines
-from pesoledger.reports.library_names import publish_relations, second_name
+from pesoledger.reports.library_names import publish_for_period, publish_relations, second_name
 from pesoledger.reports.loans import library_year
 from pesoledger.reports.lookups import LOANS_TABLE, store_loans_by_due_date
 from pesoledger.sources.catalog import quoted
@@ -48,9 +48,9 @@ def late_fines(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Publish the view of fines on the loans that fell due two years ago, and read it in order."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    names = publish_relations(warehouse, data_dir, ("prestamo", *LOOKED_UP))
-    published = publish_fines(warehouse, names, library_year(as_of))
+    warehouse, due = warehouse or Warehouse.scratch(spark), library_year(as_of)
+    names = publish_for_period(warehouse, data_dir, LOOKED_UP, "fecha_termino", due)
+    published = publish_fines(warehouse, names, due)
     return spark.table(quoted(published)).orderBy("prestamoid")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from functools import partial
 
+from pesoledger.functions.dates import Period
 from pesoledger.plans.overlapping import side_by_side
 from pesoledger.sources.warehouse import Warehouse
 
@@ -46,3 +47,16 @@ def publish_relations(
         return warehouse.publish(second_name(relation), owned)
 
     return side_by_side(spark, publish, relations)
+
+
+def publish_for_period(
+    warehouse: Warehouse, data_dir: str, relations: Collection[str], time: str, period: Period
+) -> dict[str, str]:
+    """``publish_relations`` with the loans, for a report on those whose ``time`` is in a period.
+
+    Where some files of loans miss the period, the loans' name is that of a view which skips them.
+    """
+    names = publish_relations(warehouse, data_dir, ("prestamo", *relations))
+    if narrowed := warehouse.guarded_period(data_dir, "prestamo", time, period):
+        names["prestamo"] = warehouse.publish(second_name(narrowed.rpartition(".")[2]), narrowed)
+    return names

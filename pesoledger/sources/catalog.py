@@ -118,6 +118,12 @@ def describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(name)} AS JSON").collect()[0][0])
 
 
+def extract_location(spark: SparkSession, name: str, extract: str) -> str | None:
+    """Where the files lie if the name is that of a registered ``extract``, and otherwise None."""
+    known = describe(spark, name)
+    return known["location"] if _property(known, _EXTRACT) == extract else None
+
+
 def read_current(spark: SparkSession, name: str) -> DataFrame:
     """The present rows of a table or view, in a session that may have read it before.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pesoledger.functions.dates import Period
-from pesoledger.sources.catalog import quoted
+from pesoledger.sources.catalog import extract_location, quoted
 from pesoledger.sources.conformity import Declared, fields_of
 from pesoledger.sources.date_keys import within
 from pesoledger.sources.files import Files, without_wildcards
@@ -45,9 +45,14 @@ def read_period(
     """The extract's rows whose ``time`` lies in the period.
 
     Files whose times all lie outside it are not opened, and any date keys skip within the others.
+    In a catalog, only a registered extract skips files that way; other tables need date keys.
     """
-    if catalog_name(data_dir, table):
+    if name := catalog_name(data_dir, table):
         keyed = _read(spark, data_dir, table, check_extract(spark, data_dir, table))
+        if location := extract_location(spark, name, table):
+            files = ExtractFiles(spark, location, _declared(table))
+            files.check()
+            keyed = keyed.where(files.may_hold(time, period))
     else:
         files = ExtractFiles(spark, file_location(data_dir, table), _declared(table))
         keyed = _read(spark, data_dir, table, files.check()).where(files.may_hold(time, period))

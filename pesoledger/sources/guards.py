@@ -62,3 +62,13 @@ def guarded_query(extract: str, schema: StructType, rejected: Sequence[Row] = ()
     files = ", ".join(literal(" ".join(str(file[part]) for part in IDENTITY)) for file in rejected)
     identity = f"concat_ws(' ', {', '.join(IDENTITY.values())})"
     return f"{query} WHERE {IDENTITY['size']} NOT IN ({sizes}) OR {identity} NOT IN ({files})"
+
+
+def skipping_query(extract: str, schema: StructType, skipped: Sequence[int]) -> str:
+    """SQL for the guarded rows of ``{files}``, without opening those of these hashed identities.
+
+    It names what to leave out, not what to read, so a file that arrives or changes later is read.
+    """
+    listed = ", ".join(f"{value:d}L" for value in skipped)
+    identity = f"xxhash64({', '.join(IDENTITY.values())})"
+    return f"{guarded_query(extract, schema)} WHERE {identity} NOT IN ({listed})"

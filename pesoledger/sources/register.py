@@ -35,6 +35,9 @@ REGISTER_SETTING = "spark.pesoledger.registerDir"
 # A file with a ``problem`` is rejected.
 REGISTER_SCHEMA = StructType([*ENTRY, *record(checked_in=INT, problem=TEXT, missing_column=TEXT)])
 
+# A view names each file that it skips in about 20 bytes. Any further ones are read and filtered.
+MAX_SKIPPED_FILES = 50_000
+
 # Steps that run side by side must not each read the same new footers.
 _UPDATING = defaultdict(Lock)
 
@@ -85,10 +88,14 @@ class FileRegister:
 
     def may_hold(self, time: str, period: Period) -> Column:
         """A filter that keeps a scan from opening the files whose ``time`` misses the period."""
-        is_known = F.map_contains_key("ranges", time) | (F.col("row_count") == 0)
-        outside = self.entries.where(is_known & ~overlaps(time, period))
+        outside = self.outside(time, period)
         return is_among_files(self._listing.files.join(outside, list(IDENTITY), "left_anti"))
 
+    def outside(self, time: str, period: Period) -> DataFrame:
+        """The registered files that are known to hold no ``time`` in the period."""
+        is_known = F.map_contains_key("ranges", time) | (F.col("row_count") == 0)
+        return self.entries.where(is_known & ~overlaps(time, period))
+
     def _unchecked(self) -> DataFrame:
         if self.entries is None:
             return self._listing.files
@@ -140,14 +147,15 @@ class ExtractFiles:
     """
 
     def __init__(self, spark: SparkSession, location: str, declared: Declared) -> None:
-        self._declared, self._register, self._in_folders = declared, None, {}
+        self._declared, self._in_folders = declared, {}
+        self._listing = self._register = None
         storage = Files(spark, location)
         if storage.is_file(location):
             self._kinds = [footer_of(spark, location) | {"uri": quote(location)}]
             return
         if not storage.exists(location):
             raise FileNotFoundError(f"extract {declared.name} is not at {location}")
-        listing = Listing(spark, location)
+        self._listing = listing = Listing(spark, location)
         self._in_folders = declared.in_folders(listing.folder_columns)
         self._kinds = listing.few_footers()
         if self._kinds is None:
@@ -161,14 +169,30 @@ class ExtractFiles:
         """A filter that keeps a scan from opening the files whose ``time`` misses the period."""
         if self._register:
             return self._register.may_hold(time, period)
+        return ~F.expr(IDENTITY["uri"]).isin(self._few_outside(time, period))
+
+    def skippable(self, time: str, period: Period) -> list[int]:
+        """The hashed identities of the files whose ``time`` misses the period, for a view to name.
+
+        Of more than ``MAX_SKIPPED_FILES``, these are the largest. A single file is never skipped.
+        """
+        if self._register:
+            outside = self._register.outside(time, period)
+        elif self._listing and (uris := self._few_outside(time, period)):
+            outside = self._listing.files.where(F.col("uri").isin(uris))
+        else:
+            return []
+        largest = outside.orderBy(F.desc("size"), "uri").limit(MAX_SKIPPED_FILES)
+        return largest.select(F.xxhash64(*IDENTITY)).toArrow()[0].to_pylist()
+
+    def _few_outside(self, time: str, period: Period) -> list[str]:
         start, end = ((bound - datetime(1970, 1, 1)) // timedelta.resolution for bound in period)
-        outside = [
+        return [
             file["uri"]
             for file in self._kinds
             if (held := file["ranges"].get(time))
             and (held["least"] is None or held["least"] >= end or held["greatest"] < start)
         ]
-        return ~F.expr(IDENTITY["uri"]).isin(outside)
 
     def _consult_register(self, listing: Listing, location: str) -> None:
         spark, declared = listing.spark, self._declared

@@ -10,14 +10,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import AtomicType, DateType
 
+from pesoledger.functions.dates import Period
 from pesoledger.sources import catalog
 from pesoledger.sources.catalog import identifier, quoted
 from pesoledger.sources.conformity import Declared
+from pesoledger.sources.date_keys import period_condition
 from pesoledger.sources.extracts import catalog_name, check_extract, file_location, read_extract
 from pesoledger.sources.files import Files, without_wildcards
-from pesoledger.sources.guards import absence_marks, files_behind, guarded_query
+from pesoledger.sources.guards import absence_marks, files_behind, guarded_query, skipping_query
 from pesoledger.sources.names import PUBLIC, reader_session
-from pesoledger.sources.schemas import LONG, TEXT, TIME, record
+from pesoledger.sources.register import ExtractFiles
+from pesoledger.sources.schemas import LONG, SCHEMAS, TEXT, TIME, record
 from pesoledger.sources.scratch import new_scratch_folder
 from pesoledger.sources.tables import StoredTable
 
@@ -157,6 +160,25 @@ class Warehouse:
         self.guard_files(view, declared, file_location(data_dir, table))
         return view
 
+    def guarded_period(self, data_dir: str, table: str, time: str, period: Period) -> str | None:
+        """A view of the rows of a ``guarded_extract`` whose ``time`` lies in the period.
+
+        It leaves unopened the files that are now known to miss the period, and reads any that
+        arrive or change later. Returns None, and defines nothing, if there is no file to skip.
+        """
+        if catalog_name(data_dir, table):
+            return None
+        declared = Declared(table, SCHEMAS[table])
+        checked = ExtractFiles(self.spark, file_location(data_dir, table), declared)
+        if not (skipped := checked.skippable(time, period)):
+            return None
+        schema, whole = checked.check(), self.guarded_extract(data_dir, table)
+        files, view = files_behind(whole), f"{whole}_{time}_{_label(period)}"
+        rows = skipping_query(table, schema, skipped).format(files=quoted(files))
+        query = f"SELECT * FROM ({rows}) WHERE {period_condition(schema.names, time, period)}"
+        catalog.define_view(self.spark, view, query, [files])
+        return view
+
     def guard_files(
         self,
         view: str,
@@ -231,6 +253,11 @@ class Warehouse:
         return name
 
 
+def _label(period: Period) -> str:
+    """The period as part of a name, such as ``20230101_20240101``."""
+    return "_".join(f"{bound:%Y%m%d}" + f"{bound:%H%M%S%f}".rstrip("0") for bound in period)
+
+
 def _listing_query(table: StoredTable) -> str:
     """SQL for the rows in the table's present folders."""
     if not table.locations:

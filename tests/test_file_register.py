@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -15,13 +16,13 @@ from pesoledger.functions.dates import Period
 from pesoledger.jobs import JOBS, check_sql
 from pesoledger.plans.engagement_intake import engagement_intake
 from pesoledger.reports.lookups import BY_DUE_DATE
-from pesoledger.sources import arrivals, footers
+from pesoledger.sources import arrivals, footers, register
 from pesoledger.sources.catalog import describe, read_current
 from pesoledger.sources.conformity import fields_of
 from pesoledger.sources.extracts import check_extract, read_extract, read_period
 from pesoledger.sources.files import Files
 from pesoledger.sources.register import REGISTER_SETTING
-from pesoledger.sources.schemas import SchemaMismatch
+from pesoledger.sources.schemas import SCHEMAS, SchemaMismatch
 from tests.awkward import awkward_tables
 from tests.cases import CODES, worker
 from tests.stopping import Stopped, stopping
@@ -169,6 +170,79 @@ def test_the_monthly_summary_opens_only_the_files_that_overlap_april(spark, mont
     assert values(summary, "engagements") == [3]
 
 
+@pytest.mark.parametrize("months", [range(3, 8), range(1, 13)], ids=["few files", "many files"])
+def test_a_registered_extract_skips_and_checks_files_by_its_name(spark, monthly, warehouse, months):
+    def april():
+        return read_period(spark, "catalog:owner_sources", "asesoria", "fin_asesoria", APRIL)
+
+    data_dir = monthly(months)
+    warehouse.register_extract(data_dir, "asesoria")
+    rows = april()
+    with files_opened(spark) as opened:
+        assert len(rows.collect()) == 3
+    assert opened == [2]
+    add_without(data_dir, "asesoria", "fin_asesoria", "late.parquet")
+    with pytest.raises(SchemaMismatch, match="fin_asesoria is missing in .*late.parquet"):
+        april()
+
+
+@pytest.mark.parametrize("months", [range(3, 8), range(1, 13)], ids=["few files", "many files"])
+def test_a_periods_view_skips_files_until_they_change(spark, monthly, warehouse, months):
+    def rows_and_files():
+        rows = spark.newSession().table(view)
+        with files_opened(spark) as opened:
+            found = rows.collect()
+        return len(found), *opened
+
+    data_dir = monthly(months)
+    folder = Path(data_dir, "asesoria.parquet")
+    view = warehouse.guarded_period(data_dir, "asesoria", "fin_asesoria", APRIL)
+    assert view == "owner_guarded.asesoria_fin_asesoria_20240401_20240501"
+    assert rows_and_files() == (3, 2)
+
+    add_file(data_dir, "asesoria", [(1, 1, 5, "2024-04-10"), (1, 1, 5, "2024-05-01")])
+    assert rows_and_files() == (4, 3)
+    # April's rows are delivered again under an earlier month's name, in a file of the same size.
+    skipped, april = folder / "001.parquet", folder / f"{months.index(4) + 1:03d}.parquet"
+    assert skipped.stat().st_size == april.stat().st_size
+    shutil.copy(april, skipped)
+    assert rows_and_files() == (6, 4)
+
+    add_without(data_dir, "asesoria", "fin_asesoria", "late.parquet")
+    with pytest.raises(PySparkException, match="fin_asesoria is missing in .*late.parquet"):
+        rows_and_files()
+
+
+def test_a_view_reads_the_files_that_it_has_no_room_to_name(spark, monthly, warehouse, monkeypatch):
+    monkeypatch.setattr(register, "MAX_SKIPPED_FILES", 4)
+    rows = spark.table(warehouse.guarded_period(monthly(), "asesoria", "fin_asesoria", APRIL))
+    with files_opened(spark) as opened:
+        assert len(rows.collect()) == 3
+    assert opened == [13 - 4]
+
+
+@pytest.mark.parametrize(
+    ("name", "time"), [("late_fines", "fecha_termino"), ("book_utilisation", "fecha_inicio")]
+)
+def test_the_librarys_reports_open_only_their_years_loans(
+    spark, sample, tmp_path, warehouse, name, time
+):
+    for table in SCHEMAS.keys() - {"prestamo"}:
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sample}/{table}.parquet")
+    (folder := tmp_path / "prestamo.parquet").mkdir()
+    loans = pq.read_table(f"{sample}/prestamo.parquet").sort_by(time).combine_chunks()
+    in_year = 0
+    for number, batch in enumerate(loans.to_batches(len(loans) // 40)):
+        pq.write_table(pa.table(batch), folder / f"{number:03d}.parquet")
+        in_year += 2023 in pc.year(batch[time]).to_pylist()
+
+    job = JOBS[name]
+    with files_opened(spark) as opened:
+        report = job(spark, str(tmp_path), warehouse=warehouse)
+        assert assert_same_as_sql(report, check_sql(job), str(tmp_path)) > 0
+    assert max(opened) == in_year < 20
+
+
 @pytest.mark.parametrize(
     "writing",
     [{"write_statistics": False}, {"use_deprecated_int96_timestamps": True}, {"row_group_size": 1}],
