@@ -15,15 +15,20 @@ from pesoledger.sources.catalog import extract_location, quoted
 from pesoledger.sources.conformity import Declared, fields_of
 from pesoledger.sources.date_keys import within
 from pesoledger.sources.files import Files, without_wildcards
-from pesoledger.sources.footers import IDENTITY, Listing
+from pesoledger.sources.footers import IDENTITY, Listing, is_among_files
 from pesoledger.sources.register import ExtractFiles
-from pesoledger.sources.schemas import SCHEMAS
+from pesoledger.sources.schemas import LONG, SCHEMAS, TEXT, record
 
 CATALOG_PREFIX = "catalog:"
 
 # A stream takes a backlog in steps of this size, so that a stop loses no more work than that.
 MAX_BATCH_BYTES = 2**40
 
+FILES_SCHEMA = record(uri=TEXT, size=LONG)
+
+# A view hides the file metadata of its tables.
+_URI_BEHIND_VIEW = "regexp_replace(input_file_name(), '^file:/+', 'file:/')"
+
 
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The extract's rows under its declared schema; columns beyond it are ignored.
@@ -59,18 +64,17 @@ def read_period(
     return _only(within(keyed, time, period), SCHEMAS[table])
 
 
-def extract_files(spark: SparkSession, data_dir: str, table: str) -> dict[str, int]:
-    """The size of each file behind the extract, by its URI."""
+def extract_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The ``uri`` and ``size`` of each file behind the extract."""
     if name := catalog_name(data_dir, table):
-        locations = [
+        location = [
             without_wildcards(unquote(uri)) for uri in spark.table(quoted(name)).inputFiles()
         ]
     else:
-        locations = [_existing_location(spark, data_dir, table)]
-    if not locations:
-        return {}
-    listing = spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
-    return dict(listing.select("_metadata.file_path", "length").collect())
+        location = _existing_location(spark, data_dir, table)
+    if not location:
+        return spark.createDataFrame([], FILES_SCHEMA).where(F.lit(False))
+    return Listing(spark, location).files.select(*FILES_SCHEMA.names)
 
 
 def extract_digest(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -82,21 +86,15 @@ def extract_digest(spark: SparkSession, data_dir: str, table: str) -> str:
     return f"{count}:{total}"
 
 
-def read_files(spark: SparkSession, data_dir: str, table: str, uris: list[str]) -> DataFrame:
-    """The extract's rows in some of its files, with any date keys.
+def read_files(spark: SparkSession, data_dir: str, table: str, files: DataFrame) -> DataFrame:
+    """The extract's rows in the files of some ``uri`` values, with any date keys.
 
     A catalog table that has no files is read whole.
     """
-    schema, locations = check_extract(spark, data_dir, table), list(map(unquote, uris))
-    if catalog_name(data_dir, table):
-        rows = _read(spark, data_dir, table, schema)
-        file = F.regexp_replace(F.input_file_name(), "^file:/+", "file:/")
-        return rows.where(file.isin(uris)) if uris else rows
-    home = file_location(data_dir, table)
-    reader = spark.read.schema(schema)
-    if not Files(spark, home).is_file(home):
-        reader = reader.option("basePath", home)
-    return _only(reader.parquet(*map(without_wildcards, locations)), schema)
+    rows = _read(spark, data_dir, table, check_extract(spark, data_dir, table))
+    if not catalog_name(data_dir, table):
+        return rows.where(is_among_files(files))
+    return rows if files.isEmpty() else rows.where(is_among_files(files, _URI_BEHIND_VIEW))
 
 
 def stream_extract(

@@ -43,9 +43,12 @@ _TRAILER_BYTES = 8
 
 
 class Listing:
-    """The files that Spark's readers find at a location just now."""
+    """The files that Spark's readers find at a location just now.
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    Of a list of locations, only the ``files`` can be had.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | list[str]) -> None:
         self.spark, self.location = spark, location
         self._contents = spark.read.load(location, "binaryFile")
         self.count = len(self._contents._jdf.inputFiles())
@@ -107,14 +110,15 @@ class Listing:
         )
 
 
-def is_among_files(files: DataFrame) -> Column:
+def is_among_files(files: DataFrame, uri: str = IDENTITY["uri"]) -> Column:
     """A filter with which a scan opens only the files of these ``uri`` values.
 
-    It holds eight bytes per file, a small part of what Spark's own listing keeps of each.
+    It holds eight bytes per file, a small part of what Spark's own listing keeps of each. With
+    other SQL for a row's ``uri``, it gives the same rows but opens every file.
     """
     hashes = files.select(F.xxhash64("uri")).toArrow()[0].to_pylist()
     listed = ", ".join(f"{value}L" for value in hashes)
-    return F.expr(f"xxhash64({IDENTITY['uri']}) IN ({listed})" if listed else "false")
+    return F.expr(f"xxhash64({uri}) IN ({listed})" if listed else "false")
 
 
 def footer_of(spark: SparkSession, location: str) -> dict:

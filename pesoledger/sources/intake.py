@@ -10,15 +10,16 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pesoledger.functions.dates import moment
 from pesoledger.sources.date_keys import near
-from pesoledger.sources.extracts import catalog_name, extract_files, read_files
+from pesoledger.sources.extracts import FILES_SCHEMA, catalog_name, extract_files, read_files
 from pesoledger.sources.files import Files
 from pesoledger.sources.schemas import SCHEMAS
 from pesoledger.sources.tables import Batch, StoredTable
@@ -42,6 +43,37 @@ def stretches(cuts: Sequence[datetime]) -> list[Stretch]:
     return [Stretch(*bounds) for bounds in pairwise([None, *cuts, None])]
 
 
+class _IntakeLog:
+    """The files of each of a table's intakes, as lists that the executors write and compare.
+
+    A list counts once a small numbered record names its folder.
+    """
+
+    def __init__(self, table: StoredTable) -> None:
+        self._spark, self._home = table.spark, f"{table.folder}/_intakes"
+        self._storage, self._folders = Files(table.spark, table.folder), []
+        while self._storage.exists(self._next_record):
+            self._folders.append(self._storage.read_json(self._next_record)["folder"])
+
+    @property
+    def numbers(self) -> range:
+        return range(1, len(self._folders) + 1)
+
+    def files(self, numbers: Sequence[int]) -> DataFrame:
+        folders = [f"{self._home}/{self._folders[number - 1]}" for number in numbers]
+        return self._spark.read.json(folders, FILES_SCHEMA)
+
+    def add(self, files: DataFrame) -> None:
+        folder = f"files-{uuid4().hex[:12]}"
+        files.write.json(f"{self._home}/{folder}")
+        self._storage.create_json(self._next_record, {"folder": folder})
+        self._folders.append(folder)
+
+    @property
+    def _next_record(self) -> str:
+        return f"{self._home}/{len(self._folders) + 1:010d}.json"
+
+
 @dataclass(frozen=True)
 class Intake:
     """Files of an extract that are loaded into ``table`` together, in stretches of ``time``."""
@@ -51,7 +83,7 @@ class Intake:
     extract: str
     time: str
     number: int
-    files: list[str]
+    log: _IntakeLog
 
     def rows(self, stretch: Stretch) -> DataFrame:
         """The rows of one batch; other files, and those that date keys rule out, are not read."""
@@ -77,7 +109,8 @@ class Intake:
 
     @cached_property
     def _all_rows(self) -> DataFrame:
-        return read_files(self.table.spark, self.data_dir, self.extract, self.files)
+        files = self.log.files([self.number])
+        return read_files(self.table.spark, self.data_dir, self.extract, files)
 
     def _name(self, stretch: Stretch) -> str:
         start, end = (at.isoformat() if at else "" for at in stretch)
@@ -94,25 +127,20 @@ class Intake:
 
 def pending_intakes(table: StoredTable, data_dir: str, extract: str, time: str) -> Iterator[Intake]:
     """Any intake that a stopped run left unfinished, and then one of the files that are new."""
-    storage = Files(table.spark, table.folder)
-    present = extract_files(table.spark, data_dir, extract)
-    recorded = []
-    for number in count(1):
-        if not storage.exists(location := f"{table.folder}/_intakes/{number:010d}.json"):
-            break
-        recorded.append(storage.read_json(location))
-    if table.version.batches and not recorded:
+    present, log = extract_files(table.spark, data_dir, extract), _IntakeLog(table)
+    if log.numbers:
+        known = log.files(log.numbers)
+        changed = known.join(present, FILES_SCHEMA.names, "left_anti")
+        if first := changed.agg(F.min("uri")).first()[0]:
+            raise ValueError(f"{first} was taken into {table.folder}, and has changed or gone")
+        if catalog_name(data_dir, extract) and present.isEmpty():
+            raise ValueError(f"{extract} has no files by which to tell new rows from those taken")
+        if not (new := present.join(known, "uri", "left_anti")).isEmpty():
+            log.add(new)
+    elif table.version.batches:
         raise ValueError(f"{table.folder} holds batches whose files were not recorded")
-    known = {file: size for files in recorded for file, size in files.items()}
-    if changed := sorted(known.items() - present.items()):
-        raise ValueError(f"{changed[0][0]} was taken into {table.folder}, and has changed or gone")
-    if recorded and not present and catalog_name(data_dir, extract):
-        raise ValueError(f"{extract} has no files by which to tell its new rows from those taken")
-
-    new = {file: size for file, size in present.items() if file not in known}
-    if new or not recorded:
-        storage.create_json(location, new)
-        recorded.append(new)
-    for number, files in enumerate(recorded, 1):
-        if not (intake := Intake(table, data_dir, extract, time, number, list(files))).is_loaded:
+    else:
+        log.add(present)
+    for number in log.numbers:
+        if not (intake := Intake(table, data_dir, extract, time, number, log)).is_loaded:
             yield intake

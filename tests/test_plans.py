@@ -23,11 +23,21 @@ from pesoledger.reports.headings import HEADINGS
 from pesoledger.reports.raises import apply_salary_raise, salary_raise_changes
 from pesoledger.reports.staff import pay_statement
 from pesoledger.sources.delivery import DelimitedExport
+from pesoledger.sources.intake import Stretch, pending_intakes
 from pesoledger.sources.names import read_public
 from pesoledger.sources.schemas import SCHEMAS, SchemaMismatch
 from pesoledger.sources.tables import Batch
 from tests.stopping import Stopped, stopping
-from tests.support import add_file, assert_same_as_sql, bag, duck, keyed, plan_of, values
+from tests.support import (
+    add_file,
+    assert_same_as_sql,
+    bag,
+    duck,
+    files_opened,
+    keyed,
+    plan_of,
+    values,
+)
 
 BONUS_SQL = check_sql(bonus_detail.bonus_load, "bonus_details")
 
@@ -233,6 +243,25 @@ def test_new_bookings_are_found_in_a_catalog_table_too(spark, extracts, warehous
         add_file(data_dir, "asesoria", [(1, None, 10, "2024-03-01")])
 
 
+def test_an_intake_opens_its_new_files_and_its_record_does_not_grow(spark, extracts, warehouse):
+    data_dir = extracts()
+    for _ in range(20):
+        add_file(data_dir, "asesoria", [(1, None, 10, "2024-03-01")])
+    fee_history.fee_summary_upsert(spark, data_dir, warehouse=warehouse)
+    add_file(data_dir, "asesoria", [(1, None, 7, "2024-03-01")])
+    folder = Path(data_dir, "asesoria.parquet")
+    shutil.copy(max(folder.iterdir()), folder / "año [2] 50%+.parquet")
+
+    table = warehouse.table("running_fees")
+    (intake,) = pending_intakes(table, data_dir, "asesoria", "fecha_registro")
+    rows = intake.rows(Stretch())
+    with files_opened(spark) as opened:
+        assert values(rows, "honorario") == [7, 7]
+    assert opened == [2]
+    first, second = Path(table.folder, "_intakes").glob("*.json")
+    assert first.stat().st_size == second.stat().st_size
+
+
 def test_a_fee_batch_may_not_overlap_a_committed_one(spark, small_sample, warehouse):
     with stopping(after_commits=2), pytest.raises(Stopped):
         fee_history.fee_summary_upsert(spark, small_sample, warehouse=warehouse)
