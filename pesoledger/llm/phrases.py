@@ -92,7 +92,8 @@ def _proposals(texts: DataFrame, search: PhraseSearch) -> tuple[PhraseSet, Short
     shorthand, counted = Shorthand.of(words), PhraseSet()
     proposed = counted.lacking(words, search.filter_bytes)
     for length in range(2, search.max_words):
-        frequent = _count(sample, proposed, counted, shorthand, length, lowered)
+        # Stored, or each task would run two Python workers: one to spell and one to hash.
+        frequent = materialised(_count(sample, proposed, counted, shorthand, length, lowered))
         if not (new := proposed.lacking(frequent, search.filter_bytes)):
             break
         counted, proposed = proposed, proposed | new
