@@ -225,7 +225,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def counts(kinds: tuple[str, ...]) -> list[Column]:
         return [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *counts(PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

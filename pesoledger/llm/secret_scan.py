@@ -107,16 +107,22 @@ _SIGNS = {
 
 
 def find_secrets(
-    docs: DataFrame, min_score: float = MIN_SCORE, output: str = "secrets"
+    docs: DataFrame,
+    min_score: float = MIN_SCORE,
+    output: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add each row's list of secrets: ``kind``, ``start``, ``end``, ``name`` and ``score``.
 
     They are ordered by start and then by kind, patterns first, and may overlap. A null or empty
     text has none, and repeated rows have the same. A column named like ``output`` is replaced, and
     others pass through.
+
+    A span covers the secret itself. With ``whole_matches``, a pattern's span covers all that it
+    matched, so one of the kind ``assign`` starts at its keyword.
     """
-    scanned = per_text(docs.sparkSession, partial(_scan_all, min_score), from_arrow_type(_SECRETS))
-    return docs.withColumn(output, scanned)
+    scan = partial(_scan_all, min_score, whole_matches=whole_matches)
+    return docs.withColumn(output, per_text(docs.sparkSession, scan, from_arrow_type(_SECRETS)))
 
 
 def redact_secrets(
@@ -182,7 +188,7 @@ def assigned_secrets(text: str, min_score: float = MIN_SCORE) -> Iterator[Secret
             reached.update(sources[at])
 
 
-def _scan_all(min_score: float, texts: pa.Array) -> pa.Array:
+def _scan_all(min_score: float, texts: pa.Array, whole_matches: bool = False) -> pa.Array:
     """Python sees only the texts in which Arrow has found a pattern or a sensitive word."""
 
     def holding(pattern: str) -> Iterator[tuple[int, str]]:
@@ -192,8 +198,11 @@ def _scan_all(min_score: float, texts: pa.Array) -> pa.Array:
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in _PATTERNS.items():
         for row, text in holding(pattern):
-            spans = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-            found[row] += [Secret(kind, start, end) for start, end in spans if end - start >= least]
+            found[row] += [
+                Secret(kind, *match.span(0 if whole_matches else match.lastindex))
+                for match in re.finditer(pattern, text, re.ASCII)
+                if len(match[match.lastindex]) >= least
+            ]
     for row, text in holding(_ANY_SENSITIVE_WORD):
         found[row] += sorted(assigned_secrets(text, min_score))
     return pa.array([sorted(own, key=lambda secret: secret.start) for own in found], _SECRETS)
