@@ -15,14 +15,17 @@ Result = TypeVar("Result")
 
 
 def side_by_side(
-    spark: SparkSession, run: Callable[[Step], Result], steps: Iterable[Step]
+    spark: SparkSession,
+    run: Callable[[Step], Result],
+    steps: Iterable[Step],
+    at_once: int = STEPS_AT_ONCE,
 ) -> dict[Step, Result]:
     """The result of each step, in the given order.
 
     The steps belong to the caller's job group, so cancelling that cancels them. If some fail, the
     first one's error is raised once all have ended; nothing is still writing when the job returns.
     """
-    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each step is wrapped anew, as threads must not share one set of job properties.
         started = {step: pool.submit(inheritable_thread_target(spark)(run), step) for step in steps}
     return {step: outcome.result() for step, outcome in started.items()}

@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -24,12 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pesoledger.plans.overlapping import side_by_side
 from pesoledger.sources.files import Files
 from pesoledger.sources.schemas import SchemaMismatch
 
 # A part that grows by appends is due to be merged when it lies in more folders than this.
 MAX_PIECES = 16
 
+# How much Parquet one task of a compaction sorts. In memory the rows take about ten times as much.
+SORT_BYTES = 16 * 2**20
+
 _PART = "part"
 _DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
 
@@ -150,19 +155,20 @@ class StoredTable:
     def compact(self, file_bytes: int, order: str) -> None:
         """Rewrite the appended folders whose files are small as files of about ``file_bytes``.
 
-        The rows, the batches taken and the row numbers stay as they are.
+        Each new file holds one sorted range of ``order``. The rows, the batches taken and the row
+        numbers stay as they are.
         """
         small = {}
         for path in filter(_DATA_FOLDER.fullmatch, self.version.parts):
             sizes = self._files.data_sizes(f"{self.folder}/{path}")
             if sum(sizes) < len(sizes) * file_bytes / 2:
                 small[path] = sizes
-        files = math.ceil(sum(map(sum, small.values())) / file_bytes)
+        size = sum(map(sum, small.values()))
+        files = math.ceil(size / file_bytes)
         if files < sum(map(len, small.values())):
-            rows = self._scan(self.schema, list(small)).repartitionByRange(files, order)
-            path = self._write(rows.sortWithinPartitions(order))
+            paths = self._write_sorted(self._scan(self.schema, list(small)), order, size, files)
             kept = {name: at for name, at in self.version.parts.items() if name not in small}
-            self._publish(self._next(parts=kept | {path: path}))
+            self._publish(self._next(parts=kept | {path: path for path in paths}))
 
     def draft_parts(
         self,
@@ -267,6 +273,32 @@ class StoredTable:
         rows.write.parquet(f"{self.folder}/{path}", partitionBy=partition_by)
         return path
 
+    def _write_sorted(self, rows: DataFrame, order: str, size: int, files: int) -> list[str]:
+        """Write rows of ``size`` stored bytes as so many sorted files, and return their folders.
+
+        A large file's rows are too many for one task to sort. So they are sorted as short runs,
+        and each file is then streamed together from consecutive runs.
+        """
+        tasks = files * math.ceil(size / files / SORT_BYTES)
+        path = self._write(rows.repartitionByRange(tasks, order).sortWithinPartitions(order))
+        names = self._files.names_in(f"{self.folder}/{path}")
+        runs = [f"{path}/{name}" for name in names if name.endswith(".parquet")]
+        if len(runs) <= files:
+            return [path]
+        # A name starts with its task's number, which may outgrow its padding.
+        runs.sort(key=lambda run: (len(run), run))
+
+        def concatenate(number: int) -> str:
+            own = runs[number * len(runs) // files : (number + 1) * len(runs) // files]
+            # One scan of them all would take the runs by size, not in order.
+            scans = (self._scan(self.schema, [run]) for run in own)
+            return self._write(reduce(DataFrame.union, scans).coalesce(1))
+
+        cores = self.spark.sparkContext.defaultParallelism
+        written = side_by_side(self.spark, concatenate, range(files), cores)
+        self._files.remove(f"{self.folder}/{path}")
+        return list(written.values())
+
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema).where(F.lit(False))

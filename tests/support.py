@@ -151,6 +151,16 @@ def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
     return _measured(spark, "Exchange", "shuffle records written")
 
 
+@contextmanager
+def sorting_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the list has the number of ranges of each shuffle by range in the block."""
+    counts = []
+    with _executions(spark) as executions:
+        yield counts
+    for plan in (each.physicalPlanDescription() for each in executions):
+        counts += map(int, set(re.findall(r"rangepartitioning\([^()]*, (\d+)\)", plan)))
+
+
 @contextmanager
 def _measured(spark: SparkSession, step: str, metric: str) -> Iterator[list[int]]:
     counts = []

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,20 @@ from pesoledger.functions.dates import Period, moment
 from pesoledger.jobs import JOBS, check_sql
 from pesoledger.reports.fees import engagements_ended
 from pesoledger.reports.lookups import BY_END_DATE
+from pesoledger.sources import tables
 from pesoledger.sources.date_keys import within
 from pesoledger.sources.extracts import read_extract
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_as_sql, frame, only_scalable_steps, plan_of
+from tests.stopping import Stopped, stopping
+from tests.support import (
+    add_file,
+    assert_same_as_sql,
+    bag,
+    frame,
+    only_scalable_steps,
+    plan_of,
+    sorting_tasks,
+)
 
 
 def scanned_rows(rows):
@@ -183,3 +194,40 @@ def test_a_stored_table_is_in_order_across_its_files(spark, sample, configure, n
     stored = JOBS[name](spark, sample)
     assert len(stored.inputFiles()) > 1
     assert all(b is None or a <= b for a, b in pairwise(stored_column(stored, column)))
+
+
+@pytest.fixture
+def unsorted_table(spark, warehouse, monkeypatch):
+    """Twelve small files in no order, with far more rows than one task may sort."""
+    monkeypatch.setattr(tables, "SORT_BYTES", 2**13)
+    rows = spark.range(0, 9000, numPartitions=4).select("id", F.xxhash64("id").alias("key"))
+    table = warehouse.table("unsorted").create(rows.schema)
+    for load in range(3):
+        table.append(rows.where(F.col("id") % 3 == load))
+    return table
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_compaction_sorts_short_runs_however_large_its_files(spark, unsorted_table, files):
+    folder, before = Path(unsorted_table.folder), bag(unsorted_table.read())
+    earlier = set(folder.rglob("*.parquet"))
+    size = sum(file.stat().st_size for file in earlier)
+    with sorting_tasks(spark) as tasks:
+        unsorted_table.compact(size // files + 1, "key")
+    assert size / min(tasks) <= tables.SORT_BYTES
+
+    merged = set(folder.rglob("*.parquet")) - earlier
+    assert len(merged) == files
+    assert all(0.5 < file.stat().st_size * files / size < 1.5 for file in merged)
+    stored = sorted(pq.read_table(file)["key"].to_pylist() for file in merged)
+    assert [key for keys in stored for key in keys] == sorted(key for _, key in before)
+    assert bag(spark.newSession().table("owner.unsorted")) == before
+
+
+def test_a_compaction_that_stops_before_its_commit_changes_no_row(warehouse, unsorted_table):
+    before = bag(unsorted_table.read())
+    with stopping(after_commits=0), pytest.raises(Stopped):
+        unsorted_table.compact(2**16, "key")
+    assert bag(warehouse.table("unsorted").read()) == before
+    warehouse.table("unsorted").compact(2**16, "key")
+    assert bag(warehouse.read("unsorted")) == before
