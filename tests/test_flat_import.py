@@ -6,6 +6,7 @@ import pytest
 
 from pesoledger.jobs import JOBS
 from pesoledger.plans.flat_import import FLAT_SCHEMAS, PARENTS, import_flat_tables
+from pesoledger.sources.catalog import describe
 from pesoledger.sources.extracts import read_extract
 from pesoledger.sources.schemas import SCHEMAS
 from tests.support import add_file, bag, keyed, only_scalable_steps, values
@@ -22,6 +23,15 @@ TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def forget_imported_tables(spark, warehouse):
+    """The catalog outlasts a test, and later ones expect no extract in the owner's namespace."""
+    yield
+    for name in map(warehouse.qualified, PARENTS):
+        kind = "VIEW" if describe(spark, name).get("type") == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {name}")
+
+
 @pytest.fixture
 def flat(tmp_path_factory):
     def write(**tables):
