@@ -2,14 +2,17 @@
 
 A text is lower-cased in A-Z and cut at ``. , ; : ! ?`` and line breaks into clauses, and those at
 spaces and tabs into words. A phrase is a run of words within a clause, and belongs to a language.
+Its spelling is the language, a line break, and its words one space apart.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import count
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -71,40 +74,59 @@ class Clauses:
 
 @dataclass(frozen=True)
 class Shorthand:
-    """Numbers for the commonest words, by which a phrase of up to three is one 64-bit code.
+    """Numbers for the commonest words, by which a phrase of up to six is two 64-bit codes.
 
-    A code is as exact as the spelling, and half its size in a shuffle. ``words`` has each with a
-    space after it; number 0 is the empty word, and stands for any that is not listed.
+    The head codes the first three words and the tail any others. A number stands for a word in one
+    language, so the codes are as exact as the spelling, and much smaller in a shuffle. ``words``
+    has each with a space after it; number 0 is the empty word, and stands for any not listed.
     """
 
     words: pa.Array = field(default_factory=lambda: pa.array([b""], pa.large_binary()))
+    langs: pa.Array = field(default_factory=lambda: pa.array([b""], pa.large_binary()))
 
     @classmethod
     def of(cls, counts: DataFrame) -> Self:
-        """For the commonest of some rows with a word as ``phrase`` and its ``count``."""
-        spaced = F.concat("phrase", F.lit(" ")).alias("key")
-        totals = counts.groupBy(spaced).agg(F.sum("count").alias("count"))
-        listed = most_common(totals, _SHORTHAND_BYTES).toArrow().sort_by([("count", "descending")])
-        return cls(pa.concat_arrays([cls().words, *listed["key"].cast(pa.large_binary()).chunks]))
-
-    def codes(self, clauses: Clauses) -> Iterator[np.ndarray]:
-        """For one word, then two, and so on: the code of that many from each word on, or 0."""
+        """For the commonest of some rows of ``lang``, a word as ``phrase`` and its ``count``."""
+        keyed = counts.withColumn("key", F.concat("phrase", "lang"))
+        listed = (
+            most_common(keyed, _SHORTHAND_BYTES)
+            .select(F.concat("phrase", F.lit(" ")).alias("word"), "lang", "count")
+            .toArrow()
+            .sort_by([("count", "descending")])
+        )
+        words, langs = (listed[name].cast(pa.large_binary()).chunks for name in ("word", "lang"))
+        return cls(pa.concat_arrays([cls().words, *words]), pa.concat_arrays([cls().langs, *langs]))
+
+    def codes(self, clauses: Clauses) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one word, then two, and so on: the head and tail of that many from each word on.
+
+        The head is 0 if they have no codes.
+        """
         coded = clauses.words.each().dictionary_encode()
-        numbers = pc.index_in(coded.dictionary, self.words).fill_null(0).to_numpy()
-        codes = each = numbers.astype(np.int64)[coded.indices.to_numpy()]
-        for length in count(2):
-            yield codes
-            codes, each = codes[:-1], each[1:]
-            has_code = (codes > 0) & (each > 0) & (length <= _CODED_WORDS)
-            codes = (codes << _WORD_BITS | each) * has_code
-
-    def spelt(self, codes: pa.Array) -> pa.Array:
-        """The phrase of each code, and the empty one for null."""
-        packed = codes.fill_null(0).to_numpy()
-        places = reversed(range(_CODED_WORDS))
-        words = (self.words.take((packed >> _WORD_BITS * at) % 2**_WORD_BITS) for at in places)
-        joined = pc.binary_join_element_wise(*words, self.words[0])
-        return pc.ascii_rtrim(joined.cast(pa.string()), " ")
+        wanted = with_language(clauses.lang, coded.dictionary).to_numpy(zero_copy_only=False)
+        each = self._numbers.get_indexer(wanted).clip(min=0)[coded.indices.to_numpy()]
+        for heads in _short_codes(each):
+            yield heads, np.broadcast_to(0, len(heads))
+        for tails in _short_codes(each[_CODED_WORDS:]):
+            yield heads[: len(tails)] * (tails > 0), tails
+        for longer in count(1):
+            yield (np.zeros_like(tails[longer:]),) * 2
+
+    def spelt(self, heads: pa.Array, tails: pa.Array) -> pa.Array:
+        """The spelling of each pair of codes; nulls count as 0."""
+        numbers = [
+            (codes.fill_null(0).to_numpy() >> _WORD_BITS * at) % 2**_WORD_BITS
+            for codes in (heads, tails)
+            for at in reversed(range(_CODED_WORDS))
+        ]
+        runs = pc.binary_join_element_wise(*map(self.words.take, numbers), self.words[0])
+        langs = self.langs.take(numbers[_CODED_WORDS - 1])
+        return pc.ascii_rtrim(with_language(langs, runs).cast(pa.string()), " ")
+
+    @cached_property
+    def _numbers(self) -> pd.Index:
+        """Kept, as Arrow's ``index_in`` would hash all the listed words anew for every slice."""
+        return pd.Index(with_language(self.langs, self.words).to_numpy(zero_copy_only=False))
 
 
 @dataclass(frozen=True)
@@ -181,6 +203,20 @@ class PhraseSet:
         return PhraseSet(tuple(filters))
 
 
+def with_language(langs: pa.Array | str, runs: pa.Array) -> pa.Array:
+    """Each run of words after its language and a line break."""
+    kind = pa.large_binary()
+    return pc.binary_join_element_wise(pc.cast(langs, kind), runs, pa.scalar("\n", kind))
+
+
+def _short_codes(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """For one word, two and three: the code of that many from each word on, or 0."""
+    yield (codes := numbers)
+    for _ in range(1, _CODED_WORDS):
+        codes, numbers = codes[:-1], numbers[1:]
+        yield (codes := (codes << _WORD_BITS | numbers) * ((codes > 0) & (numbers > 0)))
+
+
 def _bits(hashes: np.ndarray) -> np.ndarray:
     """The three bits that each hash sets in its word of a filter."""
     one = np.uint64(1)

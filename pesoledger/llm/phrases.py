@@ -24,15 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pesoledger.llm.phrase_sets import Clauses, PhraseSet, Shorthand
+from pesoledger.llm.phrase_sets import Clauses, PhraseSet, Shorthand, with_language
 from pesoledger.llm.texts import owners
 from pesoledger.llm.workers import prepare_workers, whole_text
 from pesoledger.sources.scratch import materialised
 
 UNKNOWN_LANGUAGE = "und"
 
+# Most rows have only the last two columns, and compress best with those side by side.
 _COUNTS = pa.schema(
-    {"lang": pa.string(), "phrase": pa.string(), "code": pa.int64(), "count": pa.int64()}
+    {"spelling": pa.string(), "tail": pa.int64(), "head": pa.int64(), "count": pa.int64()}
 )
 _TEXTS = pa.schema({"lang": pa.string(), "text": pa.string()})
 
@@ -110,7 +111,7 @@ def _count(
 ) -> DataFrame:
     """Count the proposals and their border, leaving out the set ``counted`` and its border.
 
-    Hashes only choose the phrases. Each is counted by its code or, lacking one, by its spelling.
+    Hashes only choose the phrases. Each is counted by its codes or, lacking them, by its spelling.
     """
     shared = texts.sparkSession.sparkContext.broadcast((proposed, counted, shorthand))
 
@@ -118,32 +119,49 @@ def _count(
         now, before, known = shared.value
         for clauses in Clauses.read(batches):
             if before is None:
-                yield _rows(clauses.lang, clauses.words.offsets[-1:], phrase=[""])
+                yield _rows(clauses.words.offsets[-1:], spelling=[f"{clauses.lang}\n"])
             done = repeat(np.False_) if before is None else before.with_border(clauses, max_words)
             levels = zip(now.with_border(clauses, max_words), done, known.codes(clauses))
-            for length, (is_reached, is_done, codes) in enumerate(levels, 1):
+            for length, (is_reached, is_done, (heads, tails)) in enumerate(levels, 1):
                 is_due = is_reached & ~is_done
-                coded, counts = np.unique(codes[is_due & (codes > 0)], return_counts=True)
-                yield _rows(clauses.lang, counts, code=coded)
-                others = clauses.spelt(length, is_due & (codes == 0))
+                coded = np.flatnonzero(is_due & (heads > 0))
+                yield _coded_rows(heads[coded], tails[coded])
+                others = clauses.spelt(length, is_due & (heads == 0))
                 runs, counts = pc.value_counts(others).flatten()
-                yield _rows(clauses.lang, counts, phrase=pc.binary_slice(runs, 0, -1))
+                spellings = with_language(clauses.lang, pc.binary_slice(runs, 0, -1))
+                yield _rows(counts, spelling=spellings)
 
-    def spelt(codes: pa.Array) -> pa.Array:
-        return shared.value[2].spelt(codes)
+    def spelt(heads: pa.Array, tails: pa.Array) -> pa.Array:
+        return shared.value[2].spelt(heads, tails)
 
+    decoded = F.arrow_udf(spelt, "string")("head", "tail")
+    # A language may hold a line break, but a phrase does not.
+    phrase = F.substring_index("spelling", "\n", -1)
+    lang = F.left("spelling", F.length("spelling") - F.length(phrase) - 1)
     return (
         texts.mapInArrow(count, from_arrow_schema(_COUNTS))
-        .groupBy("lang", "phrase", "code")
+        .groupBy("spelling", "tail", "head")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count)
-        .withColumn("phrase", F.coalesce("phrase", F.arrow_udf(spelt, "string")("code")))
+        .withColumn("spelling", F.coalesce("spelling", decoded))
+        .withColumns({"lang": lang, "phrase": phrase})
         .select("lang", "phrase", "count", F.regexp_count("phrase", F.lit("[^ ]+")).alias("words"))
     )
 
 
-def _rows(lang: str, counts: Sized, **key: object) -> pa.RecordBatch:
-    columns = {"lang": pa.repeat(lang, len(counts)), "count": counts, **key}
+def _coded_rows(heads: np.ndarray, tails: np.ndarray) -> pa.RecordBatch:
+    """Each pair of codes once, with its count. They are sorted, which compresses best."""
+    if not tails.any():
+        heads, counts = np.unique(heads, return_counts=True)
+        return _rows(counts, head=heads)
+    order = np.lexsort((tails, heads))
+    heads, tails = heads[order], tails[order]
+    firsts = np.flatnonzero(np.diff(heads, prepend=0) | np.diff(tails, prepend=0))
+    return _rows(np.diff(firsts, append=len(order)), head=heads[firsts], tail=tails[firsts])
+
+
+def _rows(counts: Sized, **key: object) -> pa.RecordBatch:
+    columns = {"count": counts, **key}
     filled = [columns.get(field.name, pa.nulls(len(counts), field.type)) for field in _COUNTS]
     return pa.record_batch(filled, _COUNTS)
 

@@ -3,13 +3,17 @@
 import random
 import re
 from collections import Counter
+from itertools import islice
+from unittest.mock import Mock
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pesoledger.llm import queries
+from pesoledger.llm import phrase_sets, queries
 from pesoledger.llm.collocations import cohesion, collocations, top_per_language
-from pesoledger.llm.phrase_sets import PhraseSet
+from pesoledger.llm.phrase_sets import Clauses, PhraseSet, Shorthand
 from pesoledger.llm.phrases import PhraseSearch, _count, _proposals, frequent_phrases
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 from tests.support import frame, values
@@ -108,6 +112,41 @@ def test_the_full_pass_counts_little_beyond_the_frequent_phrases(spark):
     assert len(longer) < 0.02 * len(all_phrases(rows))
 
 
+def test_phrases_too_long_for_codes_and_odd_languages_are_counted(spark):
+    langs = [None, "", "\n", "en", "en ", "en\nup", "語"]
+    texts = ["up we go on and on and on " * 2, "on", "", None]
+    rows = [(1, text, lang) for lang in langs for text in texts] * 2
+    search = PhraseSearch(min_count=2, max_words=7, sample_fraction=1)
+    assert found(frequent_phrases(documents(spark, rows), search)) == frequent(rows, 2, 7)
+
+
+@pytest.fixture
+def shorthand(spark):
+    words = [("en", word, 9) for word in "abcdefg"] + [("fr", "a", 9)]
+    return Shorthand.of(frame(spark, "lang string, phrase string, count long", words))
+
+
+def coded(shorthand, lang, text, length):
+    """The phrases of one length that have codes, spelt from those."""
+    (clauses,) = Clauses.read([pa.record_batch({"lang": [lang], "text": [text]})])
+    heads, tails = next(islice(shorthand.codes(clauses), length - 1, None))
+    return shorthand.spelt(pa.array(heads[heads > 0]), pa.array(tails[heads > 0])).to_pylist()
+
+
+def test_codes_give_back_the_language_and_up_to_six_words(shorthand):
+    assert coded(shorthand, "fr", "a b", 1) == ["fr\na"]
+    assert coded(shorthand, "en", "a b c d x e f g", 4) == ["en\na b c d"]
+    assert coded(shorthand, "en", "a b c d e f g", 6) == ["en\na b c d e f", "en\nb c d e f g"]
+    assert coded(shorthand, "en", "a b c d e f g", 7) == coded(shorthand, "en", "a", 5) == []
+
+
+def test_the_listed_words_are_indexed_once_for_all_slices(shorthand, monkeypatch):
+    monkeypatch.setattr(phrase_sets, "pd", Mock(wraps=pd))
+    for lang in ("en", "fr", "en"):
+        assert coded(shorthand, lang, "a", 1) == [f"{lang}\na"]
+    assert phrase_sets.pd.Index.call_count == 1
+
+
 def test_filters_stay_within_their_size(spark):
     phrases = spark.range(200_000).select(F.lit("en").alias("lang"), F.hex("id").alias("phrase"))
     held = PhraseSet().lacking(phrases, filter_bytes=5000)
