@@ -14,6 +14,7 @@ from pesoledger.functions.money import TOTAL, Number, exact, percent_of, whole
 from pesoledger.functions.rut import padded_rut
 from pesoledger.functions.text import capitalised, joined
 from pesoledger.operators.codes import CodeLists
+from pesoledger.operators.key_filter import possible_matches
 from pesoledger.operators.numbering import number_within
 from pesoledger.operators.sorting import descending
 from pesoledger.sources.extracts import extract_digest, read_extract
@@ -95,18 +96,21 @@ def cashier_sales(
 
     A ticket counts once for every commission booked on it, and not at all without one; the
     commission reconciliation lists those cases. Rows are ordered by the printed sales, as text.
-    Given a warehouse with current bucketed copies, neither large table is shuffled.
+    Other sellers' tickets are dropped as they are read. Given a warehouse with current bucketed
+    copies, neither large table is shuffled.
     """
     codes = CodeLists.read(spark, data_dir)
     tickets, commissions = tickets_and_commissions(spark, data_dir, warehouse)
+    sellers = cashiers(read_extract(spark, data_dir, "trabajador"), codes)
+    sellers = codes.attach(sellers, "comuna_ciudad", "id_ciudad", label="city", shown=capitalised)
+    # The staff grows too large to broadcast, but a Bloom filter of it does not.
     sales = (
-        tickets.join(booked_per_ticket(commissions), "nro_ticket")
-        .groupBy(F.col("numrut_t").alias("numrut"))
+        possible_matches(tickets.withColumnRenamed("numrut_t", "numrut"), sellers, "numrut")
+        .join(booked_per_ticket(commissions), "nro_ticket")
+        .groupBy("numrut")
         .agg(*commission_totals())
         .where(F.col("sold") > exact(floor, "floor"))
     )
-    sellers = cashiers(read_extract(spark, data_dir, "trabajador"), codes)
-    sellers = codes.attach(sellers, "comuna_ciudad", "id_ciudad", label="city", shown=capitalised)
     return (
         sellers.join(sales, "numrut")
         .withColumn("sold_text", currency("sold", digits=7))

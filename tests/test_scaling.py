@@ -16,6 +16,7 @@ from pesoledger.sources import tables
 from pesoledger.sources.date_keys import within
 from pesoledger.sources.extracts import read_extract
 from tests.awkward import awkward_tables
+from tests.cases import CODES, worker
 from tests.stopping import Stopped, stopping
 from tests.support import (
     add_file,
@@ -24,6 +25,7 @@ from tests.support import (
     frame,
     only_scalable_steps,
     plan_of,
+    rows_shuffled,
     sorting_tasks,
 )
 
@@ -145,6 +147,22 @@ def test_the_bucketed_copies_spare_a_shuffle_while_they_are_current(
         add_file(data_dir, "comisiones_ticket", [(number, 5) for number in range(600)])
 
 
+@pytest.mark.usefixtures("large_table_paths")
+def test_the_cashiers_sales_shuffle_no_tickets_of_other_sellers(spark, extracts):
+    own = [(1, 1, 60_000), (1, 1, 5), (2, 1, None), (3, 1, 7), (None, 1, 9), (4, 3, 70_000)]
+    others = [(number, (2, 9, None)[number % 3], 60_000) for number in range(3000)]
+    data_dir = extracts(
+        catalogo=CODES,
+        trabajador=[worker(1), worker(2, id_categoria_t=2), worker(3), worker(3), worker(None)],
+        tickets_concierto=own + others,
+        comisiones_ticket=[(1, 5), (1, 5), (2, None), (4, None), (None, 1), (5, 1)],
+    )
+    with rows_shuffled(spark) as shuffled:
+        sales = JOBS["cashier_sales"](spark, data_dir)
+        assert assert_same_as_sql(sales, check_sql(JOBS["cashier_sales"]), data_dir) == 3
+    assert 0 < max(shuffled) < 100
+
+
 def test_a_monthly_report_skips_the_other_months_of_a_laid_out_extract(spark, sample, tmp_path):
     arranged = BY_END_DATE.arrange(read_extract(spark, sample, "asesoria"))
     arranged.write.parquet(f"{tmp_path}/asesoria.parquet", partitionBy=BY_END_DATE.folder_column)
