ticket_ledger_compaction: stop reading the same tickets again

Symptom: Loading and compacting 2.4 million tickets read 27,715,216 rows in 49 stages.
Evidence: Each of six loads scanned the whole extract and then read its own output for the last row number. The merge read the ledger three times and shuffled 41 MB to sort rows that were numbered in order already.
Fix: The four quarters share one scan, kept on disk for the run. The last number is observed during the write. Commit records note which folders were numbered, so the merge streams those files together; other tables are sorted as before.
Effect: at 1 GB of input CPU 380 -> 287 s, shuffle 0.57 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.82 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1128 -> 860 s, shuffle 3.55 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 18.79 -> 11.10 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 346 -> 325 s, shuffle 0.54 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.79 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,11 +83,12 @@ def ticket_ledger_compaction(
         raise ValueError(f"file_bytes must be positive, got {file_bytes}")
     warehouse = warehouse or Warehouse.scratch(spark)
     table = ledger(warehouse)
-    quarters = [datetime(year, month, 1) for month in (1, 4, 7, 10)]
-    *closed, rest = stretches([*quarters, datetime(year + 1, 1, 1)])
+    starts = [datetime(year, month, 1) for month in (1, 4, 7, 10)]
+    earlier, *quarters, rest = stretches([*starts, datetime(year + 1, 1, 1)])
     intakes = _pending(table, data_dir)
     for intake in intakes:
-        _append_all(intake, closed)
+        _append_all(intake, [earlier])
+        _append_from_one_reading(intake, quarters)
 
     # Stored now, because the files that it is computed from are about to go.
     before = materialised(load_totals(warehouse.read(LEDGER)))
@@ -95,7 +97,7 @@ def ticket_ledger_compaction(
     warehouse.report_leftovers(LEDGER)
 
     for intake in intakes:
-        _append_all(intake, [closed[-1], rest])
+        _append_all(intake, [quarters[-1], rest])
     return stacked("stage", {"before": before, "after": load_totals(warehouse.read(LEDGER))})
 
 
@@ -103,6 +105,19 @@ def _pending(table: StoredTable, data_dir: str) -> list[Intake]:
     return list(pending_intakes(table, data_dir, "tickets_concierto", "fecha_ticket"))
 
 
-def _append_all(intake: Intake, loads: list[Stretch]) -> None:
+def _append_all(intake: Intake, loads: list[Stretch], among: DataFrame | None = None) -> None:
     for sold in loads:
-        append_load(intake.table, intake.batch(sold), intake.rows(sold).drop("fecha_ticket"))
+        append_load(intake.table, intake.batch(sold), intake.rows(sold, among).drop("fecha_ticket"))
+
+
+def _append_from_one_reading(intake: Intake, loads: list[Stretch]) -> None:
+    """Append consecutive loads, each of which would otherwise scan the tickets of all years.
+
+    Their rows wait on the executors' disks in the extract's partitions and order, which decide the
+    row numbers.
+    """
+    spanned = intake.rows(Stretch(loads[0].start, loads[-1].end)).persist(StorageLevel.DISK_ONLY)
+    try:
+        _append_all(intake, loads, spanned)
+    finally:
+        spanned.unpersist()

@@ -68,8 +68,12 @@ class Files:
 
     def data_sizes(self, folder: str) -> list[int]:
         """The size of each Parquet file directly in the folder."""
+        return list(self.data_files(folder).values())
+
+    def data_files(self, folder: str) -> dict[str, int]:
+        """``data_sizes`` by file name."""
         pattern = self._path(f"{without_wildcards(folder)}/*.parquet")
-        return [entry.getLen() for entry in self._fs.globStatus(pattern)]
+        return {entry.getPath().getName(): entry.getLen() for entry in self._fs.globStatus(pattern)}
 
     def footprint(self, folder: str) -> tuple[int, int]:
         """The number of files anywhere under the folder, and their bytes."""

@@ -85,9 +85,13 @@ class Intake:
     number: int
     log: _IntakeLog
 
-    def rows(self, stretch: Stretch) -> DataFrame:
-        """The rows of one batch; other files, and those that date keys rule out, are not read."""
-        rows, time = near(self._all_rows, self.time, *stretch), F.col(self.time)
+    def rows(self, stretch: Stretch, among: DataFrame | None = None) -> DataFrame:
+        """The rows of one batch; other files, and those that date keys rule out, are not read.
+
+        Given the rows of a longer stretch as ``among``, it takes them from those.
+        """
+        source = self._all_rows if among is None else among
+        rows, time = near(source, self.time, *stretch), F.col(self.time)
         if stretch.start:
             rows = rows.where(time.isNull() | (time >= moment(stretch.start)))
         if stretch.end:

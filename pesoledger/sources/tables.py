@@ -14,14 +14,15 @@ import logging
 import math
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,9 @@ MAX_PIECES = 16
 # How much Parquet one task of a compaction sorts. In memory the rows take about ten times as much.
 SORT_BYTES = 16 * 2**20
 
+# Each file that is streamed into a merged one is a scan of its own. More are cheaper to sort.
+MAX_RUNS_PER_FILE = 256
+
 _PART = "part"
 _DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
 
@@ -53,7 +57,8 @@ class Version:
     """One commit record.
 
     ``layout`` is the partition or bucket clause that describes the files to a catalog, and
-    ``origin`` identifies what they are a copy of.
+    ``origin`` identifies what they are a copy of. ``numbered`` has the folders whose rows were
+    numbered as they were written, each with the column that holds those numbers.
     """
 
     number: int = 0
@@ -63,6 +68,7 @@ class Version:
     last_row_number: int = 0
     layout: str = ""
     origin: str = ""
+    numbered: dict[str, str] = field(default_factory=dict)
 
     def includes(self, batch: Batch) -> bool:
         return self.batches.get(batch.source, -1) >= batch.sequence
@@ -166,7 +172,7 @@ class StoredTable:
         size = sum(map(sum, small.values()))
         files = math.ceil(size / file_bytes)
         if files < sum(map(len, small.values())):
-            paths = self._write_sorted(self._scan(self.schema, list(small)), order, size, files)
+            paths = self._write_sorted(list(small), order, size, files)
             kept = {name: at for name, at in self.version.parts.items() if name not in small}
             self._publish(self._next(parts=kept | {path: path for path in paths}))
 
@@ -226,16 +232,18 @@ class StoredTable:
         ever committed. Each task numbers from a range of its own, which a retry of it reuses, so
         there is no shuffle and the numbers have gaps.
         """
-        last = self.version.last_row_number
+        last, written = self.version.last_row_number, Observation()
         if number_into:
             rows = rows.withColumn(number_into, F.monotonically_increasing_id() + (last + 1))
+            rows = rows.observe(written, F.max(number_into).alias("last"))
         if unknown := [name for name in rows.columns if name not in self.schema.names]:
             raise SchemaMismatch(f"{self.folder} has no column {', '.join(unknown)}")
         path = self._write(rows.to(self.schema.toNullable()))
+        numbered = self.version.numbered
         if number_into:
-            last = self._scan(self.schema, [path]).agg(F.max(number_into)).first()[0] or last
-        kept = {} if truncate else self.version.parts
-        return Draft(path, self._next(parts=kept | {path: path}, last_row_number=last))
+            last, numbered = written.get["last"] or last, numbered | {path: number_into}
+        parts = ({} if truncate else self.version.parts) | {path: path}
+        return Draft(path, self._next(parts=parts, last_row_number=last, numbered=numbered))
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows that a draft has written."""
@@ -273,31 +281,49 @@ class StoredTable:
         rows.write.parquet(f"{self.folder}/{path}", partitionBy=partition_by)
         return path
 
-    def _write_sorted(self, rows: DataFrame, order: str, size: int, files: int) -> list[str]:
-        """Write rows of ``size`` stored bytes as so many sorted files, and return their folders.
+    def _write_sorted(self, folders: list[str], order: str, size: int, files: int) -> list[str]:
+        """Rewrite folders of ``size`` bytes as so many sorted files, and return the new folders.
 
         A large file's rows are too many for one task to sort. So they are sorted as short runs,
-        and each file is then streamed together from consecutive runs.
+        and each file is then streamed together from consecutive runs. Files whose rows were
+        numbered into ``order`` as they were written are such runs already.
         """
+        if all(self.version.numbered.get(folder) == order for folder in folders):
+            runs = self._runs(folders)
+            if len(runs) <= files * MAX_RUNS_PER_FILE and max(runs.values()) <= size / files:
+                return self._concatenate(runs, files)
         tasks = files * math.ceil(size / files / SORT_BYTES)
+        rows = self._scan(self.schema, folders)
         path = self._write(rows.repartitionByRange(tasks, order).sortWithinPartitions(order))
-        names = self._files.names_in(f"{self.folder}/{path}")
-        runs = [f"{path}/{name}" for name in names if name.endswith(".parquet")]
-        if len(runs) <= files:
+        if len(runs := self._runs([path])) <= files:
             return [path]
-        # A name starts with its task's number, which may outgrow its padding.
-        runs.sort(key=lambda run: (len(run), run))
+        written = self._concatenate(runs, files)
+        self._files.remove(f"{self.folder}/{path}")
+        return written
+
+    def _runs(self, folders: list[str]) -> dict[str, int]:
+        """The size of each file, folder by folder, in the order of the tasks that wrote them."""
+        runs = {}
+        for folder in folders:
+            sizes = self._files.data_files(f"{self.folder}/{folder}")
+            # A name starts with its task's number, which may outgrow its padding.
+            for name in sorted(sizes, key=lambda name: (len(name), name)):
+                runs[f"{folder}/{name}"] = sizes[name]
+        return runs
+
+    def _concatenate(self, runs: dict[str, int], files: int) -> list[str]:
+        """Stream consecutive runs into so many files of like size, and return their folders."""
+        total, shares = sum(runs.values()), defaultdict(list)
+        for (run, size), end in zip(runs.items(), accumulate(runs.values())):
+            shares[int((end - size / 2) * files / total)].append(run)
 
         def concatenate(number: int) -> str:
-            own = runs[number * len(runs) // files : (number + 1) * len(runs) // files]
             # One scan of them all would take the runs by size, not in order.
-            scans = (self._scan(self.schema, [run]) for run in own)
+            scans = (self._scan(self.schema, [run]) for run in shares[number])
             return self._write(reduce(DataFrame.union, scans).coalesce(1))
 
         cores = self.spark.sparkContext.defaultParallelism
-        written = side_by_side(self.spark, concatenate, range(files), cores)
-        self._files.remove(f"{self.folder}/{path}")
-        return list(written.values())
+        return list(side_by_side(self.spark, concatenate, shares, cores).values())
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
@@ -307,7 +333,9 @@ class StoredTable:
 
     def _next(self, **changes: object) -> Version:
         changes = {"number": self.version.number + 1, "layout": "", "origin": ""} | changes
-        return dataclasses.replace(self.version, **changes)
+        version = dataclasses.replace(self.version, **changes)
+        numbered = {path: name for path, name in version.numbered.items() if path in version.parts}
+        return dataclasses.replace(version, numbered=numbered)
 
     def _publish(self, version: Version, batch: Batch | None = None) -> None:
         if batch:
